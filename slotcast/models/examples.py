@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +30,20 @@ class Features:
     """The columns that a model reads, by the way it reads them.
 
     ``numbers`` are used as they are and ``arrays``, given with their length, element by element.
-    Text is used as unordered ``categories``, by its ``codes``, or as one of ``indicators`` per value.
+    Text is used by its ``codes``, as if they were numbers, or as unordered ``categories``.
+
+    A category stands for its whole block of indicators, and says which of them is set, if any.
+    Spark's trees keep every feature of every row in memory, so one slot is far cheaper than a block.
     """
 
     numbers: Sequence[str] = ()
     categories: Sequence[str] = ()
     codes: Sequence[str] = ()
-    indicators: Sequence[str] = ()
     arrays: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def texts(self) -> list[str]:
-        return [*self.categories, *self.codes, *self.indicators]
+        return [*self.categories, *self.codes]
 
     @property
     def columns(self) -> list[str]:
@@ -64,22 +66,15 @@ class Encoder:
             array_to_vector(rows[column]).alias(inputs[column], metadata={"ml_attr": {"num_attrs": length}})
             for column, length in features.arrays.items()
         ]
-        for column, code in codes.items():
-            # An unknown value takes the slot after the last known one.
-            slot = F.expr(code if column in features.codes else f"IF({code} < 0, {sizes[column]}, {code})")
-            unordered = column in features.indicators or (column in features.categories and 0 < sizes[column] < set_values)
+        prepared += [F.expr(f"{codes[column]} AS {inputs[column]}") for column in features.codes]
+        for column in features.categories:
+            # An unknown value takes the slot after the last known one. Only a double can be marked as nominal.
+            slot = F.expr(f"double(IF({codes[column]} < 0, {sizes[column]}, {codes[column]}))")
             nominal = {"ml_attr": {"type": "nominal", "num_vals": sizes[column] + 1}}
-            prepared.append(slot.alias(inputs[column], metadata=nominal if unordered else None))
+            prepared.append(slot.alias(inputs[column], metadata=nominal if 0 < sizes[column] < set_values else None))
         encoded = self.vocabulary.encode(rows, codes).select("*", *prepared)
-
-        slots = [inputs[column] for column in features.indicators if sizes[column]]
-        blocks = [f"{slot}_block" for slot in slots]
-        if slots:
-            # Dropping the last slot leaves an unknown value without an indicator.
-            encoded = OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=True).fit(encoded).transform(encoded)
-        plain = [name for column, name in inputs.items() if column not in features.indicators]
-        assembler = VectorAssembler(inputCols=[*features.numbers, *plain, *blocks], outputCol="features")
-        return assembler.transform(encoded).drop(*codes.values(), *inputs.values(), *blocks)
+        assembler = VectorAssembler(inputCols=[*features.numbers, *inputs.values()], outputCol="features")
+        return assembler.transform(encoded).drop(*codes.values(), *inputs.values())
 
     def save(self, location: Location) -> None:
         (location / "columns.json").write_json(asdict(self.features))

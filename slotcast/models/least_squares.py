@@ -9,7 +9,7 @@ large for the system, they take turns until the fit stops improving (backfitting
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -85,19 +85,33 @@ class LinearModel:
         defaults = {name: table.selectExpr("sum(n * effect) / sum(n)").first()[0] for name, table in effects.items()}
         return cls(scaler, degree, vocabulary, weights, effects, defaults)
 
-    def predict(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
-        """Add ``prediction``. The category columns come back as text, with null as 'missing'."""
-        terms, small = _terms(self.scaler, self.degree), list(self.vocabulary.sizes)
-        scored = _with_category_text(rows.withColumns(terms), [*small, *self.effects])
-        scored = self.vocabulary.with_indicators(scored, small, len(terms), spread_by=spread_by)
-        scored = scored.select(*rows.columns, _weighted_sum(self.weights, list(terms), "1").alias("prediction"))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        return self.add_number_part(self.with_category_part(rows))
+
+    def with_category_part(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """Add the part of ``prediction`` that needs no numbers, so it can be worked out before a join adds them.
+
+        The category columns come back as text, with null as 'missing'.
+        """
+        small = list(self.vocabulary.sizes)
+        first_position = len(self.weights) - sum(self.vocabulary.sizes.values())
+        scored = _with_category_text(rows, [*small, *self.effects])
+        scored = self.vocabulary.with_indicators(scored, small, first_position, spread_by=spread_by)
+        scored = scored.withColumn("prediction", _indicator_sum(self.weights)).drop("ones", "width")
         for name, table in self.effects.items():
             lookup = table.selectExpr(f"category AS {quoted(name)}", "effect AS _effect")
             scored = spread_join(scored, lookup, name, "left", spread_by)
             effect = F.coalesce("_effect", F.lit(self.defaults[name]))
-            scored = scored.select(*rows.columns, (scored.prediction + effect).alias("prediction"))
+            scored = scored.withColumn("prediction", scored.prediction + effect).drop("_effect")
         return scored
 
+    def add_number_part(self, rows: DataFrame) -> DataFrame:
+        """Complete the ``prediction`` that :meth:`with_category_part` began."""
+        terms = _terms(self.scaler, self.degree)
+        prediction = F.expr(f"prediction + {_term_sum(self.weights, terms)}")
+        return rows.withColumns(terms).withColumn("prediction", prediction).drop(*terms)
+
     def save(self, location: Location) -> None:
         self.scaler.save(location)
         self.vocabulary.save(location)
@@ -133,11 +147,13 @@ def _by_size(groups: DataFrame, categories: Sequence[str], max_indicators: int)
     return tabled, small
 
 
-def _weighted_sum(weights: Sequence[float], terms: Sequence[str], rows: str) -> Column:
-    """The weighted ``terms`` plus ``rows`` times the weights at the positions in ``ones``."""
-    numbers = " + ".join(["0D", *(f"({weight!r}D) * {term}" for weight, term in zip(weights, terms))])
+def _term_sum(weights: Sequence[float], terms: Iterable[str]) -> str:
+    return " + ".join(["0D", *(f"({weight!r}D) * {term}" for weight, term in zip(weights, terms))])
+
+
+def _indicator_sum(weights: Sequence[float]) -> Column:
     table = literal(list(weights), "array<double>")
-    return F.expr(numbers) + F.expr(rows) * F.aggregate("ones", F.lit(0.0), lambda total, place: total + table[place])
+    return F.aggregate("ones", F.lit(0.0), lambda total, position: total + table[position])
 
 
 def _backfit(
@@ -153,7 +169,7 @@ def _backfit(
     unexplained = math.inf
     for _ in range(_MAX_SWEEPS):
         weights = _solve(groups, terms, without(*large[1:]), indicators, large[0], within)
-        groups = groups.withColumn("_explained", _weighted_sum(weights, terms, "_n"))
+        groups = groups.withColumn("_explained", F.expr(_term_sum(weights, terms)) + F.col("_n") * _indicator_sum(weights))
         effects = {}
         for name, column in columns.items():
             residual = f"{without(*(other for other in large if other != name))} - _explained"
@@ -197,7 +213,7 @@ def _solve(
     merged = totals.groupBy("absorbed").agg(F.expr("collect_list((positions, sums)) AS entry"), F.expr("max(n) AS n"))
     scatter, absorbed_part = together(
         groups.sparkSession,
-        lambda: _outer_sums(vectors.drop("absorbed"), width),
+        lambda: _outer_sums(vectors.drop("absorbed").hint("rebalance"), width),
         lambda: _outer_sums(merged.select("n", "entry.positions", "entry.sums"), width),
     )
     scatter[np.ix_(dense, dense)] += within

@@ -28,7 +28,7 @@ class Perceptron:
         cls, rows: DataFrame, inputs: Sequence[str], hidden: Sequence[int] = HIDDEN_LAYERS, epochs: int = EPOCHS
     ) -> "Perceptron":
         """Fit ``label``, 0 or 1. An epoch is one L-BFGS step on the gradient over all rows."""
-        scaler = Scaler.fit(rows, inputs, fills={})
+        scaler = Scaler.fit(rows, inputs, has_nulls=False)
         if rows.isEmpty():
             return cls(scaler, None)
         estimator = MultilayerPerceptronClassifier(layers=[len(inputs), *hidden, 2], maxIter=epochs, seed=DEFAULT_SEED)

@@ -13,14 +13,16 @@ from slotcast.session import together
 from slotcast.sources.files import Location
 
 
-def median_fills(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+def median_fills(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, float]:
     """The exact median of each column that has a value."""
-    return {row.column_name: row.median_value for row in medians(rows, columns).collect() if row.n} if columns else {}
+    found = medians(rows, columns, weight).collect() if columns else []
+    return {row.column_name: row.median_value for row in found if row.n}
 
 
 def mode_fills(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each column that has a value."""
-    return {row.column_name: row.mode_value for row in modes(rows, columns).collect() if row.n} if columns else {}
+    found = modes(rows, columns).collect() if columns else []
+    return {row.column_name: row.mode_value for row in found if row.n}
 
 
 def fill_with_zero(rows: DataFrame) -> DataFrame:
@@ -55,15 +57,28 @@ class Scaler:
     deviations: Mapping[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], fills: Mapping[str, float] | None = None) -> "Scaler":
-        """Measure the columns. ``fills`` default to the exact medians, and to 0 for a column without any."""
-        fills = dict.fromkeys(columns, 0.0) | dict(median_fills(rows, columns) if fills is None else fills)
-        filled = {name: f"coalesce(double({quoted(name)}), {fills[name]!r}D)" for name in columns}
-        moments = rows.selectExpr(*(f"struct(avg({value}), var_pop({value}))" for value in filled.values())).first()
-        means = {name: mean or 0.0 for name, (mean, _) in zip(columns, moments)}
-        deviations = {name: math.sqrt(variance or 0.0) for name, (_, variance) in zip(columns, moments)}
+    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None, has_nulls: bool = True) -> "Scaler":
+        """Measure the columns, with each row counted ``weight`` times or once.
+
+        Nulls are filled with the exact median, or with 0 if there is none. Where no row ever
+        ``has_nulls``, the search for medians is skipped.
+        """
+        fills = dict.fromkeys(columns, 0.0) | (median_fills(rows, columns, weight) if has_nulls else {})
+        # Moments are taken around the fill, which is near the mean, so that no precision is lost.
+        count = weight or "1"
+        offsets = (f"coalesce({quoted(name)} - ({fills[name]!r}D), 0)" for name in columns)
+        sums = (f"struct(sum({count} * {offset}), sum({count} * {offset} * {offset}))" for offset in offsets)
+        total, *moments = rows.selectExpr(f"sum({count})", *sums).first()
+        means, deviations = dict(fills), dict.fromkeys(columns, 0.0)
+        for name, (first, second) in zip(columns, moments) if total else ():
+            means[name] += first / total
+            deviations[name] = math.sqrt(max(second / total - (first / total) ** 2, 0.0))
         return cls(fills, means, deviations)
 
+    def __or__(self, other: "Scaler") -> "Scaler":
+        """One scaler for the columns of both."""
+        return Scaler({**self.fills, **other.fills}, {**self.means, **other.means}, {**self.deviations, **other.deviations})
+
     def scaled(self, name: str) -> Column:
         """The standardized column. One that did not vary when it was measured gives 0."""
         if not self.deviations[name]:

@@ -14,7 +14,7 @@ from slotcast.functions.nulls import MISSING
 from slotcast.operators.ordering import number_rows, running_totals, serial_buckets
 from slotcast.operators.statistics import stack
 from slotcast.session import cached
-from slotcast.sources.files import Location
+from slotcast.sources.files import Location, is_small
 from slotcast.sources.growing_tables import PieceTable
 
 ENTRY_SCHEMA = "column_name string, category string, code bigint"
@@ -31,7 +31,8 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], order: Sequence[s
 
 def first_seen_codes(appearances: DataFrame, order: Sequence[str], first_code: int = 1) -> DataFrame:
     """Number the values of each column by their first appearance. ``order`` starts with a line number."""
-    numbered = number_rows(appearances, [*order, "category"], ["column_name"], serial_buckets(appearances, order[0]))
+    buckets = [] if is_small(appearances) else serial_buckets(appearances, order[0])
+    numbered = number_rows(appearances, [*order, "category"], ["column_name"], buckets)
     return numbered.selectExpr("column_name", "category", f"row_no + {first_code - 1} AS code")
 
 

@@ -51,8 +51,7 @@ class Vocabulary:
         """Number the non-null values that ``rows`` have in each column from 0, in code-point order."""
         if not columns:
             return cls({}, {})
-        fitted = cls.of(sorted_codes(stack(rows, columns)), columns)
-        return fitted if fitted.long is None else replace(fitted, long=stored(fitted.long))
+        return cls.of(stored(sorted_codes(stack(rows, columns))), columns)
 
     def encode(self, rows: DataFrame, columns: Mapping[str, str], spread_by: str | None = None) -> DataFrame:
         """Put the code of each column into the column it is mapped to. Null and unknown values give -1."""
@@ -88,7 +87,7 @@ class Vocabulary:
         for (column, code), start in zip(codes.items(), starts):
             failure = f"raise_error(format_string('unseen value \"%s\" in column %s', {quoted(column)}, {column!r}))"
             positions.append(f"int(IF({code} >= 0, {start} + {code}, {failure if strict else 'NULL'}))")
-        added = {"ones": F.expr(f"array_compact(array({', '.join(positions)}))"), "width": F.lit(width)}
+        added = {"ones": F.expr(f"array_compact(CAST(array({', '.join(positions)}) AS array<int>))"), "width": F.lit(width)}
         return self.encode(rows, codes, spread_by).withColumns(added).drop(*codes.values())
 
     def save(self, location: Location) -> None:

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from slotcast.functions.literals import quoted
 from slotcast.session import shuffle_partitions
 from slotcast.sources.files import input_bytes, is_small
-from slotcast.sources.workspace import stored
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 
 _MAX_BUSY_KEYS = 1_024
 _MAX_SALTS = 4_096
-# About this much input is enough to tell which keys are busy.
-_PROBE_BYTES = 16 * 2**20
+# About this much input per salt is enough to tell which keys are busy.
+_PROBE_BYTES = 32 * 2**10
 _LEAST_PROBE_SHARE = 1e-6
+# Spark reads at least 4 MiB per task, though a sixteenth of that can hold 40,000 metric lines.
+_FILE_SPLIT_BYTES = 4 * 2**20
+_LEAST_TASK_BYTES = 256 * 2**10
 
 
 def spread_join(
@@ -27,22 +29,32 @@ def spread_join(
     A lookup of a checked, small size is broadcast and ``rows`` are not shuffled. Otherwise the
     rows of the busiest keys are salted over many tasks, and only their partners are copied.
     The salt is a hash of ``spread_by``, or of the whole row, so a retried task repeats it.
+
+    The lookup's size is taken from its input, so one that multiplies rows must be stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(rows):
-        return rows.join(lookup, keys, how)
     if how in ("right", "full"):
+        # Neither a broadcast nor a salted copy can tell that it matched nothing anywhere.
         matched = spread_join(rows, lookup, keys, "inner" if how == "right" else "left", spread_by)
         unused = lookup.join(rows.select(*keys).distinct(), keys, "left_anti")
         return matched.unionByName(unused, allowMissingColumns=True)
     if is_small(lookup):
-        # Small input can still join up to something large, so the result itself is measured.
-        lookup = stored(lookup)
-        if is_small(lookup):
-            return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), keys, how)
+    if is_small(rows):
+        return rows.join(lookup, keys, how)
     return _salted_join(rows, lookup, keys, how, [spread_by] if spread_by else rows.columns)
 
 
+def across_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+    """``rows`` in more partitions if their files are so compact that reading them would leave cores idle.
+
+    That pays before a join which makes each narrow row wide. Large input is returned as it is.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(worthwhile, spread_by) if worthwhile >= 2 * (1 + size // _FILE_SPLIT_BYTES) else rows
+
+
 def merge(
     left: DataFrame,
     right: DataFrame,
@@ -78,17 +90,20 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     # Equal keys hash alike only in the same type, so both sides use the type of the rows.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    busy = _busiest(rows, key_hash, min(2 * partitions, _MAX_BUSY_KEYS), least_rows=salts)
+    busy = _busiest(rows, key_hash, min(2 * partitions, _MAX_BUSY_KEYS), salts)
     if not busy:
         return rows.join(lookup, keys, how)
     key_salts = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in busy)}), {salts}L, 1L)"
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({quoted(*spread_by)}), {key_salts})"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0L, {key_salts} - 1))"))
+    if how == "inner" and is_small(lookup, shared_by=partitions):
+        # Each task's share of the lookup fits in memory, so the rows need not be sorted.
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _busiest(rows: DataFrame, key_hash: str, at_most: int, least_rows: int) -> list[int]:
+def _busiest(rows: DataFrame, key_hash: str, at_most: int, salts: int) -> list[int]:
     """Hashes of the most frequent keys. They steer the salting only; the join's result never depends on them."""
-    share = min(1.0, max(_LEAST_PROBE_SHARE, _PROBE_BYTES / max(input_bytes(rows), 1)))
+    share = min(1.0, max(_LEAST_PROBE_SHARE, salts * _PROBE_BYTES / max(input_bytes(rows), 1)))
     counts = rows.selectExpr(f"{key_hash} AS key").sample(share, seed=0).groupBy("key").count()
-    return [row.key for row in counts.where(f"count >= {least_rows}").orderBy(F.desc("count")).take(at_most)]
+    return [row.key for row in counts.where(f"count >= {salts}").orderBy(F.desc("count")).take(at_most)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.labels import nearest_class
+from slotcast.functions.literals import quoted
 
 IS_SCORED = "actual IS NOT NULL AND prediction IS NOT NULL"
 SQUARED_ERROR = "(actual - prediction) * (actual - prediction)"
@@ -28,13 +29,14 @@ def sum_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by, "actual", "predicted").agg(F.expr("sum(n) AS n"))
 
 
-def full_matrix(cells: DataFrame, by: Sequence[str], classes: Sequence[int] = ()) -> DataFrame:
-    """The square confusion matrix of each group, zeros included, over ``classes`` and all that occur in it."""
-    members = ", ".join(["actual", "predicted", *(f"{label}L" for label in classes)])
-    # The condition on n is always true. It lets both uses of the cells share one aggregation.
-    occurring = cells.where("n > 0").selectExpr(*by, f"explode(array({members})) AS actual").distinct()
-    zeros = occurring.join(occurring.withColumnRenamed("actual", "predicted"), list(by))
-    return sum_cells(cells.unionByName(zeros.selectExpr("*", "0L AS n"), allowMissingColumns=True), by)
+def full_matrix(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The square confusion matrix of each group, zeros included, over the classes that occur in it."""
+    # Reading n and joining on a struct leave the plan of the cells as it is, so Spark computes them once.
+    sides = cells.where("n > 0").selectExpr(f"struct({quoted(*by)}) AS owner", "explode(array(actual, predicted)) actual")
+    occurring = sides.distinct()
+    square = occurring.join(occurring.withColumnRenamed("actual", "predicted"), "owner")
+    zeros = square.selectExpr("owner.*", "actual", "predicted", "0L AS n")
+    return sum_cells(cells.unionByName(zeros), by)
 
 
 def accuracy(cells: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from slotcast.functions.literals import quoted
 from slotcast.functions.nulls import MISSING
 
 # A placement outside any experiment has the word 'missing' as its weblab; null means unknown.
@@ -12,14 +13,19 @@ IS_CONTROL = f"weblab = '{MISSING}'"
 IS_HAND_MADE = "NOT startswith(component_display_name, 'A+')"
 
 
+def complete(rows: DataFrame) -> DataFrame:
+    """The rows without any null. Unlike ``dropna``, each column's test can be pushed down to its own extract."""
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in rows.columns))
+
+
 def keep_control(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of the rows outside any experiment that have a value in each of them."""
-    return rows.where(IS_CONTROL).select(*columns).dropna()
+    return complete(rows.where(IS_CONTROL).select(*columns))
 
 
 def without_auto_created(rows: DataFrame) -> DataFrame:
     """The rows whose content was made by hand and that have no null in any column."""
-    return rows.where(IS_HAND_MADE).dropna()
+    return complete(rows.where(IS_HAND_MADE))
 
 
 def without_components(rows: DataFrame, listed: DataFrame) -> DataFrame:

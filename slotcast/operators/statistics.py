@@ -48,9 +48,9 @@ def median_of_counts(counts: DataFrame, by: Sequence[str], value: str, *also: Co
     return ranked.groupBy(*by).agg(F.expr(f"{lower} / 2 + {upper} / 2 AS median_value"), *also)
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def medians(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """For each column: ``n`` non-null values, their exact ``median_value`` and their ``max_value``."""
-    counts = value_counts(rows, columns, kind="double").unionByName(_zero_counts(rows, columns, "double"))
+    counts = value_counts(rows, columns, weight, "double").unionByName(_zero_counts(rows, columns, "double"))
     extras = F.expr("sum(n) AS n"), F.expr("max(category) AS max_value")
     summary = median_of_counts(counts, ["column_name"], "category", *extras)
     return summary.select("column_name", "n", "median_value", "max_value")

@@ -16,10 +16,11 @@ from slotcast.models.growing import LOGISTIC, GrowingModel
 from slotcast.models.perceptron import EPOCHS, Perceptron
 from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.populations import IS_CONTROL
-from slotcast.operators.splits import DEFAULT_CHUNK_SIZE, with_roles
+from slotcast.operators.splits import DEFAULT_CHUNK_SIZE
+from slotcast.plans.chunked_training import ChunkedRows
 from slotcast.plans.chunks import SMALL_CHUNK_SIZE
 from slotcast.plans.features import WIDE_CATEGORIES, WIDE_NUMBERS, export_feature_matrices, sorted_code_rows
-from slotcast.plans.hourly import IS_MEASURED, LANGUAGE_ORDER
+from slotcast.plans.hourly import LANGUAGE_ORDER, measured
 from slotcast.plans.model_reports import STANDARD_LEARNING, load_model, model_name, report_classifier, save_model
 from slotcast.plans.training_set import (
     CATEGORICAL_FEATURES,
@@ -30,7 +31,7 @@ from slotcast.plans.training_set import (
     join_profiles,
     labelled_profiles,
 )
-from slotcast.session import cached, together
+from slotcast.session import together
 from slotcast.sources.files import Location
 from slotcast.sources.growing_tables import distinct_names
 from slotcast.sources.matrices import SPLITS, read_matrices
@@ -156,15 +157,15 @@ def train_perceptron(
     """Train a small neural network that tells whether a placement gets at least ten impressions in an hour."""
     workspace = Workspace(spark, work_dir)
     coded, vocabulary = sorted_code_rows(Extracts(spark, data_dir))
-    rows = stored(coded.where(IS_MEASURED).withColumn("label", magnitude_class(coded.impressions, 2)))
+    rows = stored(measured(coded).withColumn("label", magnitude_class(coded.impressions, 2)))
     model = Perceptron.fit(rows, [*WIDE_CATEGORIES, *WIDE_NUMBERS], epochs=epochs)
     with workspace.output("models/perceptron").new_version() as version:
         together(spark, lambda: model.save(version), lambda: vocabulary.save(version))
     quality = Observation()
     scored = model.predict(rows).select(*LANGUAGE_ORDER, "label", "probability", "predicted")
     loss = F.expr("-avg(ln(greatest(IF(label = 1, probability, 1 - probability), 1e-15))) AS log_loss")
-    measured = scored.observe(quality, loss, F.expr("avg(int(label = predicted)) AS accuracy"))
-    return workspace.output("predictions/perceptron").write(measured, quality)
+    observed = scored.observe(quality, loss, F.expr("avg(int(label = predicted)) AS accuracy"))
+    return workspace.output("predictions/perceptron").write(observed, quality)
 
 
 def boost_classifier_by_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -224,14 +225,14 @@ def _classify_chunks(
     model_dir: str | None,
 ) -> DataFrame:
     given = load_model(extracts.spark, model_dir) if model_dir else None
-    control = with_roles(fill_after_table(extracts, workspace), FILE_ORDER, chunk_size, split).where(IS_CONTROL)
-    identity = [*FILE_ORDER, "chunk_no", "role", "label"]
-    labelled = control.withColumn("label", label).selectExpr(*identity, *features.columns)
-    with cached(labelled.fillna(MISSING, features.texts)) as rows:
-        model = given or BoostedTrees.fit(rows.where("role = 'train'"), features, "label", boosting, classify=True)
-        if not given:
-            save_model(model, workspace.output(f"models/{name}"))
-        predictions = model.predict(rows).selectExpr(*identity, "probability", "int(prediction) AS predicted")
-        scored = workspace.output(f"predictions/{name}").write(predictions)
-    report_classifier(scored, workspace.output(f"reports/{name}"), per_chunk=True)
+    table = fill_after_table(extracts, workspace).fillna(MISSING, features.texts)
+    rows = ChunkedRows.of(table, features, label, chunk_size, split, needs_count=False)
+    if given:
+        lines = rows.score(given)
+    else:
+        model, output = rows.fit(boosting), workspace.output(f"models/{name}")
+        lines, _ = together(extracts.spark, lambda: rows.score(model), lambda: save_model(model, output))
+    scored = lines.selectExpr(*FILE_ORDER, "chunk_no", "role", "label", "probability", "int(prediction) AS predicted")
+    whole = scored.selectExpr("*", "'full' AS population")
+    report_classifier(whole, workspace.output(f"reports/{name}"), ["full"], per_chunk=True)
     return scored

@@ -35,7 +35,8 @@ WIDE_CATEGORIES = (
     *("created_by_x", "merchant_id", "slot_names", "container_type", "language_code"),
     *("component_name", "component_namespace", "site", "container_id"),
 )
-WIDE_NUMBERS = ("guarantee_percentage", "days_interval", "hours_interval", "seconds_interval")
+INTERVALS = ("days_interval", "hours_interval", "seconds_interval")
+WIDE_NUMBERS = ("guarantee_percentage", *INTERVALS)
 LINEAR_CATEGORIES = (*WIDE_CATEGORIES[:-1], "weblab", "container_id")
 # Each standardized number, and each coded category, with the name that it is returned under.
 LINEAR_NUMBERS = {
@@ -54,17 +55,12 @@ CODE_CHUNK_SIZE = 500_000
 
 def sorted_code_rows(extracts: Extracts) -> tuple[DataFrame, Vocabulary]:
     """The unfilled wide data set with each category replaced by its rank, and the vocabulary of the ranks."""
-    profiles = _with_hours(extracts, wide_profiles(extracts, clean=False))
-    vocabulary = Vocabulary.fit(profiles, WIDE_CATEGORIES)
+    profiles = wide_profiles(extracts, clean=False)
+    vocabulary = Vocabulary.fit(_with_hour_counts(extracts, profiles), WIDE_CATEGORIES)
     coded = vocabulary.encode(profiles, {name: name for name in WIDE_CATEGORIES}, spread_by="property_line")
     return join_hours(extracts, coded).selectExpr(*HOUR_ORDER, "impressions", *WIDE_CATEGORIES, *WIDE_NUMBERS), vocabulary
 
 
-def linear_profiles(extracts: Extracts) -> DataFrame:
-    """The wide profiles that have hourly lines, with their experiment and audience segment."""
-    return _with_hours(extracts, wide_profiles(extracts, extra=["weblab", "bullseye"]).fillna({"weblab": MISSING}))
-
-
 def lookup_container_codes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, dictionary_dir: str | None = None
 ) -> DataFrame:
@@ -126,12 +122,15 @@ def onehot_by_vocabulary(
 def preprocess_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Prepare features for linear models: median-filled, standardized numbers followed by category indicators."""
     extracts = Extracts(spark, data_dir)
-    profiles = linear_profiles(extracts)
-    vocabulary, scaler = together(
+    profiles = wide_profiles(extracts, extra=["weblab", "bullseye"]).fillna({"weblab": MISSING})
+    shown = _with_hour_counts(extracts, profiles)
+    vocabulary, profile_scaler, interval_scaler = together(
         spark,
-        lambda: Vocabulary.fit(profiles, LINEAR_CATEGORIES),
-        lambda: Scaler.fit(join_hours(extracts, profiles), list(LINEAR_NUMBERS)),
+        lambda: Vocabulary.fit(shown, LINEAR_CATEGORIES),
+        lambda: Scaler.fit(shown, ["guarantee_percentage", "bullseye"], weight="lines"),
+        lambda: Scaler.fit(stored(join_hours(extracts, profiles).groupBy(*INTERVALS).count()), INTERVALS, weight="count"),
     )
+    scaler = profile_scaler | interval_scaler
     with Workspace(spark, work_dir).output("encoders/linear_features").new_version() as version:
         vocabulary.save(version)
         scaler.save(version)
@@ -178,6 +177,5 @@ def export_feature_matrices(
     return exported
 
 
-def _with_hours(extracts: Extracts, profiles: DataFrame) -> DataFrame:
-    """The profiles that have hourly lines, stored because an encoder is both fitted on them and applied."""
-    return stored(with_line_counts(profiles, extracts.read("hourly_metrics", "frozen_placement_id")))
+def _with_hour_counts(extracts: Extracts, profiles: DataFrame) -> DataFrame:
+    return with_line_counts(profiles, extracts.read("hourly_metrics", "frozen_placement_id"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.nulls import UNKNOWN
 from slotcast.functions.times import in_hours, in_whole_days, parse_time, seconds_between
-from slotcast.operators.joins import merge, spread_join
+from slotcast.operators.joins import across_cores, merge, spread_join
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace
+from slotcast.sources.workspace import Workspace, stored
 
 HOUR_ORDER = ("hour_line", "property_line")
 LANGUAGE_ORDER = (*HOUR_ORDER, "language_code")
@@ -20,8 +20,6 @@ INTERVAL_COLUMNS = (
     *("container_type", "container_id", "slot_names", "site", "start_date", "end_date"),
     *("days_interval", "hours_interval"),
 )
-# The rows that a model of impressions over time can learn from.
-IS_MEASURED = "impressions IS NOT NULL AND hours_interval IS NOT NULL"
 
 _PAGE_COLUMNS = ("container_type", "container_id", "slot_names", "site")
 _FILLED_WHEN_CLEANING = {
@@ -41,14 +39,16 @@ def raw_profiles(extracts: Extracts, *, language: bool = False, extra: Sequence[
     contents = extracts.read(
         "content_metadata", "frozen_content_id", "component_name", "component_namespace", "created_by"
     )
-    if language:
-        contents = spread_join(extracts.read("content_language"), contents, "frozen_content_id")
     placements = merge(placements, contents, "frozen_content_id", spread_by="frozen_placement_id")
     properties = extracts.read(
         "placement_properties", "property_line", "frozen_placement_id", *_PAGE_COLUMNS, "start_date", "end_date", *extra
     )
     properties = _with_times(properties, ["start_date", "end_date"])
-    return spread_join(properties, placements, "frozen_placement_id", spread_by="property_line")
+    profiles = spread_join(properties, placements, "frozen_placement_id", spread_by="property_line")
+    if not language:
+        return profiles
+    # Languages multiply the profiles, so their size is known only once they are stored.
+    return stored(spread_join(profiles, extracts.read("content_language"), "frozen_content_id", spread_by="property_line"))
 
 
 def hourly_profiles(
@@ -67,7 +67,7 @@ def wide_profiles(extracts: Extracts, *, clean: bool = True, extra: Sequence[str
 
 def join_hours(extracts: Extracts, profiles: DataFrame) -> DataFrame:
     """One row per hourly line and profile, with the seconds, hours and whole days since ``start_date``."""
-    hours = _with_times(extracts.read("hourly_metrics"), ["metrics_hour"])
+    hours = _with_times(across_cores(extracts.read("hourly_metrics"), "hour_line"), ["metrics_hour"])
     rows = spread_join(hours, profiles, "frozen_placement_id", spread_by="hour_line")
     rows = rows.withColumn("seconds_interval", seconds_between(rows.start_date, rows.metrics_hour))
     seconds = rows.seconds_interval
@@ -79,26 +79,33 @@ def interval_rows(extracts: Extracts) -> DataFrame:
     return join_hours(extracts, hourly_profiles(extracts))
 
 
-def build_interval_dataset(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    *,
-    clean: bool = True,
-    output_name: str = "interval_dataset",
+def measured(rows: DataFrame) -> DataFrame:
+    """The hourly rows that have both impressions and an age, and so can teach a model."""
+    # Spark would push IS NOT NULL on the age down to the scan, and parse every time twice.
+    return rows.where("impressions IS NOT NULL").dropna(subset="hours_interval")
+
+
+def run_interval_dataset(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, clean: bool, output_name: str
 ) -> DataFrame:
     """Join hourly impressions to their placements, add the time since each started, and write the data set.
 
-    Null categories are filled; with cleaning off, incomplete rows are dropped instead.
+    With ``clean``, null categories are filled; without, incomplete rows are dropped. The report
+    beside the data set counts the unreadable times.
     """
     extracts = Extracts(spark, data_dir)
     rows = join_hours(extracts, hourly_profiles(extracts, clean=clean))
     return _write_dataset(rows, INTERVAL_COLUMNS, clean, Workspace(spark, work_dir), output_name)
 
 
+def build_interval_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the hourly data set with cleaning on, so that null categories become 'unknown_flag'."""
+    return run_interval_dataset(spark, data_dir, work_dir, clean=True, output_name="interval_dataset")
+
+
 def build_interval_dataset_complete(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the hourly data set with cleaning off, so that it holds only complete rows."""
-    return build_interval_dataset(spark, data_dir, work_dir, clean=False, output_name="interval_dataset_complete")
+    return run_interval_dataset(spark, data_dir, work_dir, clean=False, output_name="interval_dataset_complete")
 
 
 def build_language_interval_dataset(

@@ -6,12 +6,13 @@ The readers take their lines from the ``extract_lines`` table, or from a folder
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.nulls import UNKNOWN
 from slotcast.functions.times import parse_day
 from slotcast.operators.cleaning import fill_with_zero, impute
-from slotcast.session import cached, together
+from slotcast.session import cached
 from slotcast.sources.csv_files import csv_writer, infer_types, read_csv_text, with_types
 from slotcast.sources.extract_lines import LAYOUTS, QUARANTINE_COLUMNS, VERDICTS, Layout, judge_lines, read_folder
 from slotcast.sources.growing_tables import PieceTable, UpsertTable, distinct_names
@@ -122,34 +123,47 @@ def clean_extract(
     return cleaned
 
 
+def clean_extract_with_constant(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Clean the placement properties with medians and the word 'unknown_flag', so that unknown text stays visible."""
+    return clean_extract(spark, data_dir, work_dir, text_fill=UNKNOWN)
+
+
+def merged_table(workspace: Workspace) -> UpsertTable:
+    """The table of :func:`merge_metric_extracts`, which can be read while a merge is under way."""
+    return UpsertTable(workspace / "merged_metrics", MERGED_SCHEMA, _WEEK, _latest_lines)
+
+
 def merge_metric_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge overlapping metric extracts, one after another, into the latest line per placement and day.
 
     Lines without a readable day go to a quarantine table. Extracts that are already merged are skipped.
     """
     workspace = Workspace(spark, work_dir)
-    table = UpsertTable(workspace / "merged_metrics", MERGED_SCHEMA, _WEEK, _latest_lines)
+    table = merged_table(workspace)
     quarantine = PieceTable(workspace / "merged_metrics_quarantine", SCHEMAS["placement_metrics"])
     lines = Extracts(spark, data_dir).read("placement_metrics")
-    day = parse_day(lines.metrics_day)
-    dated = lines.withColumn("metrics_day", day)
+    day = parse_day(F.col("metrics_day"))
 
     weeks = defaultdict(list)
     days = lines.select("extract_name", "metrics_day").distinct().withColumn("metrics_day", day)
     for extract, week in distinct_names(days, f"(extract_name, coalesce({_WEEK}, 0))"):
         weeks[extract].append(week)
     quarantine.append_each(lines.where(day.isNull()), "extract_name", weeks)
+    latest = lines.groupBy("extract_name", "frozen_placement_id", "metrics_day").agg(*_last_values("impressions"))
     for extract, touched in weeks.items():
-        table.upsert(extract, dated.where(dated.extract_name == extract).dropna(subset="metrics_day"), touched)
+        changes = latest.where(latest.extract_name == extract).withColumn("metrics_day", day)
+        table.upsert(extract, changes.where("metrics_day IS NOT NULL"), touched)
     return table.read()
 
 
+def _last_values(*columns: str) -> list[Column]:
+    return [F.expr(f"max_by({name}, metric_line) AS {name}") for name in ("metric_line", *columns)]
+
+
 def _latest_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("frozen_placement_id", "metrics_day").agg(
-        F.expr("max(metric_line) AS metric_line"),
-        F.expr("max_by(extract_name, metric_line) AS extract_name"),
-        F.expr("max_by(impressions, metric_line) AS impressions"),
-    )
+    # A key has at most one stored line and one new one, so there is nothing to combine before the shuffle.
+    key = ("frozen_placement_id", "metrics_day")
+    return lines.repartition(*key).groupBy(*key).agg(*_last_values("extract_name", "impressions"))
 
 
 def _load(

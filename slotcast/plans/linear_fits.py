@@ -9,10 +9,10 @@ from slotcast.operators.cleaning import Scaler
 from slotcast.plans.features import LINEAR_CATEGORIES, LINEAR_NUMBERS
 from slotcast.plans.hourly import (
     HOUR_ORDER,
-    IS_MEASURED,
     LANGUAGE_ORDER,
     interval_rows,
     join_hours,
+    measured,
     raw_profiles,
     wide_profiles,
 )
@@ -24,18 +24,18 @@ POLYNOMIAL_CATEGORIES = (
     *("created_by_x", "component_name", "component_namespace", "merchant_id", "slot_names"),
     *("container_type", "site", "weblab", "bullseye", "container_id"),
 )
+_HAS_COUNT = "impressions IS NOT NULL"
 
 
 def train_linear_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit hourly impressions by least squares on standardized numbers and category indicators, and save the model."""
     extracts = Extracts(spark, data_dir)
-    wide = join_hours(extracts, wide_profiles(extracts, extra=["weblab", "bullseye"]))
-    rows = stored(wide.selectExpr(*HOUR_ORDER, "impressions", *LINEAR_NUMBERS, *LINEAR_CATEGORIES))
-    counted = rows.where("impressions IS NOT NULL")
-    model = LinearModel.fit(counted, Scaler.fit(rows, list(LINEAR_NUMBERS)), LINEAR_CATEGORIES, "impressions")
+    profiles = wide_profiles(extracts, extra=["weblab", "bullseye"])
+    rows = stored(join_hours(extracts, profiles).selectExpr("impressions", *LINEAR_NUMBERS, *LINEAR_CATEGORIES))
+    model = LinearModel.fit(rows.where(_HAS_COUNT), Scaler.fit(rows, list(LINEAR_NUMBERS)), LINEAR_CATEGORIES, "impressions")
     with Workspace(spark, work_dir).output("models/linear").new_version() as version:
         model.save(version)
-    return model.predict(counted, spread_by="hour_line").selectExpr(*LANGUAGE_ORDER, "impressions", "prediction")
+    return _score(model, extracts, profiles).selectExpr(*LANGUAGE_ORDER, "impressions", "prediction")
 
 
 def train_polynomial_model(
@@ -43,13 +43,13 @@ def train_polynomial_model(
 ) -> DataFrame:
     """Fit hourly impressions on second-degree terms of guarantee and age plus indicators, and save the model."""
     extracts = Extracts(spark, data_dir)
-    joined = join_hours(extracts, raw_profiles(extracts, extra=["merchant_id", "weblab", "bullseye"]))
-    columns = [*HOUR_ORDER, "impressions", *POLYNOMIAL_NUMBERS, *POLYNOMIAL_CATEGORIES]
-    rows = stored(joined.where("impressions IS NOT NULL").selectExpr(*columns))
+    profiles = raw_profiles(extracts, extra=["merchant_id", "weblab", "bullseye"])
+    counted = join_hours(extracts, profiles).where(_HAS_COUNT)
+    rows = stored(counted.selectExpr("impressions", *POLYNOMIAL_NUMBERS, *POLYNOMIAL_CATEGORIES))
     model = LinearModel.fit(rows, Scaler.fit(rows, POLYNOMIAL_NUMBERS), POLYNOMIAL_CATEGORIES, "impressions", degree)
     with Workspace(spark, work_dir).output(f"models/polynomial_degree{degree}").new_version() as version:
         model.save(version)
-    return model.predict(rows, spread_by="hour_line").selectExpr(*HOUR_ORDER, "impressions", "prediction")
+    return _score(model, extracts, profiles).selectExpr(*HOUR_ORDER, "impressions", "prediction")
 
 
 def train_isotonic_model(
@@ -76,7 +76,7 @@ def fit_placement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A placement with fewer than two distinct ages has no line.
     """
-    rows = interval_rows(Extracts(spark, data_dir)).where(IS_MEASURED)
+    rows = measured(interval_rows(Extracts(spark, data_dir)))
     lines = rows.groupBy("frozen_placement_id").agg(
         F.expr("count(*) AS n"),
         F.expr("min(hours_interval) < max(hours_interval) AS varies"),
@@ -94,7 +94,7 @@ def fit_two_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The normal equations are solved from one pass of covariances. All figures are null if they have
     no unique solution.
     """
-    rows = interval_rows(Extracts(spark, data_dir)).where(IS_MEASURED)
+    rows = measured(interval_rows(Extracts(spark, data_dir)))
     values = rows.selectExpr("guarantee_percentage AS g", "hours_interval AS h", "double(impressions) AS y")
     moments = values.selectExpr(
         "count(*) AS n",
@@ -115,3 +115,8 @@ def fit_two_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "hours_weight",
         "abs(yy - guarantee_weight * gy - hours_weight * hy) AS mse",
     )
+
+
+def _score(model: LinearModel, extracts: Extracts, profiles: DataFrame) -> DataFrame:
+    weighed = model.with_category_part(profiles, spread_by="property_line")
+    return model.add_number_part(join_hours(extracts, weighed).where(_HAS_COUNT))

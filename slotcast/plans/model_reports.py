@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.functions.literals import constant_rows
 from slotcast.models.boosting import BoostedTrees, Boosting
 from slotcast.operators.metrics import (
     accuracy,
@@ -33,28 +34,34 @@ def save_model(model: BoostedTrees, output: Output, **notes) -> None:
         (version / "notes.json").write_json(notes)
 
 
+def model_notes(version: Location) -> dict:
+    return (version / "notes.json").read_json()
+
+
 def load_model(spark: SparkSession, path: str) -> BoostedTrees:
     """The current version of the model at ``path``, or the version that it names. An absent one is an error."""
     return BoostedTrees.load(Output(Location(spark, path)).require())
 
 
-def report_classifier(scored: DataFrame, output: Output, by: Sequence[str] = (), per_chunk: bool = False) -> None:
-    """Evaluate the validation chunks of rows with ``chunk_no``, ``role``, ``label`` and ``predicted``.
+def report_classifier(scored: DataFrame, output: Output, populations: Sequence[str], per_chunk: bool = False) -> None:
+    """Evaluate the validation chunks of rows with ``population``, ``chunk_no``, ``role``, ``label`` and ``predicted``.
 
     The accuracy of each chunk is saved as a table, and with ``per_chunk`` its confusion matrix and
     class report as well. Those of all chunks together, and the mean accuracy, go in the report.
     """
-    groups, chunks = [*by, "role"], [*by, "role", "chunk_no"]
-    validation = scored.where("role = 'validate'").selectExpr(*chunks, "bigint(label) AS actual", "double(predicted) AS prediction")
+    groups, chunks = ["population"], ["population", "chunk_no"]
+    validation = scored.where("role = 'validate'")
+    outcomes = validation.selectExpr(*chunks, "bigint(label) AS actual", "double(predicted) AS prediction")
     with output.new_version() as version:
-        cells = write_table(count_cells(validation, chunks), version / "cells")
+        cells = write_table(count_cells(outcomes, chunks), version / "cells")
         tables = {"chunk_accuracy": accuracy(cells, chunks)}
         if per_chunk:
             tables |= {"chunk_confusion": full_matrix(cells, chunks), "chunk_classes": class_report(cells, chunks)}
-        # A group without a validation chunk still gets its row, with a null mean.
-        every_group = scored.selectExpr(*by, "'validate' AS role")
+        # A population without a validation chunk still gets its row, with a null mean.
+        everyone = constant_rows(version.spark, ({"population": name} for name in populations), "population string")
+        accuracies = tables["chunk_accuracy"].unionByName(everyone, allowMissingColumns=True)
         figures = {
-            "accuracy": summarize_chunks(tables["chunk_accuracy"].unionByName(every_group, True), groups),
+            "accuracy": summarize_chunks(accuracies, groups),
             "confusion": full_matrix(sum_cells(cells, groups), groups),
             "classes": class_report(cells, groups),
         }

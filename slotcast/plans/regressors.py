@@ -25,24 +25,24 @@ from slotcast.plans.features import CODE_CHUNK_SIZE, CODED_CATEGORIES, HOURLY_IN
 from slotcast.plans.hourly import (
     HOUR_ORDER,
     INTERVAL_COLUMNS,
-    IS_MEASURED,
     LANGUAGE_ORDER,
     hourly_profiles,
     join_hours,
+    measured,
     wide_columns,
     wide_profiles,
 )
-from slotcast.plans.model_reports import STANDARD_LEARNING, model_name, report_regressor, save_model
+from slotcast.plans.model_reports import STANDARD_LEARNING, model_name, model_notes, report_regressor, save_model
 from slotcast.session import together
 from slotcast.sources.files import Location
 from slotcast.sources.tables import Extracts, with_finite_numbers
 from slotcast.sources.workspace import Output, Workspace, read_table, stored
 
 TIME_NUMBERS = ("guarantee_percentage", "days_interval", "hours_interval")
-HOURLY_FEATURES = Features(numbers=TIME_NUMBERS, indicators=HOURLY_INDICATORS)
+HOURLY_FEATURES = Features(numbers=TIME_NUMBERS, categories=HOURLY_INDICATORS)
 _SMALL_CATEGORIES = ("container_type", "site", "language_code")
-CODED_FEATURES = Features(numbers=TIME_NUMBERS, codes=tuple(CODED_CATEGORIES), indicators=_SMALL_CATEGORIES)
-SCALED_FEATURES = Features(numbers=(*TIME_NUMBERS, *SCALED_CODES.values()), indicators=_SMALL_CATEGORIES)
+CODED_FEATURES = Features(numbers=TIME_NUMBERS, codes=tuple(CODED_CATEGORIES), categories=_SMALL_CATEGORIES)
+SCALED_FEATURES = Features(numbers=(*TIME_NUMBERS, *SCALED_CODES.values()), categories=_SMALL_CATEGORIES)
 
 
 def run_hourly_regressor(
@@ -103,15 +103,7 @@ def run_coded_regressor(
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     boosting = Boosting(trees, max_depth, learning_rate)
-    vocabulary, rows = together(
-        spark,
-        lambda: saved_vocabulary(extracts, workspace, CODED_FEATURES.texts, dictionary_dir),
-        lambda: _chunked(_coded_input(join_hours(extracts, wide_profiles(extracts))), LANGUAGE_ORDER, chunk_size, early_stop),
-    )
-    features = SCALED_FEATURES if scaled_codes else CODED_FEATURES
-    if scaled_codes:
-        rows = _with_scaled_codes(rows, vocabulary)
-    model = _fit(rows.where("role = 'train'"), features, boosting, vocabulary)
+    model, rows = _fit_coded(extracts, workspace, boosting, chunk_size, scaled_codes, early_stop, dictionary_dir)
     name = model_name("scaled" if scaled_codes else "coded", boosting)
     scored, _ = together(
         spark,
@@ -150,11 +142,11 @@ def run_container_regressor(
     )
     profiles = hourly_profiles(extracts, clean=clean, language=language, extra=["merchant_id"])
     joined = join_hours(extracts, containers.encode(profiles, {"container_id": "code"}, spread_by="property_line"))
-    usable = joined.where(IS_MEASURED) if clean else joined.dropna(subset=wide_columns(language))
+    usable = measured(joined) if clean else joined.dropna(subset=wide_columns(language))
     narrow = usable.selectExpr(*HOUR_ORDER, "impressions", "code", *WIDE_NUMBERS, *indicators)
     scaled = scale_by_chunk_maximum(stored(with_chunks(narrow, order, chunk_size)), {"code": "container_scaled"})
     rows = scaled.fillna({"container_scaled": 0.0})
-    model = _fit(rows, Features(numbers=("container_scaled", *WIDE_NUMBERS), indicators=indicators), boosting, vocabulary)
+    model = _fit(rows, Features(numbers=("container_scaled", *WIDE_NUMBERS), categories=indicators), boosting, vocabulary)
     with workspace.output(f"models/{model_name('container', boosting)}").new_version() as version:
         together(spark, lambda: model.save(version), lambda: containers.save(version / "containers"))
     return model.predict(rows).selectExpr(*order, "container_scaled", "impressions", "prediction")
@@ -221,13 +213,13 @@ def qa_prediction_range(
         check_keys(parameters, RangeCheck)
         check = RangeCheck(**parameters)
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
-    output = workspace.output(f"models/{model_name('coded', Boosting())}")
-    if check.model:
-        output = Output(Location(spark, check.model))
-    elif not output.current():
-        train_coded_regressor(spark, data_dir, workspace.location.path)
-    version = output.require()
-    model, notes = BoostedTrees.load(version), (version / "notes.json").read_json()
+    own = workspace.output(f"models/{model_name('coded', Boosting())}")
+    if version := Output(Location(spark, check.model)).require() if check.model else own.current():
+        model, notes = BoostedTrees.load(version), model_notes(version)
+    else:
+        model, _ = _fit_coded(extracts, workspace, Boosting(), SMALL_CHUNK_SIZE)
+        notes = {"scaled_codes": False, "chunk_size": SMALL_CHUNK_SIZE}
+        save_model(model, own, **notes)
     vocabulary = model.encoder.vocabulary
     if check.columns and Features(**Location(spark, check.columns).read_json()).columns != model.encoder.features.columns:
         raise ValueError(f"the model was not trained on the columns in {check.columns}")
@@ -237,9 +229,9 @@ def qa_prediction_range(
             raise ValueError(f"the model was not trained with the dictionaries in {check.dictionaries}")
 
     if check.data:
-        rows = with_finite_numbers(read_table(spark, check.data)).where(IS_MEASURED)
+        rows = measured(with_finite_numbers(read_table(spark, check.data)))
     else:
-        rows = join_hours(extracts, wide_profiles(extracts)).where(IS_MEASURED)
+        rows = measured(join_hours(extracts, wide_profiles(extracts)))
     if notes.get("scaled_codes"):
         rows = _with_scaled_codes(_chunked(_coded_input(rows), LANGUAGE_ORDER, notes["chunk_size"]), vocabulary)
     ranges = stored(prediction_ranges(model.predict(rows).withColumnRenamed("impressions", "actual")))
@@ -249,12 +241,36 @@ def qa_prediction_range(
 
 def _hourly_rows(extracts: Extracts, clean: bool = True) -> DataFrame:
     rows = join_hours(extracts, hourly_profiles(extracts, clean=clean))
-    usable = rows.where(IS_MEASURED) if clean else rows.dropna(subset=INTERVAL_COLUMNS)
+    usable = measured(rows) if clean else rows.dropna(subset=INTERVAL_COLUMNS)
     return usable.selectExpr(*HOUR_ORDER, "impressions", *HOURLY_FEATURES.columns)
 
 
+def _fit_coded(
+    extracts: Extracts,
+    workspace: Workspace,
+    boosting: Boosting,
+    chunk_size: int,
+    scaled_codes: bool = False,
+    early_stop: bool = False,
+    dictionary_dir: str | None = None,
+) -> tuple[BoostedTrees, DataFrame]:
+    """The coded regressor, and the rows that it was fitted and is validated on."""
+
+    def chunked_rows() -> DataFrame:
+        wide = join_hours(extracts, wide_profiles(extracts))
+        return _chunked(_coded_input(wide), LANGUAGE_ORDER, chunk_size, early_stop)
+
+    vocabulary, rows = together(
+        extracts.spark, lambda: saved_vocabulary(extracts, workspace, CODED_FEATURES.texts, dictionary_dir), chunked_rows
+    )
+    if scaled_codes:
+        rows = _with_scaled_codes(rows, vocabulary)
+    features = SCALED_FEATURES if scaled_codes else CODED_FEATURES
+    return _fit(rows.where("role = 'train'"), features, boosting, vocabulary), rows
+
+
 def _coded_input(wide_rows: DataFrame) -> DataFrame:
-    return wide_rows.where(IS_MEASURED).selectExpr(*HOUR_ORDER, "impressions", *CODED_FEATURES.columns)
+    return measured(wide_rows).selectExpr(*HOUR_ORDER, "impressions", *CODED_FEATURES.columns)
 
 
 def _chunked(rows: DataFrame, order: Sequence[str], chunk_size: int, early_stop: bool = False) -> DataFrame:

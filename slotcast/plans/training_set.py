@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.literals import constant_rows
 from slotcast.functions.nulls import ALL_CUSTOMERS, MISSING
 from slotcast.operators.dictionaries import DictionaryStore, first_appearances, first_seen_codes
-from slotcast.operators.joins import spread_join
+from slotcast.operators.joins import across_cores, spread_join
 from slotcast.session import concurrently
 from slotcast.sources.growing_tables import CsvPieceTable, PieceTable, distinct_names
 from slotcast.sources.tables import Extracts
@@ -101,7 +101,7 @@ def labelled_profiles(extracts: Extracts, workspace: Workspace | None = None) ->
 
 def join_profiles(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per metric line and profile of its placement."""
-    return spread_join(metrics, profiles, "frozen_placement_id", spread_by="metric_line")
+    return spread_join(across_cores(metrics, "metric_line"), profiles, "frozen_placement_id", spread_by="metric_line")
 
 
 def with_line_counts(profiles: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -139,6 +139,14 @@ def fill_after_table(extracts: Extracts, workspace: Workspace) -> DataFrame:
     return table.write(join_profiles(metrics, _with_container_labels(profiles, dictionary)).selectExpr(*TRAINING_COLUMNS))
 
 
+def extract_names(extracts: Extracts, listed: Sequence[str] = ()) -> list[str]:
+    """The ``listed`` metric extracts, or all, in order. One that was not delivered is an error."""
+    delivered = distinct_names(extracts.read("placement_metrics", "extract_name"), "extract_name")
+    if absent := sorted(set(listed) - set(delivered)):
+        raise ValueError(f"there is no metric extract named {', '.join(absent)}")
+    return sorted(set(listed)) or delivered
+
+
 def multi_extract_table(extracts: Extracts, workspace: Workspace, names: Sequence[str]) -> DataFrame:
     """The training rows of the named metric extracts. Those not yet stored are added in one join."""
     table = PieceTable(workspace / "multi_extract_training_set", TRAINING_SCHEMA)
@@ -185,7 +193,7 @@ def build_multi_extract_training_set(
     """Collect the listed metric extracts, or all, in one training table, and describe each one's part of it."""
     extracts = Extracts(spark, data_dir)
     metrics = extracts.read("placement_metrics", "extract_name")
-    names = list(dict.fromkeys(metric_extracts)) or distinct_names(metrics, "extract_name")
+    names = extract_names(extracts, metric_extracts)
     written = multi_extract_table(extracts, Workspace(spark, work_dir), names).groupBy("extract_name").agg(
         F.expr("count(*) AS written_rows"),
         F.expr("count(DISTINCT frozen_placement_id) AS placements"),
@@ -205,7 +213,7 @@ def append_training_file(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     rows = training_rows(extracts, workspace)
-    names = distinct_names(extracts.read("placement_metrics", "extract_name"), "extract_name")
+    names = extract_names(extracts)
     with workspace.output("training_file").new_version(resume=names) as version:
         folder = CsvPieceTable(version, rows.schema)
         folder.append_each(rows, "extract_name", names)

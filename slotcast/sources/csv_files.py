@@ -27,9 +27,14 @@ def read_written_csv(spark: SparkSession, paths: Sequence[str], types: Mapping[s
     return with_types(reader.schema(_text_schema(types)).csv(list(paths)), types)
 
 
-def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read delivered CSV as text columns: by position if ``names`` are given, else by its header."""
-    reader = spark.read.options(**_READ_OPTIONS)
+def read_csv_text(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read delivered CSV as text columns: by position if ``names`` are given, else by its header.
+
+    Only files without ``line_breaks`` inside their fields can be split between tasks.
+    """
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", line_breaks)
     if names:
         return reader.schema(_text_schema(names)).csv(path)
     return reader.options(header=True, enforceSchema=False).csv(path)

@@ -30,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def children(self) -> list["Location"]:
         """The entries of a folder in name order; none if the folder is absent."""
         if not self.exists():
@@ -44,6 +47,10 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove_on_exit(self) -> None:
+        """Have this path removed when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def touch(self) -> None:
         self._file_system.create(self._hadoop_path).close()
 
@@ -92,6 +99,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(place).computeStats().sizeInBytes()) for place in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all input of ``rows`` together is within the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, shared_by: int = 1) -> bool:
+    """Whether all input of ``rows``, or each task's share of it, is within the session's broadcast threshold."""
+    return input_bytes(rows) <= shared_by * rows.sparkSession._jconf.autoBroadcastJoinThreshold()

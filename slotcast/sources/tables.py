@@ -4,8 +4,11 @@ from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotcast.functions.literals import quoted
 from slotcast.functions.nulls import finite
+from slotcast.operators.ordering import number_rows
 from slotcast.sources.csv_files import read_csv_text, with_types
 from slotcast.sources.files import Location, input_files
 
@@ -63,7 +66,7 @@ def declared_types(name: str) -> dict[str, str]:
 
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """``rows`` with NaN and infinities as null, which is what they mean in every job."""
-    doubles = {name: finite(rows[name]) for name, kind in rows.dtypes if kind == "double"}
+    doubles = {name: finite(rows[quoted(name)]) for name, kind in rows.dtypes if kind == "double"}
     return rows.withColumns(doubles) if doubles else rows
 
 
@@ -71,6 +74,8 @@ class Extracts:
     """A folder of extracts, each stored as ``<name>.parquet`` or as headed ``<name>.csv``.
 
     ``files`` names another file or folder for an extract, relative to the folder or absolute.
+    CSV may lack the line number, which then follows file order, and ``extract_name``, which is
+    then the name of the file.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files: Mapping[str, str] | None = None):
@@ -112,7 +117,12 @@ class Extracts:
         return rows
 
     def _read_csv(self, name: str, location: Location, types: dict[str, str]) -> DataFrame:
-        text = read_csv_text(self.spark, location.path)
+        text = read_csv_text(self.spark, location.path, line_breaks=not name.endswith("_metrics"))
+        if "extract_name" not in text.columns:
+            text = text.withColumn("extract_name", F.col("_metadata.file_name"))
+        for line in (column for column in types if column.endswith("_line") and column not in text.columns):
+            place = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())")
+            text = number_rows(text.withColumn("_place", place), ["_place"]).withColumn(line, F.expr("string(row_no)"))
         _require_columns(name, [column for column in types if column not in text.columns])
         return with_types(text, types)
 

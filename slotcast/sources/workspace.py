@@ -2,7 +2,7 @@
 
 A result is a folder of time-stamped versions, and a version counts only once it carries the
 finished marker. So a stopped write is never read, a rerun never doubles rows, and a result is
-replaced by adding a version: nothing is overwritten or deleted.
+replaced by adding a version: no result is ever overwritten or deleted.
 """
 
 import hashlib
@@ -49,9 +49,15 @@ def write_table(rows: DataFrame, location: Location) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder. That cuts their lineage and tells Spark their size."""
+    """Compute ``rows`` once, into a new scratch table in the shared folder that lasts as long as the application.
+
+    That cuts their lineage in a way that survives lost executors, and tells Spark their size.
+    """
     spark = rows.sparkSession
-    return write_table(rows, Location(spark, shared_folder(spark)) / "slotcast-scratch" / unique_stamp())
+    scratch = Location(spark, shared_folder(spark)) / "slotcast-scratch" / unique_stamp()
+    table = write_table(rows, scratch)
+    scratch.remove_on_exit()
+    return table
 
 
 def report(version: Location, **figures: Any) -> None:

@@ -12,9 +12,14 @@ _INCLUDE = re.compile(r"\{([a-z][a-z0-9_]*)\}")
 
 
 def statement(name: str) -> str:
-    """The statement in ``<name>.sql``. Inside it, ``{other}`` stands for another statement as a subquery."""
+    """The statement in ``<name>.sql``, ready to run."""
     for package in _PACKAGES:
         file = resources.files(package) / "sql" / f"{name}.sql"
         if file.is_file():
-            return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", file.read_text(encoding="utf-8"))
+            return expand(file.read_text(encoding="utf-8"))
     raise ValueError(f"there is no SQL statement named {name!r}")
+
+
+def expand(sql: str) -> str:
+    """Replace each ``{name}`` in ``sql`` by that statement as a subquery."""
+    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", sql)

@@ -11,6 +11,7 @@ from slotcast.sources.tables import Extracts, with_finite_numbers
 from slotcast.sources.workspace import Output
 
 DEFAULT_BATCHES = 3
+_LEAST_FILE_BYTES = 256 * 2**10
 _FILE_BYTES = 128 * 2**20
 
 
@@ -27,16 +28,17 @@ def drain(
     ``state`` remembers which files were seen, so a later call handles only new ones. A batch that
     a stopped run left open comes again under the same name, and ``handle`` must take each name once.
 
-    An extract with fewer files than ``batches`` is first cut into files along its first column.
+    Only a folder of Parquet files can receive more. Any other extract is cut into such files
+    once, along the first of the columns, and replayed in that order.
     """
     if batches < 1:
         raise ValueError(f"the number of batches must be positive, not {batches}")
     rows, source = extracts.read(name, *columns), extracts.locate(name)
-    copy = Output(state / "arrivals")
-    is_new = not (state / "checkpoint").exists()
-    if is_new and not copy.current() and (len(input_files(rows)) < max(batches, 2) or source.name.endswith(".csv")):
-        _cut_into_files(rows, columns[0], batches, copy)
-    source = copy.current() or source
+    if source.name.endswith(".csv") or not source.is_folder():
+        copy = Output(state / "arrivals")
+        if not copy.current():
+            _cut_into_files(rows, columns[0], batches, copy)
+        source = copy.require()
 
     spark = extracts.spark
     files = len(input_files(spark.read.schema(rows.schema).parquet(source.path)))
@@ -48,7 +50,8 @@ def drain(
 
 
 def _cut_into_files(rows: DataFrame, order: str, batches: int, copy: Output) -> None:
-    files = batches * max(1, math.ceil(input_bytes(rows) / batches / _FILE_BYTES))
+    size, cores = input_bytes(rows) // batches, rows.sparkSession.sparkContext.defaultParallelism
+    files = batches * max(1, min(cores, size // _LEAST_FILE_BYTES), size // _FILE_BYTES)
     with copy.new_version() as version:
         rows.repartitionByRange(files, order).write.parquet(version.path)
         # A file stream takes files by modification time; in name order they hold ascending ranges.

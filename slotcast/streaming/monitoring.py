@@ -6,7 +6,7 @@ Given the same ``work_dir``, a job goes on where it stopped, and neither loses n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators.metrics import accuracy, count_cells, prediction_ranges, sum_cells
+from slotcast.operators.metrics import accuracy, count_cells, full_matrix, prediction_ranges, sum_cells
 from slotcast.operators.ordering import running_totals, serial_buckets
 from slotcast.plans.evaluation import CHUNK, CHUNK_ACCURACY_SCHEMA, RUN
 from slotcast.session import together
@@ -19,6 +19,7 @@ CONFUSION_SCHEMA = "run_name string, actual bigint, predicted bigint, n bigint"
 RANGE_SCHEMA = "run_name string, actual bigint, n bigint, min_prediction double, max_prediction double, squared_error double"
 # Tables are partitioned by run, so that the rows of finished runs are seldom rewritten.
 RUN_PARTITION = "pmod(xxhash64(run_name), 1024)"
+_CHUNK_METRICS = "streams/chunk_metrics"
 _LOG_COLUMNS = ("chunk_no", "run_name", "learning_type", "actual", "prediction")
 
 
@@ -29,9 +30,10 @@ def stream_chunk_metrics(
 
     A late row changes the running totals of all later chunks, so these are added up on reading.
     """
-    state = Workspace(spark, work_dir) / "streams" / "chunk_metrics"
+    workspace = Workspace(spark, work_dir)
+    state = workspace / _CHUNK_METRICS
     chunks = UpsertTable(state / "chunks", CHUNK_ACCURACY_SCHEMA, RUN_PARTITION, _add_up_chunks)
-    confusion = UpsertTable(state / "confusion", CONFUSION_SCHEMA, RUN_PARTITION, lambda cells: sum_cells(cells, RUN))
+    confusion = _confusion_cells(workspace)
 
     def add(logged: DataFrame, batch: str) -> None:
         scored = logged.where("learning_type = 'classification'")
@@ -53,6 +55,11 @@ def stream_chunk_metrics(
     )
 
 
+def running_confusion(workspace: Workspace) -> DataFrame:
+    """Each run's confusion matrix over the batches that :func:`stream_chunk_metrics` has taken so far."""
+    return full_matrix(_confusion_cells(workspace).read(), RUN)
+
+
 def stream_prediction_range(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -67,6 +74,11 @@ def stream_prediction_range(
     return ranges.read().selectExpr("*", "squared_error / n AS mse").drop("squared_error")
 
 
+def _confusion_cells(workspace: Workspace) -> UpsertTable:
+    location = workspace / _CHUNK_METRICS / "confusion"
+    return UpsertTable(location, CONFUSION_SCHEMA, RUN_PARTITION, lambda cells: sum_cells(cells, RUN))
+
+
 def _add_up_chunks(parts: DataFrame) -> DataFrame:
     totals = parts.groupBy(*CHUNK).agg(F.expr("sum(n) AS n"), F.expr("sum(correct) AS correct"))
     return totals.selectExpr("*", "correct / n AS accuracy")

@@ -54,11 +54,17 @@ def stream_daily_totals(
 
     def add(lines: DataFrame, batch: str) -> None:
         timed = lines.withColumn("last_hour", parse_time(lines.metrics_hour))
-        changes = timed.where("last_hour IS NOT NULL").selectExpr(
-            "frozen_placement_id", "date(last_hour) AS metrics_day", "1L AS n", "impressions", "last_hour"
+        # Readable lines collapse into days while the others keep their identity, so times are parsed once.
+        unreadable = [F.expr(f"IF(last_hour IS NULL, {name}, NULL) AS {name}") for name in ("hour_line", "metrics_hour")]
+        parts = timed.groupBy("frozen_placement_id", F.expr("date(last_hour) AS metrics_day"), *unreadable).agg(
+            F.expr("count(*) AS n"), F.expr("sum(impressions) AS impressions"), F.expr("max(last_hour) AS last_hour")
         )
-        unreadable = timed.where("last_hour IS NULL").drop("last_hour")
-        together(spark, lambda: totals.upsert(batch, changes), lambda: quarantine.append(batch, unreadable))
+        with cached(parts):
+            together(
+                spark,
+                lambda: totals.upsert(batch, parts.where("hour_line IS NULL").drop("hour_line", "metrics_hour")),
+                lambda: quarantine.append(batch, parts.where("hour_line IS NOT NULL").select(*lines.columns)),
+            )
 
     drain(Extracts(spark, data_dir), "hourly_metrics", tuple(declared_types("hourly_metrics")), state, add, batches)
     return totals.read()

@@ -1,17 +1,22 @@
 """Helpers for comparing results and for building small extracts."""
 
+import json
 import os
 from collections.abc import Iterable, Mapping
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.sources.files import Location
 from slotcast.sources.tables import SCHEMAS, declared_types
-from slotcast.statements import statement
+from slotcast.sources.workspace import FINISHED, REPORT
+from slotcast.statements import expand, statement
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
@@ -37,6 +42,43 @@ def stated(name: str, data_dir: str) -> pa.Table:
     return connect(data_dir).sql(statement(name)).to_arrow_table()
 
 
+def query(sql: str, data_dir: str) -> pa.Table:
+    """The result of a test's own SQL, in which ``{name}`` stands for one of the library's statements."""
+    return connect(data_dir).sql(expand(sql)).to_arrow_table()
+
+
+def values(rows: DataFrame) -> list:
+    """The rows as sorted tuples, or as plain values if there is one column."""
+    found = sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return [value for (value,) in found] if len(rows.columns) == 1 else found
+
+
+def frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    """A DataFrame with the given columns, whose types follow from their values."""
+    return spark.createDataFrame(pa.table({name: list(column) for name, column in columns.items()}))
+
+
+def versions(folder: str | Path, name: str) -> list[Path]:
+    """The finished versions of the results that match a pattern in a workspace."""
+    return sorted(marker.parent for marker in Path(folder).glob(f"{name}/v*/{FINISHED}"))
+
+
+def saved_report(folder: str, name: str) -> dict:
+    return json.loads((versions(folder, name)[-1] / REPORT).read_text())
+
+
+def stop_before_finishing(monkeypatch, path_part: str, after: int = 0) -> None:
+    """Stop the job once, just before it marks a result under ``path_part`` as finished, letting ``after`` pass."""
+    touch, seen = Location.touch, count()
+
+    def touch_or_stop(location: Location) -> None:
+        if path_part in location.path and next(seen) == after:
+            raise InterruptedError("the job was stopped")
+        touch(location)
+
+    monkeypatch.setattr(Location, "touch", touch_or_stop)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (_sorted(table) for table in (actual, expected))
@@ -52,6 +94,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"column {name} differs: got {got}, expected {wanted}")
 
 
+def r2(actual, predicted) -> float:
+    return 1 - np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2) / np.var(np.asarray(actual))
+
+
+def best_fit(numbers: list, categories: pd.DataFrame, target) -> np.ndarray:
+    """Least-squares predictions from a dense matrix of the numbers and all indicators."""
+    matrix = np.column_stack([*numbers, pd.get_dummies(categories.astype(str)).to_numpy(float)])
+    return matrix @ np.linalg.lstsq(matrix, np.asarray(target, float))[0]
+
+
 def write_extract(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows of the extract ``name`` as one Parquet file. Columns that a row leaves out are null."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in declared_types(name).items()])
