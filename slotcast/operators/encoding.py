@@ -111,7 +111,7 @@ def scale_by_chunk_maximum(rows: DataFrame, columns: Mapping[str, str]) -> DataF
     greatest = {column: f"_greatest{place}" for place, column in enumerate(columns)}
     maxima = rows.groupBy("chunk_no").agg(*(F.expr(f"max({quoted(name)}) AS {top}") for name, top in greatest.items()))
     scaled = {target: F.expr(f"try_divide({quoted(name)}, {greatest[name]})") for name, target in columns.items()}
-    return rows.join(stored(maxima), "chunk_no").withColumns(scaled).drop(*greatest.values())
+    return spread_join(rows, stored(maxima), "chunk_no").withColumns(scaled).drop(*greatest.values())
 
 
 def _as_text(column: str) -> str:

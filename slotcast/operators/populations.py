@@ -11,6 +11,7 @@ from slotcast.functions.nulls import MISSING
 IS_CONTROL = f"weblab = '{MISSING}'"
 # Automatically created content has a display name that starts with 'A+'.
 IS_HAND_MADE = "NOT startswith(component_display_name, 'A+')"
+_SHORT_LIST = 1_000
 
 
 def complete(rows: DataFrame) -> DataFrame:
@@ -29,5 +30,11 @@ def without_auto_created(rows: DataFrame) -> DataFrame:
 
 
 def without_components(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows whose ``component_name`` is not listed. A null name is never listed."""
-    return rows.join(listed, "component_name", "left_anti").select(*rows.columns)
+    """The rows whose ``component_name`` is not listed. A null name is never listed.
+
+    A short list becomes a filter, which needs no join and can be pushed down to the scan.
+    """
+    names = [row.component_name for row in listed.where("component_name IS NOT NULL").take(_SHORT_LIST + 1)]
+    if len(names) > _SHORT_LIST:
+        return rows.join(listed, "component_name", "left_anti").select(*rows.columns)
+    return rows.where(rows.component_name.isNull() | ~rows.component_name.isin(names))

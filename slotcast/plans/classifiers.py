@@ -118,6 +118,13 @@ def train_digit_classifier(spark: SparkSession, data_dir: str, work_dir: str | N
     return run_digit_classifier(spark, data_dir, work_dir, **STANDARD_LEARNING, chunk_size=SMALL_CHUNK_SIZE)
 
 
+def train_five_class_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Learn five classes of daily impressions from the first 75% of the chunks, to see how they hold up later."""
+    return run_digit_classifier(
+        spark, data_dir, work_dir, **STANDARD_LEARNING, classes=5, split="prefix75", chunk_size=SMALL_CHUNK_SIZE
+    )
+
+
 def train_from_exported_matrices(
     spark: SparkSession,
     data_dir: str,

@@ -118,6 +118,13 @@ def train_coded_regressor(spark: SparkSession, data_dir: str, work_dir: str | No
     return run_coded_regressor(spark, data_dir, work_dir, **STANDARD_LEARNING, chunk_size=SMALL_CHUNK_SIZE)
 
 
+def train_scaled_regressor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train the coded regressor on codes scaled per chunk, to compare it with the one on plain codes."""
+    return run_coded_regressor(
+        spark, data_dir, work_dir, **STANDARD_LEARNING, chunk_size=SMALL_CHUNK_SIZE, scaled_codes=True
+    )
+
+
 def run_container_regressor(
     spark: SparkSession,
     data_dir: str,

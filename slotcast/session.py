@@ -18,6 +18,8 @@ def open_session(name: str = "slotcast", settings: dict[str, str] | None = None)
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording the Python call site of each column costs a dozen calls into the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 

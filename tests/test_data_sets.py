@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from slotcast.operators.populations import without_components
 from slotcast.plans.hourly import (
     build_interval_dataset,
     build_language_interval_dataset,
@@ -21,6 +22,7 @@ from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace
 from tests.support import (
     assert_same_rows,
+    frame,
     query,
     read_extract,
     saved_report,
@@ -97,6 +99,12 @@ def test_the_narrowest_population_starts_from_the_marketing_table(spark, odd_dat
     assert saved_report(work_dir, "populations/*/both") == {"rows_before": marketing, "rows": both.count(), "columns": 23}
 
 
+@pytest.mark.parametrize("others", [0, 2_000])
+def test_a_null_component_is_on_no_list_however_long(spark, others):
+    listed = frame(spark, component_name=["Stub", None, *map(str, range(others))])
+    assert values(without_components(frame(spark, component_name=["Stub", "stub", None]), listed)) == [None, "stub"]
+
+
 def test_only_the_chosen_columns_make_a_control_row_incomplete(spark, odd_data):
     rows = control_rows(spark, odd_data, numeric_columns=[], categorical_columns=["start_date"])
     expected = """

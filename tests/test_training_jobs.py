@@ -42,10 +42,12 @@ STANDARD_JOBS = [
     population_models.train_large_extract_populations,
     classifiers.train_threshold_classifier,
     classifiers.train_digit_classifier,
+    classifiers.train_five_class_classifier,
     classifiers.train_from_exported_matrices,
     classifiers.train_perceptron,
     regressors.train_hourly_regressor,
     regressors.train_coded_regressor,
+    regressors.train_scaled_regressor,
     regressors.qa_prediction_range,
     regressors.train_container_regressor,
     regressors.boost_regressor_by_chunk,
@@ -180,11 +182,15 @@ def test_every_job_scores_with_the_same_full_model(spark, large_spark, odd_data,
         population_models.score_with_saved_model(spark, odd_data, work_dir, model_dir=f"{work_dir}/models/other")
 
 
-def test_threshold_classifier(spark, standard_run, data_dir):
-    expected = """
-        SELECT metric_line, property_line, chunk_no, prefix75 AS role, above_threshold AS label
-        FROM {chunk_numbers} JOIN {chunk_roles} USING (chunk_no) JOIN {impression_labels} USING (metric_line)
+def chunked_control_rows(split: str, label: str) -> str:
+    return f"""
+        SELECT metric_line, property_line, chunk_no, {split} AS role, {label} AS label
+        FROM {{chunk_numbers}} JOIN {{chunk_roles}} USING (chunk_no) JOIN {{impression_labels}} USING (metric_line)
         JOIN placement_properties USING (property_line) WHERE weblab = 'missing'"""
+
+
+def test_threshold_classifier(spark, standard_run, data_dir):
+    expected = chunked_control_rows("prefix75", "above_threshold")
     result, work_dir = standard_run(classifiers.train_threshold_classifier)
     rows = assert_starts_with(result, expected, data_dir)
     assert_beats_the_commonest_label(rows)
@@ -201,13 +207,16 @@ def test_threshold_classifier(spark, standard_run, data_dir):
         assert values(chunks) == sorted(set(rows[rows.role == "validate"].chunk_no))
 
 
-def test_digit_classifier(standard_run, data_dir):
-    expected = f"""
-        SELECT metric_line, property_line, chunk_no, {EVERY_TENTH} AS role, class6 AS label
-        FROM {{chunk_numbers}} JOIN {{impression_labels}} USING (metric_line)
-        JOIN placement_properties USING (property_line) WHERE weblab = 'missing'"""
-    result, _ = standard_run(classifiers.train_digit_classifier)
-    assert_beats_the_commonest_label(assert_starts_with(result, expected, data_dir))
+@pytest.mark.parametrize(
+    ("job", "split", "label"),
+    [
+        (classifiers.train_digit_classifier, "mod10", "class6"),
+        (classifiers.train_five_class_classifier, "prefix75", "class5"),
+    ],
+)
+def test_magnitude_classifiers(standard_run, data_dir, job, split, label):
+    result, _ = standard_run(job)
+    assert_beats_the_commonest_label(assert_starts_with(result, chunked_control_rows(split, label), data_dir))
 
 
 @pytest.mark.parametrize(
@@ -288,16 +297,21 @@ def assert_ranges_agree(ranges, scored: pd.DataFrame) -> None:
     np.testing.assert_allclose(values(ranges), expected, rtol=1e-9)
 
 
-def test_coded_regressor_and_its_prediction_ranges(standard_run, data_dir):
+@pytest.mark.parametrize("job", [regressors.train_coded_regressor, regressors.train_scaled_regressor])
+def test_coded_regressors(standard_run, data_dir, job):
     expected = f"""
         SELECT * EXCLUDE (chunk_no) FROM (
             SELECT row_number() OVER (ORDER BY hour_line, property_line, language_code) AS row_no, hour_line, property_line,
                    language_code, ceil(row_no / 1000) AS chunk_no, {EVERY_TENTH} AS role, impressions
             FROM {{language_interval_dataset}} WHERE {IS_MEASURED})"""
-    result, _ = standard_run(regressors.train_coded_regressor)
+    result, _ = standard_run(job)
     rows = assert_starts_with(result, expected, data_dir)
     assert all(r2(role.impressions, role.prediction) >= 0.5 for _, role in rows.groupby("role"))
-    assert_ranges_agree(standard_run(regressors.qa_prediction_range)[0], rows)
+
+
+def test_prediction_ranges_agree_with_the_training_job(standard_run):
+    (ranges, _), (scored, _) = map(standard_run, (regressors.qa_prediction_range, regressors.train_coded_regressor))
+    assert_ranges_agree(ranges, scored.toPandas())
 
 
 def test_a_parameter_file_names_what_is_checked(spark, odd_data, empty_data, tmp_path, work_dir):
