@@ -90,7 +90,8 @@ class BoostedTrees:
         if classes is None:
             ensembles = [GBTRegressor(**parameters).fit(vectors)] if examples.count else []
         else:
-            ensembles = concurrently(vectors.sparkSession, against_the_rest, classes[1:] if len(classes) <= 2 else classes)
+            singled_out = classes if len(classes) > 2 else classes[1:]
+            ensembles = concurrently(vectors.sparkSession, against_the_rest, singled_out)
         return cls(examples.encoder, boosting, classes, ensembles)
 
     def predict(self, rows: DataFrame) -> DataFrame:

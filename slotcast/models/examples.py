@@ -57,6 +57,11 @@ class Encoder:
     features: Features
     vocabulary: Vocabulary
 
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Features) -> "Encoder":
+        """An encoder that knows the text values of ``rows``."""
+        return cls(features, Vocabulary.fit(rows, features.texts))
+
     def with_vectors(self, rows: DataFrame, set_values: int = 0) -> DataFrame:
         """Add ``features``. Categories with fewer than ``set_values`` values are marked as unordered."""
         features, sizes = self.features, self.vocabulary.sizes
@@ -127,7 +132,7 @@ def training_examples(
     with cached(grouped):
         counts = _class_counts(grouped) if classify else None
         count = sum(counts.values()) if classify else grouped.count()
-        encoder = Encoder(features, vocabulary or Vocabulary.fit(grouped, features.texts))
+        encoder = Encoder(features, vocabulary) if vocabulary else Encoder.fit(grouped, features)
         key = F.expr(f"xxhash64({quoted(*features.columns)})")
         arranged = grouped.repartition(_partitions(count), key).sortWithinPartitions(key, "label")
         vectors = encoder.with_vectors(arranged, min(MAX_SET_VALUES, count)).select("features", "label", "weight")

@@ -74,8 +74,13 @@ class GrowingModel:
         """The names of what the model has learned from, in order."""
         return [stage.name for stage in self._stages]
 
-    def learn(self, name: str, rows: DataFrame, label: str, boosting: Boosting, weight: str | None = None) -> None:
-        """Add a stage for what is still unexplained in ``rows``. A known ``name``, or no rows, adds nothing."""
+    def learn(
+        self, name: str, rows: DataFrame, label: str, boosting: Boosting, weight: str | None = None, share: float = 1.0
+    ) -> None:
+        """Add a stage for what is still unexplained in ``rows``. A known ``name``, or no rows, adds nothing.
+
+        The model takes only ``share`` of the stage's correction, and so keeps more of what it learned before.
+        """
         if name in self.stages:
             return
         features, vocabulary = self._encoder.features, self._encoder.vocabulary
@@ -89,7 +94,7 @@ class GrowingModel:
             )
             with cached(targets):
                 trees = GBTRegressor(**boosting.parameters(examples), labelCol="target").fit(targets)
-                stage = Stage(name, trees, self._best_step(trees, targets))
+                stage = Stage(name, trees, share * self._best_step(trees, targets))
         with self._next_stage().new_version() as version:
             trees.save((version / "trees").path)
             (version / "stage.json").write_json({"name": stage.name, "step": stage.step})

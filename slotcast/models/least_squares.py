@@ -66,9 +66,12 @@ class LinearModel:
         """Fit ``target`` on the ``scaler``'s columns up to ``degree``, and on categories with null as 'missing'."""
         if not categories:
             raise ValueError("the model needs at least one category")
-        measures = _terms(scaler, degree) | {"_target": rows[target].cast("double")}
+        terms = _terms(scaler, degree)
+        measures = terms | {"_target": rows[target].cast("double")}
         prepared = _with_category_text(rows.withColumns(measures), categories)
         sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
+        # Rows with equal categories are reduced to their sums. What that loses, the scatter of the
+        # numbers within such groups, is the difference between two small matrices of products.
         groups, products = together(
             rows.sparkSession,
             lambda: stored(prepared.groupBy(*categories).agg(F.expr("count(*) AS _n"), *sums)),
@@ -80,8 +83,8 @@ class LinearModel:
             lambda: _product_sums(groups, list(measures), divisor="_n"),
         )
         vocabulary = Vocabulary.fit(groups, small)
-        groups = vocabulary.with_indicators(groups, small, first_position=len(measures) - 1)
-        weights, effects = _backfit(groups, list(measures)[:-1], sum(vocabulary.sizes.values()), large, products - between)
+        groups = vocabulary.with_indicators(groups, small, first_position=len(terms))
+        weights, effects = _backfit(groups, list(terms), sum(vocabulary.sizes.values()), large, products - between)
         defaults = {name: table.selectExpr("sum(n * effect) / sum(n)").first()[0] for name, table in effects.items()}
         return cls(scaler, degree, vocabulary, weights, effects, defaults)
 
@@ -115,7 +118,8 @@ class LinearModel:
     def save(self, location: Location) -> None:
         self.scaler.save(location)
         self.vocabulary.save(location)
-        (location / "model.json").write_json({"degree": self.degree, "weights": self.weights, "defaults": self.defaults})
+        summary = {"degree": self.degree, "weights": self.weights, "defaults": self.defaults}
+        (location / "model.json").write_json(summary)
         for place, table in enumerate(self.effects.values()):
             table.write.parquet((location / f"effects-{place}").path)
 
@@ -123,7 +127,8 @@ class LinearModel:
     def load(cls, location: Location) -> "LinearModel":
         summary = (location / "model.json").read_json()
         reader = location.spark.read.schema(_EFFECT_SCHEMA)
-        effects = {name: reader.parquet((location / f"effects-{place}").path) for place, name in enumerate(summary["defaults"])}
+        large = list(summary["defaults"])
+        effects = {name: reader.parquet((location / f"effects-{place}").path) for place, name in enumerate(large)}
         return cls(scaler=Scaler.load(location), vocabulary=Vocabulary.load(location), effects=effects, **summary)
 
 
@@ -169,7 +174,8 @@ def _backfit(
     unexplained = math.inf
     for _ in range(_MAX_SWEEPS):
         weights = _solve(groups, terms, without(*large[1:]), indicators, large[0], within)
-        groups = groups.withColumn("_explained", F.expr(_term_sum(weights, terms)) + F.col("_n") * _indicator_sum(weights))
+        explained = F.expr(_term_sum(weights, terms)) + F.col("_n") * _indicator_sum(weights)
+        groups = groups.withColumn("_explained", explained)
         effects = {}
         for name, column in columns.items():
             residual = f"{without(*(other for other in large if other != name))} - _explained"

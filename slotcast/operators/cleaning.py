@@ -1,7 +1,7 @@
 """Filling nulls with statistics of their column, and standardizing numbers."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,19 +52,21 @@ def impute(rows: DataFrame, keys: Sequence[str] = (), text_fill: str | None = No
 class Scaler:
     """Fills nulls, then subtracts the filled column's mean and divides by its population deviation."""
 
-    fills: Mapping[str, float]
-    means: Mapping[str, float]
-    deviations: Mapping[str, float]
+    fills: dict[str, float]
+    means: dict[str, float]
+    deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None, has_nulls: bool = True) -> "Scaler":
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None, has_nulls: bool = True
+    ) -> "Scaler":
         """Measure the columns, with each row counted ``weight`` times or once.
 
         Nulls are filled with the exact median, or with 0 if there is none. Where no row ever
         ``has_nulls``, the search for medians is skipped.
         """
         fills = dict.fromkeys(columns, 0.0) | (median_fills(rows, columns, weight) if has_nulls else {})
-        # Moments are taken around the fill, which is near the mean, so that no precision is lost.
+        # Moments are taken around the fill: a median is near the mean, so no precision is lost.
         count = weight or "1"
         offsets = (f"coalesce({quoted(name)} - ({fills[name]!r}D), 0)" for name in columns)
         sums = (f"struct(sum({count} * {offset}), sum({count} * {offset} * {offset}))" for offset in offsets)
@@ -77,7 +79,7 @@ class Scaler:
 
     def __or__(self, other: "Scaler") -> "Scaler":
         """One scaler for the columns of both."""
-        return Scaler({**self.fills, **other.fills}, {**self.means, **other.means}, {**self.deviations, **other.deviations})
+        return Scaler(self.fills | other.fills, self.means | other.means, self.deviations | other.deviations)
 
     def scaled(self, name: str) -> Column:
         """The standardized column. One that did not vary when it was measured gives 0."""

@@ -87,8 +87,9 @@ class Vocabulary:
         for (column, code), start in zip(codes.items(), starts):
             failure = f"raise_error(format_string('unseen value \"%s\" in column %s', {quoted(column)}, {column!r}))"
             positions.append(f"int(IF({code} >= 0, {start} + {code}, {failure if strict else 'NULL'}))")
-        added = {"ones": F.expr(f"array_compact(CAST(array({', '.join(positions)}) AS array<int>))"), "width": F.lit(width)}
-        return self.encode(rows, codes, spread_by).withColumns(added).drop(*codes.values())
+        ones = F.expr(f"array_compact(CAST(array({', '.join(positions)}) AS array<int>))")
+        encoded = self.encode(rows, codes, spread_by).withColumns({"ones": ones, "width": F.lit(width)})
+        return encoded.drop(*codes.values())
 
     def save(self, location: Location) -> None:
         (location / "vocabulary.json").write_json({"sizes": self.sizes, "short": self.short})

@@ -32,8 +32,8 @@ def sum_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def full_matrix(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """The square confusion matrix of each group, zeros included, over the classes that occur in it."""
     # Reading n and joining on a struct leave the plan of the cells as it is, so Spark computes them once.
-    sides = cells.where("n > 0").selectExpr(f"struct({quoted(*by)}) AS owner", "explode(array(actual, predicted)) actual")
-    occurring = sides.distinct()
+    owned = cells.where("n > 0").selectExpr(f"struct({quoted(*by)}) AS owner", "actual", "predicted")
+    occurring = owned.selectExpr("owner", "explode(array(actual, predicted)) AS actual").distinct()
     square = occurring.join(occurring.withColumnRenamed("actual", "predicted"), "owner")
     zeros = square.selectExpr("owner.*", "actual", "predicted", "0L AS n")
     return sum_cells(cells.unionByName(zeros), by)

@@ -17,7 +17,7 @@ TEST_SHARE = Fraction(1, 5)
 
 # Each strategy as an SQL expression; {filled} is the number of rows up to the end of a full chunk.
 STRATEGIES = {
-    "continuous": "CASE WHEN {filled} < row_count THEN 'train' WHEN {filled} > row_count THEN 'validate' ELSE 'unused' END",
+    "continuous": "IF({filled} = row_count, 'unused', IF({filled} < row_count, 'train', 'validate'))",
     "mod10": "IF(chunk_no % 10 = 0, 'validate', 'train')",
     "prefix75": "IF(4 * {filled} <= 3 * row_count, 'train', 'validate')",
 }

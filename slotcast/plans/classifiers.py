@@ -14,7 +14,6 @@ from slotcast.models.boosting import BoostedTrees, Boosting
 from slotcast.models.examples import Encoder, Features
 from slotcast.models.growing import LOGISTIC, GrowingModel
 from slotcast.models.perceptron import EPOCHS, Perceptron
-from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.populations import IS_CONTROL
 from slotcast.operators.splits import DEFAULT_CHUNK_SIZE
 from slotcast.plans.chunked_training import ChunkedRows
@@ -143,7 +142,8 @@ def train_from_exported_matrices(
     features, boosting = Features(arrays={"values": sum(columns.values())}), Boosting(trees, max_depth)
     rows = stored(read_matrices(export / "matrices"))
     model = BoostedTrees.fit(rows.where("split = 'train'"), features, "label", boosting, classify=True, weight="n")
-    save_model(model, workspace.output(f"models/{model_name('matrices', boosting)}"), columns=columns, export=export.path)
+    output = workspace.output(f"models/{model_name('matrices', boosting)}")
+    save_model(model, output, columns=columns, export=export.path)
 
     every_cell = (
         {"split": split, "label": label, "predicted": predicted, "n": 0}
@@ -216,7 +216,7 @@ def labelled_lines(metrics: DataFrame) -> DataFrame:
 
 def growing_classifier(location: Location, profiles: DataFrame) -> GrowingModel:
     """Open or start a classifier that learns in stages. Its categories come from the profiles, not from labels."""
-    return GrowingModel(location, LOGISTIC, lambda: Encoder(DAILY_FEATURES, Vocabulary.fit(profiles, DAILY_FEATURES.texts)))
+    return GrowingModel(location, LOGISTIC, lambda: Encoder.fit(profiles, DAILY_FEATURES))
 
 
 def _classify_chunks(

@@ -15,7 +15,7 @@ from slotcast.plans.training_set import first_seen_store, with_line_counts
 from slotcast.sources.csv_files import read_csv_text, with_types
 from slotcast.sources.files import Location
 from slotcast.sources.growing_tables import distinct_names
-from slotcast.sources.tables import Extracts, declared_types
+from slotcast.sources.tables import KEYS, Extracts
 from slotcast.sources.workspace import Workspace
 
 FIRST_SEEN_COLUMNS = ("container_id", "container_type", "slot_names", "merchant_id", "site")
@@ -65,10 +65,15 @@ def build_first_seen_dictionaries(
     extract: str = "placement_properties",
     columns: Sequence[str] = FIRST_SEEN_COLUMNS,
 ) -> DataFrame:
-    """Save one dictionary per column that numbers its values from 1 in order of first appearance."""
+    """Save one dictionary per column that numbers its values from 1 in order of first appearance.
+
+    The order is that of the extract's line number, or of its id if it has none.
+    """
+    if extract not in KEYS:
+        raise ValueError(f"the rows of {extract!r} have no order")
     store = first_seen_store(Workspace(spark, work_dir), extract)
     if lacking := store.lacking(columns):
-        line = next(iter(declared_types(extract)))
+        line = KEYS[extract][0]
         rows = Extracts(spark, data_dir).read(extract, line, *lacking)
         store.save(first_seen_codes(first_appearances(rows, lacking, [line]), [line]), lacking)
     return store.load(columns)

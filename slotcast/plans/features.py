@@ -58,7 +58,8 @@ def sorted_code_rows(extracts: Extracts) -> tuple[DataFrame, Vocabulary]:
     profiles = wide_profiles(extracts, clean=False)
     vocabulary = Vocabulary.fit(_with_hour_counts(extracts, profiles), WIDE_CATEGORIES)
     coded = vocabulary.encode(profiles, {name: name for name in WIDE_CATEGORIES}, spread_by="property_line")
-    return join_hours(extracts, coded).selectExpr(*HOUR_ORDER, "impressions", *WIDE_CATEGORIES, *WIDE_NUMBERS), vocabulary
+    rows = join_hours(extracts, coded).selectExpr(*HOUR_ORDER, "impressions", *WIDE_CATEGORIES, *WIDE_NUMBERS)
+    return rows, vocabulary
 
 
 def lookup_container_codes(
@@ -124,11 +125,12 @@ def preprocess_features(spark: SparkSession, data_dir: str, work_dir: str | None
     extracts = Extracts(spark, data_dir)
     profiles = wide_profiles(extracts, extra=["weblab", "bullseye"]).fillna({"weblab": MISSING})
     shown = _with_hour_counts(extracts, profiles)
+    ages = join_hours(extracts, profiles).groupBy(*INTERVALS).count()
     vocabulary, profile_scaler, interval_scaler = together(
         spark,
         lambda: Vocabulary.fit(shown, LINEAR_CATEGORIES),
         lambda: Scaler.fit(shown, ["guarantee_percentage", "bullseye"], weight="lines"),
-        lambda: Scaler.fit(stored(join_hours(extracts, profiles).groupBy(*INTERVALS).count()), INTERVALS, weight="count"),
+        lambda: Scaler.fit(stored(ages), INTERVALS, weight="count"),
     )
     scaler = profile_scaler | interval_scaler
     with Workspace(spark, work_dir).output("encoders/linear_features").new_version() as version:

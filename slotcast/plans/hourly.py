@@ -48,7 +48,8 @@ def raw_profiles(extracts: Extracts, *, language: bool = False, extra: Sequence[
     if not language:
         return profiles
     # Languages multiply the profiles, so their size is known only once they are stored.
-    return stored(spread_join(profiles, extracts.read("content_language"), "frozen_content_id", spread_by="property_line"))
+    languages = extracts.read("content_language")
+    return stored(spread_join(profiles, languages, "frozen_content_id", spread_by="property_line"))
 
 
 def hourly_profiles(

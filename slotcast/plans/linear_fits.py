@@ -10,6 +10,7 @@ from slotcast.plans.features import LINEAR_CATEGORIES, LINEAR_NUMBERS
 from slotcast.plans.hourly import (
     HOUR_ORDER,
     LANGUAGE_ORDER,
+    hourly_profiles,
     interval_rows,
     join_hours,
     measured,
@@ -32,7 +33,8 @@ def train_linear_model(spark: SparkSession, data_dir: str, work_dir: str | None
     extracts = Extracts(spark, data_dir)
     profiles = wide_profiles(extracts, extra=["weblab", "bullseye"])
     rows = stored(join_hours(extracts, profiles).selectExpr("impressions", *LINEAR_NUMBERS, *LINEAR_CATEGORIES))
-    model = LinearModel.fit(rows.where(_HAS_COUNT), Scaler.fit(rows, list(LINEAR_NUMBERS)), LINEAR_CATEGORIES, "impressions")
+    scaler = Scaler.fit(rows, list(LINEAR_NUMBERS))
+    model = LinearModel.fit(rows.where(_HAS_COUNT), scaler, LINEAR_CATEGORIES, "impressions")
     with Workspace(spark, work_dir).output("models/linear").new_version() as version:
         model.save(version)
     return _score(model, extracts, profiles).selectExpr(*LANGUAGE_ORDER, "impressions", "prediction")
@@ -59,14 +61,19 @@ def train_isotonic_model(
 
     The fit needs only the count and the mean at each distinct value of the feature.
     """
-    rows = interval_rows(Extracts(spark, data_dir)).dropna(subset=["impressions", feature])
-    points = stored(
-        rows.groupBy(F.col(feature).cast("double").alias(feature)).agg(
-            F.expr("count(*) AS n"), F.expr("avg(impressions) AS mean_impressions")
-        )
-    )
-    estimator = IsotonicRegression(featuresCol=feature, labelCol="mean_impressions", weightCol="n", predictionCol="fitted")
-    model = estimator.fit(points)
+    extracts = Extracts(spark, data_dir)
+    profiles = hourly_profiles(extracts)
+    if feature in profiles.columns:
+        # A feature of the placement lets its lines be added up before the join.
+        lines = extracts.read("hourly_metrics").where(_HAS_COUNT).groupBy("frozen_placement_id")
+        totals = lines.agg(F.expr("count(*) AS n"), F.expr("sum(impressions) AS impressions"))
+        rows = profiles.join(totals, "frozen_placement_id")
+    else:
+        rows = join_hours(extracts, profiles).where(_HAS_COUNT).dropna(subset=feature).withColumn("n", F.lit(1))
+    values = rows.groupBy(F.col(feature).cast("double").alias(feature))
+    points = stored(values.agg(F.expr("sum(n) AS n"), F.expr("sum(impressions) / sum(n) AS mean_impressions")))
+    estimator = IsotonicRegression(featuresCol=feature, labelCol="mean_impressions", weightCol="n")
+    model = estimator.setPredictionCol("fitted").fit(points)
     with Workspace(spark, work_dir).output(f"models/isotonic_{feature}").new_version() as version:
         return write_table(model.transform(points), version)
 

@@ -69,7 +69,10 @@ def report_classifier(scored: DataFrame, output: Output, populations: Sequence[s
 
 
 def report_regressor(scored: DataFrame, output: Output, by: Sequence[str] = ()) -> None:
-    """Save R-squared per chunk of rows with ``chunk_no``, ``role``, ``actual`` and ``prediction``; report it per role."""
+    """Evaluate rows with ``chunk_no``, ``role``, ``actual`` and ``prediction``.
+
+    The R-squared of each chunk is saved as a table, and that of each role goes in the report.
+    """
     groups = [*by, "role"]
     with output.new_version() as version:
         tables = {"chunk_fit": regression_fit(scored, [*groups, "chunk_no"])}

@@ -21,6 +21,7 @@ from slotcast.operators.statistics import (
 )
 from slotcast.plans.hourly import interval_rows
 from slotcast.plans.training_set import CATEGORICAL_FEATURES, placement_profiles, training_rows, with_line_counts
+from slotcast.session import concurrently
 from slotcast.sources.tables import Extracts, with_finite_numbers
 from slotcast.sources.workspace import read_table, stored
 
@@ -50,13 +51,17 @@ IMPRESSION_RANGES = {
 def profile_columns(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Give the type, role and nulls of every column of the extracts."""
     extracts = Extracts(spark, data_dir)
-    return _per_table(tables, lambda table: profile(extracts.read(table)))
+    return _per_table(spark, tables, lambda table: profile(extracts.read(table)))
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median and the maximum of each measure, as used for filling and scaling."""
     extracts = Extracts(spark, data_dir)
-    return _per_table(MEASURES, lambda table: medians(extracts.read(table, MEASURES[table]), [MEASURES[table]]))
+
+    def table_median(table: str) -> DataFrame:
+        return medians(extracts.read(table, MEASURES[table]), [MEASURES[table]])
+
+    return _per_table(spark, MEASURES, table_median)
 
 
 def column_modes(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
@@ -67,7 +72,7 @@ def column_modes(spark: SparkSession, data_dir: str, *, tables: Sequence[str] =
         rows = extracts.read(table)
         return modes(rows, text_columns(rows))
 
-    return _per_table(tables, table_modes)
+    return _per_table(spark, tables, table_modes)
 
 
 def explore_training_set(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
@@ -96,8 +101,8 @@ def explore_training_set(spark: SparkSession, data_dir: str, *, table_dir: str |
         *({"section": section, "item": "rows", "n": 0} for section in ("shape", "control")),
         *({"section": "range", "item": name, "n": 0} for name in IMPRESSION_RANGES),
     ]
-    everything = counted.unionByName(constant_rows(spark, always, "section string, item string, amount double, n bigint"))
-    return everything.groupBy("section", "item", "amount").agg(F.expr("sum(n) AS n"))
+    fixed = constant_rows(spark, always, "section string, item string, amount double, n bigint")
+    return counted.unionByName(fixed).groupBy("section", "item", "amount").agg(F.expr("sum(n) AS n"))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = extracts.read("placement_metrics", "extract_name", "frozen_placement_id").distinct()
     values = stack(shown.join(placement_profiles(extracts), "frozen_placement_id"), columns, ["extract_name"])
     # A sketch would skip empty text, so values are hashed first.
-    sketches = values.groupBy("column_name", "extract_name").agg(F.expr("hll_sketch_agg(xxhash64(category), 14) sketch"))
+    sketch = F.expr("hll_sketch_agg(xxhash64(category), 14) AS sketch")
+    sketches = values.groupBy("column_name", "extract_name").agg(sketch)
     levels = sketches.groupingSets([["column_name", "extract_name"], ["column_name"]], "column_name", "extract_name")
     return levels.agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS estimate"))
 
@@ -171,5 +177,6 @@ def _weighted_profiles(extracts: Extracts) -> DataFrame:
     return with_line_counts(placement_profiles(extracts), extracts.read("placement_metrics", "frozen_placement_id"))
 
 
-def _per_table(tables: Iterable[str], describe: Callable[[str], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (describe(table).selectExpr(f"{table!r} AS table_name", "*") for table in tables))
+def _per_table(spark: SparkSession, tables: Iterable[str], describe: Callable[[str], DataFrame]) -> DataFrame:
+    parts = concurrently(spark, lambda table: describe(table).selectExpr(f"{table!r} AS table_name", "*"), tables)
+    return reduce(DataFrame.unionByName, parts)

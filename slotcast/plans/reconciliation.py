@@ -37,7 +37,7 @@ def join_placements_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(properties, known, "frozen_placement_id", "full", spread_by="property_line").selectExpr(
         "frozen_placement_id",
         "property_line",
-        "CASE WHEN property_line IS NULL THEN 'metadata' WHEN in_metadata THEN 'both' ELSE 'properties' END AS found_in",
+        "IF(property_line IS NULL, 'metadata', IF(in_metadata, 'both', 'properties')) AS found_in",
         "frozen_content_id",
         "guarantee_percentage",
         "site",

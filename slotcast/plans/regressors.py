@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slotcast.models.boosting import BoostedTrees, Boosting
 from slotcast.models.examples import Encoder, Features
 from slotcast.models.growing import SQUARED, GrowingModel
+from slotcast.operators.dictionaries import DictionaryStore
 from slotcast.operators.encoding import Vocabulary, scale_by_chunk_maximum
 from slotcast.operators.metrics import prediction_ranges, r2_of_ranges
 from slotcast.operators.splits import in_early_stop, number_lines, with_chunks, with_roles
@@ -153,7 +154,8 @@ def run_container_regressor(
     narrow = usable.selectExpr(*HOUR_ORDER, "impressions", "code", *WIDE_NUMBERS, *indicators)
     scaled = scale_by_chunk_maximum(stored(with_chunks(narrow, order, chunk_size)), {"code": "container_scaled"})
     rows = scaled.fillna({"container_scaled": 0.0})
-    model = _fit(rows, Features(numbers=("container_scaled", *WIDE_NUMBERS), categories=indicators), boosting, vocabulary)
+    features = Features(numbers=("container_scaled", *WIDE_NUMBERS), categories=indicators)
+    model = _fit(rows, features, boosting, vocabulary)
     with workspace.output(f"models/{model_name('container', boosting)}").new_version() as version:
         together(spark, lambda: model.save(version), lambda: containers.save(version / "containers"))
     return model.predict(rows).selectExpr(*order, "container_scaled", "impressions", "prediction")
@@ -175,7 +177,8 @@ def boost_regressor_by_chunk(
 ) -> DataFrame:
     """Train one regressor chunk after chunk, saving it after each, and give every row's prediction at each stage.
 
-    Without a ``chunk_size``, the rows are cut into four chunks.
+    Without a ``chunk_size``, the rows are cut into four chunks. Each moves the model by its share
+    of the chunks seen so far, so that the last one does not overrule the others.
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     boosting = Boosting(max_depth=max_depth)
@@ -188,9 +191,9 @@ def boost_regressor_by_chunk(
     size = chunk_size or max(1, math.ceil(count / 4))
     location = workspace / "models" / model_name(f"by_chunk{size}", boosting)
     model = GrowingModel(location, SQUARED, lambda: Encoder(HOURLY_FEATURES, vocabulary))
-    for first in range(1, count + 1, size):
+    for stage, first in enumerate(range(1, count + 1, size), start=1):
         chunk = f"row_no BETWEEN {first} AND {first + size - 1}"
-        model.learn(chunk, numbered.where(chunk), "impressions", boosting)
+        model.learn(chunk, numbered.where(chunk), "impressions", boosting, share=1 / stage)
     chunk_no = f"int((row_no - 1) div {size} + 1) AS chunk_no"
     return model.predict(numbered).selectExpr(*HOUR_ORDER, chunk_no, "impressions", "predictions")
 
@@ -209,43 +212,55 @@ class RangeCheck:
     data: str | None
     dictionaries: str | None = None
 
+    @classmethod
+    def read(cls, location: Location) -> "RangeCheck":
+        parameters = location.read_json()
+        check_keys(parameters, cls)
+        return cls(**parameters)
+
+    def verify(self, spark: SparkSession, encoder: Encoder) -> None:
+        """Fail unless the named column list and dictionaries are those of a model's ``encoder``."""
+        if self.columns:
+            named = Features(**Location(spark, self.columns).read_json())
+            if named.columns != encoder.features.columns:
+                raise ValueError(f"the model was not trained on the columns in {self.columns}")
+        if self.dictionaries:
+            own, store = encoder.vocabulary, DictionaryStore(Location(spark, self.dictionaries))
+            named = Vocabulary.of(store.load(list(own.sizes)), list(own.sizes))
+            if (named.sizes, named.short) != (own.sizes, own.short):
+                raise ValueError(f"the model was not trained with the dictionaries in {self.dictionaries}")
+
 
 def qa_prediction_range(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, parameter_path: str | None = None
 ) -> DataFrame:
     """Check a saved regressor: score a whole data set and save the range of predictions for each actual count."""
-    check = RangeCheck(None, None, None)
-    if parameter_path:
-        parameters = Location(spark, parameter_path).read_json()
-        check_keys(parameters, RangeCheck)
-        check = RangeCheck(**parameters)
+    check = RangeCheck.read(Location(spark, parameter_path)) if parameter_path else RangeCheck(None, None, None)
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
-    own = workspace.output(f"models/{model_name('coded', Boosting())}")
-    if version := Output(Location(spark, check.model)).require() if check.model else own.current():
-        model, notes = BoostedTrees.load(version), model_notes(version)
-    else:
-        model, _ = _fit_coded(extracts, workspace, Boosting(), SMALL_CHUNK_SIZE)
-        notes = {"scaled_codes": False, "chunk_size": SMALL_CHUNK_SIZE}
-        save_model(model, own, **notes)
-    vocabulary = model.encoder.vocabulary
-    if check.columns and Features(**Location(spark, check.columns).read_json()).columns != model.encoder.features.columns:
-        raise ValueError(f"the model was not trained on the columns in {check.columns}")
-    if check.dictionaries:
-        named = saved_vocabulary(extracts, workspace, list(vocabulary.sizes), check.dictionaries)
-        if (named.sizes, named.short) != (vocabulary.sizes, vocabulary.short):
-            raise ValueError(f"the model was not trained with the dictionaries in {check.dictionaries}")
+    version = Output(Location(spark, check.model)).require() if check.model else _coded_model(extracts, workspace)
+    model, notes = BoostedTrees.load(version), model_notes(version)
+    check.verify(spark, model.encoder)
 
     if check.data:
-        rows = measured(with_finite_numbers(read_table(spark, check.data)))
+        rows = with_finite_numbers(read_table(spark, check.data))
     else:
-        rows = measured(join_hours(extracts, wide_profiles(extracts)))
+        rows = join_hours(extracts, wide_profiles(extracts))
     if notes.get("scaled_codes"):
-        rows = _with_scaled_codes(_chunked(_coded_input(rows), LANGUAGE_ORDER, notes["chunk_size"]), vocabulary)
-    ranges = stored(prediction_ranges(model.predict(rows).withColumnRenamed("impressions", "actual")))
+        rows = _with_scaled_codes(_coded_chunks(rows, notes["chunk_size"]), model.encoder.vocabulary)
+    ranges = stored(prediction_ranges(model.predict(measured(rows)).withColumnRenamed("impressions", "actual")))
     checked = ranges.drop("squared_error").withColumn("r2", F.lit(r2_of_ranges(ranges)).cast("double"))
     return workspace.output("reports/prediction_ranges").write(checked)
 
 
+def _coded_model(extracts: Extracts, workspace: Workspace) -> Location:
+    """Where the model of :func:`train_coded_regressor` is saved. It is trained only if the workspace has none."""
+    output = workspace.output(f"models/{model_name('coded', Boosting())}")
+    if not output.current():
+        model, _ = _fit_coded(extracts, workspace, Boosting(), SMALL_CHUNK_SIZE)
+        save_model(model, output, scaled_codes=False, chunk_size=SMALL_CHUNK_SIZE)
+    return output.require()
+
+
 def _hourly_rows(extracts: Extracts, clean: bool = True) -> DataFrame:
     rows = join_hours(extracts, hourly_profiles(extracts, clean=clean))
     usable = measured(rows) if clean else rows.dropna(subset=INTERVAL_COLUMNS)
@@ -262,13 +277,10 @@ def _fit_coded(
     dictionary_dir: str | None = None,
 ) -> tuple[BoostedTrees, DataFrame]:
     """The coded regressor, and the rows that it was fitted and is validated on."""
-
-    def chunked_rows() -> DataFrame:
-        wide = join_hours(extracts, wide_profiles(extracts))
-        return _chunked(_coded_input(wide), LANGUAGE_ORDER, chunk_size, early_stop)
-
     vocabulary, rows = together(
-        extracts.spark, lambda: saved_vocabulary(extracts, workspace, CODED_FEATURES.texts, dictionary_dir), chunked_rows
+        extracts.spark,
+        lambda: saved_vocabulary(extracts, workspace, CODED_FEATURES.texts, dictionary_dir),
+        lambda: _coded_chunks(join_hours(extracts, wide_profiles(extracts)), chunk_size, early_stop),
     )
     if scaled_codes:
         rows = _with_scaled_codes(rows, vocabulary)
@@ -276,8 +288,9 @@ def _fit_coded(
     return _fit(rows.where("role = 'train'"), features, boosting, vocabulary), rows
 
 
-def _coded_input(wide_rows: DataFrame) -> DataFrame:
-    return measured(wide_rows).selectExpr(*HOUR_ORDER, "impressions", *CODED_FEATURES.columns)
+def _coded_chunks(wide_rows: DataFrame, chunk_size: int, early_stop: bool = False) -> DataFrame:
+    rows = measured(wide_rows).selectExpr(*HOUR_ORDER, "impressions", *CODED_FEATURES.columns)
+    return _chunked(rows, LANGUAGE_ORDER, chunk_size, early_stop)
 
 
 def _chunked(rows: DataFrame, order: Sequence[str], chunk_size: int, early_stop: bool = False) -> DataFrame:

@@ -17,7 +17,8 @@ entries(run_name, chunk_no, entry, precision_score, recall_score, f1_score, supp
     UNION ALL
     SELECT run_name, chunk, 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes GROUP BY run_name, chunk
     UNION ALL
-    SELECT run_name, chunk, 'weighted avg', sum(n * p) / sum(n), sum(n * r) / sum(n), sum(n * f) / sum(n), sum(n)::BIGINT
+    SELECT run_name, chunk, 'weighted avg', sum(n * p) / sum(n), sum(n * r) / sum(n), sum(n * f) / sum(n),
+           sum(n)::BIGINT
     FROM classes GROUP BY run_name, chunk
 )
 SELECT * FROM entries

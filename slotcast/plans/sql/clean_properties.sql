@@ -1,5 +1,6 @@
 WITH fills AS (
-    SELECT map(list(column_name), list(mode_value)) AS modes, (SELECT median(bullseye) FROM placement_properties) AS middle
+    SELECT map(list(column_name), list(mode_value)) AS modes,
+           (SELECT median(bullseye) FROM placement_properties) AS middle
     FROM {column_modes}
     WHERE table_name = 'placement_properties'
 )

@@ -1,4 +1,5 @@
-WITH after1 AS (SELECT frozen_placement_id FROM placement_metrics JOIN placement_properties USING (frozen_placement_id)),
+WITH after1 AS (SELECT frozen_placement_id
+                FROM placement_metrics JOIN placement_properties USING (frozen_placement_id)),
      after2 AS (SELECT frozen_content_id, creative_id FROM after1 JOIN placement_metadata USING (frozen_placement_id)),
      after3 AS (SELECT creative_id FROM after2 JOIN content_metadata USING (frozen_content_id)),
      after4 AS (SELECT creative_id FROM after3 JOIN creative_metadata USING (creative_id)),

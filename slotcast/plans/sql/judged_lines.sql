@@ -10,13 +10,14 @@ WITH split AS (
 ),
 usable_headers AS (
     SELECT file_name, fields AS header FROM split
-    WHERE is_header AND list_sort([name FOR name IN fields IF name IN ('frozen_placement_id', 'impressions', 'metrics_day')])
-                        = ['frozen_placement_id', 'impressions', 'metrics_day']
+    WHERE is_header
+      AND list_sort([name FOR name IN fields IF name IN ('frozen_placement_id', 'impressions', 'metrics_day')])
+          = ['frozen_placement_id', 'impressions', 'metrics_day']
 ),
 named AS (
     SELECT split.*,
-           [if(field IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'null', 'NULL'), NULL, field) FOR field IN fields]
-               AS texts,
+           [if(field IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NaN', 'nan', 'null', 'NULL'), NULL, field)
+            FOR field IN fields] AS texts,
            CASE layout
                WHEN 'daily' THEN header
                WHEN 'hourly' THEN ['frozen_placement_id', 'impressions', 'metrics_hour']
@@ -40,10 +41,11 @@ typed AS (
     SELECT *,
            if(regexp_full_match(placement_text, '-?\d{1,18}'), try_cast(placement_text AS BIGINT), NULL)
                AS frozen_placement_id,
-           if(regexp_full_match(content_text, '-?\d{1,18}'), try_cast(content_text AS BIGINT), NULL) AS frozen_content_id,
+           if(regexp_full_match(content_text, '-?\d{1,18}'), try_cast(content_text AS BIGINT), NULL)
+               AS frozen_content_id,
            if(regexp_full_match(count_text, '-?\d{1,18}'), try_cast(count_text AS BIGINT), NULL) AS impressions,
-           if(regexp_full_match(day_text, '\d{4}-\d\d-\d\d') AND day_text[1:4] <> '0000', try_cast(day_text AS DATE), NULL)
-               AS metrics_day,
+           if(regexp_full_match(day_text, '\d{4}-\d\d-\d\d') AND day_text[1:4] <> '0000',
+              try_cast(day_text AS DATE), NULL) AS metrics_day,
            if(regexp_full_match(hour_text, '\d{4} \d\d \d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d([+-]\d\d:\d\d)?')
               AND hour_text[1:4] <> '0000', try_strptime(hour_text[1:19], '%Y %m %d %H:%M:%S'), NULL) AS metrics_hour,
            CASE WHEN guarantee_text = 'missing' THEN 0

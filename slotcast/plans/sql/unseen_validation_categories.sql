@@ -7,6 +7,7 @@ FROM (
     WHERE weblab = 'missing'
 )
 UNPIVOT (category FOR column_name IN (component_name, slot_names, container_type, component_namespace,
-                                      component_display_name, customer_targeting, site, objective, intent, container_id))
+                                      component_display_name, customer_targeting, site, objective, intent,
+                                      container_id))
 GROUP BY column_name, category
 HAVING bool_and(prefix75 = 'validate')

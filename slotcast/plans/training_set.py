@@ -136,7 +136,8 @@ def fill_after_table(extracts: Extracts, workspace: Workspace) -> DataFrame:
     profiles = stored(placement_profiles(extracts, fills=BASIC_FILLS).join(first_lines, "frozen_placement_id"))
     store = DictionaryStore(workspace / "dictionaries" / "first_joined")
     dictionary = store.extend(profiles, "container_id", ["first_line", "property_line"])
-    return table.write(join_profiles(metrics, _with_container_labels(profiles, dictionary)).selectExpr(*TRAINING_COLUMNS))
+    rows = join_profiles(metrics, _with_container_labels(profiles, dictionary))
+    return table.write(rows.selectExpr(*TRAINING_COLUMNS))
 
 
 def extract_names(extracts: Extracts, listed: Sequence[str] = ()) -> list[str]:

@@ -68,7 +68,8 @@ def judge_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     placed = _with_field_places(lines, layouts, names).withColumn("fields", split_record(F.col("line_text")))
     raw = placed.withColumns({f"raw_{name}": F.expr(f"get(fields, place_{name})") for name in names})
     text = raw.withColumns({f"raw_{name}": F.expr(without_null_tokens(f"raw_{name}")) for name in names})
-    typed = text.withColumns({name: FIELD_READERS.get(name, lambda field: field)(text[f"raw_{name}"]) for name in names})
+    readers = {name: FIELD_READERS.get(name, lambda field: field) for name in names}
+    typed = text.withColumns({name: read(text[f"raw_{name}"]) for name, read in readers.items()})
 
     row_id = _per_layout({name: f"raw_{layout.id_field}" for name, layout in layouts.items()})
     unreadable = " ".join(

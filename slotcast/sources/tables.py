@@ -113,8 +113,11 @@ class Extracts:
         rows = self.spark.read.schema(schema).parquet(location.path)
         # Under a declared schema, Spark would quietly read an absent column as nulls.
         if files := input_files(rows):
-            _require_columns(name, Location(self.spark, unquote(files[0])).lacking_parquet_columns(types))
-        return rows
+            file = Location(self.spark, unquote(files[0]))
+            in_file = [column for column in types if f"/{column}=" not in file.path]
+            _require_columns(name, file.lacking_parquet_columns(in_file))
+        # Partition columns come last, whether they were asked for or not.
+        return rows if rows.columns == list(types) else rows.select(*types)
 
     def _read_csv(self, name: str, location: Location, types: dict[str, str]) -> DataFrame:
         text = read_csv_text(self.spark, location.path, line_breaks=not name.endswith("_metrics"))

@@ -119,12 +119,13 @@ class Output:
 class Workspace:
     """The folder of a job's results. Jobs that are given the same folder reuse each other's work.
 
-    Without a folder, a new one is taken under ``spark.checkpoint.dir`` and the job starts from nothing.
+    The session setting ``spark.slotcast.workDir`` gives a default. Without either, a new folder is
+    taken under ``spark.checkpoint.dir`` and the job starts from nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        if folder:
+        if folder := folder or spark.conf.get("spark.slotcast.workDir", None):
             self.location = Location(spark, str(folder))
         else:
             self.location = Location(spark, shared_folder(spark)) / "slotcast-runs" / unique_stamp()

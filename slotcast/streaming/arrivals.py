@@ -29,7 +29,7 @@ def drain(
     a stopped run left open comes again under the same name, and ``handle`` must take each name once.
 
     Only a folder of Parquet files can receive more. Any other extract is cut into such files
-    once, along the first of the columns, and replayed in that order.
+    once, in the order of the columns, and replayed in that order.
     """
     if batches < 1:
         raise ValueError(f"the number of batches must be positive, not {batches}")
@@ -37,23 +37,28 @@ def drain(
     if source.name.endswith(".csv") or not source.is_folder():
         copy = Output(state / "arrivals")
         if not copy.current():
-            _cut_into_files(rows, columns[0], batches, copy)
+            _cut_into_files(rows, batches, copy)
         source = copy.require()
 
     spark = extracts.spark
     files = len(input_files(spark.read.schema(rows.schema).parquet(source.path)))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
     # By default a file is skipped if it is a week older than the newest one, but late files count too.
-    stream = reader.option("maxFileAge", "36500d").parquet(source.path)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(with_finite_numbers(batch), f"batch {number}"))
-    writer.option("checkpointLocation", (state / "checkpoint").path).trigger(availableNow=True).start().awaitTermination()
+    stream = reader.option("maxFileAge", "36500d").parquet(source.path).select(*columns)
+    running = (
+        stream.writeStream.foreachBatch(lambda batch, number: handle(with_finite_numbers(batch), f"batch {number}"))
+        .option("checkpointLocation", (state / "checkpoint").path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    running.awaitTermination()
 
 
-def _cut_into_files(rows: DataFrame, order: str, batches: int, copy: Output) -> None:
+def _cut_into_files(rows: DataFrame, batches: int, copy: Output) -> None:
     size, cores = input_bytes(rows) // batches, rows.sparkSession.sparkContext.defaultParallelism
     files = batches * max(1, min(cores, size // _LEAST_FILE_BYTES), size // _FILE_BYTES)
     with copy.new_version() as version:
-        rows.repartitionByRange(files, order).write.parquet(version.path)
+        rows.repartitionByRange(files, *rows.columns).write.parquet(version.path)
         # A file stream takes files by modification time; in name order they hold ascending ranges.
         written, now = version.children(), time.time()
         for place, file in enumerate(written):

@@ -16,7 +16,9 @@ from slotcast.sources.workspace import Workspace
 from slotcast.streaming.arrivals import DEFAULT_BATCHES, drain
 
 CONFUSION_SCHEMA = "run_name string, actual bigint, predicted bigint, n bigint"
-RANGE_SCHEMA = "run_name string, actual bigint, n bigint, min_prediction double, max_prediction double, squared_error double"
+RANGE_SCHEMA = (
+    "run_name string, actual bigint, n bigint, min_prediction double, max_prediction double, squared_error double"
+)
 # Tables are partitioned by run, so that the rows of finished runs are seldom rewritten.
 RUN_PARTITION = "pmod(xxhash64(run_name), 1024)"
 _CHUNK_METRICS = "streams/chunk_metrics"

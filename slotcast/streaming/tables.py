@@ -55,8 +55,8 @@ def stream_daily_totals(
     def add(lines: DataFrame, batch: str) -> None:
         timed = lines.withColumn("last_hour", parse_time(lines.metrics_hour))
         # Readable lines collapse into days while the others keep their identity, so times are parsed once.
-        unreadable = [F.expr(f"IF(last_hour IS NULL, {name}, NULL) AS {name}") for name in ("hour_line", "metrics_hour")]
-        parts = timed.groupBy("frozen_placement_id", F.expr("date(last_hour) AS metrics_day"), *unreadable).agg(
+        identity = [F.expr(f"IF(last_hour IS NULL, {name}, NULL) AS {name}") for name in ("hour_line", "metrics_hour")]
+        parts = timed.groupBy("frozen_placement_id", F.expr("date(last_hour) AS metrics_day"), *identity).agg(
             F.expr("count(*) AS n"), F.expr("sum(impressions) AS impressions"), F.expr("max(last_hour) AS last_hour")
         )
         with cached(parts):
@@ -95,7 +95,9 @@ def stream_container_dictionary(
 
 def _add_up_days(parts: DataFrame) -> DataFrame:
     totals = parts.groupBy("frozen_placement_id", "metrics_day").agg(
-        F.expr("sum(n) AS n"), F.expr("coalesce(sum(impressions), 0) AS impressions"), F.expr("max(last_hour) AS last_hour")
+        F.expr("sum(n) AS n"),
+        F.expr("coalesce(sum(impressions), 0) AS impressions"),
+        F.expr("max(last_hour) AS last_hour"),
     )
     return totals.withColumn("label", magnitude_class(totals.impressions, 6))
 

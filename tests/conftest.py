@@ -19,7 +19,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         # The tests' jobs are too short to gain from the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("slotcast tests", settings)

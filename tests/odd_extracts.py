@@ -7,7 +7,7 @@ BUSY_PLACEMENT = 7
 # Text that differs only in case, spaces or Unicode form, looks like a null or a fill, or needs quoting.
 # The full-width letter sorts before the emoji by code point, but after it in UTF-16.
 ODD_TEXTS = [
-    *("plain", "Plain", " plain", "plain ", "café", "café", "Ａ", "\U0001f381"),
+    *("plain", "Plain", " plain", "plain ", "café", "cafe\N{COMBINING ACUTE ACCENT}", "Ａ", "\U0001f381"),
     *("", "NA", "null", "missing", "unknown_flag", None),
     *('say "hi", twice', "back\\slash", "two\nlines", "cr\r\nlf", "it's ${x}", "a/b=c%20*"),
 ]
@@ -18,6 +18,8 @@ ODD_TIMES = [
 ]
 ODD_DAYS = ["2024-02-29", "2023-02-29", "2024-3-1", "2024-03", "2024-03-01 ", "0000-01-01", "1969-12-28", "", None]
 ODD_COUNTS = [None, -1, 0, 9, 10, 11, 99, 100, 1_000, 10_000, 99_999, 100_000, 1_000_000]
+ODD_GUARANTEES = [None, float("nan"), float("-inf"), 0.1]
+ODD_PREDICTIONS = [None, float("nan"), float("inf"), -0.5, 0.5, 1.5, 2.5, -3.0]
 ODD_LINES = {
     ("good.csv", "daily"): [
         *('"impressions",feed,metrics_day,frozen_placement_id', '5,"a, b",2024-03-01,1', '5,"a, b",2024-03-01,1', ""),
@@ -30,7 +32,7 @@ ODD_LINES = {
     ("blank_header.csv", "daily"): ["", "frozen_placement_id,metrics_day,impressions"],
     ("good.csv", "hourly"): ["1,5,2024 03 10 02:30:00+09:00", "1,NULL,", "1,2024 03 01 00:00:00,5", "NA,5,", "1,5"],
     ("swapped.csv", "hourly_swapped"): ['"1","2024 03 01 00:00:00","5"', "1,2024 03 01 25:00:00,5", '1,"unclosed,5'],
-    ("placements.csv", "placement"): ["1,,missing,", "2,3,-0.5,zoë", "3,4,50%,x", "4,5,Missing,x", "5,x,1,x", "6,7,1.,x"],
+    ("ads.csv", "placement"): ["1,,missing,", "2,3,-0.5,zoë", "3,4,50%,x", "4,5,Missing,x", "5,x,1,x", "6,7,1.,x"],
     ("contents.csv", "content"): [
         *('1,"the ""other"", one", NA,Null', '2,"""","",#N/A', "x,a,b,c", "3,a,b,c,d", '4,"""a""",b,","'),
         '5,"' + 'long ""field"", ' * 3_000 + '",b,c',
@@ -63,7 +65,7 @@ def odd_extracts(seed: int = 1) -> dict[str, list[dict]]:
             "frozen_placement_id": number,
             "frozen_content_id": mostly(draw.randrange(40), [None, 0, 999], 0.1),
             "creative_id": mostly(draw.randrange(8), [None, 999], 0.05),
-            "guarantee_percentage": mostly(draw.choice([0.0, 12.5, 50.0, 100.0]), [None, float("nan"), float("-inf"), 0.1]),
+            "guarantee_percentage": mostly(draw.choice([0.0, 12.5, 50.0, 100.0]), ODD_GUARANTEES),
             "created_by": text("ann", "bo", "0"),
         }
         for number in range(3, 120)
@@ -127,9 +129,14 @@ def odd_extracts(seed: int = 1) -> dict[str, list[dict]]:
             }
             for number in range(44)
         ],
-        "creative_metadata": [{"creative_id": number, "intent": text("deal"), "objective": text("reach")} for number in range(8)],
+        "creative_metadata": [
+            {"creative_id": number, "intent": text("deal"), "objective": text("reach")} for number in range(8)
+        ],
         "content_language": [
-            {"frozen_content_id": draw.choice([1, *range(50)]), "language_code": draw.choice(["en", "de", "", "missing", None])}
+            {
+                "frozen_content_id": draw.choice([1, *range(50)]),
+                "language_code": draw.choice(["en", "de", "", "missing", None]),
+            }
             for _ in range(90)
         ],
         "prediction_log": [
@@ -139,15 +146,17 @@ def odd_extracts(seed: int = 1) -> dict[str, list[dict]]:
                 "chunk_no": mostly(draw.randrange(4), [-1, 2**20, 2**45, 77], 0.03),
                 "frozen_placement_id": placement(),
                 "actual": mostly(draw.randrange(3), [None, 5]),
-                "prediction": mostly(draw.uniform(0, 2), [None, float("nan"), float("inf"), -0.5, 0.5, 1.5, 2.5, -3.0], 0.3),
+                "prediction": mostly(draw.uniform(0, 2), ODD_PREDICTIONS, 0.3),
             }
             for _ in range(900)
         ]
         + [
-            {"run_name": run, "learning_type": kind, "chunk_no": 1, "frozen_placement_id": 1, "actual": 3, "prediction": guess}
+            dict(run_name=run, learning_type=kind, chunk_no=1, frozen_placement_id=1, actual=3, prediction=guess)
             for run, kind, guess in [("unscored", "classification", None), *[("flat", "regression", 0.1)] * 3]
         ],
-        "known_containers": [{"container_id": name} for name in [*ODD_TEXTS[::2], None, "page1", "page1", "page20", "gone"]],
+        "known_containers": [
+            {"container_id": name} for name in [*ODD_TEXTS[::2], None, "page1", "page1", "page20", "gone"]
+        ],
         "category_values": [
             {"column_name": column, "category": category}
             for column in ("container_type", "site", "language_code", "slot_names", "component_name", "merchant_id")

@@ -82,7 +82,8 @@ def stop_before_finishing(monkeypatch, path_part: str, after: int = 0) -> None:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (_sorted(table) for table in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):

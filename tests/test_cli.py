@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, stated, versions
 
 def test_a_job_runs_from_the_command_line(spark, odd_data, tmp_path, work_dir):
     result = str(tmp_path / "result")
-    main(["run_interval_dataset", odd_data, "--work-dir", work_dir, "--no-clean", "--output-name", "hours", "--result-dir", result])
+    options = ["--work-dir", work_dir, "--no-clean", "--output-name", "hours", "--result-dir", result]
+    main(["run_interval_dataset", odd_data, *options])
     assert_same_rows(spark.read.parquet(result), stated("interval_dataset_complete", odd_data))
     assert len(versions(work_dir, "hours")) == 1
 
@@ -24,7 +25,8 @@ def test_the_configured_learning_type_picks_the_search(spark, odd_data, tmp_path
 
 def test_options_follow_the_arguments_of_the_job():
     options = build_parser().parse_args(["approx_impression_quantiles", "folder", "--percents", "10", "90"])
-    assert vars(options) == {"job": "approx_impression_quantiles", "data_dir": "folder", "percents": [10, 90], "result_dir": None}
+    expected = {"job": "approx_impression_quantiles", "data_dir": "folder", "percents": [10, 90], "result_dir": None}
+    assert vars(options) == expected
 
 
 def test_every_job_explains_itself(capsys):
@@ -54,7 +56,9 @@ def test_unknown_jobs_and_missing_arguments_are_rejected(arguments):
 @pytest.mark.parametrize("key", example_settings("three_populations"))
 def test_a_missing_key_fails_before_anything_is_read(spark, tmp_path, key):
     config = tmp_path / "job.json"
-    config.write_text(json.dumps({name: value for name, value in example_settings("three_populations").items() if name != key}))
+    settings = example_settings("three_populations")
+    del settings[key]
+    config.write_text(json.dumps(settings))
     with pytest.raises(ValueError, match=f"lacks the key {key}"):
         train_three_populations(spark, str(tmp_path / "no extracts here"), config_path=str(config))
 

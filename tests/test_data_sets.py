@@ -63,7 +63,8 @@ def test_saved_container_labels_outlive_a_change_of_the_extracts(spark, odd_data
 def test_extracts_can_be_collected_a_few_at_a_time(spark, odd_data, work_dir):
     listed = build_multi_extract_training_set(spark, odd_data, work_dir, metric_extracts=["w/1"])
     assert values(listed.select("extract_name")) == ["w/1"]
-    assert_same_rows(build_multi_extract_training_set(spark, odd_data, work_dir), stated("multi_extract_summary", odd_data))
+    everything = build_multi_extract_training_set(spark, odd_data, work_dir)
+    assert_same_rows(everything, stated("multi_extract_summary", odd_data))
     assert len(versions(work_dir, "multi_extract_training_set/*")) == 4
 
 
@@ -95,8 +96,8 @@ def test_the_narrowest_population_starts_from_the_marketing_table(spark, odd_dat
     both = filter_both_exclusions(spark, f"{work_dir}/no extracts here", work_dir)
     assert_same_rows(both, stated("hand_made_marketing_population", odd_data))
     everything = stated("training_set", odd_data).num_rows
-    assert saved_report(work_dir, "populations/*/marketing") == {"rows_before": everything, "rows": marketing, "columns": 23}
-    assert saved_report(work_dir, "populations/*/both") == {"rows_before": marketing, "rows": both.count(), "columns": 23}
+    for name, before, after in (("marketing", everything, marketing), ("both", marketing, both.count())):
+        assert saved_report(work_dir, f"populations/*/{name}") == {"rows_before": before, "rows": after, "columns": 23}
 
 
 @pytest.mark.parametrize("others", [0, 2_000])

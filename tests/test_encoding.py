@@ -68,7 +68,8 @@ def test_a_stopped_extension_leaves_the_old_dictionary(spark, odd_data, work_dir
         extend_container_dictionary(spark, odd_data, work_dir)
     codes = lookup_container_codes(spark, odd_data, dictionary_dir=f"{work_dir}/dictionaries/sorted")
     assert_same_rows(codes, stated("hourly_container_codes", odd_data))
-    assert_same_rows(extend_container_dictionary(spark, odd_data, work_dir), stated("extended_container_dictionary", odd_data))
+    extended = extend_container_dictionary(spark, odd_data, work_dir)
+    assert_same_rows(extended, stated("extended_container_dictionary", odd_data))
 
 
 def test_a_saved_dictionary_is_left_untouched(spark, odd_data, empty_data, work_dir):
@@ -78,7 +79,11 @@ def test_a_saved_dictionary_is_left_untouched(spark, odd_data, empty_data, work_
 
 @pytest.mark.parametrize(
     ("job", "column"),
-    [(lookup_container_codes, "container_id"), (code_by_vocabulary, "slot_names"), (onehot_by_vocabulary, "slot_names")],
+    [
+        (lookup_container_codes, "container_id"),
+        (code_by_vocabulary, "slot_names"),
+        (onehot_by_vocabulary, "slot_names"),
+    ],
 )
 def test_a_dictionary_that_was_never_saved_is_named(spark, odd_data, tmp_path, job, column):
     with pytest.raises(FileNotFoundError, match=f"no dictionary for column {column}"):
@@ -108,15 +113,16 @@ def test_exported_matrices_hold_the_returned_rows(either_spark, odd_data, work_d
         files = Path(version, "matrices", f"split={split}").glob("part-*")
         written = [list(map(float, line)) for file in files for line in csv.reader(file.read_text().splitlines())]
         dense = [
-            [row.label, row.guarantee_percentage, row.container_id_label, *(at in row.ones for at in range(2, row.width))]
+            [row.label, row.guarantee_percentage, row.container_id_label]
+            + [position in row.ones for position in range(2, row.width)]
             for row in exported.where(exported.split == split).collect()
         ]
         assert written and sorted(written) == sorted(dense)
 
 
 def test_each_chunk_gives_a_fifth_to_the_test_matrix(spark, large_spark, odd_data, work_dir):
-    first, second = (export_feature_matrices(session, odd_data, work_dir, chunk_size=700) for session in (spark, large_spark))
-    assert_same_rows(first, second)
+    first = export_feature_matrices(spark, odd_data, work_dir, chunk_size=700)
+    assert_same_rows(first, export_feature_matrices(large_spark, odd_data, work_dir, chunk_size=700))
     assert len(versions(work_dir, "feature_matrices")) == 2
     chunks = first.toPandas().groupby("chunk_no").split
     assert len(chunks) > 3 and all((chunk == "test").sum() == math.ceil(len(chunk) / 5) for _, chunk in chunks)

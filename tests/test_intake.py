@@ -87,4 +87,5 @@ def test_a_stopped_merge_stays_readable_and_goes_on(spark, odd_data, work_dir, m
         assert_same_rows(merge_metric_extracts(spark, odd_data, work_dir), stated("latest_metrics", odd_data))
     assert len(versions(work_dir, "merged_metrics")) == 4
     quarantine = spark.read.parquet(*map(str, versions(work_dir, "merged_metrics_quarantine/*")))
-    assert_same_rows(quarantine, query("FROM placement_metrics ANTI JOIN {readable_days} ON text = metrics_day", odd_data))
+    undated = query("FROM placement_metrics ANTI JOIN {readable_days} ON text = metrics_day", odd_data)
+    assert_same_rows(quarantine, undated)

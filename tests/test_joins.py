@@ -45,7 +45,8 @@ def test_shared_columns_get_suffixes(spark):
 def test_null_keys_match_only_when_asked(either_spark):
     left, right = frame(either_spark, key=["", None], a=[1, 2]), frame(either_spark, key=["k", None], b=[3, 4])
     assert values(merge(left, right, "key")) == []
-    assert values(merge(left, right, "key", "full", null_keys_match=True)) == [(None, 2, 4), ("", 1, None), ("k", None, 3)]
+    matched = merge(left, right, "key", "full", null_keys_match=True)
+    assert values(matched) == [(None, 2, 4), ("", 1, None), ("k", None, 3)]
 
 
 @pytest.mark.parametrize(("key", "how", "message"), [(None, "inner", "needs a key"), ("id", "cross", "unknown join")])

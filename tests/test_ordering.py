@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, frame, query, sample_data, values
 
 def test_lines_are_numbered_across_the_whole_range_of_a_bigint(either_spark):
     draw = random.Random(3)
-    lines = [-(2**63), 2**63 - 1, 0, 0, 0, *(draw.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(5))]
+    lines = [draw.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(5)]
+    lines += [-(2**63), 2**63 - 1, 0, 0, 0]
     numbered = number_lines(frame(either_spark, line=lines), ["line"]).select("row_no", "line", "row_count")
     assert values(numbered) == [(place, line, len(lines)) for place, line in enumerate(sorted(lines), start=1)]
 
@@ -21,7 +22,8 @@ def test_running_totals_restart_in_each_group(either_spark):
     draw = random.Random(4)
     rows = sorted((draw.choice("aaab"), f"name {number}", draw.randrange(-5, 50)) for number in range(300))
     groups, names, amounts = zip(*draw.sample(rows, len(rows)))
-    summed = running_totals(frame(either_spark, kind=groups, name=names, n=amounts), ["name"], {"so_far": "n"}, ["kind"])
+    shuffled = frame(either_spark, kind=groups, name=names, n=amounts)
+    summed = running_totals(shuffled, ["name"], {"so_far": "n"}, ["kind"])
     expected = []
     for group in "ab":
         members = [row for row in rows if row[0] == group]
@@ -32,7 +34,8 @@ def test_running_totals_restart_in_each_group(either_spark):
 
 def test_text_is_numbered_in_code_point_order(either_spark):
     texts = ["\U0001f381", "Ａ", "a", "", "B", "é"]
-    assert [text for _, text in values(number_rows(frame(either_spark, t=texts), ["t"]).select("row_no", "t"))] == sorted(texts)
+    numbered = number_rows(frame(either_spark, text=texts), ["text"])
+    assert values(numbered.select("row_no", "text")) == list(enumerate(sorted(texts), start=1))
 
 
 @pytest.mark.parametrize(

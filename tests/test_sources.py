@@ -26,6 +26,14 @@ def test_an_absent_extract_or_column_is_an_error(spark, tmp_path):
         extracts.read("content_metadata")
 
 
+def test_an_extract_may_be_partitioned_by_one_of_its_columns(spark, odd_data, tmp_path):
+    lines = Extracts(spark, odd_data).read("placement_metrics").where("extract_name <> ''")
+    lines.write.partitionBy("extract_name").parquet(str(tmp_path / "placement_metrics.parquet"))
+    partitioned = Extracts(spark, str(tmp_path))
+    assert values(partitioned.read("placement_metrics")) == values(lines)
+    assert partitioned.read("placement_metrics", "impressions").columns == ["impressions"]
+
+
 def test_csv_extracts_get_line_numbers_in_file_order(either_spark, tmp_path):
     folder = tmp_path / "metrics.csv"
     folder.mkdir()
@@ -47,6 +55,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
 
 
+def test_a_workspace_is_new_unless_it_is_named(spark, work_dir):
+    assert Workspace(spark).location != Workspace(spark).location
+    session = spark.newSession()
+    session.conf.set("spark.slotcast.workDir", work_dir)
+    assert Workspace(session).location.path == work_dir
+
+
 def test_only_a_finished_version_replaces_the_last(spark, work_dir, monkeypatch):
     output = Workspace(spark, work_dir).output("numbers")
     with pytest.raises(FileNotFoundError):
@@ -73,7 +88,8 @@ def test_a_piece_is_appended_once(spark, tmp_path):
 
 
 def test_csv_pieces_keep_every_value_but_null_tokens(spark, tmp_path):
-    kept = ["a\rb", "a\r\nb", "\n", " x ", "\t", '"', '""', "\\", '\\"', "a,b", "#c", "﻿x", "\0", "x" * 100_000, " NA"]
+    kept = ["a\rb", "a\r\nb", "\n", " x ", "\t", '"', '""', "\\", '\\"', "a,b", "#c"]
+    kept += ["\N{BYTE ORDER MARK}x", "\0", "x" * 100_000, " NA"]
     texts = [*kept, "", "NA", "#N/A", "null", None]
     numbers = [2**63 - 1 - place for place in range(len(texts))]
     rows = frame(spark, text=texts, number=numbers, share=[1 / 3] * len(texts))

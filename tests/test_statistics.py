@@ -62,8 +62,9 @@ def data_dir(request, odd_data) -> str:
 
 
 def test_distinct_counts_are_near_the_exact_ones(spark, data_dir):
-    exact = {(column, extract): count for column, extract, count in zip(*stated("distinct_counts", data_dir).to_pydict().values())}
-    estimates = {(column, extract): count for column, extract, count in approx_distinct_counts(spark, data_dir).collect()}
+    counted = stated("distinct_counts", data_dir).to_pylist()
+    exact = {(row["column_name"], row["extract_name"]): row["distinct_values"] for row in counted}
+    estimates = {row[:2]: row.estimate for row in approx_distinct_counts(spark, data_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 

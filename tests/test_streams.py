@@ -55,7 +55,8 @@ def test_late_files_correct_their_days(spark, odd_data, tmp_path, work_dir):
         totals = stream_daily_totals(spark, str(tmp_path), work_dir)
     assert_same_rows(totals, stated("daily_totals", odd_data))
     quarantine = spark.read.parquet(*map(str, versions(work_dir, "streams/daily_totals/quarantine/*")))
-    assert_same_rows(quarantine, query("FROM hourly_metrics ANTI JOIN {readable_times} ON text = metrics_hour", odd_data))
+    unreadable = query("FROM hourly_metrics ANTI JOIN {readable_times} ON text = metrics_hour", odd_data)
+    assert_same_rows(quarantine, unreadable)
 
 
 def test_a_container_keeps_the_code_of_its_first_arrival(spark, tmp_path, work_dir):
@@ -81,7 +82,8 @@ def test_each_batch_is_predicted_before_it_is_learned(spark, work_dir, monkeypat
     forget_last_commit(work_dir)
     scored = stream_predict_then_learn(spark, data_dir, work_dir)
 
-    expected = query("SELECT metric_line, property_line, (impressions >= 10)::INT AS label FROM {control_rows}", data_dir)
+    labelled = "SELECT metric_line, property_line, (impressions >= 10)::INT AS label FROM {control_rows}"
+    expected = query(labelled, data_dir)
     assert_same_rows(scored.select(*expected.column_names), expected)
     assert len(versions(work_dir, "streams/*/model/stage-*")) == 3
     (_, first), *later = scored.toPandas().groupby("model_stages")

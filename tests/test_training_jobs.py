@@ -10,7 +10,7 @@ import pytest
 
 from slotcast.plans import classifiers, linear_fits, population_models, regressors, tuning
 from slotcast.plans.configuration import example_settings
-from slotcast.plans.hourly import build_language_interval_dataset
+from slotcast.plans.hourly import HOUR_ORDER, LANGUAGE_ORDER, build_language_interval_dataset
 from slotcast.streaming.scoring import stream_score_metrics
 from tests.support import (
     assert_same_rows,
@@ -76,7 +76,7 @@ def standard_run(spark, data_dir, tmp_path_factory):
         pool.shutdown(cancel_futures=True)
 
 
-def assert_starts_with(result, sql: str, data_dir: str) -> pd.DataFrame:
+def check_stated_columns(result, sql: str, data_dir: str) -> pd.DataFrame:
     """Check the columns of ``result`` that ``sql`` can state, and return all of it."""
     table, expected = result.toArrow(), query(sql, data_dir)
     assert_same_rows(table.select(expected.column_names), expected)
@@ -108,17 +108,16 @@ def write_json(path, settings: dict) -> str:
     ],
 )
 def test_one_classifier_per_population(standard_run, data_dir, job, populations, role, label):
-    members = " UNION ALL ".join(f"SELECT '{name}' AS population, * FROM {POPULATION_STATEMENTS[name]}" for name in populations)
+    members = (f"SELECT '{name}' AS population, * FROM {POPULATION_STATEMENTS[name]}" for name in populations)
     expected = f"""
         SELECT population, metric_line, property_line, chunk_no, {role} AS role, {label} AS label
-        FROM (SELECT *, count(*) OVER (PARTITION BY population) / 1000 AS chunks,
-                     ceil(row_number() OVER (PARTITION BY population ORDER BY metric_line, property_line) / 1000)::BIGINT
-                         AS chunk_no
-              FROM ({members}))
+        FROM (SELECT *, row_number() OVER (PARTITION BY population ORDER BY metric_line, property_line) AS row_no,
+                     ceil(row_no / 1000)::BIGINT AS chunk_no, count(*) OVER (PARTITION BY population) / 1000 AS chunks
+              FROM ({" UNION ALL ".join(members)}))
         JOIN {{impression_labels}} USING (metric_line, impressions)
         WHERE weblab = 'missing'"""
     result, work_dir = standard_run(job)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     for _, population in rows.groupby("population"):
         assert_beats_the_commonest_label(population)
 
@@ -126,13 +125,15 @@ def test_one_classifier_per_population(standard_run, data_dir, job, populations,
     validation = rows[rows.role == "validate"].eval("correct = label == predicted")
     means = validation.groupby(["population", "chunk_no"]).correct.mean().groupby("population").mean()
     report = saved_report(work_dir, "reports/*")
-    assert {row["population"]: row["mean_chunk_accuracy"] for row in report["accuracy"]} == pytest.approx(means.to_dict())
+    reported = {row["population"]: row["mean_chunk_accuracy"] for row in report["accuracy"]}
+    assert reported == pytest.approx(means.to_dict())
     assert sum(cell["n"] for cell in report["confusion"]) == len(validation)
 
 
 def test_a_restart_reuses_tables_and_models(spark, odd_data, tmp_path, work_dir, monkeypatch):
     settings = example_settings("filtered_populations") | {"learning": QUICK, "metric_extracts": ["w/1", ""]}
-    config = write_json(tmp_path / "job.json", settings | {"chunk_size": 1, "categorical_columns": ["site", "metrics_day"]})
+    settings |= {"chunk_size": 1, "categorical_columns": ["site", "metrics_day"]}
+    config = write_json(tmp_path / "job.json", settings)
     stop_before_finishing(monkeypatch, "work/reports/")
     with pytest.raises(InterruptedError):
         population_models.train_filtered_populations(spark, odd_data, work_dir, config_path=config)
@@ -141,8 +142,9 @@ def test_a_restart_reuses_tables_and_models(spark, odd_data, tmp_path, work_dir,
     assert len(finished) == 6 and finished == versions(work_dir, "models/*/*") + versions(work_dir, "populations/*/*")
     expected = """
         SELECT metric_line, property_line FROM {marketing_population}
-        WHERE extract_name IN ('w/1', '') AND weblab = 'missing' AND impressions IS NOT NULL AND metrics_day IS NOT NULL"""
-    assert_starts_with(rows.where("population = 'marketing'"), expected, odd_data)
+        WHERE extract_name IN ('w/1', '') AND weblab = 'missing'
+          AND impressions IS NOT NULL AND metrics_day IS NOT NULL"""
+    check_stated_columns(rows.where("population = 'marketing'"), expected, odd_data)
     # Chunks of one row are all full, so none is left to validate on.
     assert [row["mean_chunk_accuracy"] for row in saved_report(work_dir, "reports/*")["accuracy"]] == [None] * 3
 
@@ -171,7 +173,7 @@ def test_every_job_scores_with_the_same_full_model(spark, large_spark, odd_data,
                frozen_placement_id IN (SELECT frozen_placement_id FROM placement_metrics) AS has_metrics
         FROM placement_properties JOIN placement_metadata USING (frozen_placement_id)
         JOIN content_metadata USING (frozen_content_id) JOIN creative_metadata USING (creative_id)"""
-    assert set(assert_starts_with(scored, expected, odd_data).predicted) == {0, 1}
+    assert set(check_stated_columns(scored, expected, odd_data).predicted) == {0, 1}
     assert trained.join(scored, ["property_line", "predicted"], "left_anti").isEmpty()
     streamed = stream_score_metrics(spark, odd_data, work_dir)
     assert_same_rows(streamed, trained.select(*streamed.columns))
@@ -192,7 +194,7 @@ def chunked_control_rows(split: str, label: str) -> str:
 def test_threshold_classifier(spark, standard_run, data_dir):
     expected = chunked_control_rows("prefix75", "above_threshold")
     result, work_dir = standard_run(classifiers.train_threshold_classifier)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     assert_beats_the_commonest_label(rows)
     assert rows.probability.between(0, 1).all() and (rows.predicted == (rows.probability > 0.5)).all()
 
@@ -216,7 +218,7 @@ def test_threshold_classifier(spark, standard_run, data_dir):
 )
 def test_magnitude_classifiers(standard_run, data_dir, job, split, label):
     result, _ = standard_run(job)
-    assert_beats_the_commonest_label(assert_starts_with(result, chunked_control_rows(split, label), data_dir))
+    assert_beats_the_commonest_label(check_stated_columns(result, chunked_control_rows(split, label), data_dir))
 
 
 @pytest.mark.parametrize(
@@ -228,10 +230,12 @@ def test_magnitude_classifiers(standard_run, data_dir, job, split, label):
 )
 def test_validation_rows_never_reach_the_model(spark, large_spark, odd_data, tmp_path, job, extract, line, output):
     first = job(spark, odd_data, **QUICK, chunk_size=50)
-    held_out = set(values(first.where("role = 'validate'").select(line).subtract(first.where("role = 'train'").select(line))))
+    training, validation = (set(values(first.where(first.role == role).select(line))) for role in ("train", "validate"))
+    held_out = validation - training
     lines = [row | {"impressions": 5_000} if row[line] in held_out else row for row in read_extract(odd_data, extract)]
     second = job(large_spark, write_extracts(tmp_path, odd_data, **{extract: lines[::-1]}), **QUICK, chunk_size=50)
-    assert held_out and values(first.select(line, "property_line", output)) == values(second.select(line, "property_line", output))
+    compared = [line, "property_line", output]
+    assert held_out and values(first.select(compared)) == values(second.select(compared))
 
 
 def test_training_from_exported_matrices(spark, standard_run):
@@ -251,7 +255,7 @@ def test_perceptron(standard_run, data_dir):
         SELECT hour_line, property_line, language_code, (impressions >= 10)::INT AS label
         FROM {{sorted_category_codes}} WHERE {IS_MEASURED}"""
     result, work_dir = standard_run(classifiers.train_perceptron)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     loss = log_loss(rows.label, rows.probability)
     assert loss <= 0.95 * log_loss(rows.label, rows.label.mean())
     assert saved_report(work_dir, "predictions/perceptron")["log_loss"] == pytest.approx(loss)
@@ -265,7 +269,7 @@ def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, w
         SELECT metric_line, property_line, extract_name, (dense_rank() OVER (ORDER BY extract_name))::INT AS stage,
                (impressions >= 10)::INT AS label
         FROM {training_set} WHERE weblab = 'missing' AND impressions IS NOT NULL"""
-    rows = assert_starts_with(classifiers.boost_classifier_by_extract(spark, data_dir, work_dir), expected, data_dir)
+    rows = check_stated_columns(classifiers.boost_classifier_by_extract(spark, data_dir, work_dir), expected, data_dir)
     assert len(versions(work_dir, "models/by_extract/stage-*")) == rows.stage.max()
     assert (rows.p_before.isna() == (rows.stage == 1)).all()
     for number, stage in rows.groupby("stage"):
@@ -276,11 +280,12 @@ def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, w
 
 def test_hourly_regressor(standard_run, data_dir):
     expected = f"""
-        SELECT hour_line, property_line, ceil(row_number() OVER (ORDER BY hour_line, property_line) / 1000)::BIGINT AS chunk_no,
+        SELECT hour_line, property_line,
+               ceil(row_number() OVER (ORDER BY hour_line, property_line) / 1000)::BIGINT AS chunk_no,
                {EVERY_TENTH} AS role, impressions
         FROM {{interval_dataset}} WHERE {IS_MEASURED}"""
     result, work_dir = standard_run(regressors.train_hourly_regressor)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     fits = {name: r2(role.impressions, role.prediction) for name, role in rows.groupby("role")}
     assert len(fits) == 2 and min(fits.values()) >= 0.5
     assert {row["role"]: row["r2"] for row in saved_report(work_dir, "reports/hourly*")["fit"]} == pytest.approx(fits)
@@ -288,7 +293,8 @@ def test_hourly_regressor(standard_run, data_dir):
 
 def test_a_trial_run_stops_after_eleven_chunks_of_complete_rows(spark, odd_data):
     rows = regressors.run_hourly_regressor(spark, odd_data, **QUICK, clean=False, chunk_size=10, early_stop=True)
-    assert_starts_with(rows, "SELECT hour_line, property_line FROM {interval_dataset_complete} ORDER BY ALL LIMIT 110", odd_data)
+    expected = "SELECT hour_line, property_line FROM {interval_dataset_complete} ORDER BY ALL LIMIT 110"
+    check_stated_columns(rows, expected, odd_data)
 
 
 def assert_ranges_agree(ranges, scored: pd.DataFrame) -> None:
@@ -301,11 +307,12 @@ def assert_ranges_agree(ranges, scored: pd.DataFrame) -> None:
 def test_coded_regressors(standard_run, data_dir, job):
     expected = f"""
         SELECT * EXCLUDE (chunk_no) FROM (
-            SELECT row_number() OVER (ORDER BY hour_line, property_line, language_code) AS row_no, hour_line, property_line,
-                   language_code, ceil(row_no / 1000) AS chunk_no, {EVERY_TENTH} AS role, impressions
+            SELECT row_number() OVER (ORDER BY hour_line, property_line, language_code) AS row_no,
+                   hour_line, property_line, language_code, ceil(row_no / 1000) AS chunk_no,
+                   {EVERY_TENTH} AS role, impressions
             FROM {{language_interval_dataset}} WHERE {IS_MEASURED})"""
     result, _ = standard_run(job)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     assert all(r2(role.impressions, role.prediction) >= 0.5 for _, role in rows.groupby("role"))
 
 
@@ -343,14 +350,14 @@ def test_container_regressor(standard_run, data_dir):
         FROM {{language_interval_dataset}} JOIN {{hourly_container_codes}} USING (hour_line, property_line)
         WHERE {IS_MEASURED}"""
     result, _ = standard_run(regressors.train_container_regressor)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     assert r2(rows.impressions, rows.prediction) >= 0.5
 
 
 def test_container_regressor_without_cleaning_or_languages(large_spark, odd_data):
     rows = regressors.run_container_regressor(large_spark, odd_data, **QUICK, clean=False, language=False)
     expected = "SELECT hour_line, property_line FROM {joined_hours} WHERE COLUMNS(*) IS NOT NULL"
-    assert np.isfinite(assert_starts_with(rows, expected, odd_data).prediction).all()
+    assert np.isfinite(check_stated_columns(rows, expected, odd_data).prediction).all()
 
 
 def test_each_chunk_lowers_the_error_on_its_own_rows(standard_run, data_dir):
@@ -359,7 +366,7 @@ def test_each_chunk_lowers_the_error_on_its_own_rows(standard_run, data_dir):
                ceil(row_number() OVER (ORDER BY hour_line, property_line) / ceil(count(*) OVER () / 4))::INT AS chunk_no
         FROM {{interval_dataset}} WHERE {IS_MEASURED}"""
     result, work_dir = standard_run(regressors.boost_regressor_by_chunk)
-    rows = assert_starts_with(result, expected, data_dir)
+    rows = check_stated_columns(result, expected, data_dir)
     stages = np.column_stack([np.zeros(len(rows)), np.stack(rows.predictions)])
     assert stages.shape[1] - 1 == len(versions(work_dir, "models/*/stage-*")) == 4
     errors = (stages - rows.impressions.to_numpy()[:, None]) ** 2
@@ -376,7 +383,7 @@ def test_the_linear_model_is_the_best_there_is(spark, odd_data):
     ).to_pandas()
     numbers = [rows[name] for name in rows.columns if name.endswith("_z")]
     best = best_fit(numbers, pd.DataFrame(np.stack(rows.ones)), rows.impressions)
-    fitted = linear_fits.train_linear_model(spark, odd_data).orderBy("hour_line", "property_line", "language_code").toPandas()
+    fitted = linear_fits.train_linear_model(spark, odd_data).orderBy(*LANGUAGE_ORDER).toPandas()
     assert fitted.iloc[:, :4].equals(rows[fitted.columns[:4]])
     np.testing.assert_allclose(fitted.prediction, best, atol=1e-3)
 
@@ -393,11 +400,21 @@ def test_the_polynomial_model_is_the_best_there_is(large_spark, odd_data):
     numbers = [rows[name].fillna(rows[name].median()) / 100 for name in linear_fits.POLYNOMIAL_NUMBERS]
     terms = numbers + [a * b for a in numbers for b in numbers]
     best = best_fit(terms, rows[list(linear_fits.POLYNOMIAL_CATEGORIES)].fillna("missing"), rows.impressions)
-    fitted = linear_fits.train_polynomial_model(large_spark, odd_data).orderBy("hour_line", "property_line").toPandas()
+    fitted = linear_fits.train_polynomial_model(large_spark, odd_data).orderBy(*HOUR_ORDER).toPandas()
     assert fitted.iloc[:, :3].equals(rows[fitted.columns[:3]])
     np.testing.assert_allclose(fitted.prediction, best, atol=1e-3)
 
 
+def test_the_monotone_curve_can_follow_another_feature(spark, odd_data):
+    expected = f"""
+        SELECT days_interval::DOUBLE AS days_interval, count(*) AS n, avg(impressions) AS mean_impressions
+        FROM {{interval_dataset}} WHERE {IS_MEASURED} GROUP BY ALL"""
+    curve = linear_fits.train_isotonic_model(spark, odd_data, feature="days_interval")
+    points = check_stated_columns(curve, expected, odd_data).sort_values("days_interval")
+    assert points.fitted.is_monotonic_increasing
+    assert points.n @ points.fitted == pytest.approx(points.n @ points.mean_impressions)
+
+
 @pytest.mark.parametrize(("job", "depths"), [(tuning.tune_classifier, (8, 11)), (tuning.tune_regressor, (3, 11))])
 def test_tuning_keeps_the_best_corner(standard_run, data_dir, job, depths):
     result, work_dir = standard_run(job)
@@ -405,7 +422,8 @@ def test_tuning_keeps_the_best_corner(standard_run, data_dir, job, depths):
     corners = [(rate, depth, share) for rate in (0.1, 0.48) for depth in depths for share in (0.1, 0.7)]
     impressions = query("SELECT impressions FROM {complete_control_rows}", data_dir)[0].to_numpy()
     test_rows = math.ceil(len(impressions) / 5)
-    expected = [(number, *corner, len(impressions) - test_rows, test_rows) for number, corner in enumerate(corners, start=1)]
+    sizes = len(impressions) - test_rows, test_rows
+    expected = [(number, *corner, *sizes) for number, corner in enumerate(corners, start=1)]
     assert list(points.iloc[:, :6].itertuples(index=False)) == expected
     (best,) = points.index[points.is_best]
     if "mse" in points:
