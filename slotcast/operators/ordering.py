@@ -17,10 +17,10 @@ from slotcast.sources.workspace import stored
 def serial_buckets(rows: DataFrame, serial: str) -> list[str]:
     """Buckets for an order that starts with a serial number, such as a line or chunk number.
 
-    They are its leading bits, so no pass over the data is needed. A bucket spans 2**18 numbers
-    and a coarse bucket 2**23 buckets, however the numbers are spaced.
+    They are its leading bits, so no pass over the data is needed. A bucket spans 2**16 numbers
+    and a coarse bucket 2**24 buckets, however the numbers are spaced.
     """
-    shifts = (18,) if is_small(rows) else (41, 18)
+    shifts = (16,) if is_small(rows) else (40, 16)
     return [f"shiftright(bigint({quoted(serial)}), {shift})" for shift in shifts]
 
 

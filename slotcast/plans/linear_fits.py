@@ -66,7 +66,7 @@ def train_isotonic_model(
     if feature in profiles.columns:
         # A feature of the placement lets its lines be added up before the join.
         lines = extracts.read("hourly_metrics").where(_HAS_COUNT).groupBy("frozen_placement_id")
-        totals = lines.agg(F.expr("count(*) AS n"), F.expr("sum(impressions) AS impressions"))
+        totals = lines.agg(F.expr("count(*) AS n"), F.expr("sum(double(impressions)) AS impressions"))
         rows = profiles.join(totals, "frozen_placement_id")
     else:
         rows = join_hours(extracts, profiles).where(_HAS_COUNT).dropna(subset=feature).withColumn("n", F.lit(1))

@@ -1,3 +1,4 @@
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +7,9 @@ from pyspark.sql import SparkSession
 
 from slotcast.session import open_session
 from tests.odd_extracts import odd_extracts
-from tests.support import write_extracts
+from tests.support import sample_data, stops_enabled, write_extracts
+
+TESTS_AT_A_TIME = 6
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         # The tests' jobs are too short to gain from the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("slotcast tests", settings)
@@ -51,23 +55,40 @@ def empty_data(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    """Sample extracts with enough rows to hold some out."""
+    return sample_data("sf0.01")
+
+
 @pytest.fixture
 def work_dir(tmp_path) -> str:
     return str(tmp_path / "work")
 
 
-@pytest.fixture(scope="session")
-def side_by_side() -> Iterator:
-    """Runs a parametrized test's slow step for all selected values of ``job`` at once, to keep the cores busy."""
-    futures = {}
-    with ThreadPoolExecutor(4) as pool:
-
-        def result(request, compute):
-            test = request.function
-            for item in request.session.items:
-                if item.function is test and item.nodeid not in futures:
-                    futures[item.nodeid] = pool.submit(compute, item.callspec.params["job"])
-            return futures[request.node.nodeid].result()
-
-        yield result
+@pytest.fixture(scope="session", autouse=True)
+def run_ahead(request, tmp_path_factory) -> Iterator[None]:
+    """Jobs on tiny data mostly wait, so tests run side by side, and each reports its outcome in its turn.
+
+    A test that needs any fixture but the shared ones and a folder of its own runs in its turn as usual.
+    """
+    shared = ("spark", "large_spark", "odd_data", "empty_data", "data_dir")
+
+    def arguments(item: pytest.Function) -> dict | None:
+        needed = inspect.signature(item.function).parameters.keys()
+        folder = tmp_path_factory.mktemp("test")
+        offered = {name: request.getfixturevalue(name) for name in shared if name in needed}
+        offered |= {"tmp_path": folder, "work_dir": str(folder / "work")}
+        offered |= item.callspec.params if hasattr(item, "callspec") else {}
+        if "either_spark" in offered:
+            offered["either_spark"] = request.getfixturevalue(offered["either_spark"])
+        return {name: offered[name] for name in needed} if needed <= offered.keys() else None
+
+    calls = [(item, arguments(item)) for item in request.session.items if "run_ahead" in item.fixturenames]
+    with stops_enabled(), ThreadPoolExecutor(TESTS_AT_A_TIME) as pool:
+        for item, given in calls:
+            if given is not None:
+                outcome = pool.submit(item.function, **given)
+                item.obj = lambda outcome=outcome, **_: outcome.result()
+        yield
         pool.shutdown(cancel_futures=True)

@@ -2,9 +2,11 @@
 
 import json
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -19,6 +21,7 @@ from slotcast.sources.workspace import FINISHED, REPORT
 from slotcast.statements import expand, statement
 
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+_PLANNED_STOPS: list[tuple[str, str, Iterator[int]]] = []
 
 
 def sample_data(scale: str) -> str:
@@ -67,16 +70,26 @@ def saved_report(folder: str, name: str) -> dict:
     return json.loads((versions(folder, name)[-1] / REPORT).read_text())
 
 
-def stop_before_finishing(monkeypatch, path_part: str, after: int = 0) -> None:
-    """Stop the job once, just before it marks a result under ``path_part`` as finished, letting ``after`` pass."""
-    touch, seen = Location.touch, count()
+def stop_before_finishing(work_dir: str, path_part: str, after: int = 0) -> None:
+    """Stop the job in ``work_dir`` once, just before it marks a result under ``path_part`` as finished.
+
+    The first ``after`` such results are let through.
+    """
+    _PLANNED_STOPS.append((work_dir, path_part, count(-after)))
+
+
+@contextmanager
+def stops_enabled() -> Iterator[None]:
+    touch = Location.touch
 
     def touch_or_stop(location: Location) -> None:
-        if path_part in location.path and next(seen) == after:
-            raise InterruptedError("the job was stopped")
+        for work_dir, path_part, countdown in _PLANNED_STOPS:
+            if location.path.startswith(work_dir) and path_part in location.path and next(countdown) == 0:
+                raise InterruptedError("the job was stopped")
         touch(location)
 
-    monkeypatch.setattr(Location, "touch", touch_or_stop)
+    with patch.object(Location, "touch", touch_or_stop):
+        yield
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -37,8 +37,8 @@ from tests.support import (
 @pytest.mark.parametrize(
     ("job", "name"), [(build_training_set, "training_set"), (build_training_set_fill_after, "training_set_fill_after")]
 )
-def test_a_stopped_table_is_built_again_and_a_finished_one_is_not(spark, odd_data, work_dir, monkeypatch, job, name):
-    stop_before_finishing(monkeypatch, f"work/{name}/")
+def test_a_stopped_table_is_built_again_and_a_finished_one_is_not(spark, odd_data, work_dir, job, name):
+    stop_before_finishing(work_dir, f"work/{name}/")
     with pytest.raises(InterruptedError):
         job(spark, odd_data, work_dir)
     expected = stated(name, odd_data)
@@ -47,8 +47,8 @@ def test_a_stopped_table_is_built_again_and_a_finished_one_is_not(spark, odd_dat
     assert saved_report(work_dir, name) == {"rows": expected.num_rows, "columns": 23}
 
 
-def test_saved_container_labels_outlive_a_change_of_the_extracts(spark, odd_data, tmp_path, work_dir, monkeypatch):
-    stop_before_finishing(monkeypatch, "work/training_set/")
+def test_saved_container_labels_outlive_a_change_of_the_extracts(spark, odd_data, tmp_path, work_dir):
+    stop_before_finishing(work_dir, "work/training_set/")
     with pytest.raises(InterruptedError):
         build_training_set(spark, odd_data, work_dir)
     lines = [row | {"property_line": -row["property_line"]} for row in read_extract(odd_data, "placement_properties")]
@@ -73,8 +73,8 @@ def test_an_extract_that_was_not_delivered_cannot_be_collected(spark, odd_data):
         build_multi_extract_training_set(spark, odd_data, metric_extracts=["w/1", "next week"])
 
 
-def test_the_csv_folder_is_resumed_after_a_stop_and_replaced_by_a_new_run(spark, odd_data, work_dir, monkeypatch):
-    stop_before_finishing(monkeypatch, "work/training_file/", after=2)
+def test_the_csv_folder_is_resumed_after_a_stop_and_replaced_by_a_new_run(spark, odd_data, work_dir):
+    stop_before_finishing(work_dir, "work/training_file/", after=2)
     with pytest.raises(InterruptedError):
         append_training_file(spark, odd_data, work_dir)
     for run in (1, 2):
@@ -82,9 +82,9 @@ def test_the_csv_folder_is_resumed_after_a_stop_and_replaced_by_a_new_run(spark,
         assert len(versions(work_dir, "training_file/v*/piece-*")) == 4 * run
 
 
-def test_a_sliced_build_redoes_only_unfinished_slices(either_spark, odd_data, work_dir, monkeypatch):
+def test_a_sliced_build_redoes_only_unfinished_slices(either_spark, odd_data, work_dir):
     extracts, workspace = Extracts(either_spark, odd_data), Workspace(either_spark, work_dir)
-    stop_before_finishing(monkeypatch, "work/sliced_training_set/", after=1)
+    stop_before_finishing(work_dir, "work/sliced_training_set/", after=1)
     with pytest.raises(InterruptedError):
         sliced_training_table(extracts, workspace, slices=3)
     assert_same_rows(sliced_training_table(extracts, workspace, slices=3), stated("training_set", odd_data))

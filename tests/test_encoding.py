@@ -62,8 +62,8 @@ def test_extending_a_dictionary_keeps_its_codes(either_spark, tmp_path):
     assert len(versions(tmp_path, "piece-*")) == 2
 
 
-def test_a_stopped_extension_leaves_the_old_dictionary(spark, odd_data, work_dir, monkeypatch):
-    stop_before_finishing(monkeypatch, "container_id", after=1)
+def test_a_stopped_extension_leaves_the_old_dictionary(spark, odd_data, work_dir):
+    stop_before_finishing(work_dir, "container_id", after=1)
     with pytest.raises(InterruptedError):
         extend_container_dictionary(spark, odd_data, work_dir)
     codes = lookup_container_codes(spark, odd_data, dictionary_dir=f"{work_dir}/dictionaries/sorted")

@@ -78,8 +78,8 @@ def test_any_csv_file_can_be_cleaned(spark, files, work_dir):
         clean_extract(spark, str(files), extract="ads")
 
 
-def test_a_stopped_merge_stays_readable_and_goes_on(spark, odd_data, work_dir, monkeypatch):
-    stop_before_finishing(monkeypatch, "merged_metrics/", after=1)
+def test_a_stopped_merge_stays_readable_and_goes_on(spark, odd_data, work_dir):
+    stop_before_finishing(work_dir, "merged_metrics/", after=1)
     with pytest.raises(InterruptedError):
         merge_metric_extracts(spark, odd_data, work_dir)
     assert values(merged_table(Workspace(spark, work_dir)).read().select("extract_name").distinct()) == [""]

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators.joins import JOIN_KINDS, merge, spread_join
+from slotcast.sources.files import input_bytes
 from tests.support import assert_same_rows, frame, values
 
 
@@ -37,6 +38,18 @@ def test_only_a_small_lookup_is_broadcast(spark, large_spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_middling_lookup_is_hashed_in_shares(spark, tmp_path, capsys):
+    session = spark.newSession()
+    for name, table in zip(("rows", "lookup"), uneven_tables(session)):
+        table.coalesce(1).write.parquet(str(tmp_path / name))
+    rows, lookup = (session.read.parquet(str(tmp_path / name)) for name in ("rows", "lookup"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", input_bytes(lookup) // 2)
+    joined = spread_join(rows, lookup, "key")
+    joined.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+    assert_same_rows(joined, rows.join(lookup, "key"))
+
+
 def test_shared_columns_get_suffixes(spark):
     merged = merge(frame(spark, key=[1], author=["a"]), frame(spark, key=[1], author=["b"]), "key")
     assert merged.first().asDict() == {"key": 1, "author_x": "a", "author_y": "b"}

@@ -62,12 +62,12 @@ def test_a_workspace_is_new_unless_it_is_named(spark, work_dir):
     assert Workspace(session).location.path == work_dir
 
 
-def test_only_a_finished_version_replaces_the_last(spark, work_dir, monkeypatch):
+def test_only_a_finished_version_replaces_the_last(spark, work_dir):
     output = Workspace(spark, work_dir).output("numbers")
     with pytest.raises(FileNotFoundError):
         output.read()
     output.write(spark.range(1))
-    stop_before_finishing(monkeypatch, "numbers")
+    stop_before_finishing(work_dir, "numbers")
     with pytest.raises(InterruptedError):
         output.write(spark.range(2))
     assert values(output.read()) == [0]

@@ -9,7 +9,7 @@ from slotcast.operators.statistics import medians, modes
 from slotcast.plans.profiling import approx_distinct_counts, approx_impression_quantiles, explore_training_set
 from slotcast.plans.training_set import build_training_set
 from slotcast.sources.files import Location
-from tests.support import assert_same_rows, frame, query, sample_data, stated, values
+from tests.support import assert_same_rows, frame, query, stated, values
 
 
 def gappy(spark):
@@ -56,19 +56,21 @@ def test_a_written_training_table_can_be_explored(spark, odd_data, work_dir):
     assert_same_rows(overview, stated("training_set_overview", odd_data))
 
 
-@pytest.fixture(params=["odd", "sf0.01"])
-def data_dir(request, odd_data) -> str:
-    return odd_data if request.param == "odd" else sample_data(request.param)
+on_both_data_sets = pytest.mark.parametrize("odd", [True, False])
 
 
-def test_distinct_counts_are_near_the_exact_ones(spark, data_dir):
+@on_both_data_sets
+def test_distinct_counts_are_near_the_exact_ones(spark, odd_data, data_dir, odd):
+    data_dir = odd_data if odd else data_dir
     counted = stated("distinct_counts", data_dir).to_pylist()
     exact = {(row["column_name"], row["extract_name"]): row["distinct_values"] for row in counted}
     estimates = {row[:2]: row.estimate for row in approx_distinct_counts(spark, data_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_quantiles_are_near_their_ranks(spark, data_dir):
+@on_both_data_sets
+def test_quantiles_are_near_their_ranks(spark, odd_data, data_dir, odd):
+    data_dir = odd_data if odd else data_dir
     rows = query("SELECT site, impressions FROM {interval_dataset} WHERE impressions IS NOT NULL", data_dir).to_pandas()
     sites = {site: np.sort(group.impressions) for site, group in rows.groupby("site")}
     estimates = values(approx_impression_quantiles(spark, data_dir))

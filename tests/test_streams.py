@@ -39,8 +39,8 @@ def forget_last_commit(work_dir: str) -> None:
         (stream_prediction_range, "/table/", "prediction_ranges_with_error"),
     ],
 )
-def test_a_restart_neither_loses_nor_doubles_a_batch(spark, odd_data, work_dir, monkeypatch, job, table, statement):
-    stop_before_finishing(monkeypatch, table, after=1)
+def test_a_restart_neither_loses_nor_doubles_a_batch(spark, odd_data, work_dir, job, table, statement):
+    stop_before_finishing(work_dir, table, after=1)
     with pytest.raises(StreamingQueryException, match="the job was stopped"):
         job(spark, odd_data, work_dir)
     assert_same_rows(job(spark, odd_data, work_dir), stated(statement, odd_data))
@@ -73,9 +73,9 @@ def test_the_running_confusion_matrix_ends_as_the_batch_one(spark, odd_data, wor
     assert_same_rows(running_confusion(Workspace(spark, work_dir)), stated("confusion_matrix", odd_data))
 
 
-def test_each_batch_is_predicted_before_it_is_learned(spark, work_dir, monkeypatch):
+def test_each_batch_is_predicted_before_it_is_learned(spark, work_dir):
     data_dir = sample_data("sf0.01")
-    stop_before_finishing(monkeypatch, "stage-000002")
+    stop_before_finishing(work_dir, "stage-000002")
     with pytest.raises(StreamingQueryException, match="the job was stopped"):
         stream_predict_then_learn(spark, data_dir, work_dir)
     stream_predict_then_learn(spark, data_dir, work_dir)

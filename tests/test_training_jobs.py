@@ -2,7 +2,6 @@
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,6 @@ from tests.support import (
     query,
     r2,
     read_extract,
-    sample_data,
     saved_report,
     stop_before_finishing,
     values,
@@ -36,44 +34,6 @@ EVERY_TENTH = "if(chunk_no % 10 = 0, 'validate', 'train')"
 LAST_CHUNK = "CASE WHEN chunk_no < chunks THEN 'train' WHEN chunk_no > chunks THEN 'validate' ELSE 'unused' END"
 IS_MEASURED = "impressions IS NOT NULL AND hours_interval IS NOT NULL"
 QUICK = {"learning_rate": 0.5, "max_depth": 2, "trees": 2}
-STANDARD_JOBS = [
-    population_models.train_three_populations,
-    population_models.train_filtered_populations,
-    population_models.train_large_extract_populations,
-    classifiers.train_threshold_classifier,
-    classifiers.train_digit_classifier,
-    classifiers.train_five_class_classifier,
-    classifiers.train_from_exported_matrices,
-    classifiers.train_perceptron,
-    regressors.train_hourly_regressor,
-    regressors.train_coded_regressor,
-    regressors.train_scaled_regressor,
-    regressors.qa_prediction_range,
-    regressors.train_container_regressor,
-    regressors.boost_regressor_by_chunk,
-    tuning.tune_classifier,
-    tuning.tune_regressor,
-]
-
-
-@pytest.fixture(scope="module")
-def data_dir() -> str:
-    return sample_data("sf0.01")
-
-
-@pytest.fixture(scope="module")
-def standard_run(spark, data_dir, tmp_path_factory):
-    """Gives the result and the workspace of a job on the sample data. The jobs run ahead, side by side."""
-    folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in STANDARD_JOBS}
-    with ThreadPoolExecutor(3) as pool:
-        futures = {job: pool.submit(job, spark, data_dir, folder) for job, folder in folders.items()}
-
-        def outcome(job):
-            result = job(spark, data_dir, folders[job]) if futures[job].cancel() else futures[job].result()
-            return result, folders[job]
-
-        yield outcome
-        pool.shutdown(cancel_futures=True)
 
 
 def check_stated_columns(result, sql: str, data_dir: str) -> pd.DataFrame:
@@ -107,7 +67,7 @@ def write_json(path, settings: dict) -> str:
         (population_models.train_large_extract_populations, ["marketing", "no_auto_created"], EVERY_TENTH, "class5"),
     ],
 )
-def test_one_classifier_per_population(standard_run, data_dir, job, populations, role, label):
+def test_one_classifier_per_population(spark, data_dir, work_dir, job, populations, role, label):
     members = (f"SELECT '{name}' AS population, * FROM {POPULATION_STATEMENTS[name]}" for name in populations)
     expected = f"""
         SELECT population, metric_line, property_line, chunk_no, {role} AS role, {label} AS label
@@ -116,7 +76,7 @@ def test_one_classifier_per_population(standard_run, data_dir, job, populations,
               FROM ({" UNION ALL ".join(members)}))
         JOIN {{impression_labels}} USING (metric_line, impressions)
         WHERE weblab = 'missing'"""
-    result, work_dir = standard_run(job)
+    result = job(spark, data_dir, work_dir)
     rows = check_stated_columns(result, expected, data_dir)
     for _, population in rows.groupby("population"):
         assert_beats_the_commonest_label(population)
@@ -130,11 +90,11 @@ def test_one_classifier_per_population(standard_run, data_dir, job, populations,
     assert sum(cell["n"] for cell in report["confusion"]) == len(validation)
 
 
-def test_a_restart_reuses_tables_and_models(spark, odd_data, tmp_path, work_dir, monkeypatch):
+def test_a_restart_reuses_tables_and_models(spark, odd_data, tmp_path, work_dir):
     settings = example_settings("filtered_populations") | {"learning": QUICK, "metric_extracts": ["w/1", ""]}
     settings |= {"chunk_size": 1, "categorical_columns": ["site", "metrics_day"]}
     config = write_json(tmp_path / "job.json", settings)
-    stop_before_finishing(monkeypatch, "work/reports/")
+    stop_before_finishing(work_dir, "work/reports/")
     with pytest.raises(InterruptedError):
         population_models.train_filtered_populations(spark, odd_data, work_dir, config_path=config)
     finished = versions(work_dir, "models/*/*") + versions(work_dir, "populations/*/*")
@@ -191,9 +151,9 @@ def chunked_control_rows(split: str, label: str) -> str:
         JOIN placement_properties USING (property_line) WHERE weblab = 'missing'"""
 
 
-def test_threshold_classifier(spark, standard_run, data_dir):
+def test_threshold_classifier(spark, data_dir, work_dir):
     expected = chunked_control_rows("prefix75", "above_threshold")
-    result, work_dir = standard_run(classifiers.train_threshold_classifier)
+    result = classifiers.train_threshold_classifier(spark, data_dir, work_dir)
     rows = check_stated_columns(result, expected, data_dir)
     assert_beats_the_commonest_label(rows)
     assert rows.probability.between(0, 1).all() and (rows.predicted == (rows.probability > 0.5)).all()
@@ -216,8 +176,8 @@ def test_threshold_classifier(spark, standard_run, data_dir):
         (classifiers.train_five_class_classifier, "prefix75", "class5"),
     ],
 )
-def test_magnitude_classifiers(standard_run, data_dir, job, split, label):
-    result, _ = standard_run(job)
+def test_magnitude_classifiers(spark, data_dir, job, split, label):
+    result = job(spark, data_dir)
     assert_beats_the_commonest_label(check_stated_columns(result, chunked_control_rows(split, label), data_dir))
 
 
@@ -238,8 +198,8 @@ def test_validation_rows_never_reach_the_model(spark, large_spark, odd_data, tmp
     assert held_out and values(first.select(compared)) == values(second.select(compared))
 
 
-def test_training_from_exported_matrices(spark, standard_run):
-    result, work_dir = standard_run(classifiers.train_from_exported_matrices)
+def test_training_from_exported_matrices(spark, data_dir, work_dir):
+    result = classifiers.train_from_exported_matrices(spark, data_dir, work_dir)
     cells = result.toPandas()
     exported = spark.read.parquet(str(versions(work_dir, "feature_matrices")[0] / "rows")).toPandas()
     assert len(cells) == 72
@@ -250,19 +210,19 @@ def test_training_from_exported_matrices(spark, standard_run):
         assert matrix[matrix.label != matrix.predicted].n.sum() <= 0.8 * (labels != exported.label.mode()[0]).sum()
 
 
-def test_perceptron(standard_run, data_dir):
+def test_perceptron(spark, data_dir, work_dir):
     expected = f"""
         SELECT hour_line, property_line, language_code, (impressions >= 10)::INT AS label
         FROM {{sorted_category_codes}} WHERE {IS_MEASURED}"""
-    result, work_dir = standard_run(classifiers.train_perceptron)
+    result = classifiers.train_perceptron(spark, data_dir, work_dir)
     rows = check_stated_columns(result, expected, data_dir)
     loss = log_loss(rows.label, rows.probability)
     assert loss <= 0.95 * log_loss(rows.label, rows.label.mean())
     assert saved_report(work_dir, "predictions/perceptron")["log_loss"] == pytest.approx(loss)
 
 
-def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, work_dir, monkeypatch):
-    stop_before_finishing(monkeypatch, "by_extract/stage-000003")
+def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, work_dir):
+    stop_before_finishing(work_dir, "by_extract/stage-000003")
     with pytest.raises(InterruptedError):
         classifiers.boost_classifier_by_extract(spark, data_dir, work_dir)
     expected = """
@@ -278,13 +238,13 @@ def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, w
         assert number == 1 or after <= log_loss(stage.label, stage.p_before)
 
 
-def test_hourly_regressor(standard_run, data_dir):
+def test_hourly_regressor(spark, data_dir, work_dir):
     expected = f"""
         SELECT hour_line, property_line,
                ceil(row_number() OVER (ORDER BY hour_line, property_line) / 1000)::BIGINT AS chunk_no,
                {EVERY_TENTH} AS role, impressions
         FROM {{interval_dataset}} WHERE {IS_MEASURED}"""
-    result, work_dir = standard_run(regressors.train_hourly_regressor)
+    result = regressors.train_hourly_regressor(spark, data_dir, work_dir)
     rows = check_stated_columns(result, expected, data_dir)
     fits = {name: r2(role.impressions, role.prediction) for name, role in rows.groupby("role")}
     assert len(fits) == 2 and min(fits.values()) >= 0.5
@@ -304,21 +264,21 @@ def assert_ranges_agree(ranges, scored: pd.DataFrame) -> None:
 
 
 @pytest.mark.parametrize("job", [regressors.train_coded_regressor, regressors.train_scaled_regressor])
-def test_coded_regressors(standard_run, data_dir, job):
+def test_coded_regressors(spark, data_dir, job):
     expected = f"""
         SELECT * EXCLUDE (chunk_no) FROM (
             SELECT row_number() OVER (ORDER BY hour_line, property_line, language_code) AS row_no,
                    hour_line, property_line, language_code, ceil(row_no / 1000) AS chunk_no,
                    {EVERY_TENTH} AS role, impressions
             FROM {{language_interval_dataset}} WHERE {IS_MEASURED})"""
-    result, _ = standard_run(job)
+    result = job(spark, data_dir)
     rows = check_stated_columns(result, expected, data_dir)
     assert all(r2(role.impressions, role.prediction) >= 0.5 for _, role in rows.groupby("role"))
 
 
-def test_prediction_ranges_agree_with_the_training_job(standard_run):
-    (ranges, _), (scored, _) = map(standard_run, (regressors.qa_prediction_range, regressors.train_coded_regressor))
-    assert_ranges_agree(ranges, scored.toPandas())
+def test_prediction_ranges_agree_with_the_training_job(spark, odd_data):
+    scored = regressors.train_coded_regressor(spark, odd_data).toPandas()
+    assert_ranges_agree(regressors.qa_prediction_range(spark, odd_data), scored)
 
 
 def test_a_parameter_file_names_what_is_checked(spark, odd_data, empty_data, tmp_path, work_dir):
@@ -344,12 +304,12 @@ def test_a_parameter_file_names_what_is_checked(spark, odd_data, empty_data, tmp
         check(columns=write_json(tmp_path / "columns.json", {"numbers": ["bullseye"]}))
 
 
-def test_container_regressor(standard_run, data_dir):
+def test_container_regressor(spark, data_dir):
     expected = f"""
         SELECT hour_line, property_line, language_code, code / max(code) OVER () AS container_scaled, impressions
         FROM {{language_interval_dataset}} JOIN {{hourly_container_codes}} USING (hour_line, property_line)
         WHERE {IS_MEASURED}"""
-    result, _ = standard_run(regressors.train_container_regressor)
+    result = regressors.train_container_regressor(spark, data_dir)
     rows = check_stated_columns(result, expected, data_dir)
     assert r2(rows.impressions, rows.prediction) >= 0.5
 
@@ -360,12 +320,12 @@ def test_container_regressor_without_cleaning_or_languages(large_spark, odd_data
     assert np.isfinite(check_stated_columns(rows, expected, odd_data).prediction).all()
 
 
-def test_each_chunk_lowers_the_error_on_its_own_rows(standard_run, data_dir):
+def test_each_chunk_lowers_the_error_on_its_own_rows(spark, data_dir, work_dir):
     expected = f"""
         SELECT hour_line, property_line, impressions,
                ceil(row_number() OVER (ORDER BY hour_line, property_line) / ceil(count(*) OVER () / 4))::INT AS chunk_no
         FROM {{interval_dataset}} WHERE {IS_MEASURED}"""
-    result, work_dir = standard_run(regressors.boost_regressor_by_chunk)
+    result = regressors.boost_regressor_by_chunk(spark, data_dir, work_dir)
     rows = check_stated_columns(result, expected, data_dir)
     stages = np.column_stack([np.zeros(len(rows)), np.stack(rows.predictions)])
     assert stages.shape[1] - 1 == len(versions(work_dir, "models/*/stage-*")) == 4
@@ -416,8 +376,8 @@ def test_the_monotone_curve_can_follow_another_feature(spark, odd_data):
 
 
 @pytest.mark.parametrize(("job", "depths"), [(tuning.tune_classifier, (8, 11)), (tuning.tune_regressor, (3, 11))])
-def test_tuning_keeps_the_best_corner(standard_run, data_dir, job, depths):
-    result, work_dir = standard_run(job)
+def test_tuning_keeps_the_best_corner(spark, data_dir, work_dir, job, depths):
+    result = job(spark, data_dir, work_dir)
     points = result.toPandas()
     corners = [(rate, depth, share) for rate in (0.1, 0.48) for depth in depths for share in (0.1, 0.7)]
     impressions = query("SELECT impressions FROM {complete_control_rows}", data_dir)[0].to_numpy()
@@ -453,6 +413,6 @@ def test_tuning_keeps_the_best_corner(standard_run, data_dir, job, depths):
         tuning.tune_regressor,
     ],
 )
-def test_training_on_no_rows_does_not_fail(request, side_by_side, spark, empty_data, job):
+def test_training_on_no_rows_does_not_fail(spark, empty_data, job):
     fixed_rows = {classifiers.train_from_exported_matrices: 72, tuning.tune_regressor: 8}
-    assert side_by_side(request, lambda run: len(run(spark, empty_data).collect())) == fixed_rows.get(job, 0)
+    assert len(job(spark, empty_data).collect()) == fixed_rows.get(job, 0)
