@@ -155,10 +155,12 @@ def export_feature_matrices(
     *,
     chunk_size: int = MATRIX_CHUNK_SIZE,
     seed: int = DEFAULT_SEED,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write label-first train and test matrices of the control rows for an outside trainer.
 
     A fifth of each chunk goes to the test matrix. The result lists the exported rows in sparse form.
+    The matrices are nearly all zeros, so they are compressed unless ``compression`` is 'none'.
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     metrics = extracts.read("placement_metrics")
@@ -173,7 +175,7 @@ def export_feature_matrices(
     sparse = split.selectExpr(*FILE_ORDER, "chunk_no", "split", "label", *NUMERIC_FEATURES, "ones", "width")
     with workspace.output("feature_matrices").new_version() as version:
         exported = write_table(sparse, version / "rows")
-        write_matrices(exported, NUMERIC_FEATURES, len(PLACEMENT_CATEGORIES), version / "matrices")
+        write_matrices(exported, NUMERIC_FEATURES, len(PLACEMENT_CATEGORIES), version / "matrices", compression)
         vocabulary.save(version)
         (version / "columns.json").write_json(dict.fromkeys(NUMERIC_FEATURES, 1) | dict(vocabulary.sizes))
     return exported

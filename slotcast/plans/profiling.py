@@ -166,10 +166,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, *, least_percent:
 
     Counting profiles by their number of lines is as cheap as a sketch, and makes each estimate exact.
     """
-    profiles = _weighted_profiles(Extracts(spark, data_dir)).selectExpr("*", "'all' AS any_row")
-    counts = stored(value_counts(profiles, [*LARGE_CATEGORIES, "any_row"], weight="lines"))
-    total = counts.where("column_name = 'any_row'").selectExpr("max(n)").scalar()
-    shares = counts.where("column_name <> 'any_row'").withColumnRenamed("n", "estimate").withColumn("total_rows", total)
+    counts = stored(value_counts(_weighted_profiles(Extracts(spark, data_dir)), LARGE_CATEGORIES, weight="lines"))
+    total = counts.where("column_name = 'frozen_placement_id'").selectExpr("sum(n)").scalar()
+    shares = counts.withColumnRenamed("n", "estimate").withColumn("total_rows", total)
     return shares.where(f"100 * estimate >= {least_percent} * total_rows")
 
 

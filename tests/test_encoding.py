@@ -1,4 +1,5 @@
 import csv
+import gzip
 import math
 from pathlib import Path
 
@@ -105,13 +106,15 @@ def test_preprocessing_is_saved_for_other_rows(spark, odd_data, work_dir):
     assert len(Scaler.load(saved).fills) + sum(Vocabulary.load(saved).sizes.values()) == width
 
 
-def test_exported_matrices_hold_the_returned_rows(either_spark, odd_data, work_dir):
-    exported = export_feature_matrices(either_spark, odd_data, work_dir)
+@pytest.mark.parametrize(("compression", "unpack"), [("gzip", gzip.decompress), ("none", bytes)])
+def test_exported_matrices_hold_the_returned_rows(either_spark, odd_data, work_dir, compression, unpack):
+    exported = export_feature_matrices(either_spark, odd_data, work_dir, compression=compression)
     assert_same_rows(exported.drop("split"), stated("matrix_rows", odd_data))
     (version,) = versions(work_dir, "feature_matrices")
     for split in ("train", "test"):
         files = Path(version, "matrices", f"split={split}").glob("part-*")
-        written = [list(map(float, line)) for file in files for line in csv.reader(file.read_text().splitlines())]
+        lines = (line for file in files for line in unpack(file.read_bytes()).decode().splitlines())
+        written = [list(map(float, fields)) for fields in csv.reader(lines)]
         dense = [
             [row.label, row.guarantee_percentage, row.container_id_label]
             + [position in row.ones for position in range(2, row.width)]

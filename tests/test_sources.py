@@ -1,4 +1,5 @@
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -55,6 +56,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(local)).is_dir() and shared_folder(local) == chosen[1]
+
+
 def test_a_workspace_is_new_unless_it_is_named(spark, work_dir):
     assert Workspace(spark).location != Workspace(spark).location
     session = spark.newSession()

@@ -124,6 +124,12 @@ def test_the_configuration_can_ask_for_regressors(large_spark, odd_data, tmp_pat
     assert len(reported) == 6 and reported == pytest.approx(measured)
 
 
+def test_population_regressors(spark, data_dir):
+    rows = population_models.train_population_regressors(spark, data_dir).toPandas()
+    fits = [r2(part.label, part.prediction) for _, part in rows.groupby(["population", "role"])]
+    assert len(fits) == 6 and min(fits) >= 0.5
+
+
 def test_every_job_scores_with_the_same_full_model(spark, large_spark, odd_data, work_dir):
     trained = population_models.train_three_populations(spark, odd_data, work_dir).where("population = 'full'")
     saved = versions(work_dir, "models/*/full")
