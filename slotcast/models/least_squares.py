@@ -9,18 +9,17 @@ large for the system, they take turns until the fit stops improving (backfitting
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import literal, quoted
 from slotcast.functions.nulls import MISSING
 from slotcast.functions.terms import expand_terms
+from slotcast.models.normal_equations import product_sums, solve
 from slotcast.operators.cleaning import Scaler
 from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.joins import spread_join
@@ -34,7 +33,6 @@ log = logging.getLogger(__name__)
 MAX_INDICATORS = 4_096
 _MAX_SWEEPS = 100
 _LEAST_R2_GAIN = 1e-5
-_RANK_TOLERANCE = 1e-10
 _EFFECT_SCHEMA = "category string, effect double, n bigint"
 
 
@@ -75,12 +73,12 @@ class LinearModel:
         groups, products = together(
             rows.sparkSession,
             lambda: stored(prepared.groupBy(*categories).agg(F.expr("count(*) AS _n"), *sums)),
-            lambda: _product_sums(prepared, list(measures), divisor="1"),
+            lambda: product_sums(prepared, list(measures), divisor="1"),
         )
         (large, small), between = together(
             rows.sparkSession,
             lambda: _by_size(groups, categories, max_indicators),
-            lambda: _product_sums(groups, list(measures), divisor="_n"),
+            lambda: product_sums(groups, list(measures), divisor="_n"),
         )
         vocabulary = Vocabulary.fit(groups, small)
         groups = vocabulary.with_indicators(groups, small, first_position=len(terms))
@@ -169,11 +167,12 @@ def _backfit(
     groups = groups.withColumns({column: F.lit(0.0) for column in columns.values()})
 
     def without(*names: str) -> str:
+        """SQL for a group's summed target less the current effects of the named categories."""
         return "_target" + "".join(f" - _n * {columns[name]}" for name in names)
 
     unexplained = math.inf
     for _ in range(_MAX_SWEEPS):
-        weights = _solve(groups, terms, without(*large[1:]), indicators, large[0], within)
+        weights = solve(groups, terms, without(*large[1:]), indicators, large[0], within)
         explained = F.expr(_term_sum(weights, terms)) + F.col("_n") * _indicator_sum(weights)
         groups = groups.withColumn("_explained", explained)
         effects = {}
@@ -196,72 +195,3 @@ def _backfit(
             return weights, effects
     log.warning("least squares was still improving after %d sweeps", _MAX_SWEEPS)
     return weights, effects
-
-
-def _solve(
-    groups: DataFrame, terms: list[str], target: str, indicators: int, absorbed: str, within: np.ndarray
-) -> list[float]:
-    """The weights of terms and indicators once the ``absorbed`` category is taken out.
-
-    The target rides along as one more feature, in the last position.
-    """
-    width = len(terms) + indicators + 1
-    dense = [*range(len(terms)), width - 1]
-    vectors = groups.selectExpr(
-        f"{quoted(absorbed)} AS absorbed",
-        "_n AS n",
-        f"concat(array({', '.join(map(str, dense))}), ones) AS positions",
-        f"concat(array({', '.join([*terms, target])}), array_repeat(double(_n), size(ones))) AS sums",
-    )
-    entries = vectors.selectExpr("absorbed", "n", "inline(arrays_zip(positions, sums))")
-    totals = entries.groupBy("absorbed", "positions").agg(F.expr("sum(sums) AS sums"), F.expr("sum(n) AS n"))
-    # However many rows a value has, its list holds at most one entry per position.
-    merged = totals.groupBy("absorbed").agg(F.expr("collect_list((positions, sums)) AS entry"), F.expr("max(n) AS n"))
-    scatter, absorbed_part = together(
-        groups.sparkSession,
-        lambda: _outer_sums(vectors.drop("absorbed").hint("rebalance"), width),
-        lambda: _outer_sums(merged.select("n", "entry.positions", "entry.sums"), width),
-    )
-    scatter[np.ix_(dense, dense)] += within
-
-    # Redundant features make the system singular; the solution of least norm is taken.
-    scale = np.sqrt(np.maximum(np.diag(scatter)[:-1], 1.0))
-    system = scatter - absorbed_part
-    strengths, directions = np.linalg.eigh(system[:-1, :-1] / np.outer(scale, scale))
-    kept = strengths > _RANK_TOLERANCE
-    along = directions[:, kept].T @ (system[:-1, -1] / scale)
-    return (directions[:, kept] @ (along / strengths[kept]) / scale).tolist()
-
-
-def _product_sums(rows: DataFrame, names: list[str], divisor: str) -> np.ndarray:
-    """The symmetric matrix of ``sum(a * b / divisor)`` over the named columns."""
-    sums = (f"coalesce(sum({a} * {b} / {divisor}), 0)" for a, b in combinations_with_replacement(names, 2))
-    upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = rows.selectExpr(*sums).first()
-    return upper + np.triu(upper, 1).T
-
-
-def _outer_sums(vectors: DataFrame, width: int) -> np.ndarray:
-    """The sum of ``outer(v, v) / n`` over sparse vectors given as ``positions`` and ``sums``."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width * width)
-        for batch in batches:
-            lengths = batch["positions"].value_lengths().to_numpy().astype(np.int64)
-            starts = np.cumsum(lengths) - lengths
-            positions = batch["positions"].flatten().to_numpy().astype(np.int64)
-            values = batch["sums"].flatten().to_numpy() / np.sqrt(np.repeat(batch["n"].to_numpy(), lengths))
-            for length in np.unique(lengths):
-                left, right = np.triu_indices(length)
-                alike = starts[lengths == length, None]
-                # Vectors of one length are multiplied out together, about a million products at a time.
-                for block in np.array_split(alike, 1 + alike.size * left.size // 2**20):
-                    a, b = (block + left).ravel(), (block + right).ravel()
-                    np.add.at(total, positions[a] * width + positions[b], values[a] * values[b])
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
-
-    cells = vectors.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    half = np.zeros((width, width))
-    half.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-    return half + half.T - np.diag(np.diag(half))

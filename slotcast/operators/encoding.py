@@ -21,7 +21,7 @@ INLINE_TEXT_LENGTH = 4_096
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The dictionaries of some columns, ready to encode rows.
+    """The dictionaries of some columns, with codes from 0 and without gaps, ready to encode rows.
 
     ``sizes`` counts each column's values, ``short`` holds the dictionaries that are small enough to
     inline, and ``long`` is the table of the others.
@@ -35,7 +35,7 @@ class Vocabulary:
     def of(cls, entries: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """The vocabulary that dictionary ``entries`` give the columns. One without entries knows no value."""
         entries = entries.where("category IS NOT NULL")
-        fits = f"code <= {INLINE_ENTRIES} AND length(category) <= {INLINE_TEXT_LENGTH}"
+        fits = f"code < {INLINE_ENTRIES} AND length(category) <= {INLINE_TEXT_LENGTH}"
         summary = entries.where(entries.column_name.isin(*columns)).groupBy("column_name").agg(
             F.expr("count(*) AS size"), F.expr(f"collect_list((category, code)) FILTER (WHERE {fits}) AS inline")
         )

@@ -4,6 +4,8 @@ A ``run_`` job takes its learning parameters from the caller. The ``train_`` job
 same with settings that suit a modest extract.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,7 +177,14 @@ def train_perceptron(
     return workspace.output("predictions/perceptron").write(observed, quality)
 
 
-def boost_classifier_by_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def boost_classifier_by_extract(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    trees_per_stage: int = STAGE_BOOSTING.trees,
+    max_depth: int = STAGE_BOOSTING.max_depth,
+) -> DataFrame:
     """Keep one classifier current: predict each metric extract, then go on training the same model on it.
 
     Each control row gets its chance of ten or more impressions before and after its extract's stage.
@@ -189,8 +198,9 @@ def boost_classifier_by_extract(spark: SparkSession, data_dir: str, work_dir: st
         lambda: growing_classifier(workspace / "models" / "by_extract", profiles),
         lambda: stored(counts.join(profiles, "frozen_placement_id").sortWithinPartitions("extract_name")),
     )
+    boosting = replace(STAGE_BOOSTING, trees=trees_per_stage, max_depth=max_depth)
     for name in distinct_names(examples, "extract_name"):
-        model.learn(name, examples.where(examples.extract_name == name), "label", STAGE_BOOSTING, weight="n")
+        model.learn(name, examples.where(examples.extract_name == name), "label", boosting, weight="n")
 
     staged = lines.withColumn("stage", F.array_position(literal(model.stages, "array<string>"), lines.extract_name))
     return join_profiles(staged, model.predict(profiles)).selectExpr(

@@ -62,6 +62,22 @@ def sorted_code_rows(extracts: Extracts) -> tuple[DataFrame, Vocabulary]:
     return rows, vocabulary
 
 
+def linear_profiles(extracts: Extracts) -> DataFrame:
+    """The wide profiles with their experiment and audience segment."""
+    return wide_profiles(extracts, extra=["weblab", "bullseye"]).fillna({"weblab": MISSING})
+
+
+def linear_scaler(extracts: Extracts, profiles: DataFrame) -> Scaler:
+    """The scaler of the linear numbers over all joined rows, measured on counts of their distinct values."""
+    ages = join_hours(extracts, profiles).groupBy(*INTERVALS).count()
+    of_profiles, of_ages = together(
+        extracts.spark,
+        lambda: Scaler.fit(_with_hour_counts(extracts, profiles), ["guarantee_percentage", "bullseye"], weight="lines"),
+        lambda: Scaler.fit(stored(ages), INTERVALS, weight="count"),
+    )
+    return of_profiles | of_ages
+
+
 def lookup_container_codes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, dictionary_dir: str | None = None
 ) -> DataFrame:
@@ -123,16 +139,12 @@ def onehot_by_vocabulary(
 def preprocess_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Prepare features for linear models: median-filled, standardized numbers followed by category indicators."""
     extracts = Extracts(spark, data_dir)
-    profiles = wide_profiles(extracts, extra=["weblab", "bullseye"]).fillna({"weblab": MISSING})
-    shown = _with_hour_counts(extracts, profiles)
-    ages = join_hours(extracts, profiles).groupBy(*INTERVALS).count()
-    vocabulary, profile_scaler, interval_scaler = together(
+    profiles = linear_profiles(extracts)
+    vocabulary, scaler = together(
         spark,
-        lambda: Vocabulary.fit(shown, LINEAR_CATEGORIES),
-        lambda: Scaler.fit(shown, ["guarantee_percentage", "bullseye"], weight="lines"),
-        lambda: Scaler.fit(stored(ages), INTERVALS, weight="count"),
+        lambda: Vocabulary.fit(_with_hour_counts(extracts, profiles), LINEAR_CATEGORIES),
+        lambda: linear_scaler(extracts, profiles),
     )
-    scaler = profile_scaler | interval_scaler
     with Workspace(spark, work_dir).output("encoders/linear_features").new_version() as version:
         vocabulary.save(version)
         scaler.save(version)

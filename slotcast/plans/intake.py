@@ -6,7 +6,7 @@ The readers take their lines from the ``extract_lines`` table, or from a folder
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.nulls import UNKNOWN
@@ -14,10 +14,10 @@ from slotcast.functions.times import parse_day
 from slotcast.operators.cleaning import fill_with_zero, impute
 from slotcast.session import cached
 from slotcast.sources.csv_files import csv_writer, infer_types, read_csv_text, with_types
-from slotcast.sources.extract_lines import LAYOUTS, QUARANTINE_COLUMNS, VERDICTS, Layout, judge_lines, read_folder
+from slotcast.sources.extract_lines import LAYOUTS, QUARANTINE_COLUMNS, STATUSES, Layout, check_lines, read_folder
 from slotcast.sources.growing_tables import PieceTable, UpsertTable, distinct_names
 from slotcast.sources.tables import KEYS, SCHEMAS, Extracts, with_finite_numbers
-from slotcast.sources.workspace import Workspace
+from slotcast.sources.workspace import Workspace, report
 
 MERGED_SCHEMA = (
     "frozen_placement_id bigint, metrics_day date, metric_line bigint, extract_name string, impressions bigint"
@@ -83,13 +83,13 @@ def validate_extracts(
     lines = read_folder(spark, files_dir, layout) if files_dir else Extracts(spark, data_dir).read("extract_lines")
     # Sound lines collapse into counts while bad ones keep their identity, so the text is parsed once.
     details = [F.expr(f"IF(reason IS NULL, NULL, {name}) AS {name}") for name in ("file_line", "line_text")]
-    findings = judge_lines(lines, LAYOUTS).groupBy("file_name", "layout", "verdict", "reason", *details).count()
+    findings = check_lines(lines, LAYOUTS).groupBy("file_name", "layout", "status", "reason", *details).count()
     workspace = Workspace(spark, work_dir)
     with cached(findings):
         bad = findings.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS)
         counts = findings.groupBy("file_name", "layout").agg(
             F.expr("sum(count) AS total_lines"),
-            *(F.expr(f"sum(IF(verdict = '{verdict}', count, 0)) AS {verdict}_lines") for verdict in VERDICTS),
+            *(F.expr(f"sum(IF(status = '{status}', count, 0)) AS {status}_lines") for status in STATUSES),
         )
         workspace.output("validation/quarantine").write(bad)
         return workspace.output("validation/report").write(counts)
@@ -182,16 +182,19 @@ def _load(
     else:
         lines = Extracts(spark, data_dir).read("extract_lines")
         lines = lines.where(lines.layout.isin(*layouts))
-    sorted_lines = repair(judge_lines(lines, layouts)).selectExpr(
+    sorted_lines = repair(check_lines(lines, layouts)).selectExpr(
         "file_line",
         "file_name",
         *first_layout.fields,
-        *(f"IF(verdict = 'good', NULL, {column}) AS {column}" for column in ("layout", "reason", "line_text")),
-        "CASE WHEN verdict = 'good' THEN 'table' WHEN verdict IN ('header', 'blank') THEN 'skipped'"
+        *(f"IF(status = 'good', NULL, {column}) AS {column}" for column in ("layout", "reason", "line_text")),
+        "CASE WHEN status = 'good' THEN 'table' WHEN status IN ('header', 'blank') THEN 'skipped'"
         " ELSE 'quarantine' END AS outcome",
     )
+    tally = Observation()
+    counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}_lines") for outcome in ("table", "quarantine"))
     with Workspace(spark, work_dir).output(f"intake/{name}").new_version() as version:
-        sorted_lines.write.partitionBy("outcome").parquet(version.path)
+        sorted_lines.observe(tally, *counts).write.partitionBy("outcome").parquet(version.path)
+        report(version, **tally.get)
         table = version / "outcome=table"
         table.make_folder()
     return spark.read.schema(sorted_lines.schema[: 2 + len(first_layout.fields)]).parquet(table.path)

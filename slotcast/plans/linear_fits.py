@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from slotcast.models.least_squares import LinearModel
 from slotcast.operators.cleaning import Scaler
-from slotcast.plans.features import LINEAR_CATEGORIES, LINEAR_NUMBERS
+from slotcast.plans.features import LINEAR_CATEGORIES, LINEAR_NUMBERS, linear_profiles, linear_scaler
 from slotcast.plans.hourly import (
     HOUR_ORDER,
     LANGUAGE_ORDER,
@@ -15,8 +15,8 @@ from slotcast.plans.hourly import (
     join_hours,
     measured,
     raw_profiles,
-    wide_profiles,
 )
+from slotcast.session import together
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored, write_table
 
@@ -31,10 +31,14 @@ _HAS_COUNT = "impressions IS NOT NULL"
 def train_linear_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit hourly impressions by least squares on standardized numbers and category indicators, and save the model."""
     extracts = Extracts(spark, data_dir)
-    profiles = wide_profiles(extracts, extra=["weblab", "bullseye"])
-    rows = stored(join_hours(extracts, profiles).selectExpr("impressions", *LINEAR_NUMBERS, *LINEAR_CATEGORIES))
-    scaler = Scaler.fit(rows, list(LINEAR_NUMBERS))
-    model = LinearModel.fit(rows.where(_HAS_COUNT), scaler, LINEAR_CATEGORIES, "impressions")
+    profiles = linear_profiles(extracts)
+    counted = join_hours(extracts, profiles).where(_HAS_COUNT)
+    rows, scaler = together(
+        spark,
+        lambda: stored(counted.selectExpr("impressions", *LINEAR_NUMBERS, *LINEAR_CATEGORIES)),
+        lambda: linear_scaler(extracts, profiles),
+    )
+    model = LinearModel.fit(rows, scaler, LINEAR_CATEGORIES, "impressions")
     with Workspace(spark, work_dir).output("models/linear").new_version() as version:
         model.save(version)
     return _score(model, extracts, profiles).selectExpr(*LANGUAGE_ORDER, "impressions", "prediction")

@@ -1,6 +1,5 @@
 """Reports on what the extracts and the data sets hold."""
 
-import logging
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -23,9 +22,7 @@ from slotcast.plans.hourly import interval_rows
 from slotcast.plans.training_set import CATEGORICAL_FEATURES, placement_profiles, training_rows, with_line_counts
 from slotcast.session import concurrently
 from slotcast.sources.tables import Extracts, with_finite_numbers
-from slotcast.sources.workspace import read_table, stored
-
-log = logging.getLogger(__name__)
+from slotcast.sources.workspace import Workspace, read_table, report, stored
 
 PROFILED_TABLES = (
     *("placement_metrics", "hourly_metrics", "placement_metadata", "placement_properties"),
@@ -75,13 +72,17 @@ def column_modes(spark: SparkSession, data_dir: str, *, tables: Sequence[str] =
     return _per_table(spark, tables, table_modes)
 
 
-def explore_training_set(spark: SparkSession, data_dir: str, *, table_dir: str | None = None) -> DataFrame:
+def explore_training_set(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, table_dir: str | None = None
+) -> DataFrame:
     """Report the shape, value counts, control rows and impression ranges of a training table, in one pass.
 
     ``table_dir`` is a written training table; without it, the rows are joined from the extracts.
+    The type of each column goes in a report in the workspace.
     """
     rows = with_finite_numbers(read_table(spark, table_dir)) if table_dir else training_rows(Extracts(spark, data_dir))
-    log.info("column types: %s", dict(rows.dtypes))
+    with Workspace(spark, work_dir).output("reports/training_set_columns").new_version() as version:
+        report(version, types=dict(rows.dtypes))
     in_range = " ".join(f"WHEN {test} THEN '{name}'" for name, test in IMPRESSION_RANGES.items())
     # A row counts once in each section for which it has an item or an amount.
     tallies = [

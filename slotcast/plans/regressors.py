@@ -172,6 +172,7 @@ def boost_regressor_by_chunk(
     work_dir: str | None = None,
     *,
     chunk_size: int | None = None,
+    trees_per_stage: int = Boosting.trees,
     max_depth: int = 3,
     dictionary_dir: str | None = None,
 ) -> DataFrame:
@@ -181,7 +182,7 @@ def boost_regressor_by_chunk(
     of the chunks seen so far, so that the last one does not overrule the others.
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
-    boosting = Boosting(max_depth=max_depth)
+    boosting = Boosting(trees_per_stage, max_depth)
     vocabulary, numbered = together(
         spark,
         lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),

@@ -68,5 +68,5 @@ SELECT file_line, file_name, layout, frozen_placement_id, frozen_content_id, imp
                  OR (day_text IS NOT NULL AND metrics_day IS NULL)
                  OR (hour_text IS NOT NULL AND metrics_hour IS NULL)
                  OR (guarantee_text IS NOT NULL AND guarantee_percentage IS NULL) THEN 'bad_value'
-            ELSE 'good' END AS verdict
+            ELSE 'good' END AS status
 FROM typed

@@ -1,3 +1,3 @@
 SELECT file_line, file_name, frozen_content_id, component_name, component_namespace, created_by
-FROM {judged_lines}
-WHERE layout = 'content' AND verdict = 'good'
+FROM {checked_lines}
+WHERE layout = 'content' AND status = 'good'

@@ -1,3 +1,3 @@
 SELECT file_line, file_name, frozen_placement_id, metrics_day, impressions
-FROM {judged_lines}
-WHERE layout = 'daily' AND verdict = 'good'
+FROM {checked_lines}
+WHERE layout = 'daily' AND status = 'good'

@@ -1,8 +1,8 @@
 SELECT file_name, layout, count(*) AS total_lines,
-       count(*) FILTER (verdict = 'header') AS header_lines,
-       count(*) FILTER (verdict = 'blank') AS blank_lines,
-       count(*) FILTER (verdict = 'malformed') AS malformed_lines,
-       count(*) FILTER (verdict = 'bad_value') AS bad_value_lines,
-       count(*) FILTER (verdict = 'good') AS good_lines
-FROM {judged_lines}
+       count(*) FILTER (status = 'header') AS header_lines,
+       count(*) FILTER (status = 'blank') AS blank_lines,
+       count(*) FILTER (status = 'malformed') AS malformed_lines,
+       count(*) FILTER (status = 'bad_value') AS bad_value_lines,
+       count(*) FILTER (status = 'good') AS good_lines
+FROM {checked_lines}
 GROUP BY file_name, layout

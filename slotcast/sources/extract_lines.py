@@ -1,4 +1,4 @@
-"""Delivered CSV files, judged line by line so that one bad line never costs a file."""
+"""Delivered CSV files, checked line by line so that one bad line never costs a file."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ FIELD_READERS = {
     "metrics_day": parse_day,
     "metrics_hour": parse_time,
 }
-VERDICTS = ("header", "blank", "malformed", "bad_value", "good")
+STATUSES = ("header", "blank", "malformed", "bad_value", "good")
 QUARANTINE_COLUMNS = ("file_name", "file_line", "layout", "reason", "line_text")
 
 
@@ -62,8 +62,8 @@ def read_folder(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     return numbered.select(F.expr("row_no AS file_line"), "file_name", F.lit(layout).alias("layout"), "line_text")
 
 
-def judge_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """Add the typed fields of the ``layouts``, a ``verdict``, and for a bad line the ``reason``."""
+def check_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Add the typed fields of the ``layouts``, a ``status``, and for a bad line the ``reason``."""
     names = list(dict.fromkeys(name for layout in layouts.values() for name in layout.fields))
     placed = _with_field_places(lines, layouts, names).withColumn("fields", split_record(F.col("line_text")))
     raw = placed.withColumns({f"raw_{name}": F.expr(f"get(fields, place_{name})") for name in names})
@@ -85,8 +85,8 @@ def judge_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
              WHEN {row_id} IS NULL THEN ('bad_value', 'no id')
              {unreadable}
              ELSE ('good', NULL) END"""
-    judged = typed.withColumn("finding", F.expr(finding))
-    return judged.selectExpr(*lines.columns, *names, "finding.col1 AS verdict", "finding.col2 AS reason")
+    checked = typed.withColumn("finding", F.expr(finding))
+    return checked.selectExpr(*lines.columns, *names, "finding.col1 AS status", "finding.col2 AS reason")
 
 
 def _with_field_places(lines: DataFrame, layouts: Mapping[str, Layout], names: list[str]) -> DataFrame:

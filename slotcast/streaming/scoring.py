@@ -3,6 +3,8 @@
 Given the same ``work_dir``, a job goes on where it stopped, and neither loses nor doubles a batch.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,13 @@ def stream_score_metrics(
 
 
 def stream_predict_then_learn(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    trees_per_stage: int = STAGE_BOOSTING.trees,
+    max_depth: int = STAGE_BOOSTING.max_depth,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Score each arriving batch with the current classifier, then go on training the classifier on that batch.
 
@@ -79,6 +87,7 @@ def stream_predict_then_learn(
     profiles = control_profiles(extracts, workspace)
     state = workspace / "streams" / "predict_then_learn"
     model = growing_classifier(state / "model", profiles)
+    boosting = replace(STAGE_BOOSTING, trees=trees_per_stage, max_depth=max_depth)
     log = ScoreLog(state, f"{_SCORED_SCHEMA}, probability double, model_stages int")
 
     def score_and_learn(lines: DataFrame, batch: str) -> None:
@@ -90,7 +99,7 @@ def stream_predict_then_learn(
         outcome = ["int(probability > 0.5) AS predicted", "probability", f"{len(model.stages)} AS model_stages"]
         log.append(batch, join_profiles(labelled, chances).selectExpr(*FILE_ORDER, "label", *outcome))
         counts = labelled.groupBy("frozen_placement_id", "label").agg(F.expr("count(*) AS n"))
-        model.learn(batch, profiles.join(counts, "frozen_placement_id"), "label", STAGE_BOOSTING, weight="n")
+        model.learn(batch, profiles.join(counts, "frozen_placement_id"), "label", boosting, weight="n")
 
     drain(extracts, "placement_metrics", METRIC_COLUMNS, state, score_and_learn, batches)
     return log.rows.read()

@@ -13,7 +13,7 @@ from slotcast.plans.intake import (
 )
 from slotcast.sources.extract_lines import read_folder
 from slotcast.sources.workspace import Workspace
-from tests.support import assert_same_rows, query, stated, stop_before_finishing, values, versions
+from tests.support import assert_same_rows, query, saved_report, stated, stop_before_finishing, values, versions
 
 
 @pytest.fixture
@@ -30,6 +30,7 @@ def test_bad_lines_of_a_folder_are_quarantined_with_their_reason(spark, empty_da
     (files / "b.csv").write_text("impressions\n5\n")
     table = read_headed_metrics(spark, empty_data, work_dir, files_dir=str(files))
     assert values(table.drop("file_name")) == [(2, 1, date(2024, 3, 1), 5), (8, 2, None, None)]
+    assert saved_report(work_dir, "intake/daily_metrics") == {"table_lines": 2, "quarantine_lines": 5}
     (version,) = versions(work_dir, "intake/daily_metrics")
     quarantine = spark.read.parquet(f"{version}/outcome=quarantine")
     assert values(quarantine.selectExpr("right(file_name, 5)", "file_line", "reason", "line_text")) == [
@@ -63,7 +64,7 @@ def test_the_column_order_is_a_parameter(spark, empty_data, files):
 def test_validation_quarantines_just_the_bad_lines(spark, odd_data, work_dir):
     validate_extracts(spark, odd_data, work_dir)
     quarantine = Workspace(spark, work_dir).output("validation/quarantine").read()
-    bad = query("SELECT file_name, file_line FROM {judged_lines} WHERE verdict IN ('malformed', 'bad_value')", odd_data)
+    bad = query("SELECT file_name, file_line FROM {checked_lines} WHERE status IN ('malformed', 'bad_value')", odd_data)
     assert_same_rows(quarantine.where("reason IS NOT NULL").select("file_name", "file_line"), bad)
 
 

@@ -9,7 +9,7 @@ from slotcast.operators.statistics import medians, modes
 from slotcast.plans.profiling import approx_distinct_counts, approx_impression_quantiles, explore_training_set
 from slotcast.plans.training_set import build_training_set
 from slotcast.sources.files import Location
-from tests.support import assert_same_rows, frame, query, stated, values
+from tests.support import assert_same_rows, frame, query, saved_report, stated, values
 
 
 def gappy(spark):
@@ -51,9 +51,10 @@ def test_scaler_standardizes_the_filled_column(spark, tmp_path):
 
 
 def test_a_written_training_table_can_be_explored(spark, odd_data, work_dir):
-    build_training_set(spark, odd_data, work_dir)
-    overview = explore_training_set(spark, odd_data, table_dir=f"{work_dir}/training_set")
+    table = build_training_set(spark, odd_data, work_dir)
+    overview = explore_training_set(spark, odd_data, work_dir, table_dir=f"{work_dir}/training_set")
     assert_same_rows(overview, stated("training_set_overview", odd_data))
+    assert saved_report(work_dir, "reports/training_set_columns")["types"] == dict(table.dtypes)
 
 
 on_both_data_sets = pytest.mark.parametrize("odd", [True, False])
