@@ -25,9 +25,9 @@ def mode_fills(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {row.column_name: row.mode_value for row in found if row.n}
 
 
-def fill_with_zero(rows: DataFrame) -> DataFrame:
-    """Fill every null with zero: the number in numeric columns and '0' in text."""
-    return rows.fillna(0).fillna("0")
+def fill_with_zero(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Fill the nulls of the given columns, or of all, with zero: the number in numeric columns and '0' in text."""
+    return rows.fillna(0, columns).fillna("0", columns)
 
 
 def impute(rows: DataFrame, keys: Sequence[str] = (), text_fill: str | None = None) -> DataFrame:

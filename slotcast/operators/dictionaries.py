@@ -68,6 +68,14 @@ class DictionaryStore:
             raise FileNotFoundError(f"no dictionary for column {', '.join(lacking)} in {self._pieces.location}")
         return self._pieces.read(columns)
 
+    def adopt(self, other: "DictionaryStore", column: str) -> None:
+        """Copy the dictionary of ``column`` from another store. If this store has one, it must agree with it."""
+        entries = other.load([column])
+        if self.lacking([column]):
+            self._pieces.append(column, entries)
+        elif not entries.subtract(self.load([column])).isEmpty():
+            raise ValueError(f"{self._pieces.location} gives column {column} other codes than {other._pieces.location}")
+
     def extend(self, rows: DataFrame, column: str, order: Sequence[str], first_code: int = 1) -> DataFrame:
         """The dictionary of ``column``, after the values of ``rows`` that it lacks got the next codes.
 

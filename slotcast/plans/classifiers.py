@@ -29,6 +29,7 @@ from slotcast.plans.training_set import (
     NUMERIC_FEATURES,
     PLACEMENT_CATEGORIES,
     fill_after_table,
+    first_joined_store,
     join_profiles,
     labelled_profiles,
 )
@@ -241,14 +242,15 @@ def _classify_chunks(
     split: str,
     model_dir: str | None,
 ) -> DataFrame:
-    given = load_model(extracts.spark, model_dir) if model_dir else None
+    labels = first_joined_store(workspace)
+    given = load_model(extracts.spark, model_dir, labels) if model_dir else None
     table = fill_after_table(extracts, workspace).fillna(MISSING, features.texts)
     rows = ChunkedRows.of(table, features, label, chunk_size, split, needs_count=False)
     if given:
         lines = rows.score(given)
     else:
         model, output = rows.fit(boosting), workspace.output(f"models/{name}")
-        lines, _ = together(extracts.spark, lambda: rows.score(model), lambda: save_model(model, output))
+        lines, _ = together(extracts.spark, lambda: rows.score(model), lambda: save_model(model, output, labels))
     scored = lines.selectExpr(*FILE_ORDER, "chunk_no", "role", "label", "probability", "int(prediction) AS predicted")
     whole = scored.selectExpr("*", "'full' AS population")
     report_classifier(whole, workspace.output(f"reports/{name}"), ["full"], per_chunk=True)

@@ -4,7 +4,7 @@ The readers take their lines from the ``extract_lines`` table, or from a folder
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def read_placement_extract(
 ) -> DataFrame:
     """Read header-less placement files, taking a 'missing' guarantee and every null as zero."""
     layouts = {"placement": LAYOUTS["placement"]}
-    return _load(spark, data_dir, work_dir, files_dir, layouts, "placements", repair=fill_with_zero)
+    return _load(spark, data_dir, work_dir, files_dir, layouts, "placements", zero_fill=True)
 
 
 def validate_extracts(
@@ -173,16 +173,22 @@ def _load(
     files_dir: str | None,
     layouts: Mapping[str, Layout],
     name: str,
-    repair: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    zero_fill: bool = False,
 ) -> DataFrame:
-    """Write the good lines to ``outcome=table`` and the bad ones to ``outcome=quarantine``, in one pass."""
+    """Write the good lines to ``outcome=table`` and the bad ones to ``outcome=quarantine``, in one pass.
+
+    The ``layouts`` share their fields, and the first is that of the files in ``files_dir``.
+    """
     first_name, first_layout = next(iter(layouts.items()))
     if files_dir:
         lines = read_folder(spark, files_dir, first_name)
     else:
         lines = Extracts(spark, data_dir).read("extract_lines")
         lines = lines.where(lines.layout.isin(*layouts))
-    sorted_lines = repair(check_lines(lines, layouts)).selectExpr(
+    checked = check_lines(lines, layouts)
+    if zero_fill:
+        checked = fill_with_zero(checked, first_layout.fields)
+    sorted_lines = checked.selectExpr(
         "file_line",
         "file_name",
         *first_layout.fields,

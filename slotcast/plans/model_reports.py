@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.literals import constant_rows
 from slotcast.models.boosting import BoostedTrees, Boosting
+from slotcast.operators.dictionaries import DictionaryStore
 from slotcast.operators.metrics import (
     accuracy,
     class_report,
@@ -15,7 +16,7 @@ from slotcast.operators.metrics import (
     sum_cells,
     summarize_chunks,
 )
-from slotcast.session import concurrently
+from slotcast.session import concurrently, together
 from slotcast.sources.files import Location
 from slotcast.sources.workspace import Output, report, write_table
 
@@ -27,10 +28,13 @@ def model_name(job: str, boosting: Boosting) -> str:
     return f"{job}_rate{boosting.learning_rate}_depth{boosting.max_depth}"
 
 
-def save_model(model: BoostedTrees, output: Output, **notes) -> None:
-    """Save a new version of a model. ``notes`` record how its input rows were prepared."""
+def save_model(model: BoostedTrees, output: Output, labels: DictionaryStore | None = None, **notes) -> None:
+    """Save a new version of a model, with the container ``labels`` and ``notes`` on how its rows were prepared."""
     with output.new_version() as version:
-        model.save(version)
+        steps = [lambda: model.save(version)]
+        if labels:
+            steps.append(lambda: DictionaryStore(version / "labels").adopt(labels, "container_id"))
+        together(version.spark, *steps)
         (version / "notes.json").write_json(notes)
 
 
@@ -38,9 +42,14 @@ def model_notes(version: Location) -> dict:
     return (version / "notes.json").read_json()
 
 
-def load_model(spark: SparkSession, path: str) -> BoostedTrees:
-    """The current version of the model at ``path``, or the version that it names. An absent one is an error."""
-    return BoostedTrees.load(Output(Location(spark, path)).require())
+def load_model(spark: SparkSession, path: str, labels: DictionaryStore) -> BoostedTrees:
+    """The current version of the daily model at ``path``, or the version that it names. An absent one is an error.
+
+    The store of ``labels`` takes over the model's container labels, so that rows are labelled as in its training.
+    """
+    version = Output(Location(spark, path)).require()
+    labels.adopt(DictionaryStore(version / "labels"), "container_id")
+    return BoostedTrees.load(version)
 
 
 def report_classifier(scored: DataFrame, output: Output, populations: Sequence[str], per_chunk: bool = False) -> None:

@@ -61,6 +61,11 @@ def first_seen_store(workspace: Workspace, extract: str = "placement_properties"
     return DictionaryStore(workspace / "dictionaries" / "first_seen" / extract)
 
 
+def first_joined_store(workspace: Workspace) -> DictionaryStore:
+    """The dictionary that numbers containers by their first joined row."""
+    return DictionaryStore(workspace / "dictionaries" / "first_joined")
+
+
 def container_dictionary(extracts: Extracts, workspace: Workspace | None = None) -> DataFrame:
     """Container labels in order of first property line. A workspace keeps them stable from run to run."""
     containers = extracts.read("placement_properties", "property_line", "container_id")
@@ -134,8 +139,7 @@ def fill_after_table(extracts: Extracts, workspace: Workspace) -> DataFrame:
     metrics = extracts.read("placement_metrics")
     first_lines = metrics.groupBy("frozen_placement_id").agg(F.expr("min(metric_line) AS first_line"))
     profiles = stored(placement_profiles(extracts, fills=BASIC_FILLS).join(first_lines, "frozen_placement_id"))
-    store = DictionaryStore(workspace / "dictionaries" / "first_joined")
-    dictionary = store.extend(profiles, "container_id", ["first_line", "property_line"])
+    dictionary = first_joined_store(workspace).extend(profiles, "container_id", ["first_line", "property_line"])
     rows = join_profiles(metrics, _with_container_labels(profiles, dictionary))
     return table.write(rows.selectExpr(*TRAINING_COLUMNS))
 

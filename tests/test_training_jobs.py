@@ -9,6 +9,7 @@ import pytest
 
 from slotcast.plans import classifiers, linear_fits, population_models, regressors, tuning
 from slotcast.plans.configuration import example_settings
+from slotcast.plans.dictionaries import build_first_seen_dictionaries
 from slotcast.plans.hourly import HOUR_ORDER, LANGUAGE_ORDER, build_language_interval_dataset
 from slotcast.streaming.scoring import stream_score_metrics
 from tests.support import (
@@ -150,6 +151,24 @@ def test_every_job_scores_with_the_same_full_model(spark, large_spark, odd_data,
         population_models.score_with_saved_model(spark, odd_data, work_dir, model_dir=f"{work_dir}/models/other")
 
 
+def test_a_named_model_brings_its_container_labels(spark, odd_data, tmp_path, work_dir):
+    scored = population_models.score_with_saved_model(spark, odd_data, work_dir)
+    model_dir = f"{work_dir}/models/three_populations/full"
+    lines = [row | {"property_line": -row["property_line"]} for row in read_extract(odd_data, "placement_properties")]
+    reordered = write_extracts(tmp_path / "reordered", odd_data, placement_properties=lines)
+
+    fresh, used = str(tmp_path / "fresh"), str(tmp_path / "used")
+    again = population_models.score_with_saved_model(spark, reordered, fresh, model_dir=model_dir)
+    assert_same_rows(again.withColumn("property_line", -again.property_line), scored)
+    trained, adopted, own = (
+        values(build_first_seen_dictionaries(spark, reordered, folder, columns=["container_id"]))
+        for folder in (work_dir, fresh, used)
+    )
+    assert adopted == trained != own
+    with pytest.raises(ValueError, match="other codes"):
+        population_models.score_with_saved_model(spark, reordered, used, model_dir=model_dir)
+
+
 def chunked_control_rows(split: str, label: str) -> str:
     return f"""
         SELECT metric_line, property_line, chunk_no, {split} AS role, {label} AS label
