@@ -5,7 +5,9 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from slotcast.functions.literals import quoted
 from slotcast.sources.files import Location, input_bytes, input_files
 from slotcast.sources.tables import Extracts, with_finite_numbers
 from slotcast.sources.workspace import Output
@@ -29,7 +31,7 @@ def drain(
     a stopped run left open comes again under the same name, and ``handle`` must take each name once.
 
     Only a folder of Parquet files can receive more. Any other extract is cut into such files
-    once, in the order of the columns, and replayed in that order.
+    once, and replayed in ascending ranges of the first column, which must be a number.
     """
     if batches < 1:
         raise ValueError(f"the number of batches must be positive, not {batches}")
@@ -56,10 +58,15 @@ def drain(
 
 def _cut_into_files(rows: DataFrame, batches: int, copy: Output) -> None:
     size, cores = input_bytes(rows) // batches, rows.sparkSession.sparkContext.defaultParallelism
-    files = batches * max(1, min(cores, size // _LEAST_FILE_BYTES), size // _FILE_BYTES)
+    per_batch = max(1, min(cores, size // _LEAST_FILE_BYTES), size // _FILE_BYTES)
+    # Range partitioning would draw other bounds on every run; quantiles give the same batches again.
+    order, shares = quoted(rows.columns[0]), ", ".join(f"{(step + 1) / batches}D" for step in range(batches))
+    (ends,) = rows.selectExpr(f"percentile_approx({order}, array({shares}), 1000)").first()
+    batch = " + ".join(["0", *(f"int({order} > {end})" for end in ends or [])])
+    partition = F.expr(f"int(({batch}) * {per_batch} + pmod(xxhash64({quoted(*rows.columns)}), {per_batch}))")
     with copy.new_version() as version:
-        rows.repartitionByRange(files, *rows.columns).write.parquet(version.path)
-        # A file stream takes files by modification time; in name order they hold ascending ranges.
+        rows.repartitionById(batches * per_batch, partition).write.parquet(version.path)
+        # A file stream takes files by modification time; in name order they hold one batch after another.
         written, now = version.children(), time.time()
         for place, file in enumerate(written):
             file.set_modified(now - len(written) + place)

@@ -1,9 +1,12 @@
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace
+from slotcast.streaming.arrivals import drain
 from slotcast.streaming.monitoring import running_confusion, stream_chunk_metrics, stream_prediction_range
 from slotcast.streaming.scoring import stream_predict_then_learn
 from slotcast.streaming.tables import stream_container_dictionary, stream_daily_totals, stream_training_set
@@ -48,6 +51,24 @@ def test_a_restart_neither_loses_nor_doubles_a_batch(spark, odd_data, work_dir,
     assert_same_rows(job(spark, odd_data, work_dir), stated(statement, odd_data))
 
 
+def test_a_single_file_is_replayed_in_the_same_ascending_batches(spark, large_spark, data_dir, work_dir):
+    def replay(session, name: str) -> list[tuple]:
+        seen = []
+
+        def note(lines, _batch: str) -> None:
+            seen.append(lines.selectExpr("min(metric_line)", "max(metric_line)", "count(*)").first())
+
+        state = Workspace(session, work_dir) / name
+        drain(Extracts(session, data_dir), "placement_metrics", ("metric_line",), state, note, batches=4)
+        return seen
+
+    batches = replay(spark, "first")
+    assert batches == replay(large_spark, "second")
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(batches))
+    lines = len(read_extract(data_dir, "placement_metrics"))
+    assert [size for _, _, size in batches] == pytest.approx([lines / 4] * 4, rel=0.02)
+
+
 def test_late_files_correct_their_days(spark, odd_data, tmp_path, work_dir):
     lines = read_extract(odd_data, "hourly_metrics")
     for delivery in range(2):
