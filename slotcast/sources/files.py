@@ -27,6 +27,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def url(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -58,9 +63,12 @@ class Location:
         """Set the modification time, in seconds since the epoch. Object stores ignore it."""
         self._file_system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
 
-    def write_json(self, value: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._file_system.create(self._hadoop_path)) as stream:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
+
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value, indent=2).encode())
 
     def read_json(self) -> Any:
         if not self.exists():

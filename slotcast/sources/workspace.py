@@ -48,13 +48,17 @@ def write_table(rows: DataFrame, location: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A path in the shared folder that nothing has used yet."""
+    return Location(spark, shared_folder(spark)) / "slotcast-scratch" / unique_stamp()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a new scratch table in the shared folder that lasts as long as the application.
 
     That cuts their lineage in a way that survives lost executors, and tells Spark their size.
     """
-    spark = rows.sparkSession
-    scratch = Location(spark, shared_folder(spark)) / "slotcast-scratch" / unique_stamp()
+    scratch = scratch_folder(rows.sparkSession)
     table = write_table(rows, scratch)
     scratch.remove_on_exit()
     return table
