@@ -1,0 +1,55 @@
+"""Add up one long vector per task, so that only the sum is collected."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from slotcast.llm.batches import Batches
+
+VECTOR_SCHEMA = "stripe long, task long, values binary"
+FAN_IN = 256
+_STRIPE = 2**12
+
+
+def as_stripes(vector: np.ndarray) -> pa.RecordBatch:
+    """This task's float32 vector as rows of ``VECTOR_SCHEMA``. Stripes that hold only zeros are left out."""
+    stripes = enumerate(np.split(vector, range(_STRIPE, len(vector), _STRIPE)))
+    task = TaskContext.get().partitionId()
+    return _rows([(number, task, values) for number, values in stripes if values.any()])
+
+
+def sum_vectors(stripes: DataFrame, length: int, fan_in: int = FAN_IN) -> np.ndarray:
+    """The sum of the vectors of all tasks, made in a tree whose nodes add ``fan_in`` stripes each."""
+    tasks = stripes.rdd.getNumPartitions()
+    while tasks > 1:
+        merged = stripes.selectExpr("stripe", f"task DIV {fan_in} AS task", "values").repartition("stripe", "task")
+        stripes = merged.sortWithinPartitions("stripe", "task").mapInArrow(_add_runs, VECTOR_SCHEMA)
+        tasks = -(-tasks // fan_in)
+    total = np.zeros(length, np.float32)
+    for row in stripes.toArrow().to_pylist():
+        total[row["stripe"] * _STRIPE :][:_STRIPE] = np.frombuffer(row["values"], np.float32)
+    return total
+
+
+def _rows(stripes: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "stripe": pa.array([number for number, _, _ in stripes], pa.int64()),
+            "task": pa.array([task for _, task, _ in stripes], pa.int64()),
+            "values": pa.array([values.astype(np.float32).tobytes() for _, _, values in stripes], pa.binary()),
+        }
+    )
+
+
+def _add_runs(batches: Batches) -> Batches:
+    sums: list[tuple[int, int, np.ndarray]] = []
+    for batch in batches:
+        for number, task, packed in zip(*batch.to_pydict().values()):
+            values = np.frombuffer(packed, np.float32)
+            if not sums or sums[-1][:2] != (number, task):
+                sums.append((number, task, np.zeros(len(values))))
+            sums[-1][2][:] += values
+        yield _rows(sums[:-1])
+        sums = sums[-1:]
+    yield _rows(sums)
