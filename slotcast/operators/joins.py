@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,27 +24,33 @@ _LEAST_TASK_BYTES = 256 * 2**10
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` whose keys may be very uneven.
 
     A lookup of a checked, small size is broadcast and ``rows`` are not shuffled. Otherwise the
     rows of the busiest keys are salted over many tasks, and only their partners are copied.
     The salt is a hash of ``spread_by``, or of the whole row, so a retried task repeats it.
+    If ``rows`` come from another join, ``keys_from`` names the table in which to look for busy keys instead.
 
     The lookup's size is taken from its input, so one that multiplies rows must be stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how in ("right", "full"):
         # Neither a broadcast nor a salted copy can tell that it matched nothing anywhere.
-        matched = spread_join(rows, lookup, keys, "inner" if how == "right" else "left", spread_by)
+        matched = spread_join(rows, lookup, keys, "inner" if how == "right" else "left", spread_by, keys_from)
         unused = lookup.join(rows.select(*keys).distinct(), keys, "left_anti")
         return matched.unionByName(unused, allowMissingColumns=True)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
         return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how, [spread_by] if spread_by else rows.columns)
+    return _salted_join(rows, lookup, keys, how, [spread_by] if spread_by else rows.columns, keys_from or rows)
 
 
 def across_cores(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -84,13 +92,16 @@ def merge(
     return joined.withColumns({key: joined[key][0] for key in keys})
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: list[str]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: list[str], keys_from: DataFrame
+) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     salts = min(4 * partitions, _MAX_SALTS)
     # Equal keys hash alike only in the same type, so both sides use the type of the rows.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    busy = _busiest(rows, key_hash, min(2 * partitions, _MAX_BUSY_KEYS), salts)
+    hashes = keys_from.selectExpr(f"{key_hash} AS key")
+    busy = _busiest(_Keys(hashes, hashes.semanticHash(), input_bytes(hashes)), partitions, salts)
     if not busy:
         return rows.join(lookup, keys, how)
     key_salts = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in busy)}), {salts}L, 1L)"
@@ -102,8 +113,18 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _busiest(rows: DataFrame, key_hash: str, at_most: int, salts: int) -> list[int]:
+@dataclass(frozen=True)
+class _Keys:
+    """The key hashes of a table. The same plan over input of the same size counts as the same."""
+
+    hashes: DataFrame = field(compare=False)
+    plan: int
+    size: int
+
+
+@lru_cache(maxsize=64)
+def _busiest(keys: _Keys, partitions: int, salts: int) -> tuple[int, ...]:
     """Hashes of the most frequent keys. They steer the salting only; the join's result never depends on them."""
-    share = min(1.0, max(_LEAST_PROBE_SHARE, salts * _PROBE_BYTES / max(input_bytes(rows), 1)))
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(share, seed=0).groupBy("key").count()
-    return [row.key for row in counts.where(f"count >= {salts}").orderBy(F.desc("count")).take(at_most)]
+    share = min(1.0, max(_LEAST_PROBE_SHARE, salts * _PROBE_BYTES / max(keys.size, 1)))
+    counts = keys.hashes.sample(share, seed=0).groupBy("key").count().where(f"count >= {salts}")
+    return tuple(row.key for row in counts.orderBy(F.desc("count")).take(min(2 * partitions, _MAX_BUSY_KEYS)))
