@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from slotcast.functions.nulls import UNKNOWN
 from slotcast.functions.times import parse_day
 from slotcast.operators.cleaning import fill_with_zero, impute
-from slotcast.session import cached
+from slotcast.session import cached, together
 from slotcast.sources.csv_files import csv_writer, infer_types, read_csv_text, with_types
 from slotcast.sources.extract_lines import LAYOUTS, QUARANTINE_COLUMNS, STATUSES, Layout, check_lines, read_folder
 from slotcast.sources.growing_tables import PieceTable, UpsertTable, distinct_names
 from slotcast.sources.tables import KEYS, SCHEMAS, Extracts, with_finite_numbers
-from slotcast.sources.workspace import Workspace, report
+from slotcast.sources.workspace import Workspace, report, scratch_folder, scratch_scope
 
 MERGED_SCHEMA = (
     "frozen_placement_id bigint, metrics_day date, metric_line bigint, extract_name string, impressions bigint"
@@ -133,14 +133,19 @@ def merged_table(workspace: Workspace) -> UpsertTable:
     return UpsertTable(workspace / "merged_metrics", MERGED_SCHEMA, _WEEK, _latest_lines)
 
 
+def undated_lines(workspace: Workspace) -> PieceTable:
+    """The quarantine of :func:`merge_metric_extracts`, with a piece per extract."""
+    return PieceTable(workspace / "merged_metrics_quarantine", SCHEMAS["placement_metrics"])
+
+
 def merge_metric_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge overlapping metric extracts, one after another, into the latest line per placement and day.
 
     Lines without a readable day go to a quarantine table. Extracts that are already merged are skipped.
+    The metrics are read three times, however many extracts they hold.
     """
     workspace = Workspace(spark, work_dir)
-    table = merged_table(workspace)
-    quarantine = PieceTable(workspace / "merged_metrics_quarantine", SCHEMAS["placement_metrics"])
+    table, quarantine = merged_table(workspace), undated_lines(workspace)
     lines = Extracts(spark, data_dir).read("placement_metrics")
     day = parse_day(F.col("metrics_day"))
 
@@ -148,11 +153,18 @@ def merge_metric_extracts(spark: SparkSession, data_dir: str, work_dir: str | No
     days = lines.select("extract_name", "metrics_day").distinct().withColumn("metrics_day", day)
     for extract, week in distinct_names(days, f"(extract_name, coalesce({_WEEK}, 0))"):
         weeks[extract].append(week)
-    quarantine.append_each(lines.where(day.isNull()), "extract_name", weeks)
+    pending = [extract for extract in weeks if not table.has(extract)]
     latest = lines.groupBy("extract_name", "frozen_placement_id", "metrics_day").agg(*_last_values("impressions"))
-    for extract, touched in weeks.items():
-        changes = latest.where(latest.extract_name == extract).withColumn("metrics_day", day)
-        table.upsert(extract, changes.where("metrics_day IS NOT NULL"), touched)
+    dated = latest.withColumn("metrics_day", day).dropna(subset="metrics_day")
+    with scratch_scope():
+        changes = PieceTable(scratch_folder(spark), MERGED_SCHEMA)
+        together(
+            spark,
+            lambda: quarantine.append_each(lines.where(day.isNull()), "extract_name", weeks),
+            lambda: changes.append_each(dated, "extract_name", pending),
+        )
+        for extract in pending:
+            table.upsert(extract, changes.read([extract]), weeks[extract])
     return table.read()
 
 

@@ -48,9 +48,9 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def move_to(self, target: "Location") -> None:
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {self} to {target}")
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+        self._file_system.delete(self._hadoop_path, True)
 
     def remove_on_exit(self) -> None:
         """Have this path removed when the application ends."""
@@ -59,10 +59,6 @@ class Location:
     def touch(self) -> None:
         self._file_system.create(self._hadoop_path).close()
 
-    def set_modified(self, seconds: float) -> None:
-        """Set the modification time, in seconds since the epoch. Object stores ignore it."""
-        self._file_system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
-
     def write_bytes(self, content: bytes) -> None:
         with closing(self._file_system.create(self._hadoop_path)) as stream:
             stream.write(content)
@@ -110,3 +106,11 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame, shared_by: int = 1) -> bool:
     """Whether all input of ``rows``, or each task's share of it, is within the session's broadcast threshold."""
     return input_bytes(rows) <= shared_by * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only select from one table, so that reading them again costs no more than reading a copy."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()

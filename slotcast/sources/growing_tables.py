@@ -27,6 +27,8 @@ def distinct_names(rows: DataFrame, expression: str) -> list:
 class PieceTable:
     """A Parquet table that grows by named pieces. Appending a piece that it already has does nothing."""
 
+    _ELSEWHERE = "_rows.json"
+
     def __init__(self, location: Location, schema: StructType | str):
         self.location = location
         self.schema = schema
@@ -46,21 +48,21 @@ class PieceTable:
     def append_each(self, rows: DataFrame, column: str, names: Iterable[str]) -> None:
         """Append one piece per name, holding the rows that have this name in ``column``.
 
-        One pass computes all absent pieces; they then join the table one at a time.
+        One pass computes all absent pieces; they then join the table one at a time. Each only notes
+        where its rows lie, because moving files means copying them on an object store.
         """
         absent = [name for name in dict.fromkeys(names) if not self.has(name)]
         if not absent:
             return
-        staging = self.location / f"_staging-{unique_stamp()}"
+        shared = self.location / f"rows-{unique_stamp()}"
         place = F.array_position(literal(absent, "array<string>"), rows[column])
         wanted = rows.where(rows[column].isin(absent)).withColumn("piece", place)
-        self._writer(wanted).partitionBy("piece").save(staging.path)
+        self._writer(wanted).partitionBy("piece").save(shared.path)
+        written = {child.name for child in shared.children()}
         for number, name in enumerate(absent, start=1):
-            staged, piece = staging / f"piece={number}", self._piece(name)
-            with piece.new_version() as version:
-                if staged.exists():
-                    piece.location.make_folder()
-                    staged.move_to(version)
+            with self._piece(name).new_version() as version:
+                if f"piece={number}" in written:
+                    (version / self._ELSEWHERE).write_json(f"{shared.name}/piece={number}")
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named pieces, or of all finished ones."""
@@ -68,7 +70,11 @@ class PieceTable:
             pieces = [Output(child) for child in self.location.children() if child.name.startswith("piece-")]
         else:
             pieces = [self._piece(name) for name in dict.fromkeys(names)]
-        return self._read([version.path for piece in pieces if (version := piece.current())])
+        return self._read([self._folder(version).path for piece in pieces if (version := piece.current())])
+
+    def _folder(self, version: Location) -> Location:
+        note = version / self._ELSEWHERE
+        return self.location / note.read_json() if note.exists() else version
 
     def _piece(self, name: str) -> Output:
         readable = re.sub(r"[^A-Za-z0-9]", "_", name)[:48]

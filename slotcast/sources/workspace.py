@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any
 
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 FINISHED = "_FINISHED"
 REPORT = "_report.json"
 _VERSION = re.compile(r"v(\d{8})-")
+_SCOPED_SCRATCH: ContextVar[list[Location]] = ContextVar("scoped_scratch")
 
 
 def is_finished(version: Location) -> bool:
@@ -49,19 +51,33 @@ def write_table(rows: DataFrame, location: Location) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A path in the shared folder that nothing has used yet."""
-    return Location(spark, shared_folder(spark)) / "slotcast-scratch" / unique_stamp()
+    """A new folder in the shared one. It lasts as long as the application, or the enclosing :func:`scratch_scope`."""
+    folder = Location(spark, shared_folder(spark)) / "slotcast-scratch" / unique_stamp()
+    folder.make_folder()
+    folder.remove_on_exit()
+    _SCOPED_SCRATCH.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends, so that a loop doesn't pile them up."""
+    made: list[Location] = []
+    outer = _SCOPED_SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_SCRATCH.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new scratch table in the shared folder that lasts as long as the application.
+    """Compute ``rows`` once, into a table in a new scratch folder.
 
     That cuts their lineage in a way that survives lost executors, and tells Spark their size.
     """
-    scratch = scratch_folder(rows.sparkSession)
-    table = write_table(rows, scratch)
-    scratch.remove_on_exit()
-    return table
+    return write_table(rows, scratch_folder(rows.sparkSession) / "table")
 
 
 def report(version: Location, **figures: Any) -> None:
@@ -107,13 +123,13 @@ class Output:
     def read(self) -> DataFrame:
         return self.location.spark.read.parquet(self.require().path)
 
-    def write(self, rows: DataFrame, *observations: Observation) -> DataFrame:
-        """Store ``rows`` as the new version, and report their shape and what the ``observations`` saw."""
+    def write(self, rows: DataFrame, *observations: Observation, **figures: Any) -> DataFrame:
+        """Store ``rows`` as the new version. Report their shape, ``figures``, and what the ``observations`` saw."""
         size = Observation()
         with self.new_version() as version:
             written = write_table(rows.observe(size, F.expr("count(*) AS rows")), version)
             seen = {name: value for observation in (*observations, size) for name, value in observation.get.items()}
-            report(version, **seen, columns=len(rows.columns))
+            report(version, **figures, **seen, columns=len(rows.columns))
         return written
 
     def versions(self) -> list[Location]:

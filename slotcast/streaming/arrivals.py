@@ -1,18 +1,21 @@
 """Reading an extract as a stream of batches."""
 
 import math
-import time
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
-from slotcast.sources.files import Location, input_bytes, input_files
+from slotcast.sources.files import Location, input_bytes
 from slotcast.sources.tables import Extracts, with_finite_numbers
-from slotcast.sources.workspace import Output
+from slotcast.sources.workspace import REPORT, Output, report, scratch_scope
 
 DEFAULT_BATCHES = 3
+# The session setting for the most input that one batch takes, and its default.
+BATCH_BYTES_SETTING = "spark.slotcast.maxBatchBytes"
+MAX_BATCH_BYTES = 32 * 2**30
 _LEAST_FILE_BYTES = 256 * 2**10
 _FILE_BYTES = 128 * 2**20
 
@@ -29,44 +32,48 @@ def drain(
 
     ``state`` remembers which files were seen, so a later call handles only new ones. A batch that
     a stopped run left open comes again under the same name, and ``handle`` must take each name once.
+    The scratch tables that it stores are removed after each batch.
 
-    Only a folder of Parquet files can receive more. Any other extract is cut into such files
-    once, and replayed in ascending ranges of the first column, which must be a number.
+    A batch takes at most its share of the extract's bytes and at most ``spark.slotcast.maxBatchBytes``,
+    but at least one file. Only a folder of Parquet files can receive more. Any other extract is cut
+    into such files once, and replayed in ascending ranges of the first column, which must be a number.
     """
     if batches < 1:
         raise ValueError(f"the number of batches must be positive, not {batches}")
-    rows, source = extracts.read(name, *columns), extracts.locate(name)
+    spark, rows, source = extracts.spark, extracts.read(name, *columns), extracts.locate(name)
+    size = input_bytes(rows)
+    batches = max(batches, math.ceil(size / int(spark.conf.get(BATCH_BYTES_SETTING, str(MAX_BATCH_BYTES)))))
+    # By default a file is skipped if it is a week older than the newest one, but late files count too.
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
     if source.name.endswith(".csv") or not source.is_folder():
         copy = Output(state / "arrivals")
         if not copy.current():
             _cut_into_files(rows, batches, copy)
         source = copy.require()
+        files = (source / REPORT).read_json()["files_per_batch"]
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max(1, math.ceil(size / batches)))
 
-    spark = extracts.spark
-    files = len(input_files(spark.read.schema(rows.schema).parquet(source.path)))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
-    # By default a file is skipped if it is a week older than the newest one, but late files count too.
-    stream = reader.option("maxFileAge", "36500d").parquet(source.path).select(*columns)
-    running = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(with_finite_numbers(batch), f"batch {number}"))
-        .option("checkpointLocation", (state / "checkpoint").path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    running.awaitTermination()
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(with_finite_numbers(batch), f"batch {number}")
+
+    writer = reader.parquet(source.path).select(*columns).writeStream.foreachBatch(handle_batch)
+    writer.trigger(availableNow=True).start(checkpointLocation=(state / "checkpoint").path).awaitTermination()
 
 
 def _cut_into_files(rows: DataFrame, batches: int, copy: Output) -> None:
+    """Write the batches one after another, since a file stream takes files in the order of their age."""
     size, cores = input_bytes(rows) // batches, rows.sparkSession.sparkContext.defaultParallelism
-    per_batch = max(1, min(cores, size // _LEAST_FILE_BYTES), size // _FILE_BYTES)
+    files = max(1, min(cores, size // _LEAST_FILE_BYTES), size // _FILE_BYTES)
     # Range partitioning would draw other bounds on every run; quantiles give the same batches again.
     order, shares = quoted(rows.columns[0]), ", ".join(f"{(step + 1) / batches}D" for step in range(batches))
     (ends,) = rows.selectExpr(f"percentile_approx({order}, array({shares}), 1000)").first()
-    batch = " + ".join(["0", *(f"int({order} > {end})" for end in ends or [])])
-    partition = F.expr(f"int(({batch}) * {per_batch} + pmod(xxhash64({quoted(*rows.columns)}), {per_batch}))")
+    reached = ["false", *(f"coalesce({order} <= {end}, true)" for end in (ends or [])[:-1]), "true"]
+    file = F.expr(f"int(pmod(xxhash64({quoted(*rows.columns)}), {files}))")
     with copy.new_version() as version:
-        rows.repartitionById(batches * per_batch, partition).write.parquet(version.path)
-        # A file stream takes files by modification time; in name order they hold one batch after another.
-        written, now = version.children(), time.time()
-        for place, file in enumerate(written):
-            file.set_modified(now - len(written) + place)
+        for number, (earlier, so_far) in enumerate(pairwise(reached)):
+            batch = rows.where(f"{so_far} AND NOT {earlier}")
+            batch.repartitionById(files, file).write.parquet((version / f"batch-{number:06d}").path)
+        report(version, batches=len(reached) - 1, files_per_batch=files)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.operators.metrics import accuracy, count_cells, full_matrix, prediction_ranges, sum_cells
 from slotcast.operators.ordering import running_totals, serial_buckets
 from slotcast.plans.evaluation import CHUNK, CHUNK_ACCURACY_SCHEMA, RUN
-from slotcast.session import together
+from slotcast.session import cached, together
 from slotcast.sources.growing_tables import UpsertTable, distinct_names
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace
@@ -21,6 +21,9 @@ RANGE_SCHEMA = (
 )
 # Tables are partitioned by run, so that the rows of finished runs are seldom rewritten.
 RUN_PARTITION = "pmod(xxhash64(run_name), 1024)"
+# A run's chunks grow without end, so they are partitioned by range as well.
+CHUNKS_PER_PARTITION = 2**16
+CHUNK_PARTITION = f"chunk_no div {CHUNKS_PER_PARTITION} * 1024 + {RUN_PARTITION}"
 _CHUNK_METRICS = "streams/chunk_metrics"
 _LOG_COLUMNS = ("chunk_no", "run_name", "learning_type", "actual", "prediction")
 
@@ -34,17 +37,17 @@ def stream_chunk_metrics(
     """
     workspace = Workspace(spark, work_dir)
     state = workspace / _CHUNK_METRICS
-    chunks = UpsertTable(state / "chunks", CHUNK_ACCURACY_SCHEMA, RUN_PARTITION, _add_up_chunks)
+    chunks = UpsertTable(state / "chunks", CHUNK_ACCURACY_SCHEMA, CHUNK_PARTITION, _add_up_chunks)
     confusion = _confusion_cells(workspace)
 
     def add(logged: DataFrame, batch: str) -> None:
-        scored = logged.where("learning_type = 'classification'")
-        cells, touched = count_cells(scored, CHUNK), distinct_names(scored, RUN_PARTITION)
-        together(
-            spark,
-            lambda: chunks.upsert(batch, accuracy(cells, CHUNK), touched),
-            lambda: confusion.upsert(batch, cells, touched),
-        )
+        with cached(count_cells(logged.where("learning_type = 'classification'"), CHUNK)) as cells:
+            touched = distinct_names(cells, f"({CHUNK_PARTITION}, {RUN_PARTITION})")
+            together(
+                spark,
+                lambda: chunks.upsert(batch, accuracy(cells, CHUNK), {part for part, _ in touched}),
+                lambda: confusion.upsert(batch, cells, {part for _, part in touched}),
+            )
 
     drain(Extracts(spark, data_dir), "prediction_log", _LOG_COLUMNS, state, add, batches)
     saved = chunks.read()

@@ -9,6 +9,7 @@ from slotcast.plans.intake import (
     merged_table,
     read_headed_metrics,
     read_positional_metrics,
+    undated_lines,
     validate_extracts,
 )
 from slotcast.sources.extract_lines import read_folder
@@ -87,6 +88,6 @@ def test_a_stopped_merge_stays_readable_and_goes_on(spark, odd_data, work_dir):
     for _ in range(2):
         assert_same_rows(merge_metric_extracts(spark, odd_data, work_dir), stated("latest_metrics", odd_data))
     assert len(versions(work_dir, "merged_metrics")) == 4
-    quarantine = spark.read.parquet(*map(str, versions(work_dir, "merged_metrics_quarantine/*")))
+    quarantine = undated_lines(Workspace(spark, work_dir)).read()
     undated = query("FROM placement_metrics ANTI JOIN {readable_days} ON text = metrics_day", odd_data)
     assert_same_rows(quarantine, undated)
