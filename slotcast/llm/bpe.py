@@ -73,7 +73,6 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str | None = None, words: i
     folder = scratch_folder(spark)
     file = folder / f"lexicon-{folder.name}.arrow"
     file.write_bytes(codec.with_lexicon(frequent.toArrow()["word"].combine_chunks()).to_bytes())
-    folder.remove_on_exit()
     spark.sparkContext.addFile(file.url)
     return Lexicon(file.name)
 

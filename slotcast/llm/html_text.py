@@ -7,8 +7,9 @@ Repetition alone errs in two ways, so the markup gets the last word. Reader comm
 adverts are unique but no article; and a quotation or reprint within the article belongs to it,
 unless nearly every page of the host has it.
 
-A large host is dealt into shards by a hash of the page id, each with a suffix array of its own. So a
-task holds a few megabytes whatever the host's size, and still enough pages to show the template.
+A task holds one *shard* of a few megabytes: several small hosts, or a part of a large one. What is
+frequent in a host is frequent in one of its parts, so their suffix arrays nominate the substrings,
+and those are then counted in all parts. The result doesn't depend on how a host was cut.
 """
 
 from collections import Counter
@@ -17,22 +18,28 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import Batches, as_lists, bounds_of, owners, pieces, run_bounds, whole_groups
+from slotcast.llm.batches import Batches, as_lists, bounds_of, owners, pieces, ranges
 from slotcast.llm.corpus import whole_text
 from slotcast.llm.html_blocks import FURNITURE, PLAIN, Block, page_blocks
-from slotcast.llm.suffix_array import page_spread
+from slotcast.llm.suffix_array import distinct_pages, pages_sharing, widest_cover
 from slotcast.llm.url_filter import url_host
-from slotcast.llm.words import GOLDEN, split_words
+from slotcast.llm.words import shingles, split_words
 from slotcast.operators.joins import spread_join
 from slotcast.sources.workspace import stored
 
-_BLOCK_SCHEMA = "struct<text: string, markup: string, region: byte, container: int, mostly_links: boolean>"
 _BLOCK_TYPE = pa.struct(zip(Block._fields, (pa.string(), pa.string(), pa.int8(), pa.int32(), pa.bool_())))
+_PARSED_SCHEMA = (
+    "page_id long, url string, site long, site_pages long, shard long, "
+    "blocks array<struct<text: string, markup: string, region: byte, container: int, mostly_links: boolean>>"
+)
+_COUNT_SCHEMA = "site long, substring long, pages long"
+_TEXT_SCHEMA = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long, n_kept_blocks long"
 # What a page costs beyond its html, so that a shard of empty pages is bounded too.
 _PAGE_BYTES = 256
 
@@ -42,18 +49,22 @@ class Boilerplate:
     """What repetition marks as boilerplate.
 
     A block is *repeated* if substrings of ``min_tokens`` tags and words, each found on another page and
-    on ``repeated_share`` of the shard's pages, make up ``cover`` of its words. It is part of the
+    on ``repeated_share`` of the host's pages, make up ``cover`` of its words. It is part of the
     *template*, and goes even from the article, if that holds for ``template_share`` of the pages. Where the
     markup names the article, it takes ``template_pages`` pages to overrule it.
     """
 
     min_tokens: int = 8
     cover: float = 0.6
-    repeated_share: float = 0.01
+    repeated_share: float = 0.02
     template_share: float = 0.9
     template_pages: int = 10
     shard_bytes: int = 2**22
 
+    def __post_init__(self):
+        if self.min_tokens < 1 or not 0 < self.repeated_share <= self.template_share:
+            raise ValueError("a substring needs a token, and the template a share no less than the repeated one")
+
 
 def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_blocks``, ``n_repeated_blocks`` and ``n_kept_blocks`` for every row.
@@ -63,64 +74,162 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     keep their article. Other columns are ignored; no rows give no rows.
     """
     url = F.col("url").cast("string")
-    pages = pages.select(F.col("page_id").cast("long"), url, url_host(url).alias("host"), whole_text("html"))
-    size = F.least(F.octet_length("html") + _PAGE_BYTES, F.lit(boilerplate.shard_bytes))
-    hosts = pages.groupBy("host").agg(F.ceil(F.sum(size) / boilerplate.shard_bytes).alias("shards"))
-    pages = spread_join(pages, stored(hosts.where("shards > 1")), "host", "left", "page_id")
-    number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    pages = pages.select("page_id", "url", F.xxhash64("host", number).alias("shard"), "html")
-    parsed = pages.mapInArrow(_parse, f"page_id long, url string, shard long, size long, blocks array<{_BLOCK_SCHEMA}>")
-    schema = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long, n_kept_blocks long"
-    return parsed.repartition("shard").sortWithinPartitions("shard").mapInArrow(partial(_extract, boilerplate), schema)
+    site = F.xxhash64(url_host(url)).alias("site")
+    pages = pages.select(F.col("page_id").cast("long"), url, site, whole_text("html"))
+    dealt, large_sites = _deal(pages, boilerplate.shard_bytes)
+    # All three passes read the same shuffle.
+    shards = dealt.mapInArrow(_parse, _PARSED_SCHEMA).repartition("shard").groupBy("shard")
+
+    def nominate(shard: pa.Table) -> pa.Table:
+        return _nominate(boilerplate, shard)
+
+    def recount(shard: pa.Table, lists: pa.Table) -> pa.Table:
+        return _recount(boilerplate, shard, lists)
+
+    def extract(shard: pa.Table, lists: pa.Table) -> pa.Table:
+        return _extract(boilerplate, shard, lists)
+
+    frequent = partial(_frequent, large_sites, boilerplate.repeated_share)
+    nominated = frequent(shards.applyInArrow(nominate, _COUNT_SCHEMA), uncounted_share=_half_share(boilerplate))
+    counted = frequent(shards.cogroup(nominated).applyInArrow(recount, _COUNT_SCHEMA), uncounted_share=0)
+    return shards.cogroup(counted).applyInArrow(extract, _TEXT_SCHEMA)
+
+
+def _frequent(large_sites: DataFrame, share: float, counts: DataFrame, uncounted_share: float) -> GroupedData:
+    """For each shard of a large host, a list of the substrings that are on ``share`` of its pages, or may be."""
+    totals = counts.groupBy("site", "substring").agg(F.sum("pages").alias("pages")).join(large_sites, "site")
+    at_most = F.col("pages") + F.floor(uncounted_share * F.col("site_pages"))
+    kept = totals.where(at_most >= F.greatest(F.lit(2), share * F.col("site_pages")))
+    # However large the host, a list has at most the tokens of its mean page divided by half the share.
+    lists = kept.groupBy("site", "parts").agg(F.collect_list(F.struct("substring", "pages")).alias("found"))
+    each_part = lists.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+    return each_part.selectExpr("xxhash64(site, part) AS shard", "found").groupBy("shard")
+
+
+def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The pages with their ``shard``, and the hosts that fill several. Only their pages have ``site_pages``."""
+    load = F.least((F.octet_length("html") + _PAGE_BYTES) / shard_bytes, F.lit(1.0))
+    sites = stored(pages.groupBy("site").agg(F.sum(load).alias("load"), F.count("*").alias("site_pages")))
+    large = stored(sites.where("load > 1").selectExpr("site", "site_pages", "ceil(load) AS parts"))
+    shared_shards = sites.where("load <= 1").selectExpr("coalesce(ceil(sum(load)), 1)").first()[0]
+    part = "pmod(xxhash64(page_id, url), parts)"
+    shard = f"IF(parts IS NULL, pmod(site, {shared_shards}), xxhash64(site, {part})) AS shard"
+    joined = spread_join(pages, large, "site", "left", "page_id")
+    return joined.selectExpr("page_id", "url", "site", "site_pages", shard, "html"), large
+
+
+def _half_share(boilerplate: Boilerplate) -> float:
+    """A part nominates from this share of its pages, so fewer than this share of the host's go uncounted."""
+    return boilerplate.repeated_share / 2
 
 
 def _parse(batches: Batches) -> Batches:
     for batch in pieces(batches, "html"):
         blocks = pa.array([page_blocks(page) for page in batch["html"].to_pylist()], pa.list_(_BLOCK_TYPE))
-        sizes = pc.binary_length(batch["html"]).cast(pa.int64())
-        yield batch.drop_columns("html").append_column("size", sizes).append_column("blocks", blocks)
-
-
-def _extract(boilerplate: Boilerplate, batches: Batches) -> Batches:
-    for pages in whole_groups(batches, "shard", lambda rows: rows["size"].to_numpy() + _PAGE_BYTES, 2**19):
-        blocks, bounds = pages["blocks"].flatten(), bounds_of(pages["blocks"].value_lengths().to_numpy())
-        texts, _, *by_markup = blocks.flatten()
-        repeated, template = _repetition(blocks, bounds, run_bounds(pages["shard"].to_numpy()), boilerplate)
-        facts = (pc.binary_length(texts).to_numpy(), *map(np.asarray, by_markup), repeated, template)
-        kept = np.zeros(len(blocks), bool)
-        for start, end in pairwise(bounds.tolist()):
-            kept[start:end] = _article(*(fact[start:end] for fact in facts))
-        kept_bounds = bounds_of(kept)[bounds]
-        yield pa.record_batch(
-            {
-                "page_id": pages["page_id"],
-                "url": pages["url"],
-                "text": pc.binary_join(as_lists(texts.filter(kept), kept_bounds), "\n"),
-                "n_blocks": np.diff(bounds),
-                "n_repeated_blocks": np.diff(bounds_of(repeated)[bounds]),
-                "n_kept_blocks": np.diff(kept_bounds),
-            }
-        )
+        yield batch.drop_columns("html").append_column("blocks", blocks)
+
+
+class _Stream:
+    """The tokens of a shard's pages, one after another: for each block its tags, then its words."""
+
+    def __init__(self, pages: pa.Table, length: int):
+        lists = pages["blocks"].combine_chunks()
+        self.blocks, self.block_bounds = lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
+        tags_then_words = np.arange(2 * len(self.blocks)).reshape(2, -1).T.ravel()
+        parts = pa.concat_arrays([self.blocks.field("markup"), self.blocks.field("text")]).take(tags_then_words)
+        hashes, self.part_bounds, *_ = split_words(parts)
+        self.bounds, self.length = self.part_bounds[2 * self.block_bounds], length
+        # Tokens of different hosts never compare equal, so small hosts share one sort.
+        self.tokens = hashes + np.repeat(pages["site"].to_numpy(), np.diff(self.bounds)).view(np.uint64)
+
+    def sharing(self) -> np.ndarray:
+        return pages_sharing(self.tokens, self.bounds, self.length)
+
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each substring starts, and the hash by which other shards know it."""
+        hashes, bounds = shingles(self.tokens, self.bounds, self.length)
+        return ranges(self.bounds[:-1], np.diff(bounds)), hashes.view(np.int64)
+
+    def find(self, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ``listed`` substrings start, and which of them each is."""
+        starts, hashes = self.substrings()
+        entries = pd.Index(listed).get_indexer(hashes)
+        return starts[entries >= 0], entries[entries >= 0]
+
+
+def _is_part(pages: pa.Table) -> bool:
+    return pages["site_pages"].null_count < len(pages)
+
+
+def _listed(lists: pa.Table) -> list[np.ndarray]:
+    """A host's substrings, and on how many pages each was counted."""
+    return [field.to_numpy() for field in lists["found"].combine_chunks().flatten().flatten()]
+
+
+def _counts(pages: pa.Table, substrings: np.ndarray, counts: np.ndarray) -> pa.Table:
+    site = pages["site"].take(np.zeros(len(substrings), np.int64))
+    return pa.table({"site": site, "substring": substrings, "pages": counts})
+
+
+def _nominate(boilerplate: Boilerplate, pages: pa.Table) -> pa.Table:
+    stream = _Stream(pages if _is_part(pages) else pages[:0], boilerplate.min_tokens)
+    starts, hashes = stream.substrings()
+    sharing = stream.sharing()[starts]
+    often = sharing >= _half_share(boilerplate) * len(pages)
+    substrings, firsts = np.unique(hashes[often], return_index=True)
+    return _counts(pages, substrings, sharing[often][firsts])
+
+
+def _recount(boilerplate: Boilerplate, pages: pa.Table, lists: pa.Table) -> pa.Table:
+    stream, (substrings, _) = _Stream(pages if len(lists) else pages[:0], boilerplate.min_tokens), _listed(lists)
+    starts, entries = stream.find(substrings)
+    counts = distinct_pages(entries, owners(stream.bounds)[starts])
+    return _counts(pages, substrings[np.flatnonzero(counts)], counts[counts > 0])
+
+
+def _extract(boilerplate: Boilerplate, pages: pa.Table, lists: pa.Table) -> pa.Table:
+    stream = _Stream(pages, boilerplate.min_tokens)
+    if _is_part(pages):
+        substrings, counts = _listed(lists)
+        starts, entries = stream.find(substrings)
+        sharing, site_pages = np.ones(len(stream.tokens), np.int64), pages["site_pages"].to_numpy()
+        sharing[starts] = counts[entries]
+    else:
+        _, sites, sizes = np.unique(pages["site"].to_numpy(), return_inverse=True, return_counts=True)
+        sharing, site_pages = stream.sharing(), sizes[sites]
+    bounds = stream.block_bounds
+    repeated, template = _repetition(stream, sharing, site_pages[owners(bounds)], boilerplate)
+
+    texts, _, *by_markup = stream.blocks.flatten()
+    facts = (pc.binary_length(texts).to_numpy(), *map(np.asarray, by_markup), repeated, template)
+    kept = np.zeros(len(texts), bool)
+    for start, end in pairwise(bounds.tolist()):
+        kept[start:end] = _article(*(fact[start:end] for fact in facts))
+    kept_bounds = bounds_of(kept)[bounds]
+    return pa.table(
+        {
+            "page_id": pages["page_id"],
+            "url": pages["url"],
+            "text": pc.binary_join(as_lists(texts.filter(kept), kept_bounds), "\n"),
+            "n_blocks": np.diff(bounds),
+            "n_repeated_blocks": np.diff(bounds_of(repeated)[bounds]),
+            "n_kept_blocks": np.diff(kept_bounds),
+        }
+    )
 
 
 def _repetition(
-    blocks: pa.StructArray, page_bounds: np.ndarray, shard_bounds: np.ndarray, boilerplate: Boilerplate
+    stream: _Stream, sharing: np.ndarray, site_pages: np.ndarray, boilerplate: Boilerplate
 ) -> tuple[np.ndarray, np.ndarray]:
     """Which blocks are repeated, and which are part of the template."""
-    markup_then_text = np.arange(2 * len(blocks)).reshape(2, -1).T.ravel()
-    stream = split_words(pa.concat_arrays([blocks.field("markup"), blocks.field("text")]).take(markup_then_text))
-    token_bounds = stream.bounds[2 * page_bounds]
-    # Tokens of different shards never compare equal, so small shards share one sort.
-    tokens = stream.hashes + owners(token_bounds[shard_bounds]).view(np.uint64) * GOLDEN
-    spread = page_spread(tokens, token_bounds, boilerplate.min_tokens)
-    shard_pages = np.diff(shard_bounds)[owners(page_bounds[shard_bounds])]
+    cover = widest_cover(sharing, boilerplate.min_tokens)
 
     def covered(share: float, least_pages: np.ndarray | int) -> np.ndarray:
-        needed = np.repeat(np.maximum(share * shard_pages, least_pages), np.diff(stream.bounds[::2]))
-        covered_words = np.diff(bounds_of(spread >= needed)[stream.bounds])[1::2]
-        return covered_words >= boilerplate.cover * np.diff(stream.bounds)[1::2]
+        needed = np.repeat(np.maximum(share * site_pages, least_pages), np.diff(stream.part_bounds[::2]))
+        covered_words = np.diff(bounds_of(cover >= needed)[stream.part_bounds])[1::2]
+        return covered_words >= boilerplate.cover * np.diff(stream.part_bounds)[1::2]
 
-    least_pages = np.where(np.asarray(blocks.field("region")) == PLAIN, 2, boilerplate.template_pages)
+    least_pages = np.where(np.asarray(stream.blocks.field("region")) == PLAIN, 2, boilerplate.template_pages)
     return covered(boilerplate.repeated_share, 2), covered(boilerplate.template_share, least_pages)
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from slotcast.llm.batches import owners, run_bounds
+from slotcast.llm.batches import bounds_of, owners, run_bounds
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -17,7 +17,7 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         sizes = np.diff(run_bounds(keys[order]))
         suffixes, sizes = places[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
         if sorted_to == depth:
-            return suffixes, np.append(0, np.cumsum(sizes))
+            return suffixes, bounds_of(sizes)
         step = min(sorted_to, depth - sorted_to)
         ranks = np.zeros(len(tokens) + step, np.int64)
         ranks[suffixes] = np.repeat(np.arange(1, len(sizes) + 1), sizes)
@@ -26,20 +26,30 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     return places, np.zeros(1, np.int64)
 
 
-def page_spread(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring around it of at least ``length`` tokens.
+def pages_sharing(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """For each token, how many pages hold the ``length`` tokens from there on.
 
-    ``tokens`` are the hashes of pages with the given ``bounds``, one after another. Each substring
-    that long is made of substrings of exactly ``length``, which are neighbours in the suffix array.
+    ``tokens`` are the hashes of pages with the given ``bounds``, one after another. A longer repeat
+    is a chain of such substrings, and equal ones are neighbours in the suffix array.
     """
     pages = owners(bounds)
     suffixes, groups = sort_suffixes(tokens, length)
     in_one_page = pages[suffixes] == pages[suffixes + length - 1]
     suffixes, substrings = suffixes[in_one_page], owners(groups)[in_one_page]
-    holders = np.bincount(np.unique(substrings << 32 | pages[suffixes]) >> 32)
-    from_here = np.ones(len(tokens), np.int32)
-    from_here[suffixes] = holders[substrings]
-    spread = from_here.copy()
+    sharing = np.ones(len(tokens), np.int64)
+    sharing[suffixes] = distinct_pages(substrings, pages[suffixes])[substrings]
+    return sharing
+
+
+def distinct_pages(substrings: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """For each substring number, on how many different pages its occurrences lie."""
+    occurrences = np.sort(substrings.astype(np.int64) << 32 | pages)
+    return np.bincount(occurrences[np.diff(occurrences, prepend=-1) > 0] >> 32)
+
+
+def widest_cover(sharing: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the most pages that share any of the substrings that it lies in."""
+    cover = sharing.copy()
     for shift in range(1, length):
-        np.maximum(spread[shift:], from_here[:-shift], out=spread[shift:])
-    return spread
+        np.maximum(cover[shift:], sharing[:-shift], out=cover[shift:])
+    return cover

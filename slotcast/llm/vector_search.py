@@ -9,7 +9,6 @@ Queries are dealt into blocks too, and a task gets one block of each kind. So no
 collected, and no task grows with the tables or with a group of equal vectors.
 """
 
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -37,7 +36,11 @@ def build_index(vectors: DataFrame, bits: int = 5, block_rows: int = BLOCK_ROWS)
         raise ValueError("a cell number has 1 to 8 bits")
     rows, _ = _dealt(vectors, block_rows)
     schema = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, block long, cells binary, marks array<double>"
-    return stored(rows.groupBy("block").applyInArrow(lambda block: _approximate(block, bits), schema))
+
+    def approximate(block: pa.Table) -> pa.Table:
+        return _approximate(block, bits)
+
+    return stored(rows.groupBy("block").applyInArrow(approximate, schema))
 
 
 def search(
@@ -57,10 +60,12 @@ def search(
     asked = asked.selectExpr("vec_id", "embedding", "block AS batch", f"explode(sequence(0L, {last_block}L)) AS block")
     files = index.selectExpr("*", f"explode(sequence(0L, {query_blocks - 1}L)) AS batch")
     score_type = "long" if _holds_integers(index) and _holds_integers(asked) else "double"
-    search_block = partial(_search_block, k=k, skip_own_id=skip_own_id, score_type=np.dtype(score_type))
+
+    def search_block(block: pa.Table, batch: pa.Table) -> pa.Table:
+        return _search_block(block, batch, k, skip_own_id, np.dtype(score_type))
+
     tiles = files.groupBy("block", "batch").cogroup(asked.groupBy("block", "batch"))
-    schema = f"query_id long, vec_id long, score {score_type}"
-    best = tiles.applyInArrow(lambda block, batch: search_block(block, batch), schema)
+    best = tiles.applyInArrow(search_block, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

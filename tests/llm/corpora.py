@@ -38,7 +38,7 @@ def lower(text: str | None) -> str:
 
 def prose(seed: int | str, words: int) -> str:
     """Random words, among which no five recur under another seed."""
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
     return " ".join("".join(chance.choices(ascii_lowercase, k=chance.randint(3, 9))) for _ in range(words))
 
 

@@ -8,7 +8,7 @@ import pytest
 from slotcast.llm.html_blocks import page_blocks
 from slotcast.llm.html_text import Boilerplate, extract_main_text
 from slotcast.llm.queries import main_texts
-from slotcast.llm.suffix_array import page_spread
+from slotcast.llm.suffix_array import pages_sharing, widest_cover
 from tests.llm.corpora import by_id, prose, with_clashes, write_corpus
 from tests.support import values
 
@@ -63,6 +63,17 @@ def test_the_markup_removes_unique_furniture_and_protects_quotations(spark):
     assert extracted(spark, [("http://a.test/", page) for page in htmls]) == list(texts)
 
 
+def test_cutting_a_host_changes_nothing_and_parses_no_page_twice(spark):
+    # Each remark is on three pages, which seldom share a shard.
+    layout = "<div><p>{}</p></div><div><p>{}</p></div>"
+    htmls = [layout.format(prose(at, 40), prose(f"remark {at // 3}", 12)) for at in range(90)]
+    table = pages(spark, [("http://a.test/", page) for page in htmls])
+    whole, cut = (extract_main_text(table, Boilerplate(shard_bytes=size)) for size in (2**22, 1_500))
+    assert values(cut) == values(whole) == [(at, "http://a.test/", prose(at, 40), 2, 1, 1) for at in range(90)]
+    plan = cut._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == 1
+
+
 def test_odd_rows_each_keep_their_text(spark):
     page = f"<p>{prose(0, 30)}</p>"
     rows = [(None, page), (None, page), ("x", page), ("http://a.test", None), ("http://b.test", "")]
@@ -100,4 +111,4 @@ def test_the_suffix_array_counts_the_pages_of_every_substring(length):
         for at in range(len(text) - length + 1):
             own = expected[start + at :][:length]
             np.maximum(own, sum(text[at : at + length] in other for other in texts), out=own)
-    assert page_spread(tokens, bounds, length).tolist() == expected.tolist()
+    assert widest_cover(pages_sharing(tokens, bounds, length), length).tolist() == expected.tolist()
