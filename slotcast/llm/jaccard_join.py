@@ -59,21 +59,23 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     schema = "doc_id long, digest binary, shingles long, signature binary"
     signed = stored(docs.mapInArrow(partial(_sign, similarity), schema))
-    alike = (F.first(name).alias(name) for name in ("shingles", "signature"))
-    texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike))
+    members = signed.select("doc_id", "digest")
+    groups = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    copies = stored(spread_join(members, groups.where("copies > 1"), "digest", spread_by="doc_id").drop("digest"))
+    texts = filter_ids(signed, copies.where("doc_id != first_id"), keep=False)
 
-    schema = "doc_id long, copies long, tile long, side int, band int"
+    schema = "doc_id long, tile long, side int, band int"
     seats = settled(_by_tile(_seats(texts, similarity, block_texts)).mapInArrow(partial(_prune, similarity), schema))
-    needed = filter_ids(docs, stored(seats.select("doc_id").distinct()))
+    needed = filter_ids(docs, seats).join(copies.drop("first_id"), "doc_id", "left").fillna({"copies": 1})
     schema = "doc_id long, partner_id long, links long"
     found = settled(_by_tile(seats.join(needed, "doc_id")).mapInArrow(partial(_verify, similarity), schema))
 
     roots = connected_components(found.select("doc_id", "partner_id")).toDF("doc_id", "root")
     linked = found.groupBy("doc_id").agg(F.sum("links").alias("links")).join(roots, "doc_id", "left")
-    related = texts.join(linked, "doc_id", "left").where("copies > 1 OR links > 0")
-    related = related.selectExpr("digest", "coalesce(root, doc_id) AS root", "copies - 1 + coalesce(links, 0) AS links")
-    joined = spread_join(signed.select("doc_id", "digest"), stored(related), "digest", "left", "doc_id")
-    return joined.selectExpr("doc_id", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0) AS n_links")
+    everyone = members.join(copies, "doc_id", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    joined = spread_join(everyone, linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left", "doc_id", copies)
+    n_links = "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"
+    return joined.selectExpr("doc_id", "coalesce(root, first_id) AS class_id", n_links)
 
 
 def _seats(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
@@ -83,14 +85,13 @@ def _seats(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFr
     members = texts.selectExpr("doc_id", "shingles", f"posexplode(array({', '.join(keys)})) AS (band, bucket)")
     load = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_texts), F.col("shingles") / _BLOCK_SHINGLES))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks"))
-    shared = settled(buckets.where("size > 1").drop("size"))
+    shared = buckets.where("size > 1").drop("size")
     return (
         spread_join(members.drop("shingles"), shared, "bucket", spread_by="doc_id")
-        .join(texts.select("doc_id", "copies", "signature"), "doc_id")
+        .join(texts.select("doc_id", "signature"), "doc_id")
         .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
         .selectExpr(
             "doc_id",
-            "copies",
             "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
             f"CASE WHEN own = other THEN {_BOTH} WHEN own < other THEN {_LEFT} ELSE {_RIGHT} END AS side",
             "band",
@@ -127,7 +128,7 @@ def _prune(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _verify(similarity: Similarity, batches: Batches) -> Batches:
-    """For each seat with a link, how many documents it is linked to in its tile, and the root of its tree."""
+    """For each seat with a link, how many documents it is linked to in its tile, and the least id they lead to."""
 
     def cost(rows: pa.RecordBatch) -> np.ndarray:
         return 8 * _partners(rows)[1] + pc.binary_length(rows["text"]).to_numpy() + 64
@@ -149,8 +150,9 @@ def _verify(similarity: Similarity, batches: Batches) -> Batches:
         links = np.zeros(len(seats), np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        trees = {"doc_id": ids, "partner_id": ids[local_roots(len(seats), left, right)], "links": links}
-        yield pa.record_batch(trees).filter(links > 0)
+        nodes, places = np.unique(ids, return_inverse=True)
+        least_ids = nodes[local_roots(len(nodes), places[left], places[right])][places]
+        yield pa.record_batch({"doc_id": ids, "partner_id": least_ids, "links": links}).filter(links > 0)
 
 
 def _partners(seats: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
