@@ -4,11 +4,9 @@ A category such as the container has as many values as the data is large, so its
 sit in a vector. They are *absorbed*: the normal equations are set up for deviations from each
 value's mean, which leaves a small system for all other features (Frisch, Waugh and Lovell).
 Each value's weight is then its mean residual, and stays a table. If several categories are too
-large for the system, they take turns until the fit stops improving (backfitting).
+large for the system, conjugate gradients solve the same equations, or the fit fails.
 """
 
-import logging
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,20 +17,19 @@ from pyspark.sql import functions as F
 from slotcast.functions.literals import literal, quoted
 from slotcast.functions.nulls import MISSING
 from slotcast.functions.terms import expand_terms
-from slotcast.models.normal_equations import product_sums, solve
+from slotcast.models.normal_equations import full_scatter, least_norm_solver, product_sums, solve
 from slotcast.operators.cleaning import Scaler
 from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.joins import spread_join
 from slotcast.session import together
 from slotcast.sources.files import Location
-from slotcast.sources.workspace import stored
-
-log = logging.getLogger(__name__)
+from slotcast.sources.workspace import scratch_folder, stored, write_table
 
 # About this many indicators go into the normal equations, whose matrix then takes 128 MiB.
 MAX_INDICATORS = 4_096
-_MAX_SWEEPS = 100
-_LEAST_R2_GAIN = 1e-5
+MAX_ITERATIONS = 1_000
+# The share of the target's variation that the normal equations may leave open.
+_TOLERANCE = 1e-7
 _EFFECT_SCHEMA = "category string, effect double, n bigint"
 
 
@@ -60,6 +57,7 @@ class LinearModel:
         target: str,
         degree: int = 1,
         max_indicators: int = MAX_INDICATORS,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> "LinearModel":
         """Fit ``target`` on the ``scaler``'s columns up to ``degree``, and on categories with null as 'missing'."""
         if not categories:
@@ -82,7 +80,8 @@ class LinearModel:
         )
         vocabulary = Vocabulary.fit(groups, small)
         groups = vocabulary.with_indicators(groups, small, first_position=len(terms))
-        weights, effects = _backfit(groups, list(terms), sum(vocabulary.sizes.values()), large, products - between)
+        problem = (groups, list(terms), sum(vocabulary.sizes.values()), products - between)
+        weights, effects = _absorb(*problem, *large) if len(large) == 1 else _iterate(*problem, large, max_iterations)
         defaults = {name: table.selectExpr("sum(n * effect) / sum(n)").first()[0] for name, table in effects.items()}
         return cls(scaler, degree, vocabulary, weights, effects, defaults)
 
@@ -159,39 +158,84 @@ def _indicator_sum(weights: Sequence[float]) -> Column:
     return F.aggregate("ones", F.lit(0.0), lambda total, position: total + table[position])
 
 
-def _backfit(
-    groups: DataFrame, terms: list[str], indicators: int, large: list[str], within: np.ndarray
+def _explained(weights: Sequence[float], terms: list[str]) -> Column:
+    """What the weights of terms and indicators add up to over the rows of a group."""
+    return F.expr(_term_sum(weights, terms)) + F.col("_n") * _indicator_sum(weights)
+
+
+def _means(groups: DataFrame, category: str, total: Column) -> DataFrame:
+    """For each value of a category, its rows ``n`` and as ``effect`` their mean of what ``total`` sums per group."""
+    by_value = groups.groupBy(F.col(category).alias("category"))
+    return by_value.agg((F.sum(total) / F.sum("_n")).alias("effect"), F.sum("_n").alias("n"))
+
+
+def _absorb(
+    groups: DataFrame, terms: list[str], indicators: int, within: np.ndarray, large: str
 ) -> tuple[list[float], dict[str, DataFrame]]:
-    """Solve for the weights and the tables of effects. With one large category, one sweep is exact."""
-    columns = {name: f"_effect{place}" for place, name in enumerate(large)}
-    groups = groups.withColumns({column: F.lit(0.0) for column in columns.values()})
-
-    def without(*names: str) -> str:
-        """SQL for a group's summed target less the current effects of the named categories."""
-        return "_target" + "".join(f" - _n * {columns[name]}" for name in names)
-
-    unexplained = math.inf
-    for _ in range(_MAX_SWEEPS):
-        weights = solve(groups, terms, without(*large[1:]), indicators, large[0], within)
-        explained = F.expr(_term_sum(weights, terms)) + F.col("_n") * _indicator_sum(weights)
-        groups = groups.withColumn("_explained", explained)
-        effects = {}
-        for name, column in columns.items():
-            residual = f"{without(*(other for other in large if other != name))} - _explained"
-            means = groups.groupBy(F.col(name).alias("category")).agg(
-                F.expr(f"sum({residual}) / sum(_n) AS effect"), F.expr("sum(_n) AS n")
-            )
-            effects[name] = stored(means)
-            if len(large) == 1:
-                return weights, effects
-            lookup = effects[name].selectExpr(f"category AS {quoted(name)}", f"effect AS {column}")
-            groups = stored(spread_join(groups.drop(column), lookup, name))
-        before = unexplained
-        unexplained, variation = groups.selectExpr(
-            f"sum(pow({without(*large)} - _explained, 2) / _n)",
-            "sum(_target * _target / _n) - pow(sum(_target), 2) / sum(_n)",
-        ).first()
-        if before - unexplained <= _LEAST_R2_GAIN * (variation + within[-1, -1]):
-            return weights, effects
-    log.warning("least squares was still improving after %d sweeps", _MAX_SWEEPS)
-    return weights, effects
+    weights = solve(groups, terms, indicators, large, within)
+    return weights, {large: stored(_means(groups, large, F.col("_target") - _explained(weights, terms)))}
+
+
+def _iterate(
+    groups: DataFrame, terms: list[str], indicators: int, within: np.ndarray, large: list[str], max_iterations: int
+) -> tuple[list[float], dict[str, DataFrame]]:
+    """Conjugate gradients, preconditioned by fitting the small system and each large category by itself.
+
+    Each group carries its summed ``_residual``, and the effect and search direction of each of its large
+    categories. The test is on the residual of the normal equations, so slow progress never passes it.
+    """
+    scatter = full_scatter(groups, terms, indicators, within)
+    fit_small = least_norm_solver(scatter[:-1, :-1], np.diag(scatter)[:-1])
+    mean, rows = groups.selectExpr("sum(_target) / sum(_n)", "sum(_n)").first()
+    enough = _TOLERANCE * max(scatter[-1, -1] - rows * mean**2, _TOLERANCE * scatter[-1, -1])
+    places, numbers, inner = range(len(large)), slice(len(terms)), within[:-1, :-1]
+    start = {f"{name}{place}": F.lit(0.0) for name in ("_effect", "_direction") for place in places}
+    start |= {"_effect0": F.lit(mean), "_move": F.lit(0.0), "_residual": F.col("_target") - F.col("_n") * mean}
+    groups, folder = groups.withColumns(start), None
+    weights, direction, earlier_gap = np.zeros(len(scatter) - 1), np.zeros(len(scatter) - 1), np.inf
+
+    for _ in range(max_iterations):
+        sums = _residual_sums(groups, terms, len(weights))
+        sums[numbers] += within[:-1, -1] - inner @ weights[numbers]
+        small_fit = fit_small(sums)
+        earlier_folder, folder = folder, scratch_folder(groups.sparkSession)
+        groups = write_table(_with_mean_residuals(groups, large), folder / "groups")
+        if earlier_folder:
+            earlier_folder.remove()
+        large_fit = F.expr(" + ".join(f"_fit{place}" for place in places))
+        fit, move = _explained(small_fit.tolist(), terms) + F.col("_n") * large_fit, F.col("_move")
+        products = (F.sum(a * b / F.col("_n")) for a, b in ((fit, fit), (fit, move), (move, move)))
+        gap, *products = groups.select(F.sum(F.col("_residual") * large_fit), *products).first()
+        gap += sums @ small_fit
+        if gap <= enough:
+            totals = {name: F.expr(f"_n * _effect{place}") for place, name in enumerate(large)}
+            return weights.tolist(), {name: stored(_means(groups, name, total)) for name, total in totals.items()}
+
+        kept, earlier_gap = float(gap / earlier_gap), gap
+        direction = small_fit + kept * direction
+        step = float(gap / (np.dot(products, [1, 2 * kept, kept**2]) + direction[numbers] @ inner @ direction[numbers]))
+        weights = weights + step * direction
+        turned = {f"_direction{at}": F.col(f"_fit{at}") + kept * F.col(f"_direction{at}") for at in places}
+        moved = {f"_effect{at}": F.col(f"_effect{at}") + step * F.col(f"_direction{at}") for at in places}
+        groups = groups.withColumns(turned | {"_move": fit + kept * move}).drop(*(f"_fit{at}" for at in places))
+        groups = groups.withColumns(moved | {"_residual": F.col("_residual") - step * move})
+    raise ArithmeticError(f"least squares did not converge in {max_iterations} iterations")
+
+
+def _residual_sums(groups: DataFrame, terms: list[str], width: int) -> np.ndarray:
+    """The product of the groups' residuals with each term and indicator."""
+    dense = ", ".join(f"({place}, _residual * {term} / _n)" for place, term in enumerate(terms))
+    kind = "array<struct<position: int, value: double>>"
+    cells = f"inline(concat(CAST(array({dense}) AS {kind}), CAST(transform(ones, one -> (one, _residual)) AS {kind})))"
+    sums = np.zeros(width)
+    for position, value in groups.selectExpr(cells).groupBy("position").sum("value").collect():
+        sums[position] = value
+    return sums
+
+
+def _with_mean_residuals(groups: DataFrame, large: list[str]) -> DataFrame:
+    joined = groups
+    for place, name in enumerate(large):
+        means = _means(groups, name, F.col("_residual")).drop("n").toDF(name, f"_fit{place}")
+        joined = spread_join(joined, means, name, keys_from=groups)
+    return joined

@@ -4,7 +4,7 @@ A *group* has its row count in ``_n``, the sum of each number term and of the ta
 ``ones`` the positions of its indicators. Only the square system, whose size is bounded, is collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,40 +18,43 @@ from slotcast.session import together
 _RANK_TOLERANCE = 1e-10
 
 
-def solve(
-    groups: DataFrame, terms: list[str], target: str, indicators: int, absorbed: str, within: np.ndarray
-) -> list[float]:
+def solve(groups: DataFrame, terms: list[str], indicators: int, absorbed: str, within: np.ndarray) -> list[float]:
     """The weights of terms and indicators once the ``absorbed`` category is taken out.
 
-    The ``target``, an SQL expression, rides along as one more feature in the last position.
-    ``within`` is the scatter of terms and target inside the groups, which their sums do not show.
+    The ``_target`` rides along as one more feature in the last position. ``within`` is the scatter of
+    terms and target inside the groups, which their sums do not show.
     """
     width = len(terms) + indicators + 1
-    dense = [*range(len(terms)), width - 1]
-    vectors = groups.selectExpr(
-        f"{quoted(absorbed)} AS absorbed",
-        "_n AS n",
-        f"concat(array({', '.join(map(str, dense))}), ones) AS positions",
-        f"concat(array({', '.join([*terms, target])}), array_repeat(double(_n), size(ones))) AS sums",
-    )
+    vectors = _sparse_sums(groups, terms, width, f"{quoted(absorbed)} AS absorbed")
     entries = vectors.selectExpr("absorbed", "n", "inline(arrays_zip(positions, sums))")
     totals = entries.groupBy("absorbed", "positions").agg(F.expr("sum(sums) AS sums"), F.expr("sum(n) AS n"))
     # However many rows a value has, its list holds at most one entry per position.
     merged = totals.groupBy("absorbed").agg(F.expr("collect_list((positions, sums)) AS entry"), F.expr("max(n) AS n"))
     scatter, absorbed_part = together(
         groups.sparkSession,
-        lambda: _outer_sums(vectors.drop("absorbed").hint("rebalance"), width),
+        lambda: full_scatter(groups, terms, indicators, within),
         lambda: _outer_sums(merged.select("n", "entry.positions", "entry.sums"), width),
     )
+    system = scatter - absorbed_part
+    return least_norm_solver(system[:-1, :-1], np.diag(scatter)[:-1])(system[:-1, -1]).tolist()
+
+
+def full_scatter(groups: DataFrame, terms: list[str], indicators: int, within: np.ndarray) -> np.ndarray:
+    """The summed products of terms, indicators and target over all the rows behind the groups."""
+    width = len(terms) + indicators + 1
+    dense = [*range(len(terms)), width - 1]
+    scatter = _outer_sums(_sparse_sums(groups, terms, width).hint("rebalance"), width)
     scatter[np.ix_(dense, dense)] += within
+    return scatter
 
-    # Redundant features make the system singular; the solution of least norm is taken.
-    scale = np.sqrt(np.maximum(np.diag(scatter)[:-1], 1.0))
-    system = scatter - absorbed_part
-    strengths, directions = np.linalg.eigh(system[:-1, :-1] / np.outer(scale, scale))
+
+def least_norm_solver(system: np.ndarray, squares: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A solver for normal equations that redundant features make singular. ``squares`` gives each feature's scale."""
+    scale = np.sqrt(np.maximum(squares, 1.0))
+    strengths, directions = np.linalg.eigh(system / np.outer(scale, scale))
     kept = strengths > _RANK_TOLERANCE
-    along = directions[:, kept].T @ (system[:-1, -1] / scale)
-    return (directions[:, kept] @ (along / strengths[kept]) / scale).tolist()
+    strengths, directions = strengths[kept], directions[:, kept]
+    return lambda sums: directions @ (directions.T @ (sums / scale) / strengths) / scale
 
 
 def product_sums(rows: DataFrame, names: list[str], divisor: str) -> np.ndarray:
@@ -62,6 +65,16 @@ def product_sums(rows: DataFrame, names: list[str], divisor: str) -> np.ndarray:
     return upper + np.triu(upper, 1).T
 
 
+def _sparse_sums(groups: DataFrame, terms: list[str], width: int, *further: str) -> DataFrame:
+    dense = [*range(len(terms)), width - 1]
+    return groups.selectExpr(
+        *further,
+        "_n AS n",
+        f"concat(array({', '.join(map(str, dense))}), ones) AS positions",
+        f"concat(array({', '.join([*terms, '_target'])}), array_repeat(double(_n), size(ones))) AS sums",
+    )
+
+
 def _outer_sums(vectors: DataFrame, width: int) -> np.ndarray:
     """The sum of ``outer(v, v) / n`` over sparse vectors given as ``positions`` and ``sums``."""
 
