@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
-from slotcast.sources.files import is_small
+from slotcast.sources.files import is_scan, is_small
 from slotcast.sources.workspace import stored
 
 
@@ -36,10 +36,12 @@ def running_totals(
     Each name in ``amounts`` becomes the sum up to and including the row, and ``<name>_total`` the
     sum of the whole group. ``buckets`` are SQL expressions, from coarse to fine, that never fall
     along the order. Without them, large input is cut into ranges of about equal size.
+
+    The rows are read twice, so large ones are stored first unless they are a table already. Keep them narrow.
     """
     if buckets is not None:
         levels = {f"_bucket{level}": F.expr(bucket) for level, bucket in enumerate(buckets)}
-        rows = rows.withColumns(levels)
+        rows = (rows if is_small(rows) or is_scan(rows) else stored(rows)).withColumns(levels)
     elif is_small(rows):
         levels = {}
     else:
@@ -75,6 +77,8 @@ def _with_sums_before(
         totals = {f"{name}_total": F.expr(sum_up_to(name, "UNBOUNDED FOLLOWING")) for name in names}
         return rows.withColumns(before | totals)
     per_bucket = rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+    if len(levels) > 1:
+        per_bucket = stored(per_bucket)
     offsets = _with_sums_before(per_bucket, within, levels[:-1], levels[-1:], names).drop(*names)
     offsets = offsets.withColumnsRenamed({f"{name}_before": f"{name}_offset" for name in names})
     joined = rows.withColumns(before).join(offsets, keys)

@@ -56,6 +56,16 @@ def in_early_stop() -> Column:
     return F.expr(f"chunk_no <= {EARLY_STOP_CHUNKS}")
 
 
+def number_at_random(rows: DataFrame, key: Sequence[str], seed: int, per_chunk: bool = False) -> DataFrame:
+    """Add ``row_no`` and ``row_count`` in the order of a seeded hash of the unique ``key``, overall or per chunk."""
+    drawn = rows.withColumn("_draw", F.expr(f"xxhash64({seed}L, {quoted(*key)})"))
+    if per_chunk:
+        return number_rows(drawn, ["_draw", *key], within=["chunk_no"], buckets=[]).drop("_draw")
+    # Draws are uniform, so their leading bits make even buckets: about one per 64 KiB of input.
+    bits = min(max(input_bytes(rows).bit_length() - 16, 6), 22)
+    return number_rows(drawn, ["_draw", *key], buckets=[f"shiftright(_draw, {64 - bits})"]).drop("_draw")
+
+
 def random_split(
     rows: DataFrame,
     key: Sequence[str],
@@ -68,12 +78,6 @@ def random_split(
     Rows are drawn by a seeded hash of their unique ``key``, so neither their order nor their
     partitioning matters. With ``per_chunk``, the share holds within each chunk.
     """
-    drawn = rows.withColumn("_draw", F.expr(f"xxhash64({seed}L, {quoted(*key)})"))
-    if per_chunk:
-        ranked = number_rows(drawn, ["_draw", *key], within=["chunk_no"], buckets=[])
-    else:
-        # Draws are uniform, so their leading bits make even buckets: about one per 64 KiB of input.
-        bits = min(max(input_bytes(rows).bit_length() - 16, 6), 22)
-        ranked = number_rows(drawn, ["_draw", *key], buckets=[f"shiftright(_draw, {64 - bits})"])
+    ranked = number_at_random(rows, key, seed, per_chunk)
     is_test = f"(row_no - 1) * {test_share.denominator} < row_count * {test_share.numerator}"
-    return ranked.withColumn("split", F.expr(f"IF({is_test}, 'test', 'train')")).drop("_draw", "row_no", "row_count")
+    return ranked.withColumn("split", F.expr(f"IF({is_test}, 'test', 'train')")).drop("row_no", "row_count")

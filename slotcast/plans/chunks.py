@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.populations import IS_CONTROL, keep_control
 from slotcast.operators.splits import (
+    DEFAULT_CHUNK_SIZE,
     DEFAULT_SEED,
     STRATEGIES,
     chunk_role,
@@ -22,12 +23,17 @@ from slotcast.sources.workspace import stored
 SMALL_CHUNK_SIZE = 1_000
 
 
-def number_chunks(spark: SparkSession, data_dir: str, *, chunk_size: int = SMALL_CHUNK_SIZE) -> DataFrame:
+def number_chunks(spark: SparkSession, data_dir: str, *, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Number all training rows in file order and cut them into consecutive chunks."""
     rows = _unlabelled_rows(Extracts(spark, data_dir)).select(*FILE_ORDER)
     return with_chunks(rows, FILE_ORDER, chunk_size).select(*FILE_ORDER, "row_no", "chunk_no")
 
 
+def number_small_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all training rows in file order, in the chunks of 1,000 that the ready-made training jobs use."""
+    return number_chunks(spark, data_dir, chunk_size=SMALL_CHUNK_SIZE)
+
+
 def split_chunks(spark: SparkSession, data_dir: str, *, chunk_size: int = SMALL_CHUNK_SIZE) -> DataFrame:
     """Count the rows of each chunk, and give its role under every split strategy."""
     rows = _unlabelled_rows(Extracts(spark, data_dir)).selectExpr(*FILE_ORDER, f"{IS_CONTROL} AS is_control")

@@ -182,9 +182,11 @@ def export_feature_matrices(
         profiles, PLACEMENT_CATEGORIES, len(NUMERIC_FEATURES), strict=True, spread_by="property_line"
     )
     rows = join_profiles(metrics.withColumn("label", one_based_class(metrics.impressions)), encoded)
-    control = with_chunks(rows, FILE_ORDER, chunk_size).where(IS_CONTROL).drop("row_no", "row_count")
+    columns = ["label", *NUMERIC_FEATURES, "ones", "width"]
+    narrow = rows.selectExpr(*FILE_ORDER, *columns, f"{IS_CONTROL} AS is_control")
+    control = with_chunks(narrow, FILE_ORDER, chunk_size).where("is_control").drop("row_no", "row_count")
     split = random_split(control, FILE_ORDER, seed, per_chunk=True)
-    sparse = split.selectExpr(*FILE_ORDER, "chunk_no", "split", "label", *NUMERIC_FEATURES, "ones", "width")
+    sparse = split.selectExpr(*FILE_ORDER, "chunk_no", "split", *columns)
     with workspace.output("feature_matrices").new_version() as version:
         exported = write_table(sparse, version / "rows")
         write_matrices(exported, NUMERIC_FEATURES, len(PLACEMENT_CATEGORIES), version / "matrices", compression)
