@@ -1,6 +1,7 @@
 """The hourly data set: each hourly line with its placement's profile and the time since the placement started."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from slotcast.functions.nulls import UNKNOWN
 from slotcast.functions.times import in_hours, in_whole_days, parse_time, seconds_between
 from slotcast.operators.joins import across_cores, merge, spread_join
+from slotcast.plans.intake import take_in
+from slotcast.session import concurrently
+from slotcast.sources.extract_lines import LAYOUTS, read_folder
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
 
@@ -39,12 +43,10 @@ def raw_profiles(extracts: Extracts, *, language: bool = False, extra: Sequence[
     contents = extracts.read(
         "content_metadata", "frozen_content_id", "component_name", "component_namespace", "created_by"
     )
-    placements = merge(placements, contents, "frozen_content_id", spread_by="frozen_placement_id")
     properties = extracts.read(
         "placement_properties", "property_line", "frozen_placement_id", *_PAGE_COLUMNS, "start_date", "end_date", *extra
     )
-    properties = _with_times(properties, ["start_date", "end_date"])
-    profiles = spread_join(properties, placements, "frozen_placement_id", spread_by="property_line")
+    profiles = _join_dimensions(placements, contents, properties)
     if not language:
         return profiles
     # Languages multiply the profiles, so their size is known only once they are stored.
@@ -56,9 +58,7 @@ def hourly_profiles(
     extracts: Extracts, *, clean: bool = True, language: bool = False, extra: Sequence[str] = ()
 ) -> DataFrame:
     """The raw profiles with a null guarantee or placement author as zero; ``clean`` also fills null categories."""
-    profiles = raw_profiles(extracts, language=language, extra=extra)
-    categories = {name: UNKNOWN for name in profiles.columns if clean and name in _FILLED_WHEN_CLEANING}
-    return profiles.fillna({"guarantee_percentage": 0.0, "created_by_x": "0"} | categories)
+    return _filled(raw_profiles(extracts, language=language, extra=extra), clean)
 
 
 def wide_profiles(extracts: Extracts, *, clean: bool = True, extra: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +68,13 @@ def wide_profiles(extracts: Extracts, *, clean: bool = True, extra: Sequence[str
 
 def join_hours(extracts: Extracts, profiles: DataFrame) -> DataFrame:
     """One row per hourly line and profile, with the seconds, hours and whole days since ``start_date``."""
-    hours = _with_times(across_cores(extracts.read("hourly_metrics"), "hour_line"), ["metrics_hour"])
-    rows = spread_join(hours, profiles, "frozen_placement_id", spread_by="hour_line")
+    lines = extracts.read("hourly_metrics")
+    hours = _with_times(across_cores(lines, "hour_line"), ["metrics_hour"])
+    return with_ages(spread_join(hours, profiles, "frozen_placement_id", spread_by="hour_line", keys_from=lines))
+
+
+def with_ages(rows: DataFrame) -> DataFrame:
+    """Add the seconds, hours and whole days from ``start_date`` to ``metrics_hour``."""
     rows = rows.withColumn("seconds_interval", seconds_between(rows.start_date, rows.metrics_hour))
     seconds = rows.seconds_interval
     return rows.withColumns({"days_interval": in_whole_days(seconds), "hours_interval": in_hours(seconds)})
@@ -124,6 +129,44 @@ def build_language_interval_dataset(
     return _write_dataset(rows, wide_columns(language), clean, Workspace(spark, work_dir), output_name)
 
 
+def run_interval_dataset_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    clean: bool,
+    output_name: str,
+    hourly_dir: str = "hourly",
+    placement_dir: str = "placement",
+    content_dir: str = "content",
+    properties_dir: str = "properties",
+    swapped_hourly_dir: str | None = None,
+) -> DataFrame:
+    """Go from four deliveries of header-less CSV files to the hourly data set, setting bad lines aside.
+
+    Each delivery is a folder, in ``data_dir`` unless its path is absolute; an absent one is an error.
+    ``swapped_hourly_dir`` holds further hourly files that have the hour before the count. A null in a
+    placement line counts as zero, and repeated lines and ids give a row each.
+    """
+    folders = {"hourly": hourly_dir, "placement": placement_dir, "content": content_dir, "properties": properties_dir}
+    if swapped_hourly_dir:
+        folders["hourly_swapped"] = swapped_hourly_dir
+    deliveries, workspace = Extracts(spark, data_dir, folders), Workspace(spark, work_dir)
+    paths = {layout: deliveries.locate(layout).path for layout in folders}
+
+    def read(layout: str) -> DataFrame:
+        lines = read_folder(spark, paths[layout], layout)
+        table = take_in(lines, {layout: LAYOUTS[layout]}, workspace, f"{output_name}/{layout}", layout == "placement")
+        return table.select(*LAYOUTS[layout].fields, F.xxhash64("file_name", "file_line").alias("line"))
+
+    hours, placements, contents, properties, *swapped = concurrently(spark, read, paths)
+    properties = properties.withColumnRenamed("line", "property_line")
+    # Repeated ids multiply the profiles, so their size is known only once they are stored.
+    profiles = stored(_filled(_join_dimensions(placements, contents, properties, repeats=True), clean))
+    rows = spread_join(reduce(DataFrame.unionByName, swapped, hours), profiles, "frozen_placement_id", spread_by="line")
+    return _write_dataset(with_ages(rows), INTERVAL_COLUMNS[len(HOUR_ORDER) :], clean, workspace, output_name)
+
+
 def wide_columns(language: bool = True) -> list[str]:
     return [*INTERVAL_COLUMNS, "merchant_id", *(["language_code"] if language else []), "seconds_interval"]
 
@@ -142,6 +185,19 @@ def parse_schedule_times(spark: SparkSession, data_dir: str, *, strict: bool = F
     )
 
 
+def _join_dimensions(
+    placements: DataFrame, contents: DataFrame, properties: DataFrame, repeats: bool = False
+) -> DataFrame:
+    known = merge(placements, contents, "frozen_content_id", spread_by="frozen_placement_id")
+    scheduled = _with_times(properties, ["start_date", "end_date"])
+    return spread_join(scheduled, stored(known) if repeats else known, "frozen_placement_id", spread_by="property_line")
+
+
+def _filled(profiles: DataFrame, clean: bool) -> DataFrame:
+    categories = {name: UNKNOWN for name in profiles.columns if clean and name in _FILLED_WHEN_CLEANING}
+    return profiles.fillna({"guarantee_percentage": 0.0, "created_by_x": "0"} | categories)
+
+
 def _with_times(rows: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
     """Replace time texts by times, and tell in ``unreadable_<column>`` where a text gave none."""
     flags = {name: f"unreadable_{name}" for name in columns}

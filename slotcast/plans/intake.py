@@ -187,16 +187,23 @@ def _load(
     name: str,
     zero_fill: bool = False,
 ) -> DataFrame:
-    """Write the good lines to ``outcome=table`` and the bad ones to ``outcome=quarantine``, in one pass.
-
-    The ``layouts`` share their fields, and the first is that of the files in ``files_dir``.
-    """
-    first_name, first_layout = next(iter(layouts.items()))
+    """The first of the ``layouts`` is that of the files in ``files_dir``."""
     if files_dir:
-        lines = read_folder(spark, files_dir, first_name)
+        lines = read_folder(spark, files_dir, next(iter(layouts)))
     else:
         lines = Extracts(spark, data_dir).read("extract_lines")
         lines = lines.where(lines.layout.isin(*layouts))
+    return take_in(lines, layouts, Workspace(spark, work_dir), name, zero_fill)
+
+
+def take_in(
+    lines: DataFrame, layouts: Mapping[str, Layout], workspace: Workspace, name: str, zero_fill: bool = False
+) -> DataFrame:
+    """Write the good lines to ``outcome=table`` and the bad ones to ``outcome=quarantine``, in one pass.
+
+    The ``layouts`` share their fields. Returns the typed table.
+    """
+    first_layout = next(iter(layouts.values()))
     checked = check_lines(lines, layouts)
     if zero_fill:
         checked = fill_with_zero(checked, first_layout.fields)
@@ -210,9 +217,9 @@ def _load(
     )
     tally = Observation()
     counts = (F.expr(f"count_if(outcome = '{outcome}') AS {outcome}_lines") for outcome in ("table", "quarantine"))
-    with Workspace(spark, work_dir).output(f"intake/{name}").new_version() as version:
+    with workspace.output(f"intake/{name}").new_version() as version:
         sorted_lines.observe(tally, *counts).write.partitionBy("outcome").parquet(version.path)
         report(version, **tally.get)
         table = version / "outcome=table"
         table.make_folder()
-    return spark.read.schema(sorted_lines.schema[: 2 + len(first_layout.fields)]).parquet(table.path)
+    return workspace.spark.read.schema(sorted_lines.schema[: 2 + len(first_layout.fields)]).parquet(table.path)

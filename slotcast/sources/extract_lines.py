@@ -44,6 +44,9 @@ LAYOUTS = {
     "content": Layout(
         ("frozen_content_id", "component_name", "component_namespace", "created_by"), id_field="frozen_content_id"
     ),
+    "properties": Layout(
+        ("frozen_placement_id", "container_type", "container_id", "slot_names", "site", "start_date", "end_date")
+    ),
 }
 
 
