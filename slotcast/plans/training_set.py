@@ -92,11 +92,13 @@ def placement_profiles(
     contents = extracts.read(
         "content_metadata", "frozen_content_id", "component_name", "component_namespace", "component_display_name"
     )
+    known, lines = placements, properties
     for lookup, key in ((contents, "frozen_content_id"), (extracts.read("creative_metadata"), "creative_id")):
-        placements = spread_join(placements, lookup, key, spread_by="frozen_placement_id")
+        known = spread_join(known, lookup, key, spread_by="frozen_placement_id", keys_from=placements)
     if dictionary is not None:
-        properties = _with_container_labels(properties.fillna({"container_id": MISSING}), dictionary)
-    return spread_join(properties, placements, "frozen_placement_id", spread_by="property_line").fillna(dict(fills))
+        lines = _with_container_labels(properties.fillna({"container_id": MISSING}), dictionary)
+    profiles = spread_join(lines, known, "frozen_placement_id", spread_by="property_line", keys_from=properties)
+    return profiles.fillna(dict(fills))
 
 
 def labelled_profiles(extracts: Extracts, workspace: Workspace | None = None) -> DataFrame:
@@ -106,7 +108,8 @@ def labelled_profiles(extracts: Extracts, workspace: Workspace | None = None) ->
 
 def join_profiles(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per metric line and profile of its placement."""
-    return spread_join(across_cores(metrics, "metric_line"), profiles, "frozen_placement_id", spread_by="metric_line")
+    lines = across_cores(metrics, "metric_line")
+    return spread_join(lines, profiles, "frozen_placement_id", spread_by="metric_line", keys_from=metrics)
 
 
 def with_line_counts(profiles: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -125,22 +128,38 @@ def training_rows(extracts: Extracts, workspace: Workspace | None = None) -> Dat
     return _joined_rows(extracts, workspace)
 
 
+def count_training_rows(extracts: Extracts, workspace: Workspace) -> int:
+    """How many rows the training table has, found without joining the metric lines."""
+    if (table := workspace.output("training_set")).current():
+        return table.read().count()
+    profiles = with_line_counts(placement_profiles(extracts), extracts.read("placement_metrics"))
+    return profiles.selectExpr("coalesce(sum(lines), 0)").first()[0]
+
+
 def training_table(extracts: Extracts, workspace: Workspace) -> DataFrame:
     """The written training table, built only if the workspace lacks it."""
     table = workspace.output("training_set")
     return table.read() if table.current() else table.write(_joined_rows(extracts, workspace))
 
 
+def fill_after_profiles(extracts: Extracts, workspace: Workspace) -> DataFrame:
+    """The written profiles of :func:`fill_after_table`, built only if the workspace lacks them."""
+    table = workspace.output("profiles_fill_after")
+    if table.current():
+        return table.read()
+    by_placement = extracts.read("placement_metrics").groupBy("frozen_placement_id")
+    first_lines = by_placement.agg(F.expr("min(metric_line) AS first_line"))
+    profiles = stored(placement_profiles(extracts, fills=BASIC_FILLS).join(first_lines, "frozen_placement_id"))
+    dictionary = first_joined_store(workspace).extend(profiles, "container_id", ["first_line", "property_line"])
+    return table.write(_with_container_labels(profiles, dictionary))
+
+
 def fill_after_table(extracts: Extracts, workspace: Workspace) -> DataFrame:
     """The written training table in its second form, built only if the workspace lacks it."""
     table = workspace.output("training_set_fill_after")
     if table.current():
         return table.read()
-    metrics = extracts.read("placement_metrics")
-    first_lines = metrics.groupBy("frozen_placement_id").agg(F.expr("min(metric_line) AS first_line"))
-    profiles = stored(placement_profiles(extracts, fills=BASIC_FILLS).join(first_lines, "frozen_placement_id"))
-    dictionary = first_joined_store(workspace).extend(profiles, "container_id", ["first_line", "property_line"])
-    rows = join_profiles(metrics, _with_container_labels(profiles, dictionary))
+    rows = join_profiles(extracts.read("placement_metrics"), fill_after_profiles(extracts, workspace))
     return table.write(rows.selectExpr(*TRAINING_COLUMNS))
 
 
