@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.nulls import MISSING
+from slotcast.operators.joins import spread_join
 from slotcast.operators.metrics import (
+    IS_SCORED,
     accuracy,
     class_report,
     count_cells,
@@ -13,9 +15,10 @@ from slotcast.operators.metrics import (
     regression_fit,
     summarize_chunks,
 )
+from slotcast.operators.ordering import running_totals
 from slotcast.sources.growing_tables import PieceTable, distinct_names
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace
+from slotcast.sources.workspace import Workspace, stored
 
 RUN = ("run_name",)
 CHUNK = ("run_name", "chunk_no")
@@ -84,6 +87,35 @@ def accuracy_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def choose_decision_threshold(spark: SparkSession, data_dir: str, *, least_positive: int = 1) -> DataFrame:
+    """Show precision and recall at every cut-off of each classification run, with its ROC area and best cut-off.
+
+    Classes from ``least_positive`` on are positive, and so are predictions from the cut-off on. The best
+    cut-off is the greatest of those with the most correct rows. Ties count half towards ``auc``.
+    """
+    scored = _logged(spark, data_dir, "classification").where(IS_SCORED)
+    steps = scored.groupBy(*RUN, F.expr("0 - prediction AS descending")).agg(
+        F.expr(f"count_if(actual >= {least_positive}) AS positives"),
+        F.expr(f"count_if(actual < {least_positive}) AS negatives"),
+    )
+    amounts = {"true_positives": "positives", "false_positives": "negatives"}
+    curve = stored(running_totals(steps, ["descending"], amounts, RUN).selectExpr("*", "0 - descending AS threshold"))
+    runs = curve.groupBy(*RUN).agg(
+        F.expr("sum(negatives * (true_positives - positives / 2)) AS ordered_pairs"),
+        F.expr("max((true_positives - false_positives, threshold)).threshold AS best"),
+    )
+    return spread_join(curve, stored(runs), RUN, spread_by="threshold").selectExpr(
+        *RUN,
+        "threshold",
+        *amounts,
+        "true_positives / (true_positives + false_positives) AS precision_score",
+        "try_divide(true_positives, true_positives_total) AS recall_score",
+        "try_divide(false_positives, false_positives_total) AS false_positive_rate",
+        "try_divide(ordered_pairs, double(true_positives_total) * false_positives_total) AS auc",
+        "threshold = best AS is_best",
+    )
+
+
 def r2_by_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give R-squared for each scored chunk of each regression run."""
     return regression_fit(_logged(spark, data_dir, "regression"), CHUNK).drop("mse")
