@@ -18,7 +18,9 @@ from slotcast.plans import (
     dictionaries,
     evaluation,
     features,
+    forecasts,
     hourly,
+    importance,
     intake,
     linear_fits,
     population_models,
@@ -26,6 +28,7 @@ from slotcast.plans import (
     profiling,
     reconciliation,
     regressors,
+    staged_classes,
     training_set,
     tuning,
 )
@@ -34,7 +37,8 @@ from slotcast.streaming import monitoring, scoring, tables
 
 _JOB_MODULES = (
     *(intake, training_set, hourly, populations, chunks, reconciliation, dictionaries, features, profiling),
-    *(population_models, classifiers, regressors, linear_fits, tuning, evaluation),
+    *(population_models, classifiers, staged_classes, regressors, linear_fits, tuning),
+    *(forecasts, importance, evaluation),
     *(tables, monitoring, scoring),
 )
 

@@ -46,6 +46,13 @@ def label_by_rule(rule: str, impressions: Column, threshold: int = DEFAULT_THRES
     return LABEL_RULES.get(rule, LABEL_RULES["class2"])(impressions)
 
 
+def class_count(rule: str) -> int:
+    """How many classes, numbered from 0, the rule of that name can give."""
+    if rule == "impressions":
+        raise ValueError("the rule 'impressions' gives counts, not classes")
+    return {"class5": 5, "class6": 6, "class7": 7, "class_one_based": 6}.get(rule, 2)
+
+
 def nearest_class(prediction: Column) -> Column:
     """The 64-bit integer nearest to a non-null ``prediction``; halves go to the even one."""
     representable = F.least(F.greatest(prediction, F.lit(-_GREATEST_CLASS)), F.lit(_GREATEST_CLASS))

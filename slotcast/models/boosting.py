@@ -10,13 +10,14 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.models.category_means import CategoryMeans
 from slotcast.models.examples import Encoder, Examples, Features, training_examples
 from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.splits import DEFAULT_SEED
 from slotcast.session import concurrently
 from slotcast.sources.files import Location
 
-_NUMBER_BINS = 32
+_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class Boosting:
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_share <= 1):
             raise ValueError(f"learning rate and feature share must be above 0 and at most 1: {self}")
 
-    def parameters(self, examples: Examples) -> dict[str, Any]:
-        """The arguments of a Spark ML boosting estimator for ``examples``."""
+    def parameters(self) -> dict[str, Any]:
+        """The arguments of a Spark ML boosting estimator."""
         return {
             "maxIter": self.trees,
             "maxDepth": self.max_depth,
@@ -45,7 +46,7 @@ class Boosting:
             "stepSize": self.learning_rate / 2,
             "featureSubsetStrategy": str(float(self.feature_share)),
             "minInfoGain": self.min_split_gain,
-            "maxBins": max(_NUMBER_BINS, examples.largest_set),
+            "maxBins": _BINS,
             "seed": self.seed,
             "weightCol": "weight",
         }
@@ -59,6 +60,7 @@ class BoostedTrees:
     """
 
     encoder: Encoder
+    means: CategoryMeans
     boosting: Boosting
     classes: Sequence[int] | None
     ensembles: Sequence[GBTClassificationModel | GBTRegressionModel]
@@ -81,18 +83,16 @@ class BoostedTrees:
 
     @classmethod
     def from_examples(cls, examples: Examples, boosting: Boosting) -> "BoostedTrees":
-        parameters, vectors, classes = boosting.parameters(examples), examples.vectors, examples.classes
+        def fit_target(place: int) -> GBTClassificationModel | GBTRegressionModel:
+            features, label = f"features{place}", f"{examples.targets[place].value} AS label"
+            if examples.classes is None:
+                estimator = GBTRegressor(**boosting.parameters())
+            else:
+                estimator = GBTClassifier(**boosting.parameters(), predictionCol="").setProbabilityCol("")
+            return estimator.setFeaturesCol(features).fit(examples.vectors.selectExpr(features, "weight", label))
 
-        def against_the_rest(label: int) -> GBTClassificationModel:
-            estimator = GBTClassifier(**parameters, predictionCol="").setProbabilityCol("")
-            return estimator.fit(vectors.selectExpr("features", "weight", f"double(label = {label}) AS label"))
-
-        if classes is None:
-            ensembles = [GBTRegressor(**parameters).fit(vectors)] if examples.count else []
-        else:
-            singled_out = classes if len(classes) > 2 else classes[1:]
-            ensembles = concurrently(vectors.sparkSession, against_the_rest, singled_out)
-        return cls(examples.encoder, boosting, classes, ensembles)
+        ensembles = concurrently(examples.vectors.sparkSession, fit_target, range(len(examples.targets)))
+        return cls(examples.encoder, examples.means, boosting, examples.classes, ensembles)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: a count, or a class. It is null if the model had no rows to learn from.
@@ -103,10 +103,11 @@ class BoostedTrees:
             return self._classify(rows)
         if not self.ensembles:
             return rows.withColumn("prediction", F.expr("double(NULL)"))
-        return self.ensembles[0].transform(self.encoder.with_vectors(rows)).drop("features")
+        return self.ensembles[0].transform(self._with_vectors(rows)).drop("features0")
 
     def save(self, location: Location) -> None:
         self.encoder.save(location)
+        self.means.save(location)
         summary = {"boosting": asdict(self.boosting), "classes": self.classes, "ensembles": len(self.ensembles)}
         (location / "model.json").write_json(summary)
         concurrently(
@@ -121,13 +122,17 @@ class BoostedTrees:
         kind = GBTRegressionModel if summary["classes"] is None else GBTClassificationModel
         paths = [(location / f"trees-{place}").path for place in range(summary["ensembles"])]
         ensembles = concurrently(location.spark, kind.load, paths)
-        return cls(Encoder.load(location), Boosting(**summary["boosting"]), summary["classes"], ensembles)
+        encoder, means = Encoder.load(location), CategoryMeans.load(location)
+        return cls(encoder, means, Boosting(**summary["boosting"]), summary["classes"], ensembles)
+
+    def _with_vectors(self, rows: DataFrame) -> DataFrame:
+        return self.encoder.with_vectors(self.encoder.with_codes(rows), self.means)
 
     def _classify(self, rows: DataFrame) -> DataFrame:
         if not self.ensembles:
             only = self.classes[0] if self.classes else "NULL"
             return rows.selectExpr("*", f"double({only} = 1) AS probability", f"double({only}) AS prediction")
-        scored = self.encoder.with_vectors(rows)
+        scored = self._with_vectors(rows)
         margins = [f"_margin{place}" for place in range(len(self.ensembles))]
         for margin, ensemble in zip(margins, self.ensembles):
             raw = ensemble.transform(scored)
@@ -142,4 +147,4 @@ class BoostedTrees:
             choices = " ".join(f"WHEN {margin} THEN {label}" for margin, label in zip(margins, self.classes))
             probability, prediction = "NULL", f"CASE greatest({', '.join(margins)}) {choices} END"
         classed = scored.selectExpr("*", f"double({probability}) AS probability", f"double({prediction}) AS prediction")
-        return classed.drop("features", *margins)
+        return classed.drop(*(trees.getFeaturesCol() for trees in self.ensembles), *margins)

@@ -1,0 +1,114 @@
+"""How trees see an unordered category, whatever its size: by the mean training target of each value.
+
+The best way to part a category's values in two is a cut in the order of those means (Fisher, 1958).
+So one number per category does the work of a whole block of indicators, which Spark's trees would
+keep in memory for every row. No value is dropped or hashed, and its spelling plays no part.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import chain
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from slotcast.functions.literals import literal
+from slotcast.operators.encoding import INLINE_ENTRIES
+from slotcast.operators.joins import spread_join
+from slotcast.sources.files import Location
+from slotcast.sources.workspace import stored
+
+_TABLE_SCHEMA = "column_name string, code bigint, means array<double>"
+_ALL_ROWS = ""
+
+
+class Target(NamedTuple):
+    """SQL for what one ensemble learns, and for the weight of a row in it."""
+
+    value: str
+    weight: str = "weight"
+
+
+@dataclass(frozen=True)
+class CategoryMeans:
+    """The means of one or more targets by the columns of ``codes``. A code that training never met gets ``overall``.
+
+    A short column's means travel inside the plan, in a list from code -1 on, and the others are
+    joined from the table ``long``. The values are the same either way.
+    """
+
+    codes: Sequence[str]
+    overall: list[float]
+    short: Mapping[str, list[list[float]]]
+    long: DataFrame | None = None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, sizes: Mapping[str, int], targets: Sequence[Target]) -> "CategoryMeans":
+        """Measure training ``rows``. ``sizes`` gives the number of known values of each code column."""
+        cells = ", ".join([f"'{_ALL_ROWS}', 0L", *(f"'{name}', bigint({name})" for name in sizes)])
+        # The last digits of a sum depend on the order of its terms, and the model must not.
+        means = ", ".join(f"float(sum(({weight}) * ({value})) / sum({weight}))" for value, weight in targets)
+        stacked = rows.selectExpr("*", f"stack({len(sizes) + 1}, {cells}) AS (_column, _value)")
+        table = stacked.groupBy("_column", "_value").agg(F.expr(f"CAST(array({means}) AS array<double>)"))
+        table = table.toDF("column_name", "code", "means")
+        long = [name for name, size in sizes.items() if size > INLINE_ENTRIES]
+        table = stored(table) if long else table
+        found = {(name, code): own for name, code, own in table.where(~table.column_name.isin(long)).collect()}
+        overall = found.get((_ALL_ROWS, 0), [0.0] * len(targets))
+        short = {
+            name: [found.get((name, code), overall) for code in range(-1, size)]
+            for name, size in sizes.items()
+            if name not in long
+        }
+        return cls(list(sizes), overall, short, table.where(table.column_name.isin(long)) if long else None)
+
+    @classmethod
+    def side_by_side(cls, parts: Sequence["CategoryMeans"]) -> "CategoryMeans":
+        """The targets of all ``parts``, which share their columns, so that one lookup finds them all."""
+        first = parts[0]
+        overall = [mean for part in parts for mean in part.overall]
+        by_code = {name: zip(*(part.short[name] for part in parts)) for name in first.short}
+        short = {name: [list(chain(*own)) for own in lists] for name, lists in by_code.items()}
+        if first.long is None or len(parts) == 1:
+            return cls(first.codes, overall, short, first.long)
+        numbered = (part.long.withColumn("part", F.lit(number)) for number, part in enumerate(parts))
+        by_part = F.map_from_entries(F.collect_list(F.struct("part", "means"))).alias("by_part")
+        gathered = reduce(DataFrame.union, numbered).groupBy("column_name", "code").agg(by_part)
+        defaults = literal([part.overall for part in parts], "array<array<double>>")
+        means = F.flatten(F.transform(defaults, lambda default, part: F.coalesce(gathered.by_part[part], default)))
+        return cls(first.codes, overall, short, stored(gathered.select("column_name", "code", means.alias("means"))))
+
+    @property
+    def targets(self) -> int:
+        return len(self.overall)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that :meth:`attach` adds."""
+        return [f"{name}_means" for name in self.codes]
+
+    def attach(self, coded: DataFrame) -> DataFrame:
+        """Add, for each code column, the array of its value's means."""
+        rows, means = coded, {}
+        for name, column in zip(self.codes, self.columns):
+            if name in self.short:
+                means[column] = literal(self.short[name], "array<array<double>>")[F.expr(f"int({name}) + 1")]
+            else:
+                own = self.long.where(self.long.column_name == name).selectExpr(f"code AS {name}", f"means AS {column}")
+                rows = spread_join(rows, own, name, "left", keys_from=coded)
+                means[column] = F.coalesce(column, literal(self.overall, "array<double>"))
+        return rows.withColumns(means)
+
+    def save(self, location: Location) -> None:
+        (location / "means.json").write_json({"codes": self.codes, "overall": self.overall, "short": self.short})
+        if self.long is not None:
+            self.long.write.parquet((location / "means").path)
+
+    @classmethod
+    def load(cls, location: Location) -> "CategoryMeans":
+        saved = cls(**(location / "means.json").read_json())
+        if len(saved.short) == len(saved.codes):
+            return saved
+        return replace(saved, long=location.spark.read.schema(_TABLE_SCHEMA).parquet((location / "means").path))

@@ -1,23 +1,21 @@
 """From table rows to the weighted feature vectors that tree models learn from."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
+from slotcast.models.category_means import CategoryMeans, Target
 from slotcast.operators.encoding import Vocabulary
 from slotcast.session import cached
 from slotcast.sources.files import Location
 
 MAX_CLASSES = 64
-# Trees weigh sets of values only for a category with fewer values than this; a larger one acts by its code.
-MAX_SET_VALUES = 512
 
 # Examples are cut into a few short partitions first, and into more only once those grow long.
 _FIRST_PARTITIONS = 8
@@ -29,17 +27,13 @@ _LONG_PARTITION = 250_000
 class Features:
     """The columns that a model reads, by the way it reads them.
 
-    ``numbers`` are used as they are and ``arrays``, given with their length, element by element.
-    Text is used by its ``codes``, as if they were numbers, or as unordered ``categories``.
-
-    A category stands for its whole block of indicators, and says which of them is set, if any.
-    Spark's trees keep every feature of every row in memory, so one slot is far cheaper than a block.
+    ``numbers`` are used as they are. Text is used by its ``codes``, as if they were numbers, or as
+    unordered ``categories``, which the trees see through :class:`CategoryMeans`.
     """
 
     numbers: Sequence[str] = ()
     categories: Sequence[str] = ()
     codes: Sequence[str] = ()
-    arrays: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def texts(self) -> list[str]:
@@ -47,7 +41,7 @@ class Features:
 
     @property
     def columns(self) -> list[str]:
-        return [*self.numbers, *self.texts, *self.arrays]
+        return [*self.numbers, *self.texts]
 
 
 @dataclass(frozen=True)
@@ -62,24 +56,28 @@ class Encoder:
         """An encoder that knows the text values of ``rows``."""
         return cls(features, Vocabulary.fit(rows, features.texts))
 
-    def with_vectors(self, rows: DataFrame, set_values: int = 0) -> DataFrame:
-        """Add ``features``. Categories with fewer than ``set_values`` values are marked as unordered."""
-        features, sizes = self.features, self.vocabulary.sizes
-        codes = {column: f"_code{place}" for place, column in enumerate(features.texts)}
-        inputs = {column: f"_input{place}" for place, column in enumerate([*features.texts, *features.arrays])}
-        prepared = [
-            array_to_vector(rows[column]).alias(inputs[column], metadata={"ml_attr": {"num_attrs": length}})
-            for column, length in features.arrays.items()
-        ]
-        prepared += [F.expr(f"{codes[column]} AS {inputs[column]}") for column in features.codes]
-        for column in features.categories:
-            # An unknown value takes the slot after the last known one. Only a double can be marked as nominal.
-            slot = F.expr(f"double(IF({codes[column]} < 0, {sizes[column]}, {codes[column]}))")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": sizes[column] + 1}}
-            prepared.append(slot.alias(inputs[column], metadata=nominal if 0 < sizes[column] < set_values else None))
-        encoded = self.vocabulary.encode(rows, codes).select("*", *prepared)
-        assembler = VectorAssembler(inputCols=[*features.numbers, *inputs.values()], outputCol="features")
-        return assembler.transform(encoded).drop(*codes.values(), *inputs.values())
+    @property
+    def numbers(self) -> list[str]:
+        """SQL, over the rows of :meth:`with_codes`, for the inputs that come before the categories."""
+        ordered = [*self.features.numbers, *map(self._code_columns.get, self.features.codes)]
+        return [f"double({quoted(name)})" for name in ordered]
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        return self.vocabulary.encode(rows, self._code_columns)
+
+    def measure(self, coded: DataFrame, targets: Sequence[Target]) -> CategoryMeans:
+        """The mean of each target for each value of each category."""
+        sizes = {self._code_columns[name]: self.vocabulary.sizes[name] for name in self.features.categories}
+        return CategoryMeans.fit(coded, sizes, targets)
+
+    def with_vectors(self, coded: DataFrame, means: CategoryMeans) -> DataFrame:
+        """Add ``features0``, ``features1`` and so on: one vector for each target of ``means``."""
+        vectors = []
+        for target in range(means.targets):
+            inputs = [*self.numbers, *(f"{column}[{target}]" for column in means.columns)]
+            vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
+            vectors.append(vector.alias(f"features{target}", metadata={"ml_attr": {"num_attrs": len(inputs)}}))
+        return means.attach(coded).select("*", *vectors).drop(*means.columns, *self._code_columns.values())
 
     def save(self, location: Location) -> None:
         (location / "columns.json").write_json(asdict(self.features))
@@ -89,21 +87,42 @@ class Encoder:
     def load(cls, location: Location) -> "Encoder":
         return cls(Features(**(location / "columns.json").read_json()), Vocabulary.load(location))
 
+    @property
+    def _code_columns(self) -> dict[str, str]:
+        return {column: f"_code{place}" for place, column in enumerate(self.features.texts)}
+
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached ``vectors`` with ``features``, ``label`` and ``weight``. ``classes`` is none for regression."""
+    """Cached ``vectors`` with ``label``, ``weight`` and a feature vector per target. Regression has no ``classes``."""
 
     encoder: Encoder
+    means: CategoryMeans
+    targets: Sequence[Target]
     vectors: DataFrame
     count: int
     classes: Sequence[int] | None
 
-    @property
-    def largest_set(self) -> int:
-        """The most slots that an unordered category has."""
-        sizes = (self.encoder.vocabulary.sizes[column] for column in self.encoder.features.categories)
-        return max((size + 1 for size in sizes if size < MAX_SET_VALUES), default=0)
+
+def weighted_examples(rows: DataFrame, features: Features, label: str, classify: bool, weight: str | None) -> DataFrame:
+    """Rows with equal features as one example per class, or as one with their mean ``label``, and its ``weight``.
+
+    That leaves the loss as it is, and turns a busy placement's many rows into a few.
+    """
+    row_weight = quoted(weight) if weight else "1L"
+    total = F.expr(f"sum({row_weight}) AS weight")
+    if classify:
+        return rows.groupBy(*features.columns, F.expr(f"{quoted(label)} AS label")).agg(total)
+    mean = F.expr(f"sum(double({quoted(label)}) * {row_weight}) / sum({row_weight}) AS label")
+    return rows.groupBy(*features.columns).agg(mean, total)
+
+
+def arranged(examples: DataFrame, features: Features, count: int) -> DataFrame:
+    """The examples, partitioned and ordered by their content alone, so that the same rows give the same model."""
+    short = min(math.ceil(count / _SHORT_PARTITION), _FIRST_PARTITIONS)
+    key = F.expr(f"xxhash64({quoted(*features.columns)})")
+    dealt = examples.repartition(max(1, short, math.ceil(count / _LONG_PARTITION)), key)
+    return dealt.sortWithinPartitions(key, "label").drop(*features.columns)
 
 
 @contextmanager
@@ -117,27 +136,22 @@ def training_examples(
 ) -> Iterator[Examples]:
     """Reduce ``rows`` to weighted examples, which stay cached for the block.
 
-    Rows with equal features become one example per class, or one with their mean label. That
-    leaves the loss as it is, and turns a busy placement's many rows into a few. The examples are
-    partitioned and ordered by their content alone, so the same rows always give the same model.
     Without a ``vocabulary``, one is fitted on the rows.
     """
-    row_weight = quoted(weight) if weight else "1L"
-    total = F.expr(f"sum({row_weight}) AS weight")
-    if classify:
-        grouped = rows.groupBy(*features.columns, F.expr(f"{quoted(label)} AS label")).agg(total)
-    else:
-        mean = F.expr(f"sum(double({quoted(label)}) * {row_weight}) / sum({row_weight}) AS label")
-        grouped = rows.groupBy(*features.columns).agg(mean, total)
-    with cached(grouped):
-        counts = _class_counts(grouped) if classify else None
-        count = sum(counts.values()) if classify else grouped.count()
+    with cached(weighted_examples(rows, features, label, classify, weight)) as grouped:
+        if classify:
+            counts = _class_counts(grouped)
+            count, classes = sum(counts.values()), sorted(counts)
+            # Two classes need one target; more get one each, against all others.
+            targets = [Target(f"double(label = {name})") for name in (classes if len(classes) > 2 else classes[1:])]
+        else:
+            count, classes = grouped.count(), None
+            targets = [Target("label")] if count else []
         encoder = Encoder(features, vocabulary) if vocabulary else Encoder.fit(grouped, features)
-        key = F.expr(f"xxhash64({quoted(*features.columns)})")
-        arranged = grouped.repartition(_partitions(count), key).sortWithinPartitions(key, "label")
-        vectors = encoder.with_vectors(arranged, min(MAX_SET_VALUES, count)).select("features", "label", "weight")
-        with cached(vectors):
-            yield Examples(encoder, vectors, count, sorted(counts) if classify else None)
+        coded = encoder.with_codes(grouped)
+        means = encoder.measure(coded, targets)
+        with cached(arranged(encoder.with_vectors(coded, means), features, count)) as vectors:
+            yield Examples(encoder, means, targets, vectors, count, classes)
 
 
 def _class_counts(grouped: DataFrame) -> dict[int, int]:
@@ -145,8 +159,3 @@ def _class_counts(grouped: DataFrame) -> dict[int, int]:
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"the label has more than {MAX_CLASSES} classes; train a regressor on it instead")
     return counts
-
-
-def _partitions(examples: int) -> int:
-    short = min(math.ceil(examples / _SHORT_PARTITION), _FIRST_PARTITIONS)
-    return max(1, short, math.ceil(examples / _LONG_PARTITION))

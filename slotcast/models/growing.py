@@ -1,73 +1,104 @@
 """Boosted trees that go on learning: each stage keeps all earlier trees and adds its own."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.literals import quoted
 from slotcast.models.boosting import Boosting
-from slotcast.models.examples import Encoder, training_examples
-from slotcast.session import cached
+from slotcast.models.category_means import CategoryMeans, Target
+from slotcast.models.examples import Encoder, arranged, weighted_examples
+from slotcast.models.forest import Forest, running_scores
+from slotcast.session import cached, concurrently
 from slotcast.sources.files import Location
-from slotcast.sources.workspace import Output
+from slotcast.sources.workspace import Output, scratch_scope
 
 
 @dataclass(frozen=True)
 class Loss:
-    """What a stage minimizes, as SQL over an example's mean ``label`` and the model's summed ``{score}``.
+    """What a stage minimizes, as SQL over an example's ``label`` and the array of the model's summed ``scores``.
 
-    New trees are fitted to the ``gap`` divided by the ``curvature``, which also weighs the example.
-    Of the ``steps``, the one with the least ``cost`` scales them. ``outcome`` turns a score into a prediction.
+    Each score has one of the ``targets``, to which its new trees are fitted. Of the ``steps``, the one
+    with the least ``cost`` scales them. ``outcome`` turns the scores into a prediction.
     """
 
     outcome: str
-    gap: str
-    curvature: str
+    targets: Sequence[Target]
     cost: str
     steps: Sequence[float]
 
 
-_CHANCE = "(1 / (1 + exp(-({score}))))"
-SQUARED = Loss(outcome="{score}", gap="label - {score}", curvature="1", cost="pow(label - ({score}), 2)", steps=(1.0,))
-# The curvature is kept high enough that no example asks for more than 4 in log-odds. A step of 0 is on
-# offer, so a stage never raises the loss on its own rows.
+def _newton_step(truth: str, chance: str) -> Target:
+    """The curvature is kept high enough that no example asks for more than 4 in log-odds."""
+    curvature = f"greatest({chance} * (1 - {chance}), abs({truth} - {chance}) / 4, 1e-6)"
+    return Target(f"({truth} - {chance}) / {curvature}", f"weight * {curvature}")
+
+
+# A step of 0 is on offer, so a stage never raises the loss on its own rows.
+_STEPS = (0.0, 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0)
+_CHANCE = "(1 / (1 + exp(-scores[0])))"
+SQUARED = Loss("scores[0]", [Target("label - scores[0]")], "pow(label - scores[0], 2)", steps=(1.0,))
 LOGISTIC = Loss(
     outcome=_CHANCE,
-    gap=f"label - {_CHANCE}",
-    curvature=f"greatest({_CHANCE} * (1 - {_CHANCE}), abs(label - {_CHANCE}) / 4, 1e-6)",
-    cost="greatest({score}, 0) + log1p(exp(-abs({score}))) - label * ({score})",
-    steps=(0.0, 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0),
+    targets=[_newton_step("label", _CHANCE)],
+    cost="greatest(scores[0], 0) + log1p(exp(-abs(scores[0]))) - label * scores[0]",
+    steps=_STEPS,
 )
 
 
+def softmax(classes: int) -> Loss:
+    """The log loss over the classes from 0 on. Its outcome is the array of their chances."""
+    odds = " + ".join(f"exp(scores[{name}] - array_max(scores))" for name in range(classes))
+    log_total = f"(array_max(scores) + ln({odds}))"
+    chances = [f"exp(scores[{name}] - {log_total})" for name in range(classes)]
+    targets = [_newton_step(f"int(label = {name})", chance) for name, chance in enumerate(chances)]
+    return Loss(f"array({', '.join(chances)})", targets, f"{log_total} - scores[label]", _STEPS)
+
+
 @dataclass(frozen=True)
 class Stage:
+    """What was learned from one delivery of rows: the order of the categories, and a forest per score."""
+
     name: str
-    trees: GBTRegressionModel
-    step: float
+    boosting: Boosting
+    means: CategoryMeans
+    forests: Sequence[Forest]
+
+    def save(self, location: Location) -> None:
+        self.means.save(location)
+        notes = {"name": self.name, "boosting": asdict(self.boosting), "forests": self.forests}
+        (location / "stage.json").write_json(notes)
+
+    @classmethod
+    def load(cls, location: Location) -> "Stage":
+        notes = (location / "stage.json").read_json()
+        forests = [Forest(*nodes) for nodes in notes["forests"]]
+        return cls(notes["name"], Boosting(**notes["boosting"]), CategoryMeans.load(location), forests)
 
 
 class GrowingModel:
     """A model that lives in a folder. Every stage is saved as it ends, and opening the folder resumes.
 
-    ``new_encoder`` is called only for a new model; after that the saved encoder holds.
+    ``new_encoder`` is called only for a new model; after that the saved encoder holds. Without it,
+    the model must exist. Scoring costs the same for each stage, however many there are.
     """
 
-    def __init__(self, location: Location, loss: Loss, new_encoder: Callable[[], Encoder]):
+    def __init__(self, location: Location, loss: Loss, new_encoder: Callable[[], Encoder] | None = None):
         self._location = location
         self._loss = loss
         encoder = Output(location / "encoder")
-        if not encoder.current():
+        if new_encoder and not encoder.current():
             with encoder.new_version() as version:
                 new_encoder().save(version)
         self._encoder = Encoder.load(encoder.require())
         self._stages: list[Stage] = []
         while version := self._next_stage().current():
-            trees = GBTRegressionModel.load((version / "trees").path)
-            self._stages.append(Stage(trees=trees, **(version / "stage.json").read_json()))
+            self._stages.append(Stage.load(version))
+        if any(len(stage.forests) != len(loss.targets) for stage in self._stages):
+            raise ValueError(f"the model in {location} was trained for another number of classes")
 
     @property
     def stages(self) -> list[str]:
@@ -80,47 +111,69 @@ class GrowingModel:
         """Add a stage for what is still unexplained in ``rows``. A known ``name``, or no rows, adds nothing.
 
         The model takes only ``share`` of the stage's correction, and so keeps more of what it learned before.
+        A ``name`` that was learned with other settings is an error.
         """
-        if name in self.stages:
+        if known := next((stage for stage in self._stages if stage.name == name), None):
+            if known.boosting != boosting:
+                raise ValueError(f"{self._location} learned {name!r} with other settings: {known.boosting}")
             return
-        features, vocabulary = self._encoder.features, self._encoder.vocabulary
-        with training_examples(rows, features, label, False, vocabulary, weight) as examples:
-            if not examples.count:
+        encoder, outputs = self._encoder, range(len(self._loss.targets))
+        examples = encoder.with_codes(weighted_examples(rows, encoder.features, label, len(outputs) > 1, weight))
+        targets = [Target(f"_target{output}", f"_weight{output}") for output in outputs]
+        named = (f"{sql} AS {column}" for pair in zip(self._loss.targets, targets) for sql, column in zip(*pair))
+        with scratch_scope(), cached(self._with_scores(examples).selectExpr("*", *named)) as scored:
+            if not (count := scored.count()):
                 return
-            scored, sums = self._with_stage_outputs(examples.vectors, self._stages)
-            gap, curvature = self._loss.gap.format(score="score"), self._loss.curvature.format(score="score")
-            targets = scored.selectExpr("features", "label", "weight AS n", f"{sums[-1]} AS score").selectExpr(
-                "*", f"({gap}) / {curvature} AS target", f"n * {curvature} AS weight"
-            )
-            with cached(targets):
-                trees = GBTRegressor(**boosting.parameters(examples), labelCol="target").fit(targets)
-                stage = Stage(name, trees, share * self._best_step(trees, targets))
-        with self._next_stage().new_version() as version:
-            trees.save((version / "trees").path)
-            (version / "stage.json").write_json({"name": stage.name, "step": stage.step})
-        self._stages.append(stage)
-
-    def predict(self, rows: DataFrame, stages: int | None = None) -> DataFrame:
-        """Add ``predictions``, which holds the prediction after each stage, or after each of the first ``stages``."""
-        scored, sums = self._with_stage_outputs(self._encoder.with_vectors(rows), self._stages[:stages])
-        outcomes = ", ".join(self._loss.outcome.format(score=score) for score in sums[1:])
-        return scored.select(*rows.columns, F.expr(f"CAST(array({outcomes}) AS array<double>) AS predictions"))
+            means = encoder.measure(scored, targets)
+            with cached(arranged(encoder.with_vectors(scored, means), encoder.features, count)) as vectors:
+                ensembles = concurrently(rows.sparkSession, lambda output: _fit(vectors, output, boosting), outputs)
+                step = share * self._best_step(ensembles, vectors)
+            with self._next_stage().new_version() as version:
+                Stage(name, boosting, means, [Forest.of(trees, step) for trees in ensembles]).save(version)
+        self._stages.append(Stage.load(version))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` of all stages together, which is null before the first."""
+        scored = self._with_scores(self._encoder.with_codes(rows))
+        prediction = f"IF({bool(self._stages)}, {self._loss.outcome}, NULL) AS prediction"
+        return scored.selectExpr(*map(quoted, rows.columns), prediction)
+
+    def predict_by_stage(self, rows: DataFrame) -> DataFrame:
+        """Add ``predictions``, which holds the prediction after each stage."""
+        scored = self._with_history(self._encoder.with_codes(rows), last_only=False)
+        predictions = f"transform(_history, scores -> {self._loss.outcome}) AS predictions"
+        return scored.selectExpr(*map(quoted, rows.columns), predictions)
 
     def _next_stage(self) -> Output:
         return Output(self._location / f"stage-{len(self._stages) + 1:06d}")
 
-    def _best_step(self, trees: GBTRegressionModel, targets: DataFrame) -> float:
-        steps = self._loss.steps
-        if len(steps) == 1:
-            return steps[0]
-        costs = (f"sum(n * ({self._loss.cost.format(score=f'score + {step}D * prediction')}))" for step in steps)
-        _, step = min(zip(trees.transform(targets).selectExpr(*costs).first(), steps))
-        return step
-
-    @staticmethod
-    def _with_stage_outputs(vectors: DataFrame, stages: Sequence[Stage]) -> tuple[DataFrame, list[str]]:
-        """The vectors with each stage's output, and SQL for the score before the first stage and after each."""
-        for number, stage in enumerate(stages):
-            vectors = stage.trees.transform(vectors).withColumnRenamed("prediction", f"_stage{number}")
-        terms = (f" + {stage.step}D * _stage{number}" for number, stage in enumerate(stages))
-        return vectors, list(accumulate(terms, initial="0D"))
+    def _with_scores(self, coded: DataFrame) -> DataFrame:
+        scores = F.expr(f"coalesce(get(_history, 0), array_repeat(0D, {len(self._loss.targets)}))")
+        return self._with_history(coded, last_only=True).withColumn("scores", scores).drop("_history")
+
+    def _with_history(self, coded: DataFrame, last_only: bool) -> DataFrame:
+        if not self._stages:
+            return coded.withColumn("_history", F.expr("CAST(array() AS array<array<double>>)"))
+        means, numbers = CategoryMeans.side_by_side([stage.means for stage in self._stages]), self._encoder.numbers
+        inputs = F.concat(F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)"), *means.columns)
+        first, width = len(numbers), len(numbers) + means.targets * len(means.columns)
+        places = [[*range(first), *range(first + target, width, means.targets)] for target in range(means.targets)]
+        history = running_scores(inputs, [stage.forests for stage in self._stages], places, last_only)
+        return means.attach(coded).withColumn("_history", history).drop(*means.columns)
+
+    def _best_step(self, ensembles: Sequence[GBTRegressionModel], vectors: DataFrame) -> float:
+        if len(self._loss.steps) == 1:
+            return self._loss.steps[0]
+        for trees in ensembles:
+            vectors = trees.transform(vectors)
+        moved = ", ".join(f"scores[{output}] + step * _move{output}" for output in range(len(ensembles)))
+        tried = vectors.withColumn("step", F.explode(F.lit(list(self._loss.steps))))
+        tried = tried.withColumn("scores", F.expr(f"array({moved})"))
+        costs = tried.groupBy("step").agg(F.expr(f"float(sum(weight * ({self._loss.cost}))) AS cost"))
+        return min((row.cost, row.step) for row in costs.collect())[1]
+
+
+def _fit(vectors: DataFrame, output: int, boosting: Boosting) -> GBTRegressionModel:
+    columns = {"featuresCol": "features", "labelCol": "_target", "weightCol": "_weight", "predictionCol": "_move"}
+    own = {role: f"{name}{output}" for role, name in columns.items()}
+    return GBTRegressor(**boosting.parameters() | own).fit(vectors)

@@ -4,8 +4,6 @@ A ``run_`` job takes its learning parameters from the caller. The ``train_`` job
 same with settings that suit a modest extract.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +20,20 @@ from slotcast.plans.chunked_training import ChunkedRows
 from slotcast.plans.chunks import SMALL_CHUNK_SIZE
 from slotcast.plans.features import WIDE_CATEGORIES, WIDE_NUMBERS, export_feature_matrices, sorted_code_rows
 from slotcast.plans.hourly import LANGUAGE_ORDER, measured
-from slotcast.plans.model_reports import STANDARD_LEARNING, load_model, model_name, report_classifier, save_model
+from slotcast.plans.model_reports import (
+    STANDARD_LEARNING,
+    load_model,
+    model_name,
+    report_classifier,
+    save_model,
+    staged_model_name,
+)
 from slotcast.plans.training_set import (
     CATEGORICAL_FEATURES,
     FILE_ORDER,
     NUMERIC_FEATURES,
     PLACEMENT_CATEGORIES,
+    fill_after_profiles,
     fill_after_table,
     first_joined_store,
     join_profiles,
@@ -41,8 +47,6 @@ from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
 
 DAILY_FEATURES = Features(numbers=NUMERIC_FEATURES, categories=CATEGORICAL_FEATURES)
-# A stage only has to correct the stages before it, so it needs few trees.
-STAGE_BOOSTING = Boosting(trees=3, learning_rate=0.5)
 _MATRIX_CLASSES = range(6)
 
 
@@ -142,8 +146,9 @@ def train_from_exported_matrices(
         export_feature_matrices(spark, data_dir, workspace.location.path)
     export = exports.require()
     columns = (export / "columns.json").read_json()
-    features, boosting = Features(arrays={"values": sum(columns.values())}), Boosting(trees, max_depth)
-    rows = stored(read_matrices(export / "matrices"))
+    blocks = [name for name in columns if name not in NUMERIC_FEATURES]
+    features, boosting = Features(numbers=NUMERIC_FEATURES, categories=blocks), Boosting(trees, max_depth)
+    rows = stored(read_matrices(export / "matrices", NUMERIC_FEATURES, blocks))
     model = BoostedTrees.fit(rows.where("split = 'train'"), features, "label", boosting, classify=True, weight="n")
     output = workspace.output(f"models/{model_name('matrices', boosting)}")
     save_model(model, output, columns=columns, export=export.path)
@@ -183,28 +188,28 @@ def boost_classifier_by_extract(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    trees_per_stage: int = STAGE_BOOSTING.trees,
-    max_depth: int = STAGE_BOOSTING.max_depth,
+    trees_per_stage: int = Boosting.trees,
+    max_depth: int = Boosting.max_depth,
 ) -> DataFrame:
     """Keep one classifier current: predict each metric extract, then go on training the same model on it.
 
     Each control row gets its chance of ten or more impressions before and after its extract's stage.
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
-    profiles = control_profiles(extracts, workspace)
+    profiles, boosting = control_profiles(extracts, workspace), Boosting(trees_per_stage, max_depth)
     lines = labelled_lines(extracts.read("placement_metrics"))
     counts = lines.groupBy("frozen_placement_id", "extract_name", "label").agg(F.expr("count(*) AS n"))
     model, examples = together(
         spark,
-        lambda: growing_classifier(workspace / "models" / "by_extract", profiles),
+        lambda: growing_classifier(workspace / "models" / staged_model_name("by_extract", boosting), profiles),
         lambda: stored(counts.join(profiles, "frozen_placement_id").sortWithinPartitions("extract_name")),
     )
-    boosting = replace(STAGE_BOOSTING, trees=trees_per_stage, max_depth=max_depth)
     for name in distinct_names(examples, "extract_name"):
         model.learn(name, examples.where(examples.extract_name == name), "label", boosting, weight="n")
 
     staged = lines.withColumn("stage", F.array_position(literal(model.stages, "array<string>"), lines.extract_name))
-    return join_profiles(staged, model.predict(profiles)).selectExpr(
+    by_stage = model.predict_by_stage(profiles).select("property_line", "frozen_placement_id", "predictions")
+    return join_profiles(staged, stored(by_stage)).selectExpr(
         *FILE_ORDER,
         "extract_name",
         "int(stage) AS stage",
@@ -245,7 +250,8 @@ def _classify_chunks(
     labels = first_joined_store(workspace)
     given = load_model(extracts.spark, model_dir, labels) if model_dir else None
     table = fill_after_table(extracts, workspace).fillna(MISSING, features.texts)
-    rows = ChunkedRows.of(table, features, label, chunk_size, split, needs_count=False)
+    profiles = fill_after_profiles(extracts, workspace).fillna(MISSING, features.texts)
+    rows = ChunkedRows.of(table, features, label, chunk_size, split, needs_count=False, profiles=profiles)
     if given:
         lines = rows.score(given)
     else:

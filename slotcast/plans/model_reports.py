@@ -28,6 +28,11 @@ def model_name(job: str, boosting: Boosting) -> str:
     return f"{job}_rate{boosting.learning_rate}_depth{boosting.max_depth}"
 
 
+def staged_model_name(job: str, boosting: Boosting) -> str:
+    """A staged model resumes from its folder, so other settings must lead to another."""
+    return f"{model_name(job, boosting)}_trees{boosting.trees}"
+
+
 def save_model(model: BoostedTrees, output: Output, labels: DictionaryStore | None = None, **notes) -> None:
     """Save a new version of a model, with the container ``labels`` and ``notes`` on how its rows were prepared."""
     with output.new_version() as version:
@@ -77,6 +82,14 @@ def report_classifier(scored: DataFrame, output: Output, populations: Sequence[s
         publish(version, tables, figures)
 
 
+def report_classes(scored: DataFrame, output: Output, by: str, tables: Mapping[str, DataFrame] | None = None) -> None:
+    """Report the confusion matrix and the classes of rows with ``label``, ``prediction`` and a count ``n``."""
+    outcomes = scored.selectExpr(by, "bigint(label) AS actual", "bigint(prediction) AS predicted", "n")
+    with output.new_version() as version:
+        cells = write_table(sum_cells(outcomes, [by]), version / "cells")
+        publish(version, tables or {}, {"confusion": full_matrix(cells, [by]), "classes": class_report(cells, [by])})
+
+
 def report_regressor(scored: DataFrame, output: Output, by: Sequence[str] = ()) -> None:
     """Evaluate rows with ``chunk_no``, ``role``, ``actual`` and ``prediction``.
 

@@ -33,7 +33,14 @@ from slotcast.plans.hourly import (
     wide_columns,
     wide_profiles,
 )
-from slotcast.plans.model_reports import STANDARD_LEARNING, model_name, model_notes, report_regressor, save_model
+from slotcast.plans.model_reports import (
+    STANDARD_LEARNING,
+    model_name,
+    model_notes,
+    report_regressor,
+    save_model,
+    staged_model_name,
+)
 from slotcast.session import together
 from slotcast.sources.files import Location
 from slotcast.sources.tables import Extracts, with_finite_numbers
@@ -65,12 +72,7 @@ def run_hourly_regressor(
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     boosting = Boosting(trees, max_depth, learning_rate)
-    vocabulary, rows = together(
-        spark,
-        lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),
-        lambda: _chunked(_hourly_rows(extracts, clean), HOUR_ORDER, chunk_size, early_stop),
-    )
-    model = _fit(rows.where("role = 'train'"), HOURLY_FEATURES, boosting, vocabulary)
+    model, rows = _fit_hourly(extracts, workspace, boosting, chunk_size, clean, early_stop, dictionary_dir)
     name = model_name("hourly", boosting)
     scored, _ = together(
         spark,
@@ -190,13 +192,13 @@ def boost_regressor_by_chunk(
     )
     count = numbered.count()
     size = chunk_size or max(1, math.ceil(count / 4))
-    location = workspace / "models" / model_name(f"by_chunk{size}", boosting)
+    location = workspace / "models" / staged_model_name(f"by_chunk{size}", boosting)
     model = GrowingModel(location, SQUARED, lambda: Encoder(HOURLY_FEATURES, vocabulary))
     for stage, first in enumerate(range(1, count + 1, size), start=1):
         chunk = f"row_no BETWEEN {first} AND {first + size - 1}"
         model.learn(chunk, numbered.where(chunk), "impressions", boosting, share=1 / stage)
     chunk_no = f"int((row_no - 1) div {size} + 1) AS chunk_no"
-    return model.predict(numbered).selectExpr(*HOUR_ORDER, chunk_no, "impressions", "predictions")
+    return model.predict_by_stage(numbered).selectExpr(*HOUR_ORDER, chunk_no, "impressions", "predictions")
 
 
 @dataclass(frozen=True)
@@ -253,6 +255,36 @@ def qa_prediction_range(
     return workspace.output("reports/prediction_ranges").write(checked)
 
 
+def hourly_model(extracts: Extracts, workspace: Workspace, model_dir: str | None = None) -> BoostedTrees:
+    """The model in ``model_dir``, or else that of :func:`train_hourly_regressor`, trained if the workspace has none."""
+    if model_dir:
+        return BoostedTrees.load(Output(Location(extracts.spark, model_dir)).require())
+    output = workspace.output(f"models/{model_name('hourly', Boosting())}")
+    if version := output.current():
+        return BoostedTrees.load(version)
+    model, _ = _fit_hourly(extracts, workspace, Boosting(), SMALL_CHUNK_SIZE)
+    save_model(model, output)
+    return model
+
+
+def _fit_hourly(
+    extracts: Extracts,
+    workspace: Workspace,
+    boosting: Boosting,
+    chunk_size: int,
+    clean: bool = True,
+    early_stop: bool = False,
+    dictionary_dir: str | None = None,
+) -> tuple[BoostedTrees, DataFrame]:
+    """The hourly regressor, and the rows that it was fitted and is validated on."""
+    vocabulary, rows = together(
+        extracts.spark,
+        lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),
+        lambda: _chunked(_hourly_rows(extracts, clean), HOUR_ORDER, chunk_size, early_stop),
+    )
+    return _fit(rows.where("role = 'train'"), HOURLY_FEATURES, boosting, vocabulary), rows
+
+
 def _coded_model(extracts: Extracts, workspace: Workspace) -> Location:
     """Where the model of :func:`train_coded_regressor` is saved. It is trained only if the workspace has none."""
     output = workspace.output(f"models/{model_name('coded', Boosting())}")

@@ -1,6 +1,7 @@
 """Dense, header-less CSV matrices with the label first, as outside trainers expect them."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -24,15 +25,24 @@ def write_matrices(rows: DataFrame, numbers: Sequence[str], blocks: int, locatio
         (location / f"split={split}").make_folder()
 
 
-def read_matrices(location: Location) -> DataFrame:
-    """The distinct rows of both matrices: ``split``, ``label``, the feature ``values``, and their count ``n``.
+def read_matrices(location: Location, numbers: Sequence[str], blocks: Sequence[str]) -> DataFrame:
+    """The distinct rows of both matrices with their count ``n``: ``split``, ``label``, ``numbers`` and ``blocks``.
 
-    Equal lines are counted before they are parsed, since parsing a dense line is the costly part.
+    A block is given as the position of its one among all indicators. Each indicator takes two
+    characters, so the positions follow from the lengths of the runs of zeros, and no dense line is
+    parsed or shuffled.
     """
     train, test = (
         location.spark.read.text((location / f"split={split}").path).selectExpr(f"'{split}' AS split", "value")
         for split in SPLITS
     )
-    lines = train.unionByName(test).groupBy("split", "value").count()
-    parsed = lines.selectExpr("split", "CAST(split(value, ',') AS array<double>) AS fields", "count AS n")
-    return parsed.selectExpr("split", "int(fields[0]) AS label", "slice(fields, 2, size(fields)) AS values", "n")
+    fields = train.unionByName(test).selectExpr("split", f"split(value, ',', {len(numbers) + 2}) AS fields")
+    runs = fields.selectExpr("*", f"split(fields[{len(numbers) + 1}], '1') AS runs")
+    reached = accumulate(f" + octet_length(runs[{block}]) + 1" for block in range(len(blocks)))
+    sparse = runs.selectExpr(
+        "split",
+        "int(fields[0]) AS label",
+        *(f"double(fields[{place}]) AS {quoted(name)}" for place, name in enumerate(numbers, start=1)),
+        *(f"(-1{end}) div 2 AS {quoted(name)}" for name, end in zip(blocks, reached)),
+    )
+    return sparse.groupBy(*map(quoted, sparse.columns)).count().withColumnRenamed("count", "n")

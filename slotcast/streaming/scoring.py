@@ -3,14 +3,13 @@
 Given the same ``work_dir``, a job goes on where it stopped, and neither loses nor doubles a batch.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.models.boosting import Boosting
 from slotcast.operators.metrics import accuracy, count_cells
 from slotcast.operators.populations import IS_CONTROL
-from slotcast.plans.classifiers import STAGE_BOOSTING, control_profiles, growing_classifier, labelled_lines
+from slotcast.plans.classifiers import control_profiles, growing_classifier, labelled_lines
 from slotcast.plans.population_models import full_model
 from slotcast.plans.training_set import FILE_ORDER, join_profiles, labelled_profiles
 from slotcast.session import together
@@ -74,20 +73,21 @@ def stream_predict_then_learn(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    trees_per_stage: int = STAGE_BOOSTING.trees,
-    max_depth: int = STAGE_BOOSTING.max_depth,
+    trees_per_stage: int = Boosting.trees,
+    max_depth: int = Boosting.max_depth,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Score each arriving batch with the current classifier, then go on training the classifier on that batch.
 
     Each control row gets its chance of ten or more impressions from a model that has not seen it;
     ``model_stages`` counts the batches learned by then. Before the first, there is no prediction.
+    Settings that change between runs apply to the batches still to come.
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     profiles = control_profiles(extracts, workspace)
     state = workspace / "streams" / "predict_then_learn"
     model = growing_classifier(state / "model", profiles)
-    boosting = replace(STAGE_BOOSTING, trees=trees_per_stage, max_depth=max_depth)
+    boosting = Boosting(trees_per_stage, max_depth)
     log = ScoreLog(state, f"{_SCORED_SCHEMA}, probability double, model_stages int")
 
     def score_and_learn(lines: DataFrame, batch: str) -> None:
@@ -95,10 +95,11 @@ def stream_predict_then_learn(
         if batch in model.stages:
             return
         labelled = labelled_lines(lines)
-        chances = model.predict(profiles).selectExpr("*", "try_element_at(predictions, -1) AS probability")
+        counts = stored(labelled.groupBy("frozen_placement_id", "label").agg(F.expr("count(*) AS n")))
+        shown = profiles.join(counts, "frozen_placement_id", "left_semi")
+        chances = model.predict(shown).withColumnRenamed("prediction", "probability")
         outcome = ["int(probability > 0.5) AS predicted", "probability", f"{len(model.stages)} AS model_stages"]
         log.append(batch, join_profiles(labelled, chances).selectExpr(*FILE_ORDER, "label", *outcome))
-        counts = labelled.groupBy("frozen_placement_id", "label").agg(F.expr("count(*) AS n"))
         model.learn(batch, profiles.join(counts, "frozen_placement_id"), "label", boosting, weight="n")
 
     drain(extracts, "placement_metrics", METRIC_COLUMNS, state, score_and_learn, batches)
