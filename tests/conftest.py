@@ -9,7 +9,7 @@ from slotcast.session import open_session
 from tests.odd_extracts import odd_extracts
 from tests.support import sample_data, stops_enabled, write_extracts
 
-TESTS_AT_A_TIME = 6
+TESTS_AT_A_TIME = 8
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,8 @@ import pytest
 from slotcast.cli import build_parser, jobs, main
 from slotcast.plans.configuration import JobConfig, example_settings
 from slotcast.plans.population_models import train_three_populations
-from tests.support import assert_same_rows, stated, versions
+from slotcast.plans.tuning import run_tuning
+from tests.support import assert_same_rows, stated, values, versions
 
 
 def test_a_job_runs_from_the_command_line(spark, odd_data, tmp_path, work_dir):
@@ -23,6 +24,14 @@ def test_the_configured_learning_type_picks_the_search(spark, odd_data, tmp_path
     assert "baseline_mse" in capsys.readouterr().out
 
 
+def test_the_configuration_sets_the_grid(spark, odd_data, tmp_path):
+    grid = {"learning_rates": [0.2], "max_depths": [2, 1], "feature_shares": [1.0], "min_split_gains": [0.5]}
+    config = tmp_path / "job.json"
+    config.write_text(json.dumps(example_settings("tuned_regressor") | {"learning": {"trees": 1}, "grid": grid}))
+    points = run_tuning(spark, odd_data, config_path=str(config)).select("point_no", "max_depth", "min_split_gain")
+    assert values(points) == [(1, 1, 0.5), (2, 2, 0.5)]
+
+
 def test_options_follow_the_arguments_of_the_job():
     options = build_parser().parse_args(["approx_impression_quantiles", "folder", "--percents", "10", "90"])
     expected = {"job": "approx_impression_quantiles", "data_dir": "folder", "percents": [10, 90], "result_dir": None}

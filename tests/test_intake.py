@@ -1,8 +1,12 @@
 import csv
+import re
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
+from slotcast.functions.nulls import NULL_TOKENS
+from slotcast.plans.hourly import HOUR_ORDER, run_interval_dataset_from_files
 from slotcast.plans.intake import (
     clean_extract,
     merge_metric_extracts,
@@ -12,9 +16,19 @@ from slotcast.plans.intake import (
     undated_lines,
     validate_extracts,
 )
-from slotcast.sources.extract_lines import read_folder
+from slotcast.sources.extract_lines import LAYOUTS, read_folder
 from slotcast.sources.workspace import Workspace
-from tests.support import assert_same_rows, query, saved_report, stated, stop_before_finishing, values, versions
+from tests.support import (
+    assert_same_rows,
+    query,
+    read_extract,
+    saved_report,
+    stated,
+    stop_before_finishing,
+    values,
+    versions,
+    write_extracts,
+)
 
 
 @pytest.fixture
@@ -62,6 +76,48 @@ def test_the_column_order_is_a_parameter(spark, empty_data, files):
         read_positional_metrics(spark, empty_data, column_order=order[:2])
 
 
+def deliver(folder, odd_data: str) -> dict[str, list[dict]]:
+    """Write the four extracts as header-less files, and return the rows that such files can hold unchanged."""
+    tables = {
+        "hourly": "hourly_metrics",
+        "placement": "placement_metadata",
+        "content": "content_metadata",
+        "properties": "placement_properties",
+    }
+    readable = {None, *query("SELECT text FROM {readable_times}", odd_data)[0].to_pylist()}
+
+    def plain(value):
+        if isinstance(value, float):
+            return round(value, 2) if abs(value) < 1e9 else None
+        return None if value in NULL_TOKENS else re.sub("[\r\n]", " ", value) if isinstance(value, str) else value
+
+    delivered = {}
+    for layout, name in tables.items():
+        rows = [{column: plain(value) for column, value in row.items()} for row in read_extract(odd_data, name)]
+        rows = [row for row in rows if row.get("metrics_hour") in readable]
+        delivered[name] = [row for row in rows if row.get("frozen_content_id", 0) is not None]
+        (folder / layout).mkdir(parents=True)
+        with (folder / layout / "lines.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([row[field] for field in LAYOUTS[layout].fields] for row in delivered[name])
+            # A line that is corrupted on purpose.
+            file.write('7,"never closed\n')
+    return delivered
+
+
+@pytest.mark.parametrize(("clean", "statement"), [(True, "interval_dataset"), (False, "interval_dataset_complete")])
+def test_header_less_files_give_the_hourly_data_set(spark, odd_data, tmp_path, work_dir, clean, statement):
+    delivered = deliver(tmp_path / "files", odd_data)
+    build = partial(run_interval_dataset_from_files, spark, str(tmp_path / "files"), work_dir, clean=clean)
+    expected = stated(statement, write_extracts(tmp_path / "tables", **delivered)).drop_columns(list(HOUR_ORDER))
+    assert expected.num_rows
+    assert_same_rows(build(output_name="hours"), expected)
+    quarantines = (f"{version}/outcome=quarantine" for version in versions(work_dir, "intake/hours/*"))
+    bad_lines = spark.read.parquet(*quarantines).select("file_line", "reason")
+    assert values(bad_lines) == sorted((len(rows) + 1, "broken quoting") for rows in delivered.values())
+    with pytest.raises(FileNotFoundError, match="content is absent"):
+        build(output_name="hours", content_dir="not delivered")
+
+
 def test_validation_quarantines_just_the_bad_lines(spark, odd_data, work_dir):
     validate_extracts(spark, odd_data, work_dir)
     quarantine = Workspace(spark, work_dir).output("validation/quarantine").read()

@@ -1,3 +1,4 @@
+import inspect
 import math
 import random
 from itertools import accumulate
@@ -6,7 +7,7 @@ import pytest
 
 from slotcast.operators.ordering import number_rows, running_totals
 from slotcast.operators.splits import chunk_role, number_lines, random_split, with_chunks, with_roles
-from slotcast.plans.chunks import split_random
+from slotcast.plans.chunks import number_chunks, split_random
 from tests.support import assert_same_rows, frame, query, sample_data, values
 
 
@@ -56,6 +57,7 @@ def test_roles_of_chunks_of_two(spark, strategy, rows, roles):
 
 def test_chunks_hold_a_quarter_of_a_million_rows_by_default(spark):
     assert values(with_chunks(spark.range(250_001), ["id"]).groupBy("chunk_no").count()) == [(1, 250_000), (2, 1)]
+    assert inspect.signature(number_chunks).parameters["chunk_size"].default == 250_000
 
 
 def test_bad_chunk_arguments_are_rejected(spark):

@@ -1,11 +1,14 @@
 """Properties of the plans that decide whether a job holds up on large data."""
 
 import re
+from functools import partial
 
 import pytest
 
-from slotcast.plans import chunks, evaluation, features, populations, profiling, reconciliation
-from tests.support import sample_data
+from slotcast.plans import chunks, evaluation, features, intake, populations, profiling, reconciliation, regressors
+from slotcast.sources.files import Location
+from slotcast.sources.matrices import read_matrices
+from tests.support import sample_data, values, write_extracts
 
 
 @pytest.fixture
@@ -54,3 +57,60 @@ def test_the_prediction_log_is_scanned_once(plan_of, job):
 def test_rows_are_numbered_in_partitioned_windows(plan_of):
     (window,) = re.findall(r"windowspecdefinition\(([^)]*metric_line[^)]*)", plan_of(chunks.number_chunks))
     assert window.startswith("_bucket0")
+
+
+def metric_scans(session, job, odd_data, folder) -> list[str]:
+    """The description of each scan of the metrics in all the statements that a job runs."""
+    data_dir = write_extracts(folder / "extracts", odd_data)
+    history = session._jsparkSession.sharedState().statusStore()
+    job(session, data_dir).collect()
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    statements, scans = history.executionsList().iterator(), []
+    while statements.hasNext():
+        tree, _, details = statements.next().physicalPlanDescription().partition("\n\n")
+        ran = set(re.findall(r"Scan parquet +(\(\d+\))", tree.partition("== Initial Plan ==")[0]))
+        steps = (step.strip() for step in details.split("\n\n"))
+        scans += [step for step in steps if step.startswith(tuple(ran)) and re.search(f"{data_dir}/\\w+_metrics", step)]
+    return scans
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        chunks.number_chunks,
+        features.export_feature_matrices,
+        partial(regressors.run_hourly_regressor, learning_rate=0.3, max_depth=1, trees=1),
+    ],
+)
+def test_numbered_metric_lines_are_joined_once(large_spark, odd_data, tmp_path, job):
+    scans = metric_scans(large_spark, job, odd_data, tmp_path)
+    assert sum("_line#" in scan for scan in scans) == 1
+
+
+def test_population_filters_reach_the_scan_of_the_metrics(large_spark, odd_data, tmp_path):
+    scans = metric_scans(large_spark, populations.filter_both_exclusions, odd_data, tmp_path)
+    (lines,) = (scan for scan in scans if "metric_line#" in scan)
+    assert "IsNotNull(impressions)" in lines and "IsNotNull(metrics_day)" in lines
+
+
+def test_a_merge_reads_the_metrics_three_times_for_its_four_extracts(large_spark, odd_data, tmp_path):
+    assert len(metric_scans(large_spark, intake.merge_metric_extracts, odd_data, tmp_path)) == 3
+
+
+def test_busy_placements_are_looked_for_once(large_spark, odd_data, tmp_path):
+    def planned_twice(session, data_dir: str):
+        populations.control_rows(session, data_dir)
+        return populations.control_rows(session, data_dir)
+
+    scans = metric_scans(large_spark, planned_twice, odd_data, tmp_path)
+    assert ["metric_line#" in scan for scan in scans] == [False, True]
+
+
+def test_matrices_are_made_sparse_before_their_shuffle(spark, tmp_path):
+    for split, text in (("train", "3,1.1,1,0,0,0,1\n" * 2), ("test", "1,-2,0,0,1,1,0\n")):
+        (tmp_path / f"split={split}").mkdir()
+        (tmp_path / f"split={split}" / "matrix").write_text(text)
+    rows = read_matrices(Location(spark, str(tmp_path)), ["size"], ["colour", "shape"])
+    assert values(rows) == [("test", 1, -2.0, 2, 3, 1), ("train", 3, 1.1, 0, 4, 2)]
+    shuffles = re.findall(r"Exchange .*", rows._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any(re.search("value#|fields#|runs#", shuffle) for shuffle in shuffles)

@@ -1,13 +1,20 @@
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from slotcast.session import together
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace
-from slotcast.streaming.arrivals import drain
-from slotcast.streaming.monitoring import running_confusion, stream_chunk_metrics, stream_prediction_range
+from slotcast.sources.workspace import Workspace, stored
+from slotcast.streaming.arrivals import BATCH_BYTES_SETTING, drain
+from slotcast.streaming.monitoring import (
+    CHUNKS_PER_PARTITION,
+    running_confusion,
+    stream_chunk_metrics,
+    stream_prediction_range,
+)
 from slotcast.streaming.scoring import stream_predict_then_learn
 from slotcast.streaming.tables import stream_container_dictionary, stream_daily_totals, stream_training_set
 from tests.support import (
@@ -69,6 +76,34 @@ def test_a_single_file_is_replayed_in_the_same_ascending_batches(spark, large_sp
     assert [size for _, _, size in batches] == pytest.approx([lines / 4] * 4, rel=0.02)
 
 
+def test_batches_of_a_folder_are_bounded_by_bytes_and_leave_no_scratch(spark, tmp_path, work_dir):
+    for number in range(6):
+        file = tmp_path / "hourly_metrics.parquet" / f"{number}.parquet"
+        write_extract(file, "hourly_metrics", [{"hour_line": number, "frozen_placement_id": 1}])
+    session, sizes, scratch = spark.newSession(), [], []
+    session.conf.set(BATCH_BYTES_SETTING, 2 * file.stat().st_size)
+
+    def note(lines, _batch: str) -> None:
+        (table,) = together(session, lambda: stored(lines))
+        sizes.append(table.count())
+        scratch.extend(Path(urlparse(name).path) for name in table.inputFiles())
+        assert scratch[-1].exists()
+
+    state = Workspace(session, work_dir) / "stream"
+    drain(Extracts(session, str(tmp_path)), "hourly_metrics", ("hour_line",), state, note, batches=1)
+    assert sizes == [2, 2, 2] and not any(path.exists() for path in scratch)
+
+
+def test_later_chunks_leave_the_partitions_of_earlier_ones_alone(spark, tmp_path, work_dir):
+    scored = {"run_name": "run", "learning_type": "classification", "actual": 1}
+    for number in range(2):
+        row = scored | {"chunk_no": 1 + number * CHUNKS_PER_PARTITION, "prediction": float(number)}
+        write_extract(tmp_path / "prediction_log.parquet" / f"{number}.parquet", "prediction_log", [row])
+        chunks = stream_chunk_metrics(spark, str(tmp_path), work_dir)
+    assert values(chunks.select("running_n", "running_accuracy")) == [(1, 0.0), (2, 0.5)]
+    assert [spark.read.parquet(str(version)).count() for version in versions(work_dir, "streams/*/chunks")] == [1, 1]
+
+
 def test_late_files_correct_their_days(spark, odd_data, tmp_path, work_dir):
     lines = read_extract(odd_data, "hourly_metrics")
     for delivery in range(2):

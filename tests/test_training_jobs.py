@@ -2,15 +2,19 @@
 
 import json
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from slotcast.plans import classifiers, linear_fits, population_models, regressors, tuning
+from slotcast.plans import classifiers, linear_fits, population_models, regressors, staged_classes, tuning
 from slotcast.plans.configuration import example_settings
 from slotcast.plans.dictionaries import build_first_seen_dictionaries
+from slotcast.plans.forecasts import forecast_hourly_impressions, hourly_forecasts
 from slotcast.plans.hourly import HOUR_ORDER, LANGUAGE_ORDER, build_language_interval_dataset
+from slotcast.plans.importance import rank_feature_importance
+from slotcast.sources.workspace import Workspace
 from slotcast.streaming.scoring import stream_score_metrics
 from tests.support import (
     assert_same_rows,
@@ -34,6 +38,7 @@ POPULATION_STATEMENTS = {
 EVERY_TENTH = "if(chunk_no % 10 = 0, 'validate', 'train')"
 LAST_CHUNK = "CASE WHEN chunk_no < chunks THEN 'train' WHEN chunk_no > chunks THEN 'validate' ELSE 'unused' END"
 IS_MEASURED = "impressions IS NOT NULL AND hours_interval IS NOT NULL"
+ONE_STUMP = {"trees_per_stage": 1, "max_depth": 1}
 QUICK = {"learning_rate": 0.5, "max_depth": 2, "trees": 2}
 
 
@@ -91,6 +96,21 @@ def test_one_classifier_per_population(spark, data_dir, work_dir, job, populatio
     assert sum(cell["n"] for cell in report["confusion"]) == len(validation)
 
 
+def test_the_features_that_set_the_counts_rank_highest_under_any_partitioning(spark, large_spark, data_dir, work_dir):
+    result = rank_feature_importance(spark, data_dir, work_dir)
+    assert_same_rows(rank_feature_importance(large_spark, data_dir, work_dir), result)
+    assert len(versions(work_dir, "models/*/full")) == 1
+    ranked = result.toPandas().sort_values(["importance", "column_name"], ascending=[False, True])
+    assert ranked.rank_no.tolist() == list(range(1, 12))
+    importance = dict(zip(ranked.column_name, ranked.base_accuracy - ranked.shuffled_accuracy))
+    assert min(importance["container_type"], importance["slot_names"]) > max(0.01, importance["intent"])
+
+    held_out = f"{chunked_control_rows('mod10', 'class2')} AND role = 'validate' AND impressions IS NOT NULL"
+    scored = population_models.score_with_saved_model(spark, data_dir, work_dir).toPandas()
+    rows = query(held_out, data_dir).to_pandas().merge(scored)
+    assert set(zip(ranked.n, ranked.base_accuracy)) == {(len(rows), (rows.label == rows.predicted).mean())}
+
+
 def test_a_restart_reuses_tables_and_models(spark, odd_data, tmp_path, work_dir):
     settings = example_settings("filtered_populations") | {"learning": QUICK, "metric_extracts": ["w/1", ""]}
     settings |= {"chunk_size": 1, "categorical_columns": ["site", "metrics_day"]}
@@ -247,7 +267,7 @@ def test_perceptron(spark, data_dir, work_dir):
 
 
 def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, work_dir):
-    stop_before_finishing(work_dir, "by_extract/stage-000003")
+    stop_before_finishing(work_dir, "/stage-000003")
     with pytest.raises(InterruptedError):
         classifiers.boost_classifier_by_extract(spark, data_dir, work_dir)
     expected = """
@@ -255,7 +275,7 @@ def test_each_extract_improves_the_classifier_on_its_own_rows(spark, data_dir, w
                (impressions >= 10)::INT AS label
         FROM {training_set} WHERE weblab = 'missing' AND impressions IS NOT NULL"""
     rows = check_stated_columns(classifiers.boost_classifier_by_extract(spark, data_dir, work_dir), expected, data_dir)
-    assert len(versions(work_dir, "models/by_extract/stage-*")) == rows.stage.max()
+    assert len(versions(work_dir, "models/by_extract*/stage-*")) == rows.stage.max()
     assert (rows.p_before.isna() == (rows.stage == 1)).all()
     for number, stage in rows.groupby("stage"):
         after = log_loss(stage.label, stage.p_after)
@@ -275,6 +295,30 @@ def test_hourly_regressor(spark, data_dir, work_dir):
     assert len(fits) == 2 and min(fits.values()) >= 0.5
     assert {row["role"]: row["r2"] for row in saved_report(work_dir, "reports/hourly*")["fit"]} == pytest.approx(fits)
 
+    forecast = forecast_hourly_impressions(spark, data_dir, work_dir).groupBy("property_line").avg("prediction")
+    compared = rows.merge(forecast.toDF("property_line", "forecast").toPandas())
+    assert r2(compared.impressions, compared.forecast) >= 0.3
+    assert len(versions(work_dir, "models/*")) == 1
+
+
+def test_a_forecast_covers_the_scheduled_hours_and_replaces_only_its_day(spark, odd_data, work_dir):
+    expected = """
+        SELECT property_line, forecast_hour, frozen_placement_id,
+               floor((epoch(forecast_hour) - epoch(start_time)) / 86400)::BIGINT AS days_interval,
+               (epoch(forecast_hour) - epoch(start_time)) / 3600 AS hours_interval
+        FROM placement_properties JOIN {schedule_times} USING (property_line)
+        JOIN placement_metadata USING (frozen_placement_id) JOIN content_metadata USING (frozen_content_id)
+        JOIN range(TIMESTAMP '2024-03-12', TIMESTAMP '2024-03-13', INTERVAL 1 HOUR) AS hours(forecast_hour)
+          ON start_time <= forecast_hour AND (end_time IS NULL OR forecast_hour <= end_time)"""
+    forecast_hourly_impressions(spark, odd_data, work_dir)
+    other_day = forecast_hourly_impressions(spark, odd_data, work_dir, day="2024-03-10")
+    again = forecast_hourly_impressions(spark, odd_data, work_dir)
+    predictions = check_stated_columns(again, expected, odd_data).prediction
+    assert len(predictions) and np.isfinite(predictions).all()
+    assert_same_rows(hourly_forecasts(Workspace(spark, work_dir)).read(), again.union(other_day))
+    with pytest.raises(FileNotFoundError):
+        forecast_hourly_impressions(spark, odd_data, model_dir=f"{work_dir}/models/other")
+
 
 def test_a_trial_run_stops_after_eleven_chunks_of_complete_rows(spark, odd_data):
     rows = regressors.run_hourly_regressor(spark, odd_data, **QUICK, clean=False, chunk_size=10, early_stop=True)
@@ -360,6 +404,89 @@ def test_each_chunk_lowers_the_error_on_its_own_rows(spark, data_dir, work_dir):
     assert r2(rows.impressions, stages[:, -1]) >= 0.5
 
 
+def test_six_classes_are_learned_chunk_after_chunk(spark, data_dir, work_dir):
+    expected = f"""
+        SELECT metric_line, property_line, chunk_no, {EVERY_TENTH} AS role, class6 AS label
+        FROM (SELECT * REPLACE (ceil(row_no / ceil(count(*) OVER () / 10))::BIGINT AS chunk_no) FROM {{chunk_numbers}})
+        JOIN {{impression_labels}} USING (metric_line) JOIN placement_properties USING (property_line)
+        WHERE weblab = 'missing'"""
+    result = staged_classes.boost_digit_classifier_by_chunk(spark, data_dir, work_dir)
+    rows = check_stated_columns(result, expected, data_dir)
+    stages, chances = np.stack(rows.predictions), np.stack(rows.probabilities)
+    assert (stages.shape[1], chances.shape[1]) == (9, 6) and (stages[:, -1] == chances.argmax(axis=1)).all()
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+    assert_beats_the_commonest_label(rows.assign(predicted=stages[:, -1]))
+    errors = pd.DataFrame(stages != rows.label.to_numpy()[:, None]).groupby(rows.role).mean()
+    assert (errors[8] < errors[0]).all()
+
+    (model,) = Path(work_dir).glob("models/*")
+    options = ONE_STUMP | {"learning_rate": 1, "model_dir": str(model)}
+    given = staged_classes.run_classifier_by_chunk(spark, data_dir, work_dir, **options)
+    assert values(given.drop("chunk_no", "role")) == values(result.drop("chunk_no", "role"))
+    assert len(versions(work_dir, "models/*/stage-*")) == 9
+
+
+def test_the_staged_regressor_restarts_and_never_looks_ahead(spark, odd_data, tmp_path, work_dir):
+    stop_before_finishing(work_dir, "/stage-000003")
+    with pytest.raises(InterruptedError):
+        regressors.boost_regressor_by_chunk(spark, odd_data, work_dir, **ONE_STUMP)
+    saved = versions(work_dir, "models/*/stage-*")
+    resumed = regressors.boost_regressor_by_chunk(spark, odd_data, work_dir, **ONE_STUMP)
+    assert len(saved) == 2 and versions(work_dir, "models/*/stage-*")[:-2] == saved
+
+    early = set(values(resumed.where("chunk_no < 4").select("hour_line")))
+    lines = read_extract(odd_data, "hourly_metrics")
+    lines = [row | {"impressions": 9} if row["impressions"] and row["hour_line"] not in early else row for row in lines]
+    changed = write_extracts(tmp_path / "changed", odd_data, hourly_metrics=lines)
+    first, second = (
+        np.stack(rows.orderBy(*HOUR_ORDER).toPandas().predictions)
+        for rows in (resumed, regressors.boost_regressor_by_chunk(spark, changed, **ONE_STUMP))
+    )
+    assert (first == second).all(axis=0).tolist() == [True, True, True, False]
+
+
+def test_the_staged_classifier_never_looks_ahead_and_other_settings_start_anew(spark, odd_data, tmp_path, work_dir):
+    first = classifiers.boost_classifier_by_extract(spark, odd_data, work_dir, **ONE_STUMP)
+    stages, last = first.selectExpr("max(stage)", "max(extract_name)").first()
+    lines = read_extract(odd_data, "placement_metrics")
+    lines = [row | {"impressions": 0} if row["extract_name"] == last else row for row in lines]
+    changed = write_extracts(tmp_path / "changed", odd_data, placement_metrics=lines)
+    second = classifiers.boost_classifier_by_extract(spark, changed, **ONE_STUMP)
+    assert stages > 1 and values(first.where(first.stage < stages)) == values(second.where(second.stage < stages))
+    classifiers.boost_classifier_by_extract(spark, odd_data, work_dir, trees_per_stage=2, max_depth=1)
+    assert len(versions(work_dir, "models/*/stage-*")) == 2 * stages
+
+
+def test_cross_validation_picks_the_point_that_best_predicts_unseen_placements(spark, odd_data, tmp_path, work_dir):
+    grid = {"learning_rates": [0.3], "max_depths": [2], "feature_shares": [1.0], "min_split_gains": [9.0, 0.0]}
+    settings = example_settings("cross_validated_classifier") | {"grid": grid, "folds": 2, "learning": {"trees": 1}}
+    config = write_json(tmp_path / "job.json", settings)
+    expected = """
+        SELECT metric_line, property_line, frozen_placement_id, (frozen_placement_id & 1)::INT AS fold,
+               (impressions >= 10)::INT AS label
+        FROM {complete_control_rows} JOIN placement_properties USING (property_line)"""
+    result = tuning.cross_validate_by_placement(spark, odd_data, work_dir, config_path=config)
+    rows = check_stated_columns(result, expected, odd_data)
+    accuracies = (np.stack(rows.predictions) == rows.label.to_numpy()[:, None]).mean(axis=0)
+    assert set(rows.best_point) == {accuracies.argmax() + 1}
+    ((model,), (report,)) = versions(work_dir, "models/*"), versions(work_dir, "reports/*")
+    assert json.loads((model / "model.json").read_text())["boosting"]["min_split_gain"] == 9 * accuracies.argmax()
+    overall = spark.read.parquet(str(report / "accuracy")).where("fold IS NULL").select("point_no", "accuracy")
+    assert values(overall) == list(enumerate(accuracies, start=1))
+
+    lines = read_extract(odd_data, "placement_metrics")
+    lines = [
+        row | {"impressions": 1} if row["impressions"] and row["frozen_placement_id"] % 2 else row for row in lines
+    ]
+    changed = write_extracts(tmp_path / "changed", odd_data, placement_metrics=lines)
+    again = tuning.cross_validate_by_placement(spark, changed, config_path=config)
+    before, after = (values(part.where("fold = 1").drop("label", "best_point")) for part in (result, again))
+    assert before and before == after
+    with pytest.raises(ValueError, match="lacks the key grid, folds"):
+        config = write_json(tmp_path / "job.json", example_settings("tuned_classifier"))
+        tuning.cross_validate_by_placement(spark, odd_data, config_path=config)
+
+
 def test_the_linear_model_is_the_best_there_is(spark, odd_data):
     rows = query(
         """SELECT * FROM {linear_features} JOIN (SELECT hour_line, impressions FROM hourly_metrics) USING (hour_line)
@@ -418,7 +545,7 @@ def test_tuning_keeps_the_best_corner(spark, data_dir, work_dir, job, depths):
         assert sum(cell["n"] for cell in saved_report(work_dir, "reports/*")["confusion"]) == test_rows
     (model,) = versions(work_dir, "models/*")
     kept = json.loads((model / "model.json").read_text())["boosting"]
-    assert (kept["learning_rate"], kept["max_depth"], kept["feature_share"]) == corners[best]
+    assert (kept["learning_rate"], kept["max_depth"], kept["feature_share"]) == corners[best] and kept["trees"] == 10
 
 
 @pytest.mark.parametrize(
@@ -436,8 +563,12 @@ def test_tuning_keeps_the_best_corner(spark, data_dir, work_dir, job, depths):
         regressors.boost_regressor_by_chunk,
         linear_fits.train_linear_model,
         tuning.tune_regressor,
+        tuning.cross_validate_by_placement,
+        staged_classes.boost_digit_classifier_by_chunk,
+        forecast_hourly_impressions,
+        rank_feature_importance,
     ],
 )
 def test_training_on_no_rows_does_not_fail(spark, empty_data, job):
-    fixed_rows = {classifiers.train_from_exported_matrices: 72, tuning.tune_regressor: 8}
+    fixed_rows = {classifiers.train_from_exported_matrices: 72, tuning.tune_regressor: 8, rank_feature_importance: 11}
     assert len(job(spark, empty_data).collect()) == fixed_rows.get(job, 0)
