@@ -10,6 +10,7 @@ Each step is one aggregation over a narrow table, and only the domains' totals a
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import product
 from math import isfinite
 
 import numpy as np
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 # Steps are replayed from the stored rates, which are renewed this often.
 _STEPS_PER_TABLE = 8
+_STEP_LENGTHS = (1, 4, 16, 64, 256)
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,8 @@ class Mixture:
     """The wanted corpus: ``size`` times the words of the input, shared among the domains by ``weights``.
 
     Labelled domains that ``weights`` doesn't name are unwanted. No document is expected more than
-    ``max_rate`` times. The fit ends when all further steps are expected to change no total by more
-    than ``tolerance`` times the wanted words, or with a warning after ``max_steps``.
+    ``max_rate`` times. The fit ends when a step lowers the root mean square of the domains' relative
+    errors by no more than ``tolerance``, and fails after ``max_steps``.
     """
 
     weights: Mapping[str, float]
@@ -85,29 +87,36 @@ def mix_documents(
 def fit_rates(documents: DataFrame, weights: np.ndarray, mixture: Mixture) -> DataFrame:
     """Add the ``rate`` to a stored table of ``n_tokens`` and ``posteriors``, which are in the order of ``weights``.
 
-    A domain's error is divided by the words it has, and a rate's step by its document's words. The
-    gradient then changes no faster than the rates do, so a step of one is always safe.
+    A domain's squared error is divided by the words it has, and a rate's step by its document's words.
+    A step of length one then never raises the error. The same pass tries longer ones, and the best is taken.
     """
-    available = _totals(documents, F.lit(1.0), len(weights))
-    weights = weights * (available > 0)
+    (available,) = _totals(documents, [F.lit(1.0)], len(weights))
+    weights, scale = weights * (available > 0), np.where(available > 0, available, 1)
     wanted = mixture.size * available.sum()
     targets = wanted * weights / (weights.sum() or 1)
-    start = min(mixture.size, mixture.max_rate)
-    rated, totals, steps = documents.withColumn("rate", F.lit(float(start))), start * available, []
-    change = np.inf
-    for _ in range(mixture.max_steps):
-        if len(steps) == _STEPS_PER_TABLE:
-            rated, steps = stored(rated.withColumn("rate", _after(steps, mixture))), []
-        steps.append(((targets - totals) / np.where(available > 0, available, 1)).tolist())
-        before, totals = totals, _totals(rated, _after(steps, mixture), len(weights))
-        earlier_change, change = change, np.abs(totals - before).max()
-        # The changes shrink like a geometric series, whose sum is its first term over one minus its ratio.
-        if change <= mixture.tolerance * wanted * (1 - change / earlier_change):
+
+    def error(totals: np.ndarray) -> np.ndarray:
+        return np.sqrt(((totals - targets) ** 2 / scale).sum(axis=-1) / (wanted or 1))
+
+    start = float(min(mixture.size, mixture.max_rate))
+    rated, totals = documents.withColumn("rate", F.lit(start)), start * available
+    for step in range(1, mixture.max_steps + 1):
+        gaps = ((targets - totals) / scale).tolist()
+        descent = F.expr(" + ".join(f"posteriors[{domain}] * ({gap!r}D)" for domain, gap in enumerate(gaps)))
+        moved = (F.col("rate") + length * descent for length in _STEP_LENGTHS)
+        projected = [F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(mixture.max_rate))) for rate in moved]
+        tried = _totals(rated, projected, len(weights))
+        best = int(error(tried).argmin())
+        gain, totals = error(totals) - error(tried[best]), tried[best]
+        rated = rated.withColumn("rate", projected[best])
+        if gain <= mixture.tolerance:
             break
+        if step % _STEPS_PER_TABLE == 0:
+            rated = stored(rated)
     else:
-        log.warning("the mixing rates were still moving after %d steps", mixture.max_steps)
-    log.info("expected words per domain: %s; targets: %s", totals.round(), targets.round())
-    return rated.withColumn("rate", _after(steps, mixture))
+        raise ArithmeticError(f"the mixing rates were still moving after {mixture.max_steps} steps")
+    log.info("expected words per domain after %d steps: %s; targets: %s", step, totals.round(), targets.round())
+    return rated
 
 
 def _rates(docs: DataFrame, labels: DataFrame, mixture: Mixture, classifier: DomainClassifier) -> DataFrame:
@@ -122,18 +131,9 @@ def _rates(docs: DataFrame, labels: DataFrame, mixture: Mixture, classifier: Dom
     return rated.select("doc_id", "n_tokens", posteriors, "rate", F.floor(F.col("rate") + draw).alias("copies"))
 
 
-def _after(steps: list[list[float]], mixture: Mixture) -> Column:
-    """A document's rate after ``steps``. Each moves it by its posteriors' mean of the domains' relative gaps."""
-
-    def projected_step(rate: Column, gaps: Column) -> Column:
-        moved = rate + sum(F.col("posteriors")[domain] * gaps[domain] for domain in range(len(steps[0])))
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
-
-    return F.aggregate(literal(steps, "array<array<double>>"), F.col("rate"), projected_step)
-
-
-def _totals(documents: DataFrame, rate: Column, domains: int) -> np.ndarray:
-    """The words that each domain can expect."""
-    words = documents.select("posteriors", (rate * F.col("n_tokens")).alias("words"))
-    sums = (f"coalesce(sum(words * posteriors[{domain}]), 0)" for domain in range(domains))
-    return np.array(words.selectExpr(*sums).first())
+def _totals(documents: DataFrame, rates: list[Column], domains: int) -> np.ndarray:
+    """For each choice of rates, the words that each domain can expect."""
+    words = [(rate * F.col("n_tokens")).alias(f"words{choice}") for choice, rate in enumerate(rates)]
+    cells = product(range(len(rates)), range(domains))
+    sums = (f"coalesce(sum(words{choice} * posteriors[{domain}]), 0)" for choice, domain in cells)
+    return np.reshape(documents.select("posteriors", *words).selectExpr(*sums).first(), (len(rates), domains))
