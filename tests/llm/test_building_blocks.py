@@ -3,8 +3,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from slotcast.llm import corpus
 from slotcast.llm.batches import pieces, whole_groups
@@ -17,16 +15,14 @@ from tests.support import frame, values
 
 
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
-    @settings(deadline=None, database=None)
-    @given(st.lists(st.text("aAbé\x00 \n\x0b\u00a0", max_size=40), max_size=8))
-    def check(texts):
+    chance = random.Random(0)
+    for count in range(60):
+        texts = ["".join(chance.choices("aaaaAAAAbé\x00 \n\x0b\u00a0", k=chance.randrange(40))) for _ in range(count)]
         found = split_words(pa.array(["skipped", *texts], pa.string())[1:])
         expected = [word for text in texts for word in words_of(lower(text))]
         assert np.diff(found.bounds).tolist() == [len(words_of(text)) for text in texts]
         assert len(set(zip(expected, found.hashes))) == len(set(expected)) == len(set(found.hashes))
 
-    check()
-
 
 def test_pieces_keep_every_row_whole():
     texts = ["a" * size for size in (0, 500, 10, 10, 3_000, 0, 7)]
