@@ -1,8 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +20,10 @@ _LEAST_PROBE_SHARE = 1e-6
 _FILE_SPLIT_BYTES = 4 * 2**20
 _LEAST_TASK_BYTES = 256 * 2**10
 
+# The same plan over input of the same size is probed for busy keys only once.
+_MAX_KNOWN_PROBES = 4_096
+_known_busy_keys: dict[tuple[int, int, int], list[int]] = {}
+
 
 def spread_join(
     rows: DataFrame,
@@ -100,8 +102,7 @@ def _salted_join(
     # Equal keys hash alike only in the same type, so both sides use the type of the rows.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    hashes = keys_from.selectExpr(f"{key_hash} AS key")
-    busy = _busiest(_Keys(hashes, hashes.semanticHash(), input_bytes(hashes)), partitions, salts)
+    busy = _busiest(keys_from.selectExpr(f"{key_hash} AS key"), partitions, salts)
     if not busy:
         return rows.join(lookup, keys, how)
     key_salts = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in busy)}), {salts}L, 1L)"
@@ -113,18 +114,15 @@ def _salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-@dataclass(frozen=True)
-class _Keys:
-    """The key hashes of a table. The same plan over input of the same size counts as the same."""
-
-    hashes: DataFrame = field(compare=False)
-    plan: int
-    size: int
-
-
-@lru_cache(maxsize=64)
-def _busiest(keys: _Keys, partitions: int, salts: int) -> tuple[int, ...]:
-    """Hashes of the most frequent keys. They steer the salting only; the join's result never depends on them."""
-    share = min(1.0, max(_LEAST_PROBE_SHARE, salts * _PROBE_BYTES / max(keys.size, 1)))
-    counts = keys.hashes.sample(share, seed=0).groupBy("key").count().where(f"count >= {salts}")
-    return tuple(row.key for row in counts.orderBy(F.desc("count")).take(min(2 * partitions, _MAX_BUSY_KEYS)))
+def _busiest(hashes: DataFrame, partitions: int, salts: int) -> list[int]:
+    """The most frequent key ``hashes``. They steer the salting only; the join's result never depends on them."""
+    size = input_bytes(hashes)
+    probe = (hashes.semanticHash(), size, partitions)
+    if (busy := _known_busy_keys.get(probe)) is None:
+        share = min(1.0, max(_LEAST_PROBE_SHARE, salts * _PROBE_BYTES / max(size, 1)))
+        counts = hashes.sample(share, seed=0).groupBy("key").count().where(f"count >= {salts}")
+        busy = [row.key for row in counts.orderBy(F.desc("count")).take(min(2 * partitions, _MAX_BUSY_KEYS))]
+        if len(_known_busy_keys) >= _MAX_KNOWN_PROBES:
+            _known_busy_keys.clear()
+        _known_busy_keys[probe] = busy
+    return busy

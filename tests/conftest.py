@@ -23,6 +23,8 @@ def spark() -> SparkSession:
         # The tests' jobs are too short to gain from the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Tests of plans look their statements up after other tests have run many more.
+        "spark.sql.ui.retainedExecutions": "3000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("slotcast tests", settings)
