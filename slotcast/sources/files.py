@@ -74,12 +74,20 @@ class Location:
 
     def lacking_parquet_columns(self, columns: Iterable[str]) -> list[str]:
         """Those of ``columns`` that the footer of this Parquet file does not list."""
-        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
-        opened = source.fromPath(self._hadoop_path, self.spark._jsc.hadoopConfiguration())
-        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+        with self._parquet_reader() as reader:
             schema = reader.getFileMetaData().getSchema()
             return [column for column in columns if not schema.containsField(column)]
 
+    def parquet_row_groups(self) -> int:
+        """How many row groups this Parquet file has, which is the most tasks that can share its rows."""
+        with self._parquet_reader() as reader:
+            return reader.getRowGroups().size()
+
+    def _parquet_reader(self):
+        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        opened = source.fromPath(self._hadoop_path, self.spark._jsc.hadoopConfiguration())
+        return closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(opened))
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
