@@ -1,18 +1,29 @@
 """Tables of documents, and the steps on them that several operators share."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.sources.files import Location
+from slotcast.sources.files import Location, input_bytes, input_files
 from slotcast.sources.workspace import stored
 
 # The most ids that are broadcast to spare the texts a shuffle: 32 MiB of them.
 MAX_BROADCAST_IDS = 2**22
+# Less input than this is not worth a task of its own.
+_LEAST_TASK_BYTES = 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder."""
-    return spark.read.parquet((Location(spark, str(data_dir)) / f"{name}.parquet").path)
+    """The table ``<name>.parquet`` of a folder.
+
+    One task reads a whole row group. A table with so few that most cores would idle is dealt out to all of them.
+    """
+    table = spark.read.parquet((Location(spark, str(data_dir)) / f"{name}.parquet").path)
+    tasks = min(spark.sparkContext.defaultParallelism, input_bytes(table) // _LEAST_TASK_BYTES)
+    files = input_files(table)
+    row_groups = (Location(spark, unquote(file)).parquet_row_groups() for file in files)
+    return table.repartition(tasks) if 2 * len(files) < tasks and 2 * sum(row_groups) < tasks else table
 
 
 def whole_text(name: str = "text") -> Column:

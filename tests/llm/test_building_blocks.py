@@ -2,12 +2,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from slotcast.llm import corpus
 from slotcast.llm.batches import pieces, whole_groups
 from slotcast.llm.components import connected_components, local_roots
-from slotcast.llm.corpus import filter_ids, most_frequent, one_row_per_id
+from slotcast.llm.corpus import filter_ids, most_frequent, one_row_per_id, read_corpus
 from slotcast.llm.vector_sums import VECTOR_SCHEMA, as_stripes, sum_vectors
 from slotcast.llm.words import split_words
 from tests.llm.corpora import documents, lower, words_of
@@ -78,3 +79,15 @@ def test_vectors_are_summed_over_several_levels(spark):
 
     stripes = spark.range(5, numPartitions=5).mapInArrow(one_vector, VECTOR_SCHEMA)
     assert np.array_equal(sum_vectors(stripes, 10_000, fan_in=2), 10 * np.arange(10_000))
+
+
+@pytest.mark.parametrize("row_groups", [1, 100])
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path, row_groups):
+    folder, chance = tmp_path / "with space", random.Random(0)
+    folder.mkdir()
+    table = pa.table({"doc_id": range(1_000), "text": [chance.randbytes(2_500).hex() for _ in range(1_000)]})
+    pq.write_table(table, folder / "documents.parquet", row_group_size=len(table) // row_groups)
+    docs = read_corpus(spark, str(folder), "documents")
+    dealt_out = "Exchange" in docs._jdf.queryExecution().executedPlan().toString()
+    assert dealt_out == (row_groups == 1 and spark.sparkContext.defaultParallelism > 2)
+    assert values(docs.select("doc_id")) == list(range(1_000))
