@@ -1,19 +1,26 @@
-"""A softmax classifier on hashed words, which gives every text a posterior over domains."""
+"""Give every text a posterior over domains, of which number 0 is the unwanted text.
+
+Markers find the texts that one word makes unwanted, and a softmax on hashed words judges the rest.
+"""
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import Batches, as_lists, owners, pieces
+from slotcast.llm.batches import Batches, as_lists, bounds_of, owners, pieces
 from slotcast.llm.corpus import filter_ids
-from slotcast.llm.words import split_words
+from slotcast.llm.markers import Markers, learn_markers
+from slotcast.llm.words import Words, split_words
 from slotcast.sources.workspace import stored
 
+UNWANTED = 0
 _BATCH_ROWS = 128
 # Keeps the first steps of a rare word small, so that it cannot memorise its documents.
 _INITIAL_SQUARES = 0.3
@@ -23,14 +30,17 @@ _INITIAL_SQUARES = 0.3
 class DomainClassifier:
     """It learns from at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
-    A text is the set of its words, hashed to ``2 ** feature_bits`` features. Only those sets are
-    collected, so the sample never exceeds ``sample_rows * 2 ** feature_bits`` numbers.
+    A text is the set of its words, hashed to ``2 ** feature_bits`` features. Only those sets and
+    the words' different beginnings are collected. A marker must be in ``marker_support`` unwanted texts
+    of the sample, and these must be ``marker_purity`` of its holders.
     """
 
     sample_rows: int = 4_000
     feature_bits: int = 16
     epochs: int = 8
     learning_rate: float = 6.0
+    marker_support: int = 10
+    marker_purity: float = 0.95
 
     def posteriors(self, docs: DataFrame, labels: DataFrame, domains: int) -> DataFrame:
         """``doc_id``, ``n_tokens`` and ``posteriors`` for each text, learned from ``doc_id`` and ``domain`` numbers.
@@ -40,13 +50,20 @@ class DomainClassifier:
         labelled = labels.join(docs, "doc_id", "left_semi")
         chosen = stored(labelled.orderBy(F.xxhash64("doc_id")).limit(self.sample_rows))
         describe = partial(_describe, self.feature_bits)
-        examples = filter_ids(docs, chosen).mapInArrow(describe, "doc_id long, words array<int>")
+        examples = filter_ids(docs, chosen).mapInArrow(describe, "doc_id long, words array<int>, heads array<long>")
         sample = examples.join(chosen, "doc_id").toArrow().sort_by("doc_id")
         shared = docs.sparkSession.sparkContext.broadcast(self._fit(sample, domains))
         schema = "doc_id long, n_tokens long, posteriors array<double>"
         return docs.mapInArrow(partial(_classify, self.feature_bits, shared), schema)
 
-    def _fit(self, sample: pa.Table, domains: int) -> np.ndarray:
+    def _fit(self, sample: pa.Table, domains: int) -> tuple[Markers, np.ndarray]:
+        lists = sample["heads"].combine_chunks()
+        heads, bounds = lists.flatten().to_numpy().view(np.uint64), bounds_of(lists.value_lengths().to_numpy())
+        unwanted = sample["domain"].to_numpy() == UNWANTED
+        markers = learn_markers(heads, bounds, unwanted, self.marker_support, self.marker_purity)
+        return markers, self._fit_softmax(sample.filter(~markers.found_in(heads, bounds)), domains)
+
+    def _fit_softmax(self, sample: pa.Table, domains: int) -> np.ndarray:
         """AdaGrad on the log loss. The last feature is the bias."""
         weights = np.zeros((2**self.feature_bits + 1, domains))
         words, answers = sample["words"].combine_chunks(), sample["domain"].to_numpy()
@@ -66,13 +83,13 @@ class DomainClassifier:
         return weights.astype(np.float32)
 
 
-def _features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features of each text, the bias among them, their bounds, and each text's number of words."""
-    words, rows, bias = split_words(texts), np.arange(len(texts) + 1), 1 << bits
+def _features(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text, the bias among them, and their bounds."""
+    rows, bias = np.arange(len(words.bounds)), 1 << bits
     hashed = (words.hashes >> (64 - bits)).view(np.int64)
     cells = np.sort(np.append(owners(words.bounds) << (bits + 1) | hashed, rows[:-1] << (bits + 1) | bias))
     cells = cells[np.diff(cells, prepend=-1) > 0]
-    return cells & (2 * bias - 1), np.searchsorted(cells, rows << (bits + 1)), np.diff(words.bounds)
+    return cells & (2 * bias - 1), np.searchsorted(cells, rows << (bits + 1))
 
 
 def _scales(bounds: np.ndarray) -> np.ndarray:
@@ -88,13 +105,24 @@ def _softmax(weights: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> n
 
 def _describe(bits: int, batches: Batches) -> Batches:
     for batch in pieces(batches, "text"):
-        features, bounds, _ = _features(batch["text"], bits)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "words": as_lists(features.astype(np.int32), bounds)})
+        words = split_words(batch["text"])
+        features, bounds = _features(words, bits)
+        heads = [pd.unique(words.heads[start:end]).view(np.int64) for start, end in pairwise(words.bounds)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "words": as_lists(features.astype(np.int32), bounds),
+                "heads": pa.array(heads, pa.list_(pa.int64())),
+            }
+        )
 
 
 def _classify(bits: int, shared: Broadcast, batches: Batches) -> Batches:
+    markers, weights = shared.value
     for batch in pieces(batches, "text"):
-        features, bounds, n_words = _features(batch["text"], bits)
-        posteriors = _softmax(shared.value, features, bounds)
+        words = split_words(batch["text"])
+        given_away = markers.purity * markers.found_in(words.heads, words.bounds)
+        posteriors = _softmax(weights, *_features(words, bits)) * (1 - given_away[:, None])
+        posteriors[:, UNWANTED] += given_away
         lists = as_lists(posteriors.ravel(), np.arange(len(batch) + 1) * posteriors.shape[1])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_words, "posteriors": lists})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(words.bounds), "posteriors": lists})

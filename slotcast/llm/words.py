@@ -13,17 +13,21 @@ from slotcast.llm.batches import bounds_of, bytes_of, ranges
 
 # 2**64 divided by the golden ratio, an odd number whose multiples spread evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Text ``i`` has the words ``bounds[i]:bounds[i + 1]``. Their byte offsets count from ``origins[i]``."""
+    """Text ``i`` has the words ``bounds[i]:bounds[i + 1]``. Their byte offsets count from ``origins[i]``.
+
+    The ``heads`` are the first eight bytes of each word, the first of them lowest.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     origins: np.ndarray
+    heads: np.ndarray
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -41,8 +45,8 @@ def split_words(texts: pa.Array) -> Words:
     content, origins = bytes_of(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" " * 8))
     in_word = (content != ord(" ")) & (content - ord("\t") > ord("\r") - ord("\t"))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-    hashes = _hash_words(lower_case(content), starts, ends - starts)
-    return Words(hashes, np.searchsorted(starts, origins), starts, ends, origins[:-1])
+    hashes, heads = _hashes_and_heads(lower_case(content), starts, ends - starts)
+    return Words(hashes, np.searchsorted(starts, origins), starts, ends, origins[:-1], heads)
 
 
 def lower_case(content: np.ndarray) -> np.ndarray:
@@ -61,17 +65,17 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.nda
     return scramble(combined[ranges(bounds[:-1], counts)]), bounds_of(counts)
 
 
-def _hash_words(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _hashes_and_heads(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     eight_bytes = np.ndarray(max(len(content) - 7, 0), "<u8", content, strides=(1,))
 
-    def hash_parts(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        parts = eight_bytes[places] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-        return scramble(parts + bytes_left.view(np.uint64) * GOLDEN)
+    def hash_parts(places: np.ndarray, bytes_left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = eight_bytes[places] & LOW_BYTES[np.minimum(bytes_left, 8)]
+        return scramble(parts + bytes_left.view(np.uint64) * GOLDEN), parts
 
-    hashes = hash_parts(starts, lengths)
+    hashes, heads = hash_parts(starts, lengths)
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-    later_parts = hash_parts(starts[word] + skipped, lengths[word] - skipped)
+    later_parts, _ = hash_parts(starts[word] + skipped, lengths[word] - skipped)
     hashes[long] += np.add.reduceat(later_parts, bounds_of(further)[:-1])
-    return hashes
+    return hashes, heads

@@ -2,10 +2,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from slotcast.llm.markers import learn_markers
 from slotcast.llm.mixing import Mixture, fit_rates, mix_documents, mixing_rates
 from slotcast.llm.queries import TRAINING_MIXTURE, training_mixture
+from slotcast.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows
 from tests.support import frame, values
 
@@ -54,6 +57,25 @@ def test_a_dominant_domain_is_thinned_and_a_small_one_repeated(large_spark):
     assert [drawn[name] for name in vocabularies] == pytest.approx([400, 400, 0], abs=35)
 
 
+def test_one_telling_word_keeps_a_long_text_out_of_the_mixture(spark):
+    # The insult and its endings are made up for this test.
+    chance, vocabulary = random.Random(0), prose("web", 3_000).split()
+    texts = [" ".join(chance.choices(vocabulary, k=800)) for _ in range(400)]
+    texts[::5] = [f"{text} Grobnak{prose(text, 1)}," for text in texts[::5]]
+    labels = frame(spark, doc_id=range(200), domain=["web" if number % 5 else "toxic" for number in range(200)])
+    found = by_id(mixing_rates(documents(spark, texts), labels, Mixture({"web": 1}, size=0.8, max_rate=1)))
+    held_out = range(200, 400)
+    assert [round(found[number]["rate"]) for number in held_out] == [int(number % 5 > 0) for number in held_out]
+
+
+def test_copies_give_one_marker_and_common_or_rare_words_none():
+    texts = [f"usual {prose('copied', 30)}"] * 20 + ["usual seldom"] * 2 + ["usual", ""] * 20
+    words = split_words(pa.array(texts))
+    markers = learn_markers(words.heads, words.bounds, np.arange(len(texts)) < 22, support=10, purity=0.95)
+    assert len(markers.stems) == 1 and markers.purity == pytest.approx(21 / 22)
+    assert np.flatnonzero(markers.found_in(words.heads, words.bounds)).tolist() == list(range(20))
+
+
 def test_odd_rows_without_usable_labels_get_one_rate(spark):
     docs = documents(spark, [*ODD_TEXTS, "again", "no id"], ids=[*range(len(ODD_TEXTS)), 0, None])
     labels = frame(spark, doc_id=[1, 1, None, 999], domain=[None, None, "a", "a"])
