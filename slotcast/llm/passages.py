@@ -3,7 +3,7 @@
 1. Compact windows over word shingles give every run of passages a min-hash signature per band.
 2. Each run is joined to the earliest document with its signature, its *source*. So a passage in a
    million documents gives a million candidates, and no pairs among them.
-3. The stretches of document and source that the runs span are fetched and verified.
+3. The stretches of document and source that the runs span are fetched with a margin, and verified.
 4. A source may share the signature but not the passage. The passages that fail for that reason are
    compared with each other by fingerprint, so that no exact repeat is lost.
 
@@ -37,7 +37,8 @@ class Passages:
 
     It has at least ``min_words`` words, and so many of its shingles recur in the source that the two
     reach the Jaccard ``threshold``. It is found if all ``band_hashes`` min-hashes of one of the
-    ``bands`` agree, which they always do for an exact repeat.
+    ``bands`` agree, which they always do for an exact repeat. An edit may spoil the min-hashes of a near
+    repeat but not those of its neighbours, so ``margin_bytes`` on both sides of a match are verified too.
     """
 
     min_words: int = 50
@@ -45,12 +46,13 @@ class Passages:
     threshold: float = 0.8
     bands: int = 2
     band_hashes: int = 2
+    margin_bytes: int = 384
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.min_words or min(self.bands, self.band_hashes) < 1:
             raise ValueError("a passage needs at least one shingle, one band and one hash")
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must lie in (0, 1]")
+        if not 0 < self.threshold <= 1 or self.margin_bytes < 1:
+            raise ValueError("the threshold must lie in (0, 1], and the margin must be positive")
 
     @property
     def width(self) -> int:
@@ -104,7 +106,7 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
         .withColumn("source", F.expr("substring(content, source_start + 1, source_end - source_start)"))
         .drop("content")
         .join(texts, "doc_id")
-        .selectExpr("doc_id", "start", "runs", "source", "substring(content, start + 1, end - start) AS own")
+        .selectExpr("doc_id", "start", "end", "runs", "source", "substring(content, start + 1, end - start) AS own")
     )
     schema = "doc_id long, start long, end long, fingerprint long"
     checked = settled(pairs.mapInArrow(partial(_verify, passages), schema))
@@ -121,17 +123,18 @@ def _first_holders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, passages: Passages) -> DataFrame:
-    """A row per document and source, with the stretch of each that their common signatures span."""
+    """A row per document and source, with the stretch of each that their common signatures and margins span."""
     schema = "signature long, doc_id long, start int, end int, passages int"
     runs = stored(docs.mapInArrow(partial(_sign, passages), schema))
     shared = settled(spread_join(runs, _first_holders(runs, "signature"), "signature", spread_by="doc_id"))
     in_source = shared.where("doc_id = source_id").groupBy("signature")
     in_source = in_source.agg(F.min("start").alias("source_start"), F.max("end").alias("source_end"))
     followers = spread_join(shared.where("doc_id > source_id"), in_source, "signature", spread_by="doc_id")
+    margin = passages.margin_bytes
     return settled(
         followers.groupBy("doc_id", "source_id").agg(
-            *(F.min(name).alias(name) for name in ("start", "source_start")),
-            *(F.max(name).alias(name) for name in ("end", "source_end")),
+            *(F.greatest(F.min(name) - margin, F.lit(0)).alias(name) for name in ("start", "source_start")),
+            *((F.max(name) + margin).alias(name) for name in ("end", "source_end")),
             F.collect_list(F.struct("start", "passages")).alias("runs"),
         )
     )
@@ -160,9 +163,12 @@ def _verify(passages: Passages, batches: Batches) -> Batches:
     for batch in pieces(batches, "own", "source"):
         own, source = (_Shingled(batch[name], passages.shingle_words) for name in ("own", "source"))
         recurs = pc.is_in(own.per_row(), pa.array(source.per_row())).to_numpy(zero_copy_only=False)
-        firsts, lasts = _similar_spans(recurs, own.bounds, passages)
+        offsets, limits = batch["start"].to_numpy(), batch["end"].to_numpy()
+        # A margin may end within a word, and no span may.
+        whole_words = ((own.starts > 0) | (offsets == 0)[own.rows]) & (own.ends < (limits - offsets)[own.rows])
+        firsts, lasts = _similar_spans(recurs & whole_words, own.bounds, passages)
 
-        offsets, run_rows = batch["start"].to_numpy(), pc.list_parent_indices(batch["runs"]).to_numpy()
+        run_rows = pc.list_parent_indices(batch["runs"]).to_numpy()
         run_starts, run_lengths = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         run_firsts = np.searchsorted(own.rows << 32 | own.starts, run_rows << 32 | run_starts - offsets[run_rows])
         is_open = np.zeros(len(recurs), bool)

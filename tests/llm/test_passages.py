@@ -57,6 +57,27 @@ def test_an_earlier_fragment_does_not_hide_a_repeat(spark):
     assert values(found.select("doc_id", "text")) == list(enumerate([*fragments, *whole, *[""] * 12]))
 
 
+@pytest.mark.parametrize(("words", "least_recall"), [(50, 0.9), (75, 0.95), (150, 0.98)])
+def test_near_repeats_at_the_threshold_are_cut_whole(spark, words, least_recall):
+    # One changed word in fifty leaves a similarity of just over 0.8.
+    originals = [prose(number, words) for number in range(400)]
+    changed = [edited(text, *range(25, words - 4, 50)) for text in originals]
+    texts = [f"{prose(f'a{at}', 80)} {text} {prose(f'z{at}', 80)}" for at, text in enumerate(originals + changed)]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert all(found[at]["text"] == texts[at] for at in range(400))
+    cut_whole = [found[at]["text"] == texts[at].replace(text, "") for at, text in enumerate(changed, 400)]
+    assert np.mean(cut_whole) >= least_recall
+
+
+@pytest.mark.parametrize("margin_bytes", [1, 4, 9])
+def test_a_margin_that_ends_within_a_character_cuts_no_word(spark, margin_bytes):
+    originals = [" ".join(f"😀{word}😀" for word in prose(number, 120).split()) for number in range(40)]
+    texts = [*originals, *(edited(text, 20, 70) for text in originals), f"start{' ' * 20}{originals[0]}{' ' * 20}end"]
+    found = by_id(remove_repeated_passages(documents(spark, texts), Passages(margin_bytes=margin_bytes)))
+    assert all(set(words_of(found[at]["text"])) <= set(words_of(text)) for at, text in enumerate(texts))
+    assert words_of(found[80]["text"]) == ["start", "end"]
+
+
 def test_rows_with_odd_ids(spark):
     text = prose(0, 60)
     found = remove_repeated_passages(documents(spark, [text, text, text, text, None], ids=[None, 3, 3, 4, 5]))
