@@ -109,7 +109,7 @@ def _counts(text: Column, stop_words: list[str]) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(stop_words))),
-            "n_repeat_words": _let(_windows(words), _repeat_words),
+            "n_repeat_words": _let(_windows(words, WINDOW_WORDS), _repeat_words),
             "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -123,10 +123,15 @@ def _counts(text: Column, stop_words: list[str]) -> Column:
     return _let(all_words, lambda words: _let(all_lines, lambda lines: count(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    """A 64-bit hash of each window of words."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, place: F.xxhash64(F.concat_ws(" ", F.slice(words, place + 1, WINDOW_WORDS))))
+def _windows(words: Column, width: int) -> Column:
+    """A 64-bit hash of each ``width`` consecutive words, made from the hashes of their two halves."""
+    shift = width // 2
+
+    def doubled(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    return _let(_windows(words, width - shift), doubled) if shift else words
 
 
 def _repeat_words(windows: Column) -> Column:
