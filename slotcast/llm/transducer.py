@@ -5,6 +5,7 @@ that early, words that end in the same bytes and ids share their last states.
 """
 
 from collections.abc import Mapping
+from functools import cache
 from itertools import groupby
 from os.path import commonprefix
 from typing import NamedTuple
@@ -57,12 +58,21 @@ def compile_transducer(lexicon: Mapping[bytes, tuple[int, ...]]) -> Transducer:
     """The transducer of words without spaces. A state is added only if none with the same arcs exists."""
     states: dict[tuple, int] = {(): 0}
 
+    @cache
+    def state_before(tail: bytes) -> int:
+        """Where a word has parted from all others, its ids are out and only its ``tail`` is left to read."""
+        arc = (tail[0], state_before(tail[1:]), ()) if tail else (ord(_END), 0, ())
+        return states.setdefault((arc,), len(states))
+
     def state_for(words: list[bytes], depth: int, emitted: int) -> int:
         arcs = []
         for byte, group in groupby(words, lambda word: word[depth : depth + 1]):
             branch = list(group)
-            common = commonprefix([lexicon[word] for word in branch]) if len(branch) > 1 else lexicon[branch[0]]
-            target = state_for(branch, depth + 1, len(common)) if byte else 0
+            if len(branch) > 1:
+                common = commonprefix([lexicon[word] for word in branch])
+                target = state_for(branch, depth + 1, len(common))
+            else:
+                common, target = lexicon[branch[0]], state_before(branch[0][depth + 1 :]) if byte else 0
             arcs.append((ord(byte or _END), target, common[emitted:]))
         return states.setdefault(tuple(sorted(arcs)), len(states))
 
