@@ -52,7 +52,9 @@ class DomainClassifier:
         describe = partial(_describe, self.feature_bits)
         examples = filter_ids(docs, chosen).mapInArrow(describe, "doc_id long, words array<int>, heads array<long>")
         sample = examples.join(chosen, "doc_id").toArrow().sort_by("doc_id")
-        shared = docs.sparkSession.sparkContext.broadcast(self._fit(sample, domains))
+        markers, weights = self._fit(sample, domains)
+        # A broadcast carries no code, so it may hold none of this package's classes.
+        shared = docs.sparkSession.sparkContext.broadcast((weights, *markers))
         schema = "doc_id long, n_tokens long, posteriors array<double>"
         return docs.mapInArrow(partial(_classify, self.feature_bits, shared), schema)
 
@@ -118,7 +120,8 @@ def _describe(bits: int, batches: Batches) -> Batches:
 
 
 def _classify(bits: int, shared: Broadcast, batches: Batches) -> Batches:
-    markers, weights = shared.value
+    weights, *parts = shared.value
+    markers = Markers(*parts)
     for batch in pieces(batches, "text"):
         words = split_words(batch["text"])
         given_away = markers.purity * markers.found_in(words.heads, words.bounds)
