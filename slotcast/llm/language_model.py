@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.batches import Batches, as_lists, bounds_of, pieces
@@ -25,6 +25,7 @@ from slotcast.llm.corpus import ids_and_texts, most_frequent, one_row_per_id, se
 from slotcast.llm.maxent import Network, untrained_network
 from slotcast.llm.vector_sums import VECTOR_SCHEMA, as_stripes, sum_vectors
 from slotcast.llm.words import GOLDEN, split_words
+from slotcast.session import shuffle_partitions
 from slotcast.sources.files import input_bytes
 from slotcast.sources.workspace import stored
 
@@ -110,13 +111,19 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     return LanguageModel(counts, total, distinct, tokens, token_counts, network)
 
 
+def gradient_tasks(spark: SparkSession, batch_bytes: int) -> int:
+    """How many tasks share a batch. Each sends a whole gradient, so the cluster bounds them, and not the corpus."""
+    width = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return min(1 + batch_bytes // _GRADIENT_TASK_BYTES, width)
+
+
 def _smoothed_mass(total: int, distinct: int) -> float:
     return total + SMOOTHING * (distinct + 1)
 
 
 def _descend(texts: DataFrame, tokens: np.ndarray, network: Network, training: Training) -> Network:
     """Mini-batch gradient steps, each divided by a fading sum of how often a weight was observed and expected."""
-    tasks = min(1 + input_bytes(texts) // (training.batches * _GRADIENT_TASK_BYTES), 2**31 - 1)
+    tasks = gradient_tasks(texts.sparkSession, input_bytes(texts) // training.batches)
     curvature = np.zeros_like(network.weights)
     limit = _MAX_LOGIT / len(training.features)
     for batch in list(range(training.batches)) * training.epochs:

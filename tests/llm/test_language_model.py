@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from slotcast.llm.language_model import Training, train_language_model
+from slotcast.llm.language_model import Training, gradient_tasks, train_language_model
 from slotcast.llm.maxent import untrained_network
 from slotcast.llm.queries import language_model_scores
 from tests.llm.corpora import by_id, documents, lower, words_of, write_odd_documents
@@ -85,3 +85,8 @@ def test_the_gradient_matches_finite_differences():
     above, below = (network._replace(weights=network.weights + sign * nudge) for sign in (1, -1))
     change = (above.log10_probabilities(words, bounds) - below.log10_probabilities(words, bounds)).sum() * np.log(10)
     assert change == pytest.approx(2 * (gradient * nudge).sum(), rel=0.01)
+
+
+def test_the_gradients_sent_per_update_stop_growing_with_the_corpus(spark):
+    tasks = [gradient_tasks(spark, size) for size in (0, 2**25, 2**40, 2**47)]
+    assert 1 == tasks[0] < tasks[1] <= tasks[2] == tasks[3]
