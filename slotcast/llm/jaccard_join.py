@@ -7,6 +7,9 @@
 4. Only the texts that still have a partner are fetched, and their pairs are verified exactly.
 
 Pairs never leave a task. A tile returns a link count per text and a spanning forest of its links.
+
+Counting the links takes every tile. Dropping near copies takes only the classes, so it skips the tiles
+whose texts are already known to be in one class.
 """
 
 from functools import partial
@@ -46,57 +49,119 @@ def similarity_classes(
     and all texts without words are copies of each other. Rows without an id are left out, and rows
     that share one count once, with the greatest text. Other columns are ignored; no rows give no rows.
     """
-    return _classes(ids_and_texts(one_row_per_id(docs)), similarity, block_texts)
-
-
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs``, with all their columns, reduced to the least id of each of their :func:`similarity_classes`."""
-    docs = one_row_per_id(docs)
-    later = _classes(ids_and_texts(docs), similarity, BLOCK_TEXTS).where("doc_id != class_id")
-    return filter_ids(docs, stored(later.select("doc_id")), keep=False)
-
-
-def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    schema = "doc_id long, digest binary, shingles long, signature binary"
-    signed = stored(docs.mapInArrow(partial(_sign, similarity), schema))
-    members = signed.select("doc_id", "digest")
-    groups = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    copies = stored(spread_join(members, groups.where("copies > 1"), "digest", spread_by="doc_id").drop("digest"))
-    texts = filter_ids(signed, copies.where("doc_id != first_id"), keep=False)
-
-    schema = "doc_id long, tile long, side int, band int"
-    seats = settled(_by_tile(_seats(texts, similarity, block_texts)).mapInArrow(partial(_prune, similarity), schema))
-    needed = filter_ids(docs, seats).join(copies.drop("first_id"), "doc_id", "left").fillna({"copies": 1})
-    schema = "doc_id long, partner_id long, links long"
-    found = settled(_by_tile(seats.join(needed, "doc_id")).mapInArrow(partial(_verify, similarity), schema))
-
-    roots = connected_components(found.select("doc_id", "partner_id")).toDF("doc_id", "root")
-    linked = found.groupBy("doc_id").agg(F.sum("links").alias("links")).join(roots, "doc_id", "left")
-    everyone = members.join(copies, "doc_id", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    search = _Search(ids_and_texts(one_row_per_id(docs)), similarity, block_texts)
+    found = search.links(_dealt(search.members, _shared_buckets(search.members)), "0L", "blocks - 1")
+    linked = found.groupBy("doc_id").agg(F.sum("links").alias("links")).join(_roots(found), "doc_id", "left")
+    copies = search.copies
+    everyone = search.ids.join(copies, "doc_id", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
     joined = spread_join(everyone, linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left", "doc_id", copies)
     n_links = "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"
     return joined.selectExpr("doc_id", "coalesce(root, first_id) AS class_id", n_links)
 
 
-def _seats(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """A row with the signature for each text and each tile that it is in. A text alone in its bucket is in none."""
+def drop_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
+    """``docs``, with all their columns, reduced to the least id of each of their :func:`similarity_classes`.
+
+    Each block of a bucket first meets its two neighbours, which unites a group of near copies at a cost in
+    proportion to its size. The *strays*, which that leaves outside the bucket's largest class, then meet all blocks.
+    """
+    docs = one_row_per_id(docs)
+    search = _Search(ids_and_texts(docs), similarity, block_texts)
+    buckets = stored(_shared_buckets(search.members))
+    roots = _roots(search.links(_dealt(search.members, buckets), "greatest(own - 1, 0)", "least(own + 1, blocks - 1)"))
+    if (divided := _strays_first(search.members, buckets.where("blocks > 2"), roots)) is not None:
+        roots = _roots(search.links(divided, "0L", "IF(own < stray_blocks, blocks, stray_blocks) - 1"), roots)
+    return filter_ids(docs, stored(roots.select("doc_id").union(search.later_copies)), keep=False)
+
+
+class _Search:
+    """The different texts of a corpus, signed. In ``copies``, the ``first_id`` of equal texts stands for them all.
+
+    ``members`` has a row for each different text and ``band``, with its ``bucket`` and its ``load`` in a block.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, block_texts: int):
+        schema = "doc_id long, digest binary, shingles long, signature binary"
+        signed = stored(docs.mapInArrow(partial(_sign, similarity), schema))
+        digests = signed.select("doc_id", "digest")
+        groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        copies = spread_join(digests, groups.where("copies > 1"), "digest", spread_by="doc_id")
+        self.ids, self.copies = signed.select("doc_id"), stored(copies.drop("digest"))
+        self.later_copies = self.copies.where("doc_id != first_id").select("doc_id")
+        texts = filter_ids(signed, self.later_copies, keep=False)
+        self.members = _members(texts, similarity, block_texts)
+        self._docs, self._similarity, self._signatures = docs, similarity, texts.select("doc_id", "signature")
+
+    def links(self, dealt: DataFrame, first_block: str, last_block: str) -> DataFrame:
+        """The verified links where the ``own`` block of each member meets those from one SQL value to another."""
+        seats = _seats(dealt.join(self._signatures, "doc_id"), first_block, last_block)
+        schema = "doc_id long, tile long, side int, band int"
+        seats = settled(_by_tile(seats).mapInArrow(partial(_prune, self._similarity), schema))
+        needed = filter_ids(self._docs, seats).join(self.copies.drop("first_id"), "doc_id", "left")
+        seats = seats.join(needed.fillna({"copies": 1}), "doc_id")
+        schema = "doc_id long, partner_id long, links long"
+        return settled(_by_tile(seats).mapInArrow(partial(_verify, self._similarity), schema))
+
+
+def _roots(found: DataFrame, earlier_roots: DataFrame | None = None) -> DataFrame:
+    """The least id that links lead to, for each text that is not that one itself."""
+    links = found.select("doc_id", "partner_id")
+    return connected_components(links if earlier_roots is None else links.union(earlier_roots)).toDF("doc_id", "root")
+
+
+def _members(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     width = similarity.band_values * VALUE_TYPE.itemsize
     keys = (f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(similarity.bands))
     members = texts.selectExpr("doc_id", "shingles", f"posexplode(array({', '.join(keys)})) AS (band, bucket)")
     load = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_texts), F.col("shingles") / _BLOCK_SHINGLES))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks"))
-    shared = buckets.where("size > 1").drop("size")
-    return (
-        spread_join(members.drop("shingles"), shared, "bucket", spread_by="doc_id")
-        .join(texts.select("doc_id", "signature"), "doc_id")
-        .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
-        .selectExpr(
-            "doc_id",
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            f"CASE WHEN own = other THEN {_BOTH} WHEN own < other THEN {_LEFT} ELSE {_RIGHT} END AS side",
-            "band",
-            "signature",
-        )
+    return members.select("doc_id", "band", "bucket", load.alias("load"))
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of several texts, and how many ``blocks`` each fills."""
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
+    return buckets.where("size > 1").drop("size")
+
+
+def _dealt(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of those buckets, each with its ``own`` block."""
+    joined = spread_join(members, buckets, "bucket", spread_by="doc_id")
+    return joined.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+
+def _strays_first(members: DataFrame, buckets: DataFrame, roots: DataFrame) -> DataFrame | None:
+    """The members of those buckets that hold several classes, if any do. Strays fill the first ``stray_blocks``."""
+    if buckets.isEmpty():
+        return None
+    members = spread_join(members, buckets.select("bucket"), "bucket", spread_by="doc_id")
+    members = stored(members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    classes = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    loads = F.count("*").alias("classes"), F.sum("load").alias("load"), F.max(F.struct("load", "root")).alias("main")
+    divided = stored(
+        classes.groupBy("bucket")
+        .agg(*loads)
+        .where("classes > 1")
+        .withColumn("stray_blocks", F.expr("ceil(load - main.load)"))
+        .selectExpr("bucket", "main.root AS main_root", "stray_blocks", "stray_blocks + ceil(main.load) AS blocks")
+    )
+    if divided.isEmpty():
+        return None
+    as_stray = F.pmod(F.xxhash64("doc_id"), "stray_blocks")
+    in_main = F.col("stray_blocks") + F.pmod(F.xxhash64("doc_id"), F.col("blocks") - F.col("stray_blocks"))
+    own = F.when(F.col("root") == F.col("main_root"), in_main).otherwise(as_stray)
+    return spread_join(members, divided, "bucket", spread_by="doc_id").withColumn("own", own)
+
+
+def _seats(dealt: DataFrame, first_block: str, last_block: str) -> DataFrame:
+    """A row with the signature for each text and each tile that it is in."""
+    return dealt.selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS other").selectExpr(
+        "doc_id",
+        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
+        f"CASE WHEN own = other THEN {_BOTH} WHEN own < other THEN {_LEFT} ELSE {_RIGHT} END AS side",
+        "band",
+        "signature",
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from slotcast.llm.jaccard_join import drop_near_copies, similarity_classes
 from slotcast.llm.minhash import Similarity
 from slotcast.llm.queries import near_copy_classes
-from tests.llm.corpora import documents, edited, lower, prose, words_of, write_odd_documents
+from tests.llm.corpora import by_id, documents, edited, lower, prose, words_of, write_odd_documents
 from tests.support import values
 
 
@@ -73,3 +73,20 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     assert (signatures[:500] == signatures[500:1000]).mean() == pytest.approx(0.8, abs=0.01)
     _, partners = similarity.prune(signatures, np.arange(1000) % 500, np.arange(500, 1500))
     assert partners.tolist() == list(range(500, 1000))
+
+
+def test_dropping_finds_the_links_between_distant_blocks_of_a_bucket(either_spark):
+    # All texts start alike and so crowd the same buckets, but each with a tail is a near copy of its twin alone.
+    start = prose("start", 200)
+    family = [edited(start, place) for place in range(5, 200, 8)]
+    tailed = [f"{start} {prose(number, 60)}" for number in range(30)]
+    texts = [*tailed, *family, *(edited(text, 259) for text in tailed), tailed[0], None]
+    kept = drop_near_copies(documents(either_spark, texts), Similarity(bands=8, band_values=1), block_texts=3)
+    assert by_id(kept).keys() == {class_id for _, class_id, _ in all_pairs_classes(dict(enumerate(texts)))}
+    assert kept.count() == len(tailed) + 2
+
+
+def test_a_group_of_many_blocks_is_reduced_to_one_document(spark):
+    common = prose("common", 80)
+    texts = [f"{common} {number}" for number in range(3_000)]
+    assert by_id(drop_near_copies(documents(spark, texts), Similarity(bands=8), block_texts=16)).keys() == {0}
