@@ -57,6 +57,8 @@ def pieces(batches: Batches, *columns: str, size: int = 2**20) -> Batches:
         costs = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns) + _ROW_BYTES
         for start, end in portions(costs, size):
             yield batch.slice(start, end - start)
+    # The worker outlives its task, and numpy cannot reuse what Arrow's pool holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str, cost: Callable[[pa.RecordBatch], np.ndarray], limit: int) -> Batches:

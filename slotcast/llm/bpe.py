@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import Batches, as_lists, bytes_of, pieces
 from slotcast.llm.codec import Codec
-from slotcast.llm.corpus import ids_and_texts, most_frequent, settled, whole_text
+from slotcast.llm.corpus import ids_and_texts, in_small_batches, most_frequent, settled, whole_text
 from slotcast.sources.files import Location
 from slotcast.sources.workspace import scratch_folder
 
@@ -68,7 +68,7 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str | None = None, words: i
     spark = docs.sparkSession
     tokenizer_path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).absolute().as_uri()
     codec = Codec.from_definition(Location(spark, tokenizer_path).read_json())
-    counts = docs.select(whole_text()).mapInArrow(_count_words, "word string, count long")
+    counts = in_small_batches(docs).select(whole_text()).mapInArrow(_count_words, "word string, count long")
     frequent = most_frequent(settled(counts.groupBy("word").agg(F.sum("count").alias("count"))), words)
     folder = scratch_folder(spark)
     file = folder / f"lexicon-{folder.name}.arrow"
@@ -78,7 +78,7 @@ def compile_lexicon(docs: DataFrame, tokenizer_path: str | None = None, words: i
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in pieces(batches, "text", size=2 * _PIECE_BYTES):
+    for batch in pieces(batches, "text", size=_PIECE_BYTES):
         words, counts = pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten()).flatten()
         fits = pc.less_equal(pc.binary_length(words), _LONGEST_ENTRY)
         yield pa.record_batch({"word": words, "count": counts}).filter(fits)

@@ -12,6 +12,8 @@ from slotcast.sources.workspace import stored
 MAX_BROADCAST_IDS = 2**22
 # Less input than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 2**20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,9 +33,19 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, whose session from now on hands Python ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, and the allocators keep that memory after it ends.
+    """
+    if rows.sparkSession.conf.get(BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    return rows
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text())
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text())
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

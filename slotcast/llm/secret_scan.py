@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.batches import Batches, pieces
-from slotcast.llm.corpus import ids_and_texts, whole_text
+from slotcast.llm.corpus import ids_and_texts, in_small_batches, whole_text
 from slotcast.llm.spans import merge_spans
 from slotcast.llm.trigrams import TrigramIndexer, candidates, trigram_query
 
@@ -82,7 +82,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, placeho
             texts = zip(shard["text"].to_pylist(), findings)
             yield pa.array([_redacted(text, found, placeholder) for text, found in texts], pa.string())
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redact(whole_text())))
+    return in_small_batches(docs).withColumn("text", F.when(F.col("text").isNotNull(), redact(whole_text())))
 
 
 class _Scanner:
