@@ -4,31 +4,43 @@
 2. Each run is joined to the earliest document with its signature, its *source*. So a passage in a
    million documents gives a million candidates, and no pairs among them.
 3. The stretches of document and source that the runs span are fetched with a margin, and verified.
-4. A source may share the signature but not the passage. The passages that fail for that reason are
-   compared with each other by fingerprint, so that no exact repeat is lost.
+4. A source may share the signature but hold the passage edited, or only a part of it. The stretches of
+   the signature's other holders are then indexed by shingle, and any earlier one can be a source.
+5. A passage with too few shingles in earlier stretches is no repeat. Any other is verified against ever
+   more holders of its rarest shingles, until it is cut or none is left.
 
 Offsets count bytes until the last step, which lets Spark slice the texts without decoding them.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import Batches, bounds_of, owners, pieces, ranges
+from slotcast.llm.batches import Batches, bounds_of, owners, pieces, ranges, run_bounds
 from slotcast.llm.compact_windows import signature_runs
 from slotcast.llm.corpus import filter_ids, ids_and_texts, one_row_per_id, settled
 from slotcast.llm.spans import merge_spans
 from slotcast.llm.words import GOLDEN, scramble, shingles, split_words
-from slotcast.operators.joins import spread_join
+from slotcast.operators.joins import across_cores, spread_join
+from slotcast.sources.files import is_small
 from slotcast.sources.workspace import stored
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_STRETCHES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "own": pa.binary()})
+_LEADS = _STRETCHES.append(pa.field("shingles", pa.list_(pa.int64())))
+_REST_OF_WORD = re.compile(rb"\S*")
+# About so many holders of a shingle are tried first, and so many times more in each further pass.
+_WIDENING = 16
+_PASSAGES_PER_LEAD = 512
 
 
 @dataclass(frozen=True)
@@ -79,6 +91,10 @@ class _Shingled:
         """Hashes that are equal only for the same shingle in the same row."""
         return self.hashes + self.rows.view(np.uint64) * GOLDEN
 
+    def recurs_in(self, other: "_Shingled") -> np.ndarray:
+        """Which shingles the same row of ``other`` has too."""
+        return pc.is_in(self.per_row(), pa.array(other.per_row())).to_numpy(zero_copy_only=False)
+
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """For every document its ``doc_id``, its remaining ``text``, ``n_removed_words`` and the removed ``spans``.
@@ -91,13 +107,19 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     greatest text. Other columns are ignored; no rows give no rows.
     """
     docs = ids_and_texts(one_row_per_id(docs))
-    spans = _repeated_spans(docs, passages).groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    spans = _cuts(_repeated_spans(docs, passages))
     schema = "doc_id long, text string, n_removed_words long, spans array<struct<start: long, end: long>>"
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut, schema)
 
 
+def _cuts(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+
+
 def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
-    candidates = _candidates(docs, passages)
+    runs = stored(docs.mapInArrow(partial(_sign, passages), "signature long, doc_id long, start int, end int"))
+    shared = settled(spread_join(runs, _first_holders(runs, "signature"), "signature", spread_by="doc_id"))
+    candidates = _candidates(shared, passages)
     involved = stored(candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
     texts = filter_ids(docs, involved).selectExpr("doc_id", "binary(text) AS content")
     sources = texts.withColumnRenamed("doc_id", "source_id")
@@ -108,25 +130,65 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
         .join(texts, "doc_id")
         .selectExpr("doc_id", "start", "end", "runs", "source", "substring(content, start + 1, end - start) AS own")
     )
-    schema = "doc_id long, start long, end long, fingerprint long"
+    schema = "doc_id long, start long, end long, signature long"
     checked = settled(pairs.mapInArrow(partial(_verify, passages), schema))
+    spans = checked.where("signature IS NULL").drop("signature")
 
-    unexplained = checked.where("fingerprint IS NOT NULL")
-    repeated = spread_join(unexplained, _first_holders(unexplained, "fingerprint"), "fingerprint", spread_by="doc_id")
-    return checked.where("fingerprint IS NULL").unionByName(repeated.where("doc_id > source_id").drop("source_id"))
+    contested = _contested(shared.where("doc_id > source_id"), checked.where("signature IS NOT NULL"))
+    holders = filter_ids(docs, contested).join(contested, "doc_id")
+    stretches = settled(holders.mapInArrow(partial(_stretches, passages), "doc_id long, start long, own binary"))
+    return spans if stretches.isEmpty() else _with_later_sources(spans, stretches, passages)
 
 
-def _first_holders(rows: DataFrame, key: str) -> DataFrame:
-    """The least ``doc_id`` of each key that several documents have."""
+def _first_holders(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """The least ``doc_id`` of each key that several documents have, and further ``figures`` of its rows."""
     ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    return settled(rows.groupBy(key).agg(*ids).where("source_id < last_id").drop("last_id"))
-
-
-def _candidates(docs: DataFrame, passages: Passages) -> DataFrame:
+    return settled(rows.groupBy(key).agg(*ids, *figures).where("source_id < last_id").drop("last_id"))
+
+
+def _contested(followers: DataFrame, unexplained: DataFrame) -> DataFrame:
+    """Per document, its runs of the signatures for which an unexplained run has earlier holders left to try."""
+    firsts = followers.groupBy("signature").agg(F.min("doc_id").alias("first_id"))
+    lasts = unexplained.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
+    signatures = stored(firsts.join(lasts, "signature").where("first_id < last_id").drop("first_id"))
+    runs = spread_join(followers, signatures, "signature", spread_by="doc_id").where("doc_id <= last_id")
+    return stored(runs.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("runs")))
+
+
+def _with_later_sources(spans: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
+    """``spans``, and all that comparing each stretch with every one of an earlier document would add to them."""
+    postings = stored(stretches.mapInArrow(partial(_postings, passages), "shingle long, doc_id long, start long"))
+    recurring = _first_holders(postings, "shingle", F.count("*").alias("holders"))
+    postings = settled(spread_join(postings, recurring, "shingle", spread_by="doc_id"))
+    seen = postings.where("doc_id > source_id").groupBy("doc_id", "start")
+    seen = seen.agg(F.collect_list(F.struct("shingle", "holders")).alias("seen"))
+    waiting = settled(stretches.join(seen, ["doc_id", "start"]))
+    # A hash gives each holder a turn below their number, so no task has to sort those of a common shingle.
+    turn = "IF(doc_id = source_id, 0, pmod(xxhash64(doc_id), 1073741824) / 1073741824 * holders) AS turn"
+    offers = postings.selectExpr("shingle", "doc_id AS source_id", "start AS source_start", turn)
+    sources = stretches.toDF("source_id", "source_start", "source")
+
+    schema, tried = "doc_id long, start long, own binary, shingles array<long>", 0
+    while True:
+        with_cuts = waiting.join(_cuts(spans), "doc_id", "left")
+        leads = stored(with_cuts.mapInArrow(partial(_leads, passages, tried), schema))
+        if leads.isEmpty():
+            return spans
+        limit = max(tried, 1) * _WIDENING
+        wanted = leads.selectExpr("doc_id", "start", "explode(shingles) AS shingle")
+        due = offers.where(f"turn >= {tried} AND turn < {limit}")
+        due = stored(spread_join(due, stored(wanted.select("shingle").distinct()), "shingle", spread_by="source_id"))
+        pairs = spread_join(wanted, due, "shingle", spread_by="doc_id").where("source_id < doc_id")
+        pairs = stored(pairs.drop("shingle", "turn").distinct())
+        pairs = spread_join(across_cores(pairs, "doc_id"), sources, ["source_id", "source_start"], spread_by="doc_id")
+        found = pairs.join(F.broadcast(leads) if is_small(leads) else leads, ["doc_id", "start"])
+        found = found.select("doc_id", "start", "own", "source")
+        spans = spans.union(settled(found.mapInArrow(partial(_compare, passages), "doc_id long, start long, end long")))
+        waiting, tried = waiting.join(leads.select("doc_id"), "doc_id", "left_semi"), limit
+
+
+def _candidates(shared: DataFrame, passages: Passages) -> DataFrame:
     """A row per document and source, with the stretch of each that their common signatures and margins span."""
-    schema = "signature long, doc_id long, start int, end int, passages int"
-    runs = stored(docs.mapInArrow(partial(_sign, passages), schema))
-    shared = settled(spread_join(runs, _first_holders(runs, "signature"), "signature", spread_by="doc_id"))
     in_source = shared.where("doc_id = source_id").groupBy("signature")
     in_source = in_source.agg(F.min("start").alias("source_start"), F.max("end").alias("source_end"))
     followers = spread_join(shared.where("doc_id > source_id"), in_source, "signature", spread_by="doc_id")
@@ -135,7 +197,7 @@ def _candidates(docs: DataFrame, passages: Passages) -> DataFrame:
         followers.groupBy("doc_id", "source_id").agg(
             *(F.greatest(F.min(name) - margin, F.lit(0)).alias(name) for name in ("start", "source_start")),
             *((F.max(name) + margin).alias(name) for name in ("end", "source_end")),
-            F.collect_list(F.struct("start", "passages")).alias("runs"),
+            F.collect_list(F.struct("signature", "start", "end")).alias("runs"),
         )
     )
 
@@ -152,44 +214,111 @@ def _sign(passages: Passages, batches: Batches) -> Batches:
                     "doc_id": batch["doc_id"].take(text.rows[firsts]),
                     "start": text.starts[firsts].astype(np.int32),
                     "end": text.ends[firsts + counts + passages.width - 2].astype(np.int32),
-                    "passages": counts.astype(np.int32),
                 }
             )
 
 
 def _verify(passages: Passages, batches: Batches) -> Batches:
-    """The spans that a source explains, without a fingerprint, and the candidate passages outside them, with one."""
-    width = passages.width
+    """The spans that a source explains, without a signature, and the runs that it leaves open, with theirs.
+
+    A run is open if a shingle of it or of its margins lies outside those spans.
+    """
     for batch in pieces(batches, "own", "source"):
         own, source = (_Shingled(batch[name], passages.shingle_words) for name in ("own", "source"))
-        recurs = pc.is_in(own.per_row(), pa.array(source.per_row())).to_numpy(zero_copy_only=False)
         offsets, limits = batch["start"].to_numpy(), batch["end"].to_numpy()
         # A margin may end within a word, and no span may.
         whole_words = ((own.starts > 0) | (offsets == 0)[own.rows]) & (own.ends < (limits - offsets)[own.rows])
-        firsts, lasts = _similar_spans(recurs & whole_words, own.bounds, passages)
-
-        run_rows = pc.list_parent_indices(batch["runs"]).to_numpy()
-        run_starts, run_lengths = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        run_firsts = np.searchsorted(own.rows << 32 | own.starts, run_rows << 32 | run_starts - offsets[run_rows])
-        is_open = np.zeros(len(recurs), bool)
-        is_open[ranges(run_firsts, run_lengths)] = True
-        is_open[ranges(firsts, lasts - firsts - width + 2)] = False
-        unexplained = np.flatnonzero(is_open)
-        fingerprints = np.zeros(len(unexplained), np.uint64)
-        for shift in (*range(0, width, passages.shingle_words), width - 1):
-            fingerprints = scramble(fingerprints) + own.hashes[unexplained + shift]
-
-        explained = pa.nulls(len(firsts), pa.int64())
-        firsts, lasts = np.append(firsts, unexplained), np.append(lasts, unexplained + width - 1)
-        rows = own.rows[firsts]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": offsets[rows] + own.starts[firsts],
-                "end": offsets[rows] + own.ends[lasts],
-                "fingerprint": pa.concat_arrays([explained, pa.array(fingerprints.view(np.int64))]),
-            }
-        )
+        firsts, lasts = _similar_spans(own.recurs_in(source) & whole_words, own.bounds, passages)
+        yield _as_spans(batch, own, firsts, lasts).append_column("signature", pa.nulls(len(firsts), pa.int64()))
+
+        outside = whole_words.copy()
+        outside[ranges(firsts, lasts - firsts + 1)] = False
+        rows = pc.list_parent_indices(batch["runs"]).to_numpy()
+        signatures, starts, ends = (field.to_numpy().astype(np.int64) for field in batch["runs"].flatten().flatten())
+        reach = np.maximum([starts - passages.margin_bytes, ends + passages.margin_bytes] - offsets[rows], 0)
+        before, after = np.searchsorted((own.rows << 32 | own.starts)[outside], rows << 32 | reach)
+        runs = {"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends, "signature": signatures}
+        yield pa.record_batch(runs).filter(before < after)
+
+
+def _stretches(passages: Passages, batches: Batches) -> Batches:
+    """The text of each document's runs and their margins, in whole words. Those that overlap become one."""
+    margin = passages.margin_bytes
+    for batch in pieces(batches, "text"):
+        stretches = []
+        for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist()):
+            content = text.as_buffer().to_pybytes()
+            for start, end in merge_spans([(max(start - margin, 0), end + margin) for start, end in runs]):
+                start = _REST_OF_WORD.match(content, start).end() if start else 0
+                own = content[start : _REST_OF_WORD.match(content, end).end()]
+                stretches.append({"doc_id": doc_id, "start": start, "own": own})
+        yield pa.RecordBatch.from_pylist(stretches, _STRETCHES)
+
+
+def _postings(passages: Passages, batches: Batches) -> Batches:
+    for batch in pieces(batches, "own"):
+        own = _Shingled(batch["own"], passages.shingle_words)
+        distinct = np.sort(np.unique(own.per_row(), return_index=True)[1])
+        holders = batch.select(["doc_id", "start"]).take(own.rows[distinct])
+        yield holders.add_column(0, "shingle", pa.array(own.hashes[distinct].view(np.int64)))
+
+
+def _leads(passages: Passages, tried: int, batches: Batches) -> Batches:
+    """The parts of stretches that a further source could cut, each with shingles of which that source has one."""
+    for batch in pieces(batches, "own"):
+        own, leads = _Shingled(batch["own"], passages.shingle_words), []
+        seen, counts = (field.to_numpy() for field in batch["seen"].flatten().flatten())
+        seen = seen.view(np.uint64) + pc.list_parent_indices(batch["seen"]).to_numpy().view(np.uint64) * GOLDEN
+        holders = pa.array(counts).take(pc.index_in(own.per_row(), pa.array(seen))).fill_null(0).to_numpy()
+        # No single source explains more than all earlier stretches together.
+        firsts, lasts = _similar_spans(holders > 0, own.bounds, passages)
+        is_open = np.zeros(len(holders), bool)
+        is_open[ranges(firsts, lasts - firsts + 1)] = True
+        for row in np.unique(own.rows[firsts]):
+            doc_id, offset, content, cuts = (batch[name][row].as_py() for name in ("doc_id", "start", "own", "cuts"))
+            part = slice(*own.bounds[row : row + 2])
+            starts, ends, hashes = own.starts[part], own.ends[part], own.hashes[part].view(np.int64)
+            for start, end in merge_spans(cuts or []):
+                is_open[part][starts.searchsorted(start - offset) : ends.searchsorted(end - offset, "right")] = False
+            for first, last, rarest in _open_parts(is_open[part], holders[part], tried, passages):
+                text, wanted = content[starts[first] : ends[last]], np.unique(hashes[rarest])
+                leads.append({"doc_id": doc_id, "start": offset + starts[first], "own": text, "shingles": wanted})
+        yield pa.RecordBatch.from_pylist(leads, _LEADS)
+
+
+def _open_parts(
+    is_open: np.ndarray, holders: np.ndarray, tried: int, passages: Passages
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First and last shingle around the open passages of a stretch, and their rarest ones with holders left to try.
+
+    A source lacks at most ``width - least_shared`` shingles of a passage, so of one more it has at least one.
+    """
+    width, opened, seen = passages.width, bounds_of(is_open), bounds_of(holders > 0)
+    similar = seen[width:] - seen[:-width] >= passages.least_shared
+    starts = np.flatnonzero(similar & (opened[width:] > opened[:-width]))
+    for first, end in pairwise(run_bounds(starts // _PASSAGES_PER_LEAD)) if len(starts) else ():
+        own = starts[first:end, None]
+        order = np.argsort(holders[own + np.arange(width)], kind="stable")
+        rarest = np.unique(own + order[:, : width - passages.least_shared + 1])
+        if len(rarest := rarest[holders[rarest] > tried]):
+            # The neighbouring passages decide whether a chain is long enough.
+            yield max(own.min() - 2 * width, 0), min(own.max() + 3 * width, len(holders)) - 1, rarest
+
+
+def _compare(passages: Passages, batches: Batches) -> Batches:
+    """The spans that a source explains, in stretches of whole words."""
+    for batch in pieces(batches, "own", "source"):
+        own, source = (_Shingled(batch[name], passages.shingle_words) for name in ("own", "source"))
+        spans = _as_spans(batch, own, *_similar_spans(own.recurs_in(source), own.bounds, passages))
+        yield from pa.table(spans).group_by(spans.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _as_spans(batch: pa.RecordBatch, own: _Shingled, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
+    rows = own.rows[firsts]
+    offsets = batch["start"].to_numpy()[rows]
+    return pa.record_batch(
+        {"doc_id": batch["doc_id"].take(rows), "start": offsets + own.starts[firsts], "end": offsets + own.ends[lasts]}
+    )
 
 
 def _similar_spans(recurs: np.ndarray, bounds: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:

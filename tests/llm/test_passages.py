@@ -57,6 +57,38 @@ def test_an_earlier_fragment_does_not_hide_a_repeat(spark):
     assert values(found.select("doc_id", "text")) == list(enumerate([*fragments, *whole, *[""] * 12]))
 
 
+@pytest.mark.parametrize("earliest", ["edited", "fragment"])
+def test_the_earliest_holder_does_not_hide_a_near_repeat_of_a_later_one(either_spark, earliest):
+    # The texts and their edits are made up for the test.
+    whole = [prose(number, 60) for number in range(150)]
+    firsts = [edited(text, 20) if earliest == "edited" else " ".join(text.split()[:52]) for text in whole]
+    texts = [*firsts, *whole, *(edited(text, 40) for text in whole)]
+
+    def cut_whole(ids: range) -> set[int]:
+        found = by_id(remove_repeated_passages(documents(either_spark, texts[ids.start :], ids)))
+        return {at for at in range(300, 450) if found[at]["text"] == ""}
+
+    without_firsts = cut_whole(range(150, 450))
+    assert len(without_firsts) >= 135 and without_firsts <= cut_whole(range(450))
+
+
+def test_the_only_similar_holder_is_found_among_many(spark):
+    # Made-up decoys, each with three neighbouring words replaced: all shingles are common, but no decoy is similar.
+    whole = [prose(number, 50).split() for number in range(10)]
+    decoys = [
+        " ".join([*words[: 4 + at % 40], prose(f"{words[0]} {at}", 3), *words[7 + at % 40 :]])
+        for words in whole
+        for at in range(300)
+    ]
+    pairs = [text for words in whole for text in (" ".join(words), edited(" ".join(words), 25))]
+    texts = [*decoys, *pairs]
+    alone = by_id(remove_repeated_passages(documents(spark, pairs, range(len(decoys), len(texts)))))
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    matched, cut = ({at for at, row in rows.items() if row["text"] == ""} for rows in (alone, found))
+    assert len(matched) >= 7 and matched <= cut <= set(range(len(decoys) + 1, len(texts), 2))
+    assert all(found[at]["text"] == text for at, text in enumerate(texts) if at not in cut)
+
+
 @pytest.mark.parametrize(("words", "least_recall"), [(50, 0.9), (75, 0.95), (150, 0.98)])
 def test_near_repeats_at_the_threshold_are_cut_whole(spark, words, least_recall):
     # One changed word in fifty leaves a similarity of just over 0.8.
