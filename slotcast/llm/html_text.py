@@ -5,7 +5,7 @@ that recur on different pages. Blocks that those cover are boilerplate, and the
 
 Repetition alone errs in two ways, so the markup gets the last word. Reader comments and changing
 adverts are unique but no article; and a quotation or reprint within the article belongs to it,
-unless nearly every page of the host has it.
+unless nearly every page of the host has it. A ``<main>`` without an ``<article>`` gives no such protection.
 
 A task holds one *shard* of a few megabytes: several small hosts, or a part of a large one. What is
 frequent in a host is frequent in one of its parts, so their suffix arrays nominate the substrings,
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import Batches, as_lists, bounds_of, owners, pieces, ranges
 from slotcast.llm.corpus import whole_text
-from slotcast.llm.html_blocks import FURNITURE, PLAIN, Block, page_blocks
+from slotcast.llm.html_blocks import FURNITURE, MAIN, PLAIN, Block, page_blocks
 from slotcast.llm.suffix_array import distinct_pages, pages_sharing, widest_cover
 from slotcast.llm.url_filter import url_host
 from slotcast.llm.words import shingles, split_words
@@ -257,4 +257,8 @@ def _article(
         unique = prose & ~repeated
     # If nearly all pages have nearly all of the body, they are copies of one article.
     is_copy = sizes[body & ~template].sum() < sizes[body & template].sum()
+    # If most of the rest is repeated, the article itself is on further pages.
+    is_reprint = sizes[unique].sum() < sizes[body & repeated & ~template].sum()
+    if marked == MAIN and not (is_copy or is_reprint):
+        return unique
     return unique | (body if is_copy else body & ~template)

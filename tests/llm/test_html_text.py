@@ -63,6 +63,20 @@ def test_the_markup_removes_unique_furniture_and_protects_quotations(spark):
     assert extracted(spark, [("http://a.test/", page) for page in htmls]) == list(texts)
 
 
+@pytest.mark.parametrize(("count", "notices", "shard_bytes"), [(40, 4, 2**22), (40, 4, 8_000), (9, 1, 2**22)])
+def test_a_repeated_notice_goes_from_a_main_region_without_an_article(spark, count, notices, shard_bytes):
+    articles, layout = [prose(number, 60) for number in range(count)], "<main><p>{}</p><p>{}</p></main>"
+    htmls = [layout.format(prose(f"notice {at % notices}", 15), text) for at, text in enumerate(articles)]
+    assert extracted(spark, [("http://a.test/", page) for page in htmls], shard_bytes=shard_bytes) == articles
+
+
+@pytest.mark.parametrize("copies", [2, 20])
+def test_a_copied_article_stays_in_a_main_region(spark, copies):
+    articles = [(prose(f"title {at}", 4), prose(max(at + 1, copies), 60)) for at in range(20)]
+    rows = [("http://a.test/", "<main><h1>{}</h1><p>{}</p></main>".format(*article)) for article in articles]
+    assert extracted(spark, rows) == list(map("\n".join, articles))
+
+
 def test_cutting_a_host_changes_nothing_and_parses_no_page_twice(spark):
     # Each remark is on three pages, which seldom share a shard.
     layout = "<div><p>{}</p></div><div><p>{}</p></div>"
