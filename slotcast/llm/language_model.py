@@ -5,9 +5,10 @@ and so has that token alone. Tokens are told apart by a 64-bit hash.
 
 The counts of all tokens stay a table. The network predicts the most frequent ones itself, and all
 others as one *rare* token, whose probability they share in proportion to their smoothed counts. So
-what is broadcast has a fixed size, and yet the probabilities of the whole vocabulary add up to one.
+what is broadcast has a bounded size, and yet the probabilities of the whole vocabulary add up to one.
 """
 
+import gc
 from dataclasses import dataclass
 from functools import partial
 from math import log10
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import Batches, as_lists, bounds_of, pieces
 from slotcast.llm.corpus import ids_and_texts, most_frequent, one_row_per_id, settled
-from slotcast.llm.maxent import Network, untrained_network
+from slotcast.llm.maxent import CHOICES, Network, untrained_network
 from slotcast.llm.vector_sums import VECTOR_SCHEMA, as_stripes, sum_vectors
 from slotcast.llm.words import GOLDEN, split_words
 from slotcast.session import shuffle_partitions
@@ -39,6 +40,7 @@ _PIECE_BYTES = 2**16
 _COUNTED_AT_A_TIME = 2**22
 # Keeps the sum of a decision's weights within the range of a float's exponential.
 _MAX_LOGIT = 30
+_LEAST_TABLE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,27 @@ class Training:
 
     Each epoch deals all documents into ``batches`` by a hash of their text, and each batch gives one
     update. ``damping`` is the number of observations below which a weight hardly moves.
+
+    Unless ``table_bits`` fixes their size, the hashed tables get a row for each training token, since each may
+    bring a new context. They stop growing at ``weight_bytes`` in all: every task holds that much, and sends
+    twice as much per update.
     """
 
     vocabulary_size: int = 2**17
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    table_bits: int = 16
+    table_bits: int | None = None
     epochs: int = 1
     batches: int = 6
     learning_rate: float = 1.6
     damping: float = 8.0
+    weight_bytes: int = 2**25
+
+    def bits_for(self, tokens: int) -> int:
+        """The binary logarithm of the rows per feature, for a corpus of so many tokens."""
+        if self.table_bits is not None:
+            return self.table_bits
+        most_rows = self.weight_bytes // (len(self.features) * CHOICES * np.float32().nbytes)
+        return min(max((tokens - 1).bit_length(), _LEAST_TABLE_BITS), max(most_rows, 1).bit_length() - 1)
 
 
 @dataclass(frozen=True)
@@ -105,7 +119,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     tokens, token_counts = frequent["token"].to_numpy(), frequent["count"].to_numpy()
     masses = token_counts + SMOOTHING
     masses = np.append(masses, _smoothed_mass(total, distinct) - masses.sum())
-    network = untrained_network(masses, training.features, training.table_bits)
+    network = untrained_network(masses, training.features, training.bits_for(total))
     if total:
         network = _descend(texts, tokens, network, training)
     return LanguageModel(counts, total, distinct, tokens, token_counts, network)
@@ -132,6 +146,9 @@ def _descend(texts: DataFrame, tokens: np.ndarray, network: Network, training: T
         partial_sums = dealt.coalesce(tasks).mapInArrow(partial(_gradient, shared), VECTOR_SCHEMA)
         gradient, observed = sum_vectors(partial_sums, 2 * curvature.size).reshape(2, *curvature.shape)
         shared.destroy()
+        # Spark keeps the shuffled gradients on disk until first Python and then its JVM collect garbage.
+        gc.collect()
+        texts.sparkSession._jvm.System.gc()
         curvature = curvature / 2 + np.maximum(observed - gradient / 2, 0)
         step = training.learning_rate / len(training.features) * gradient / (curvature + training.damping)
         network = network._replace(weights=np.clip(network.weights + step, -limit, limit))

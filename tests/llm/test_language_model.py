@@ -62,6 +62,13 @@ def test_skip_features_learn_across_a_gap_and_rare_words_keep_their_counts(large
     assert found[0]["score"] > found[1]["score"] + 20
 
 
+def test_the_tables_grow_with_the_corpus_up_to_their_bound(spark):
+    docs = documents(spark, [" ".join(f"word{number % 50}" for number in range(1_000))] * 70)
+    assert train_language_model(docs, Training(batches=1)).network.weights.shape[1] == 2**17
+    assert [Training().bits_for(tokens) for tokens in (0, 2**16, 2**16 + 1, 2**40)] == [16, 16, 17, 18]
+    assert Training(weight_bytes=2**30).bits_for(2**40) == 23 and Training(table_bits=10).bits_for(2**40) == 10
+
+
 def test_a_model_of_no_rows_and_rows_with_odd_ids(spark):
     model = train_language_model(documents(spark, []))
     found = model.score(documents(spark, ["a b", "a b", "c"], ids=[1, 1, None]))
