@@ -32,6 +32,11 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
+    @property
+    def changed(self) -> int:
+        """When the file, or the list of the folder's entries, last changed, in milliseconds."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -63,8 +68,8 @@ class Location:
         with closing(self._file_system.create(self._hadoop_path)) as stream:
             stream.write(content)
 
-    def write_json(self, value: Any) -> None:
-        self.write_bytes(json.dumps(value, indent=2).encode())
+    def write_json(self, value: Any, indent: int | None = 2) -> None:
+        self.write_bytes(json.dumps(value, indent=indent).encode())
 
     def read_json(self) -> Any:
         if not self.exists():

@@ -1,6 +1,7 @@
 """Stored tables that take their rows in named deliveries, and take each delivery exactly once."""
 
 import re
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -14,6 +15,11 @@ from slotcast.sources.workspace import Output, fingerprint, unique_stamp
 
 # Each piece or partition is a folder, and a file system only lists so many of them well.
 MAX_FOLDERS = 100_000
+# A reader of an upserted table has this many versions' time to finish.
+KEPT_VERSIONS = 8
+# The partitions of an upserted table lie in at most this many versions.
+MAX_SPREAD = 16
+_NUMBERED = re.compile(r"(.*?)(0|[1-9][0-9]{0,17})", re.DOTALL)
 
 
 def distinct_names(rows: DataFrame, expression: str) -> list:
@@ -100,49 +106,112 @@ class CsvPieceTable(PieceTable):
         return read_written_csv(self.location.spark, paths, types)
 
 
+class Deliveries:
+    """A set of names in which those that end in consecutive numbers, as a stream's batches do, take one entry."""
+
+    def __init__(self, names: Iterable[str] = (), ranges: Iterable[Sequence] = ()):
+        self.names = list(names)
+        self.ranges = [tuple(own) for own in ranges]
+
+    def __contains__(self, name: str) -> bool:
+        if not (numbered := _NUMBERED.fullmatch(name)):
+            return name in self.names
+        return any(stem == numbered[1] and first <= int(numbered[2]) <= last for stem, first, last in self.ranges)
+
+    def add(self, name: str) -> None:
+        if not (numbered := _NUMBERED.fullmatch(name)):
+            self.names.append(name)
+            return
+        stem, number = numbered[1], int(numbered[2])
+        joined = [own for own in self.ranges if own[0] == stem and own[1] - 1 <= number <= own[2] + 1]
+        ends = [number, *(end for own in joined for end in own[1:])]
+        self.ranges = [*(own for own in self.ranges if own not in joined), (stem, min(ends), max(ends))]
+
+
 class UpsertTable:
     """A keyed Parquet table. An upsert rewrites only the partitions that its changes fall in.
 
     ``partition`` is an integer SQL expression that is equal for all rows of a key, and ``combine``
     reduces stored rows and changes to one row per key. Each version notes which deliveries it
     holds and in which version each partition was last written.
+
+    However many deliveries come, the table's size follows its keys alone. Partitions that are scattered over
+    too many versions are *compacted* into the next one. A version *expires*, and is removed, once none of the
+    last ``kept_versions`` reads from it. Only what this object wrote expires; an earlier run's last versions stay.
     """
 
     _CONTENTS = "_contents.json"
 
-    def __init__(self, location: Location, schema: str, partition: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        location: Location,
+        schema: str,
+        partition: str,
+        combine: Callable[[DataFrame], DataFrame],
+        kept_versions: int = KEPT_VERSIONS,
+    ):
+        if kept_versions < 1:
+            raise ValueError("the current version must be kept")
         self._output = Output(location)
         self._schema = schema
         self._partition = partition
         self._combine = combine
+        self._written: dict[str, list[str]] = {}
+        self._in_use: deque[set[str]] = deque(maxlen=kept_versions)
 
     def has(self, delivery: str) -> bool:
-        return delivery in self._contents()["deliveries"]
+        return delivery in self._contents()[0]
 
     def read(self) -> DataFrame:
-        return self._read(self._contents()["partitions"].values())
+        return self._read(self._contents()[1].values())
 
     def upsert(self, delivery: str, changes: DataFrame, touched: Iterable[int] | None = None) -> None:
         """Merge ``changes`` in, once per ``delivery``. A caller who knows their partitions saves a pass."""
-        contents = self._contents()
-        if delivery in contents["deliveries"]:
+        deliveries, folders = self._contents()
+        if delivery in deliveries:
             return
-        folders = contents["partitions"]
         if touched is None:
             touched = distinct_names(changes, self._partition) if folders else []
-        affected = [folders[name] for name in (f"part={number}" for number in touched) if name in folders]
+        affected = {folders[name] for name in (f"part={number}" for number in touched) if name in folders}
         merged = self._combine(self._read(affected).unionByName(changes, allowMissingColumns=True))
+        if scattered := _scattered(set(folders.values()) - affected):
+            merged = merged.unionByName(self._read(scattered))
         with self._output.new_version() as version:
             merged.withColumn("part", F.expr(self._partition)).write.partitionBy("part").parquet(version.path)
             written = [child.name for child in version.children() if child.name.startswith("part=")]
             folders |= {name: f"{version.name}/{name}" for name in written}
-            contents["deliveries"].append(delivery)
-            (version / self._CONTENTS).write_json(contents)
-
-    def _contents(self) -> dict:
-        version = self._output.current()
-        return (version / self._CONTENTS).read_json() if version else {"deliveries": [], "partitions": {}}
+            deliveries.add(delivery)
+            (version / self._CONTENTS).write_json({"deliveries": vars(deliveries), "partitions": folders})
+        self._written[version.name] = [folders[name] for name in written]
+        self._in_use.append({version.name, *folders.values()})
+        self._expire()
+
+    def _expire(self) -> None:
+        in_use = set().union(*self._in_use)
+        for version, folders in list(self._written.items()):
+            self._written[version] = [folder for folder in folders if folder in in_use]
+            expired = [folder for folder in folders if folder not in in_use]
+            if version not in in_use and not self._written[version]:
+                del self._written[version]
+                expired = [version]
+            for folder in expired:
+                (self._output.location / folder).remove()
+
+    def _contents(self) -> tuple[Deliveries, dict[str, str]]:
+        if not (version := self._output.current()):
+            return Deliveries(), {}
+        contents = (version / self._CONTENTS).read_json()
+        return Deliveries(**contents["deliveries"]), contents["partitions"]
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         location = self._output.location
-        return location.spark.read.schema(self._schema).parquet(*((location / folder).path for folder in folders))
+        return location.spark.read.schema(self._schema).parquet(*((location / name).path for name in sorted(folders)))
+
+
+def _scattered(folders: set[str]) -> list[str]:
+    """The partitions to move if ``folders`` lie in too many versions: those of the half that holds the fewest."""
+    sizes = Counter(folder.partition("/")[0] for folder in sorted(folders))
+    if len(sizes) < MAX_SPREAD:
+        return []
+    staying = {version for version, _ in sizes.most_common(MAX_SPREAD // 2)}
+    return [folder for folder in folders if folder.partition("/")[0] not in staying]

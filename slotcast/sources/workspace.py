@@ -2,7 +2,7 @@
 
 A result is a folder of time-stamped versions, and a version counts only once it carries the
 finished marker. So a stopped write is never read, a rerun never doubles rows, and a result is
-replaced by adding a version: no result is ever overwritten or deleted.
+replaced by adding a version: nothing that an earlier run saved is ever overwritten or deleted.
 """
 
 import hashlib
@@ -10,11 +10,12 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ FINISHED = "_FINISHED"
 REPORT = "_report.json"
 _VERSION = re.compile(r"v(\d{8})-")
 _SCOPED_SCRATCH: ContextVar[list[Location]] = ContextVar("scoped_scratch")
+_SCRATCH_OF: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def is_finished(version: Location) -> bool:
@@ -44,9 +46,9 @@ def fingerprint(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def write_table(rows: DataFrame, location: Location) -> DataFrame:
-    """Write ``rows`` as Parquet to a new folder and return them as read from there."""
-    rows.write.parquet(location.path)
+def write_table(rows: DataFrame, location: Location, options: Mapping[str, Any] | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, with any writer ``options``, and return them as read from there."""
+    rows.write.options(**options or {}).parquet(location.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
 
 
@@ -72,12 +74,22 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in a new scratch folder.
 
     That cuts their lineage in a way that survives lost executors, and tells Spark their size.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession) / "table")
+    folder = scratch_folder(rows.sparkSession)
+    table = write_table(rows, folder / "table", options)
+    _SCRATCH_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` returned, once nothing will read them again. Any other is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_OF.pop(table, None):
+            folder.remove()
 
 
 def report(version: Location, **figures: Any) -> None:

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from slotcast.session import shared_folder
 from slotcast.sources.files import Location
-from slotcast.sources.growing_tables import CsvPieceTable, PieceTable, UpsertTable
+from slotcast.sources.growing_tables import (
+    KEPT_VERSIONS,
+    MAX_SPREAD,
+    CsvPieceTable,
+    Deliveries,
+    PieceTable,
+    UpsertTable,
+)
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace, stored
+from slotcast.sources.workspace import Workspace, release, stored
 from tests.support import frame, saved_report, stop_before_finishing, values, versions
 
 
@@ -49,6 +56,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_tables_are_released(spark, work_dir):
+    scratch, result = stored(spark.range(3)), Workspace(spark, work_dir).output("numbers").write(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in scratch.inputFiles()]
+    release(result, scratch.where("id > 0"))
+    assert all(file.exists() for file in files)
+    release(scratch, scratch)
+    assert not any(file.exists() for file in files) and result.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -110,14 +126,51 @@ def test_csv_pieces_keep_every_value_but_null_tokens(spark, tmp_path):
         assert next(csv.reader(file)) == rows.columns
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def counting_table(spark, folder: Path) -> UpsertTable:
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(Location(spark, str(tmp_path / "table")), "key bigint, n bigint", "key div 10", add_up)
+    return UpsertTable(Location(spark, str(folder / "table")), "key bigint, n bigint", "key div 10", add_up)
+
+
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    table = counting_table(spark, tmp_path)
     table.upsert("first", frame(spark, key=[1, 2, 11, -15], n=[1, 1, 1, 1]))
     for _ in range(2):
         table.upsert("second", frame(spark, key=[2, 31], n=[5, 5]))
     assert values(table.read()) == [(-15, 1), (1, 1), (2, 6), (11, 1), (31, 5)]
     _, second = versions(tmp_path, "table")
     assert sorted(folder.name for folder in second.glob("part=*")) == ["part=0", "part=3"]
+
+
+def test_an_upserted_table_stays_flat_over_two_hundred_batches_and_a_restart(spark, tmp_path):
+    def deliver(table: UpsertTable, number: int) -> None:
+        keys = [0, 10 + number % 40 * 10]
+        changes = spark.range(2, numPartitions=1).selectExpr(f"id * {keys[1]} AS key", "1L AS n")
+        table.upsert(f"batch {number}", changes, [key // 10 for key in keys])
+
+    table, sizes = counting_table(spark, tmp_path), []
+    for number in range(200):
+        deliver(table, number)
+        if number == 199 - (KEPT_VERSIONS - 1):
+            slow_reader = table.read()
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()))
+        assert len(versions(tmp_path, "table")) <= MAX_SPREAD + KEPT_VERSIONS
+    assert max(sizes[120:]) <= 1.1 * max(sizes[40:120])
+    assert values(slow_reader.where("key = 0")) == [(0, 200 - (KEPT_VERSIONS - 1))]
+
+    earlier_files, restarted = set(tmp_path.rglob("*")), counting_table(spark, tmp_path)
+    for number in (0, *range(199, 202 + KEPT_VERSIONS)):
+        deliver(restarted, number)
+    assert values(restarted.read().where("key = 0")) == [(0, 202 + KEPT_VERSIONS)]
+    assert restarted.read().selectExpr("count(*)", "sum(n)").first() == (41, 2 * (202 + KEPT_VERSIONS))
+    assert earlier_files <= set(tmp_path.rglob("*"))
+
+
+def test_deliveries_with_consecutive_numbers_share_an_entry():
+    taken, others = ["b 3", "b 1", "b 2", "b 9", "w07", "w08", "", "plain", "0"], ["b 0", "b 4", "b 02", "w7", "b", "1"]
+    deliveries = Deliveries()
+    for name in taken:
+        deliveries.add(name)
+    assert [name for name in taken + others if name in deliveries] == taken
+    assert sorted(deliveries.ranges) == [("", 0, 0), ("b ", 1, 3), ("b ", 9, 9), ("w0", 7, 8)]
