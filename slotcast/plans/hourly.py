@@ -11,6 +11,7 @@ from slotcast.functions.times import in_hours, in_whole_days, parse_time, second
 from slotcast.operators.joins import across_cores, merge, spread_join
 from slotcast.plans.intake import take_in
 from slotcast.session import concurrently
+from slotcast.sources.buckets import bucketed_metrics
 from slotcast.sources.extract_lines import LAYOUTS, read_folder
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
@@ -61,13 +62,24 @@ def hourly_profiles(
     return _filled(raw_profiles(extracts, language=language, extra=extra), clean)
 
 
+def profile_fills(cleaned: Sequence[str]) -> dict[str, str | float]:
+    """What a null becomes: zero for the guarantee and the placement's author, and a word in ``cleaned`` categories."""
+    categories = {name: UNKNOWN for name in cleaned if name in _FILLED_WHEN_CLEANING}
+    return {"guarantee_percentage": 0.0, "created_by_x": "0"} | categories
+
+
 def wide_profiles(extracts: Extracts, *, clean: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """The profiles of the wide data set, which has merchants and content languages."""
     return hourly_profiles(extracts, clean=clean, language=True, extra=["merchant_id", *extra])
 
 
-def join_hours(extracts: Extracts, profiles: DataFrame) -> DataFrame:
-    """One row per hourly line and profile, with the seconds, hours and whole days since ``start_date``."""
+def join_hours(extracts: Extracts, profiles: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """One row per hourly line and profile, with the seconds, hours and whole days since ``start_date``.
+
+    The lines are read from the workspace's bucketed copy if it has one.
+    """
+    if copy := bucketed_metrics(extracts, workspace, "hourly_metrics"):
+        return with_ages(copy.join(profiles, "hour_line", lambda part: _with_times(part, ["metrics_hour"])))
     lines = extracts.read("hourly_metrics")
     hours = _with_times(across_cores(lines, "hour_line"), ["metrics_hour"])
     return with_ages(spread_join(hours, profiles, "frozen_placement_id", spread_by="hour_line", keys_from=lines))
@@ -99,9 +111,9 @@ def run_interval_dataset(
     With ``clean``, null categories are filled; without, incomplete rows are dropped. The report
     beside the data set counts the unreadable times.
     """
-    extracts = Extracts(spark, data_dir)
-    rows = join_hours(extracts, hourly_profiles(extracts, clean=clean))
-    return _write_dataset(rows, INTERVAL_COLUMNS, clean, Workspace(spark, work_dir), output_name)
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
+    rows = join_hours(extracts, hourly_profiles(extracts, clean=clean), workspace)
+    return _write_dataset(rows, INTERVAL_COLUMNS, clean, workspace, output_name)
 
 
 def build_interval_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -124,9 +136,10 @@ def build_language_interval_dataset(
     output_name: str = "language_interval_dataset",
 ) -> DataFrame:
     """Write the wide hourly data set, with merchants, seconds since start and a row per content language."""
-    extracts = Extracts(spark, data_dir)
-    rows = join_hours(extracts, hourly_profiles(extracts, clean=clean, language=language, extra=["merchant_id"]))
-    return _write_dataset(rows, wide_columns(language), clean, Workspace(spark, work_dir), output_name)
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
+    profiles = hourly_profiles(extracts, clean=clean, language=language, extra=["merchant_id"])
+    rows = join_hours(extracts, profiles, workspace)
+    return _write_dataset(rows, wide_columns(language), clean, workspace, output_name)
 
 
 def run_interval_dataset_from_files(
@@ -194,8 +207,7 @@ def _join_dimensions(
 
 
 def _filled(profiles: DataFrame, clean: bool) -> DataFrame:
-    categories = {name: UNKNOWN for name in profiles.columns if clean and name in _FILLED_WHEN_CLEANING}
-    return profiles.fillna({"guarantee_percentage": 0.0, "created_by_x": "0"} | categories)
+    return profiles.fillna(profile_fills(profiles.columns if clean else ()))
 
 
 def _with_times(rows: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from slotcast.functions.nulls import ALL_CUSTOMERS, MISSING
 from slotcast.operators.dictionaries import DictionaryStore, first_appearances, first_seen_codes
 from slotcast.operators.joins import across_cores, spread_join
 from slotcast.session import concurrently
+from slotcast.sources.buckets import bucketed_metrics
 from slotcast.sources.growing_tables import CsvPieceTable, PieceTable, distinct_names
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
@@ -112,6 +113,13 @@ def join_profiles(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     return spread_join(lines, profiles, "frozen_placement_id", spread_by="metric_line", keys_from=metrics)
 
 
+def join_metrics(extracts: Extracts, profiles: DataFrame, workspace: Workspace | None) -> DataFrame:
+    """The same for all daily metrics, which are read from the workspace's bucketed copy if it has one."""
+    if copy := bucketed_metrics(extracts, workspace, "placement_metrics"):
+        return copy.join(profiles, spread_by="metric_line")
+    return join_profiles(extracts.read("placement_metrics"), profiles)
+
+
 def with_line_counts(profiles: DataFrame, metrics: DataFrame) -> DataFrame:
     """The profiles that have metrics, each with the number of ``lines`` that it would be joined to.
 
@@ -159,7 +167,7 @@ def fill_after_table(extracts: Extracts, workspace: Workspace) -> DataFrame:
     table = workspace.output("training_set_fill_after")
     if table.current():
         return table.read()
-    rows = join_profiles(extracts.read("placement_metrics"), fill_after_profiles(extracts, workspace))
+    rows = join_metrics(extracts, fill_after_profiles(extracts, workspace), workspace)
     return table.write(rows.selectExpr(*TRAINING_COLUMNS))
 
 
@@ -252,7 +260,7 @@ def preview_training_rows(spark: SparkSession, data_dir: str, *, count: int = 5)
 
 
 def _joined_rows(extracts: Extracts, workspace: Workspace | None) -> DataFrame:
-    rows = join_profiles(extracts.read("placement_metrics"), labelled_profiles(extracts, workspace))
+    rows = join_metrics(extracts, labelled_profiles(extracts, workspace), workspace)
     return rows.selectExpr(*TRAINING_COLUMNS)
 
 
