@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.models.category_means import CategoryMeans
-from slotcast.models.examples import Encoder, Examples, Features, training_examples
+from slotcast.models.examples import MIN_LEAF_SHARE, Encoder, Examples, Features, training_examples
+from slotcast.models.stages import FittedStage, load_pipeline, save_pipeline
 from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.splits import DEFAULT_SEED
 from slotcast.session import concurrently
@@ -22,7 +23,11 @@ _BINS = 64
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. ``feature_share`` is the share of the features that each split may choose from."""
+    """How trees are grown.
+
+    ``feature_share`` is the share of the features that each split may choose from, and ``min_leaf_share``
+    the least share of the training weight in a leaf.
+    """
 
     trees: int = 10
     max_depth: int = 4
@@ -30,12 +35,15 @@ class Boosting:
     feature_share: float = 0.3
     min_split_gain: float = 0.0
     seed: int = DEFAULT_SEED
+    min_leaf_share: float = MIN_LEAF_SHARE
 
     def __post_init__(self):
         if self.trees < 1 or not 0 <= self.max_depth <= 30:
             raise ValueError(f"boosting needs at least one tree and a depth of 0 to 30: {self}")
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_share <= 1):
             raise ValueError(f"learning rate and feature share must be above 0 and at most 1: {self}")
+        if not 0 <= self.min_leaf_share < 0.5:
+            raise ValueError(f"the least share of a leaf must be from 0 to under a half: {self}")
 
     def parameters(self) -> dict[str, Any]:
         """The arguments of a Spark ML boosting estimator."""
@@ -46,97 +54,73 @@ class Boosting:
             "stepSize": self.learning_rate / 2,
             "featureSubsetStrategy": str(float(self.feature_share)),
             "minInfoGain": self.min_split_gain,
+            "minWeightFractionPerNode": self.min_leaf_share,
             "maxBins": _BINS,
             "seed": self.seed,
             "weightCol": "weight",
         }
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A fitted model with its encoder. A regressor has no ``classes`` and one ensemble.
+@dataclass(eq=False)
+class Ensembles(FittedStage):
+    """Replaces the vector ``features`` by a ``prediction``, which is null if there were no rows to learn from.
 
-    Two classes need one ensemble under logistic loss; more get one each, against all other classes.
+    A regressor has no ``classes`` and one member. Two classes need one member under logistic loss, and add
+    ``probability``, the chance of class 1. More classes get one each, against all others, and a null chance.
     """
 
-    encoder: Encoder
-    means: CategoryMeans
     boosting: Boosting
     classes: Sequence[int] | None
-    ensembles: Sequence[GBTClassificationModel | GBTRegressionModel]
+    members: Sequence[GBTClassificationModel | GBTRegressionModel]
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        features: Features,
-        label: str,
-        boosting: Boosting,
-        *,
-        classify: bool,
-        vocabulary: Vocabulary | None = None,
-        weight: str | None = None,
-    ) -> "BoostedTrees":
-        """Fit on all ``rows``, each counted ``weight`` times or once."""
-        with training_examples(rows, features, label, classify, vocabulary, weight) as examples:
-            return cls.from_examples(examples, boosting)
+    def fit(cls, examples: Examples, boosting: Boosting) -> "Ensembles":
+        classes, vectors = examples.classes, examples.vectors
 
-    @classmethod
-    def from_examples(cls, examples: Examples, boosting: Boosting) -> "BoostedTrees":
-        def fit_target(place: int) -> GBTClassificationModel | GBTRegressionModel:
-            features, label = f"features{place}", f"{examples.targets[place].value} AS label"
-            if examples.classes is None:
-                estimator = GBTRegressor(**boosting.parameters())
-            else:
-                estimator = GBTClassifier(**boosting.parameters(), predictionCol="").setProbabilityCol("")
-            return estimator.setFeaturesCol(features).fit(examples.vectors.selectExpr(features, "weight", label))
+        def against_the_rest(name: int) -> GBTClassificationModel:
+            estimator = GBTClassifier(**boosting.parameters(), predictionCol="").setProbabilityCol("")
+            return estimator.fit(vectors.selectExpr("features", "weight", f"double(label = {name}) AS label"))
 
-        ensembles = concurrently(examples.vectors.sparkSession, fit_target, range(len(examples.targets)))
-        return cls(examples.encoder, examples.means, boosting, examples.classes, ensembles)
+        if classes is None:
+            members = [GBTRegressor(**boosting.parameters()).fit(vectors)] if examples.count else []
+        else:
+            members = concurrently(vectors.sparkSession, against_the_rest, classes if len(classes) > 2 else classes[1:])
+        return cls(boosting, classes, members)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``: a count, or a class. It is null if the model had no rows to learn from.
+    def summary(self) -> dict[str, Any]:
+        return {"boosting": asdict(self.boosting), "classes": self.classes, "ensembles": len(self.members)}
 
-        A classifier also adds ``probability``, the chance of class 1, unless it has more than two classes.
-        """
-        if self.classes is not None:
-            return self._classify(rows)
-        if not self.ensembles:
-            return rows.withColumn("prediction", F.expr("double(NULL)"))
-        return self.ensembles[0].transform(self._with_vectors(rows)).drop("features0")
+    def save_state(self, location: Location) -> None:
+        def save_member(place: int) -> None:
+            self.members[place].write().session(location.spark).save((location / f"trees-{place}").path)
 
-    def save(self, location: Location) -> None:
-        self.encoder.save(location)
-        self.means.save(location)
-        summary = {"boosting": asdict(self.boosting), "classes": self.classes, "ensembles": len(self.ensembles)}
-        (location / "model.json").write_json(summary)
-        concurrently(
-            location.spark,
-            lambda place: self.ensembles[place].save((location / f"trees-{place}").path),
-            range(len(self.ensembles)),
-        )
+        (location / "model.json").write_json(self.summary())
+        concurrently(location.spark, save_member, range(len(self.members)))
 
     @classmethod
-    def load(cls, location: Location) -> "BoostedTrees":
+    def load_state(cls, location: Location) -> "Ensembles":
         summary = (location / "model.json").read_json()
         kind = GBTRegressionModel if summary["classes"] is None else GBTClassificationModel
         paths = [(location / f"trees-{place}").path for place in range(summary["ensembles"])]
-        ensembles = concurrently(location.spark, kind.load, paths)
-        encoder, means = Encoder.load(location), CategoryMeans.load(location)
-        return cls(encoder, means, Boosting(**summary["boosting"]), summary["classes"], ensembles)
+        return cls(Boosting(**summary["boosting"]), summary["classes"], concurrently(location.spark, kind.load, paths))
 
-    def _with_vectors(self, rows: DataFrame) -> DataFrame:
-        return self.encoder.with_vectors(self.encoder.with_codes(rows), self.means)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.classes is not None:
+            scored = self._classify(dataset)
+        elif self.members:
+            scored = self.members[0].transform(dataset)
+        else:
+            scored = dataset.withColumn("prediction", F.expr("double(NULL)"))
+        return scored.drop("features")
 
     def _classify(self, rows: DataFrame) -> DataFrame:
-        if not self.ensembles:
+        if not self.members:
             only = self.classes[0] if self.classes else "NULL"
             return rows.selectExpr("*", f"double({only} = 1) AS probability", f"double({only}) AS prediction")
-        scored = self._with_vectors(rows)
-        margins = [f"_margin{place}" for place in range(len(self.ensembles))]
-        for margin, ensemble in zip(margins, self.ensembles):
-            raw = ensemble.transform(scored)
-            scored = raw.withColumn(margin, vector_to_array(raw.rawPrediction)[1]).drop("rawPrediction")
+        margins = [f"_margin{place}" for place in range(len(self.members))]
+        for margin, ensemble in zip(margins, self.members):
+            raw = ensemble.transform(rows)
+            rows = raw.withColumn(margin, vector_to_array(raw.rawPrediction)[1]).drop("rawPrediction")
         if len(self.classes) == 2:
             # Spark's margin is half the log-odds of the higher class.
             lower, higher = self.classes
@@ -146,5 +130,56 @@ class BoostedTrees:
         else:
             choices = " ".join(f"WHEN {margin} THEN {label}" for margin, label in zip(margins, self.classes))
             probability, prediction = "NULL", f"CASE greatest({', '.join(margins)}) {choices} END"
-        classed = scored.selectExpr("*", f"double({probability}) AS probability", f"double({prediction}) AS prediction")
-        return classed.drop(*(trees.getFeaturesCol() for trees in self.ensembles), *margins)
+        classed = rows.selectExpr("*", f"double({probability}) AS probability", f"double({prediction}) AS prediction")
+        return classed.drop(*margins)
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A fitted model with its encoder. It is saved as a Spark ML pipeline of those two stages."""
+
+    encoder: Encoder
+    ensembles: Ensembles
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Features,
+        label: str,
+        boosting: Boosting,
+        *,
+        classify: bool,
+        vocabulary: Vocabulary | None = None,
+        weight: str | None = None,
+    ) -> "BoostedTrees":
+        """Fit on all ``rows``, each counted ``weight`` times or once."""
+        share = boosting.min_leaf_share
+        with training_examples(rows, features, label, classify, vocabulary, weight, share) as examples:
+            return cls.from_examples(examples, boosting)
+
+    @classmethod
+    def from_examples(cls, examples: Examples, boosting: Boosting) -> "BoostedTrees":
+        return cls(examples.encoder, Ensembles.fit(examples, boosting))
+
+    @property
+    def boosting(self) -> Boosting:
+        return self.ensembles.boosting
+
+    @property
+    def pipeline(self) -> PipelineModel:
+        return PipelineModel([self.encoder, self.ensembles])
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, a count or a class, and for a classifier ``probability``."""
+        return self.pipeline.transform(rows)
+
+    def save(self, location: Location) -> None:
+        """Write the pipeline, with its column list and settings beside it for people to read."""
+        self.encoder.features.save(location)
+        (location / "model.json").write_json(self.ensembles.summary())
+        save_pipeline(self.pipeline, location)
+
+    @classmethod
+    def load(cls, location: Location) -> "BoostedTrees":
+        return cls(*load_pipeline(location).stages)

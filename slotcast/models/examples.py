@@ -1,26 +1,38 @@
-"""From table rows to the weighted feature vectors that tree models learn from."""
+"""From table rows to the weighted feature vectors that tree models learn from.
+
+A vector is sparse. It holds the numbers, and then for each category a block with one indicator per value.
+Its metadata marks the indicators as binary, so Spark's trees need not search them for thresholds.
+"""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
-from slotcast.models.category_means import CategoryMeans, Target
+from slotcast.models.stages import FittedStage
 from slotcast.operators.encoding import Vocabulary
-from slotcast.session import cached
+from slotcast.operators.statistics import stack
+from slotcast.session import cached, enable_checkpoints
 from slotcast.sources.files import Location
 
 MAX_CLASSES = 64
+# Spark's trees keep four bytes per example and slot, and the driver a description of each slot.
+MAX_WIDTH = 2**17
+# No leaf of a tree holds less than this share of the training weight.
+MIN_LEAF_SHARE = 1e-4
 
-# Examples are cut into a few short partitions first, and into more only once those grow long.
+# Examples are cut into a few short partitions first, and into more only once those grow long. Lengths count slots.
 _FIRST_PARTITIONS = 8
-_SHORT_PARTITION = 20_000
-_LONG_PARTITION = 250_000
+_SHORT_PARTITION = 2**21
+_LONG_PARTITION = 2**25
+# What an example costs beyond its vector.
+_EXAMPLE_SLOTS = 32
 
 
 @dataclass(frozen=True)
@@ -28,7 +40,7 @@ class Features:
     """The columns that a model reads, by the way it reads them.
 
     ``numbers`` are used as they are. Text is used by its ``codes``, as if they were numbers, or as
-    unordered ``categories``, which the trees see through :class:`CategoryMeans`.
+    unordered ``categories`` with an indicator for each value.
     """
 
     numbers: Sequence[str] = ()
@@ -43,62 +55,114 @@ class Features:
     def columns(self) -> list[str]:
         return [*self.numbers, *self.texts]
 
+    @property
+    def ordered(self) -> list[str]:
+        """The columns that take one slot each, ahead of the indicators."""
+        return [*self.numbers, *self.codes]
 
-@dataclass(frozen=True)
-class Encoder:
-    """Builds feature vectors. A value outside the vocabulary counts as none of the known ones."""
+    def save(self, location: Location) -> None:
+        (location / "columns.json").write_json(asdict(self))
+
+    @classmethod
+    def load(cls, location: Location) -> "Features":
+        return cls(**(location / "columns.json").read_json())
+
+
+@dataclass(eq=False)
+class Encoder(FittedStage):
+    """Adds the vector ``features``. A null or a value outside the vocabulary sets no indicator, and has the code -1."""
 
     features: Features
     vocabulary: Vocabulary
 
+    def __post_init__(self):
+        super().__post_init__()
+        if self.width > MAX_WIDTH:
+            raise ValueError(
+                f"{self.width} features are more than the {MAX_WIDTH} that trees can take; raise the least share "
+                f"of a leaf, or use the largest of {dict(self.vocabulary.sizes)} by its codes"
+            )
+
     @classmethod
-    def fit(cls, rows: DataFrame, features: Features) -> "Encoder":
-        """An encoder that knows the text values of ``rows``."""
-        return cls(features, Vocabulary.fit(rows, features.texts))
+    def fit(cls, rows: DataFrame, features: Features, leaf_weights: Mapping[str, float] | None = None) -> "Encoder":
+        """An encoder that knows the text values of ``rows``.
+
+        ``leaf_weights`` gives, by weight column, the least that a leaf must weigh. No tree can split off a value
+        that reaches none of them, so its indicator needs no slot. That bounds the width however many values
+        there are, and takes no choice from the trees.
+        """
+        if not (features.categories and leaf_weights):
+            return cls(features, Vocabulary.fit(rows, features.texts))
+        # The margin keeps a value whose sum falls short by rounding alone.
+        fills_leaf = " OR ".join(f"sum({name}) >= {least * (1 - 1e-9)!r}D" for name, least in leaf_weights.items())
+        values = stack(rows, features.texts, keep=list(leaf_weights)).groupBy("column_name", "category")
+        weighed = values.agg(F.expr(f"{fills_leaf} AS fills_leaf"))
+        kept = weighed.where(weighed.fills_leaf | weighed.column_name.isin(*features.codes))
+        return cls(features, Vocabulary.of_values(kept, features.texts))
 
     @property
-    def numbers(self) -> list[str]:
-        """SQL, over the rows of :meth:`with_codes`, for the inputs that come before the categories."""
-        ordered = [*self.features.numbers, *map(self._code_columns.get, self.features.codes)]
-        return [f"double({quoted(name)})" for name in ordered]
+    def width(self) -> int:
+        return self._block_bounds[-1]
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
-        return self.vocabulary.encode(rows, self._code_columns)
-
-    def measure(self, coded: DataFrame, targets: Sequence[Target]) -> CategoryMeans:
-        """The mean of each target for each value of each category."""
-        sizes = {self._code_columns[name]: self.vocabulary.sizes[name] for name in self.features.categories}
-        return CategoryMeans.fit(coded, sizes, targets)
-
-    def with_vectors(self, coded: DataFrame, means: CategoryMeans) -> DataFrame:
-        """Add ``features0``, ``features1`` and so on: one vector for each target of ``means``."""
-        vectors = []
-        for target in range(means.targets):
-            inputs = [*self.numbers, *(f"{column}[{target}]" for column in means.columns)]
-            vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-            vectors.append(vector.alias(f"features{target}", metadata={"ml_attr": {"num_attrs": len(inputs)}}))
-        return means.attach(coded).select("*", *vectors).drop(*means.columns, *self._code_columns.values())
-
-    def save(self, location: Location) -> None:
-        (location / "columns.json").write_json(asdict(self.features))
+        """The first half of ``transform``, which may join. It leaves rows narrow enough to shuffle."""
+        numbers = {self._slot_columns[name]: F.expr(f"double({quoted(name)})") for name in self.features.numbers}
+        codes = {name: self._slot_columns[name] for name in self.features.texts}
+        return self.vocabulary.encode(rows, codes).withColumns(numbers)
+
+    def with_vectors(self, coded: DataFrame) -> DataFrame:
+        """The second half of ``transform``, which keeps the partitions and order of the rows."""
+        sizes = {self._slot_columns[name]: self.vocabulary.sizes[name] for name in self.features.categories}
+        sizes = {code: size for code, size in sizes.items() if size}
+        # All unknown values share one level after the last, and that level's indicator is dropped.
+        levels = (
+            F.expr(f"IF({code} < 0, {size}, {code})").alias(f"{code}_level", metadata=_nominal(size + 1))
+            for code, size in sizes.items()
+        )
+        rows, blocks = coded.select("*", *levels), {f"{code}_level": f"{code}_block" for code in sizes}
+        if blocks:
+            rows = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values())).fit(rows).transform(rows)
+        parts = [*map(self._slot_columns.get, self.features.ordered), *blocks.values()]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep").transform(rows)
+        return assembled.drop(*self._slot_columns.values(), *blocks, *blocks.values())
+
+    def meanings(self, slots: Iterable[int]) -> dict[int, tuple[str, str | None]]:
+        """For some slots of the vector their column and, if they are indicators, their value."""
+        slots, ordered = set(slots), self.features.ordered
+        starts = dict(zip(self.features.categories, self._block_bounds))
+        codes = {
+            name: [slot - start for slot in slots if 0 <= slot - start < self.vocabulary.sizes[name]]
+            for name, start in starts.items()
+        }
+        indicators = {starts[name] + code: (name, value) for name, code, value in self.vocabulary.decode(codes)}
+        return {slot: (ordered[slot], None) for slot in slots if slot < len(ordered)} | indicators
+
+    def save_state(self, location: Location) -> None:
+        self.features.save(location)
         self.vocabulary.save(location)
 
     @classmethod
-    def load(cls, location: Location) -> "Encoder":
-        return cls(Features(**(location / "columns.json").read_json()), Vocabulary.load(location))
+    def load_state(cls, location: Location) -> "Encoder":
+        return cls(Features.load(location), Vocabulary.load(location))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.with_vectors(self.with_codes(dataset))
+
+    @property
+    def _slot_columns(self) -> dict[str, str]:
+        return {column: f"_input{place}" for place, column in enumerate(self.features.columns)}
 
     @property
-    def _code_columns(self) -> dict[str, str]:
-        return {column: f"_code{place}" for place, column in enumerate(self.features.texts)}
+    def _block_bounds(self) -> list[int]:
+        sizes = (self.vocabulary.sizes[name] for name in self.features.categories)
+        return list(accumulate(sizes, initial=len(self.features.ordered)))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached ``vectors`` with ``label``, ``weight`` and a feature vector per target. Regression has no ``classes``."""
+    """Cached ``vectors`` with ``features``, ``label`` and ``weight``. Regression has no ``classes``."""
 
     encoder: Encoder
-    means: CategoryMeans
-    targets: Sequence[Target]
     vectors: DataFrame
     count: int
     classes: Sequence[int] | None
@@ -117,12 +181,25 @@ def weighted_examples(rows: DataFrame, features: Features, label: str, classify:
     return rows.groupBy(*features.columns).agg(mean, total)
 
 
-def arranged(examples: DataFrame, features: Features, count: int) -> DataFrame:
-    """The examples, partitioned and ordered by their content alone, so that the same rows give the same model."""
-    short = min(math.ceil(count / _SHORT_PARTITION), _FIRST_PARTITIONS)
-    key = F.expr(f"xxhash64({quoted(*features.columns)})")
-    dealt = examples.repartition(max(1, short, math.ceil(count / _LONG_PARTITION)), key)
-    return dealt.sortWithinPartitions(key, "label").drop(*features.columns)
+def partition_count(examples: int, width: int) -> int:
+    """Into how many partitions examples are cut. A tree fit holds every slot of each, set or not."""
+    slots = examples * (width + _EXAMPLE_SLOTS)
+    return max(1, min(math.ceil(slots / _SHORT_PARTITION), _FIRST_PARTITIONS), math.ceil(slots / _LONG_PARTITION))
+
+
+@contextmanager
+def training_vectors(examples: DataFrame, encoder: Encoder, count: int) -> Iterator[DataFrame]:
+    """The ``count`` examples with vectors in place of their columns, cached for the block.
+
+    They are partitioned and ordered by their content alone, so that the same rows give the same model.
+    """
+    enable_checkpoints(examples.sparkSession)
+    # Spark allows no more bins than examples, and an indicator takes two.
+    examples, columns = examples.union(examples) if count == 1 else examples, encoder.features.columns
+    coded = encoder.with_codes(examples).withColumn("_key", F.expr(f"xxhash64({quoted(*columns)})")).drop(*columns)
+    dealt = coded.repartition(partition_count(count, encoder.width), "_key").sortWithinPartitions("_key", "label")
+    with cached(encoder.with_vectors(dealt).drop("_key")) as vectors:
+        yield vectors
 
 
 @contextmanager
@@ -133,29 +210,25 @@ def training_examples(
     classify: bool,
     vocabulary: Vocabulary | None = None,
     weight: str | None = None,
+    min_leaf_share: float = MIN_LEAF_SHARE,
 ) -> Iterator[Examples]:
     """Reduce ``rows`` to weighted examples, which stay cached for the block.
 
-    Without a ``vocabulary``, one is fitted on the rows.
+    Without a ``vocabulary``, one is fitted on the rows, for trees whose leaves hold ``min_leaf_share`` or more.
     """
     with cached(weighted_examples(rows, features, label, classify, weight)) as grouped:
-        if classify:
-            counts = _class_counts(grouped)
-            count, classes = sum(counts.values()), sorted(counts)
-            # Two classes need one target; more get one each, against all others.
-            targets = [Target(f"double(label = {name})") for name in (classes if len(classes) > 2 else classes[1:])]
+        by_class = grouped.groupBy(F.expr("label" if classify else "NULL").alias("label"))
+        sizes = by_class.agg(F.expr("count(*) AS examples"), F.expr("sum(weight) AS weight")).take(MAX_CLASSES + 1)
+        if len(sizes) > MAX_CLASSES:
+            raise ValueError(f"the label has more than {MAX_CLASSES} classes; train a regressor on it instead")
+        count, leaf_weight = sum(size.examples for size in sizes), min_leaf_share * sum(size.weight for size in sizes)
+        if vocabulary:
+            encoder = Encoder(features, vocabulary)
         else:
-            count, classes = grouped.count(), None
-            targets = [Target("label")] if count else []
-        encoder = Encoder(features, vocabulary) if vocabulary else Encoder.fit(grouped, features)
-        coded = encoder.with_codes(grouped)
-        means = encoder.measure(coded, targets)
-        with cached(arranged(encoder.with_vectors(coded, means), features, count)) as vectors:
-            yield Examples(encoder, means, targets, vectors, count, classes)
-
-
-def _class_counts(grouped: DataFrame) -> dict[int, int]:
-    counts = dict(grouped.groupBy("label").count().take(MAX_CLASSES + 1))
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes; train a regressor on it instead")
-    return counts
+            encoder = Encoder.fit(grouped, features, {"weight": leaf_weight})
+        with training_vectors(grouped, encoder, count) as vectors:
+            yield Examples(encoder, vectors, count, sorted(size.label for size in sizes) if classify else None)
+
+
+def _nominal(levels: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": levels}}

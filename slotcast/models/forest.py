@@ -1,4 +1,4 @@
-"""Fitted regression trees as plain lists, so that any number of ensembles are scored by one expression.
+"""Spark's fitted trees as plain lists, so that any number of ensembles are scored by one expression.
 
 Chaining Spark ML's own models takes a step of the plan for each, and hundreds of steps overwhelm the optimizer.
 """
@@ -9,73 +9,146 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_LEAF = -1
-_LINE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)|Else")
+from slotcast.functions.literals import quoted
+from slotcast.models.examples import Encoder, Features
 
+_LINE = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) (?:<= (\S+)|in \{(\S+)\})\)|Predict: (\S+)|Else")
 
-class Forest(NamedTuple):
-    """The nodes of one ensemble. A split leads to the next node if its feature is at most its value, else to ``right``.
 
-    A leaf's value is its part of the ensemble's prediction.
+class Node(NamedTuple):
+    """A test of a ``column``, which leads to the node ``yes`` or ``no``, or else a leaf and its ``value``.
+
+    A number passes if it is at most the value, and a category if it equals the value.
     """
 
+    column: str | None
+    value: float | str
+    yes: int
+    no: int
+
+
+class Forest(NamedTuple):
+    """The trees of one ensemble. They name columns and values, so they need no encoder and no vocabulary."""
+
     roots: list[int]
-    features: list[int]
-    values: list[float]
-    right: list[int]
+    nodes: list[Node]
 
     @classmethod
-    def of(cls, model: GBTRegressionModel, factor: float = 1.0) -> "Forest":
-        """The trees of a model on continuous features, with all predictions multiplied by ``factor``."""
-        forest, open_splits, tree_weight = cls([], [], [], []), [], 0.0
-        for weight, feature, threshold, prediction in _LINE.findall(model.toDebugString):
-            node = len(forest.features)
+    def of(cls, model: GBTClassificationModel | GBTRegressionModel, encoder: Encoder, factor: float = 1.0) -> "Forest":
+        """The trees of a model on the ``encoder``'s vectors, with all predictions multiplied by ``factor``."""
+        lines = _LINE.findall(model.toDebugString)
+        meanings = encoder.meanings(int(slot) for _, slot, *_ in lines if slot)
+        roots, nodes, open_splits, tree_weight = [], [], [], 0.0
+        for weight, slot, threshold, levels, prediction in lines:
+            place = len(nodes)
             if weight:
                 tree_weight = factor * float(weight)
-                forest.roots.append(node)
-            elif feature or prediction:
-                forest.features.append(int(feature or _LEAF))
-                forest.values.append(float(threshold) if feature else tree_weight * float(prediction))
-                forest.right.append(node)
-                open_splits += [node] if feature else []
+                roots.append(place)
+            elif prediction:
+                nodes.append(Node(None, tree_weight * float(prediction), place, place))
+            elif slot:
+                column, category = meanings[int(slot)]
+                nodes.append(Node(column, float(threshold) if threshold else category, place + 1, place + 1))
+                open_splits.append((place, "yes" if levels == "0.0" else "no"))
             else:
-                forest.right[open_splits.pop()] = node
-        return forest
+                split, second_branch = open_splits.pop()
+                nodes[split] = nodes[split]._replace(**{second_branch: place})
+        return cls(roots, nodes)
+
+    def part(self, first: int, end: int) -> "Forest":
+        """The trees from ``first`` up to ``end``."""
+        start, *_, stop = [*self.roots, len(self.nodes)][first : end + 1]
+        nodes = [node._replace(yes=node.yes - start, no=node.no - start) for node in self.nodes[start:stop]]
+        return Forest([root - start for root in self.roots[first:end]], nodes)
+
+
+class StagedForests:
+    """Stages of one forest per output, which only ever gain stages and reach the executors by broadcast.
+
+    A plan holds nothing but handles. Consecutive stages share a broadcast, and two of those merge when the
+    younger is over half as long as the older. So there are about log n of them, and appending a stage seldom
+    sends an earlier one again.
+    """
+
+    def __init__(self, spark: SparkSession, features: Features):
+        self._spark = spark
+        self._features = features
+        self._stages: list[Sequence[Forest]] = []
+        self._runs: list[tuple[int, Broadcast]] = []
+
+    def extend(self, stages: Sequence[Sequence[Forest]]) -> None:
+        if not (length := len(stages)):
+            return
+        self._stages += stages
+        while self._runs and self._runs[-1][0] < 2 * length:
+            merged, shared = self._runs.pop()
+            length += merged
+            # A plan that still holds this handle gets the run sent anew.
+            shared.unpersist()
+        run = _as_arrays(self._stages[-length:], self._features)
+        self._runs.append((length, self._spark.sparkContext.broadcast(run)))
+
+    def running_scores(self, last_only: bool = False) -> Column:
+        """For each stage, or only the last, an array with each output's sum over the stages up to it.
+
+        Columns that are used by their codes must hold those already.
+        """
+        if not self._stages:
+            return F.expr("CAST(array() AS array<array<double>>)")
+        runs, outputs, ordered = [shared for _, shared in self._runs], len(self._stages[0]), self._features.ordered
 
+        @F.arrow_udf("array<array<double>>")
+        def score(*columns: pa.Array) -> pa.Array:
+            rows = np.arange(len(columns[0]))
+            numbers = [column.to_numpy(zero_copy_only=False) for column in columns[: len(ordered)]]
+            sums, history = np.zeros((outputs, len(rows))), []
+            for tested, stages in (run.value for run in runs):
+                texts = zip(columns[len(ordered) :], tested)
+                codes = [pc.index_in(text, pa.array(values, text.type)).fill_null(-1) for text, values in texts]
+                cells = np.concatenate([*numbers, *codes], dtype=np.float64)
+                for forests in stages:
+                    for total, (roots, inputs, low, high, yes, no) in zip(sums, forests):
+                        nodes = np.repeat(roots[:, None], len(rows), axis=1)
+                        while ((passed := yes[nodes]) != nodes).any():
+                            cell = cells[inputs[nodes] * len(rows) + rows]
+                            nodes = np.where((low[nodes] <= cell) & (cell <= high[nodes]), passed, no[nodes])
+                        for leaves in high[nodes]:
+                            total += leaves
+                    history += [] if last_only else [sums.copy()]
+            running = np.stack(history or [sums]).transpose(2, 0, 1)
+            by_stage = pa.FixedSizeListArray.from_arrays(running.ravel(), outputs)
+            return pa.FixedSizeListArray.from_arrays(by_stage, running.shape[1]).cast(pa.list_(pa.list_(pa.float64())))
 
-def running_scores(
-    inputs: Column, stages: Sequence[Sequence[Forest]], places: Sequence[Sequence[int]], last_only: bool
-) -> Column:
-    """For each stage, or only the last, an array with each output's sum over the stages up to it.
+        numbers = (F.expr(f"double({quoted(name)})") for name in ordered)
+        return score(*numbers, *(F.expr(f"string({quoted(name)})") for name in self._features.categories))
 
-    A stage has one forest per output. ``places`` tells, forest by forest, where in the array
-    ``inputs`` its features lie.
+
+def _as_arrays(stages: Sequence[Sequence[Forest]], features: Features) -> tuple[list[list[str]], list[list[tuple]]]:
+    """The values that the trees test in each category, and each forest's nodes as tests for a range of one input.
+
+    A category's input is the place of its value among the tested ones. A leaf's range ends at its value.
     """
-    shape, leaf = (len(stages), len(stages[0])), _LEAF
-    forests = [forest for stage in stages for forest in stage]
-    arrays = [
-        (forest.roots, np.array([*own, leaf])[forest.features], np.array(forest.values), np.array(forest.right))
-        for forest, own in zip(forests, places, strict=True)
-    ]
-
-    @F.arrow_udf("array<array<double>>")
-    def score(vectors: pa.Array) -> pa.Array:
-        cells = vectors.flatten().to_numpy()
-        starts = np.arange(len(vectors)) * (len(cells) // len(vectors))
-        sums = np.zeros((len(arrays), len(vectors)))
-        for total, (roots, features, values, right) in zip(sums, arrays):
-            for root in roots:
-                nodes = np.full(len(vectors), root)
-                while (splits := features[nodes] != leaf).any():
-                    goes_left = splits & (cells[starts + features[nodes]] <= values[nodes])
-                    nodes = np.where(goes_left, nodes + 1, right[nodes])
-                total += values[nodes]
-        running = sums.T.reshape(-1, *shape).cumsum(axis=1)[:, -1 if last_only else 0 :]
-        outputs = pa.FixedSizeListArray.from_arrays(running.ravel(), running.shape[2])
-        return pa.FixedSizeListArray.from_arrays(outputs, running.shape[1]).cast(pa.list_(pa.list_(pa.float64())))
-
-    return score(inputs)
+    inputs = {name: place for place, name in enumerate([*features.ordered, *features.categories])}
+    tested: dict[str, dict[str, int]] = {name: {} for name in features.categories}
+
+    def as_range(column: str | None, value: float | str) -> tuple[float, float]:
+        if column not in tested:
+            return -np.inf, value
+        code = tested[column].setdefault(value, len(tested[column]))
+        return code, code
+
+    def as_arrays(forest: Forest) -> tuple:
+        columns, values, yes, no = zip(*forest.nodes)
+        low, high = np.array(list(map(as_range, columns, values)), np.float64).T.copy()
+        places = [inputs.get(column, 0) for column in columns]
+        return np.array(forest.roots), np.array(places), low, high, np.array(yes), np.array(no)
+
+    arrays = [[as_arrays(forest) for forest in stage] for stage in stages]
+    return [list(values) for values in tested.values()], arrays

@@ -1,7 +1,8 @@
 """Boosted trees that go on learning: each stage keeps all earlier trees and adds its own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
 from slotcast.models.boosting import Boosting
-from slotcast.models.category_means import CategoryMeans, Target
-from slotcast.models.examples import Encoder, arranged, weighted_examples
-from slotcast.models.forest import Forest, running_scores
+from slotcast.models.examples import Encoder, Features, training_vectors, weighted_examples
+from slotcast.models.forest import Forest, Node, StagedForests
+from slotcast.operators.encoding import Vocabulary
 from slotcast.session import cached, concurrently
 from slotcast.sources.files import Location
 from slotcast.sources.workspace import Output, scratch_scope
 
 
+class Target(NamedTuple):
+    """SQL for what one ensemble learns, and for the weight of an example in it."""
+
+    value: str
+    weight: str = "weight"
+
+
 @dataclass(frozen=True)
 class Loss:
     """What a stage minimizes, as SQL over an example's ``label`` and the array of the model's summed ``scores``.
@@ -60,45 +68,51 @@ def softmax(classes: int) -> Loss:
 
 @dataclass(frozen=True)
 class Stage:
-    """What was learned from one delivery of rows: the order of the categories, and a forest per score."""
+    """What was learned from one delivery of rows: a forest per score."""
 
     name: str
     boosting: Boosting
-    means: CategoryMeans
     forests: Sequence[Forest]
 
     def save(self, location: Location) -> None:
-        self.means.save(location)
         notes = {"name": self.name, "boosting": asdict(self.boosting), "forests": self.forests}
-        (location / "stage.json").write_json(notes)
+        (location / "stage.json").write_json(notes, indent=None)
 
     @classmethod
     def load(cls, location: Location) -> "Stage":
         notes = (location / "stage.json").read_json()
-        forests = [Forest(*nodes) for nodes in notes["forests"]]
-        return cls(notes["name"], Boosting(**notes["boosting"]), CategoryMeans.load(location), forests)
+        forests = [Forest(roots, [Node(*node) for node in nodes]) for roots, nodes in notes["forests"]]
+        return cls(notes["name"], Boosting(**notes["boosting"]), forests)
 
 
 class GrowingModel:
     """A model that lives in a folder. Every stage is saved as it ends, and opening the folder resumes.
 
-    ``new_encoder`` is called only for a new model; after that the saved encoder holds. Without it,
-    the model must exist. Scoring costs the same for each stage, however many there are.
+    Without ``features``, the model must exist. Each stage has indicators for the values of its own rows, so it
+    can learn a value that no earlier one met. A ``vocabulary`` fixes the values for all stages instead.
+    The plan that scores the model has the same size however many stages there are.
     """
 
-    def __init__(self, location: Location, loss: Loss, new_encoder: Callable[[], Encoder] | None = None):
-        self._location = location
-        self._loss = loss
-        encoder = Output(location / "encoder")
-        if new_encoder and not encoder.current():
-            with encoder.new_version() as version:
-                new_encoder().save(version)
-        self._encoder = Encoder.load(encoder.require())
+    def __init__(
+        self, location: Location, loss: Loss, features: Features | None = None, vocabulary: Vocabulary | None = None
+    ):
+        if features and features.codes:
+            raise ValueError("codes would differ from stage to stage; give them as numbers")
+        self._location, self._loss, self._vocabulary = location, loss, vocabulary
+        columns = Output(location / "columns")
+        if features and not columns.current():
+            with columns.new_version() as version:
+                features.save(version)
+        self._features = Features.load(columns.require())
+        if features and features.columns != self._features.columns:
+            raise ValueError(f"the model in {location} was trained on other columns: {self._features.columns}")
         self._stages: list[Stage] = []
         while version := self._next_stage().current():
             self._stages.append(Stage.load(version))
         if any(len(stage.forests) != len(loss.targets) for stage in self._stages):
             raise ValueError(f"the model in {location} was trained for another number of classes")
+        self._forests = StagedForests(location.spark, self._features)
+        self._forests.extend([stage.forests for stage in self._stages])
 
     @property
     def stages(self) -> list[str]:
@@ -117,49 +131,45 @@ class GrowingModel:
             if known.boosting != boosting:
                 raise ValueError(f"{self._location} learned {name!r} with other settings: {known.boosting}")
             return
-        encoder, outputs = self._encoder, range(len(self._loss.targets))
-        examples = encoder.with_codes(weighted_examples(rows, encoder.features, label, len(outputs) > 1, weight))
-        targets = [Target(f"_target{output}", f"_weight{output}") for output in outputs]
-        named = (f"{sql} AS {column}" for pair in zip(self._loss.targets, targets) for sql, column in zip(*pair))
-        with scratch_scope(), cached(self._with_scores(examples).selectExpr("*", *named)) as scored:
-            if not (count := scored.count()):
+        targets, spark = self._loss.targets, rows.sparkSession
+        examples = self._with_scores(weighted_examples(rows, self._features, label, len(targets) > 1, weight))
+        values = {f"_target{output}": F.expr(target.value) for output, target in enumerate(targets)}
+        weights = {f"_weight{output}": F.expr(target.weight) for output, target in enumerate(targets)}
+        with scratch_scope(), cached(examples.withColumns(values | weights)) as scored:
+            count, *totals = scored.select(F.count("*"), *map(F.sum, weights)).first()
+            if not count:
                 return
-            means = encoder.measure(scored, targets)
-            with cached(arranged(encoder.with_vectors(scored, means), encoder.features, count)) as vectors:
-                ensembles = concurrently(rows.sparkSession, lambda output: _fit(vectors, output, boosting), outputs)
+            if self._vocabulary:
+                encoder = Encoder(self._features, self._vocabulary)
+            else:
+                leaf_weights = {column: boosting.min_leaf_share * total for column, total in zip(weights, totals)}
+                encoder = Encoder.fit(scored, self._features, leaf_weights)
+            with training_vectors(scored, encoder, count) as vectors:
+                ensembles = concurrently(spark, lambda output: _fit(vectors, output, boosting), range(len(targets)))
                 step = share * self._best_step(ensembles, vectors)
-            with self._next_stage().new_version() as version:
-                Stage(name, boosting, means, [Forest.of(trees, step) for trees in ensembles]).save(version)
-        self._stages.append(Stage.load(version))
+            stage = Stage(name, boosting, [Forest.of(trees, encoder, step) for trees in ensembles])
+        with self._next_stage().new_version() as version:
+            stage.save(version)
+        self._stages.append(stage)
+        self._forests.extend([stage.forests])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` of all stages together, which is null before the first."""
-        scored = self._with_scores(self._encoder.with_codes(rows))
         prediction = f"IF({bool(self._stages)}, {self._loss.outcome}, NULL) AS prediction"
-        return scored.selectExpr(*map(quoted, rows.columns), prediction)
+        return self._with_scores(rows).selectExpr(*map(quoted, rows.columns), prediction)
 
     def predict_by_stage(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, which holds the prediction after each stage."""
-        scored = self._with_history(self._encoder.with_codes(rows), last_only=False)
+        scored = rows.withColumn("_history", self._forests.running_scores())
         predictions = f"transform(_history, scores -> {self._loss.outcome}) AS predictions"
         return scored.selectExpr(*map(quoted, rows.columns), predictions)
 
     def _next_stage(self) -> Output:
         return Output(self._location / f"stage-{len(self._stages) + 1:06d}")
 
-    def _with_scores(self, coded: DataFrame) -> DataFrame:
-        scores = F.expr(f"coalesce(get(_history, 0), array_repeat(0D, {len(self._loss.targets)}))")
-        return self._with_history(coded, last_only=True).withColumn("scores", scores).drop("_history")
-
-    def _with_history(self, coded: DataFrame, last_only: bool) -> DataFrame:
-        if not self._stages:
-            return coded.withColumn("_history", F.expr("CAST(array() AS array<array<double>>)"))
-        means, numbers = CategoryMeans.side_by_side([stage.means for stage in self._stages]), self._encoder.numbers
-        inputs = F.concat(F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)"), *means.columns)
-        first, width = len(numbers), len(numbers) + means.targets * len(means.columns)
-        places = [[*range(first), *range(first + target, width, means.targets)] for target in range(means.targets)]
-        history = running_scores(inputs, [stage.forests for stage in self._stages], places, last_only)
-        return means.attach(coded).withColumn("_history", history).drop(*means.columns)
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
+        untrained = F.array_repeat(F.lit(0.0), len(self._loss.targets))
+        return rows.withColumn("scores", F.coalesce(F.get(self._forests.running_scores(last_only=True), 0), untrained))
 
     def _best_step(self, ensembles: Sequence[GBTRegressionModel], vectors: DataFrame) -> float:
         if len(self._loss.steps) == 1:
@@ -174,6 +184,6 @@ class GrowingModel:
 
 
 def _fit(vectors: DataFrame, output: int, boosting: Boosting) -> GBTRegressionModel:
-    columns = {"featuresCol": "features", "labelCol": "_target", "weightCol": "_weight", "predictionCol": "_move"}
+    columns = {"labelCol": "_target", "weightCol": "_weight", "predictionCol": "_move"}
     own = {role: f"{name}{output}" for role, name in columns.items()}
     return GBTRegressor(**boosting.parameters() | own).fit(vectors)

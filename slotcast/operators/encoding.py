@@ -49,9 +49,24 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Number the non-null values that ``rows`` have in each column from 0, in code-point order."""
-        if not columns:
-            return cls({}, {})
-        return cls.of(stored(sorted_codes(stack(rows, columns))), columns)
+        return cls.of_values(stack(rows, columns), columns) if columns else cls({}, {})
+
+    @classmethod
+    def of_values(cls, values: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """The same for rows of ``column_name`` and ``category``."""
+        return cls.of(stored(sorted_codes(values)), columns)
+
+    def decode(self, codes: Mapping[str, Sequence[int]]) -> list[tuple[str, int, str]]:
+        """Column, code and value for a few codes of each column."""
+        found, wanted = [], []
+        for column, own in codes.items():
+            if column in self.short:
+                found += [(column, code, value) for value, code in self.short[column].items() if code in own]
+            elif own:
+                wanted.append(f"column_name = {column!r} AND code IN ({', '.join(map(str, own))})")
+        if wanted:
+            found += self.long.where(" OR ".join(wanted)).select("column_name", "code", "category").collect()
+        return found
 
     def encode(self, rows: DataFrame, columns: Mapping[str, str], spread_by: str | None = None) -> DataFrame:
         """Put the code of each column into the column it is mapped to. Null and unknown values give -1."""

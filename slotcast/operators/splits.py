@@ -14,6 +14,8 @@ DEFAULT_CHUNK_SIZE = 250_000
 DEFAULT_SEED = 123
 EARLY_STOP_CHUNKS = 11
 TEST_SHARE = Fraction(1, 5)
+# Holding out whole placements shows how a model does on those that it has never seen.
+IS_HELD_OUT_PLACEMENT = "(frozen_placement_id % 5 = 0)"
 
 # Each strategy as an SQL expression; {filled} is the number of rows up to the end of a full chunk.
 STRATEGIES = {

@@ -11,7 +11,7 @@ from slotcast.functions.labels import DEFAULT_THRESHOLD, above_threshold, magnit
 from slotcast.functions.literals import constant_rows, literal
 from slotcast.functions.nulls import MISSING
 from slotcast.models.boosting import BoostedTrees, Boosting
-from slotcast.models.examples import Encoder, Features
+from slotcast.models.examples import Features
 from slotcast.models.growing import LOGISTIC, GrowingModel
 from slotcast.models.perceptron import EPOCHS, Perceptron
 from slotcast.operators.populations import IS_CONTROL
@@ -47,6 +47,7 @@ from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
 
 DAILY_FEATURES = Features(numbers=NUMERIC_FEATURES, categories=CATEGORICAL_FEATURES)
+PLACEMENT_FEATURES = Features(numbers=NUMERIC_FEATURES, categories=PLACEMENT_CATEGORIES)
 _MATRIX_CLASSES = range(6)
 
 
@@ -72,7 +73,7 @@ def run_threshold_classifier(
         Workspace(spark, work_dir),
         name=model_name(f"threshold{threshold}", boosting),
         label=above_threshold(F.col("impressions"), threshold),
-        features=Features(numbers=NUMERIC_FEATURES, categories=PLACEMENT_CATEGORIES),
+        features=PLACEMENT_FEATURES,
         boosting=boosting,
         chunk_size=chunk_size,
         split="prefix75",
@@ -199,11 +200,8 @@ def boost_classifier_by_extract(
     profiles, boosting = control_profiles(extracts, workspace), Boosting(trees_per_stage, max_depth)
     lines = labelled_lines(extracts.read("placement_metrics"))
     counts = lines.groupBy("frozen_placement_id", "extract_name", "label").agg(F.expr("count(*) AS n"))
-    model, examples = together(
-        spark,
-        lambda: growing_classifier(workspace / "models" / staged_model_name("by_extract", boosting), profiles),
-        lambda: stored(counts.join(profiles, "frozen_placement_id").sortWithinPartitions("extract_name")),
-    )
+    model = growing_classifier(workspace / "models" / staged_model_name("by_extract", boosting))
+    examples = stored(counts.join(profiles, "frozen_placement_id").sortWithinPartitions("extract_name"))
     for name in distinct_names(examples, "extract_name"):
         model.learn(name, examples.where(examples.extract_name == name), "label", boosting, weight="n")
 
@@ -230,9 +228,18 @@ def labelled_lines(metrics: DataFrame) -> DataFrame:
     return metrics.where("impressions IS NOT NULL").withColumn("label", magnitude_class(metrics.impressions, 2))
 
 
-def growing_classifier(location: Location, profiles: DataFrame) -> GrowingModel:
-    """Open or start a classifier that learns in stages. Its categories come from the profiles, not from labels."""
-    return GrowingModel(location, LOGISTIC, lambda: Encoder.fit(profiles, DAILY_FEATURES))
+def growing_classifier(location: Location) -> GrowingModel:
+    """Open or start a classifier that learns in stages."""
+    return GrowingModel(location, LOGISTIC, DAILY_FEATURES)
+
+
+def chunked_control_rows(
+    extracts: Extracts, workspace: Workspace, features: Features, label: Column, chunk_size: int, split: str
+) -> ChunkedRows:
+    """The control rows of the training table's second form, with a null category as 'missing'."""
+    table = fill_after_table(extracts, workspace).fillna(MISSING, features.texts)
+    profiles = fill_after_profiles(extracts, workspace).fillna(MISSING, features.texts)
+    return ChunkedRows.of(table, features, label, chunk_size, split, needs_count=False, profiles=profiles)
 
 
 def _classify_chunks(
@@ -249,9 +256,7 @@ def _classify_chunks(
 ) -> DataFrame:
     labels = first_joined_store(workspace)
     given = load_model(extracts.spark, model_dir, labels) if model_dir else None
-    table = fill_after_table(extracts, workspace).fillna(MISSING, features.texts)
-    profiles = fill_after_profiles(extracts, workspace).fillna(MISSING, features.texts)
-    rows = ChunkedRows.of(table, features, label, chunk_size, split, needs_count=False, profiles=profiles)
+    rows = chunked_control_rows(extracts, workspace, features, label, chunk_size, split)
     if given:
         lines = rows.score(given)
     else:

@@ -38,11 +38,16 @@ def save_model(model: BoostedTrees, output: Output, labels: DictionaryStore | No
     with output.new_version() as version:
         steps = [lambda: model.save(version)]
         if labels:
-            steps.append(lambda: DictionaryStore(version / "labels").adopt(labels, "container_id"))
+            steps.append(lambda: save_labels(labels, version))
         together(version.spark, *steps)
         (version / "notes.json").write_json(notes)
 
 
+def save_labels(labels: DictionaryStore, version: Location) -> None:
+    """Keep the container labels beside a model that takes them as a feature."""
+    DictionaryStore(version / "labels").adopt(labels, "container_id")
+
+
 def model_notes(version: Location) -> dict:
     return (version / "notes.json").read_json()
 

@@ -151,7 +151,8 @@ def run_container_regressor(
         lambda: saved_vocabulary(extracts, workspace, indicators, dictionary_dir),
     )
     profiles = hourly_profiles(extracts, clean=clean, language=language, extra=["merchant_id"])
-    joined = join_hours(extracts, containers.encode(profiles, {"container_id": "code"}, spread_by="property_line"))
+    coded = containers.encode(profiles, {"container_id": "code"}, spread_by="property_line")
+    joined = join_hours(extracts, coded, workspace)
     usable = measured(joined) if clean else joined.dropna(subset=wide_columns(language))
     narrow = usable.selectExpr(*HOUR_ORDER, "impressions", "code", *WIDE_NUMBERS, *indicators)
     scaled = scale_by_chunk_maximum(stored(with_chunks(narrow, order, chunk_size)), {"code": "container_scaled"})
@@ -188,12 +189,12 @@ def boost_regressor_by_chunk(
     vocabulary, numbered = together(
         spark,
         lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),
-        lambda: stored(number_lines(_hourly_rows(extracts), HOUR_ORDER)),
+        lambda: stored(number_lines(_hourly_rows(extracts, workspace), HOUR_ORDER)),
     )
     count = numbered.count()
     size = chunk_size or max(1, math.ceil(count / 4))
     location = workspace / "models" / staged_model_name(f"by_chunk{size}", boosting)
-    model = GrowingModel(location, SQUARED, lambda: Encoder(HOURLY_FEATURES, vocabulary))
+    model = GrowingModel(location, SQUARED, HOURLY_FEATURES, vocabulary)
     for stage, first in enumerate(range(1, count + 1, size), start=1):
         chunk = f"row_no BETWEEN {first} AND {first + size - 1}"
         model.learn(chunk, numbered.where(chunk), "impressions", boosting, share=1 / stage)
@@ -247,7 +248,7 @@ def qa_prediction_range(
     if check.data:
         rows = with_finite_numbers(read_table(spark, check.data))
     else:
-        rows = join_hours(extracts, wide_profiles(extracts))
+        rows = join_hours(extracts, wide_profiles(extracts), workspace)
     if notes.get("scaled_codes"):
         rows = _with_scaled_codes(_coded_chunks(rows, notes["chunk_size"]), model.encoder.vocabulary)
     ranges = stored(prediction_ranges(model.predict(measured(rows)).withColumnRenamed("impressions", "actual")))
@@ -280,7 +281,7 @@ def _fit_hourly(
     vocabulary, rows = together(
         extracts.spark,
         lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),
-        lambda: _chunked(_hourly_rows(extracts, clean), HOUR_ORDER, chunk_size, early_stop),
+        lambda: _chunked(_hourly_rows(extracts, workspace, clean), HOUR_ORDER, chunk_size, early_stop),
     )
     return _fit(rows.where("role = 'train'"), HOURLY_FEATURES, boosting, vocabulary), rows
 
@@ -294,8 +295,8 @@ def _coded_model(extracts: Extracts, workspace: Workspace) -> Location:
     return output.require()
 
 
-def _hourly_rows(extracts: Extracts, clean: bool = True) -> DataFrame:
-    rows = join_hours(extracts, hourly_profiles(extracts, clean=clean))
+def _hourly_rows(extracts: Extracts, workspace: Workspace, clean: bool = True) -> DataFrame:
+    rows = join_hours(extracts, hourly_profiles(extracts, clean=clean), workspace)
     usable = measured(rows) if clean else rows.dropna(subset=INTERVAL_COLUMNS)
     return usable.selectExpr(*HOUR_ORDER, "impressions", *HOURLY_FEATURES.columns)
 
@@ -313,7 +314,7 @@ def _fit_coded(
     vocabulary, rows = together(
         extracts.spark,
         lambda: saved_vocabulary(extracts, workspace, CODED_FEATURES.texts, dictionary_dir),
-        lambda: _coded_chunks(join_hours(extracts, wide_profiles(extracts)), chunk_size, early_stop),
+        lambda: _coded_chunks(join_hours(extracts, wide_profiles(extracts), workspace), chunk_size, early_stop),
     )
     if scaled_codes:
         rows = _with_scaled_codes(rows, vocabulary)

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.labels import class_count, label_by_rule
-from slotcast.functions.nulls import MISSING
 from slotcast.models.boosting import Boosting
-from slotcast.models.examples import Encoder
 from slotcast.models.growing import GrowingModel, softmax
 from slotcast.operators.dictionaries import DictionaryStore
 from slotcast.operators.joins import spread_join
 from slotcast.operators.splits import DEFAULT_CHUNK_SIZE
 from slotcast.plans.chunked_training import ChunkedRows
-from slotcast.plans.classifiers import DAILY_FEATURES
+from slotcast.plans.classifiers import DAILY_FEATURES, chunked_control_rows
 from slotcast.plans.model_reports import report_classifier, staged_model_name
-from slotcast.plans.training_set import FILE_ORDER, fill_after_profiles, fill_after_table, first_joined_store
+from slotcast.plans.training_set import FILE_ORDER, fill_after_table, first_joined_store
 from slotcast.sources.files import Location
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
@@ -50,7 +48,7 @@ def run_classifier_by_chunk(
     else:
         rows, location = _chunked_rows(extracts, workspace, label_rule, chunk_size), workspace / "models" / name
         DictionaryStore(location / "labels").adopt(labels, "container_id")
-        model = GrowingModel(location, loss, lambda: Encoder.fit(rows.cases, DAILY_FEATURES))
+        model = GrowingModel(location, loss, DAILY_FEATURES)
         _learn_chunks(model, rows, boosting)
 
     likeliest = "transform(predictions, chances -> int(array_position(chances, array_max(chances)) - 1))"
@@ -75,10 +73,8 @@ def boost_digit_classifier_by_chunk(spark: SparkSession, data_dir: str, work_dir
 
 
 def _chunked_rows(extracts: Extracts, workspace: Workspace, label_rule: str, chunk_size: int) -> ChunkedRows:
-    table = fill_after_table(extracts, workspace)
-    profiles = fill_after_profiles(extracts, workspace).fillna(MISSING, DAILY_FEATURES.texts)
     label = label_by_rule(label_rule, F.col("impressions"))
-    return ChunkedRows.of(table, DAILY_FEATURES, label, chunk_size, "mod10", needs_count=False, profiles=profiles)
+    return chunked_control_rows(extracts, workspace, DAILY_FEATURES, label, chunk_size, "mod10")
 
 
 def _learn_chunks(model: GrowingModel, rows: ChunkedRows, boosting: Boosting) -> None:

@@ -86,7 +86,7 @@ def stream_predict_then_learn(
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     profiles = control_profiles(extracts, workspace)
     state = workspace / "streams" / "predict_then_learn"
-    model = growing_classifier(state / "model", profiles)
+    model = growing_classifier(state / "model")
     boosting = Boosting(trees_per_stage, max_depth)
     log = ScoreLog(state, f"{_SCORED_SCHEMA}, probability double, model_stages int")
 
