@@ -64,7 +64,7 @@ class LinearModel:
             raise ValueError("the model needs at least one category")
         terms = _terms(scaler, degree)
         measures = terms | {"_target": rows[target].cast("double")}
-        prepared = _with_category_text(rows.withColumns(measures), categories)
+        prepared = with_category_text(rows.withColumns(measures), categories)
         sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
         # Rows with equal categories are reduced to their sums. What that loses, the scatter of the
         # numbers within such groups, is the difference between two small matrices of products.
@@ -89,19 +89,19 @@ class LinearModel:
         """Add ``prediction``."""
         return self.add_number_part(self.with_category_part(rows))
 
-    def with_category_part(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+    def with_category_part(self, rows: DataFrame) -> DataFrame:
         """Add the part of ``prediction`` that needs no numbers, so it can be worked out before a join adds them.
 
         The category columns come back as text, with null as 'missing'.
         """
         small = list(self.vocabulary.sizes)
         first_position = len(self.weights) - sum(self.vocabulary.sizes.values())
-        scored = _with_category_text(rows, [*small, *self.effects])
-        scored = self.vocabulary.with_indicators(scored, small, first_position, spread_by=spread_by)
+        scored = with_category_text(rows, [*small, *self.effects])
+        scored = self.vocabulary.with_indicators(scored, small, first_position)
         scored = scored.withColumn("prediction", _indicator_sum(self.weights)).drop("ones", "width")
         for name, table in self.effects.items():
             lookup = table.selectExpr(f"category AS {quoted(name)}", "effect AS _effect")
-            scored = spread_join(scored, lookup, name, "left", spread_by)
+            scored = spread_join(scored, lookup, name, "left")
             effect = F.coalesce("_effect", F.lit(self.defaults[name]))
             scored = scored.withColumn("prediction", scored.prediction + effect).drop("_effect")
         return scored
@@ -129,15 +129,16 @@ class LinearModel:
         return cls(scaler=Scaler.load(location), vocabulary=Vocabulary.load(location), effects=effects, **summary)
 
 
+def with_category_text(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """``rows`` with the categories as text, in which null is 'missing'."""
+    return rows.withColumns({name: F.expr(f"coalesce(string({quoted(name)}), '{MISSING}')") for name in categories})
+
+
 def _terms(scaler: Scaler, degree: int) -> dict[str, Column]:
     expanded = expand_terms({name: scaler.scaled(name) for name in scaler.means}, degree, separator="*")
     return {f"_term{place}": term for place, term in enumerate(expanded.values())}
 
 
-def _with_category_text(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"coalesce(string({quoted(name)}), '{MISSING}')") for name in categories})
-
-
 def _by_size(groups: DataFrame, categories: Sequence[str], max_indicators: int) -> tuple[list[str], list[str]]:
     """The categories kept as tables, largest first and at least one, and those that become indicators."""
     counts = groups.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}))" for name in categories)).first()

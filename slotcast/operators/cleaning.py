@@ -50,7 +50,10 @@ def impute(rows: DataFrame, keys: Sequence[str] = (), text_fill: str | None = No
 
 @dataclass(frozen=True)
 class Scaler:
-    """Fills nulls, then subtracts the filled column's mean and divides by its population deviation."""
+    """Fills nulls, then subtracts the filled column's mean and divides by its population deviation.
+
+    The deviation of a constant column is taken as 1, and that of a column without any value as 0.
+    """
 
     fills: dict[str, float]
     means: dict[str, float]
@@ -65,7 +68,8 @@ class Scaler:
         Nulls are filled with the exact median, or with 0 if there is none. Where no row ever
         ``has_nulls``, the search for medians is skipped.
         """
-        fills = dict.fromkeys(columns, 0.0) | (median_fills(rows, columns, weight) if has_nulls else {})
+        found = median_fills(rows, columns, weight) if has_nulls else dict.fromkeys(columns, 0.0)
+        fills = dict.fromkeys(columns, 0.0) | found
         # Moments are taken around the fill: a median is near the mean, so no precision is lost.
         count = weight or "1"
         offsets = (f"coalesce({quoted(name)} - ({fills[name]!r}D), 0)" for name in columns)
@@ -74,15 +78,20 @@ class Scaler:
         means, deviations = dict(fills), dict.fromkeys(columns, 0.0)
         for name, (first, second) in zip(columns, moments) if total else ():
             means[name] += first / total
-            deviations[name] = math.sqrt(max(second / total - (first / total) ** 2, 0.0))
+            deviations[name] = math.sqrt(max(second / total - (first / total) ** 2, 0.0)) or float(name in found)
         return cls(fills, means, deviations)
 
+    @classmethod
+    def identity(cls, columns: Sequence[str]) -> "Scaler":
+        """For columns that are standardized already."""
+        return cls(dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 1.0))
+
     def __or__(self, other: "Scaler") -> "Scaler":
         """One scaler for the columns of both."""
         return Scaler(self.fills | other.fills, self.means | other.means, self.deviations | other.deviations)
 
     def scaled(self, name: str) -> Column:
-        """The standardized column. One that did not vary when it was measured gives 0."""
+        """The standardized column. One that had no value when it was measured gives 0."""
         if not self.deviations[name]:
             return F.lit(0.0)
         filled = f"coalesce(double({quoted(name)}), {self.fills[name]!r}D)"

@@ -4,18 +4,30 @@ Categories belong to a placement's profile, so they are encoded there, before th
 each profile by its metric lines.
 """
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.labels import one_based_class
 from slotcast.functions.nulls import MISSING
 from slotcast.functions.terms import expand_terms
+from slotcast.models.examples import MIN_LEAF_SHARE, Encoder, Features
+from slotcast.models.linear_stages import Fills, IndicatorEncoder, StandardizerModel
+from slotcast.models.stages import save_pipeline
 from slotcast.operators.cleaning import Scaler
 from slotcast.operators.encoding import Vocabulary, scale_by_chunk_maximum
 from slotcast.operators.populations import IS_CONTROL
-from slotcast.operators.splits import DEFAULT_SEED, random_split, with_chunks
+from slotcast.operators.splits import DEFAULT_SEED, IS_HELD_OUT_PLACEMENT, random_split, with_chunks
 from slotcast.plans.dictionaries import saved_vocabulary
-from slotcast.plans.hourly import HOUR_ORDER, LANGUAGE_ORDER, hourly_profiles, interval_rows, join_hours, wide_profiles
+from slotcast.plans.hourly import (
+    HOUR_ORDER,
+    LANGUAGE_ORDER,
+    hourly_profiles,
+    interval_rows,
+    join_hours,
+    profile_fills,
+    wide_profiles,
+)
 from slotcast.plans.training_set import (
     CATEGORICAL_FEATURES,
     FILE_ORDER,
@@ -67,15 +79,21 @@ def linear_profiles(extracts: Extracts) -> DataFrame:
     return wide_profiles(extracts, extra=["weblab", "bullseye"]).fillna({"weblab": MISSING})
 
 
-def linear_scaler(extracts: Extracts, profiles: DataFrame) -> Scaler:
-    """The scaler of the linear numbers over all joined rows, measured on counts of their distinct values."""
-    ages = join_hours(extracts, profiles).groupBy(*INTERVALS).count()
-    of_profiles, of_ages = together(
+def linear_preprocessing(extracts: Extracts, profiles: DataFrame, workspace: Workspace) -> PipelineModel:
+    """The fills, indicators and standardization of the linear features, in that order, fitted on all joined rows.
+
+    They are measured on the profiles and on counts of the distinct ages, instead of on the rows themselves.
+    """
+    counted = stored(_with_hour_counts(extracts, profiles))
+    ages = join_hours(extracts, profiles, workspace).groupBy(*INTERVALS).count()
+    indicators, of_profiles, of_ages = together(
         extracts.spark,
-        lambda: Scaler.fit(_with_hour_counts(extracts, profiles), ["guarantee_percentage", "bullseye"], weight="lines"),
+        lambda: IndicatorEncoder(LINEAR_CATEGORIES, len(LINEAR_NUMBERS)).fit(counted),
+        lambda: Scaler.fit(counted, ["guarantee_percentage", "bullseye"], weight="lines"),
         lambda: Scaler.fit(stored(ages), INTERVALS, weight="count"),
     )
-    return of_profiles | of_ages
+    numbers = StandardizerModel(LINEAR_NUMBERS, of_profiles | of_ages)
+    return PipelineModel([Fills(profile_fills(LINEAR_CATEGORIES)), indicators, numbers])
 
 
 def lookup_container_codes(
@@ -136,21 +154,51 @@ def onehot_by_vocabulary(
     return join_hours(extracts, encoded).selectExpr(*HOUR_ORDER, "ones", "width")
 
 
+def assemble_feature_vectors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, min_leaf_share: float = MIN_LEAF_SHARE
+) -> DataFrame:
+    """Write the sparse vectors that trees learn from, one per control profile with counts, and save their encoder.
+
+    The encoder is fitted on the placements whose id is not divisible by five. It has a slot for each value that
+    holds ``min_leaf_share`` of their lines, since no tree could split off a rarer one; 0 keeps all values.
+    The result is read back from the vectors: the two numbers, the set positions ``ones``, and the ``width``.
+    """
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
+    metrics = extracts.read("placement_metrics").where("impressions IS NOT NULL")
+    control = with_line_counts(labelled_profiles(extracts, workspace).where(IS_CONTROL), metrics)
+    profiles = stored(control.withColumn("role", F.expr(f"IF({IS_HELD_OUT_PLACEMENT}, 'validate', 'train')")))
+    training = profiles.where("role = 'train'")
+    leaf_weight = min_leaf_share * training.selectExpr("coalesce(sum(lines), 0)").first()[0]
+    encoder = Encoder.fit(training, Features(NUMERIC_FEATURES, CATEGORICAL_FEATURES), {"lines": leaf_weight})
+    with workspace.output("encoders/tree_features").new_version() as version:
+        save_pipeline(PipelineModel([encoder]), version)
+
+    identity = ["property_line", "frozen_placement_id", "role", "lines"]
+    written = workspace.output("feature_vectors").write(encoder.transform(profiles).select(*identity, "features"))
+    # Spark keeps a vector dense where that is shorter, and then notes neither its size nor its indices.
+    vectors = written.select(*identity, F.inline(F.array(F.unwrap_udt("features"))))
+    slots = "map_from_arrays(coalesce(indices, sequence(0, size(values) - 1)), values) AS slots"
+    return vectors.selectExpr("*", slots).selectExpr(
+        *identity,
+        *(f"coalesce(slots[{place}], 0) AS {name}" for place, name in enumerate(NUMERIC_FEATURES)),
+        f"map_keys(map_filter(slots, (slot, value) -> slot >= {len(NUMERIC_FEATURES)} AND value = 1)) AS ones",
+        "coalesce(size, size(values)) AS width",
+    )
+
+
 def preprocess_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Prepare features for linear models: median-filled, standardized numbers followed by category indicators."""
-    extracts = Extracts(spark, data_dir)
+    """Prepare features for linear models: median-filled, standardized numbers followed by category indicators.
+
+    What was measured is saved as a Spark ML pipeline, which prepares other rows in the same way.
+    """
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     profiles = linear_profiles(extracts)
-    vocabulary, scaler = together(
-        spark,
-        lambda: Vocabulary.fit(_with_hour_counts(extracts, profiles), LINEAR_CATEGORIES),
-        lambda: linear_scaler(extracts, profiles),
-    )
-    with Workspace(spark, work_dir).output("encoders/linear_features").new_version() as version:
-        vocabulary.save(version)
-        scaler.save(version)
-    encoded = vocabulary.with_indicators(profiles, LINEAR_CATEGORIES, len(LINEAR_NUMBERS), spread_by="property_line")
-    numbers = [scaler.scaled(column).alias(name) for column, name in LINEAR_NUMBERS.items()]
-    return join_hours(extracts, encoded).select(*LANGUAGE_ORDER, *numbers, "ones", "width")
+    preprocessing = linear_preprocessing(extracts, profiles, workspace)
+    with workspace.output("encoders/linear_features").new_version() as version:
+        save_pipeline(preprocessing, version)
+    _, indicators, numbers = preprocessing.stages
+    rows = numbers.transform(join_hours(extracts, indicators.transform(profiles), workspace))
+    return rows.select(*LANGUAGE_ORDER, *LINEAR_NUMBERS.values(), "ones", "width")
 
 
 def polynomial_terms(spark: SparkSession, data_dir: str, *, degree: int = 2) -> DataFrame:

@@ -1,12 +1,16 @@
 """Least-squares and monotone fits of hourly impressions."""
 
-from pyspark.ml.regression import IsotonicRegression
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.models.least_squares import LinearModel
-from slotcast.operators.cleaning import Scaler
-from slotcast.plans.features import LINEAR_CATEGORIES, LINEAR_NUMBERS, linear_profiles, linear_scaler
+from slotcast.models.isotonic import MonotoneCurve
+from slotcast.models.linear_stages import IndicatorEncoder, LeastSquares, Standardizer
+from slotcast.models.stages import load_pipeline, save_pipeline
+from slotcast.operators.joins import spread_join
+from slotcast.plans.features import LINEAR_NUMBERS, linear_preprocessing, linear_profiles
 from slotcast.plans.hourly import (
     HOUR_ORDER,
     LANGUAGE_ORDER,
@@ -15,10 +19,14 @@ from slotcast.plans.hourly import (
     join_hours,
     measured,
     raw_profiles,
+    with_ages,
 )
+from slotcast.plans.intake import read_positional_metrics
 from slotcast.session import together
+from slotcast.sources.extract_lines import LAYOUTS
+from slotcast.sources.files import Location
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace, stored, write_table
+from slotcast.sources.workspace import Output, Workspace, release, stored
 
 POLYNOMIAL_NUMBERS = ("guarantee_percentage", "days_interval", "hours_interval")
 POLYNOMIAL_CATEGORIES = (
@@ -26,36 +34,71 @@ POLYNOMIAL_CATEGORIES = (
     *("container_type", "site", "weblab", "bullseye", "container_id"),
 )
 _HAS_COUNT = "impressions IS NOT NULL"
+_LINEAR_MODEL = "models/linear"
 
 
 def train_linear_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit hourly impressions by least squares on standardized numbers and category indicators, and save the model."""
-    extracts = Extracts(spark, data_dir)
+    """Fit hourly impressions by least squares on standardized numbers and category indicators.
+
+    Preprocessing and weights are saved as one Spark ML pipeline.
+    """
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     profiles = linear_profiles(extracts)
-    counted = join_hours(extracts, profiles).where(_HAS_COUNT)
-    rows, scaler = together(
+    scored = _score(_fit_linear(extracts, workspace, profiles), extracts, workspace, profiles)
+    return scored.selectExpr(*LANGUAGE_ORDER, "impressions", "prediction")
+
+
+def score_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    files_dir: str | None = None,
+    column_order: Sequence[str] = LAYOUTS["hourly"].fields,
+) -> DataFrame:
+    """Score newly delivered hourly files with a saved linear model that carries its own preprocessing.
+
+    The lines come from the header-less files in ``files_dir``, or else from ``extract_lines``, and bad ones are
+    set aside. The others are joined to their profiles and handed to the pipeline as they are; nothing is refitted.
+    The model in ``model_dir`` must exist. Without one, the workspace's is used, and trained if there is none.
+    """
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
+    if model_dir:
+        version = Output(Location(spark, model_dir)).require()
+    else:
+        version = workspace.output(_LINEAR_MODEL).current()
+    intake = {"files_dir": files_dir, "column_order": column_order}
+    pipeline, lines, profiles = together(
         spark,
-        lambda: stored(counted.selectExpr("impressions", *LINEAR_NUMBERS, *LINEAR_CATEGORIES)),
-        lambda: linear_scaler(extracts, profiles),
+        lambda: load_pipeline(version) if version else _fit_linear(extracts, workspace, linear_profiles(extracts)),
+        lambda: read_positional_metrics(spark, data_dir, workspace.location.path, **intake),
+        lambda: raw_profiles(extracts, language=True, extra=["merchant_id", "weblab", "bullseye"]),
     )
-    model = LinearModel.fit(rows, scaler, LINEAR_CATEGORIES, "impressions")
-    with Workspace(spark, work_dir).output("models/linear").new_version() as version:
-        model.save(version)
-    return _score(model, extracts, profiles).selectExpr(*LANGUAGE_ORDER, "impressions", "prediction")
+    scored = pipeline.transform(with_ages(spread_join(lines, profiles, "frozen_placement_id", spread_by="file_line")))
+    columns = ["file_line", "property_line", "language_code", "impressions", *LINEAR_NUMBERS.values(), "ones"]
+    written = workspace.output("predictions/delivered_files").write(scored.select("file_name", *columns, "prediction"))
+    return written.drop("file_name")
 
 
 def train_polynomial_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, degree: int = 2
 ) -> DataFrame:
-    """Fit hourly impressions on second-degree terms of guarantee and age plus indicators, and save the model."""
-    extracts = Extracts(spark, data_dir)
-    profiles = raw_profiles(extracts, extra=["merchant_id", "weblab", "bullseye"])
-    counted = join_hours(extracts, profiles).where(_HAS_COUNT)
-    rows = stored(counted.selectExpr("impressions", *POLYNOMIAL_NUMBERS, *POLYNOMIAL_CATEGORIES))
-    model = LinearModel.fit(rows, Scaler.fit(rows, POLYNOMIAL_NUMBERS), POLYNOMIAL_CATEGORIES, "impressions", degree)
-    with Workspace(spark, work_dir).output(f"models/polynomial_degree{degree}").new_version() as version:
-        model.save(version)
-    return _score(model, extracts, profiles).selectExpr(*HOUR_ORDER, "impressions", "prediction")
+    """Fit hourly impressions on second-degree terms of guarantee and age plus indicators, and save the pipeline."""
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
+    shown = extracts.read("hourly_metrics").where(_HAS_COUNT).select("frozen_placement_id").distinct()
+    known = raw_profiles(extracts, extra=["merchant_id", "weblab", "bullseye"])
+    profiles = stored(known.join(shown, "frozen_placement_id", "left_semi"))
+    indicators = IndicatorEncoder(POLYNOMIAL_CATEGORIES).fit(profiles)
+    counted = join_hours(extracts, indicators.transform(profiles), workspace).where(_HAS_COUNT)
+    rows = stored(counted.select("impressions", *POLYNOMIAL_NUMBERS, "ones"))
+    numbers = Standardizer({name: f"{name}_z" for name in POLYNOMIAL_NUMBERS}).fit(rows)
+    weights = LeastSquares(list(numbers.columns.values()), "impressions", degree).fit(numbers.transform(rows))
+    release(rows)
+    pipeline = PipelineModel([indicators, numbers, weights])
+    with workspace.output(f"models/polynomial_degree{degree}").new_version() as version:
+        save_pipeline(pipeline, version)
+    return _score(pipeline, extracts, workspace, profiles).selectExpr(*HOUR_ORDER, "impressions", "prediction")
 
 
 def train_isotonic_model(
@@ -63,9 +106,10 @@ def train_isotonic_model(
 ) -> DataFrame:
     """Fit a curve of hourly impressions that never falls as a numeric feature rises, and save it.
 
-    The fit needs only the count and the mean at each distinct value of the feature.
+    The fit needs only the count and the sum at each distinct value of the feature. The saved curve is a table
+    of steps, which :class:`~slotcast.models.isotonic.MonotoneCurve` applies to other rows.
     """
-    extracts = Extracts(spark, data_dir)
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     profiles = hourly_profiles(extracts)
     if feature in profiles.columns:
         # A feature of the placement lets its lines be added up before the join.
@@ -73,13 +117,13 @@ def train_isotonic_model(
         totals = lines.agg(F.expr("count(*) AS n"), F.expr("sum(double(impressions)) AS impressions"))
         rows = profiles.join(totals, "frozen_placement_id")
     else:
-        rows = join_hours(extracts, profiles).where(_HAS_COUNT).dropna(subset=feature).withColumn("n", F.lit(1))
+        counted = join_hours(extracts, profiles, workspace).where(_HAS_COUNT)
+        rows = counted.dropna(subset=feature).withColumn("n", F.lit(1))
     values = rows.groupBy(F.col(feature).cast("double").alias(feature))
-    points = stored(values.agg(F.expr("sum(n) AS n"), F.expr("sum(impressions) / sum(n) AS mean_impressions")))
-    estimator = IsotonicRegression(featuresCol=feature, labelCol="mean_impressions", weightCol="n")
-    model = estimator.setPredictionCol("fitted").fit(points)
-    with Workspace(spark, work_dir).output(f"models/isotonic_{feature}").new_version() as version:
-        return write_table(model.transform(points), version)
+    points = stored(values.agg(F.expr("sum(n) AS n"), F.expr("sum(double(impressions)) AS total")))
+    steps = MonotoneCurve.fit(points, feature, "n", "total").steps
+    curve = MonotoneCurve(workspace.output(f"models/isotonic_{feature}").write(steps))
+    return curve.apply(points, feature, "fitted").selectExpr(feature, "n", "total / n AS mean_impressions", "fitted")
 
 
 def fit_placement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +172,20 @@ def fit_two_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _score(model: LinearModel, extracts: Extracts, profiles: DataFrame) -> DataFrame:
-    weighed = model.with_category_part(profiles, spread_by="property_line")
-    return model.add_number_part(join_hours(extracts, weighed).where(_HAS_COUNT))
+def _fit_linear(extracts: Extracts, workspace: Workspace, profiles: DataFrame) -> PipelineModel:
+    fills, indicators, numbers = linear_preprocessing(extracts, profiles, workspace).stages
+    counted = join_hours(extracts, indicators.transform(profiles), workspace).where(_HAS_COUNT)
+    rows = stored(counted.select("impressions", *LINEAR_NUMBERS, "ones"))
+    weights = LeastSquares(list(LINEAR_NUMBERS.values()), "impressions").fit(numbers.transform(rows))
+    release(rows)
+    pipeline = PipelineModel([fills, indicators, numbers, weights])
+    with workspace.output(_LINEAR_MODEL).new_version() as version:
+        save_pipeline(pipeline, version)
+    return pipeline
+
+
+def _score(pipeline: PipelineModel, extracts: Extracts, workspace: Workspace, profiles: DataFrame) -> DataFrame:
+    """The pipeline's predictions for the hourly rows with a count. Categories are weighed once per filled profile."""
+    *_, indicators, numbers, weights = pipeline.stages
+    weighed = weights.with_category_part(indicators.transform(profiles))
+    return weights.add_number_part(numbers.transform(join_hours(extracts, weighed, workspace).where(_HAS_COUNT)))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from slotcast.operators.cleaning import Scaler
+from slotcast.models.stages import load_pipeline
 from slotcast.operators.dictionaries import DictionaryStore
 from slotcast.operators.encoding import INLINE_ENTRIES, INLINE_TEXT_LENGTH, Vocabulary, scale_by_chunk_maximum
 from slotcast.plans.dictionaries import (
@@ -103,7 +103,8 @@ def test_a_list_must_be_for_the_requested_column(spark, tmp_path):
 def test_preprocessing_is_saved_for_other_rows(spark, odd_data, work_dir):
     width = preprocess_features(spark, odd_data, work_dir).first().width
     saved = Location(spark, str(versions(work_dir, "encoders/linear_features")[0]))
-    assert len(Scaler.load(saved).fills) + sum(Vocabulary.load(saved).sizes.values()) == width
+    _, indicators, numbers = load_pipeline(saved).stages
+    assert len(numbers.scaler.fills) + sum(indicators.vocabulary.sizes.values()) == width
 
 
 @pytest.mark.parametrize(("compression", "unpack"), [("gzip", gzip.decompress), ("none", bytes)])
