@@ -13,9 +13,13 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from slotcast.plans import (
+    boosting_rounds,
+    bucketing,
+    calibration,
     chunks,
     classifiers,
     dictionaries,
+    drift,
     evaluation,
     features,
     forecasts,
@@ -36,9 +40,10 @@ from slotcast.session import open_session
 from slotcast.streaming import monitoring, scoring, tables
 
 _JOB_MODULES = (
-    *(intake, training_set, hourly, populations, chunks, reconciliation, dictionaries, features, profiling),
-    *(population_models, classifiers, staged_classes, regressors, linear_fits, tuning),
-    *(forecasts, importance, evaluation),
+    *(intake, bucketing, training_set, hourly, populations, chunks, reconciliation, dictionaries, features),
+    *(profiling, drift),
+    *(population_models, classifiers, boosting_rounds, staged_classes, regressors, linear_fits, tuning),
+    *(forecasts, importance, evaluation, calibration),
     *(tables, monitoring, scoring),
 )
 

@@ -1,16 +1,23 @@
-"""Forecasts of days to come, from saved models."""
+"""Forecasts of days to come, and bounds for placements that were never shown."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.models.boosting import Boosting
+from slotcast.models.bounds import fit_bounds
+from slotcast.models.stages import save_pipeline
 from slotcast.operators.joins import across_cores
+from slotcast.operators.splits import IS_HELD_OUT_PLACEMENT
+from slotcast.plans.classifiers import DAILY_FEATURES, control_profiles
 from slotcast.plans.hourly import hourly_profiles, with_ages
+from slotcast.plans.model_reports import publish, save_labels
 from slotcast.plans.regressors import hourly_model
+from slotcast.plans.training_set import FILE_ORDER, first_seen_store, join_metrics
 from slotcast.sources.growing_tables import PieceTable
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace
+from slotcast.sources.workspace import Workspace, stored
 
 FORECAST_SCHEMA = (
     "property_line bigint, forecast_hour timestamp_ntz, frozen_placement_id bigint, days_interval bigint, "
@@ -47,3 +54,41 @@ def forecast_hourly_impressions(
     forecasts = hourly_forecasts(workspace)
     forecasts.replace(day, forecast.select(*(field.split()[0] for field in FORECAST_SCHEMA.split(", "))))
     return forecasts.read([day])
+
+
+def predict_impression_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    trees: int = 30,
+    max_depth: int = Boosting.max_depth,
+    learning_rate: float = Boosting.learning_rate,
+) -> DataFrame:
+    """Learn the 10th, 50th and 90th percentile of daily impressions, and test them on placements never seen.
+
+    Every fifth placement validates and the others train; a negative count is taken as 0. The model is saved as
+    a Spark ML pipeline. The report tells for each role what shares of its rows lie below, within and above the bounds.
+    """
+    extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
+    profiles, boosting = control_profiles(extracts, workspace), Boosting(trees, max_depth, learning_rate)
+
+    def with_counts(some_profiles: DataFrame) -> DataFrame:
+        return join_metrics(extracts, some_profiles, workspace).where("impressions IS NOT NULL")
+
+    training = with_counts(profiles.where(f"NOT {IS_HELD_OUT_PLACEMENT}"))
+    model = fit_bounds(training, DAILY_FEATURES, "impressions", "frozen_placement_id", (10, 50, 90), boosting)
+    with workspace.output("models/impression_bounds").new_version() as version:
+        DAILY_FEATURES.save(version)
+        save_labels(first_seen_store(workspace), version)
+        save_pipeline(model, version)
+
+    role, bounds = f"IF({IS_HELD_OUT_PLACEMENT}, 'validate', 'train') AS role", ("p10", "p50", "p90")
+    estimates = stored(model.transform(profiles).selectExpr("property_line", "frozen_placement_id", role, *bounds))
+    rows = with_counts(estimates).select(*FILE_ORDER, "frozen_placement_id", "role", "impressions", *bounds)
+    scored = workspace.output("predictions/impression_bounds").write(rows)
+    sides = {"below": "< p10", "within": "BETWEEN p10 AND p90", "above": "> p90"}
+    shares = (F.expr(f"avg(int(greatest(impressions, 0) {test})) AS {side}") for side, test in sides.items())
+    with workspace.output("reports/impression_bounds").new_version() as version:
+        publish(version, {}, {"shares": scored.groupBy("role").agg(F.expr("count(*) AS n"), *shares)})
+    return scored

@@ -7,13 +7,23 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-
-from slotcast.plans import classifiers, linear_fits, population_models, regressors, staged_classes, tuning
+from pyspark.ml import PipelineModel
+
+from slotcast.plans import (
+    boosting_rounds,
+    classifiers,
+    linear_fits,
+    population_models,
+    regressors,
+    staged_classes,
+    tuning,
+)
 from slotcast.plans.configuration import example_settings
 from slotcast.plans.dictionaries import build_first_seen_dictionaries
-from slotcast.plans.forecasts import forecast_hourly_impressions, hourly_forecasts
+from slotcast.plans.forecasts import forecast_hourly_impressions, hourly_forecasts, predict_impression_bounds
 from slotcast.plans.hourly import HOUR_ORDER, LANGUAGE_ORDER, build_language_interval_dataset
 from slotcast.plans.importance import rank_feature_importance
+from slotcast.plans.populations import control_rows
 from slotcast.sources.workspace import Workspace
 from slotcast.streaming.scoring import stream_score_metrics
 from tests.support import (
@@ -243,6 +253,75 @@ def test_validation_rows_never_reach_the_model(spark, large_spark, odd_data, tmp
     assert held_out and values(first.select(compared)) == values(second.select(compared))
 
 
+def rows_with_checks(split: str, label: str) -> str:
+    return f"""
+        SELECT metric_line, property_line, frozen_placement_id,
+               if(role = 'train' AND frozen_placement_id % 5 = 0, 'check', role) AS role, label
+        FROM ({chunked_control_rows(split, label)}) JOIN placement_properties USING (property_line)"""
+
+
+def test_two_hundred_rounds_are_boosted_and_the_best_are_refitted(spark, data_dir, work_dir):
+    result = boosting_rounds.choose_boosting_rounds(spark, data_dir, work_dir)
+    rows = check_stated_columns(result, rows_with_checks("prefix75", "above_threshold"), data_dir)
+    assert_beats_the_commonest_label(rows.assign(predicted=rows.probability > 0.5))
+    losses = {name: [log_loss(own.label, at) for at in np.stack(own.curve).T] for name, own in rows.groupby("role")}
+    assert set(rows.best_rounds) == {10 + 10 * np.argmin(losses["check"])} and losses["train"][19] < losses["train"][9]
+    ((curve,), (model,)) = versions(work_dir, "curves/*"), versions(work_dir, "models/threshold10_*_rounds*of200")
+    expected = np.column_stack([range(10, 201, 10), losses["train"], losses["check"]])
+    np.testing.assert_allclose(values(spark.read.parquet(str(curve))), expected)
+    assert json.loads((model / "model.json").read_text())["boosting"]["trees"] == rows.best_rounds[0]
+
+
+def test_validation_chunks_play_no_part_in_the_choice_of_rounds(spark, odd_data, tmp_path):
+    def chosen(data_dir: str, work_dir: Path):
+        options = {"learning_rate": 0.5, "max_depth": 1, "most_rounds": 11, "classes": 5, "chunk_size": 50}
+        rows = boosting_rounds.run_digit_rounds(spark, data_dir, str(work_dir), **options)
+        return rows, values(spark.read.parquet(str(*versions(work_dir, "curves/*"))))
+
+    first, first_curve = chosen(odd_data, tmp_path / "first")
+    seen = set(values(first.where("role <> 'validate'").select("metric_line")))
+    lines = read_extract(odd_data, "placement_metrics")
+    lines = [row if row["metric_line"] in seen else row | {"impressions": 5_000} for row in lines]
+    second, second_curve = chosen(write_extracts(tmp_path, odd_data, placement_metrics=lines), tmp_path / "second")
+    assert values(first) != values(second) and values(first.drop("label")) == values(second.drop("label"))
+    assert first_curve == second_curve and [rounds for rounds, *_ in first_curve] == [10, 11]
+
+
+def test_bounds_hold_for_placements_never_seen(spark, data_dir, work_dir):
+    expected = """
+        SELECT metric_line, property_line, frozen_placement_id,
+               if(frozen_placement_id % 5 = 0, 'validate', 'train') AS role, impressions
+        FROM {control_rows} JOIN placement_properties USING (property_line)"""
+    result = predict_impression_bounds(spark, data_dir, work_dir)
+    rows = check_stated_columns(result, expected, data_dir)
+    assert ((0 <= rows.p10) & (rows.p10 <= rows.p50) & (rows.p50 <= rows.p90)).all()
+    rows["count"] = rows.impressions.clip(lower=0)
+    training, held_out = (own for _, own in rows.groupby("role"))
+    within = held_out["count"].between(held_out.p10, held_out.p90).mean()
+    reported = {row["role"]: row["within"] for row in saved_report(work_dir, "reports/impression_bounds")["shares"]}
+    assert 0.7 <= within <= 0.9 and reported["validate"] == pytest.approx(within)
+
+    def pinball_loss(estimates) -> float:
+        misses = np.log1p(held_out[["count"]].to_numpy()) - np.log1p(np.asarray(estimates))
+        return (misses * ([0.1, 0.5, 0.9] - (misses < 0) * 1.0)).sum()
+
+    overall = training["count"].quantile([0.1, 0.5, 0.9])
+    assert pinball_loss(held_out[["p10", "p50", "p90"]]) <= 0.8 * pinball_loss(overall)
+    reloaded = PipelineModel.load(str(*versions(work_dir, "models/impression_bounds")))
+    columns = ["metric_line", "property_line", "p10", "p50", "p90"]
+    assert_same_rows(reloaded.transform(control_rows(spark, data_dir)).select(columns), result.select(columns))
+
+
+def test_validation_counts_never_move_the_bounds(spark, large_spark, odd_data, tmp_path):
+    lines = read_extract(odd_data, "placement_metrics")
+    for row in lines:
+        row["impressions"] = row["impressions"] and (row["impressions"] if row["frozen_placement_id"] % 5 else 7)
+    changed = write_extracts(tmp_path, odd_data, placement_metrics=lines)
+    first = predict_impression_bounds(spark, odd_data, **QUICK)
+    second = predict_impression_bounds(large_spark, changed, **QUICK)
+    assert values(first) != values(second) and values(first.drop("impressions")) == values(second.drop("impressions"))
+
+
 def test_training_from_exported_matrices(spark, data_dir, work_dir):
     result = classifiers.train_from_exported_matrices(spark, data_dir, work_dir)
     cells = result.toPandas()
@@ -473,6 +552,9 @@ def test_cross_validation_picks_the_point_that_best_predicts_unseen_placements(s
     assert json.loads((model / "model.json").read_text())["boosting"]["min_split_gain"] == 9 * accuracies.argmax()
     overall = spark.read.parquet(str(report / "accuracy")).where("fold IS NULL").select("point_no", "accuracy")
     assert values(overall) == list(enumerate(accuracies, start=1))
+    finished = versions(work_dir, "searches/*/*/fold*")
+    assert values(tuning.cross_validate_by_placement(spark, odd_data, work_dir, config_path=config)) == values(result)
+    assert len(finished) == 4 and versions(work_dir, "searches/*/*/fold*") == finished
 
     lines = read_extract(odd_data, "placement_metrics")
     lines = [
@@ -562,6 +644,8 @@ def test_tuning_keeps_the_best_corner(spark, data_dir, work_dir, job, depths):
         regressors.qa_prediction_range,
         regressors.boost_regressor_by_chunk,
         linear_fits.train_linear_model,
+        boosting_rounds.choose_boosting_rounds,
+        predict_impression_bounds,
         tuning.tune_regressor,
         tuning.cross_validate_by_placement,
         staged_classes.boost_digit_classifier_by_chunk,
