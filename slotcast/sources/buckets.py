@@ -4,9 +4,10 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,16 @@ _BUCKET_BYTES = 128 * 2**20
 _LAYOUT, _SOURCE = "_layout.json", "_source.json"
 
 
-def write_buckets(rows: DataFrame, key: str, buckets: int, location: Location) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as read from there.
+def write_buckets(
+    rows: DataFrame, key: str, buckets: int, location: Location, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, with any writer ``options``, and return them as read from there.
 
     Rows that were repartitioned into as many parts by ``key`` give one file per bucket.
     """
+    writer = rows.write.options(**options or {}).bucketBy(buckets, key).sortBy(key)
     with _passing_table(location.spark) as name:
-        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=unquote(location.url))
+        writer.saveAsTable(name, format="parquet", path=unquote(location.url))
     return read_buckets(location, rows.schema, key, buckets)
 
 
