@@ -51,11 +51,36 @@ def portions(costs: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     return pairwise(run_bounds(bounds_of(costs)[:-1] // limit).tolist()) if len(costs) else ()
 
 
+def text_bytes(batch: pa.RecordBatch, *columns: str) -> np.ndarray:
+    """What each row holds in the text ``columns``, which have no nulls."""
+    return sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
+
+
+def each_row(batches: Batches) -> Iterator[pa.StructScalar]:
+    """For tables in which a row is a whole block of data."""
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
+def regrouped(batches: Batches, cost: Callable[[pa.RecordBatch], np.ndarray], limit: int) -> Batches:
+    """The same whole rows, in batches that cost at most ``limit`` plus their last row, however they arrive."""
+    held, spent = [], 0
+    for batch in batches:
+        reached = spent + bounds_of(cost(batch))
+        for start, end in pairwise(run_bounds(reached[:-1] // limit).tolist()) if len(batch) else ():
+            held.append(batch.slice(start, end - start))
+            if reached[end] // limit > reached[start] // limit:
+                yield pa.concat_batches(held)
+                held = []
+        spent = reached[-1]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pieces(batches: Batches, *columns: str, size: int = 2**20) -> Batches:
     """The same whole rows, in batches that hold about ``size`` bytes of the text ``columns``."""
     for batch in batches:
-        costs = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns) + _ROW_BYTES
-        for start, end in portions(costs, size):
+        for start, end in portions(text_bytes(batch, *columns) + _ROW_BYTES, size):
             yield batch.slice(start, end - start)
     # The worker outlives its task, and numpy cannot reuse what Arrow's pool holds on to.
     pa.default_memory_pool().release_unused()

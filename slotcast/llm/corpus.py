@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.session import shuffle_partitions
 from slotcast.sources.files import Location, input_bytes, input_files
 from slotcast.sources.workspace import stored
 
@@ -14,6 +15,15 @@ MAX_BROADCAST_IDS = 2**22
 _LEAST_TASK_BYTES = 2**20
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
+_MOST_TASK_BYTES = 2**27
+# Parquet options for rows of megabytes. By default a hundred of them would be buffered, and later read, together.
+LARGE_ROWS = {
+    "parquet.block.size": BATCH_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+    "compression": "zstd",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +80,13 @@ def filter_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
     return docs.join(ids, "doc_id", "left_semi" if keep else "left_anti").to(docs.schema)
 
 
+def by_shard(rows: DataFrame, shards: int, shard_bytes: int) -> DataFrame:
+    """``rows`` partitioned by their ``shard``, a number below ``shards``. Unlike a hash, that gives even tasks."""
+    width = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
+    tasks = max(min(shards, width), -(-shards * shard_bytes // _MOST_TASK_BYTES))
+    return rows.repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder and free the shuffle files that led to them.
 

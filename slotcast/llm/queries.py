@@ -1,22 +1,31 @@
 """Each operator with its production settings, applied to the whole tables of a folder.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings``, ``benchmark`` and ``conversations``
+as ``<name>.parquet``.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.literals import literal
 from slotcast.llm.bpe import compile_lexicon
+from slotcast.llm.chat_template import ChatTokenizer
+from slotcast.llm.chat_trees import format_conversations, read_conversations
+from slotcast.llm.clustering import KMeans, cluster_vectors
 from slotcast.llm.corpus import read_corpus
 from slotcast.llm.html_text import extract_main_text
 from slotcast.llm.jaccard_join import similarity_classes
 from slotcast.llm.language_model import train_language_model
+from slotcast.llm.lexical_search import build_lexical_index, rank_documents
 from slotcast.llm.mixing import Mixture, mixing_rates
 from slotcast.llm.passages import remove_repeated_passages
 from slotcast.llm.quality import BASE_THRESHOLDS, judge_documents
 from slotcast.llm.secret_scan import BASE_RULES, find_secrets
 from slotcast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mentions
 from slotcast.llm.vector_search import build_index, search
+from slotcast.sources.workspace import release
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -55,8 +64,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five greatest inner products for every fiftieth vector, on components in steps of 1/256."""
-    steps = "transform(embedding, x -> IF(abs(double(x)) < double('infinity'), floor(256 * double(x)), NULL))"
-    vectors = read_corpus(spark, data_dir, "embeddings").selectExpr("vec_id", f"{steps} AS embedding")
+    vectors = _in_steps(read_corpus(spark, data_dir, "embeddings"), 256)
     return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -135,3 +143,134 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks", "n_kept_blocks")
+
+
+def chat_training_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and merge those with the same opening into trees of up to 16,384 tokens."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), ChatTokenizer.load())
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as trees and read each back, with digests that show that nothing was lost or added."""
+    tokenizer = ChatTokenizer.load()
+    return read_conversations(format_conversations(conversations, tokenizer), tokenizer).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text,
+           '\\|</?s>|\[/?(?:SYS|INST|TEXT)\]|\[ROLE\]' AS escaped
+    FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS all_text,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss_text,
+           sum(length(text) + len(regexp_extract_all(text, escaped)) + CASE role
+               WHEN 'system' THEN length('[SYS][/SYS]')
+               WHEN 'user' THEN length('[INST][/INST]')
+               WHEN 'assistant' THEN length('<s></s>')
+               ELSE length('[ROLE][TEXT][/TEXT]' || role) + len(regexp_extract_all(role, escaped)) END) AS characters
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(all_text) AS turns_sha256, length(loss_text) AS loss_chars,
+       sha256(loss_text) AS loss_sha256, characters::BIGINT AS formatted_chars
+FROM joined
+"""
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the vectors of 64 components, in steps of 1/1024, around eight centroids in ten rounds.
+
+    Each vector also gets the summed squared distances of its cluster and of all, which are null beyond
+    64 bits, and a digest of its centroid.
+    """
+    vectors = _in_steps(read_corpus(spark, data_dir, "embeddings"), 1024)
+    clustering = cluster_vectors(vectors, KMeans(dimensions=64, clusters=8, rounds=10, seed=3))
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    summed = clustering.members.groupBy("cluster").agg(F.expr("sum(CAST(distance AS decimal(28, 0))) AS own"))
+    clusters = summed.select(
+        "cluster",
+        F.expr("try_cast(own AS long) AS cluster_inertia"),
+        F.expr("try_cast(sum(own) OVER () AS long) AS inertia"),
+        literal(digests, "array<string>")[summed.cluster].alias("centroid_sha256"),
+    )
+    described = clustering.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*clustering.members.columns, *clusters.columns[1:])
+
+
+VECTOR_CLUSTERS_SQL = """
+WITH RECURSIVE cells AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM cells WHERE place = 1 QUALIFY cluster < 8
+), centroids AS (
+    SELECT 0 AS step, cluster, place, x AS centre FROM seeds JOIN cells USING (vec_id)
+    UNION ALL
+    SELECT step + 1, cluster, place, coalesce(mean, centre)
+    FROM centroids LEFT JOIN (
+        SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM cells JOIN (
+            SELECT vec_id, cluster FROM cells JOIN centroids USING (place) GROUP BY vec_id, cluster
+            QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY sum((x - centre) * (x - centre)), cluster) = 1
+        ) USING (vec_id) GROUP BY cluster, place
+    ) USING (cluster, place)
+    WHERE step < 10
+), members AS (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance,
+           sha256(string_agg(centre::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM cells JOIN centroids USING (place) WHERE step = 10 GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members
+"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every benchmark item the fifty documents that match it best by BM25, with k1 = 2 and b = 0.5."""
+    index = build_lexical_index(read_corpus(spark, data_dir, "documents"))
+    items = read_corpus(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranked = rank_documents(index, items, k=50)
+    release(index)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS own_terms, sum(count(*)) OVER () AS all_terms,
+           count(DISTINCT id) OVER () AS documents, 50 + 50 * own_terms * documents // all_terms AS m
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN postings USING (term)
+    GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""
+
+
+def _in_steps(vectors: DataFrame, steps: int) -> DataFrame:
+    """Each finite component times ``steps``, rounded down, and any other as null."""
+    component = f"IF(abs(double(x)) < double('infinity'), floor({steps} * double(x)), NULL)"
+    return vectors.selectExpr("vec_id", f"transform(embedding, x -> {component}) AS embedding")

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,14 @@ def write_odd_documents(folder: Path, *texts: str) -> dict[int, str | None]:
     return {row["doc_id"]: row["text"] for row in write_corpus(folder, "documents", odd)}
 
 
+def stated(sql: str, folder: Path) -> pa.Table:
+    """The result of DuckDB SQL over the tables of a folder."""
+    connection = duckdb.connect()
+    for table in folder.glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+    return connection.sql(sql).to_arrow_table()
+
+
 def by_id(rows: DataFrame) -> dict:
     """The rows by their first column, which must be unique."""
     found = rows.toArrow().to_pylist()

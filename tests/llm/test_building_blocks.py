@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotcast.llm import corpus
-from slotcast.llm.batches import pieces, whole_groups
+from slotcast.llm.batches import pieces, regrouped, whole_groups
 from slotcast.llm.components import connected_components, local_roots
 from slotcast.llm.corpus import filter_ids, most_frequent, one_row_per_id, read_corpus
 from slotcast.llm.vector_sums import VECTOR_SCHEMA, as_stripes, sum_vectors
@@ -32,6 +32,13 @@ def test_pieces_keep_every_row_whole():
     assert [text for piece in cut for text in piece["text"].to_pylist()] == texts
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 50])
+def test_regrouping_does_not_depend_on_how_the_rows_arrive(batch_rows):
+    batches = pa.table({"cost": [3, 3, 4, 25, 1, 3, 2, 9]}).to_batches(batch_rows)
+    found = regrouped(iter(batches), lambda rows: rows["cost"].to_numpy(), 10)
+    assert [rows["cost"].to_pylist() for rows in found] == [[3, 3, 4], [25], [1, 3, 2], [9]]
+
+
 @pytest.mark.parametrize("batch_rows", [1, 3, 50])
 def test_groups_are_never_parted(batch_rows):
     keys = [-5] * 7 + [0] * 2 + [3] + [4] * 9 + [8]
