@@ -88,7 +88,8 @@ def cluster_vectors(vectors: DataFrame, kmeans: KMeans) -> Clustering:
     fits = f"size(embedding) = {kmeans.dimensions} AND forall(embedding, x -> x BETWEEN -{limit} AND {limit})"
     usable, folder = usable_vectors(in_small_batches(vectors).where(fits)), scratch_folder(spark)
     buckets = _bucket_count(vectors, kmeans)
-    packed = usable.sortWithinPartitions("vec_id").mapInArrow(partial(_pack, kmeans), _BLOCK_SCHEMA)
+    # Every block reports its own changes in every round, so blocks must be full however the input is partitioned.
+    packed = usable.coalesce(buckets).sortWithinPartitions("vec_id").mapInArrow(partial(_pack, kmeans), _BLOCK_SCHEMA)
     blocks = write_buckets(packed.repartition(buckets, "block"), "block", buckets, folder / "blocks", LARGE_ROWS)
 
     history, computed, state = [_first_centroids(usable, blocks, kmeans)], [], None
