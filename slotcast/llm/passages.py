@@ -1,99 +1,49 @@
 """Cut out the passages that an earlier document holds too, word for word or nearly.
 
 1. Compact windows over word shingles give every run of passages a min-hash signature per band.
-2. Each run is joined to the earliest document with its signature, its *source*. So a passage in a
-   million documents gives a million candidates, and no pairs among them.
-3. The stretches of document and source that the runs span are fetched with a margin, and verified.
-4. A source may share the signature but hold the passage edited, or only a part of it. The stretches of
-   the signature's other holders are then indexed by shingle, and any earlier one can be a source.
-5. A passage with too few shingles in earlier stretches is no repeat. Any other is verified against ever
-   more holders of its rarest shingles, until it is cut or none is left.
-
-Offsets count bytes until the last step, which lets Spark slice the texts without decoding them.
+2. Each run is joined to the earliest document with its signature, which names its *family*. Runs that share
+   a signature so always share a family, and no pairs are formed.
+3. A document's runs of one family are fetched with a margin, as *stretches* of its text.
+4. A task verifies each stretch against all earlier ones of its *tile*: a whole family, or a part of a large one.
+5. In a large family, the shingles that several tiles hold tell what another tile could still explain. Those
+   passages visit ever more of the tiles that hold their rarest shingles, until they are cut or none is left.
+
+Offsets count bytes until the last step, which lets texts be sliced without decoding them.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from slotcast.llm.batches import Batches, bounds_of, owners, pieces, ranges, run_bounds
+from slotcast.llm.batches import Batches, bytes_of, pieces, run_bounds, text_bytes, whole_groups
 from slotcast.llm.compact_windows import signature_runs
 from slotcast.llm.corpus import filter_ids, ids_and_texts, one_row_per_id, settled
+from slotcast.llm.passage_sources import WIDENING, Passages, Shingled, explained, keyed
 from slotcast.llm.spans import merge_spans
-from slotcast.llm.words import GOLDEN, scramble, shingles, split_words
-from slotcast.operators.joins import across_cores, spread_join
-from slotcast.sources.files import is_small
-from slotcast.sources.workspace import stored
+from slotcast.operators.joins import spread_join
+from slotcast.session import shuffle_partitions
+from slotcast.sources.workspace import release, stored
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_STRETCHES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "own": pa.binary()})
-_LEADS = _STRETCHES.append(pa.field("shingles", pa.list_(pa.int64())))
+_STRETCHES = pa.schema({"family": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "own": pa.binary()})
+# A finding is a span with an ``end``, or else a *lead*: a text with ``open`` shingles that another tile may explain.
+_FINDINGS = pa.schema(
+    {
+        **dict.fromkeys(["doc_id", "start", "end", "home", "most_tiles"], pa.int64()),
+        **{"own": pa.binary(), "open": pa.binary(), "keys": pa.list_(pa.int64())},
+    }
+)
 _REST_OF_WORD = re.compile(rb"\S*")
-# About so many holders of a shingle are tried first, and so many times more in each further pass.
-_WIDENING = 16
-_PASSAGES_PER_LEAD = 512
-
-
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage.
-
-    It has at least ``min_words`` words, and so many of its shingles recur in the source that the two
-    reach the Jaccard ``threshold``. It is found if all ``band_hashes`` min-hashes of one of the
-    ``bands`` agree, which they always do for an exact repeat. An edit may spoil the min-hashes of a near
-    repeat but not those of its neighbours, so ``margin_bytes`` on both sides of a match are verified too.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 2
-    band_hashes: int = 2
-    margin_bytes: int = 384
-
-    def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words or min(self.bands, self.band_hashes) < 1:
-            raise ValueError("a passage needs at least one shingle, one band and one hash")
-        if not 0 < self.threshold <= 1 or self.margin_bytes < 1:
-            raise ValueError("the threshold must lie in (0, 1], and the margin must be positive")
-
-    @property
-    def width(self) -> int:
-        """The shingles of the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def least_shared(self) -> int:
-        return ceil(round(2 * self.width * self.threshold / (1 + self.threshold), 9))
-
-
-class _Shingled:
-    """The shingles of a batch of texts, with the bytes that each covers in its text."""
-
-    def __init__(self, texts: pa.Array, shingle_words: int):
-        words = split_words(texts)
-        self.hashes, self.bounds = shingles(words.hashes, words.bounds, shingle_words)
-        self.rows = owners(self.bounds)
-        first_words = ranges(words.bounds[:-1], np.diff(self.bounds))
-        self.starts = words.starts[first_words] - words.origins[self.rows]
-        self.ends = words.ends[first_words + shingle_words - 1] - words.origins[self.rows]
-
-    def per_row(self) -> np.ndarray:
-        """Hashes that are equal only for the same shingle in the same row."""
-        return self.hashes + self.rows.view(np.uint64) * GOLDEN
-
-    def recurs_in(self, other: "_Shingled") -> np.ndarray:
-        """Which shingles the same row of ``other`` has too."""
-        return pc.is_in(self.per_row(), pa.array(other.per_row())).to_numpy(zero_copy_only=False)
+_BYTES_AT_A_TIME = 2**19
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -104,108 +54,96 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     within one document, and the white space around a cut, are left alone.
 
     A null text is empty. Rows without an id are left out, and rows that share one count once, with the
-    greatest text. Other columns are ignored; no rows give no rows.
+    greatest text. Other columns are ignored; no rows give no rows. A text of any length is processed
+    whole by one task, which needs about 40 times its bytes.
     """
     docs = ids_and_texts(one_row_per_id(docs))
-    spans = _cuts(_repeated_spans(docs, passages))
+    stretches = _fetch_stretches(docs, passages)
+    large = stored(stretches.groupBy("family").agg(_tiles_filled(passages).alias("parts")).where("parts > 1"))
+    tile = F.expr("xxhash64(family, pmod(xxhash64(doc_id), parts))")
+    tiled = spread_join(stretches, large, "family", "left", spread_by="doc_id").withColumn("tile", tile)
+    found = [_verify_tiles(tiled, passages)] if large.isEmpty() else _verify_across_tiles(tiled, passages)
+
+    spans = reduce(DataFrame.union, (table.select("doc_id", "start", "end").dropna() for table in found))
+    cuts = stored(spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts")))
+    release(stretches, large, *found)
     schema = "doc_id long, text string, n_removed_words long, spans array<struct<start: long, end: long>>"
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut, schema)
-
-
-def _cuts(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    return docs.join(cuts, "doc_id", "left").mapInArrow(_cut, schema)
 
 
-def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
+def _fetch_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     runs = stored(docs.mapInArrow(partial(_sign, passages), "signature long, doc_id long, start int, end int"))
-    shared = settled(spread_join(runs, _first_holders(runs, "signature"), "signature", spread_by="doc_id"))
-    candidates = _candidates(shared, passages)
-    involved = stored(candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
-    texts = filter_ids(docs, involved).selectExpr("doc_id", "binary(text) AS content")
-    sources = texts.withColumnRenamed("doc_id", "source_id")
-    pairs = (
-        spread_join(candidates, sources, "source_id", spread_by="doc_id")
-        .withColumn("source", F.expr("substring(content, source_start + 1, source_end - source_start)"))
-        .drop("content")
-        .join(texts, "doc_id")
-        .selectExpr("doc_id", "start", "end", "runs", "source", "substring(content, start + 1, end - start) AS own")
-    )
-    schema = "doc_id long, start long, end long, signature long"
-    checked = settled(pairs.mapInArrow(partial(_verify, passages), schema))
-    spans = checked.where("signature IS NULL").drop("signature")
-
-    contested = _contested(shared.where("doc_id > source_id"), checked.where("signature IS NOT NULL"))
-    holders = filter_ids(docs, contested).join(contested, "doc_id")
-    stretches = settled(holders.mapInArrow(partial(_stretches, passages), "doc_id long, start long, own binary"))
-    return spans if stretches.isEmpty() else _with_later_sources(spans, stretches, passages)
-
-
-def _first_holders(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """The least ``doc_id`` of each key that several documents have, and further ``figures`` of its rows."""
-    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    return settled(rows.groupBy(key).agg(*ids, *figures).where("source_id < last_id").drop("last_id"))
-
-
-def _contested(followers: DataFrame, unexplained: DataFrame) -> DataFrame:
-    """Per document, its runs of the signatures for which an unexplained run has earlier holders left to try."""
-    firsts = followers.groupBy("signature").agg(F.min("doc_id").alias("first_id"))
-    lasts = unexplained.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
-    signatures = stored(firsts.join(lasts, "signature").where("first_id < last_id").drop("first_id"))
-    runs = spread_join(followers, signatures, "signature", spread_by="doc_id").where("doc_id <= last_id")
-    return stored(runs.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("runs")))
-
-
-def _with_later_sources(spans: DataFrame, stretches: DataFrame, passages: Passages) -> DataFrame:
-    """``spans``, and all that comparing each stretch with every one of an earlier document would add to them."""
-    postings = stored(stretches.mapInArrow(partial(_postings, passages), "shingle long, doc_id long, start long"))
-    recurring = _first_holders(postings, "shingle", F.count("*").alias("holders"))
-    postings = settled(spread_join(postings, recurring, "shingle", spread_by="doc_id"))
-    seen = postings.where("doc_id > source_id").groupBy("doc_id", "start")
-    seen = seen.agg(F.collect_list(F.struct("shingle", "holders")).alias("seen"))
-    waiting = settled(stretches.join(seen, ["doc_id", "start"]))
-    # A hash gives each holder a turn below their number, so no task has to sort those of a common shingle.
-    turn = "IF(doc_id = source_id, 0, pmod(xxhash64(doc_id), 1073741824) / 1073741824 * holders) AS turn"
-    offers = postings.selectExpr("shingle", "doc_id AS source_id", "start AS source_start", turn)
-    sources = stretches.toDF("source_id", "source_start", "source")
-
-    schema, tried = "doc_id long, start long, own binary, shingles array<long>", 0
-    while True:
-        with_cuts = waiting.join(_cuts(spans), "doc_id", "left")
-        leads = stored(with_cuts.mapInArrow(partial(_leads, passages, tried), schema))
-        if leads.isEmpty():
-            return spans
-        limit = max(tried, 1) * _WIDENING
-        wanted = leads.selectExpr("doc_id", "start", "explode(shingles) AS shingle")
-        due = offers.where(f"turn >= {tried} AND turn < {limit}")
-        due = stored(spread_join(due, stored(wanted.select("shingle").distinct()), "shingle", spread_by="source_id"))
-        pairs = spread_join(wanted, due, "shingle", spread_by="doc_id").where("source_id < doc_id")
-        pairs = stored(pairs.drop("shingle", "turn").distinct())
-        pairs = spread_join(across_cores(pairs, "doc_id"), sources, ["source_id", "source_start"], spread_by="doc_id")
-        found = pairs.join(F.broadcast(leads) if is_small(leads) else leads, ["doc_id", "start"])
-        found = found.select("doc_id", "start", "own", "source")
-        spans = spans.union(settled(found.mapInArrow(partial(_compare, passages), "doc_id long, start long, end long")))
-        waiting, tried = waiting.join(leads.select("doc_id"), "doc_id", "left_semi"), limit
-
-
-def _candidates(shared: DataFrame, passages: Passages) -> DataFrame:
-    """A row per document and source, with the stretch of each that their common signatures and margins span."""
-    in_source = shared.where("doc_id = source_id").groupBy("signature")
-    in_source = in_source.agg(F.min("start").alias("source_start"), F.max("end").alias("source_end"))
-    followers = spread_join(shared.where("doc_id > source_id"), in_source, "signature", spread_by="doc_id")
-    margin = passages.margin_bytes
-    return settled(
-        followers.groupBy("doc_id", "source_id").agg(
-            *(F.greatest(F.min(name) - margin, F.lit(0)).alias(name) for name in ("start", "source_start")),
-            *((F.max(name) + margin).alias(name) for name in ("end", "source_end")),
-            F.collect_list(F.struct("signature", "start", "end")).alias("runs"),
-        )
+    holders = runs.groupBy("signature").agg(F.min("doc_id").alias("family"), F.max("doc_id").alias("last_id"))
+    families = settled(holders.where("family < last_id").drop("last_id"))
+    shared = spread_join(runs, families, "signature", spread_by="doc_id").groupBy("doc_id")
+    wanted = settled(shared.agg(F.collect_list(F.array("family", "start", "end")).alias("runs")))
+    release(runs, families)
+    texts = filter_ids(docs, wanted).join(wanted, "doc_id")
+    stretches = stored(texts.mapInArrow(partial(_stretches, passages), from_arrow_schema(_STRETCHES)))
+    release(wanted)
+    return stretches
+
+
+def _tiles_filled(passages: Passages) -> Column:
+    return F.ceil(F.sum(F.octet_length("own")) / passages.tile_bytes)
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", "doc_id")
+
+
+def _verify_tiles(rows: DataFrame, passages: Passages) -> DataFrame:
+    findings = _by_tile(rows).mapInArrow(partial(_verify, passages), from_arrow_schema(_FINDINGS))
+    return settled(findings.withColumn("lead", F.monotonically_increasing_id()))
+
+
+def _verify_across_tiles(tiled: DataFrame, passages: Passages) -> list[DataFrame]:
+    """Tables of spans: those found within the tiles, and then those of each pass of visits to other tiles."""
+    in_parts = _by_tile(tiled.where("parts > 1"))
+    held = stored(in_parts.mapInArrow(partial(_held, passages), "key long, tile long, first_id long"))
+    spread = held.groupBy("key").agg(F.min("first_id").alias("source_id"), F.count("*").alias("tiles"))
+    common = stored(spread.where("tiles > 1"))
+    offers = settled(spread_join(held, common, "key", spread_by="tile"))
+    release(held, common)
+
+    lists = offers.groupBy("tile").agg(F.collect_list(F.struct("key", "source_id", "tiles")).alias("elsewhere"))
+    without_text = lists.selectExpr("*", "0L AS family", "0L AS doc_id", "0L AS start", "X'' AS own")
+    found = [_verify_tiles(tiled.unionByName(without_text, allowMissingColumns=True), passages)]
+    # A hash gives each tile a turn below their number, so no task has to sort those of a common shingle.
+    turn = F.expr("IF(first_id = source_id, 0, 1 + pmod(tile, 1073741824) / 1073741824 * (tiles - 1))")
+    leads, tried = found[0].where("own IS NOT NULL"), 0
+    while not leads.isEmpty():
+        limit = max(1, tried * WIDENING)
+        found.append(_visit(leads, offers.where((turn >= tried) & (turn < limit)), tiled, passages))
+        closed = found[-1].select(F.col("closes").alias("lead")).dropna()
+        leads, tried = leads.where(leads.most_tiles > limit).join(closed, "lead", "left_anti"), limit
+    release(offers)
+    return found
+
+
+def _visit(leads: DataFrame, offers: DataFrame, tiled: DataFrame, passages: Passages) -> DataFrame:
+    """Verify each lead in the offered tiles that hold one of its keys. A tile with many visitors is copied."""
+    wanted = leads.select("lead", "doc_id", "home", F.explode("keys").alias("key"))
+    matches = spread_join(wanted, offers, "key", spread_by="lead").where("first_id < doc_id AND tile <> home")
+    texts = leads.select("lead", "doc_id", "start", "own", "open")
+    visits = stored(matches.select("lead", "tile").distinct().join(texts, "lead"))
+    loads = stored(visits.groupBy("tile").agg(_tiles_filled(passages).alias("copies")))
+    copy = F.expr("pmod(xxhash64(lead), copies)")
+    visitors = spread_join(visits, loads, "tile", spread_by="lead").withColumn("copy", copy)
+    hosts = spread_join(tiled, loads, "tile", spread_by="doc_id").selectExpr(
+        "tile", "doc_id", "start", "own", "X'' AS open", "explode(sequence(0, copies - 1)) AS copy"
     )
+    together = visitors.unionByName(hosts, allowMissingColumns=True).withColumn("tile", F.xxhash64("tile", "copy"))
+    schema = "doc_id long, start long, end long, closes long"
+    spans = settled(_by_tile(together).mapInArrow(partial(_receive, passages), schema))
+    release(visits, loads)
+    return spans
 
 
 def _sign(passages: Passages, batches: Batches) -> Batches:
     bands = np.arange(passages.bands * passages.band_hashes).reshape(passages.bands, -1)
     for batch in pieces(batches, "text", size=2**19):
-        text = _Shingled(batch["text"], passages.shingle_words)
+        text = Shingled(batch["text"], passages)
         for seeds in bands:
             firsts, counts, signatures = signature_runs(text.hashes, text.bounds, passages.width, seeds)
             yield pa.record_batch(
@@ -218,119 +156,86 @@ def _sign(passages: Passages, batches: Batches) -> Batches:
             )
 
 
-def _verify(passages: Passages, batches: Batches) -> Batches:
-    """The spans that a source explains, without a signature, and the runs that it leaves open, with theirs.
-
-    A run is open if a shingle of it or of its margins lies outside those spans.
-    """
-    for batch in pieces(batches, "own", "source"):
-        own, source = (_Shingled(batch[name], passages.shingle_words) for name in ("own", "source"))
-        offsets, limits = batch["start"].to_numpy(), batch["end"].to_numpy()
-        # A margin may end within a word, and no span may.
-        whole_words = ((own.starts > 0) | (offsets == 0)[own.rows]) & (own.ends < (limits - offsets)[own.rows])
-        firsts, lasts = _similar_spans(own.recurs_in(source) & whole_words, own.bounds, passages)
-        yield _as_spans(batch, own, firsts, lasts).append_column("signature", pa.nulls(len(firsts), pa.int64()))
-
-        outside = whole_words.copy()
-        outside[ranges(firsts, lasts - firsts + 1)] = False
-        rows = pc.list_parent_indices(batch["runs"]).to_numpy()
-        signatures, starts, ends = (field.to_numpy().astype(np.int64) for field in batch["runs"].flatten().flatten())
-        reach = np.maximum([starts - passages.margin_bytes, ends + passages.margin_bytes] - offsets[rows], 0)
-        before, after = np.searchsorted((own.rows << 32 | own.starts)[outside], rows << 32 | reach)
-        runs = {"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends, "signature": signatures}
-        yield pa.record_batch(runs).filter(before < after)
-
-
 def _stretches(passages: Passages, batches: Batches) -> Batches:
-    """The text of each document's runs and their margins, in whole words. Those that overlap become one."""
+    """The text of each document's runs and their margins, in whole words. Those of a family that overlap become one."""
     margin = passages.margin_bytes
     for batch in pieces(batches, "text"):
         stretches = []
-        for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist()):
-            content = text.as_buffer().to_pybytes()
-            for start, end in merge_spans([(max(start - margin, 0), end + margin) for start, end in runs]):
-                start = _REST_OF_WORD.match(content, start).end() if start else 0
-                own = content[start : _REST_OF_WORD.match(content, end).end()]
-                stretches.append({"doc_id": doc_id, "start": start, "own": own})
-        yield pa.RecordBatch.from_pylist(stretches, _STRETCHES)
-
-
-def _postings(passages: Passages, batches: Batches) -> Batches:
-    for batch in pieces(batches, "own"):
-        own = _Shingled(batch["own"], passages.shingle_words)
-        distinct = np.sort(np.unique(own.per_row(), return_index=True)[1])
-        holders = batch.select(["doc_id", "start"]).take(own.rows[distinct])
-        yield holders.add_column(0, "shingle", pa.array(own.hashes[distinct].view(np.int64)))
-
-
-def _leads(passages: Passages, tried: int, batches: Batches) -> Batches:
-    """The parts of stretches that a further source could cut, each with shingles of which that source has one."""
-    for batch in pieces(batches, "own"):
-        own, leads = _Shingled(batch["own"], passages.shingle_words), []
-        seen, counts = (field.to_numpy() for field in batch["seen"].flatten().flatten())
-        seen = seen.view(np.uint64) + pc.list_parent_indices(batch["seen"]).to_numpy().view(np.uint64) * GOLDEN
-        holders = pa.array(counts).take(pc.index_in(own.per_row(), pa.array(seen))).fill_null(0).to_numpy()
-        # No single source explains more than all earlier stretches together.
-        firsts, lasts = _similar_spans(holders > 0, own.bounds, passages)
-        is_open = np.zeros(len(holders), bool)
-        is_open[ranges(firsts, lasts - firsts + 1)] = True
-        for row in np.unique(own.rows[firsts]):
-            doc_id, offset, content, cuts = (batch[name][row].as_py() for name in ("doc_id", "start", "own", "cuts"))
-            part = slice(*own.bounds[row : row + 2])
-            starts, ends, hashes = own.starts[part], own.ends[part], own.hashes[part].view(np.int64)
-            for start, end in merge_spans(cuts or []):
-                is_open[part][starts.searchsorted(start - offset) : ends.searchsorted(end - offset, "right")] = False
-            for first, last, rarest in _open_parts(is_open[part], holders[part], tried, passages):
-                text, wanted = content[starts[first] : ends[last]], np.unique(hashes[rarest])
-                leads.append({"doc_id": doc_id, "start": offset + starts[first], "own": text, "shingles": wanted})
-        yield pa.RecordBatch.from_pylist(leads, _LEADS)
-
-
-def _open_parts(
-    is_open: np.ndarray, holders: np.ndarray, tried: int, passages: Passages
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """First and last shingle around the open passages of a stretch, and their rarest ones with holders left to try.
-
-    A source lacks at most ``width - least_shared`` shingles of a passage, so of one more it has at least one.
-    """
-    width, opened, seen = passages.width, bounds_of(is_open), bounds_of(holders > 0)
-    similar = seen[width:] - seen[:-width] >= passages.least_shared
-    starts = np.flatnonzero(similar & (opened[width:] > opened[:-width]))
-    for first, end in pairwise(run_bounds(starts // _PASSAGES_PER_LEAD)) if len(starts) else ():
-        own = starts[first:end, None]
-        order = np.argsort(holders[own + np.arange(width)], kind="stable")
-        rarest = np.unique(own + order[:, : width - passages.least_shared + 1])
-        if len(rarest := rarest[holders[rarest] > tried]):
-            # The neighbouring passages decide whether a chain is long enough.
-            yield max(own.min() - 2 * width, 0), min(own.max() + 3 * width, len(holders)) - 1, rarest
-
-
-def _compare(passages: Passages, batches: Batches) -> Batches:
-    """The spans that a source explains, in stretches of whole words."""
-    for batch in pieces(batches, "own", "source"):
-        own, source = (_Shingled(batch[name], passages.shingle_words) for name in ("own", "source"))
-        spans = _as_spans(batch, own, *_similar_spans(own.recurs_in(source), own.bounds, passages))
-        yield from pa.table(spans).group_by(spans.column_names, use_threads=False).aggregate([]).to_batches()
-
-
-def _as_spans(batch: pa.RecordBatch, own: _Shingled, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
-    rows = own.rows[firsts]
-    offsets = batch["start"].to_numpy()[rows]
-    return pa.record_batch(
-        {"doc_id": batch["doc_id"].take(rows), "start": offsets + own.starts[firsts], "end": offsets + own.ends[lasts]}
-    )
+        for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"]):
+            content, families = text.as_buffer().to_pybytes(), defaultdict(list)
+            for family, start, end in runs.values.flatten().to_numpy().reshape(-1, 3).tolist():
+                families[family].append((max(start - margin, 0), end + margin))
+            for family, spans in families.items():
+                for start, end in merge_spans(spans):
+                    start = _REST_OF_WORD.match(content, start).end() if start else 0
+                    stretches.append((family, doc_id, start, content[start : _REST_OF_WORD.match(content, end).end()]))
+        yield pa.record_batch(list(zip(*stretches)), schema=_STRETCHES)
+
+
+def _whole_tiles(batches: Batches, passages: Passages) -> Iterator[tuple[pa.RecordBatch, Shingled]]:
+    for batch in whole_groups(batches, "tile", lambda rows: text_bytes(rows, "own"), _BYTES_AT_A_TIME):
+        yield batch, Shingled(batch["own"], passages)
 
 
-def _similar_spans(recurs: np.ndarray, bounds: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """First and last shingle of each chain of similar passages that is long enough between recurring ends."""
-    width, before, recurring = passages.width, bounds_of(recurs), np.flatnonzero(recurs)
-    starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
-    similar = starts[before[starts + width] - before[starts] >= passages.least_shared]
-    firsts, lasts = recurring[before[similar]], recurring[before[similar + width] - 1]
-    apart = np.append(firsts, len(recurs)) > np.append(-1, lasts)
-    firsts, lasts = firsts[apart[:-1]], lasts[apart[1:]]
-    long = lasts - firsts + 1 >= width
-    return firsts[long], lasts[long]
+def _held(passages: Passages, batches: Batches) -> Batches:
+    """The earliest holder of each shingle in each tile. Its key is the same in all tiles of the family."""
+    for batch, text in _whole_tiles(batches, passages):
+        _, firsts = np.unique(text.within(batch["tile"].to_numpy()), return_index=True)
+        holders = batch.select(["tile", "doc_id"]).take(text.rows[firsts]).rename_columns(["tile", "first_id"])
+        yield holders.add_column(0, "key", pa.array(text.within(batch["family"].to_numpy())[firsts]))
+
+
+def _verify(passages: Passages, batches: Batches) -> Batches:
+    for batch, text in _whole_tiles(batches, passages):
+        tiles, doc_ids = batch["tile"].to_numpy(), batch["doc_id"].to_numpy()
+        is_cut = explained(text, tiles, doc_ids, np.ones(len(batch), bool))
+        _, spans = _spans(batch, text, is_cut)
+        absent = {field.name: pa.nulls(len(spans["end"]), field.type) for field in _FINDINGS}
+        yield pa.record_batch(absent | spans, schema=_FINDINGS)
+        if "elsewhere" in batch.column_names and batch["elsewhere"].null_count < len(batch):
+            yield pa.RecordBatch.from_pylist(list(_leads(batch, text, is_cut)), _FINDINGS)
+
+
+def _leads(batch: pa.RecordBatch, text: Shingled, is_cut: np.ndarray) -> Iterator[dict]:
+    """The sections that another tile could cut further, each with keys of which that tile holds one."""
+    tiles, doc_ids, keys = batch["tile"].to_numpy(), batch["doc_id"].to_numpy(), text.within(batch["family"].to_numpy())
+    listed, source_ids, counts = (field.to_numpy() for field in batch["elsewhere"].flatten().flatten())
+    listed = keyed(listed, tiles[pc.list_parent_indices(batch["elsewhere"])])
+    entries = pc.index_in(keyed(keys, tiles[text.rows]), pa.array(listed)).fill_null(-1).to_numpy()
+    holders = np.where((entries >= 0) & (source_ids[entries] < doc_ids[text.rows]), counts[entries], 0)
+    is_open = text.explicable(holders) & ~is_cut
+    rarest = text.rarest(is_open, holders)
+    for first, end in pairwise(run_bounds(text.sections(rarest))) if len(rarest) else ():
+        own, row = rarest[first:end], text.rows[rarest[first]]
+        start, stop = text.around(own[0], own[-1])
+        yield {
+            "doc_id": doc_ids[row],
+            "start": batch["start"][row].as_py() + text.starts[start],
+            "home": tiles[row],
+            "most_tiles": holders[own].max(),
+            "own": batch["own"][row].as_buffer()[text.starts[start] : text.ends[stop - 1]].to_pybytes(),
+            "open": is_open[start:stop].tobytes(),
+            "keys": np.unique(keys[own]),
+        }
+
+
+def _receive(passages: Passages, batches: Batches) -> Batches:
+    """The spans that a tile explains in its visitors. Those of a lead with nothing left open ``closes`` it."""
+    for batch, text in _whole_tiles(batches, passages):
+        is_host, is_open = np.asarray(batch["lead"].is_null()), np.zeros(len(text.rows), bool)
+        is_open[~is_host[text.rows]] = bytes_of(batch["open"])[0]
+        is_cut = explained(text, batch["tile"].to_numpy(), batch["doc_id"].to_numpy(), is_host, is_open)
+        rows, spans = _spans(batch, text, is_cut)
+        stays_open = np.isin(rows, text.rows[is_open & ~is_cut])
+        yield pa.record_batch(spans | {"closes": batch["lead"].take(pa.array(rows, mask=stays_open))})
+
+
+def _spans(batch: pa.RecordBatch, text: Shingled, is_cut: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row of each run of cut shingles, and its place in the document."""
+    firsts, lasts = text.runs(is_cut)
+    rows = text.rows[firsts]
+    doc_ids, offsets = (batch[name].to_numpy()[rows] for name in ("doc_id", "start"))
+    return rows, {"doc_id": doc_ids, "start": offsets + text.starts[firsts], "end": offsets + text.ends[lasts]}
 
 
 def _cut(batches: Batches) -> Batches:

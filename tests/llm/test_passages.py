@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -26,6 +27,39 @@ def words_seen_earlier(texts: dict[int, str | None], length: int) -> dict[int, s
     return covered
 
 
+def words_similar_earlier(texts: list[str]) -> list[set[int]]:
+    """From all pairs of texts: the words in chains of 46 shingles of which one earlier text has 41."""
+    shingled = [list(zip(*(text.split()[step:] for step in range(5)))) for text in texts]
+    found = [set() for _ in texts]
+    for number, own in enumerate(shingled):
+        for source in map(set, shingled[:number]):
+            recurs, chains = [shingle in source for shingle in own], []
+            for start in range(len(own) - 45) if sum(recurs) >= 41 else ():
+                if sum(window := recurs[start : start + 46]) >= 41:
+                    first, last = start + window.index(True), start + 45 - window[::-1].index(True)
+                    chains.append((chains.pop()[0] if chains and first <= chains[-1][1] else first, last))
+            found[number].update(*(range(first, last + 5) for first, last in chains if last - first >= 45))
+    return found
+
+
+def test_near_repeats_are_those_of_all_pairs_however_families_are_tiled(spark):
+    # Made-up variants of a few passages, with edits that other variants make too.
+    chance, texts = random.Random(0), []
+    for number in range(240):
+        words = prose(f"passage {number % 2 * number % 16}", 130).split()
+        for place in chance.sample(range(0, 130, 3), chance.randrange(5)):
+            words[place] += "x"
+        part = words[chance.randrange(30) : 130 - chance.randrange(30)]
+        texts.append(" ".join([prose(f"a{number}", 20), *part, prose(f"z{number}", 20)]))
+    docs = documents(spark, texts)
+    whole, tiled = (by_id(remove_repeated_passages(docs, Passages(tile_bytes=size))) for size in (2**21, 4_000))
+    assert whole == tiled
+    removed = [removed_words(text, tiled[number]["spans"]) for number, text in enumerate(texts)]
+    expected = words_similar_earlier(texts)
+    assert all(own <= allowed for own, allowed in zip(removed, expected))
+    assert sum(map(len, removed)) >= 0.98 * sum(map(len, expected)) > 10_000
+
+
 def test_every_exact_repeat_goes_and_unique_text_stays(spark, tmp_path):
     long = prose("long", 20_000)
     texts = write_odd_documents(tmp_path, long, f"é 😀 {long} tail", "same " * 70)
