@@ -3,14 +3,15 @@
 The tokens of a text are its words, with A to Z in lower case, and one end token. A null text is empty
 and so has that token alone. Tokens are told apart by a 64-bit hash.
 
-The counts of all tokens stay a table. The network predicts the most frequent ones itself, and all
-others as one *rare* token, whose probability they share in proportion to their smoothed counts. So
-what is broadcast has a bounded size, and yet the probabilities of the whole vocabulary add up to one.
+The counts of all tokens stay a table. Every token is a context by its own identity. As a target, a frequent token
+is a word of the network. Any other is predicted in three factors: that it is *rare*, its hashed class among the
+rare ones, and its share of that class by its smoothed count. So what is broadcast has one stated size for every
+corpus, and yet the probabilities of the whole vocabulary add up to one.
 """
 
 import gc
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import log10
 
 import numpy as np
@@ -21,66 +22,89 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm.batches import Batches, as_lists, bounds_of, pieces
+from slotcast.llm.batches import Batches, as_lists, bounds_of, bytes_of, owners, pieces
 from slotcast.llm.corpus import ids_and_texts, most_frequent, one_row_per_id, settled
 from slotcast.llm.maxent import CHOICES, Network, untrained_network
-from slotcast.llm.vector_sums import VECTOR_SCHEMA, as_stripes, sum_vectors
+from slotcast.llm.weight_table import GRADIENT_SCHEMA, Step, WeightTable, as_stripes
 from slotcast.llm.words import GOLDEN, split_words
+from slotcast.operators.joins import spread_join
 from slotcast.session import shuffle_partitions
-from slotcast.sources.files import input_bytes
-from slotcast.sources.workspace import stored
+from slotcast.sources.workspace import scratch_folder, scratch_scope, stored
 
 # Added to the count of every token, and of one token that stands for all unseen ones.
 SMOOTHING = 0.5
 _END = GOLDEN
-# A task returns a whole gradient, so it should read at least this much input for it.
-_GRADIENT_TASK_BYTES = 2**24
+# A task may touch every weight, so it should read at least this much for its gradient.
+_GRADIENT_TASK_BYTES = 2**23
 # The softmaxes of this much text fit in the processor's cache.
 _PIECE_BYTES = 2**16
 _COUNTED_AT_A_TIME = 2**22
 # Keeps the sum of a decision's weights within the range of a float's exponential.
 _MAX_LOGIT = 30
-_LEAST_TABLE_BITS = 16
+# A token's code is its place among the frequent ones, or else lies behind them by these bits of its hash.
+_RARE_BITS = 2**30 - 1
+_CODE = np.dtype("<i4")
+# The mass of a class without tokens.
+_NEXT_TO_NOTHING = 1e-12
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network, and how it learns.
 
-    Each epoch deals all documents into ``batches`` by a hash of their text, and each batch gives one
+    Each epoch deals all documents into ``batches`` by a hash of their tokens, and each batch gives one
     update. ``damping`` is the number of observations below which a weight hardly moves.
 
-    Unless ``table_bits`` fixes their size, the hashed tables get a row for each training token, since each may
-    bring a new context. They stop growing at ``weight_bytes`` in all: every task holds that much, and sends
-    twice as much per update.
+    Each feature has a table of ``2 ** table_bits`` rows, whatever the size of the corpus. A task needs about 110
+    bytes for each row, and sends up to 64 per update.
     """
 
     vocabulary_size: int = 2**17
+    rare_classes: int = 2**9
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    table_bits: int | None = None
+    table_bits: int = 18
     epochs: int = 1
     batches: int = 6
     learning_rate: float = 1.6
-    damping: float = 8.0
-    weight_bytes: int = 2**25
+    damping: float = 4.0
 
-    def bits_for(self, tokens: int) -> int:
-        """The binary logarithm of the rows per feature, for a corpus of so many tokens."""
-        if self.table_bits is not None:
-            return self.table_bits
-        most_rows = self.weight_bytes // (len(self.features) * CHOICES * np.float32().nbytes)
-        return min(max((tokens - 1).bit_length(), _LEAST_TABLE_BITS), max(most_rows, 1).bit_length() - 1)
+    @property
+    def step(self) -> Step:
+        return Step(self.learning_rate / len(self.features), self.damping, _MAX_LOGIT / len(self.features))
+
+
+@dataclass(frozen=True)
+class Words:
+    """The network's words: the ``frequent`` tokens with their ``counts``, the rare word, and the rare classes."""
+
+    frequent: np.ndarray
+    counts: np.ndarray
+    class_masses: np.ndarray
+
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        places = self._index.get_indexer(tokens)
+        return np.where(places >= 0, places, len(self.frequent) + (tokens & _RARE_BITS)).astype(_CODE)
+
+    def targets(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words to predict, and at which tokens: first one for each, and then the class of each rare one."""
+        rare_word = len(self.frequent)
+        rare = np.flatnonzero(codes >= rare_word)
+        classes = rare_word + 1 + (codes[rare] - rare_word) % len(self.class_masses)
+        return np.append(np.minimum(codes, rare_word), classes), np.append(np.arange(len(codes)), rare)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.frequent)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every ``token`` with its ``count``. Word ``i`` of the network is ``frequent_tokens[i]``."""
+    """``counts`` has every ``token`` with its ``count``, of which there are ``total`` and ``distinct``."""
 
     counts: DataFrame
     total: int
     distinct: int
-    frequent_tokens: np.ndarray
-    frequent_counts: np.ndarray
+    words: Words
     network: Network
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -88,45 +112,61 @@ class LanguageModel:
 
         ``score`` is the text's log10 probability, ``base_score`` that under the smoothed counts alone,
         and ``n_known`` counts the tokens seen in training. Rows without an id are left out, and rows
-        that share one count once, with the greatest text. Other columns are ignored.
+        that share one count once, with the greatest text. Other columns are ignored. A text of any length is
+        scored whole by one task, which needs about 50 times its bytes.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.frequent_tokens, self.frequent_counts, *self.network))
-        schema = "doc_id long, n_tokens long, log_counts double, score double, n_rare long, rare array<long>"
+        shared = _broadcast(docs.sparkSession, self.words, self.network)
+        entry = "struct<token: long, n: long, lift: double>"
+        schema = f"doc_id long, n_tokens long, log_counts double, score double, n_rare long, rare array<{entry}>"
         texts = stored(ids_and_texts(one_row_per_id(docs)).mapInArrow(partial(_score, shared), schema))
+        shared.destroy()
 
-        # Every frequent token is in the network, so these keys are even.
-        rare = texts.select("doc_id", F.explode("rare").alias("token")).join(self.counts, "token", "left")
-        log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
-        rare = rare.groupBy("doc_id").agg(F.count("count").alias("known"), F.sum(log_count).alias("log_rare"))
+        # A token may be rare in training and still be in most of the texts that are scored.
+        rare = spread_join(texts.select("doc_id", F.inline("rare")), self.counts, "token", "left", spread_by="doc_id")
+        rare = rare.groupBy("doc_id").agg(
+            F.expr("sum(nvl2(count, n, 0)) AS known"),
+            F.expr(f"sum(n * log10(coalesce(count, 0) + {SMOOTHING}D)) AS log_rare"),
+            F.expr("sum(nvl2(count, lift, 0)) AS lift"),
+        )
         mass = _smoothed_mass(self.total, self.distinct)
-        rare_mass = mass - float((self.frequent_counts + SMOOTHING).sum())
-        return texts.join(rare, "doc_id", "left").fillna(0, ["known", "log_rare"]).select(
+        rare_mass = mass - float((self.words.counts + SMOOTHING).sum())
+        return texts.join(rare, "doc_id", "left").fillna(0, ["known", "log_rare", "lift"]).select(
             "doc_id",
             "n_tokens",
             F.expr("n_tokens - n_rare + known AS n_known"),
             (F.expr("log_counts + log_rare") - F.col("n_tokens") * log10(mass)).alias("base_score"),
-            (F.expr("score + log_rare") - F.col("n_rare") * log10(rare_mass)).alias("score"),
+            (F.expr("score + log_rare + lift") - F.col("n_rare") * log10(rare_mass)).alias("score"),
         )
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` of every row, repeated ones too. Without rows, every text has probability one."""
+    """Learn from the ``text`` of every row, repeated ones too. Without rows, every text has probability one.
+
+    The texts are read twice: to count their tokens, and to store those as codes in the batches of the updates.
+    """
     texts = ids_and_texts(docs).select("text")
     counts = texts.mapInArrow(_count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     counts = settled(counts)
-    total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    by_class = counts.groupBy(F.expr(f"(token & {_RARE_BITS}) % {training.rare_classes}"))
+    sizes = np.zeros((training.rare_classes, 2), np.int64)
+    for number, *own in by_class.agg(F.sum("count"), F.count("*")).collect():
+        sizes[number] = own
+    total, distinct = sizes.sum(axis=0).tolist()
+
     frequent = most_frequent(counts, training.vocabulary_size).toArrow().sort_by("token")
     tokens, token_counts = frequent["token"].to_numpy(), frequent["count"].to_numpy()
     masses = token_counts + SMOOTHING
-    masses = np.append(masses, _smoothed_mass(total, distinct) - masses.sum())
-    network = untrained_network(masses, training.features, training.bits_for(total))
+    of_frequent = np.bincount((tokens & _RARE_BITS) % training.rare_classes, masses, training.rare_classes)
+    words = Words(tokens, token_counts, np.maximum(sizes @ [1, SMOOTHING] - of_frequent, _NEXT_TO_NOTHING))
+    trees = np.append(masses, _smoothed_mass(total, distinct) - masses.sum()), words.class_masses
+    network = untrained_network(trees, training.features, training.table_bits)
     if total:
-        network = _descend(texts, tokens, network, training)
-    return LanguageModel(counts, total, distinct, tokens, token_counts, network)
+        network = _descend(texts, total, words, network, training)
+    return LanguageModel(counts, total, distinct, words, network)
 
 
 def gradient_tasks(spark: SparkSession, batch_bytes: int) -> int:
-    """How many tasks share a batch. Each sends a whole gradient, so the cluster bounds them, and not the corpus."""
+    """How many tasks share a batch. Each may send a whole gradient, so the cluster bounds them, and not the corpus."""
     width = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return min(1 + batch_bytes // _GRADIENT_TASK_BYTES, width)
 
@@ -135,77 +175,105 @@ def _smoothed_mass(total: int, distinct: int) -> float:
     return total + SMOOTHING * (distinct + 1)
 
 
-def _descend(texts: DataFrame, tokens: np.ndarray, network: Network, training: Training) -> Network:
-    """Mini-batch gradient steps, each divided by a fading sum of how often a weight was observed and expected."""
-    tasks = gradient_tasks(texts.sparkSession, input_bytes(texts) // training.batches)
-    curvature = np.zeros_like(network.weights)
-    limit = _MAX_LOGIT / len(training.features)
-    for batch in list(range(training.batches)) * training.epochs:
-        shared = texts.sparkSession.sparkContext.broadcast((tokens, *network))
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.batches)) == batch)
-        partial_sums = dealt.coalesce(tasks).mapInArrow(partial(_gradient, shared), VECTOR_SCHEMA)
-        gradient, observed = sum_vectors(partial_sums, 2 * curvature.size).reshape(2, *curvature.shape)
-        shared.destroy()
-        # Spark keeps the shuffled gradients on disk until first Python and then its JVM collect garbage.
-        gc.collect()
-        texts.sparkSession._jvm.System.gc()
-        curvature = curvature / 2 + np.maximum(observed - gradient / 2, 0)
-        step = training.learning_rate / len(training.features) * gradient / (curvature + training.damping)
-        network = network._replace(weights=np.clip(network.weights + step, -limit, limit))
+def _broadcast(spark: SparkSession, words: Words, network: Network | tuple = ()) -> Broadcast:
+    return spark.sparkContext.broadcast(((words.frequent, words.counts, words.class_masses), tuple(network)))
+
+
+def _received(shared: Broadcast) -> tuple[Words, Network]:
+    words, (*layout, weights) = shared.value
+    return Words(*words), Network(*layout, weights.astype(np.float32))
+
+
+def _descend(texts: DataFrame, tokens: int, words: Words, network: Network, training: Training) -> Network:
+    """Mini-batch gradient steps. Each reads only its own batch, and only the new weights are collected."""
+    spark = texts.sparkSession
+    tasks = gradient_tasks(spark, tokens * _CODE.itemsize // training.batches)
+    with scratch_scope():
+        folder, table = scratch_folder(spark) / "codes", WeightTable(network.weights.shape, training.step)
+        coded = texts.mapInArrow(partial(_encode, _broadcast(spark, words)), "codes binary")
+        dealt = coded.selectExpr("codes", f"int(pmod(xxhash64(codes), {training.batches})) AS batch")
+        dealt.write.partitionBy("batch").parquet(folder.path)
+        batches = spark.read.schema(dealt.schema).parquet(folder.path)
+        for number in list(range(training.batches)) * training.epochs:
+            shared, batch = _broadcast(spark, words, network), batches.where(batches.batch == number).coalesce(tasks)
+            weights = table.update(batch.mapInArrow(partial(_gradient, shared), GRADIENT_SCHEMA), tasks)
+            network = network._replace(weights=weights)
+            shared.destroy()
+            # Spark keeps the shuffled gradients on disk until first Python and then its JVM collect garbage.
+            gc.collect()
+            spark._jvm.System.gc()
     return network
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and the bounds of each text's."""
     words = split_words(texts)
     return np.insert(words.hashes, words.bounds[1:], _END).view(np.int64), words.bounds + np.arange(len(words.bounds))
 
 
-def _word_numbers(vocabulary: pd.Index, tokens: np.ndarray) -> np.ndarray:
-    """The network's word for each token. The last word is the rare token."""
-    numbers = vocabulary.get_indexer(tokens)
-    numbers[numbers < 0] = len(vocabulary)
-    return numbers
-
-
 def _count(batches: Batches) -> Batches:
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch(pc.value_counts(pa.chunked_array(held, pa.int64())).flatten(), ["token", "count"])
 
     held: list[np.ndarray] = []
     for batch in pieces(batches, "text"):
-        held.append(_tokens(batch["text"])[0])
+        held.append(tokenize(batch["text"])[0])
         if sum(map(len, held)) >= _COUNTED_AT_A_TIME:
             yield counted(held)
             held = []
     yield counted(held)
 
 
+def _encode(shared: Broadcast, batches: Batches) -> Batches:
+    words = Words(*shared.value[0])
+    for batch in pieces(batches, "text"):
+        tokens, bounds = tokenize(batch["text"])
+        buffers = [None, pa.py_buffer(bounds * _CODE.itemsize), pa.py_buffer(words.codes(tokens))]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
+        yield pa.record_batch({"codes": packed.cast(pa.binary())})
+
+
 def _gradient(shared: Broadcast, batches: Batches) -> Batches:
-    tokens, *parts = shared.value
-    vocabulary, network = pd.Index(tokens), Network(*parts)
+    words, network = _received(shared)
     sums = np.zeros((2, *network.weights.shape), np.float32)
-    for batch in pieces(batches, "text", size=_PIECE_BYTES):
-        own_tokens, bounds = _tokens(batch["text"])
-        network.add_gradient(_word_numbers(vocabulary, own_tokens), bounds, *sums)
-    yield as_stripes(sums.ravel())
+    for batch in pieces(batches, "codes", size=_PIECE_BYTES):
+        content, bounds = bytes_of(batch["codes"])
+        codes = content.view(_CODE)
+        targets, places = words.targets(codes)
+        network.add_gradient(targets, network.contexts(codes, bounds // _CODE.itemsize).take(places, 1), *sums)
+    yield from as_stripes(sums.reshape(2, -1, CHOICES))
 
 
 def _score(shared: Broadcast, batches: Batches) -> Batches:
-    tokens, counts, *parts = shared.value
-    vocabulary, network = pd.Index(tokens), Network(*parts)
-    log_counts = np.append(np.log10(counts + SMOOTHING), 0)
+    """What the network knows of each text. A rare token's ``lift`` is how much its contexts favour its class."""
+    words, network = _received(shared)
+    log_counts = np.append(np.log10(words.counts + SMOOTHING), 0)
+    class_logs = np.log10(words.class_masses / words.class_masses.sum())
     for batch in pieces(batches, "text", size=_PIECE_BYTES):
-        own_tokens, bounds = _tokens(batch["text"])
-        words = _word_numbers(vocabulary, own_tokens)
-        is_rare = words == len(vocabulary)
-        rare_bounds = bounds_of(is_rare)[bounds]
+        tokens, bounds = tokenize(batch["text"])
+        codes = words.codes(tokens)
+        targets, places = words.targets(codes)
+        logs = network.log10_probabilities(targets, network.contexts(codes, bounds).take(places, 1))
+        rare, classes = places[len(tokens) :], targets[len(tokens) :] - len(log_counts)
+        rare_bounds = np.searchsorted(rare, bounds)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
-                "log_counts": np.add.reduceat(log_counts[words], bounds[:-1]),
-                "score": np.add.reduceat(network.log10_probabilities(words, bounds), bounds[:-1]),
+                "log_counts": np.add.reduceat(log_counts[targets[: len(tokens)]], bounds[:-1]),
+                "score": np.add.reduceat(logs[: len(tokens)], bounds[:-1]),
                 "n_rare": np.diff(rare_bounds),
-                "rare": as_lists(own_tokens[is_rare], rare_bounds),
+                "rare": _by_token(tokens[rare], logs[len(tokens) :] - class_logs[classes], rare_bounds),
             }
         )
+
+
+def _by_token(tokens: np.ndarray, lifts: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each text its distinct tokens, with their number and their summed lifts."""
+    texts = owners(bounds)
+    order = np.lexsort((tokens, texts))
+    is_first = np.diff(texts, prepend=-1) > 0
+    is_first[1:] |= tokens[order[1:]] != tokens[order[:-1]]
+    firsts = np.flatnonzero(is_first)
+    fields = tokens[order[firsts]], np.diff(firsts, append=len(tokens)), np.add.reduceat(lifts[order], firsts)
+    return as_lists(pa.StructArray.from_arrays(fields, ["token", "n", "lift"]), bounds_of(is_first)[bounds])

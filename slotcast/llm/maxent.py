@@ -6,12 +6,13 @@ plus one row of weights per context feature, found by hashing the feature with t
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from slotcast.llm.batches import owners
+from slotcast.llm.batches import bounds_of, owners
 from slotcast.llm.words import GOLDEN, scramble
 
 CHOICES = 8
@@ -19,7 +20,7 @@ _ONES = np.ones(CHOICES, np.float32)
 
 
 class Network(NamedTuple):
-    """``parents`` and ``slots`` place the words, and after them the classes, in their classes. The last is the root.
+    """``parents`` and ``slots`` place the words, and after them the classes, in their classes. A root has none.
 
     A feature is a tuple of distances back from the predicted word: (1, 2) is the trigram and (2,) skips
     a word. ``weights`` holds a hashed table for each.
@@ -31,16 +32,27 @@ class Network(NamedTuple):
     features: tuple[tuple[int, ...], ...]
     weights: np.ndarray
 
-    def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each word of each text, its probability after the words before it."""
+    def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row per feature with its hash at each token. What lies before the start of a text is one further token."""
+        tokens, preceding = tokens.astype(np.int64), np.arange(len(tokens)) - bounds[owners(bounds)]
+        distances = {distance for feature in self.features for distance in feature}
+        earlier = {back: ((np.roll(tokens, back) + 1) * (preceding >= back)).view(np.uint64) for back in distances}
+        hashes = np.ones((len(self.features), len(tokens)), np.uint64)
+        for combined, feature in zip(hashes, self.features):
+            for distance in feature:
+                combined[:] = combined * GOLDEN + earlier[distance]
+        return (scramble(hashes) >> 16).view(np.int64)
+
+    def log10_probabilities(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The probability of each word in its context, among the words of its tree."""
         logs = np.zeros(len(words))
-        for places, _, chosen, odds in self._decisions(words, bounds):
+        for places, _, chosen, odds in self._decisions(words, contexts):
             logs[places] += np.log10(odds.ravel()[chosen] / (odds @ _ONES))
         return logs
 
-    def add_gradient(self, words: np.ndarray, bounds: np.ndarray, gradient: np.ndarray, observed: np.ndarray) -> None:
-        """Add the texts' log-likelihood gradient, and how often each weight's choice was made, to those tables."""
-        for _, feature_rows, chosen, residuals in self._decisions(words, bounds):
+    def add_gradient(self, words: np.ndarray, contexts: np.ndarray, gradient: np.ndarray, observed: np.ndarray) -> None:
+        """Add the words' log-likelihood gradient, and how often each weight's choice was made, to those tables."""
+        for _, feature_rows, chosen, residuals in self._decisions(words, contexts):
             residuals *= (-1 / (residuals @ _ONES))[:, None]
             residuals.ravel()[chosen] += 1
             slots = chosen & (CHOICES - 1)
@@ -51,10 +63,9 @@ class Network(NamedTuple):
                 np.add.at(counts.ravel(), rows * CHOICES + slots, np.float32(1))
 
     def _decisions(
-        self, words: np.ndarray, bounds: np.ndarray
+        self, words: np.ndarray, contexts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
         """From the words up to the root: who decides, by which weight rows, the cells chosen, and all odds."""
-        contexts = self._contexts(words, bounds)
         first_class, last_row = len(self.parents) - len(self.priors), self.weights.shape[1] - 1
         places, members = np.arange(len(words)), words
         while len(places):
@@ -64,37 +75,27 @@ class Network(NamedTuple):
             for table, rows in zip(self.weights, feature_rows):
                 logits += table.take(rows, 0)
             yield places, feature_rows, np.arange(len(places)) * CHOICES + self.slots[members], np.exp(logits, logits)
-            nested = classes < len(self.priors) - 1
+            nested = self.parents[classes + first_class] >= 0
             places, members = places[nested], classes[nested] + first_class
 
-    def _contexts(self, words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """The hash of each feature at each word. What lies before the start of a text is one further word."""
-        preceding = np.arange(len(words)) - bounds[owners(bounds)]
-        distances = {distance for feature in self.features for distance in feature}
-        earlier = {back: ((np.roll(words, back) + 1) * (preceding >= back)).view(np.uint64) for back in distances}
-        hashes = []
-        for feature in self.features:
-            combined = np.ones(len(words), np.uint64)
-            for distance in feature:
-                combined = combined * GOLDEN + earlier[distance]
-            hashes.append((scramble(combined) >> 16).view(np.int64))
-        return hashes
-
 
-def untrained_network(masses: np.ndarray, features: tuple[tuple[int, ...], ...], table_bits: int) -> Network:
+def untrained_network(trees: Sequence[np.ndarray], features: tuple[tuple[int, ...], ...], table_bits: int) -> Network:
     """A network that predicts each word in proportion to its mass, whatever the context.
 
-    The classes form a Huffman tree, so frequent words take few decisions.
+    ``trees`` holds the masses of separate sets of words, which are numbered one after another. The classes of each
+    set form a Huffman tree, so frequent words take few decisions.
     """
-    heap = list(zip(masses.tolist(), range(len(masses))))
-    heapq.heapify(heap)
-    classes = max(1, -(-(len(heap) - 1) // (CHOICES - 1)))
-    parents, slots = np.zeros((2, len(masses) + classes), np.int64)
-    priors = np.full((classes, CHOICES), -np.inf, np.float32)
-    for number in range(classes):
-        size = len(heap) - (classes - number - 1) * (CHOICES - 1)
-        own_masses, members = map(np.array, zip(*(heapq.heappop(heap) for _ in range(size))))
-        parents[members], slots[members] = number, np.arange(size)
-        priors[number, :size] = np.log(own_masses / own_masses.sum())
-        heapq.heappush(heap, (float(own_masses.sum()), len(masses) + number))
-    return Network(parents, slots, priors, features, np.zeros((len(features), 2**table_bits, CHOICES), np.float32))
+    firsts = bounds_of([len(masses) for masses in trees])
+    first_classes = bounds_of([max(1, -(-(len(masses) - 1) // (CHOICES - 1))) for masses in trees])
+    parents, slots = np.full((2, firsts[-1] + first_classes[-1]), -1)
+    priors = np.full((first_classes[-1], CHOICES), -np.inf, np.float32)
+    for masses, first, (first_class, end) in zip(trees, firsts.tolist(), pairwise(first_classes.tolist())):
+        heap = list(zip(masses.tolist(), count(first)))
+        heapq.heapify(heap)
+        for number in range(first_class, end):
+            size = len(heap) - (end - number - 1) * (CHOICES - 1)
+            own_masses, members = map(np.array, zip(*(heapq.heappop(heap) for _ in range(size))))
+            parents[members], slots[members] = number, np.arange(size)
+            priors[number, :size] = np.log(own_masses / own_masses.sum())
+            heapq.heappush(heap, (float(own_masses.sum()), int(firsts[-1]) + number))
+    return Network(parents, slots, priors, features, np.zeros((len(features), 2**table_bits, CHOICES), np.float16))

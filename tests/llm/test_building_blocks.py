@@ -9,7 +9,7 @@ from slotcast.llm import corpus
 from slotcast.llm.batches import pieces, regrouped, whole_groups
 from slotcast.llm.components import connected_components, local_roots
 from slotcast.llm.corpus import filter_ids, most_frequent, one_row_per_id, read_corpus
-from slotcast.llm.vector_sums import VECTOR_SCHEMA, as_stripes, sum_vectors
+from slotcast.llm.weight_table import GRADIENT_SCHEMA, Step, WeightTable, as_stripes
 from slotcast.llm.words import split_words
 from tests.llm.corpora import documents, lower, words_of
 from tests.support import frame, values
@@ -79,13 +79,19 @@ def test_the_most_frequent_keep_ties_together(spark, limit, expected):
     assert values(most_frequent(counts, limit).select("word")) == list(expected)
 
 
-def test_vectors_are_summed_over_several_levels(spark):
-    def one_vector(batches):
-        factor = sum(sum(batch["id"].to_pylist()) for batch in batches)
-        yield as_stripes(factor * np.arange(10_000, dtype=np.float32))
+def test_gradients_are_summed_over_several_levels_and_stepped_as_in_one_place(spark):
+    sums = np.random.default_rng(0).integers(1, 9, (2, 10_000, 2)).astype(np.float32)
+    sums[:, ::3] = 0
 
-    stripes = spark.range(5, numPartitions=5).mapInArrow(one_vector, VECTOR_SCHEMA)
-    assert np.array_equal(sum_vectors(stripes, 10_000, fan_in=2), 10 * np.arange(10_000))
+    def one_gradient(batches):
+        yield from as_stripes(sum(sum(batch["id"].to_pylist()) for batch in batches) * sums)
+
+    step, state = Step(rate=0.5, damping=1.0, limit=3.0), np.zeros_like(sums)
+    table = WeightTable(sums.shape[1:], step, fan_in=2)
+    for _ in range(2):
+        found = table.update(spark.range(5, numPartitions=5).mapInArrow(one_gradient, GRADIENT_SCHEMA), tasks=5)
+        step.take(*state, *(10 * sums))
+        assert np.array_equal(found, state[0].astype(np.float16))
 
 
 @pytest.mark.parametrize("row_groups", [1, 100])

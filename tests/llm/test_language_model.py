@@ -1,15 +1,16 @@
 import random
 from collections import Counter
-from math import log10
+from math import exp, log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from slotcast.llm.language_model import Training, gradient_tasks, train_language_model
+from slotcast.llm.language_model import Training, gradient_tasks, tokenize, train_language_model
 from slotcast.llm.maxent import untrained_network
 from slotcast.llm.queries import language_model_scores
-from tests.llm.corpora import by_id, documents, lower, words_of, write_odd_documents
+from tests.llm.corpora import by_id, documents, lower, prose, words_of, write_odd_documents
 from tests.support import values
 
 
@@ -19,7 +20,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 def random_network(words: int):
     chance = np.random.default_rng(words)
-    network = untrained_network(chance.random(words) ** 4 + 0.01, ((1,), (1, 2), (3,)), table_bits=6)
+    network = untrained_network([chance.random(words) ** 4 + 0.01], ((1,), (1, 2), (3,)), table_bits=6)
     return network._replace(weights=chance.normal(0, 0.5, network.weights.shape).astype(np.float32))
 
 
@@ -37,7 +38,7 @@ def assert_counted_exactly(found: dict, texts: dict, training_texts: list) -> No
 
 
 def test_counts_are_exact_and_held_out_text_is_predicted_better_than_by_them(spark, tmp_path):
-    texts = write_odd_documents(tmp_path)
+    texts = write_odd_documents(tmp_path, prose("long", 40_000))
     training = {number: text for number, text in texts.items() if crc32(str(number).encode()) % 5 != 1}
     found = by_id(language_model_scores(spark, str(tmp_path)))
     assert_counted_exactly(found, texts, list(training.values()))
@@ -62,11 +63,45 @@ def test_skip_features_learn_across_a_gap_and_rare_words_keep_their_counts(large
     assert found[0]["score"] > found[1]["score"] + 20
 
 
-def test_the_tables_grow_with_the_corpus_up_to_their_bound(spark):
-    docs = documents(spark, [" ".join(f"word{number % 50}" for number in range(1_000))] * 70)
-    assert train_language_model(docs, Training(batches=1)).network.weights.shape[1] == 2**17
-    assert [Training().bits_for(tokens) for tokens in (0, 2**16, 2**16 + 1, 2**40)] == [16, 16, 17, 18]
-    assert Training(weight_bytes=2**30).bits_for(2**40) == 23 and Training(table_bits=10).bits_for(2**40) == 10
+def test_scores_are_those_of_plain_loops_and_add_up_to_one_over_the_vocabulary(spark):
+    chance = random.Random(0)
+    texts = [" ".join(f"the rare{key} partner{key}" for key in chance.choices(range(12), k=9)) for _ in range(40)]
+    training = Training(vocabulary_size=2, rare_classes=16, table_bits=8, batches=2, epochs=2)
+    model = train_language_model(documents(spark, texts), training)
+    network, words = model.network, model.words
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    rare_mass = sum(count + 0.5 for count in counts.values()) + 0.5 - (words.counts + 0.5).sum()
+
+    def chance_of(word: int, contexts: list[int]) -> float:
+        found = 1.0
+        while (parent := network.parents[word]) >= 0:
+            rows = [table[(context + parent) % len(table)] for table, context in zip(network.weights, contexts)]
+            odds = [exp(sum(map(float, logits))) for logits in zip(network.priors[parent], *rows)]
+            found *= odds[network.slots[word]] / sum(odds)
+            word = len(network.parents) - len(network.priors) + parent
+        return found
+
+    def chances(text: str) -> list[float]:
+        hashes, bounds = tokenize(pa.array([text]))
+        codes, rare, found = words.codes(hashes), len(words.frequent), []
+        for token, code, contexts in zip(tokens_of(text), codes.tolist(), network.contexts(codes, bounds).T.tolist()):
+            found.append(chance_of(min(code, rare), contexts))
+            if token not in counts:
+                found[-1] *= 0.5 / rare_mass
+            elif code >= rare:
+                group = (code - rare) % training.rare_classes
+                share = (counts[token] + 0.5) / words.class_masses[group]
+                found[-1] *= (1 - 0.5 / rare_mass) * chance_of(rare + 1 + group, contexts) * share
+        return found
+
+    probes = ["the rare3 partner3", "the rare4 partner3", texts[0], "new the new rare1 rare1", ""]
+    scores = [score for _, score in values(model.score(documents(spark, probes)).select("doc_id", "score"))]
+    assert scores == pytest.approx([sum(map(log10, chances(text))) for text in probes], rel=1e-5)
+    # Neither word is among the network's own, and still one predicts the other.
+    right, wrong = (sum(chances(f"the rare{key} partner{(key + off) % 12}")[2] for key in range(12)) for off in (0, 1))
+    assert right > 1.5 * wrong
+    next_tokens = (chances(f"the rare3 {token.replace(' end ', '')}")[2] for token in [*counts, "unseen"])
+    assert sum(next_tokens) == pytest.approx(1)
 
 
 def test_a_model_of_no_rows_and_rows_with_odd_ids(spark):
@@ -79,19 +114,21 @@ def test_a_model_of_no_rows_and_rows_with_odd_ids(spark):
 @pytest.mark.parametrize("words", [1, 2, 16, 17, 400])
 def test_the_next_word_probabilities_add_up_to_one(words):
     texts = np.column_stack([np.tile([0, words - 1, words // 2], (words, 1)), np.arange(words)])
-    logs = random_network(words).log10_probabilities(texts.ravel(), 4 * np.arange(words + 1))
+    network = random_network(words)
+    logs = network.log10_probabilities(texts.ravel(), network.contexts(texts.ravel(), 4 * np.arange(words + 1)))
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_matches_finite_differences():
     network, chance = random_network(60), np.random.default_rng(1)
-    words, bounds = chance.integers(60, size=50), np.array([0, 20, 50])
+    words = chance.integers(60, size=50)
+    contexts = network.contexts(words, np.array([0, 20, 50]))
     gradient, observed = np.zeros((2, *network.weights.shape), np.float32)
-    network.add_gradient(words, bounds, gradient, observed)
+    network.add_gradient(words, contexts, gradient, observed)
     nudge = 0.003 * chance.normal(size=gradient.shape).astype(np.float32)
     above, below = (network._replace(weights=network.weights + sign * nudge) for sign in (1, -1))
-    change = (above.log10_probabilities(words, bounds) - below.log10_probabilities(words, bounds)).sum() * np.log(10)
-    assert change == pytest.approx(2 * (gradient * nudge).sum(), rel=0.01)
+    change = above.log10_probabilities(words, contexts) - below.log10_probabilities(words, contexts)
+    assert change.sum() * np.log(10) == pytest.approx(2 * (gradient * nudge).sum(), rel=0.01)
 
 
 def test_the_gradients_sent_per_update_stop_growing_with_the_corpus(spark):
