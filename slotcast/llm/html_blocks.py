@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 # Where the markup puts a block. A region that is nested in another keeps the higher of the two.
@@ -16,19 +17,25 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "textarea", "title")}
 _UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
+_WHOLE_PAGE = ("html", "body", "main")
 _CONTAINERS = frozenset("article body div main section".split())
 _WITHIN_PARAGRAPHS = _INLINE | _VOID | _UNSEEN
 # The start of each of these ends one that is still open.
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
-# Words in a class, id or role that name something other than the article.
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[-_])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer"
-    r"|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor[a-z]*"
-    r"|subscribe)(?:$|[-_\d])"
+# Words in a class, id or role that name something other than the article, and those that say only how or where.
+_COMMENT_WORDS = frozenset(["comment", "comments"])
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar social "
+    "sponsor sponsored subscribe".split()
 )
-# Such a class tells what an element comes with or is about, not what it is.
-_ASIDE_REMARKS = ("has-", "no-", "with-", "category-", "tag-")
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form global icons item left links list main "
+    "page panel post posts primary reader right secondary section signup site slot stories text thread top unit user "
+    "widget wrap wrapper".split()
+)
+_NAME_WORD = re.compile("[a-z]+")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -39,11 +46,16 @@ _LONG_NUMBER = re.compile(r"(?<=&#)(?=\d{9})0*(\d{1,8})\d*", re.A)
 
 
 class Block(NamedTuple):
-    """``markup`` lists the tags since the block before. ``container`` numbers the element that the block lies in."""
+    """``markup`` lists the tags since the block before. ``container`` numbers the element that the block lies in.
+
+    ``doubts`` counts the elements around it that are forms or are named like furniture. Some sites wrap
+    a whole page in such an element, so only a comparison with the page's other blocks can tell.
+    """
 
     text: str
     markup: str
     region: int
+    doubts: int
     container: int
     mostly_links: bool
 
@@ -51,6 +63,7 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     name: str
     region: int
+    doubts: int
     container: int
     unseen: bool
 
@@ -81,7 +94,7 @@ def page_blocks(page: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", PLAIN, 0, False)]
+        self._stack = [_Element("", PLAIN, 0, 0, False)]
         self._open_names = Counter()
         self._containers = self._link_chars = 0
         self._texts: list[str] = []
@@ -97,19 +110,18 @@ class _Reader:
         current = self._stack[-1].name
         if (name == current and name in _SELF_ENDING) or (current == "p" and name not in _WITHIN_PARAGRAPHS):
             self.close(current)
-        _, region, container, unseen = self._stack[-1]
+        _, region, doubts, container, unseen = self._stack[-1]
         labels, hidden = _labels(attributes) if attributes else ((), False)
         unseen = unseen or hidden or name in _UNSEEN
-        if name in _INLINE:
-            unseen = unseen or (region != FURNITURE and _names_furniture(labels))
-        elif not unseen:
+        if name not in _INLINE and not unseen:
             self.end_block()
             self._tags.append(f"<{'.'.join((name, *labels[:1]))}>")
-            region = _region(name, labels, region)
+            named = frozenset().union(*map(_furniture_words, labels)) if name not in _WHOLE_PAGE else ()
+            region, doubts = _region(name, labels, named, region), doubts + bool(named or name == "form")
             if name in _CONTAINERS:
                 container = self._containers = self._containers + 1
         if name not in _VOID and not (name in _UNSEEN and attributes.endswith("/")):
-            self._stack.append(_Element(name, region, container, unseen))
+            self._stack.append(_Element(name, region, doubts, container, unseen))
             self._open_names[name] += 1
 
     def close(self, name: str) -> None:
@@ -127,13 +139,13 @@ class _Reader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            _, region, container, _ = self._stack[-1]
-            self.blocks.append(Block(text, " ".join(self._tags), region, container, 2 * self._link_chars > len(text)))
+            _, *place, _ = self._stack[-1]
+            self.blocks.append(Block(text, " ".join(self._tags), *place, 2 * self._link_chars > len(text)))
             self._tags = []
         self._texts, self._link_chars = [], 0
 
     def _pop(self) -> str:
-        name, _, _, unseen = self._stack[-1]
+        name, *_, unseen = self._stack[-1]
         if name not in _INLINE and not unseen:
             self.end_block()
             self._tags.append(f"</{name}>")
@@ -149,17 +161,19 @@ def _labels(attributes: str) -> tuple[list[str], bool]:
     return labels, "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
 
 
-def _names_furniture(labels: list[str]) -> bool:
-    return any(_FURNITURE_NAME.search(label) for label in labels if not label.startswith(_ASIDE_REMARKS))
+def _furniture_words(label: str) -> frozenset[str]:
+    """None unless the label has nothing but such words and those of layout: 'share-price' is about something else."""
+    words = frozenset(_NAME_WORD.findall(label))
+    return words & _FURNITURE_WORDS if words - _FURNITURE_WORDS <= _LAYOUT_WORDS else frozenset()
 
 
-def _region(name: str, labels: list[str], outer: int) -> int:
+def _region(name: str, labels: list[str], named: Iterable[str], outer: int) -> int:
     if name in ("html", "body"):
         return outer
     if name == "main":
-        # Some sites wrap the whole page in a form, or in an element that is named after its menu.
+        # A menu whose end tag is missing must not swallow the page.
         return ARTICLE if outer == ARTICLE else MAIN
     is_page_header = outer == PLAIN and (name == "header" or "header" in labels or "site-header" in labels)
-    if is_page_header or name in _FURNITURE or _names_furniture(labels):
+    if is_page_header or name in _FURNITURE or _COMMENT_WORDS.intersection(named):
         return FURNITURE
     return max(outer, ARTICLE) if name == "article" or "articlebody" in labels else outer

@@ -3,9 +3,9 @@
 The tags and words of a host's pages are strung together, and a suffix array finds the long substrings
 that recur on different pages. Blocks that those cover are boilerplate, and the unique runs remain.
 
-Repetition alone errs in two ways, so the markup gets the last word. Reader comments and changing
-adverts are unique but no article; and a quotation or reprint within the article belongs to it,
-unless nearly every page of the host has it. A ``<main>`` without an ``<article>`` gives no such protection.
+The unique runs also choose the page's body, so an ``<article>`` that every page repeats does not hide the real text.
+The markup settles only what repetition cannot tell. Reader comments and changing adverts are unique but no article.
+A quotation within the article belongs to it unless nearly every page has it, and so does a reprint of the whole.
 
 A task holds one *shard* of a few megabytes: several small hosts, or a part of a large one. What is
 frequent in a host is frequent in one of its parts, so their suffix arrays nominate the substrings,
@@ -26,22 +26,27 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.batches import Batches, as_lists, bounds_of, owners, pieces, ranges
 from slotcast.llm.corpus import whole_text
-from slotcast.llm.html_blocks import FURNITURE, MAIN, PLAIN, Block, page_blocks
+from slotcast.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PLAIN, Block, page_blocks
 from slotcast.llm.suffix_array import distinct_pages, pages_sharing, widest_cover
 from slotcast.llm.url_filter import url_host
 from slotcast.llm.words import shingles, split_words
 from slotcast.operators.joins import spread_join
+from slotcast.session import shuffle_partitions
 from slotcast.sources.workspace import stored
 
-_BLOCK_TYPE = pa.struct(zip(Block._fields, (pa.string(), pa.string(), pa.int8(), pa.int32(), pa.bool_())))
+_BLOCK_TYPE = pa.struct(zip(Block._fields, (pa.string(), pa.string(), pa.int8(), pa.int32(), pa.int32(), pa.bool_())))
 _PARSED_SCHEMA = (
     "page_id long, url string, site long, site_pages long, shard long, "
-    "blocks array<struct<text: string, markup: string, region: byte, container: int, mostly_links: boolean>>"
+    "blocks array<struct<text: string, markup: string, region: byte, doubts: int, container: int, "
+    "mostly_links: boolean>>"
 )
 _COUNT_SCHEMA = "site long, substring long, pages long"
 _TEXT_SCHEMA = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long, n_kept_blocks long"
 # What a page costs beyond its html, so that a shard of empty pages is bounded too.
 _PAGE_BYTES = 256
+_SHARDS_PER_TASK = 16
+# A menu, an advert and a footer may together be this many bytes longer than a short article.
+_REPRINT_MARGIN = 256
 
 
 @dataclass(frozen=True)
@@ -71,14 +76,16 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
 
     The text is the article's blocks in page order, one per line. It is empty if there are none, as for a
     null ``html``. Pages without a host count as one host. Copies of a page, repeated rows too, each
-    keep their article. Other columns are ignored; no rows give no rows.
+    keep their article. Other columns are ignored; no rows give no rows. A page of any length is read whole
+    by one task, which needs about 30 times its bytes.
     """
     url = F.col("url").cast("string")
     site = F.xxhash64(url_host(url)).alias("site")
     pages = pages.select(F.col("page_id").cast("long"), url, site, whole_text("html"))
-    dealt, large_sites = _deal(pages, boilerplate.shard_bytes)
+    dealt, large_sites, shard_count = _deal(pages, boilerplate.shard_bytes)
+    tasks = max(min(2 * shard_count, shuffle_partitions(pages.sparkSession)), shard_count // _SHARDS_PER_TASK)
     # All three passes read the same shuffle.
-    shards = dealt.mapInArrow(_parse, _PARSED_SCHEMA).repartition("shard").groupBy("shard")
+    shards = dealt.mapInArrow(_parse, _PARSED_SCHEMA).repartition(tasks, "shard").groupBy("shard")
 
     def nominate(shard: pa.Table) -> pa.Table:
         return _nominate(boilerplate, shard)
@@ -106,16 +113,21 @@ def _frequent(large_sites: DataFrame, share: float, counts: DataFrame, uncounted
     return each_part.selectExpr("xxhash64(site, part) AS shard", "found").groupBy("shard")
 
 
-def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The pages with their ``shard``, and the hosts that fill several. Only their pages have ``site_pages``."""
+def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The pages with their ``shard``, the hosts that fill several, and the number of shards.
+
+    Only the pages of those hosts have ``site_pages``.
+    """
     load = F.least((F.octet_length("html") + _PAGE_BYTES) / shard_bytes, F.lit(1.0))
     sites = stored(pages.groupBy("site").agg(F.sum(load).alias("load"), F.count("*").alias("site_pages")))
     large = stored(sites.where("load > 1").selectExpr("site", "site_pages", "ceil(load) AS parts"))
-    shared_shards = sites.where("load <= 1").selectExpr("coalesce(ceil(sum(load)), 1)").first()[0]
+    shared_shards, parts = sites.selectExpr(
+        "coalesce(ceil(sum(IF(load > 1, NULL, load))), 1)", "coalesce(sum(IF(load > 1, ceil(load), 0)), 0)"
+    ).first()
     part = "pmod(xxhash64(page_id, url), parts)"
     shard = f"IF(parts IS NULL, pmod(site, {shared_shards}), xxhash64(site, {part})) AS shard"
     joined = spread_join(pages, large, "site", "left", "page_id")
-    return joined.selectExpr("page_id", "url", "site", "site_pages", shard, "html"), large
+    return joined.selectExpr("page_id", "url", "site", "site_pages", shard, "html"), large, shared_shards + parts
 
 
 def _half_share(boilerplate: Boilerplate) -> float:
@@ -236,29 +248,44 @@ def _repetition(
 def _article(
     sizes: np.ndarray,
     regions: np.ndarray,
+    doubts: np.ndarray,
     containers: np.ndarray,
     links: np.ndarray,
     repeated: np.ndarray,
     template: np.ndarray,
 ) -> np.ndarray:
-    """Which blocks of one page stay: its unique runs and the rest of its body, but no furniture and no template."""
-    content = regions != FURNITURE
-    marked = regions[content].max(initial=PLAIN)
-    if marked != PLAIN:
-        body = regions == marked
-        unique = body & ~repeated
-    else:
-        prose = content & ~links
-        own = prose & ~template if (prose & ~template).any() else prose
+    """Which blocks of one page stay: the unique runs of its body, and what a quotation or a reprint adds to them."""
+    prose = (regions != FURNITURE) & ((regions != PLAIN) | ~links)
+    if not prose.any():
+        return prose
+    region, most_doubts = _body_place(sizes[prose], regions[prose], doubts[prose], repeated[prose])
+    body = prose & (regions == region) & (doubts <= most_doubts)
+    unique, own = body & ~repeated, body & ~template
+    # If most of the rest is repeated, the article itself is on further pages.
+    is_reprint = not unique.any() or sizes[unique].sum() + _REPRINT_MARGIN < sizes[own & repeated].sum()
+    if region == ARTICLE or is_reprint:
+        unique = own
+    if region == PLAIN:
         weights = Counter()
-        for container, size in zip(containers[own].tolist(), sizes[own].tolist()):
-            weights[container] += size
-        body = prose & (containers == max(weights, key=weights.get, default=-1))
-        unique = prose & ~repeated
+        for place in np.flatnonzero(own if own.any() else body).tolist():
+            weights[containers[place]] += sizes[place]
+        body &= containers == max(weights, key=weights.get)
     # If nearly all pages have nearly all of the body, they are copies of one article.
-    is_copy = sizes[body & ~template].sum() < sizes[body & template].sum()
-    # If most of the rest is repeated, the article itself is on further pages.
-    is_reprint = sizes[unique].sum() < sizes[body & repeated & ~template].sum()
-    if marked == MAIN and not (is_copy or is_reprint):
-        return unique
-    return unique | (body if is_copy else body & ~template)
+    return unique | body if sizes[body & own].sum() < sizes[body & template].sum() else unique
+
+
+def _body_place(sizes: np.ndarray, regions: np.ndarray, doubts: np.ndarray, repeated: np.ndarray) -> tuple[int, int]:
+    """The region of the body, and how many doubtful elements may lie around its blocks.
+
+    It is the least doubted part of the highest region. If that part is more doubted than the best of the lower
+    regions, or as much but without unique text, it must outweigh the unique text there.
+    """
+    place, to_outweigh = (PLAIN, 0), 0
+    for region in (PLAIN, MAIN, ARTICLE):
+        if (regions == region).any():
+            least = doubts[regions == region].min()
+            part = (regions == region) & (doubts == least)
+            unique = sizes[part & ~repeated].sum()
+            if least < place[1] or (least == place[1] and unique) or sizes[part].sum() >= to_outweigh:
+                place, to_outweigh = (region, least), unique
+    return place

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from slotcast.llm.html_blocks import page_blocks
 from slotcast.llm.html_text import Boilerplate, extract_main_text
 from slotcast.llm.queries import main_texts
 from slotcast.llm.suffix_array import pages_sharing, widest_cover
-from tests.llm.corpora import by_id, prose, with_clashes, write_corpus
+from tests.llm.corpora import by_id, prose, sample_rows, with_clashes, write_corpus
 from tests.support import values
 
 
@@ -47,6 +49,69 @@ def test_repetition_alone_removes_a_template_that_the_markup_hides(large_spark,
     assert extracted(large_spark, [*rows, elsewhere], shard_bytes=shard_bytes) == [*map("\n".join, articles), notice]
 
 
+def test_the_sample_pages_lose_their_boilerplate_without_any_help_from_the_markup(spark):
+    def blocks(page: str) -> list[str]:
+        return [block.text for block in page_blocks(page)]
+
+    rows = sample_rows("pages", "sf0.01")
+    hosts = [row["url"].split("/")[2].lower() for row in rows]
+    around = [re.findall('<nav>.*?</nav>|<div class="ad">.*?</div>|<footer>.*?</footer>', row["html"]) for row in rows]
+    holders = Counter((host, element) for host, elements in zip(hosts, around) for element in elements)
+    bare = [re.sub(r"<(/?)(?:nav|ul|li|a|div|article|h1|p|footer)\b[^>]*>", r"<\1div>", row["html"]) for row in rows]
+    found = extracted(spark, [(row["url"], page) for row, page in zip(rows, bare)])
+    kept = whole = judged = 0
+    for row, host, elements, text in zip(rows, hosts, around, found):
+        article = blocks(re.search("(?s)<article>.*</article>", row["html"])[0])
+        repeated = {line for element in elements if holders[host, element] > 1 for line in blocks(element)}
+        assert repeated & set(text.splitlines()) <= set(article)
+        kept, whole = kept + sum(len(line) for line in article if line in text), whole + sum(map(len, article))
+        judged += len(repeated)
+    assert judged > 100 and kept > 0.98 * whole
+
+
+def test_the_blocks_removed_are_those_that_a_comparison_of_all_pages_finds_covered(spark):
+    chance, pool = random.Random(0), [prose(number, 20).split() for number in range(25)]
+
+    def remark(name: str) -> str:
+        return " ".join([*chance.choice(pool)[chance.randrange(15) :], *prose(name, chance.randint(1, 9)).split()])
+
+    texts = [[prose(f"own {at}", 150), *(remark(f"{at} {part}") for part in range(3))] for at in range(30)]
+    streams = ["<p> " + " </p> <p> ".join(own) for own in texts]
+    expected = []
+    for own, stream in zip(texts, streams):
+        tokens, others = stream.split(), [f" {other} " for other in streams if other is not stream]
+        substrings = (f" {' '.join(tokens[at : at + 8])} " for at in range(len(tokens) - 7))
+        shared = [at for at, substring in enumerate(substrings) if any(substring in other for other in others)]
+        words = (at for at, token in enumerate(tokens) if "<" not in token)
+        is_covered = (any(0 <= at - start < 8 for start in shared) for at in words)
+        shares = [sum(next(is_covered) for _ in block.split()) / len(block.split()) for block in own]
+        expected.append("\n".join(block for block, share in zip(own, shares) if share < 0.6))
+    assert 40 < sum(len(text.splitlines()) for text in expected) < 110
+    assert extracted(spark, [("http://a.test/", stream) for stream in streams]) == expected
+
+
+def test_a_word_in_a_class_or_id_deletes_no_article_text(spark):
+    text = prose(0, 30)
+    cases = {
+        f"<p>Home</p><div class='layout sidebar-right'><article>{text}</article><div class=ad>Buy</div></div>": text,
+        f"<div class='sidebar-right'><p>{text}</p><div class=sidebar>{prose(1, 90)}</div></div>": text,
+        f"<article class='post comments-open'>{text}</article>": text,
+        f"<form id='page'><article>{text}<form>Reply</form></article></form>": text,
+        "<article>Shares rose to <span class='share-price'>42</span> today.</article>": "Shares rose to 42 today.",
+        "<article><h2 id='related-work'>A</h2><section id='social-history'>B</section></article>": "A\nB",
+        f"<main>{text}<div class='related-posts'><article>Teaser</article></div></main>": text,
+        f"<main>Short<ol class='comment-list'><article>{text}</article></ol></main>": "Short",
+    }
+    rows = [(f"http://host{at}.test/", page) for at, page in enumerate(cases)]
+    assert extracted(spark, rows) == list(cases.values())
+
+
+def test_unique_runs_overrule_an_article_that_other_pages_have_too(spark):
+    texts = [prose(number, 60) for number in range(3)]
+    rows = [("http://a.test/", f"<article>{prose('teaser', 20)}</article><div>{text}</div>") for text in texts]
+    assert extracted(spark, rows) == texts
+
+
 def test_the_markup_removes_unique_furniture_and_protects_quotations(spark):
     def page(number: int) -> tuple[str, str]:
         own = iter(prose(f"{number} {part}", 25) for part in range(9))
