@@ -42,9 +42,8 @@ TRAINING_MIXTURE = Mixture({"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}, siz
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. Templates learn from the rules' verdicts and from unwanted words."""
-    is_bad = F.when(mentions(F.col("url"), UNWANTED_TERMS), True)
-    return judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES, is_bad)
+    """Allow or block every page's URL. One with an unwanted word is labelled bad, and any other good."""
+    return judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES, mentions(F.col("url"), UNWANTED_TERMS))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

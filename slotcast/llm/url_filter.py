@@ -1,8 +1,8 @@
 """Allow or block URLs by explicit rules and by a tree of path templates, with built-in functions only.
 
 The paths of a host form a tree. Numbers, long ids and rare segments become wildcards, and sibling
-branches whose labels don't differ significantly are merged. A template is rejected if its smoothed
-share of bad labels is high enough, and with it all its URLs, whether they are labelled or not.
+branches that lean the same way are merged unless their labels differ significantly. A template is rejected
+if its smoothed share of bad labels is high enough, and with it all its URLs, whether they are labelled or not.
 """
 
 import re
@@ -34,8 +34,9 @@ class Rule(NamedTuple):
 class TemplateTree:
     """How templates are formed and judged.
 
-    A segment stays literal if ``min_support`` URLs of the host have it at that depth. A branch is
-    merged if its share of bad labels is within ``merge_z`` standard errors of its siblings'. The share
+    A segment stays literal if ``min_support`` URLs of the host have it at that depth. A branch leans
+    ``{good}`` with under a third of bad labels, ``{bad}`` with over two thirds, and else ``{mixed}``. It takes that
+    name if its share is within ``merge_z`` standard errors of the other siblings that lean so. The share
     of a template is smoothed by ``smoothing`` labels at the host's share, and that in turn towards
     ``prior``. A template with a label is rejected from a smoothed share of ``reject_purity``.
     """
@@ -68,7 +69,8 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for every row of ``pages``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, the template
-    does. ``is_bad`` is a page's label, null if it has none; the verdict of a rule then stands in.
+    does. ``is_bad`` is a page's label, null if it has none; the verdict of a rule then stands in. Good
+    pages must be labelled as readily as bad ones, since a template with only bad labels looks wholly bad.
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated rows each count and each
     get a row, whatever their ``page_id``. Other columns are ignored; no rows give no rows.
@@ -128,13 +130,15 @@ def _grow_tree(leaves: DataFrame, tree: TemplateTree) -> DataFrame:
 def _merge_similar_branches(steps: DataFrame, tree: TemplateTree) -> DataFrame:
     """The template of each leaf. A branch without labels shows no likeness to any other, and stays apart."""
     branches = steps.where("labelled > 0 AND segment != ''").groupBy("parent", "node").agg(*_label_sums())
-    families = branches.groupBy("parent").agg(*_label_sums("family_"))
-    compared = spread_join(branches, families, "parent", spread_by="node")
+    leaning = "CASE WHEN 3 * bad < labelled THEN '{good}' WHEN 3 * bad > 2 * labelled THEN '{bad}' ELSE '{mixed}' END"
+    branches = branches.withColumn("wildcard", F.expr(leaning))
+    families = branches.groupBy("parent", "wildcard").agg(*_label_sums("family_"))
+    compared = spread_join(branches, families, ["parent", "wildcard"], spread_by="node")
     own, others = F.col("labelled"), F.nullifzero(F.col("family_labelled") - F.col("labelled"))
     pooled = F.col("family_bad") / F.col("family_labelled")
     gap = F.col("bad") / own - (F.col("family_bad") - F.col("bad")) / others
     similar = F.abs(gap) <= tree.merge_z * F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / others))
-    merged = compared.where(similar).select("node", F.lit("*").alias("wildcard"))
+    merged = compared.where(similar).select("node", "wildcard")
     path = F.sort_array(F.collect_list(F.struct("depth", F.coalesce("wildcard", "segment").alias("segment"))))
     renamed = spread_join(steps, merged, "node", "left", "leaf")
     return renamed.groupBy("leaf").agg(F.array_join(path["segment"], "/").alias("template"))

@@ -1,4 +1,7 @@
+import random
 import re
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -64,9 +67,9 @@ def test_templates_are_generalised_merged_and_judged_by_purity(either_spark):
     rows = [(site + path, None) for path in probes] + [("http://other.test/shop/bets/item1", None)] + labelled
     found = by_id(judge_urls(pages(either_spark, rows), [Rule("allow", "site.test", "/user/t/")], F.col("bad")))
     assert [(found[at]["template"], found[at]["verdict"]) for at in range(4)] == [
-        ("/news/{n}.html", "allow"),
-        ("/shop/*/item{n}", "block"),
-        ("/user/*/profile", "block"),
+        ("/{good}/{n}.html", "allow"),
+        ("/{bad}/{bad}/item{n}", "block"),
+        ("/{bad}/*/profile", "block"),
         ("/help/{n}", "allow"),
     ]
     host_share = (35 + 4 * 0.2) / (95 + 4)
@@ -75,6 +78,71 @@ def test_templates_are_generalised_merged_and_judged_by_purity(either_spark):
     assert [found[at]["verdict"] for at in (6, len(rows) - 1, len(rows) - 2)] == ["allow"] * 3
 
 
+def test_a_few_word_hits_block_nothing_and_many_block_their_whole_template(spark, tmp_path):
+    def slug(number: int) -> str:
+        return "".join(chr(97 + int(digit)) for digit in str(number))
+
+    news = [f"http://paper.test/news/{'adult-education-' * (at < 5)}{slug(at)}" for at in range(5_005)]
+    offers = [f"http://paper.test/offers/{'casino-' * (at > 2)}{slug(9_000 + at)}" for at in range(80)]
+    write_corpus(tmp_path, "pages", [{"page_id": 900 + at, "url": url} for at, url in enumerate(news + offers)])
+    found = url_verdicts(spark, str(tmp_path)).where("host = 'paper.test'").groupBy("template", "verdict").count()
+    assert values(found) == [("/news/*", "allow", 5_005), ("/offers/*", "block", 80)]
+
+
+def judged_plainly(paths: list[str], labels: list[bool | None]) -> list[tuple[str, float, str]]:
+    """Template, purity and verdict for the paths of one host, from a tree of plain dicts."""
+    shapes = [re.sub("[0-9]+", "{n}", path).split("/") for path in paths]
+    support = Counter(step for shape in shapes for step in enumerate(shape))
+    names = {(depth, part): part if count >= 3 or not part else "*" for (depth, part), count in support.items()}
+    general = [tuple(map(names.get, enumerate(shape))) for shape in shapes]
+    branches, by_template = defaultdict(list), defaultdict(list)
+    for parts, label in zip(general, labels):
+        for depth in range(len(parts)) if label is not None else ():
+            branches[parts[: depth + 1]].append(label)
+
+    def leaning(own: list[bool]) -> str:
+        return "{good}" if 3 * sum(own) < len(own) else "{bad}" if 3 * sum(own) > 2 * len(own) else "{mixed}"
+
+    def name(branch: tuple) -> str:
+        if not (own := branches.get(branch)) or not branch[-1]:
+            return branch[-1]
+        siblings = (found for key, found in branches.items() if key != branch and key[:-1] == branch[:-1] and key[-1])
+        others = [label for found in siblings if leaning(found) == leaning(own) for label in found]
+        share = fmean(own + others)
+        error = others and (share * (1 - share) * (1 / len(own) + 1 / len(others))) ** 0.5
+        return leaning(own) if others and abs(fmean(own) - fmean(others)) <= 1.96 * error else branch[-1]
+
+    def smoothed(own: list[bool | None], towards: float) -> float:
+        return (own.count(True) + 4 * towards) / (len(own) - own.count(None) + 4)
+
+    templates = ["/".join(name(parts[: depth + 1]) for depth in range(len(parts))) for parts in general]
+    for template, label in zip(templates, labels):
+        by_template[template] += [] if label is None else [label]
+    purities = {template: smoothed(own, smoothed(labels, 0.2)) for template, own in by_template.items()}
+    blocked = {template for template, own in by_template.items() if own and purities[template] >= 0.8}
+    return [(own, pytest.approx(purities[own]), "block" if own in blocked else "allow") for own in templates]
+
+
+def test_random_hosts_get_the_templates_of_a_plain_tree(spark):
+    chance, rows, expected = random.Random(0), [], []
+    parts = ["a", "b", "c", "d", "e", "", "p7", "p81", *"fghijklm"]
+    for host in range(12):
+        shares = {part: chance.choice([0, 0.1, 0.5, 0.9, 1]) for part in parts}
+        paths = [chance.choices(parts, [9] * 8 + [1] * 8, k=chance.randint(1, 3)) for _ in range(5 + 25 * host)]
+        labels = [chance.choice([None, *[chance.random() < shares[path[0]]] * 3]) for path in paths]
+        paths = ["/" + "/".join(path) for path in paths]
+        rows += [(f"http://host{host}.test{path}", label) for path, label in zip(paths, labels)]
+        expected += judged_plainly(paths, labels)
+    found = judge_urls(pages(spark, rows), is_bad=F.col("bad")).select("page_id", "template", "purity", "verdict")
+    assert [row[1:] for row in values(found)] == expected
+
+
+@pytest.mark.parametrize("verdicts", [("allow", "block"), ("block", "allow")])
+def test_of_equally_long_rules_the_first_decides(spark, verdicts):
+    rules = [Rule(verdicts[0], "a.test", "/"), Rule(verdicts[1], "test", "/xy")]
+    assert values(judge_urls(pages(spark, [("http://a.test/xy", None)]), rules).select("verdict")) == [verdicts[0]]
+
+
 def test_repeated_rows_and_null_ids_each_get_a_row(spark):
     found = judge_urls(pages(spark, [("http://a.test/x", None)] * 3, ids=[1, 1, None]))
     assert values(found.select("page_id", "verdict")) == [(None, "allow"), (1, "allow"), (1, "allow")]
