@@ -1,146 +1,193 @@
 """Exact top-k search by inner product, on vector-approximation files (Weber, Schek and Blott, 1998).
 
-The vectors are dealt into blocks, and each block is a small file of its own: every dimension is cut
-into cells that hold equally many values, and a vector is approximated by its cells. A query scans
-the cells for the best and worst score that each vector could have. It then reads exact vectors,
-the most promising first, until none of the rest can reach its kth score.
+The vectors are dealt into blocks, and each block gets a small file: every dimension is cut into cells of equal
+width, and a vector is approximated by a byte per cell. A query scans only these files, for the best and worst
+score that each vector could have. The exact vectors lie in a table of their own, and are fetched for the
+survivors alone: the most promising of all blocks first, until none of the rest can reach the query's kth score.
 
-Queries are dealt into blocks too, and a task gets one block of each kind. So nothing is broadcast or
-collected, and no task grows with the tables or with a group of equal vectors.
+Queries are dealt into blocks too, and a task scans one block of each kind at a time. So nothing is collected,
+and no task grows with the tables or with a group of equal vectors.
 """
 
+from functools import partial, reduce
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from slotcast.llm.batches import as_lists
-from slotcast.sources.workspace import stored
+from slotcast.llm.batches import Batches, each_row, ranges
+from slotcast.llm.corpus import LARGE_ROWS
+from slotcast.llm.vectors import as_matrix, holds_integers, usable_vectors
+from slotcast.operators.joins import spread_join
+from slotcast.session import shuffle_partitions
+from slotcast.sources.workspace import release, stored
 
-BLOCK_ROWS = 8_192
+BLOCK_ROWS = 16_384
 _BOUNDS_AT_A_TIME = 2**20
-# Rounding must never make a bound too tight.
-_SLACK = 1e-9
+_TILES_PER_TASK = 16
+# So many times more vectors are fetched for a query in each further pass.
+_WIDENING = 16
+# Rounding to single precision, once per dimension and a few times more, must never make a bound too tight.
+_SLACK = 2.0**-22
 
 
-def build_index(vectors: DataFrame, bits: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The approximation files of ``vectors``, which has ``vec_id`` and ``embedding``. The table may be saved.
+class VectorIndex(NamedTuple):
+    """The approximation ``files``, a row per block, and the exact ``vectors``. Both tables may be saved."""
 
-    A row is a vector with its ``block`` and its ``cells``. The first row of a block also has the
-    ``marks`` between the ``2 ** bits`` cells of each dimension.
-    """
+    files: DataFrame
+    vectors: DataFrame
+
+
+def build_index(vectors: DataFrame, bits: int = 8, block_rows: int = BLOCK_ROWS) -> VectorIndex:
+    """Index ``vectors``, which has ``vec_id`` and ``embedding``, with ``2 ** bits`` cells per dimension."""
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
-    rows, _ = _dealt(vectors, block_rows)
-    schema = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, block long, cells binary, marks array<double>"
 
     def approximate(block: pa.Table) -> pa.Table:
-        return _approximate(block, bits)
+        return _approximate(block.sort_by("vec_id"), bits)
 
-    return stored(rows.groupBy("block").applyInArrow(approximate, schema))
+    exact = stored(usable_vectors(vectors))
+    schema = "block long, ids array<long>, earlier_copies array<long>, lows array<double>, widths array<double>"
+    files = _in_blocks(exact, block_rows)[0].applyInArrow(approximate, f"{schema}, cells binary")
+    return VectorIndex(stored(files, LARGE_ROWS), exact)
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = BLOCK_ROWS
+    index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all if fewer.
 
-    Ties go to the smaller ``vec_id``. If both sides hold integers, the scores are exact integers,
-    and must fit 64 bits. Shorter vectors end in zeros. On either side, a row takes no part if its id or
-    vector is null, or if a component is null or not finite. Rows that share an id count once, with
-    the greatest vector. Other columns are ignored; an empty side gives no rows.
+    Ties go to the smaller ``vec_id``. If both sides hold integers, the scores are exact integers; one whose sum
+    leaves 64 bits is null, and ranked by its value in doubles. Shorter vectors end in zeros. On either side, a
+    row takes no part if its id or vector is null, or if a component is null or not finite. Rows that share an id
+    count once, with the greatest vector. Other columns are ignored; an empty side gives no rows.
     """
+    ranked = _ranked(read_until_certain(index, queries, k, skip_own_id, block_rows), k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def read_until_certain(
+    index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """A row with its ``score`` for every exact vector that a query had to fetch."""
     if k < 1:
         raise ValueError("k must be positive")
-    asked, query_blocks = _dealt(queries, block_rows)
-    last_block = index.agg(F.max("block")).first()[0] or 0
-    asked = asked.selectExpr("vec_id", "embedding", "block AS batch", f"explode(sequence(0L, {last_block}L)) AS block")
-    files = index.selectExpr("*", f"explode(sequence(0L, {query_blocks - 1}L)) AS batch")
-    score_type = "long" if _holds_integers(index) and _holds_integers(asked) else "double"
+    asked = stored(usable_vectors(queries))
+    waiting, fetched, step = stored(scan_cells(index.files, asked, k, skip_own_id, block_rows)), [], 2 * k
+    while not fetched or not waiting.isEmpty():
+        due = waiting.withColumn("turn", _place_by(F.desc("ceiling"))).where(F.col("turn") <= step)
+        fetched.append(stored(_scored(due, asked, index.vectors)))
+        scored = reduce(DataFrame.union, fetched)
+        kth = _ranked(scored, k).where(F.col("rank") == k).select("query_id", "rough")
+        hopeful = waiting.join(kth, "query_id").where("ceiling >= rough").drop("rough")
+        earlier, waiting = waiting, stored(hopeful.join(fetched[-1], ["query_id", "vec_id"], "left_anti"))
+        release(earlier)
+        step *= _WIDENING
+    release(waiting, asked)
+    return scored
+
+
+def scan_cells(files: DataFrame, queries: DataFrame, k: int, skip_own_id: bool, block_rows: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and the ``ceiling`` of its score, unless ``k`` others of its block are surely better."""
+
+    def pack(batch: pa.Table) -> pa.Table:
+        ids, matrix = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"].combine_chunks()).astype(np.float64)
+        return pa.table({"batch": batch["block"][:1], "query_ids": [ids], "queries": [matrix.tobytes()]})
+
+    (dealt, batches), blocks = _in_blocks(queries, block_rows), (files.agg(F.max("block")).first()[0] or 0) + 1
+    tiles = blocks * batches
+    tasks = max(min(4 * tiles, shuffle_partitions(files.sparkSession)), ceil(tiles / _TILES_PER_TASK))
+    packed = dealt.applyInArrow(pack, "batch long, query_ids array<long>, queries binary")
+    sides = (
+        side.selectExpr("*", f"explode(sequence(0L, {count - 1}L)) AS {other}").repartition(tasks, "block", "batch")
+        for side, other, count in ((files, "batch", batches), (packed, "block", blocks))
+    )
+    paired = next(sides).join(next(sides).hint("merge"), ["block", "batch"])
+    return paired.mapInArrow(partial(_scan, k, skip_own_id), "query_id long, vec_id long, ceiling double")
+
+
+def _in_blocks(vectors: DataFrame, block_rows: int) -> tuple[GroupedData, int]:
+    blocks = max(1, ceil(vectors.count() / block_rows))
+    return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block"), blocks
 
-    def search_block(block: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_block(block, batch, k, skip_own_id, np.dtype(score_type))
 
-    tiles = files.groupBy("block", "batch").cogroup(asked.groupBy("block", "batch"))
-    best = tiles.applyInArrow(search_block, f"query_id long, vec_id long, score {score_type}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def _place_by(*order: Column) -> Column:
+    return F.row_number().over(Window.partitionBy("query_id").orderBy(*order, "vec_id"))
 
 
-def read_until_certain(
-    query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, ceilings: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and scores of the ``k`` best candidates, which are read in the order of their ``ceilings``."""
-    waiting = candidates[np.argsort(-ceilings[candidates])]
-    rows, scores, step = waiting[:0], np.empty(0, query.dtype), 2 * k
-    while len(waiting) and (len(rows) < k or ceilings[waiting[0]] >= scores[-1]):
-        read, waiting, step = waiting[:step], waiting[step:], 2 * step
-        rows, scores = np.concatenate([rows, read]), np.concatenate([scores, vectors[read] @ query])
-        best = np.lexsort((rows, -scores))[:k]
-        rows, scores = rows[best], scores[best]
-    return rows, scores
-
-
-def _holds_integers(vectors: DataFrame) -> bool:
-    return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
-
-
-def _dealt(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors with the number of their block, and how many blocks there are."""
-    kind = "long" if _holds_integers(vectors) else "double"
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{kind}>) AS embedding")
-    usable = rows.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('infinity'))")
-    blocks = max(1, ceil(vectors.count() / block_rows))
-    distinct = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    return distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    return scored.withColumn("rank", _place_by(F.desc("rough"), F.desc("score"))).where(F.col("rank") <= k)
+
+
+def _scored(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``score`` of each pair, and as a double its ``rough`` value, which exists beyond 64 bits too."""
 
+    def product(kind: str) -> str:
+        terms = f"zip_with(query, embedding, (a, b) -> try_multiply({kind}(coalesce(a, 0)), coalesce(b, 0)))"
+        return f"aggregate({terms}, {kind}(0), (total, term) -> try_add(total, term))"
 
-def _matrix(embeddings: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, filled with zeros or cut to ``width``."""
-    lists = embeddings.combine_chunks()
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    matrix = np.zeros((len(lists), max(lengths.max(), width or 1)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :width]
+    with_queries = pairs.select("query_id", "vec_id").join(queries.toDF("query_id", "query"), "query_id")
+    both = spread_join(with_queries, vectors, "vec_id", spread_by="query_id", keys_from=pairs)
+    score = product("bigint" if holds_integers(queries) and holds_integers(vectors) else "double")
+    return both.selectExpr("query_id", "vec_id", f"{score} AS score", f"coalesce(score, {product('double')}) AS rough")
 
 
 def _approximate(block: pa.Table, bits: int) -> pa.Table:
-    columns = _matrix(block["embedding"]).T.astype(np.float64)
-    marks = np.quantile(columns, np.linspace(0, 1, 2**bits + 1), axis=1, method="nearest").T
-    cells = np.column_stack([np.searchsorted(own[1:-1], values, "right") for own, values in zip(marks, columns)])
-    block = block.append_column("cells", pa.array([row.tobytes() for row in cells.astype(np.uint8)]))
-    return block.append_column("marks", as_lists(marks.ravel(), np.sign(np.arange(len(block) + 1)) * marks.size))
-
-
-def _search_block(block: pa.Table, batch: pa.Table, k: int, skip_own_id: bool, score_type: np.dtype) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score_type))]
-    if len(block) and len(batch):
-        block = block.sort_by("vec_id")
-        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"]).astype(score_type)
-        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], vectors.shape[1])
-        centres, radii = _cell_boxes(block)
-        place = max(len(ids) - k - skip_own_id, 0)
-        for part in np.array_split(np.arange(len(batch)), ceil(len(batch) * len(ids) / _BOUNDS_AT_A_TIME)):
-            directions = queries[part].astype(np.float64)
-            estimates, errors = directions @ centres.T, np.abs(directions) @ radii.T
-            if score_type.kind == "i" and (np.abs(estimates) + errors).max(initial=0) >= 2.0**63:
-                raise OverflowError("an inner product may not fit 64 bits; search these vectors as doubles")
-            assured = np.partition(estimates - errors, place, axis=1)[:, place]
-            for query, ceilings, floor in zip(part, estimates + errors, assured):
-                candidates = np.flatnonzero(ceilings >= floor)
-                if skip_own_id:
-                    candidates = candidates[ids[candidates] != query_ids[query]]
-                rows, scores = read_until_certain(queries[query].astype(score_type), vectors, candidates, ceilings, k)
-                found.append((np.full(len(rows), query_ids[query]), ids[rows], scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-
-def _cell_boxes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The centre of each vector's cell, and how far the cell reaches from it along each dimension."""
-    cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(len(block), -1).astype(np.intp)
-    marks = block["marks"].combine_chunks().flatten().to_numpy().reshape(cells.shape[1], -1)
-    low, high = (marks[np.arange(len(marks)), cells + step] for step in (0, 1))
-    return (low + high) / 2, (high - low) / 2 + _SLACK * np.maximum(np.abs(low), np.abs(high))
+    exact = as_matrix(block["embedding"].combine_chunks())
+    _, kinds, copies = np.unique(exact.view(f"V{exact[0].nbytes}").ravel(), return_inverse=True, return_counts=True)
+    earlier_copies = np.empty(len(exact), np.int64)
+    earlier_copies[np.argsort(kinds, kind="stable")] = ranges(np.zeros_like(copies), copies)
+    # Dividing first keeps the distance between two finite values finite.
+    shrunk = exact / 2**bits
+    widths = np.ptp(shrunk, axis=0)
+    cells = np.minimum((shrunk - shrunk.min(axis=0)) / np.where(widths, widths, 1) * 2**bits, 2**bits - 1)
+    file = {
+        "ids": block["vec_id"].to_numpy(),
+        "earlier_copies": earlier_copies,
+        "lows": exact.min(axis=0).astype(np.float64),
+        "widths": widths,
+        "cells": cells.astype(np.uint8).tobytes(),
+    }
+    return pa.Table.from_pylist([{"block": block["block"][0].as_py()} | file])
+
+
+def _scan(k: int, skip_own_id: bool, batches: Batches) -> Batches:
+    enough = k + skip_own_id
+    for tile in each_row(batches):
+        ids, earlier_copies, lows, widths, query_ids = (
+            tile[name].values.to_numpy() for name in ("ids", "earlier_copies", "lows", "widths", "query_ids")
+        )
+        # Equal vectors have equal scores, so only the first few of them can win.
+        ids, cells = ids[earlier_copies < enough], np.frombuffer(tile["cells"].as_buffer(), np.uint8)
+        cells = cells.reshape(-1, len(lows))[earlier_copies < enough]
+        queries = np.frombuffer(tile["queries"].as_buffer()).reshape(len(query_ids), -1)
+        shared = slice(min(len(lows), queries.shape[1]))
+        file = cells[:, shared].astype(np.float32), lows[shared], widths[shared]
+        for part in np.array_split(np.arange(len(queries)), ceil(len(queries) * len(ids) / _BOUNDS_AT_A_TIME)):
+            askers, rows, ceilings = _survivors(queries[part, shared], *file, enough)
+            found = pa.record_batch({"query_id": query_ids[part][askers], "vec_id": ids[rows], "ceiling": ceilings})
+            yield found.filter(query_ids[part][askers] != ids[rows]) if skip_own_id else found
+
+
+def _survivors(
+    queries: np.ndarray, cells: np.ndarray, lows: np.ndarray, widths: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and ceiling wherever that reaches the ``k``-th assured score, or overflows."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        per_cell = queries * widths
+        units = np.abs(per_cell).max(axis=1, keepdims=True)
+        per_cell = (per_cell / np.where(units, units, 1)).astype(np.float32)
+        # All cells of a dimension are equally wide, so a query's estimates all have the same error.
+        estimates, errors = per_cell @ cells.T, np.abs(per_cell).sum(axis=1) * (0.5 + (len(lows) + 4) * 2**8 * _SLACK)
+        rounding = np.abs(queries) @ np.abs(lows) * len(lows) * _SLACK**2
+        kth = np.partition(estimates, -min(k, len(cells)), axis=1)[:, -min(k, len(cells))]
+        survives = ~(estimates < (kth - 2 * (errors + rounding / np.where(units, units, 1)[:, 0]))[:, None])
+        # Without a dimension that tells the vectors apart they all tie, and the first rows win.
+        survives[~((queries != 0) & (widths > 0)).any(axis=1) & (rounding < 1), k:] = False
+        askers, rows = np.nonzero(survives)
+        offsets = queries @ (lows + widths / 2) + rounding
+        ceilings = offsets[askers] + units[askers, 0] * (estimates[askers, rows] + errors[askers])
+    return askers, rows, np.nan_to_num(ceilings, nan=np.inf, posinf=np.inf, neginf=np.inf)

@@ -47,8 +47,19 @@ def test_an_empty_side_gives_no_rows(spark):
     assert search(build_index(none), some, k=1).count() == search(build_index(some), none, k=1).count() == 0
 
 
-def test_reading_stops_once_the_kth_score_is_certain():
-    # The last vector would win if it were read, but its bound says that it need not be.
-    stored, ceilings = np.array([[9], [8], [1], [1], [99]]), np.array([9.5, 8.5, 2, 2, 1.5])
-    rows, scores = read_until_certain(np.array([1]), stored, np.arange(5), ceilings, k=1)
-    assert (rows.tolist(), scores.tolist()) == ([0], [9])
+def test_only_a_few_exact_vectors_are_fetched_also_among_many_copies(spark):
+    matrix = np.random.default_rng(0).normal(size=(3_000, 16))
+    matrix[::3], matrix[100] = 3 * matrix[0], 0
+    table = vectors(spark, matrix.tolist(), kind=pa.float64())
+    index = build_index(table, block_rows=800)
+    fetched = read_until_certain(index, table.where("vec_id % 100 = 0"), k=3).toPandas()
+    assert "embedding" not in index.files.columns and len(fetched) <= 30 * 4 * 4
+    for query, own in fetched.groupby("query_id"):
+        best = np.argsort(-np.where(np.arange(3_000) == query, -np.inf, (matrix * matrix[query]).sum(1)), kind="stable")
+        assert set(best[:3]) <= set(own.vec_id)
+
+
+def test_a_score_beyond_64_bits_is_null_but_keeps_its_rank(spark):
+    table = vectors(spark, [[2**40, 1], [2**30, 0], [2**35, 0], [0, 5], [-(2**40), 0]])
+    found = search(build_index(table), table.where("vec_id = 0"), k=4)
+    assert values(found) == [(0, 1, 2, None), (0, 2, 1, None), (0, 3, 3, 5), (0, 4, 4, None)]
