@@ -50,8 +50,9 @@ RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:\s++[A-Za-z0-9+/=]++(?=[\r\n]|$))*(?:\s*+-----END [A-Z ]{1,32}-----)?",
+        # All up to the END line, or in a key that was cut short its headers and lines of Base64, also as JSON has them.
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----"
+        r"""|(?:(?:\s|\\[rn])++(?:[A-Za-z-]++: [\w,-]++|[A-Za-z0-9+/=]++)(?=[\r\n\\"]|$))*)""",
     ),
     SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),

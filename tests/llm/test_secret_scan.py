@@ -105,3 +105,12 @@ def test_no_query_rules_out_a_matching_text():
         assert found >= {row for row, text in enumerate(texts) if re.search(pattern, text, re.A)}, pattern
         narrowed += len(found) < len(texts)
     assert narrowed > 50
+
+
+def test_a_private_key_is_redacted_whole_however_its_lines_are_written(spark):
+    # The key is made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", "TWFkZSB1cA+/", "bm90IHJlYWw=", end]
+    keys = [separator.join(own) for separator in ("\n", "\r\n", "\\n") for own in (lines, lines[:-1])]
+    docs = documents(spark, (f'key = "{key}" and more' for key in [*keys, " ".join(lines)]))
+    assert values(redact_secrets(docs).select("text").distinct()) == ['key = "[REDACTED]" and more']
