@@ -34,6 +34,7 @@ from slotcast.session import shuffle_partitions
 from slotcast.sources.workspace import release, stored
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_REMAINS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_removed_words": pa.int64(), "spans": _SPANS})
 _STRETCHES = pa.schema({"family": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "own": pa.binary()})
 # A finding is a span with an ``end``, or else a *lead*: a text with ``open`` shingles that another tile may explain.
 _FINDINGS = pa.schema(
@@ -67,8 +68,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     spans = reduce(DataFrame.union, (table.select("doc_id", "start", "end").dropna() for table in found))
     cuts = stored(spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts")))
     release(stretches, large, *found)
-    schema = "doc_id long, text string, n_removed_words long, spans array<struct<start: long, end: long>>"
-    return docs.join(cuts, "doc_id", "left").mapInArrow(_cut, schema)
+    shortened = filter_ids(docs, cuts).join(cuts, "doc_id").mapInArrow(_cut, from_arrow_schema(_REMAINS))
+    return shortened.union(filter_ids(docs, cuts, keep=False).selectExpr("*", "0L", "array()"))
 
 
 def _fetch_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
@@ -79,7 +80,7 @@ def _fetch_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     wanted = settled(shared.agg(F.collect_list(F.array("family", "start", "end")).alias("runs")))
     release(runs, families)
     texts = filter_ids(docs, wanted).join(wanted, "doc_id")
-    stretches = stored(texts.mapInArrow(partial(_stretches, passages), from_arrow_schema(_STRETCHES)))
+    stretches = settled(texts.mapInArrow(partial(_stretches, passages), from_arrow_schema(_STRETCHES)))
     release(wanted)
     return stretches
 
@@ -240,23 +241,15 @@ def _spans(batch: pa.RecordBatch, text: Shingled, is_cut: np.ndarray) -> tuple[n
 
 def _cut(batches: Batches) -> Batches:
     for batch in pieces(batches, "text"):
-        is_cut = batch["cuts"].is_valid()
-        remains, removed_words, spans = [], np.zeros(len(batch), np.int64), [[] for _ in range(len(batch))]
-        for row in np.flatnonzero(is_cut):
-            content = batch["text"][row].as_buffer().to_pybytes()
-            kept, byte, char = [], 0, 0
-            for start, end in merge_spans(batch["cuts"][row].as_py()):
+        remains = []
+        for doc_id, text, cuts in zip(batch["doc_id"].to_pylist(), batch["text"], batch["cuts"].to_pylist()):
+            content, kept, spans = text.as_buffer().to_pybytes(), [], []
+            byte = char = removed_words = 0
+            for start, end in merge_spans(cuts):
                 kept.append(content[byte:start].decode())
                 first_char = char + len(kept[-1])
                 byte, char = end, first_char + len(content[start:end].decode())
-                spans[row].append((first_char, char))
-                removed_words[row] += len(content[start:end].split())
-            remains.append("".join(kept) + content[byte:].decode())
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "text": pc.replace_with_mask(batch["text"], is_cut, pa.array(remains, batch["text"].type)),
-                "n_removed_words": removed_words,
-                "spans": pa.array(spans, _SPANS),
-            }
-        )
+                spans.append((first_char, char))
+                removed_words += len(content[start:end].split())
+            remains.append((doc_id, "".join(kept) + content[byte:].decode(), removed_words, spans))
+        yield pa.record_batch(list(zip(*remains)), schema=_REMAINS)
