@@ -6,6 +6,7 @@ executor maps into memory. All other words are merged exactly, so the lexicon ch
 ``token_ids`` are little-endian unsigned 32-bit integers in one binary value, as training loaders read
 them. Null texts and ids are empty. Every row, repeated or without an id, gives one row; other
 columns are ignored; no rows give no rows.
+A long text is never split: one task encodes it, with memory in proportion.
 """
 
 import os

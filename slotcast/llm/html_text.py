@@ -77,7 +77,7 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     The text is the article's blocks in page order, one per line. It is empty if there are none, as for a
     null ``html``. Pages without a host count as one host. Copies of a page, repeated rows too, each
     keep their article. Other columns are ignored; no rows give no rows. A page of any length is read whole
-    by one task, which needs about 30 times its bytes.
+    by one task, which needs 10 to 20 times its bytes.
     """
     url = F.col("url").cast("string")
     site = F.xxhash64(url_host(url)).alias("site")

@@ -48,6 +48,7 @@ def similarity_classes(
     A text shorter than a shingle is similar only to texts with the same words. Null texts are empty,
     and all texts without words are copies of each other. Rows without an id are left out, and rows
     that share one count once, with the greatest text. Other columns are ignored; no rows give no rows.
+    A long text is never split: a task holds all its shingles, and those of the texts it is compared with.
     """
     search = _Search(ids_and_texts(one_row_per_id(docs)), similarity, block_texts)
     found = search.links(_dealt(search.members, _shared_buckets(search.members)), "0L", "blocks - 1")

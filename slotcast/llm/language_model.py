@@ -113,7 +113,7 @@ class LanguageModel:
         ``score`` is the text's log10 probability, ``base_score`` that under the smoothed counts alone,
         and ``n_known`` counts the tokens seen in training. Rows without an id are left out, and rows
         that share one count once, with the greatest text. Other columns are ignored. A text of any length is
-        scored whole by one task, which needs about 50 times its bytes.
+        scored whole by one task, which needs about 65 times its bytes.
         """
         shared = _broadcast(docs.sparkSession, self.words, self.network)
         entry = "struct<token: long, n: long, lift: double>"

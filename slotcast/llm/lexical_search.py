@@ -63,7 +63,7 @@ def build_lexical_index(
 
     A null text has no terms. Rows without a ``doc_id`` are left out, and rows that share one count once, with
     the greatest text. Other columns are ignored; no rows give an empty index. A document is never split: one
-    that is longer than a shard makes its shard as much larger, and its task needs about 40 times its bytes.
+    that is longer than a shard makes its shard as much larger, and its task needs 10 to 20 times its bytes.
     """
     if min(*blocking, shard_bytes) < 1:
         raise ValueError(f"the sizes of shards, blocks, clusters and summaries must be positive: {blocking}")

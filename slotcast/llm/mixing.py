@@ -64,7 +64,7 @@ def mixing_rates(
 
     A null text is empty. Rows without an id are left out, and rows that share one count once, with the
     greatest text. Null labels are none, and of several the least counts. Other columns are ignored;
-    no rows give no rows.
+    no rows give no rows. A long text is never split: one task classifies it, with memory in proportion.
     """
     return _rates(ids_and_texts(one_row_per_id(docs)), labels, mixture, classifier)
 

@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
     A null text is empty. Rows without an id are left out, and rows that share one count once, with the
     greatest text. Other columns are ignored; no rows give no rows. A text of any length is processed
-    whole by one task, which needs about 40 times its bytes.
+    whole by one task, which needs about 20 times its bytes.
     """
     docs = ids_and_texts(one_row_per_id(docs))
     stretches = _fetch_stretches(docs, passages)

@@ -43,7 +43,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, tmp_path):
-    texts = write_odd_documents(tmp_path, *HARD_TEXTS)
+    texts = write_odd_documents(tmp_path, *HARD_TEXTS, prose("long", 20_000) + " the end" * 150_000)
     found = by_id(token_digests(spark, str(tmp_path)))
     assert found.keys() == texts.keys()
     for number, text in texts.items():

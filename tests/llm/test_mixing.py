@@ -46,6 +46,29 @@ def test_a_target_out_of_reach_is_approached_at_the_greatest_rate(spark):
     assert values(rated.select("rate")) == pytest.approx([500 / 990, 3])
 
 
+def test_the_error_is_as_small_as_that_of_a_dense_solver(spark):
+    chance = np.random.default_rng(0)
+    posteriors, tokens = chance.dirichlet([3, 1, 0.3], 80), chance.integers(1, 200, 80)
+    words = tokens[:, None] * posteriors
+    scaled, targets = words / np.sqrt(words.sum(axis=0)), words.sum() / 3 / np.sqrt(words.sum(axis=0))
+    # Exact steps along one rate at a time reach the least error within the bounds.
+    best = np.ones(80)
+    for row in list(range(80)) * 300:
+        best[row] = np.clip(best[row] + scaled[row] @ (targets - best @ scaled) / (scaled[row] @ scaled[row]), 0, 2)
+    table = frame(spark, doc_id=range(80), n_tokens=tokens.tolist(), posteriors=posteriors.tolist())
+    rated = fit_rates(table, np.ones(3), Mixture({"any": 1}, max_rate=2)).orderBy("doc_id").toPandas()
+    found, least = (np.linalg.norm(targets - rates @ scaled) for rates in (rated.rate.to_numpy(), best))
+    assert 1 < least <= found * (1 + 1e-6) and found <= 1.02 * least
+
+
+def test_of_conflicting_labels_the_least_counts_and_a_long_text_is_read_whole(spark):
+    texts = [prose(0, 30), prose(1, 30), f"{prose(0, 30)} " * 10_000]
+    labels = frame(spark, doc_id=[0, 0, 0, 1], domain=["b", "a", "b", "b"])
+    found = by_id(mixing_rates(documents(spark, texts), labels, Mixture({"a": 1, "b": 1})))
+    assert [found[number]["n_tokens"] for number in range(3)] == [30, 30, 300_000]
+    assert [dict(found[number]["posteriors"])["a"] > 0.5 for number in range(3)] == [True, False, True]
+
+
 def test_a_dominant_domain_is_thinned_and_a_small_one_repeated(large_spark):
     chance, vocabularies = random.Random(0), {name: prose(name, 40).split() for name in ("web", "books", "spam")}
     domains = ["web"] * 600 + ["books"] * 200 + ["spam"] * 200

@@ -13,7 +13,9 @@ from tests.llm.test_secret_scan import scanned_plainly
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
-    texts = write_odd_documents(tmp_path)
+    english = (row["text"] for row in sample_rows("documents", "sf0.01")[200:] if row["lang"] == "en")
+    long = "\n".join(text for text in english if len(text) > 1_000 and not counted(text)["n_repeat_words"])
+    texts = write_odd_documents(tmp_path, long)
     write_corpus(tmp_path, "labels", [{"doc_id": 10_001}, {"quality": 1}, *sample_rows("labels")[:5]])
     docs = read_corpus(spark, str(tmp_path), "documents")
     docs = docs.union(docs.where("doc_id < 9")).union(docs.where("doc_id < 3").withColumn("doc_id", F.lit(None)))
@@ -26,7 +28,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
     good = {row.doc_id: row.text for row in results[0].where("doc_id IS NOT NULL").collect()}
     distinct, redacted, mixed, encoded = map(by_id, results[1:])
-    assert 0.7 * len(texts) < len(good) < len(texts)
+    assert 0.7 * len(texts) < len(good) < len(texts) and len(long.split()) > 50_000
     assert not any(counted(text)["base_failed"] for text in good.values())
     assert distinct.keys() == {class_id for _, class_id, _ in all_pairs_classes(good)} < good.keys()
     leaky = {number for number, row in distinct.items() if scanned_plainly(row["text"])}
