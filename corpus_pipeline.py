@@ -2,7 +2,8 @@
 
 Each stage takes all the documents that the one before kept. All but the last return their columns.
 Null texts fail the quality rules, and rows without an id or with a repeated one don't outlast the
-search for copies. Further columns pass through, whatever their names; no rows give no rows.
+search for copies. Further columns pass through, whatever their names, except that redaction sets ``n_chars``.
+No rows give no rows. A long text is never split: one task holds it, with memory in proportion.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the training mixture, with domains learned from the folder's ``labels``."""
+    """Sample the documents to the training mixture, with domains from their ``lang`` and the folder's ``labels``."""
     return mix_documents(docs, labelled_domains(docs, read_corpus(spark, sf_dir, "labels")), TRAINING_MIXTURE)
 
 
