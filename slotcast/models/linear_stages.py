@@ -101,9 +101,10 @@ class LeastSquaresModel(FittedStage):
 
     def with_category_part(self, rows: DataFrame) -> DataFrame:
         """Add the part of ``prediction`` that needs only ``ones``, before a join multiplies the rows."""
-        blocks = _blocks(self.block_bounds)
-        weighed = self.model.with_category_part(rows.select(F.struct("*").alias("_row"), *blocks.values()))
-        return weighed.select("_row.*", "prediction")
+        # The model encodes its small blocks under the same two names.
+        blocks, aside = _blocks(self.block_bounds), {"ones": "_ones", "width": "_width"}
+        weighed = self.model.with_category_part(rows.withColumns(blocks).withColumnsRenamed(aside))
+        return weighed.withColumnsRenamed({new: old for old, new in aside.items()}).drop(*blocks)
 
     def add_number_part(self, rows: DataFrame) -> DataFrame:
         """Complete the ``prediction`` that :meth:`with_category_part` began."""
@@ -163,8 +164,8 @@ class LeastSquares(_Settings):
 
     def _fit(self, dataset: DataFrame) -> LeastSquaresModel:
         bounds = dataset.schema["ones"].metadata[_BLOCK_BOUNDS]
-        blocks, label = _blocks(bounds), quoted(self.label)
-        rows = dataset.where(f"{label} IS NOT NULL").select(label, *map(quoted, self.numbers), *blocks.values())
+        blocks = _blocks(bounds)
+        rows = dataset.where(f"{quoted(self.label)} IS NOT NULL").withColumns(blocks)
         model = LinearModel.fit(rows, Scaler.identity(self.numbers), list(blocks), self.label, self.degree)
         return LeastSquaresModel(bounds, model)
 
@@ -172,6 +173,6 @@ class LeastSquares(_Settings):
 def _blocks(bounds: Sequence[int]) -> dict[str, Column]:
     """For each block a column with the position that ``ones`` sets in it, or null."""
     return {
-        f"_block{place}": F.expr(f"get(filter(ones, one -> one >= {start} AND one < {end}), 0) AS _block{place}")
+        f"_block{place}": F.expr(f"get(filter(ones, one -> one >= {start} AND one < {end}), 0)")
         for place, (start, end) in enumerate(pairwise(bounds))
     }
