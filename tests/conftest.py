@@ -73,6 +73,7 @@ def run_ahead(request, tmp_path_factory) -> Iterator[None]:
     """Jobs on tiny data mostly wait, so tests run side by side, and each reports its outcome in its turn.
 
     A test that needs any fixture but the shared ones and a folder of its own runs in its turn as usual.
+    Those marked ``long_chain`` start first, so that the run does not end waiting for them alone.
     """
     shared = ("spark", "large_spark", "odd_data", "empty_data", "data_dir")
 
@@ -87,6 +88,7 @@ def run_ahead(request, tmp_path_factory) -> Iterator[None]:
         return {name: offered[name] for name in needed} if needed <= offered.keys() else None
 
     calls = [(item, arguments(item)) for item in request.session.items if "run_ahead" in item.fixturenames]
+    calls.sort(key=lambda call: call[0].get_closest_marker("long_chain") is None)
     with stops_enabled(), ThreadPoolExecutor(TESTS_AT_A_TIME) as pool:
         for item, given in calls:
             if given is not None:

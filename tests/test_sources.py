@@ -143,6 +143,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert sorted(folder.name for folder in second.glob("part=*")) == ["part=0", "part=3"]
 
 
+@pytest.mark.long_chain
 def test_an_upserted_table_stays_flat_over_two_hundred_batches_and_a_restart(spark, tmp_path):
     def deliver(table: UpsertTable, number: int) -> None:
         keys = [0, 10 + number % 40 * 10]

@@ -260,6 +260,7 @@ def rows_with_checks(split: str, label: str) -> str:
         FROM ({chunked_control_rows(split, label)}) JOIN placement_properties USING (property_line)"""
 
 
+@pytest.mark.long_chain
 def test_two_hundred_rounds_are_boosted_and_the_best_are_refitted(spark, data_dir, work_dir):
     result = boosting_rounds.choose_boosting_rounds(spark, data_dir, work_dir)
     rows = check_stated_columns(result, rows_with_checks("prefix75", "above_threshold"), data_dir)
@@ -483,6 +484,7 @@ def test_each_chunk_lowers_the_error_on_its_own_rows(spark, data_dir, work_dir):
     assert r2(rows.impressions, stages[:, -1]) >= 0.5
 
 
+@pytest.mark.long_chain
 def test_six_classes_are_learned_chunk_after_chunk(spark, data_dir, work_dir):
     expected = f"""
         SELECT metric_line, property_line, chunk_no, {EVERY_TENTH} AS role, class6 AS label
