@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.literals import quoted
 from slotcast.operators.joins import spread_join
 from slotcast.operators.ordering import number_rows, running_totals
+from slotcast.sources.files import is_small
 from slotcast.sources.workspace import release, stored
 
 RANGE_POINTS = 2**18
@@ -54,8 +55,7 @@ class MonotoneCurve:
         for height in range((ranges - 1).bit_length()):
             steps = _merge_neighbours(steps, list(by), height)
         numbered = number_rows(steps, ["first"], by).withColumnRenamed("row_no", "step_no")
-        own = stored(numbered.select(*by, "step_no", "first", "last", F.expr("total / weight AS level")))
-        release(steps)
+        own = _stored_if_large(numbered.select(*by, "step_no", "first", "last", F.expr("total / weight AS level")))
         following = own.selectExpr(*by, "step_no - 1 AS step_no", "first AS next_first", "level AS next_level")
         return cls(own.join(following, [*by, "step_no"], "left"))
 
@@ -69,16 +69,20 @@ class MonotoneCurve:
         values = keyed.select(*by, "_value").dropna().distinct().withColumn("is_asked", F.lit(True))
         starts = self.steps.select(*by, F.expr("first AS _value"), F.expr("false AS is_asked"))
         passed = running_totals(starts.union(values), ["_value", "is_asked"], {"passed": "bigint(NOT is_asked)"}, by)
-        placed = stored(passed.where("is_asked").select(*by, "_value", F.expr("greatest(passed, 1) AS step_no")))
+        placed = passed.where("is_asked").select(*by, "_value", F.expr("greatest(passed, 1) AS step_no"))
         # Halving first keeps the distance between two finite values finite.
         reached = "coalesce(try_divide(_value / 2 - last / 2, next_first / 2 - last / 2), 0.5)"
         level = f"IF(_value > last AND next_first IS NOT NULL, level + (next_level - level) * {reached}, level)"
-        on_steps = spread_join(placed, self.steps, [*by, "step_no"], spread_by="_value")
-        levels = stored(on_steps.select(*by, "_value", F.expr(level).alias(output)))
-        release(placed)
+        on_steps = spread_join(_stored_if_large(placed), self.steps, [*by, "step_no"], spread_by="_value")
+        levels = _stored_if_large(on_steps.select(*by, "_value", F.expr(level).alias(output)))
         return spread_join(keyed, levels, [*by, "_value"], "left").select(*map(quoted, [*rows.columns, output]))
 
 
+def _stored_if_large(rows: DataFrame) -> DataFrame:
+    """Small rows are computed again sooner than written."""
+    return rows if is_small(rows) else stored(rows)
+
+
 def _pooled_ranges(points: DataFrame, by: list[str], ranges: int) -> DataFrame:
     """The steps of each range's own curve, with its ``range_no``."""
 
