@@ -1,17 +1,19 @@
 """Nearest centroids of integer vectors, with distance bounds that age slowly (Newling and Fleuret, 2016).
 
 A vector keeps its distance to its own centroid, its least distance to the others of each group, and the
-rounds in which those were measured. A bound is loosened by the *norm of the sum* of a centroid's moves since
+round in which each was measured. A bound is loosened by the *norm of the sum* of a centroid's moves since
 then, which is how far it now lies from where it was. A centroid that wanders to and fro so costs nothing,
 while the sum of its drifts would grow for ever.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 # Rounding, also to single precision, must never make a bound too tight.
 _SLACK = 2.0**-20
+_UNMEASURED = np.iinfo(np.int64).max
 
 
 class Round(NamedTuple):
@@ -28,7 +30,7 @@ class Round(NamedTuple):
 
 def bounds_type(groups: int) -> np.dtype:
     """What is kept for a vector from round to round."""
-    rounds = [("upper_round", "<u2"), ("lower_round", "<u2")]
+    rounds = [("upper_round", "<u2"), ("lower_round", "<u2", (groups,))]
     return np.dtype([("cluster", "<i4"), ("upper", "<f4"), ("lower", "<f4", (groups,)), *rounds])
 
 
@@ -36,28 +38,38 @@ def assign(vectors: np.ndarray, bounds: np.ndarray, current: Round) -> int:
     """Bring ``bounds`` up to the current round in place, and return how many distances that took.
 
     Bounds of all zeros know nothing. Where the loosened bounds leave a doubt, the own distance is measured
-    first, and only if the doubt remains all of them. A tie is a doubt, and goes to the least number.
+    first, and then only the groups whose bound still fails. A tie is a doubt, and goes to the least number.
     """
-    centroids, now = current.centroids, len(current.displacements) - 1
-    groups = np.arange(bounds["lower"].shape[1]) * len(centroids) // bounds["lower"].shape[1]
-    group_displacements = np.maximum.reduceat(current.displacements, groups, axis=1)
-    others = (bounds["lower"] - group_displacements[bounds["lower_round"]]).min(axis=1)
+    centroids, now, groups = current.centroids, len(current.displacements) - 1, np.arange(bounds["lower"].shape[1])
+    starts = groups * len(centroids) // len(groups)
+    lower = bounds["lower"] - np.maximum.reduceat(current.displacements, starts, axis=1)[bounds["lower_round"], groups]
     own = bounds["upper"] + current.displacements[bounds["upper_round"], bounds["cluster"]]
 
-    doubtful = np.flatnonzero(own >= others)
+    doubtful = np.flatnonzero(own >= lower.min(axis=1))
     # No own distance is small enough for a bound of zero.
-    hopeful = doubtful[others[doubtful] > 0]
-    own[hopeful] = np.sqrt(own_distances(vectors[hopeful], centroids[bounds["cluster"][hopeful]])) * (1 + _SLACK)
-
-    failed = doubtful[own[doubtful] >= others[doubtful]]
-    squares = squared_distances(vectors[failed], centroids)
-    nearest, distances = (np.arange(len(failed)), squares.argmin(axis=1)), np.sqrt(squares)
+    hopeful, own_squares = doubtful[lower[doubtful].max(axis=1) > 0], np.full(len(vectors), _UNMEASURED)
+    own_squares[hopeful] = own_distances(vectors[hopeful], centroids[bounds["cluster"][hopeful]])
+    own[hopeful] = np.sqrt(own_squares[hopeful]) * (1 + _SLACK)
+
+    failed = doubtful[own[doubtful] >= lower[doubtful].min(axis=1)]
+    squares = _rescan(vectors[failed], centroids, starts, own[failed, None] >= lower[failed])
+    computed, rescanned = np.count_nonzero(squares < _UNMEASURED), squares[:, starts] < _UNMEASURED
+    rows = np.arange(len(failed))
+    before = rows, bounds["cluster"][failed]
+    squares[before] = np.minimum(squares[before], own_squares[failed])
+    nearest, distances = (rows, squares.argmin(axis=1)), np.where(squares < _UNMEASURED, np.sqrt(squares), np.inf)
     own[failed] = distances[nearest] * (1 + _SLACK)
     distances[nearest] = np.inf
-    bounds["cluster"][failed], bounds["lower_round"][failed] = nearest[1], now
-    bounds["lower"][failed] = np.minimum.reduceat(distances, groups, axis=1) * (1 - _SLACK)
+
+    # A group that was not rescanned keeps its bound and its round, unless it holds the centroid that was left.
+    least = np.minimum.reduceat(distances, starts, axis=1)
+    renewed = rescanned | np.isfinite(least)
+    least = np.where(rescanned, least, np.minimum(least, lower[failed])) * (1 - _SLACK)
+    bounds["lower"][failed] = np.where(renewed, least, bounds["lower"][failed])
+    bounds["lower_round"][failed] = np.where(renewed, now, bounds["lower_round"][failed])
+    bounds["cluster"][failed] = nearest[1]
     bounds["upper"][doubtful], bounds["upper_round"][doubtful] = own[doubtful], now
-    return len(hopeful) + squares.size
+    return len(hopeful) + int(computed)
 
 
 def own_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -74,5 +86,15 @@ def squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return lengths[:, None] - 2 * products + centroid_lengths
 
 
+def _rescan(vectors: np.ndarray, centroids: np.ndarray, starts: np.ndarray, fails: np.ndarray) -> np.ndarray:
+    """Squared distances to the groups that fail. Where most do, one product with all centroids is cheaper."""
+    squares, wholly = np.full((len(vectors), len(centroids)), _UNMEASURED), 2 * fails.sum(axis=1) > len(starts)
+    squares[wholly] = squared_distances(vectors[wholly], centroids)
+    for group, (first, end) in enumerate(pairwise([*starts, len(centroids)])):
+        some = np.flatnonzero(fails[:, group] & ~wholly)
+        squares[some, first:end] = squared_distances(vectors[some], centroids[first:end])
+    return squares
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors, dtype=np.int64)

@@ -62,6 +62,27 @@ def test_a_centroid_that_swings_to_and_fro_never_loosens_a_bound_further():
     assert bounds["cluster"].tolist() == [0, 0]
 
 
+def test_only_the_group_whose_bound_fails_is_rescanned():
+    matrix, bounds = np.array([[0]]), np.zeros(1, bounds_type(4))
+    history = [np.array([10, 200, 300, 310, 400, 410, 500, 510])[:, None]]
+    assign(matrix, bounds, Round.after(history))
+    history.append(np.where(history[0] == 410, 5, history[0]))
+    assert assign(matrix, bounds, Round.after(history)) == 1 + 2
+    assert bounds["cluster"].tolist() == [5] and bounds["lower_round"].tolist() == [[1, 0, 1, 0]]
+    np.testing.assert_allclose(bounds["lower"], [[10, 300, 400, 500]], rtol=1e-5)
+
+
+@pytest.mark.parametrize(("spread", "groups"), [(3, 4), (3, 13), (60, 1), (60, 5), (10**8, 4)])
+def test_bounds_never_hide_the_nearest_of_centroids_that_jump_at_random(spread, groups):
+    chance, bounds = np.random.default_rng(groups), np.zeros(300, bounds_type(groups))
+    matrix, history = chance.integers(-spread, spread, (300, 2)), [chance.integers(-spread, spread, (13, 2))]
+    for _ in range(60):
+        assign(matrix, bounds, Round.after(history))
+        assert (bounds["cluster"] == ((matrix[:, None] - history[-1]) ** 2).sum(axis=2).argmin(axis=1)).all()
+        jumps = chance.integers(-(spread // 3), spread // 3 + 1, (13, 2))
+        history.append(history[-1] + jumps * (chance.random((13, 1)) < 0.2))
+
+
 def test_odd_rows_and_fewer_vectors_than_clusters(spark):
     kmeans = KMeans(dimensions=2, clusters=5)
     limit = kmeans.greatest_component
