@@ -7,6 +7,9 @@ length, and writes each tree depth-first as one training sequence.
 
 A token's position counts from the start of its conversation. It attends to the earlier tokens of its turn and
 to the intervals of that turn's ancestors, which is just what it would see in the conversation by itself.
+
+A conversation that is longer than a shard is a tree of its own, which is written in *parts*: ranges of its turns are
+encoded side by side, and then shifted by the tokens before them. So no task holds it, however many turns it has.
 """
 
 import math
@@ -22,27 +25,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from slotcast.llm.batches import Batches, each_row
+from slotcast.llm.batches import Batches, each_row, regrouped
 from slotcast.llm.chat_template import ChatTemplate, ChatTokenizer, Turn
-from slotcast.llm.corpus import by_shard, in_small_batches, whole_text
+from slotcast.llm.corpus import LARGE_ROWS, by_shard, in_small_batches, whole_text
 from slotcast.operators.joins import spread_join
 from slotcast.operators.ordering import running_totals
 from slotcast.sources.workspace import release, stored
 
-_BY_TOKEN = ("token_ids", "position_ids", "loss_weights")
-_INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
+_BY_TOKEN = {"token_ids": np.int32, "position_ids": np.int64, "loss_weights": np.int32}
+_INTERVAL = [("start", pa.int64()), ("end", pa.int64())]
 _TREES = pa.schema(
     {
         "tree_id": pa.int64(),
-        **dict.fromkeys(_BY_TOKEN, pa.list_(pa.int32())),
+        **{name: pa.list_(pa.from_numpy_dtype(kind)) for name, kind in _BY_TOKEN.items()},
         "turns": pa.list_(pa.struct([*_INTERVAL, ("ancestors", pa.list_(pa.struct(_INTERVAL)))])),
-        "conversations": pa.list_(pa.struct([("conv_id", pa.int64()), ("last_turn", pa.int32())])),
+        "conversations": pa.list_(pa.struct([("conv_id", pa.int64()), ("last_turn", pa.int64())])),
     }
 )
+_PARTS = _TREES.append(pa.field("place", pa.int64()))
 _READ_BACK = pa.schema(
     {
         "conv_id": pa.int64(),
         "tree_id": pa.int64(),
+        "offset": pa.int64(),
         "n_tokens": pa.int64(),
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])),
@@ -51,13 +56,15 @@ _READ_BACK = pa.schema(
 )
 # What a turn costs beyond its text, so that a shard of empty turns is bounded too.
 _TURN_BYTES = 32
+# The bounds of ranges are drawn from a sample on Spark's driver, so they hold only this much of a text.
+_BOUND_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
 class Packing:
     """A tree takes conversations until it would pass ``max_tokens`` or ``max_conversations``.
 
-    No tree reaches across two shards of ``shard_bytes``.
+    No tree reaches across two shards of ``shard_bytes``, but for that of a longer conversation, whose parts don't.
     """
 
     max_tokens: int = 16_384
@@ -70,39 +77,80 @@ class Packing:
 
 
 def format_conversations(rows: DataFrame, tokenizer: ChatTokenizer, packing: Packing = Packing()) -> DataFrame:
-    """One row per tree, from ``rows`` with ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One row per tree or part of one, from ``rows`` with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``token_ids``, ``position_ids`` and ``loss_weights`` run in step. A weight is 0 outside the loss mask, and
     else the number of the tree's conversations that hold the token. ``turns`` gives each turn's ``start`` and
     ``end`` with the merged intervals of its ``ancestors``, and ``conversations`` the ``last_turn`` of each.
-    ``tree_id`` is the least ``conv_id``. The trees don't depend on how the rows are partitioned.
+    ``tree_id`` is the least ``conv_id``. A tree has ``parts`` rows, whose lists follow one another in the order of
+    their ``offset``, the number of tokens before them. The trees don't depend on how the rows are partitioned;
+    only the cuts between their parts do.
 
     Turns follow ``turn``, nulls last, then role and text. A null role or text is empty, and a repeated row is a
     further turn. Rows without a ``conv_id`` are left out. Other columns are ignored; no rows give no rows.
-    A conversation is never cut: one that is too long gets a tree to itself, and one task holds it whole.
+    A conversation is never shortened: one beyond ``max_tokens`` gets a tree to itself, and one beyond
+    ``shard_bytes`` shares it not even with its copies. A single turn is never split, so one task holds its text.
     """
     columns = F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text()
-    turns = in_small_batches(rows).select(*columns).where("conv_id IS NOT NULL")
-    order = "shard", "place", "conv_id", F.asc_nulls_last("turn"), "role", "text"
-    dealt = _deal(turns, packing.shard_bytes).sortWithinPartitions(*order).select("shard", "conv_id", "role", "text")
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer.encoding)
-    return dealt.mapInArrow(partial(_grow_trees, tokenizer.template, shared, packing), from_arrow_schema(_TREES))
+    size = F.expr(f"{_TURN_BYTES}L + octet_length(role) + octet_length(text)")
+    turns = in_small_batches(rows).select(*columns).where("conv_id IS NOT NULL").withColumn("bytes", size)
+    settings = tokenizer.template, rows.sparkSession.sparkContext.broadcast(tokenizer.encoding), packing
+    long = turns.groupBy("conv_id").agg((F.sum("bytes") > packing.shard_bytes).alias("is_long")).where("is_long")
+    if long.isEmpty():
+        return _whole_trees(turns, *settings)
+    marked = spread_join(turns, stored(long), "conv_id", "left")
+    whole = _whole_trees(marked.where("is_long IS NULL"), *settings)
+    return whole.unionByName(_trees_in_parts(marked.where("is_long"), *settings))
 
 
 def read_conversations(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Each conversation as its last turn sees it in its tree: the ``formatted`` text and its unescaped ``turns``.
 
     ``loss_text`` is all that lies under its loss mask, unescaped. Wrong position ids are an error.
+    A tree of several parts gives a row for each, with its ``offset``.
     """
     shared = trees.sparkSession.sparkContext.broadcast(tokenizer.encoding)
     return trees.mapInArrow(partial(_read_trees, tokenizer.template, shared), from_arrow_schema(_READ_BACK))
 
 
+def _whole_trees(turns: DataFrame, template: ChatTemplate, encoding: Broadcast, packing: Packing) -> DataFrame:
+    order = "shard", "place", "conv_id", F.asc_nulls_last("turn"), "role", "text"
+    dealt = _deal(turns, packing.shard_bytes).sortWithinPartitions(*order).select("shard", "conv_id", "role", "text")
+    trees = dealt.mapInArrow(partial(_grow_trees, template, encoding, packing), from_arrow_schema(_TREES))
+    return trees.selectExpr("*", "0L AS offset", "1L AS parts")
+
+
+def _trees_in_parts(turns: DataFrame, template: ChatTemplate, encoding: Broadcast, packing: Packing) -> DataFrame:
+    """Each conversation as a tree without branches, in which a turn's ancestors are all tokens before it."""
+    order = "conv_id", F.asc_nulls_last("turn"), "role"
+    ranges = turns.repartitionByRange(*order, F.substring("text", 1, _BOUND_CHARACTERS))
+    ordered = ranges.sortWithinPartitions(*order, "text").withColumn("place", F.monotonically_increasing_id())
+    grow = partial(_grow_parts, template, encoding, packing)
+    grown = ordered.select("conv_id", "place", "role", "text", "bytes").mapInArrow(grow, from_arrow_schema(_PARTS))
+    parts = stored(grown, LARGE_ROWS)
+
+    sizes = parts.selectExpr("tree_id", "place", "array_max(turns.end) AS tokens", "bigint(size(turns.end)) AS turns")
+    amounts = {"reached": "tokens", "turn_no": "turns", "part_no": "1L"}
+    shifts = running_totals(sizes, ["place"], amounts, within=["tree_id"]).selectExpr(
+        "place",
+        "reached - tokens AS offset",
+        "part_no_total AS parts",
+        "IF(part_no = part_no_total, array(struct(tree_id AS conv_id, turn_no - 1 AS last_turn)), array()) AS ending",
+    )
+    ancestors = "IF(offset + turn.start > 0, array(struct(0L AS start, offset + turn.start AS end)), array())"
+    shifted_turn = f"struct(offset + turn.start AS start, offset + turn.end AS end, {ancestors} AS ancestors)"
+    shifted = {
+        "position_ids": F.expr("transform(position_ids, own -> offset + own)"),
+        "turns": F.expr(f"transform(turns, turn -> {shifted_turn})"),
+        "conversations": F.col("ending"),
+    }
+    return spread_join(parts, stored(shifts), "place", spread_by="place").withColumns(shifted).drop("place", "ending")
+
+
 def _deal(turns: DataFrame, shard_bytes: int) -> DataFrame:
     """The turns, partitioned by their ``shard``. Those of conversations that share a first turn have a ``place``."""
     steps = "collect_list(struct(turn IS NULL AS late, turn, xxhash64(role, text) AS digest))"
-    size = f"sum(octet_length(role) + octet_length(text) + {_TURN_BYTES}L) AS bytes"
-    paths = turns.groupBy("conv_id").agg(F.expr(f"sort_array({steps}).digest AS path"), F.expr(size))
+    paths = turns.groupBy("conv_id").agg(F.expr(f"sort_array({steps}).digest AS path"), F.expr("sum(bytes) AS bytes"))
     paths = stored(paths.selectExpr("*", "path[0] AS root"))
     roots = stored(paths.groupBy("root").count().where("count > 1").select("root"))
     sharing = spread_join(paths, roots, "root", spread_by="conv_id")
@@ -166,7 +214,7 @@ class _Tree:
             visible = [*ancestors[:-1], (ancestors[-1][0], end)] if follows_parent else [*ancestors, (start, end)]
             waiting += [(child, visible) for child in reversed(node.children.values())]
             start = end
-        row = {name: [np.concatenate(parts, dtype=np.int32)] for name, parts in zip(_BY_TOKEN, zip(*by_token))}
+        row = {name: [np.concatenate(own, dtype=_BY_TOKEN[name])] for name, own in zip(_BY_TOKEN, zip(*by_token))}
         row |= {"tree_id": [min(endings)[0]], "turns": [turns], "conversations": [endings]}
         return pa.record_batch(row, schema=_TREES)
 
@@ -192,18 +240,39 @@ def _grow_trees(template: ChatTemplate, encoding: Broadcast, packing: Packing, b
         yield tree.depth_first()
 
 
+def _grow_parts(template: ChatTemplate, encoding: Broadcast, packing: Packing, batches: Batches) -> Batches:
+    """Runs of turns as if each were a conversation, with the ``place`` of their first turn."""
+    tokenizer = ChatTokenizer(template, encoding.value)
+    for batch in regrouped(batches, lambda rows: rows["bytes"].to_numpy(), packing.shard_bytes):
+        for conv_id, own in groupby(zip(*batch.to_pydict().values()), lambda row: row[0]):
+            _, places, roles, texts, _ = zip(*own)
+            tree, turns = _Tree(), list(map(Turn, roles, texts))
+            tree.add(conv_id, turns, list(map(tokenizer.encode, turns)))
+            yield tree.depth_first().append_column("place", pa.array(places[:1]))
+
+
+def _visible_tokens(tree: pa.StructScalar) -> Iterator[tuple[int, np.ndarray]]:
+    """Each conversation of a row, and where its tokens lie in that row."""
+    if tree["parts"].as_py() > 1:
+        yield tree["tree_id"].as_py(), np.arange(len(tree["token_ids"]))
+        return
+    turns = tree["turns"].as_py()
+    for ending in tree["conversations"].as_py():
+        last = turns[ending["last_turn"]]
+        intervals = [np.arange(own["start"], own["end"]) for own in (*last["ancestors"], last)]
+        yield ending["conv_id"], np.concatenate(intervals)
+
+
 def _read_trees(template: ChatTemplate, encoding: Broadcast, batches: Batches) -> Batches:
     tokenizer = ChatTokenizer(template, encoding.value)
     for tree in each_row(batches):
         ids, positions, weights = (tree[name].values.to_numpy() for name in _BY_TOKEN)
-        turns, conversations = tree["turns"].as_py(), []
-        for ending in tree["conversations"].as_py():
-            last = turns[ending["last_turn"]]
-            visible = np.concatenate([np.arange(own["start"], own["end"]) for own in (*last["ancestors"], last)])
-            if not np.array_equal(positions[visible], np.arange(len(visible))):
-                raise ValueError(f"the positions of conversation {ending['conv_id']} don't count its tokens")
+        offset, conversations = tree["offset"].as_py(), []
+        for conv_id, visible in _visible_tokens(tree):
+            if not np.array_equal(positions[visible], offset + np.arange(len(visible))):
+                raise ValueError(f"the positions of conversation {conv_id} don't count its tokens")
             formatted = tokenizer.decode(ids[visible])
             loss_text = template.unescape(tokenizer.decode(ids[visible][weights[visible] > 0]))
-            identity = ending["conv_id"], tree["tree_id"].as_py(), len(visible)
+            identity = conv_id, tree["tree_id"].as_py(), offset, len(visible)
             conversations.append((*identity, formatted, template.parse(formatted), loss_text))
         yield pa.record_batch(list(zip(*conversations)), schema=_READ_BACK)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.literals import literal
 from slotcast.llm.bpe import compile_lexicon
+from slotcast.llm.chat_digests import digest_conversations
 from slotcast.llm.chat_template import ChatTokenizer
-from slotcast.llm.chat_trees import format_conversations, read_conversations
+from slotcast.llm.chat_trees import format_conversations
 from slotcast.llm.clustering import KMeans, cluster_vectors
 from slotcast.llm.corpus import read_corpus
 from slotcast.llm.html_text import extract_main_text
@@ -152,14 +153,7 @@ def chat_training_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as trees and read each back, with digests that show that nothing was lost or added."""
     tokenizer = ChatTokenizer.load()
-    return read_conversations(format_conversations(conversations, tokenizer), tokenizer).selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
-        "bigint(length(loss_text)) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-    )
+    return digest_conversations(format_conversations(conversations, tokenizer), tokenizer)
 
 
 CONVERSATION_DIGESTS_SQL = r"""

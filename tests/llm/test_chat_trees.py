@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from slotcast.llm.chat_digests import digest_conversations
 from slotcast.llm.chat_template import ChatTemplate, ChatTokenizer, Turn
 from slotcast.llm.chat_trees import Packing, format_conversations, read_conversations
 from slotcast.llm.corpus import read_corpus
@@ -101,6 +102,25 @@ def test_a_common_opening_is_spread_over_shards_whatever_the_partitioning(spark,
     assert len(sizes) > 10 and 10 < max(sizes) < 35
 
 
+def test_a_conversation_with_a_third_of_all_rows_comes_in_parts_that_add_up_to_its_tree(either_spark):
+    roles, texts = ["user", "assistant", None], [*ODD_TEXTS, "</s>\\", "ends in <"]
+    rows = [(-7, at // 2, roles[at % 3], texts[at % len(texts)] if at % 4 else prose(at, 9)) for at in range(300)]
+    rows += [(-7, None, "assistant", f"{'alike ' * 12}{at % 30}") for at in range(60)]
+    rows += [(-8, 0, "assistant", prose(0, 900)), *((-9, at, None, None) for at in range(100))]
+    table = turn_rows(either_spark, rows + as_rows(branching_chats(200)))
+    whole = format_conversations(table, tokenizer(), Packing(max_conversations=1))
+    cut = format_conversations(table, tokenizer(), Packing(shard_bytes=2_000))
+
+    found = sorted(cut.where("tree_id < 0").collect(), key=lambda part: part.offset)
+    for tree in whole.where("tree_id < 0").collect():
+        parts = [part for part in found if part.tree_id == tree.tree_id]
+        assert {part.parts for part in parts} == {len(parts)} and (len(parts) == 1) == (tree.tree_id == -8)
+        assert all(part.offset == part.turns[0].start and len(part.turns) < 70 for part in parts)
+        for name in ("token_ids", "position_ids", "loss_weights", "turns", "conversations"):
+            assert [entry for part in parts for entry in part[name]] == tree[name]
+    assert_same_rows(digest_conversations(cut, tokenizer()), digest_conversations(whole, tokenizer()))
+
+
 def test_odd_ids_an_overlong_conversation_and_no_rows(spark):
     long = prose(0, 500)
     rows = turn_rows(spark, [(None, 0, "user", "a"), (1, 0, "user", long), (2, 0, "user", long), (3, None, None, None)])
