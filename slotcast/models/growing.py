@@ -2,21 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
 from slotcast.models.boosting import Boosting
 from slotcast.models.examples import Encoder, Features, training_vectors, weighted_examples
 from slotcast.models.forest import Forest, Node, StagedForests
+from slotcast.models.stages import FittedStage, load_pipeline, save_pipeline
 from slotcast.operators.encoding import Vocabulary
 from slotcast.session import cached, concurrently
 from slotcast.sources.files import Location
 from slotcast.sources.workspace import Output, scratch_scope
 
+# A long run publishes whenever the model has grown by this factor and so many stages, so the copies stay few.
+_PUBLISH_GROWTH = 1.25
+_PUBLISH_STAGES = 16
+
 
 class Target(NamedTuple):
     """SQL for what one ensemble learns, and for the weight of an example in it."""
@@ -74,23 +80,72 @@ class Stage:
     boosting: Boosting
     forests: Sequence[Forest]
 
-    def save(self, location: Location) -> None:
-        notes = {"name": self.name, "boosting": asdict(self.boosting), "forests": self.forests}
-        (location / "stage.json").write_json(notes, indent=None)
+    def notes(self) -> dict[str, Any]:
+        return {"name": self.name, "boosting": asdict(self.boosting), "forests": self.forests}
 
     @classmethod
-    def load(cls, location: Location) -> "Stage":
-        notes = (location / "stage.json").read_json()
+    def from_notes(cls, notes: dict[str, Any]) -> "Stage":
         forests = [Forest(roots, [Node(*node) for node in nodes]) for roots, nodes in notes["forests"]]
         return cls(notes["name"], Boosting(**notes["boosting"]), forests)
 
 
+@dataclass(eq=False)
+class StagedTrees(FittedStage):
+    """Adds the ``prediction`` of all ``stages`` together, which is null without any.
+
+    The trees name columns and values, so this one step of a pipeline scores rows that no encoder has seen.
+    """
+
+    spark: SparkSession
+    features: Features
+    loss: Loss
+    stages: list[Stage]
+
+    def __post_init__(self):
+        super().__post_init__()
+        self._forests = StagedForests(self.spark, self.features)
+        self._forests.extend([stage.forests for stage in self.stages])
+
+    def add(self, stage: Stage) -> None:
+        self.stages.append(stage)
+        self._forests.extend([stage.forests])
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add the summed ``scores`` from which the loss and the outcome follow."""
+        untrained = F.array_repeat(F.lit(0.0), len(self.loss.targets))
+        return rows.withColumn("scores", F.coalesce(F.get(self._forests.running_scores(last_only=True), 0), untrained))
+
+    def by_stage(self, rows: DataFrame) -> DataFrame:
+        """Add ``predictions``, which holds the prediction after each stage."""
+        scored = rows.withColumn("_history", self._forests.running_scores())
+        predictions = f"transform(_history, scores -> {self.loss.outcome}) AS predictions"
+        return scored.selectExpr(*map(quoted, rows.columns), predictions)
+
+    def save_state(self, location: Location) -> None:
+        self.features.save(location)
+        (location / "loss.json").write_json(asdict(self.loss))
+        (location / "stages.json").write_json([stage.notes() for stage in self.stages], indent=None)
+
+    @classmethod
+    def load_state(cls, location: Location) -> "StagedTrees":
+        notes = (location / "loss.json").read_json()
+        loss = Loss(**notes | {"targets": [Target(*target) for target in notes["targets"]]})
+        stages = list(map(Stage.from_notes, (location / "stages.json").read_json()))
+        return cls(location.spark, Features.load(location), loss, stages)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        outcome = f"get(transform(_history, scores -> {self.loss.outcome}), 0) AS prediction"
+        scored = dataset.withColumn("_history", self._forests.running_scores(last_only=True))
+        return scored.selectExpr(*map(quoted, dataset.columns), outcome)
+
+
 class GrowingModel:
     """A model that lives in a folder. Every stage is saved as it ends, and opening the folder resumes.
 
     Without ``features``, the model must exist. Each stage has indicators for the values of its own rows, so it
     can learn a value that no earlier one met. A ``vocabulary`` fixes the values for all stages instead.
-    The plan that scores the model has the same size however many stages there are.
+    The plan that scores the model has the same size however many stages there are. Opening it reads the pipeline
+    that was last published, and only the stages after that one by one.
     """
 
     def __init__(
@@ -99,25 +154,28 @@ class GrowingModel:
         if features and features.codes:
             raise ValueError("codes would differ from stage to stage; give them as numbers")
         self._location, self._loss, self._vocabulary = location, loss, vocabulary
-        columns = Output(location / "columns")
+        columns, self._pipelines = Output(location / "columns"), Output(location / "pipeline")
         if features and not columns.current():
             with columns.new_version() as version:
                 features.save(version)
         self._features = Features.load(columns.require())
         if features and features.columns != self._features.columns:
             raise ValueError(f"the model in {location} was trained on other columns: {self._features.columns}")
-        self._stages: list[Stage] = []
-        while version := self._next_stage().current():
-            self._stages.append(Stage.load(version))
-        if any(len(stage.forests) != len(loss.targets) for stage in self._stages):
+        stages: list[Stage] = []
+        if version := self._pipelines.current():
+            (published,) = load_pipeline(version).stages
+            stages += published.stages
+        self._published = len(stages)
+        while version := self._stage_after(stages).current():
+            stages.append(Stage.from_notes((version / "stage.json").read_json()))
+        if any(len(stage.forests) != len(loss.targets) for stage in stages):
             raise ValueError(f"the model in {location} was trained for another number of classes")
-        self._forests = StagedForests(location.spark, self._features)
-        self._forests.extend([stage.forests for stage in self._stages])
+        self._trees = StagedTrees(location.spark, self._features, loss, stages)
 
     @property
     def stages(self) -> list[str]:
         """The names of what the model has learned from, in order."""
-        return [stage.name for stage in self._stages]
+        return [stage.name for stage in self._trees.stages]
 
     def learn(
         self, name: str, rows: DataFrame, label: str, boosting: Boosting, weight: str | None = None, share: float = 1.0
@@ -127,12 +185,12 @@ class GrowingModel:
         The model takes only ``share`` of the stage's correction, and so keeps more of what it learned before.
         A ``name`` that was learned with other settings is an error.
         """
-        if known := next((stage for stage in self._stages if stage.name == name), None):
+        if known := next((stage for stage in self._trees.stages if stage.name == name), None):
             if known.boosting != boosting:
                 raise ValueError(f"{self._location} learned {name!r} with other settings: {known.boosting}")
             return
         targets, spark = self._loss.targets, rows.sparkSession
-        examples = self._with_scores(weighted_examples(rows, self._features, label, len(targets) > 1, weight))
+        examples = self._trees.with_scores(weighted_examples(rows, self._features, label, len(targets) > 1, weight))
         values = {f"_target{output}": F.expr(target.value) for output, target in enumerate(targets)}
         weights = {f"_weight{output}": F.expr(target.weight) for output, target in enumerate(targets)}
         with scratch_scope(), cached(examples.withColumns(values | weights)) as scored:
@@ -148,28 +206,29 @@ class GrowingModel:
                 ensembles = concurrently(spark, lambda output: _fit(vectors, output, boosting), range(len(targets)))
                 step = share * self._best_step(ensembles, vectors)
             stage = Stage(name, boosting, [Forest.of(trees, encoder, step) for trees in ensembles])
-        with self._next_stage().new_version() as version:
-            stage.save(version)
-        self._stages.append(stage)
-        self._forests.extend([stage.forests])
+        with self._stage_after(self._trees.stages).new_version() as version:
+            (version / "stage.json").write_json(stage.notes(), indent=None)
+        self._trees.add(stage)
+        if len(self._trees.stages) >= _PUBLISH_GROWTH * self._published + _PUBLISH_STAGES:
+            self.publish()
+
+    def publish(self) -> None:
+        """Save all stages as a new version of the Spark ML pipeline in the folder ``pipeline``, unless it has them."""
+        if len(self._trees.stages) > self._published:
+            with self._pipelines.new_version() as version:
+                save_pipeline(PipelineModel([self._trees]), version)
+            self._published = len(self._trees.stages)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` of all stages together, which is null before the first."""
-        prediction = f"IF({bool(self._stages)}, {self._loss.outcome}, NULL) AS prediction"
-        return self._with_scores(rows).selectExpr(*map(quoted, rows.columns), prediction)
+        return self._trees.transform(rows)
 
     def predict_by_stage(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, which holds the prediction after each stage."""
-        scored = rows.withColumn("_history", self._forests.running_scores())
-        predictions = f"transform(_history, scores -> {self._loss.outcome}) AS predictions"
-        return scored.selectExpr(*map(quoted, rows.columns), predictions)
-
-    def _next_stage(self) -> Output:
-        return Output(self._location / f"stage-{len(self._stages) + 1:06d}")
+        return self._trees.by_stage(rows)
 
-    def _with_scores(self, rows: DataFrame) -> DataFrame:
-        untrained = F.array_repeat(F.lit(0.0), len(self._loss.targets))
-        return rows.withColumn("scores", F.coalesce(F.get(self._forests.running_scores(last_only=True), 0), untrained))
+    def _stage_after(self, stages: Sequence[Stage]) -> Output:
+        return Output(self._location / f"stage-{len(stages) + 1:06d}")
 
     def _best_step(self, ensembles: Sequence[GBTRegressionModel], vectors: DataFrame) -> float:
         if len(self._loss.steps) == 1:

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.literals import quoted
+from slotcast.models.stages import FittedStage, save_pipeline
 from slotcast.operators.cleaning import Scaler
+from slotcast.operators.encoding import Vocabulary
 from slotcast.operators.splits import DEFAULT_SEED
 from slotcast.sources.files import Location
 
@@ -16,8 +20,25 @@ HIDDEN_LAYERS = (14, 10)
 EPOCHS = 15
 
 
-@dataclass(frozen=True)
-class Perceptron:
+@dataclass(eq=False)
+class CategoryCodes(FittedStage):
+    """Replaces each text column of the ``vocabulary`` by its codes, with -1 for a null or unknown value."""
+
+    vocabulary: Vocabulary
+
+    def save_state(self, location: Location) -> None:
+        self.vocabulary.save(location)
+
+    @classmethod
+    def load_state(cls, location: Location) -> "CategoryCodes":
+        return cls(Vocabulary.load(location))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.vocabulary.encode(dataset, {name: name for name in self.vocabulary.sizes})
+
+
+@dataclass(eq=False)
+class Perceptron(FittedStage):
     """Standardized inputs and sigmoid layers under log loss. Without training rows there is no ``network``."""
 
     scaler: Scaler
@@ -36,24 +57,31 @@ class Perceptron:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of label 1, and the ``predicted`` label."""
-        if self.network is None:
-            scored = rows.withColumn("probability", F.expr("double(NULL)"))
-        else:
-            chances = self.network.transform(_with_vectors(rows, self.scaler))
-            scored = chances.withColumn("probability", vector_to_array(chances.probability)[1])
-        return scored.selectExpr(*rows.columns, "probability", "int(probability > 0.5) AS predicted")
+        return self.transform(rows)
 
-    def save(self, location: Location) -> None:
+    def save(self, location: Location, vocabulary: Vocabulary | None = None) -> None:
+        """Write a pipeline that ends in the network. With a ``vocabulary``, it first turns text into codes."""
+        save_pipeline(PipelineModel([CategoryCodes(vocabulary), self] if vocabulary else [self]), location)
+
+    def save_state(self, location: Location) -> None:
         self.scaler.save(location)
         if self.network is not None:
-            self.network.save((location / "network").path)
+            self.network.write().session(location.spark).save((location / "network").path)
 
     @classmethod
-    def load(cls, location: Location) -> "Perceptron":
+    def load_state(cls, location: Location) -> "Perceptron":
         saved = location / "network"
         network = MultilayerPerceptronClassificationModel.load(saved.path) if saved.exists() else None
         return cls(Scaler.load(location), network)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.network is None:
+            scored = dataset.withColumn("probability", F.expr("double(NULL)"))
+        else:
+            chances = self.network.transform(_with_vectors(dataset, self.scaler))
+            scored = chances.withColumn("probability", vector_to_array(chances.probability)[1])
+        return scored.selectExpr(*map(quoted, dataset.columns), "probability", "int(probability > 0.5) AS predicted")
+
 
 def _with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*map(scaler.scaled, scaler.means))))

@@ -39,7 +39,6 @@ from slotcast.plans.training_set import (
     join_profiles,
     labelled_profiles,
 )
-from slotcast.session import together
 from slotcast.sources.files import Location
 from slotcast.sources.growing_tables import distinct_names
 from slotcast.sources.matrices import SPLITS, read_matrices
@@ -170,13 +169,16 @@ def train_from_exported_matrices(
 def train_perceptron(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, epochs: int = EPOCHS
 ) -> DataFrame:
-    """Train a small neural network that tells whether a placement gets at least ten impressions in an hour."""
+    """Train a small neural network that tells whether a placement gets at least ten impressions in an hour.
+
+    Category codes, standardization and network are saved as one pipeline, which scores rows that still hold text.
+    """
     workspace = Workspace(spark, work_dir)
     coded, vocabulary = sorted_code_rows(Extracts(spark, data_dir))
     rows = stored(measured(coded).withColumn("label", magnitude_class(coded.impressions, 2)))
     model = Perceptron.fit(rows, [*WIDE_CATEGORIES, *WIDE_NUMBERS], epochs=epochs)
     with workspace.output("models/perceptron").new_version() as version:
-        together(spark, lambda: model.save(version), lambda: vocabulary.save(version))
+        model.save(version, vocabulary)
     quality = Observation()
     scored = model.predict(rows).select(*LANGUAGE_ORDER, "label", "probability", "predicted")
     loss = F.expr("-avg(ln(greatest(IF(label = 1, probability, 1 - probability), 1e-15))) AS log_loss")
@@ -204,6 +206,7 @@ def boost_classifier_by_extract(
     examples = stored(counts.join(profiles, "frozen_placement_id").sortWithinPartitions("extract_name"))
     for name in distinct_names(examples, "extract_name"):
         model.learn(name, examples.where(examples.extract_name == name), "label", boosting, weight="n")
+    model.publish()
 
     staged = lines.withColumn("stage", F.array_position(literal(model.stages, "array<string>"), lines.extract_name))
     by_stage = model.predict_by_stage(profiles).select("property_line", "frozen_placement_id", "predictions")

@@ -198,6 +198,7 @@ def boost_regressor_by_chunk(
     for stage, first in enumerate(range(1, count + 1, size), start=1):
         chunk = f"row_no BETWEEN {first} AND {first + size - 1}"
         model.learn(chunk, numbered.where(chunk), "impressions", boosting, share=1 / stage)
+    model.publish()
     chunk_no = f"int((row_no - 1) div {size} + 1) AS chunk_no"
     return model.predict_by_stage(numbered).selectExpr(*HOUR_ORDER, chunk_no, "impressions", "predictions")
 

@@ -84,3 +84,4 @@ def _learn_chunks(model: GrowingModel, rows: ChunkedRows, boosting: Boosting) ->
     for chunk in range(1, (examples.agg(F.max("chunk_no")).first()[0] or 0) + 1):
         own, share = examples.where(examples.chunk_no == chunk), (len(model.stages) + 1) ** -0.5
         model.learn(f"chunk {chunk}", own, "label", boosting, weight="count", share=share)
+    model.publish()

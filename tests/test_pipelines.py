@@ -10,10 +10,11 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from slotcast.models.linear_stages import IndicatorEncoder, LeastSquares, Standardizer
+from slotcast.plans.classifiers import train_perceptron
 from slotcast.plans.features import LINEAR_NUMBERS
-from slotcast.plans.hourly import LANGUAGE_ORDER, join_hours, measured, raw_profiles, wide_profiles
+from slotcast.plans.hourly import LANGUAGE_ORDER, hourly_profiles, join_hours, measured, raw_profiles, wide_profiles
 from slotcast.plans.linear_fits import score_delivered_files, train_linear_model
-from slotcast.plans.regressors import run_coded_regressor
+from slotcast.plans.regressors import boost_regressor_by_chunk, run_coded_regressor
 from slotcast.sources.tables import Extracts
 from tests.support import assert_same_rows, frame, query, read_extract, saved_report, values, versions, write_extracts
 
@@ -43,24 +44,30 @@ def test_the_stages_compose_with_sparks_pipeline(spark, tmp_path):
     assert second.ones == [304] and np.isfinite(second.prediction)
 
 
+@pytest.mark.long_chain
 def test_a_new_session_scores_raw_rows_with_nothing_but_the_saved_pipeline(spark, odd_data, tmp_path, work_dir):
-    extracts, compared = Extracts(spark, odd_data), ["hour_line", "property_line", "prediction"]
+    extracts = Extracts(spark, odd_data)
     unfilled = raw_profiles(extracts, language=True, extra=["merchant_id", "weblab", "bullseye"])
     raw = {
         "linear": join_hours(extracts, unfilled).where("impressions IS NOT NULL"),
         "coded": measured(join_hours(extracts, wide_profiles(extracts))),
+        "perceptron": measured(join_hours(extracts, wide_profiles(extracts, clean=False))),
+        "staged": measured(join_hours(extracts, hourly_profiles(extracts))),
     }
     trained = {
         "linear": train_linear_model(spark, odd_data, work_dir),
         "coded": run_coded_regressor(spark, odd_data, work_dir, learning_rate=0.5, max_depth=3, trees=2),
+        "perceptron": train_perceptron(spark, odd_data, work_dir, epochs=3),
+        "staged": boost_regressor_by_chunk(spark, odd_data, work_dir, trees_per_stage=1),
     }
-    arguments = []
+    arguments, folders = [], {"staged": "by_chunk*/pipeline"}
     for name, rows in raw.items():
         rows.write.parquet(str(tmp_path / name))
-        arguments += [*versions(work_dir, f"models/{name}*"), tmp_path / name]
+        arguments += [*versions(work_dir, f"models/{folders.get(name, name)}*"), tmp_path / name]
     program = [sys.executable, "-c", SCORING_PROGRAM, *arguments]
     subprocess.run(program, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=600)
     for name, scored in trained.items():
+        compared = ["hour_line", "property_line", *{"prediction", "probability"}.intersection(scored.columns)]
         assert_same_rows(pq.read_table(tmp_path / f"{name}-scored", columns=compared), scored.select(compared))
 
 
