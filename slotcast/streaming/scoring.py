@@ -13,8 +13,8 @@ from slotcast.plans.classifiers import control_profiles, growing_classifier, lab
 from slotcast.plans.population_models import full_model
 from slotcast.plans.training_set import FILE_ORDER, join_profiles, labelled_profiles
 from slotcast.session import together
+from slotcast.sources.append_log import AppendLog
 from slotcast.sources.files import Location
-from slotcast.sources.growing_tables import PieceTable
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored
 from slotcast.streaming.arrivals import DEFAULT_BATCHES, drain
@@ -26,14 +26,15 @@ _SCORED_SCHEMA = "metric_line bigint, property_line bigint, label int, predicted
 class ScoreLog:
     """Scored rows, with the confusion counts and the accuracy of each batch."""
 
-    def __init__(self, location: Location, schema: str):
-        self.rows = PieceTable(location / "scored", schema)
-        self.confusion = PieceTable(location / "confusion", "batch string, actual bigint, predicted bigint, n bigint")
-        self.accuracy = PieceTable(location / "accuracy", "batch string, n bigint, correct bigint, accuracy double")
+    def __init__(self, location: Location, schema: str = _SCORED_SCHEMA):
+        self.rows = AppendLog(location / "scored", schema)
+        self.confusion = AppendLog(location / "confusion", "batch string, actual bigint, predicted bigint, n bigint")
+        self.accuracy = AppendLog(location / "accuracy", "batch string, n bigint, correct bigint, accuracy double")
 
     def append(self, batch: str, scored: DataFrame) -> None:
         self.rows.append(batch, scored)
-        written = self.rows.read([batch]).selectExpr("bigint(label) AS actual", "double(predicted) AS prediction")
+        # Only a stream's last batch can come again, so these are its rows after a restart too.
+        written = self.rows.latest().selectExpr("bigint(label) AS actual", "double(predicted) AS prediction")
         cells = count_cells(written.withColumn("batch", F.lit(batch)), ["batch"])
         together(
             written.sparkSession,
@@ -59,7 +60,7 @@ def stream_score_metrics(
     scored = model.predict(labelled_profiles(extracts, workspace).where(IS_CONTROL))
     profiles = stored(scored.selectExpr("property_line", "frozen_placement_id", "int(prediction) AS predicted"))
     state = workspace / "streams" / "score_metrics"
-    log = ScoreLog(state, _SCORED_SCHEMA)
+    log = ScoreLog(state)
 
     def score(lines: DataFrame, batch: str) -> None:
         log.append(batch, join_profiles(labelled_lines(lines), profiles).selectExpr(*FILE_ORDER, "label", "predicted"))
@@ -103,4 +104,5 @@ def stream_predict_then_learn(
         model.learn(batch, profiles.join(counts, "frozen_placement_id"), "label", boosting, weight="n")
 
     drain(extracts, "placement_metrics", METRIC_COLUMNS, state, score_and_learn, batches)
+    model.publish()
     return log.rows.read()

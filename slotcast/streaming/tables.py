@@ -12,7 +12,8 @@ from slotcast.functions.times import parse_time
 from slotcast.operators.ordering import running_totals, serial_buckets
 from slotcast.plans.training_set import TRAINING_COLUMNS, TRAINING_SCHEMA, join_profiles, labelled_profiles
 from slotcast.session import cached, together
-from slotcast.sources.growing_tables import PieceTable, UpsertTable
+from slotcast.sources.append_log import AppendLog
+from slotcast.sources.growing_tables import UpsertTable
 from slotcast.sources.tables import SCHEMAS, Extracts, declared_types
 from slotcast.sources.workspace import Workspace, stored
 from slotcast.streaming.arrivals import DEFAULT_BATCHES, drain
@@ -22,6 +23,7 @@ DAILY_TOTALS_SCHEMA = (
 )
 CONTAINER_SCHEMA = "container_id string, code bigint, first_line bigint, n bigint"
 METRIC_COLUMNS = tuple(declared_types("placement_metrics"))
+_DAILY_TOTALS = "streams/daily_totals"
 
 
 def stream_training_set(
@@ -30,7 +32,7 @@ def stream_training_set(
     """Keep the training table current by joining arriving daily metric lines to the placement profiles."""
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
     state = workspace / "streams" / "training_set"
-    table = PieceTable(state / "table", TRAINING_SCHEMA)
+    table = AppendLog(state / "table", TRAINING_SCHEMA)
     profiles = stored(labelled_profiles(extracts, workspace))
 
     def append(lines: DataFrame, batch: str) -> None:
@@ -48,9 +50,9 @@ def stream_daily_totals(
     The totals live in a table partitioned by day instead of in streaming state. So no watermark
     has to drop a line, and however late one comes, it rewrites only its own day.
     """
-    state = Workspace(spark, work_dir) / "streams" / "daily_totals"
+    workspace = Workspace(spark, work_dir)
+    state, quarantine = workspace / _DAILY_TOTALS, untimed_lines(workspace)
     totals = UpsertTable(state / "table", DAILY_TOTALS_SCHEMA, "unix_date(metrics_day)", _add_up_days)
-    quarantine = PieceTable(state / "quarantine", SCHEMAS["hourly_metrics"])
 
     def add(lines: DataFrame, batch: str) -> None:
         timed = lines.withColumn("last_hour", parse_time(lines.metrics_hour))
@@ -70,6 +72,11 @@ def stream_daily_totals(
     return totals.read()
 
 
+def untimed_lines(workspace: Workspace) -> AppendLog:
+    """The hourly lines that :func:`stream_daily_totals` set aside, because their hour cannot be read."""
+    return AppendLog(workspace / _DAILY_TOTALS / "quarantine", SCHEMAS["hourly_metrics"])
+
+
 def stream_container_dictionary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

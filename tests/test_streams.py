@@ -15,8 +15,13 @@ from slotcast.streaming.monitoring import (
     stream_chunk_metrics,
     stream_prediction_range,
 )
-from slotcast.streaming.scoring import stream_predict_then_learn
-from slotcast.streaming.tables import stream_container_dictionary, stream_daily_totals, stream_training_set
+from slotcast.streaming.scoring import ScoreLog, stream_predict_then_learn
+from slotcast.streaming.tables import (
+    stream_container_dictionary,
+    stream_daily_totals,
+    stream_training_set,
+    untimed_lines,
+)
 from tests.support import (
     assert_same_rows,
     query,
@@ -110,7 +115,7 @@ def test_late_files_correct_their_days(spark, odd_data, tmp_path, work_dir):
         write_extract(tmp_path / "hourly_metrics.parquet" / f"{delivery}.parquet", "hourly_metrics", lines[delivery::2])
         totals = stream_daily_totals(spark, str(tmp_path), work_dir)
     assert_same_rows(totals, stated("daily_totals", odd_data))
-    quarantine = spark.read.parquet(*map(str, versions(work_dir, "streams/daily_totals/quarantine/*")))
+    quarantine = untimed_lines(Workspace(spark, work_dir)).read()
     unreadable = query("FROM hourly_metrics ANTI JOIN {readable_times} ON text = metrics_hour", odd_data)
     assert_same_rows(quarantine, unreadable)
 
@@ -146,5 +151,5 @@ def test_each_batch_is_predicted_before_it_is_learned(spark, work_dir):
     assert first.probability.isna().all() and [stages for stages, _ in later] == [1, 2]
     accuracies = [(batch.predicted == batch.label).mean() for _, batch in later]
     assert all(1 - accuracy <= 0.8 * (1 - first.label.mean()) for accuracy in accuracies)
-    recorded = spark.read.parquet(*map(str, versions(work_dir, "streams/*/accuracy/*"))).orderBy("batch")
+    recorded = ScoreLog(Workspace(spark, work_dir) / "streams/predict_then_learn").accuracy.read().orderBy("batch")
     assert [row.accuracy for row in recorded.collect()] == pytest.approx(accuracies)
