@@ -4,6 +4,8 @@ The points are cut into ranges, and a task pools the adjacent violators of each
 are then merged pairwise, up a binary tree. Both sides of a merge rise already, so they gain one new step between
 them: it takes in the left steps above its level and the right ones below. That level comes from running totals
 over the steps whose levels overlap. No task ever holds more than a range, and the curve stays a table.
+
+Noisy points leave few steps. While those fit half as many ranges they are pooled again, which skips levels of the tree.
 """
 
 import math
@@ -52,6 +54,9 @@ class MonotoneCurve:
         narrow = points.selectExpr(*map(quoted, by), *(f"double({quoted(old)}) AS {new}" for new, old in names.items()))
         ranges = max(1, math.ceil(narrow.count() / range_points))
         steps = _pooled_ranges(narrow, list(by), ranges)
+        while ranges > 1 and (fewer := math.ceil(steps.count() / range_points)) <= ranges // 2:
+            finer, steps, ranges = steps, _pooled_ranges(steps.drop("range_no"), list(by), fewer), fewer
+            release(finer)
         for height in range((ranges - 1).bit_length()):
             steps = _merge_neighbours(steps, list(by), height)
         numbered = number_rows(steps, ["first"], by).withColumnRenamed("row_no", "step_no")

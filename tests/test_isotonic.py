@@ -16,7 +16,7 @@ def max_min_fit(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.array([max(least_mean(start, point) for start in range(point + 1)) for point in range(size)])
 
 
-@pytest.mark.parametrize("range_points", [1_000, 45])
+@pytest.mark.parametrize("range_points", [1_000, 45, 8])
 def test_the_curve_of_each_group_is_that_of_the_max_min_formula(either_spark, range_points):
     draw, x = np.random.default_rng(0), np.arange(100.0)
     shapes = {
