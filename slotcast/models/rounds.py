@@ -6,6 +6,7 @@ give the whole validation curve.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from slotcast.functions.literals import quoted
 from slotcast.models.boosting import BoostedTrees, Boosting
 from slotcast.models.examples import Features
 from slotcast.models.forest import Forest, StagedForests
+from slotcast.models.search import Ledger
 
 CURVE_STEP = 10
 # No chance comes closer than this to 0 or 1, so every log loss is finite.
@@ -43,14 +45,17 @@ class ValidationCurve:
         boosting: Boosting,
         weight: str,
         step: int = CURVE_STEP,
+        ledger: Ledger | None = None,
     ) -> "ValidationCurve":
         """Boost ``label`` on the rows that are no check, and measure every ``step``-th round and the last.
 
-        ``rows`` are read twice, so they should be stored.
+        ``rows`` are read twice, so they should be stored. Their ``ledger`` keeps the trial for a restart.
         """
         if step < 1:
             raise ValueError(f"the curve needs a positive step, not {step}")
-        trial = BoostedTrees.fit(rows.where(~is_check), features, "label", boosting, classify=True, weight=weight)
+        training = rows.where(~is_check)
+        fit_trial = partial(BoostedTrees.fit, training, features, "label", boosting, classify=True, weight=weight)
+        trial = ledger.model(boosting, "trial", fit_trial) if ledger else fit_trial()
         curve = cls(trial, [*range(step, boosting.trees, step), boosting.trees])
         if not trial.ensembles.classes:
             return curve

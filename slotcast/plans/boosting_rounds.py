@@ -3,8 +3,11 @@
 Within the training chunks, every placement whose id is divisible by five gets the role 'check'. A trial model
 boosts the most rounds on the other training rows. The earliest tenth round with the least log loss on the check
 rows wins, and the final model is fitted with that many on both roles. Validation chunks play no part in either.
+Given the same ``work_dir`` and the same training rows, a restart does not boost the trial again.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from slotcast.functions.labels import DEFAULT_THRESHOLD, above_threshold, magnit
 from slotcast.functions.literals import constant_rows
 from slotcast.models.boosting import BoostedTrees, Boosting
 from slotcast.models.rounds import ValidationCurve
+from slotcast.models.search import Ledger
 from slotcast.operators.splits import DEFAULT_CHUNK_SIZE, IS_HELD_OUT_PLACEMENT
 from slotcast.plans.chunked_training import ChunkedRows
 from slotcast.plans.chunks import SMALL_CHUNK_SIZE
@@ -89,7 +93,9 @@ def _choose_and_refit(
 ) -> DataFrame:
     """Save the curve, the final model and its report, and return the scored lines with ``best_rounds``."""
     spark, examples = workspace.spark, stored(rows.training_cases())
-    curve = ValidationCurve.fit(examples, F.expr(IS_HELD_OUT_PLACEMENT), rows.features, boosting, "count")
+    ledger = Ledger(workspace / "searches" / job, examples, asdict(rows.features), IS_HELD_OUT_PLACEMENT)
+    is_check = F.expr(IS_HELD_OUT_PLACEMENT)
+    curve = ValidationCurve.fit(examples, is_check, rows.features, boosting, "count", ledger=ledger)
     model = BoostedTrees.fit(examples, rows.features, "label", curve.best, classify=True, weight="count")
     name = f"{model_name(job, boosting)}_rounds{curve.best.trees}of{boosting.trees}"
     cases = rows.cases if curve_of is None else curve.with_chances(rows.cases, curve_of)

@@ -288,6 +288,17 @@ def test_validation_chunks_play_no_part_in_the_choice_of_rounds(spark, odd_data,
     assert first_curve == second_curve and [rounds for rounds, *_ in first_curve] == [10, 11]
 
 
+def test_a_choice_of_rounds_that_stops_after_its_trial_does_not_boost_that_again(spark, odd_data, work_dir):
+    options = {"learning_rate": 0.5, "max_depth": 1, "threshold": 10, "most_rounds": 3, "chunk_size": 50}
+    stop_before_finishing(work_dir, "/models/")
+    with pytest.raises(InterruptedError):
+        boosting_rounds.run_threshold_rounds(spark, odd_data, work_dir, **options)
+    (trial,) = versions(work_dir, "searches/*/*/trial-*")
+    resumed = boosting_rounds.run_threshold_rounds(spark, odd_data, work_dir, **options)
+    assert versions(work_dir, "searches/*/*/trial-*") == [trial]
+    assert_same_rows(resumed, boosting_rounds.run_threshold_rounds(spark, odd_data, **options))
+
+
 def test_bounds_hold_for_placements_never_seen(spark, data_dir, work_dir):
     expected = """
         SELECT metric_line, property_line, frozen_placement_id,
