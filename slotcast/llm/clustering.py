@@ -21,7 +21,8 @@ from slotcast.llm.corpus import LARGE_ROWS, in_small_batches
 from slotcast.llm.ns_bounds import Round, assign, bounds_type, own_distances
 from slotcast.llm.vectors import as_matrix, holds_integers, usable_vectors
 from slotcast.sources.buckets import MAX_BUCKETS, write_buckets
-from slotcast.sources.workspace import release, scratch_folder, stored
+from slotcast.sources.files import Location
+from slotcast.sources.workspace import Output, fingerprint, release, scratch_folder, stored
 
 # The centroids are broadcast, and so may have 32 MiB of components at most.
 MAX_CENTROID_COMPONENTS = 2**22
@@ -71,7 +72,31 @@ class Clustering:
     distances_computed: list[int]
 
 
-def cluster_vectors(vectors: DataFrame, kmeans: KMeans) -> Clustering:
+class _Journal:
+    """The centroids after each finished round. They follow from the vectors and the first centroids alone."""
+
+    def __init__(self, location: Location, vectors: DataFrame, first: np.ndarray):
+        content = vectors.selectExpr("count(*)", "sum(CAST(xxhash64(vec_id, embedding) AS decimal(38, 0)))").first()
+        self._location, self._first = location / fingerprint(repr((tuple(content), first.tolist()))), first
+
+    def latest(self, rounds: int) -> tuple[int, np.ndarray]:
+        """How many of the ``rounds`` are finished, and the centroids after them."""
+        done, last = 0, None
+        while done < rounds and (version := self._round(done + 1).current()):
+            done, last = done + 1, version
+        return done, np.array((last / "centroids.json").read_json(), np.int64) if last else self._first
+
+    def save(self, number: int, centroids: np.ndarray) -> None:
+        with self._round(number).new_version() as version:
+            (version / "centroids.json").write_json(centroids.tolist(), indent=None)
+
+    def _round(self, number: int) -> Output:
+        return Output(self._location / f"round-{number:05d}")
+
+
+def cluster_vectors(
+    vectors: DataFrame, kmeans: KMeans, start: np.ndarray | None = None, work_dir: str | None = None
+) -> Clustering:
     """Cluster the integer ``embedding`` of each ``vec_id``, with just the result of Lloyd's plain algorithm.
 
     A round assigns each vector to the nearest centroid, ties to the least number, and replaces each centroid
@@ -81,9 +106,14 @@ def cluster_vectors(vectors: DataFrame, kmeans: KMeans) -> Clustering:
     A row takes no part if its id, its vector or a component is null, if its length is not ``dimensions``, or if a
     component is beyond ``greatest_component``. Rows that share an id count once, with the greatest vector.
     Other columns are ignored.
+
+    Centroids to ``start`` from replace the drawn ones, and stay as they are for no rows. With no rounds, that assigns
+    new vectors to an earlier clustering. A ``work_dir`` keeps the centroids of each round. A restart on the same
+    vectors, or a run with more rounds, then goes on from the last; only its first assignment is without bounds.
     """
     if not holds_integers(vectors):
         raise ValueError("exact clustering needs integer components; scale and round them first")
+    given = None if start is None else _checked(np.asarray(start), kmeans)
     spark, limit = vectors.sparkSession, kmeans.greatest_component
     fits = f"size(embedding) = {kmeans.dimensions} AND forall(embedding, x -> x BETWEEN -{limit} AND {limit})"
     usable, folder = usable_vectors(in_small_batches(vectors).where(fits)), scratch_folder(spark)
@@ -92,9 +122,13 @@ def cluster_vectors(vectors: DataFrame, kmeans: KMeans) -> Clustering:
     packed = usable.coalesce(buckets).sortWithinPartitions("vec_id").mapInArrow(partial(_pack, kmeans), _BLOCK_SCHEMA)
     blocks = write_buckets(packed.repartition(buckets, "block"), "block", buckets, folder / "blocks", LARGE_ROWS)
 
-    history, computed, state = [_first_centroids(usable, blocks, kmeans)], [], None
-    if not len(history[0]):
-        return Clustering(history[0], spark.createDataFrame([], _MEMBER_SCHEMA), computed)
+    first = _first_centroids(usable, blocks, kmeans) if given is None else given
+    if not len(first) or (given is not None and blocks.isEmpty()):
+        folder.remove()
+        return Clustering(first, spark.createDataFrame([], _MEMBER_SCHEMA), [])
+    journal = work_dir and _Journal(Location(spark, str(work_dir)), vectors.where(fits), first)
+    done, reached = journal.latest(kmeans.rounds) if journal else (0, first)
+    history, computed, state = [reached], [], None
     # The last column counts the vectors. Python's integers keep the sums exact at any size.
     sums = np.zeros((len(history[0]), kmeans.dimensions + 1), object)
     kind = bounds_type(min(kmeans.bound_groups, len(sums)))
@@ -107,8 +141,10 @@ def cluster_vectors(vectors: DataFrame, kmeans: KMeans) -> Clustering:
             release(earlier)
         computed.append(_add_changes(state, sums))
         means = np.where(sums[:, -1:] > 0, sums[:, :-1] // np.maximum(sums[:, -1:], 1), history[-1]).astype(np.int64)
-        if len(history) > kmeans.rounds or np.array_equal(means, history[-1]):
+        if done + len(history) > kmeans.rounds or np.array_equal(means, history[-1]):
             break
+        if journal:
+            journal.save(done + len(history), means)
         history.append(means)
 
     final = spark.sparkContext.broadcast(history[-1])
@@ -118,6 +154,13 @@ def cluster_vectors(vectors: DataFrame, kmeans: KMeans) -> Clustering:
     return Clustering(history[-1], members, computed)
 
 
+def _checked(start: np.ndarray, kmeans: KMeans) -> np.ndarray:
+    limit, shape = kmeans.greatest_component, (kmeans.clusters, kmeans.dimensions)
+    if start.shape != shape or start.dtype.kind not in "iu" or not -limit <= start.min() <= start.max() <= limit:
+        raise ValueError(f"the centroids to start from must be integers of at most {limit} in the shape {shape}")
+    return start.astype(np.int64)
+
+
 def _bucket_count(vectors: DataFrame, kmeans: KMeans) -> int:
     components, cores = vectors.count() * kmeans.dimensions, vectors.sparkSession.sparkContext.defaultParallelism
     wanted = max(min(cores, components // kmeans.block_components), math.ceil(components / _BUCKET_COMPONENTS))

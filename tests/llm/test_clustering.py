@@ -1,3 +1,4 @@
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -9,7 +10,7 @@ from slotcast.llm.ns_bounds import Round, assign, bounds_type
 from slotcast.llm.queries import VECTOR_CLUSTERS_SQL, vector_clusters
 from tests.llm.corpora import sample_rows, stated, write_corpus
 from tests.llm.test_vector_search import vectors
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, stop_before_finishing, values
 
 
 def plain_lloyd(matrix: np.ndarray, kmeans: KMeans) -> tuple[list, list]:
@@ -51,6 +52,37 @@ def test_the_bounds_spare_most_distances(spark):
     assert len(found.distances_computed) > 3 and found.distances_computed[-1] < found.distances_computed[0] / 4
 
 
+def test_a_stopped_run_goes_on_from_its_last_round(spark, work_dir):
+    matrix, kmeans = np.random.default_rng(2).integers(-999, 999, (300, 2)), KMeans(2, 6, rounds=4)
+    rows = vectors(spark, matrix.tolist())
+    stop_before_finishing(work_dir, "round-00003")
+    with pytest.raises(InterruptedError):
+        cluster_vectors(rows, kmeans, work_dir=work_dir)
+    for rounds, assignments in ((4, 3), (1, 1)):
+        settings = replace(kmeans, rounds=rounds)
+        found = cluster_vectors(rows.repartition(3), settings, work_dir=work_dir)
+        assert (found.centroids.tolist(), values(found.members)) == plain_lloyd(matrix, settings)
+        assert len(found.distances_computed) == assignments
+
+
+def test_the_rounds_of_other_vectors_are_not_taken_up(spark, work_dir):
+    matrix, kmeans = np.random.default_rng(3).integers(-999, 999, (50, 2)), KMeans(2, 1, rounds=1)
+    for own in (matrix, matrix + 100):
+        found = cluster_vectors(vectors(spark, own.tolist()), kmeans, np.array([[5_000, 0]]), work_dir)
+        assert found.centroids.tolist() == [(own.sum(axis=0) // len(own)).tolist()]
+
+
+def test_new_vectors_are_assigned_to_given_centroids(spark):
+    start, kmeans = np.array([[0, 0], [10, 0], [10, 0]]), KMeans(2, 3, rounds=0)
+    found = cluster_vectors(vectors(spark, [[5, 0], [9, 1], None]), kmeans, start)
+    assert values(found.members) == [(0, 0, 25), (1, 1, 2)] and (found.centroids == start).all()
+    nothing = cluster_vectors(vectors(spark, []), kmeans, start)
+    assert nothing.members.count() == 0 and (nothing.centroids == start).all()
+    for wrong in (start[:2], start / 2, start * 2**40):
+        with pytest.raises(ValueError, match="centroids to start from"):
+            cluster_vectors(vectors(spark, []), kmeans, wrong)
+
+
 def test_a_centroid_that_swings_to_and_fro_never_loosens_a_bound_further():
     matrix, bounds, history, computed = np.array([[0], [100]]), np.zeros(2, bounds_type(2)), [], []
     # The drifts add up to 870, far more than the gap of 100, but no centroid is ever more than 30 from its start.
