@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.plans.hourly import build_interval_dataset
 from slotcast.plans.training_set import training_table
 from slotcast.session import concurrently
-from slotcast.sources.buckets import store_in_buckets
+from slotcast.sources.bucketed_extracts import KEY, store_in_buckets
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace
 
@@ -25,19 +25,22 @@ def run_bucketing(
 ) -> DataFrame:
     """Store both metric extracts in buckets by placement, with the busy placements apart, and count what was stored.
 
-    By default the number of buckets follows the size of the extract. A copy that is still valid is kept.
-    Each extract and placement gets a row with its ``lines``, its ``impressions`` and whether it ``is_busy``.
+    By default the number of buckets follows the size of the extract. An existing copy only gains the new files.
+    Each extract and placement gets a row with its ``lines``, its ``impressions`` and whether it ``is_busy``
+    in any segment of the copy.
     """
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
 
     def store_and_count(name: str) -> DataFrame:
-        copy = store_in_buckets(extracts, workspace, name, buckets)
-        totals = F.expr("count(*) AS lines"), F.expr("try_sum(impressions) AS impressions")
-        others, busy = (
-            part.groupBy(F.lit(name).alias("table_name"), copy.key, F.lit(is_busy).alias("is_busy")).agg(*totals)
-            for part, is_busy in ((copy.others, False), (copy.busy, True))
+        totals = F.expr("count(*) AS lines"), F.expr("sum(CAST(impressions AS decimal(28, 0))) AS impressions")
+        counted = (
+            part.groupBy(KEY, F.lit(is_busy).alias("is_busy")).agg(*totals)
+            for segment in store_in_buckets(extracts, workspace, name, buckets).segments
+            for part, is_busy in ((segment.others, False), (segment.busy, True))
         )
-        return others.union(busy)
+        by_placement = reduce(DataFrame.union, counted).groupBy(F.lit(name).alias("table_name"), KEY)
+        sums = "bool_or(is_busy) AS is_busy", "sum(lines) AS lines", "try_cast(sum(impressions) AS long) AS impressions"
+        return by_placement.agg(*map(F.expr, sums))
 
     return reduce(DataFrame.union, concurrently(spark, store_and_count, METRIC_EXTRACTS))
 

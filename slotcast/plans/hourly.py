@@ -11,7 +11,7 @@ from slotcast.functions.times import in_hours, in_whole_days, parse_time, second
 from slotcast.operators.joins import across_cores, merge, spread_join
 from slotcast.plans.intake import take_in
 from slotcast.session import concurrently
-from slotcast.sources.buckets import bucketed_metrics
+from slotcast.sources.bucketed_extracts import bucketed_metrics
 from slotcast.sources.extract_lines import LAYOUTS, read_folder
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored

@@ -15,7 +15,7 @@ from slotcast.functions.nulls import ALL_CUSTOMERS, MISSING
 from slotcast.operators.dictionaries import DictionaryStore, first_appearances, first_seen_codes
 from slotcast.operators.joins import across_cores, spread_join
 from slotcast.session import concurrently
-from slotcast.sources.buckets import bucketed_metrics
+from slotcast.sources.bucketed_extracts import bucketed_metrics
 from slotcast.sources.growing_tables import CsvPieceTable, PieceTable, distinct_names
 from slotcast.sources.tables import Extracts
 from slotcast.sources.workspace import Workspace, stored

@@ -1,6 +1,5 @@
 """Tables that are stored in buckets of their join key, so that no later join has to shuffle them."""
 
-import logging
 import math
 import re
 import uuid
@@ -17,16 +16,13 @@ from pyspark.sql.types import StructType
 from slotcast.functions.literals import quoted
 from slotcast.operators.joins import spread_join
 from slotcast.session import together
-from slotcast.sources.files import Location, input_bytes, input_files, is_scan, is_small
-from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace, stored
-
-log = logging.getLogger(__name__)
+from slotcast.sources.files import Location, input_bytes, is_scan, is_small
+from slotcast.sources.workspace import stored
 
 # Spark allows no more by default.
 MAX_BUCKETS = 100_000
 _BUCKET_BYTES = 128 * 2**20
-_LAYOUT, _SOURCE = "_layout.json", "_source.json"
+_LAYOUT = "_layout.json"
 
 
 def write_buckets(
@@ -95,6 +91,10 @@ class BucketedRows:
         key_schema = StructType().add("busy_key", schema[key].dataType)
         return cls(key, others, busy, location.spark.read.schema(key_schema).parquet((location / "busy_keys").path))
 
+    @staticmethod
+    def bucket_count(location: Location) -> int:
+        return (location / _LAYOUT).read_json()["buckets"]
+
     def join(
         self, lookup: DataFrame, spread_by: str, prepare: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
@@ -111,30 +111,6 @@ class BucketedRows:
         return others.join(lookup, self.key).unionByName(spread)
 
 
-def bucketed_metrics(extracts: Extracts, workspace: Workspace | None, name: str) -> BucketedRows | None:
-    """The workspace's bucketed copy of a metric extract, unless there is none or the extract has changed since."""
-    version = workspace and workspace.output(f"buckets/{name}").current()
-    if version and (version / _SOURCE).read_json() != _describe(extracts, name):
-        log.warning("%s has changed since %s was made, and is joined without it", name, version)
-        return None
-    return BucketedRows.read(version) if version else None
-
-
-def store_in_buckets(extracts: Extracts, workspace: Workspace, name: str, buckets: int | None = None) -> BucketedRows:
-    """A bucketed copy of a metric extract by placement, made only if the workspace has no valid one."""
-    if existing := bucketed_metrics(extracts, workspace, name):
-        return existing
-    with workspace.output(f"buckets/{name}").new_version() as version:
-        (version / _SOURCE).write_json(_describe(extracts, name))
-        return BucketedRows.write(extracts.read(name), "frozen_placement_id", version, buckets)
-
-
-def _describe(extracts: Extracts, name: str) -> dict:
-    location, rows = extracts.locate(name), extracts.read(name)
-    size = {"files": len(input_files(rows)), "bytes": input_bytes(rows)}
-    return {"url": location.url, "changed": location.changed} | size
-
-
 def _among(rows: DataFrame, key: str, busy_keys: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(busy_keys), rows[quoted(key)].eqNullSafe(busy_keys.busy_key), how)
 
