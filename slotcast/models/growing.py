@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
 from slotcast.models.boosting import Boosting
-from slotcast.models.examples import Encoder, Features, training_vectors, weighted_examples
-from slotcast.models.forest import Forest, Node, StagedForests
+from slotcast.models.examples import (
+    Encoder,
+    Features,
+    fit_as_vectors,
+    training_bins,
+    training_vectors,
+    weighted_examples,
+)
+from slotcast.models.forest import Forest, Node, StagedForests, forest_scores
+from slotcast.models.histograms import boost
 from slotcast.models.stages import FittedStage, load_pipeline, save_pipeline
 from slotcast.operators.encoding import Vocabulary
 from slotcast.session import cached, concurrently
@@ -202,9 +211,17 @@ class GrowingModel:
             else:
                 leaf_weights = {column: boosting.min_leaf_share * total for column, total in zip(weights, totals)}
                 encoder = Encoder.fit(scored, self._features, leaf_weights)
-            with training_vectors(scored, encoder, count) as vectors:
-                ensembles = concurrently(spark, lambda output: _fit(vectors, output, boosting), range(len(targets)))
-                step = share * self._best_step(ensembles, vectors)
+            if fit_as_vectors(count, encoder.width):
+                with training_vectors(scored, encoder, count) as vectors:
+                    ensembles = concurrently(spark, lambda output: _fit(vectors, output, boosting), range(len(targets)))
+                    step = share * self._best_step(reduce(lambda own, trees: trees.transform(own), ensembles, vectors))
+            else:
+                sums = dict(zip(weights, totals))
+                with training_bins(scored, encoder, count, list(values), sums, len(targets), boosting.seed) as binned:
+                    ensembles = boost(binned, encoder, boosting, [(output, None) for output in range(len(targets))])
+                moved = scored.withColumn("_moves", forest_scores(spark, ensembles, self._features))
+                moves = {f"_move{output}": moved["_moves"][output] for output in range(len(targets))}
+                step = share * self._best_step(moved.withColumns(moves))
             stage = Stage(name, boosting, [Forest.of(trees, encoder, step) for trees in ensembles])
         with self._stage_after(self._trees.stages).new_version() as version:
             (version / "stage.json").write_json(stage.notes(), indent=None)
@@ -230,13 +247,12 @@ class GrowingModel:
     def _stage_after(self, stages: Sequence[Stage]) -> Output:
         return Output(self._location / f"stage-{len(stages) + 1:06d}")
 
-    def _best_step(self, ensembles: Sequence[GBTRegressionModel], vectors: DataFrame) -> float:
+    def _best_step(self, examples: DataFrame) -> float:
+        """The step of least cost for examples with their ``scores`` and each new ensemble's move."""
         if len(self._loss.steps) == 1:
             return self._loss.steps[0]
-        for trees in ensembles:
-            vectors = trees.transform(vectors)
-        moved = ", ".join(f"scores[{output}] + step * _move{output}" for output in range(len(ensembles)))
-        tried = vectors.withColumn("step", F.explode(F.lit(list(self._loss.steps))))
+        moved = ", ".join(f"scores[{output}] + step * _move{output}" for output in range(len(self._loss.targets)))
+        tried = examples.withColumn("step", F.explode(F.lit(list(self._loss.steps))))
         tried = tried.withColumn("scores", F.expr(f"array({moved})"))
         costs = tried.groupBy("step").agg(F.expr(f"float(sum(weight * ({self._loss.cost}))) AS cost"))
         return min((row.cost, row.step) for row in costs.collect())[1]
