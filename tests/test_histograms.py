@@ -66,3 +66,8 @@ def test_many_examples_take_a_few_bytes_each_and_their_model_survives_saving(spa
 def test_classes_that_share_their_passes_get_the_trees_of_spark_ml(spark):
     rows = noisy(spark, 6_000, 20).selectExpr("*", f"int({AMOUNT} > 20) + int({AMOUNT} > 26) AS target")
     assert_predicts_as_spark_ml(rows, Boosting(trees=3, max_depth=2), classify=True)
+
+
+def test_a_regressor_on_bins_predicts_what_spark_ml_does(spark):
+    rows = noisy(spark, 30_000, 300).selectExpr("*", f"{AMOUNT} AS target")
+    assert_predicts_as_spark_ml(rows, Boosting(trees=3), classify=False)
