@@ -71,3 +71,8 @@ def test_classes_that_share_their_passes_get_the_trees_of_spark_ml(spark):
 def test_a_regressor_on_bins_predicts_what_spark_ml_does(spark):
     rows = noisy(spark, 30_000, 300).selectExpr("*", f"{AMOUNT} AS target")
     assert_predicts_as_spark_ml(rows, Boosting(trees=3), classify=False)
+
+
+def test_bins_respect_the_seed_the_least_gain_and_the_least_leaf(spark):
+    rows = noisy(spark, 12_000, 20).selectExpr("*", f"int({AMOUNT} > 22) AS target")
+    assert_predicts_as_spark_ml(rows, Boosting(2, 6, min_split_gain=0.003, seed=7, min_leaf_share=0.02), classify=True)
