@@ -76,3 +76,8 @@ def test_a_regressor_on_bins_predicts_what_spark_ml_does(spark):
 def test_bins_respect_the_seed_the_least_gain_and_the_least_leaf(spark):
     rows = noisy(spark, 12_000, 20).selectExpr("*", f"int({AMOUNT} > 22) AS target")
     assert_predicts_as_spark_ml(rows, Boosting(2, 6, min_split_gain=0.003, seed=7, min_leaf_share=0.02), classify=True)
+
+
+def test_deep_trees_on_many_indicators_are_those_of_spark_ml(spark):
+    rows = noisy(spark, 9_000, 3_000).selectExpr("*", f"{AMOUNT} + 40 * size + age AS target")
+    assert_predicts_as_spark_ml(rows, Boosting(1, 11, feature_share=0.7, min_leaf_share=0.001), classify=False)
