@@ -81,3 +81,12 @@ def test_bins_respect_the_seed_the_least_gain_and_the_least_leaf(spark):
 def test_deep_trees_on_many_indicators_are_those_of_spark_ml(spark):
     rows = noisy(spark, 9_000, 3_000).selectExpr("*", f"{AMOUNT} + 40 * size + age AS target")
     assert_predicts_as_spark_ml(rows, Boosting(1, 11, feature_share=0.7, min_leaf_share=0.001), classify=False)
+
+
+def test_points_of_any_depth_share_one_set_of_bins(spark):
+    rows = noisy(spark, 40_000, 1_000).selectExpr("*", "IF(id % 4 = 0, 1000, 0) AS target")
+    rows = rows.withColumn("age", rows.id % 4)
+    with training_examples(rows, FEATURES, "target", classify=False) as examples:
+        assert examples.vectors is None
+        models = [BoostedTrees.from_examples(examples, Boosting(2, depth, feature_share=1.0)) for depth in (0, 8)]
+    assert [values(model.predict(rows).select("prediction").distinct()) for model in models] == [[250], [0, 1_000]]
