@@ -30,3 +30,7 @@ def assert_bins_learn_as_vectors_do(spark, folder, monkeypatch, loss: Loss, labe
 def test_stages_of_several_classes(spark, tmp_path, monkeypatch):
     label = f"int({AMOUNT} > 14) + int({AMOUNT} > 21)"
     assert_bins_learn_as_vectors_do(spark, tmp_path, monkeypatch, softmax(3), label)
+
+
+def test_stages_of_a_regressor(spark, tmp_path, monkeypatch):
+    assert_bins_learn_as_vectors_do(spark, tmp_path, monkeypatch, SQUARED, AMOUNT)
