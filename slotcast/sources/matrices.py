@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from slotcast.functions.literals import quoted
+from slotcast.session import concurrently
 from slotcast.sources.files import Location
 
 SPLITS = ("train", "test")
@@ -14,15 +15,19 @@ SPLITS = ("train", "test")
 def write_matrices(rows: DataFrame, numbers: Sequence[str], blocks: int, location: Location, compression: str) -> None:
     """Write one folder per ``split`` from ``label``, the ``numbers``, and ``ones`` with one position per block.
 
-    A line is put together from runs of zeros, so no row is ever held as hundreds of columns.
+    A line is put together from runs of zeros, so no row is ever held as hundreds of columns. Each split is
+    written by itself, since a partitioned write would sort the dense lines.
     """
     edges = [str(len(numbers) - 1), *(f"ones[{block}]" for block in range(blocks)), "width"]
     zero_runs = ", ',1', ".join(f"repeat(',0', {end} - {start} - 1)" for start, end in zip(edges, edges[1:]))
     leading = ", ".join(f"string({quoted(name)})" for name in ("label", *numbers))
     lines = rows.selectExpr("split", f"concat(concat_ws(',', {leading}), {zero_runs}) AS line")
-    lines.write.partitionBy("split").text(location.path, compression=compression)
-    for split in SPLITS:
-        (location / f"split={split}").make_folder()
+
+    def write(split: str) -> None:
+        own = lines.where(lines.split == split).select("line")
+        own.write.text((location / f"split={split}").path, compression=compression)
+
+    concurrently(rows.sparkSession, write, SPLITS)
 
 
 def read_matrices(location: Location, numbers: Sequence[str], blocks: Sequence[str]) -> DataFrame:

@@ -33,3 +33,24 @@ def test_distinct_examples_are_grouped_in_short_tasks_and_busy_ones_before_the_s
     assert examples.rdd.getNumPartitions() >= tasks
     assert values(examples) == [(size, 2 * size + 0.5, 2) for size in range(6_000)]
     assert for_grouping(rows, ["busy"]) is rows
+
+
+def test_the_tasks_that_number_rows_multiply_with_the_input(spark):
+    rows, tasks = large_table(spark, "id * 1000 AS line")
+    numbered = number_lines(rows, ["line"]).select("line", "row_no")
+    assert numbered.rdd.getNumPartitions() >= tasks
+    assert values(numbered) == [(1_000 * place, place + 1) for place in range(12_000)]
+
+
+def test_dense_lines_are_written_without_being_sorted(spark, tmp_path):
+    sparse = "id AS label", "7 AS size", "array(1 + int(id % 2)) AS ones", "3 AS width"
+    rows = spark.range(3).selectExpr("IF(id = 1, 'test', 'train') AS split", *sparse)
+    write_matrices(rows, ["size"], 1, folder := Location(spark, str(tmp_path / "dense")), "gzip")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    statements, writes = spark._jsparkSession.sharedState().statusStore().executionsList().iterator(), []
+    while statements.hasNext():
+        if str(tmp_path / "dense") in (plan := statements.next().physicalPlanDescription()):
+            writes.append(plan)
+    assert writes and not any(re.search(r"\bSort\b", plan) for plan in writes)
+    expected = [("test", 1, 7, 1, 1), ("train", 0, 7, 0, 1), ("train", 2, 7, 0, 1)]
+    assert values(read_matrices(folder, ["size"], ["colour"])) == expected
