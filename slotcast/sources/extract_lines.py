@@ -10,7 +10,7 @@ from slotcast.functions.fields import parse_integer, parse_percentage, split_rec
 from slotcast.functions.nulls import without_null_tokens
 from slotcast.functions.times import parse_day, parse_time
 from slotcast.operators.joins import spread_join
-from slotcast.operators.ordering import number_rows
+from slotcast.operators.ordering import running_totals
 from slotcast.sources.files import is_small
 from slotcast.sources.workspace import stored
 
@@ -54,6 +54,7 @@ def read_folder(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """The files of a folder as extract lines, with ``file_line`` counting from 1 in each file.
 
     A large file is read in several blocks; a line's number follows from its block and its place in it.
+    Places are consecutive within a block, so no line is sorted. They are stored, to be the same in both passes.
     """
     text = spark.read.text(folder).selectExpr(
         "_metadata.file_path AS file_name",
@@ -61,8 +62,11 @@ def read_folder(spark: SparkSession, folder: str, layout: str) -> DataFrame:
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    numbered = number_rows(text, ["place"], within=["file_name"], buckets=["block"])
-    return numbered.select(F.expr("row_no AS file_line"), "file_name", F.lit(layout).alias("layout"), "line_text")
+    lines, keys = stored(text), ["file_name", "block"]
+    blocks = stored(lines.groupBy(*keys).agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place")))
+    ends = running_totals(blocks, ["block"], {"last_line": "lines"}, within=["file_name"], buckets=[])
+    shifted = spread_join(lines, ends.selectExpr(*keys, "last_line - last_place AS shift"), keys, spread_by="place")
+    return shifted.select(F.expr("place + shift AS file_line"), "file_name", F.lit(layout).alias("layout"), "line_text")
 
 
 def check_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:

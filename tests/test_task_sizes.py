@@ -54,3 +54,13 @@ def test_dense_lines_are_written_without_being_sorted(spark, tmp_path):
     assert writes and not any(re.search(r"\bSort\b", plan) for plan in writes)
     expected = [("test", 1, 7, 1, 1), ("train", 0, 7, 0, 1), ("train", 2, 7, 0, 1)]
     assert values(read_matrices(folder, ["size"], ["colour"])) == expected
+
+
+def test_lines_of_many_blocks_are_numbered_where_they_lie(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 1_501)))
+    lines = read_folder(session, str(tmp_path), "hourly")
+    assert values(lines.select("file_line", "line_text")) == sorted([(no, str(no)) for no in range(1, 1_501)] * 2)
+    assert not re.search(r"Sort \[.*place#", lines._jdf.queryExecution().executedPlan().toString())
