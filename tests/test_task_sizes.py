@@ -64,3 +64,10 @@ def test_lines_of_many_blocks_are_numbered_where_they_lie(spark, tmp_path):
     lines = read_folder(session, str(tmp_path), "hourly")
     assert values(lines.select("file_line", "line_text")) == sorted([(no, str(no)) for no in range(1, 1_501)] * 2)
     assert not re.search(r"Sort \[.*place#", lines._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_training_file_is_compressed_headed_csv(spark, odd_data, work_dir):
+    assert not append_training_file(spark, odd_data, work_dir).isEmpty()
+    files = list(Path(work_dir, "training_file").rglob("part-*"))
+    headers = {gzip.decompress(file.read_bytes()).decode().partition("\n")[0] for file in files}
+    assert headers == {",".join(TRAINING_COLUMNS)}
