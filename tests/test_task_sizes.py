@@ -71,3 +71,11 @@ def test_the_training_file_is_compressed_headed_csv(spark, odd_data, work_dir):
     files = list(Path(work_dir, "training_file").rglob("part-*"))
     headers = {gzip.decompress(file.read_bytes()).decode().partition("\n")[0] for file in files}
     assert headers == {",".join(TRAINING_COLUMNS)}
+
+
+def test_a_regressor_joins_one_sum_per_case_to_its_features(spark):
+    lines = spark.range(900).selectExpr("id % 6 AS case", "id * id AS label", "IF(id < 700, 'train', 'other') AS role")
+    cases, features = spark.range(6).select(F.col("id").alias("case"), F.expr("id % 4 AS size")), Features(["size"])
+    rows = ChunkedRows(lines, cases, ["case"], features)
+    expected = values(weighted_examples(rows.training_cases(), features, "label", classify=False, weight="count"))
+    assert values(rows.training_means()) == expected and len(expected) == 4
