@@ -34,3 +34,7 @@ def test_stages_of_several_classes(spark, tmp_path, monkeypatch):
 
 def test_stages_of_a_regressor(spark, tmp_path, monkeypatch):
     assert_bins_learn_as_vectors_do(spark, tmp_path, monkeypatch, SQUARED, AMOUNT)
+
+
+def test_stages_of_two_classes(spark, tmp_path, monkeypatch):
+    assert_bins_learn_as_vectors_do(spark, tmp_path, monkeypatch, LOGISTIC, f"int({AMOUNT} > 17)")
