@@ -79,3 +79,12 @@ def test_a_regressor_joins_one_sum_per_case_to_its_features(spark):
     rows = ChunkedRows(lines, cases, ["case"], features)
     expected = values(weighted_examples(rows.training_cases(), features, "label", classify=False, weight="count"))
     assert values(rows.training_means()) == expected and len(expected) == 4
+
+
+def test_the_tasks_of_a_join_multiply_with_the_input(spark):
+    rows, tasks = large_table(spark, "id", "id % 3000 AS even", "IF(id % 2 = 0, 0, id % 3000) AS busy")
+    for key in ("even", "busy"):
+        lookup = rows.sparkSession.range(3_000).selectExpr(f"id AS {key}", "-id AS found")
+        joined = spread_join(rows, lookup, key, spread_by="id").selectExpr("id", f"found + {key}")
+        assert joined.rdd.getNumPartitions() >= tasks
+        assert values(joined) == [(number, 0) for number in range(12_000)]
