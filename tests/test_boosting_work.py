@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 
@@ -52,3 +53,15 @@ def test_only_the_lighter_of_two_siblings_is_added_up(spark):
     assert [node for node in found.nodes if node.column] == [node for node in expected.nodes if node.column]
     leaves = ([node.value for node in forest.nodes if not node.column] for forest in (found, expected))
     np.testing.assert_allclose(*leaves, rtol=1e-9)
+
+
+def test_points_of_a_search_share_their_random_numbers(spark):
+    session, other = Mock(wraps=spark, _jvm=spark._jvm), Boosting(2, 3, learning_rate=0.1, feature_share=0.6)
+    with in_bins(spark) as (binned, encoder):
+        watched = replace(binned, spark=session)
+        boost(watched, encoder, Boosting(2, 4), GOALS)
+        assert session.sql.call_count == 2
+        found = boost(watched, encoder, other, GOALS)
+        assert session.sql.call_count == 2
+    with in_bins(spark) as (binned, encoder):
+        assert found == boost(binned, encoder, other, GOALS)
