@@ -65,3 +65,14 @@ def test_points_of_a_search_share_their_random_numbers(spark):
         assert session.sql.call_count == 2
     with in_bins(spark) as (binned, encoder):
         assert found == boost(binned, encoder, other, GOALS)
+
+
+def test_a_longer_fit_continues_the_trees_of_a_shorter_one(spark):
+    passes = []
+    with in_bins(spark) as (binned, encoder):
+        boost(binned, encoder, Boosting(2, 2), GOALS)
+        found = boost(replace(binned, blocks=Watched(binned.blocks, passes)), encoder, Boosting(4, 2), GOALS)
+        assert len(passes) == 4
+        assert boost(binned, encoder, Boosting(3, 2), GOALS) == [found[0].part(0, 3)]
+    with in_bins(spark) as (binned, encoder):
+        assert found == boost(binned, encoder, Boosting(4, 2), GOALS)
