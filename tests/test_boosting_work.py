@@ -76,3 +76,13 @@ def test_a_longer_fit_continues_the_trees_of_a_shorter_one(spark):
         assert boost(binned, encoder, Boosting(3, 2), GOALS) == [found[0].part(0, 3)]
     with in_bins(spark) as (binned, encoder):
         assert found == boost(binned, encoder, Boosting(4, 2), GOALS)
+
+
+def test_fits_that_differ_in_their_learning_rate_share_two_rounds(spark):
+    passes, slower = [], Boosting(3, 2, learning_rate=0.1)
+    with in_bins(spark) as (binned, encoder):
+        boost(binned, encoder, Boosting(3, 2, learning_rate=0.48), GOALS)
+        found = boost(replace(binned, blocks=Watched(binned.blocks, passes)), encoder, slower, GOALS)
+        assert len(passes) == 2
+    with in_bins(spark) as (binned, encoder):
+        assert found == boost(binned, encoder, slower, GOALS)
