@@ -31,3 +31,10 @@ def test_a_random_split_shuffles_only_the_rows_around_its_cut(large_spark, share
     is_test = f"row_no <= {math.ceil(3_001 * share)}"
     expected = number_at_random(rows, ["line"], 123).selectExpr("coalesce(line, -1)", f"IF({is_test}, 'test', 'train')")
     assert values(split.fillna(-1)) == values(expected)
+
+
+def test_a_split_within_chunks_needs_no_copy_of_its_rows(large_spark):
+    rows = large_spark.range(1_000).join(large_spark.range(1_000), "id").selectExpr("id", "id div 100 AS chunk_no")
+    split = random_split(rows, ["id"], per_chunk=True)
+    assert not split.inputFiles()
+    assert values(split.where("split = 'test'").groupBy("chunk_no").count()) == [(chunk, 20) for chunk in range(10)]
