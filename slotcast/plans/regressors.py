@@ -330,8 +330,8 @@ def _coded_chunks(wide_rows: DataFrame, chunk_size: int, early_stop: bool = Fals
 
 def _chunked(rows: DataFrame, order: Sequence[str], chunk_size: int, early_stop: bool = False) -> DataFrame:
     """The rows with chunks and roles, stored because they are both learned from and scored."""
-    chunked = with_roles(rows, order, chunk_size, "mod10")
-    return stored(chunked.where(in_early_stop()) if early_stop else chunked)
+    chunked = with_roles(rows, order, chunk_size, "mod10", reused=True)
+    return stored(chunked.where(in_early_stop())) if early_stop else chunked
 
 
 def _with_scaled_codes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

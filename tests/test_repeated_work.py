@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from slotcast.operators.splits import number_at_random, random_split
+from slotcast.operators.splits import number_at_random, random_split, with_roles
 from slotcast.sources.workspace import stored
 from tests.support import values
 
@@ -38,3 +38,11 @@ def test_a_split_within_chunks_needs_no_copy_of_its_rows(large_spark):
     split = random_split(rows, ["id"], per_chunk=True)
     assert not split.inputFiles()
     assert values(split.where("split = 'test'").groupBy("chunk_no").count()) == [(chunk, 20) for chunk in range(10)]
+
+
+def test_reused_chunks_are_read_again_without_numbering_their_rows(either_spark):
+    lines = either_spark.range(2_000).selectExpr("(id div 2 - 500) * 4000000007 AS line", "id % 2 AS part")
+    rows = lines.join(either_spark.range(2).toDF("part"), "part")
+    reused, expected = (with_roles(rows, ["line", "part"], 30, "prefix75", reused) for reused in (True, False))
+    assert "Window" not in reused._jdf.queryExecution().optimizedPlan().toString()
+    assert reused.columns == expected.columns and values(reused) == values(expected)
