@@ -189,7 +189,7 @@ def boost_regressor_by_chunk(
     vocabulary, numbered = together(
         spark,
         lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),
-        lambda: stored(number_lines(_hourly_rows(extracts, workspace), HOUR_ORDER)),
+        lambda: number_lines(_hourly_rows(extracts, workspace), HOUR_ORDER, reused=True),
     )
     count = numbered.count()
     size = chunk_size or max(1, math.ceil(count / 4))

@@ -2,10 +2,13 @@
 
 import math
 from fractions import Fraction
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotcast.operators.splits import number_at_random, random_split, with_roles
+from slotcast.plans.regressors import boost_regressor_by_chunk
 from slotcast.sources.workspace import stored
 from tests.support import values
 
@@ -46,3 +49,24 @@ def test_reused_chunks_are_read_again_without_numbering_their_rows(either_spark)
     reused, expected = (with_roles(rows, ["line", "part"], 30, "prefix75", reused) for reused in (True, False))
     assert "Window" not in reused._jdf.queryExecution().optimizedPlan().toString()
     assert reused.columns == expected.columns and values(reused) == values(expected)
+
+
+def own_session(spark, folder: Path):
+    """A session in which no input counts as small, and whose scratch tables lie in ``folder``."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session._jconf.setConfString("spark.checkpoint.dir", str(folder))
+    return session
+
+
+def scratch_tables(folder: Path, *columns: str) -> int:
+    """How many scratch tables in ``folder`` have all the ``columns``."""
+    schemas = (pq.read_schema(next(table.glob("part-*"))) for table in folder.glob("slotcast-scratch/*/table"))
+    return sum(set(columns) <= set(schema.names) for schema in schemas)
+
+
+def test_a_regressor_that_learns_by_chunk_stores_its_rows_once(spark, odd_data, tmp_path):
+    session = own_session(spark, tmp_path)
+    rows = boost_regressor_by_chunk(session, odd_data, chunk_size=10**6, trees_per_stage=1, max_depth=1)
+    assert scratch_tables(tmp_path, "hour_line", "impressions") == 1
+    assert values(rows.selectExpr("chunk_no", "size(predictions)").distinct()) == [(1, 1)]
