@@ -242,13 +242,16 @@ def qa_prediction_range(
     """Check a saved regressor: score a whole data set and save the range of predictions for each actual count."""
     check = RangeCheck.read(Location(spark, parameter_path)) if parameter_path else RangeCheck(None, None, None)
     extracts, workspace = Extracts(spark, data_dir), Workspace(spark, work_dir)
-    version = Output(Location(spark, check.model)).require() if check.model else _coded_model(extracts, workspace)
+    if check.model:
+        version, rows = Output(Location(spark, check.model)).require(), None
+    else:
+        version, rows = _coded_model(extracts, workspace)
     model, notes = BoostedTrees.load(version), model_notes(version)
     check.verify(spark, model.encoder)
 
     if check.data:
         rows = with_finite_numbers(read_table(spark, check.data))
-    else:
+    elif rows is None:
         rows = join_hours(extracts, wide_profiles(extracts), workspace)
     if notes.get("scaled_codes"):
         rows = _with_scaled_codes(_coded_chunks(rows, notes["chunk_size"]), model.encoder.vocabulary)
@@ -287,13 +290,16 @@ def _fit_hourly(
     return _fit(rows.where("role = 'train'"), HOURLY_FEATURES, boosting, vocabulary), rows
 
 
-def _coded_model(extracts: Extracts, workspace: Workspace) -> Location:
-    """Where the model of :func:`train_coded_regressor` is saved. It is trained only if the workspace has none."""
-    output = workspace.output(f"models/{model_name('coded', Boosting())}")
+def _coded_model(extracts: Extracts, workspace: Workspace) -> tuple[Location, DataFrame | None]:
+    """Where the model of :func:`train_coded_regressor` is saved. It is trained only if the workspace has none.
+
+    In that case it comes with all measured rows of the wide data set, which need not be joined again.
+    """
+    output, rows = workspace.output(f"models/{model_name('coded', Boosting())}"), None
     if not output.current():
-        model, _ = _fit_coded(extracts, workspace, Boosting(), SMALL_CHUNK_SIZE)
+        model, rows = _fit_coded(extracts, workspace, Boosting(), SMALL_CHUNK_SIZE)
         save_model(model, output, scaled_codes=False, chunk_size=SMALL_CHUNK_SIZE)
-    return output.require()
+    return output.require(), rows
 
 
 def _hourly_rows(extracts: Extracts, workspace: Workspace, clean: bool = True) -> DataFrame:

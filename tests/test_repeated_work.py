@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotcast.operators.splits import number_at_random, random_split, with_roles
-from slotcast.plans.regressors import boost_regressor_by_chunk
+from slotcast.plans.regressors import boost_regressor_by_chunk, qa_prediction_range
 from slotcast.sources.workspace import stored
 from tests.support import values
 
@@ -70,3 +70,12 @@ def test_a_regressor_that_learns_by_chunk_stores_its_rows_once(spark, odd_data,
     rows = boost_regressor_by_chunk(session, odd_data, chunk_size=10**6, trees_per_stage=1, max_depth=1)
     assert scratch_tables(tmp_path, "hour_line", "impressions") == 1
     assert values(rows.selectExpr("chunk_no", "size(predictions)").distinct()) == [(1, 1)]
+
+
+def test_a_range_check_scores_the_rows_that_it_joined_for_training(spark, odd_data, tmp_path, work_dir):
+    session = own_session(spark, tmp_path)
+    trained = qa_prediction_range(session, odd_data, work_dir)
+    assert scratch_tables(tmp_path, "start_date", "language_code") == 1
+    loaded = qa_prediction_range(session, odd_data, work_dir)
+    assert values(trained.drop("r2")) == values(loaded.drop("r2"))
+    assert trained.first().r2 == pytest.approx(loaded.first().r2)
