@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotcast.operators.splits import number_at_random, random_split, with_roles
+from slotcast.plans.population_models import train_large_extract_populations
 from slotcast.plans.regressors import boost_regressor_by_chunk, qa_prediction_range
 from slotcast.sources.workspace import stored
 from tests.support import values
@@ -79,3 +80,9 @@ def test_a_range_check_scores_the_rows_that_it_joined_for_training(spark, odd_da
     loaded = qa_prediction_range(session, odd_data, work_dir)
     assert values(trained.drop("r2")) == values(loaded.drop("r2"))
     assert trained.first().r2 == pytest.approx(loaded.first().r2)
+
+
+def test_populations_share_one_search_for_their_cases(spark, odd_data, tmp_path):
+    train_large_extract_populations(own_session(spark, tmp_path), odd_data, slices=1)
+    names = [pq.read_schema(part).names for part in tmp_path.glob("slotcast-scratch/*/table/part-00000*")]
+    assert sum("site" in own and "weblab" not in own for own in names) == 1
