@@ -281,12 +281,16 @@ def _fit_hourly(
     early_stop: bool = False,
     dictionary_dir: str | None = None,
 ) -> tuple[BoostedTrees, DataFrame]:
-    """The hourly regressor, and the rows that it was fitted and is validated on."""
-    vocabulary, rows = together(
+    """The hourly regressor, and the narrow rows that it was fitted and is validated on."""
+    vocabulary, profiles = together(
         extracts.spark,
         lambda: saved_vocabulary(extracts, workspace, HOURLY_INDICATORS, dictionary_dir),
-        lambda: _chunked(_hourly_rows(extracts, workspace, clean), HOUR_ORDER, chunk_size, early_stop),
+        lambda: hourly_profiles(extracts, clean=clean),
     )
+    encoder = Encoder(HOURLY_FEATURES, vocabulary)
+    joined = join_hours(extracts, encoder.with_text_codes(profiles, "property_line"), workspace)
+    usable = measured(joined) if clean else joined.dropna(subset=INTERVAL_COLUMNS)
+    rows = _chunked(encoder.narrowed(usable, [*HOUR_ORDER, "impressions"]), HOUR_ORDER, chunk_size, early_stop)
     return _fit(rows.where("role = 'train'"), HOURLY_FEATURES, boosting, vocabulary), rows
 
 
@@ -302,10 +306,9 @@ def _coded_model(extracts: Extracts, workspace: Workspace) -> tuple[Location, Da
     return output.require(), rows
 
 
-def _hourly_rows(extracts: Extracts, workspace: Workspace, clean: bool = True) -> DataFrame:
-    rows = join_hours(extracts, hourly_profiles(extracts, clean=clean), workspace)
-    usable = measured(rows) if clean else rows.dropna(subset=INTERVAL_COLUMNS)
-    return usable.selectExpr(*HOUR_ORDER, "impressions", *HOURLY_FEATURES.columns)
+def _hourly_rows(extracts: Extracts, workspace: Workspace) -> DataFrame:
+    rows = measured(join_hours(extracts, hourly_profiles(extracts), workspace))
+    return rows.selectExpr(*HOUR_ORDER, "impressions", *HOURLY_FEATURES.columns)
 
 
 def _fit_coded(
