@@ -321,15 +321,20 @@ def _fit_coded(
     dictionary_dir: str | None = None,
 ) -> tuple[BoostedTrees, DataFrame]:
     """The coded regressor, and the rows that it was fitted and is validated on."""
-    vocabulary, rows = together(
+    vocabulary, profiles = together(
         extracts.spark,
         lambda: saved_vocabulary(extracts, workspace, CODED_FEATURES.texts, dictionary_dir),
-        lambda: _coded_chunks(join_hours(extracts, wide_profiles(extracts), workspace), chunk_size, early_stop),
+        lambda: wide_profiles(extracts),
     )
+    encoder = Encoder(SCALED_FEATURES if scaled_codes else CODED_FEATURES, vocabulary)
+    coded, kept = encoder.with_text_codes(profiles, "property_line"), [*LANGUAGE_ORDER, "impressions"]
     if scaled_codes:
-        rows = _with_scaled_codes(rows, vocabulary)
-    features = SCALED_FEATURES if scaled_codes else CODED_FEATURES
-    return _fit(rows.where("role = 'train'"), features, boosting, vocabulary), rows
+        chunked = _coded_chunks(join_hours(extracts, profiles, workspace), chunk_size, early_stop)
+        rows = _with_scaled_codes(chunked, vocabulary)
+    else:
+        narrow = encoder.narrowed(measured(join_hours(extracts, coded, workspace)), kept)
+        rows = _chunked(narrow, LANGUAGE_ORDER, chunk_size, early_stop)
+    return _fit(rows.where("role = 'train'"), encoder.features, boosting, vocabulary), rows
 
 
 def _coded_chunks(wide_rows: DataFrame, chunk_size: int, early_stop: bool = False) -> DataFrame:

@@ -36,3 +36,9 @@ def test_the_hourly_regressor_stores_its_rows_without_texts(spark, odd_data, tmp
     assert not regressors.run_hourly_regressor(own_session(spark, tmp_path), odd_data, **ONE_SPLIT).isEmpty()
     assert scratch_tables(tmp_path, "hour_line") == 1
     assert scratch_tables(tmp_path, "hour_line", "site") == 0
+
+
+def test_the_coded_regressor_stores_its_rows_without_the_texts_of_their_codes(spark, odd_data, tmp_path):
+    assert not regressors.run_coded_regressor(own_session(spark, tmp_path), odd_data, **ONE_SPLIT).isEmpty()
+    assert scratch_tables(tmp_path, "hour_line") == 1
+    assert scratch_tables(tmp_path, "hour_line", "component_name") == 0
