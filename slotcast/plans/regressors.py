@@ -329,17 +329,19 @@ def _fit_coded(
     encoder = Encoder(SCALED_FEATURES if scaled_codes else CODED_FEATURES, vocabulary)
     coded, kept = encoder.with_text_codes(profiles, "property_line"), [*LANGUAGE_ORDER, "impressions"]
     if scaled_codes:
-        chunked = _coded_chunks(join_hours(extracts, profiles, workspace), chunk_size, early_stop)
-        rows = _with_scaled_codes(chunked, vocabulary)
+        joined = measured(join_hours(extracts, vocabulary.encode(coded, CODED_CATEGORIES, "property_line"), workspace))
+        inputs = [*TIME_NUMBERS, *SCALED_CODES, *_SMALL_CATEGORIES, *encoder.code_columns.values()]
+        chunked = _chunked(joined.select(*dict.fromkeys(kept + inputs)), LANGUAGE_ORDER, chunk_size, early_stop)
+        rows = encoder.narrowed(_scaled(chunked), [*kept, "row_no", "chunk_no", "role"])
     else:
         narrow = encoder.narrowed(measured(join_hours(extracts, coded, workspace)), kept)
         rows = _chunked(narrow, LANGUAGE_ORDER, chunk_size, early_stop)
     return _fit(rows.where("role = 'train'"), encoder.features, boosting, vocabulary), rows
 
 
-def _coded_chunks(wide_rows: DataFrame, chunk_size: int, early_stop: bool = False) -> DataFrame:
+def _coded_chunks(wide_rows: DataFrame, chunk_size: int) -> DataFrame:
     rows = measured(wide_rows).selectExpr(*HOUR_ORDER, "impressions", *CODED_FEATURES.columns)
-    return _chunked(rows, LANGUAGE_ORDER, chunk_size, early_stop)
+    return _chunked(rows, LANGUAGE_ORDER, chunk_size)
 
 
 def _chunked(rows: DataFrame, order: Sequence[str], chunk_size: int, early_stop: bool = False) -> DataFrame:
@@ -349,7 +351,10 @@ def _chunked(rows: DataFrame, order: Sequence[str], chunk_size: int, early_stop:
 
 
 def _with_scaled_codes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    coded = vocabulary.encode(rows, CODED_CATEGORIES, spread_by="row_no")
+    return _scaled(vocabulary.encode(rows, CODED_CATEGORIES, spread_by="row_no"))
+
+
+def _scaled(coded: DataFrame) -> DataFrame:
     return scale_by_chunk_maximum(coded, SCALED_CODES).fillna(0.0, list(SCALED_CODES.values()))
 
 

@@ -42,3 +42,10 @@ def test_the_coded_regressor_stores_its_rows_without_the_texts_of_their_codes(sp
     assert not regressors.run_coded_regressor(own_session(spark, tmp_path), odd_data, **ONE_SPLIT).isEmpty()
     assert scratch_tables(tmp_path, "hour_line") == 1
     assert scratch_tables(tmp_path, "hour_line", "component_name") == 0
+
+
+def test_the_scaled_regressor_looks_its_codes_up_before_the_join(spark, odd_data, tmp_path):
+    rows = regressors.run_coded_regressor(own_session(spark, tmp_path), odd_data, **ONE_SPLIT, scaled_codes=True)
+    assert not rows.isEmpty()
+    assert scratch_tables(tmp_path, "hour_line", "name_code") == 1
+    assert scratch_tables(tmp_path, "hour_line", "component_name") == 0
