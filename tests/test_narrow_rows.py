@@ -1,12 +1,14 @@
 """The texts of a placement are looked up once, and are not carried along with each of its lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotcast.models.boosting import BoostedTrees, Boosting, ForestEnsembles
 from slotcast.models.examples import Encoder, Features
 from slotcast.operators.encoding import Vocabulary
 from slotcast.plans import regressors
-from tests.support import assert_same_rows
+from slotcast.plans.chunked_training import stored_cases
+from tests.support import assert_same_rows, values
 from tests.test_repeated_work import own_session, scratch_tables
 
 ONE_SPLIT = {"learning_rate": 0.3, "max_depth": 1, "trees": 1}
@@ -49,3 +51,14 @@ def test_the_scaled_regressor_looks_its_codes_up_before_the_join(spark, odd_data
     assert not rows.isEmpty()
     assert scratch_tables(tmp_path, "hour_line", "name_code") == 1
     assert scratch_tables(tmp_path, "hour_line", "component_name") == 0
+
+
+def test_cases_come_from_the_profiles_unless_a_feature_belongs_to_the_lines(spark):
+    columns = "id % 8 AS property_line", "id % 8 AS frozen_placement_id", "string(id % 2) AS site"
+    profiles = spark.range(16).selectExpr(*columns, "IF(id % 8 = 1, 'trial', 'missing') AS weblab")
+    lines = spark.range(60).selectExpr("id % 6 AS frozen_placement_id", "string(id div 30) AS metrics_day")
+    table, by_site = lines.join(profiles, "frozen_placement_id"), Features(categories=["site"])
+    unreadable = table.withColumn("site", F.raise_error("the texts of the lines were read"))
+    assert values(stored_cases(unreadable, by_site, profiles)) == [(no, no, str(no % 2)) for no in (0, 2, 3, 4, 5)]
+    by_day = Features(categories=["site", "metrics_day"])
+    assert values(stored_cases(table, by_day, profiles)) == values(stored_cases(table, by_day))
