@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.models.boosting import BoostedTrees, Boosting, ForestEnsembles
 from slotcast.models.examples import Encoder, Features
 from slotcast.operators.encoding import Vocabulary
-from slotcast.plans import regressors
+from slotcast.plans import population_models, regressors
 from slotcast.plans.chunked_training import stored_cases
 from tests.support import assert_same_rows, values
 from tests.test_repeated_work import own_session, scratch_tables
@@ -62,3 +62,8 @@ def test_cases_come_from_the_profiles_unless_a_feature_belongs_to_the_lines(spar
     assert values(stored_cases(unreadable, by_site, profiles)) == [(no, no, str(no % 2)) for no in (0, 2, 3, 4, 5)]
     by_day = Features(categories=["site", "metrics_day"])
     assert values(stored_cases(table, by_day, profiles)) == values(stored_cases(table, by_day))
+
+
+def test_filtered_populations_keep_their_profiles_for_the_search_for_cases(spark, odd_data, tmp_path):
+    assert not population_models.train_filtered_populations(own_session(spark, tmp_path), odd_data).isEmpty()
+    assert scratch_tables(tmp_path, "weblab", "container_id_label") == 1
