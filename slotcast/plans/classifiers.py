@@ -41,10 +41,10 @@ from slotcast.plans.training_set import (
 )
 from slotcast.session import together
 from slotcast.sources.files import Location
-from slotcast.sources.growing_tables import distinct_names
+from slotcast.sources.growing_tables import PieceTable, distinct_names
 from slotcast.sources.matrices import SPLITS, read_matrices
 from slotcast.sources.tables import Extracts
-from slotcast.sources.workspace import Workspace, stored
+from slotcast.sources.workspace import Workspace, scratch_folder, stored
 
 DAILY_FEATURES = Features(numbers=NUMERIC_FEATURES, categories=CATEGORICAL_FEATURES)
 PLACEMENT_FEATURES = Features(numbers=NUMERIC_FEATURES, categories=PLACEMENT_CATEGORIES)
@@ -204,9 +204,13 @@ def boost_classifier_by_extract(
     lines = labelled_lines(extracts.read("placement_metrics"))
     counts = lines.groupBy("frozen_placement_id", "extract_name", "label").agg(F.expr("count(*) AS n"))
     model = growing_classifier(workspace / "models" / staged_model_name("by_extract", boosting))
-    examples = stored(counts.join(profiles, "frozen_placement_id").sortWithinPartitions("extract_name"))
-    for name in distinct_names(examples, "extract_name"):
-        model.learn(name, examples.where(examples.extract_name == name), "label", boosting, weight="n")
+    joined = counts.join(profiles, "frozen_placement_id").select("extract_name", "label", "n", *DAILY_FEATURES.columns)
+    named = lines.where("extract_name IS NOT NULL")
+    # Each stage reads a piece of its own, so its work doesn't grow with the number of extracts.
+    examples, names = PieceTable(scratch_folder(spark), joined.schema), distinct_names(named, "extract_name")
+    examples.append_each(joined, "extract_name", names)
+    for name in names:
+        model.learn(name, examples.read([name]), "label", boosting, weight="n")
     model.publish()
 
     staged = lines.withColumn("stage", F.array_position(literal(model.stages, "array<string>"), lines.extract_name))

@@ -1,12 +1,13 @@
 """The texts of a placement are looked up once, and are not carried along with each of its lines."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from slotcast.models.boosting import BoostedTrees, Boosting, ForestEnsembles
 from slotcast.models.examples import Encoder, Features
 from slotcast.operators.encoding import Vocabulary
-from slotcast.plans import population_models, regressors
+from slotcast.plans import classifiers, population_models, regressors
 from slotcast.plans.chunked_training import stored_cases
 from tests.support import assert_same_rows, values
 from tests.test_repeated_work import own_session, scratch_tables
@@ -67,3 +68,11 @@ def test_cases_come_from_the_profiles_unless_a_feature_belongs_to_the_lines(spar
 def test_filtered_populations_keep_their_profiles_for_the_search_for_cases(spark, odd_data, tmp_path):
     assert not population_models.train_filtered_populations(own_session(spark, tmp_path), odd_data).isEmpty()
     assert scratch_tables(tmp_path, "weblab", "container_id_label") == 1
+
+
+def test_each_stage_has_the_examples_of_its_extract_in_files_of_their_own(spark, odd_data, tmp_path):
+    rows = classifiers.boost_classifier_by_extract(own_session(spark, tmp_path), odd_data, trees_per_stage=1)
+    pieces = tmp_path.glob("slotcast-scratch/*/rows-*/piece=*")
+    names = [set(pq.read_table(piece, columns=["extract_name"])["extract_name"].to_pylist()) for piece in pieces]
+    assert sorted(name for (name,) in names) == values(rows.select("extract_name").distinct())
+    assert len(names) > 1
