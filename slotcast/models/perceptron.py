@@ -1,12 +1,15 @@
 """A small dense network for two classes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.literals import quoted
@@ -78,10 +81,30 @@ class Perceptron(FittedStage):
         if self.network is None:
             scored = dataset.withColumn("probability", F.expr("double(NULL)"))
         else:
-            chances = self.network.transform(_with_vectors(dataset, self.scaler))
-            scored = chances.withColumn("probability", vector_to_array(chances.probability)[1])
+            inputs = map(self.scaler.scaled, self.scaler.means)
+            scored = dataset.withColumn("probability", _chance(self.network, inputs))
         return scored.selectExpr(*map(quoted, dataset.columns), "probability", "int(probability > 0.5) AS predicted")
 
 
+def _chance(network: MultilayerPerceptronClassificationModel, inputs: Iterable[Column]) -> Column:
+    """The network's chance of label 1, a batch of rows at a time. Spark ML builds matrices anew for each row."""
+    layers, rest = [], network.weights.toArray()
+    for before, after in pairwise(network.getLayers()):
+        weights, biases, rest = np.split(rest, [before * after, (before + 1) * after])
+        layers.append((weights.reshape(before, after, 1), biases[:, None]))
+
+    @F.arrow_udf("double")
+    def chance(*columns: pa.Array) -> pa.Array:
+        units = [column.to_numpy(zero_copy_only=False) for column in columns]
+        with np.errstate(over="ignore"):
+            for weights, biases in layers:
+                # A matrix product could round equal rows differently, by their place in the batch.
+                sums = sum(map(np.multiply, weights, units), biases)
+                units = 1 / (1 + np.exp(-sums))
+            return pa.array(1 / (1 + np.exp(sums[0] - sums[1])))
+
+    return chance(*inputs)
+
+
 def _with_vectors(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*map(scaler.scaled, scaler.means))))
