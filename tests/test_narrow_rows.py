@@ -76,3 +76,10 @@ def test_each_stage_has_the_examples_of_its_extract_in_files_of_their_own(spark,
     names = [set(pq.read_table(piece, columns=["extract_name"])["extract_name"].to_pylist()) for piece in pieces]
     assert sorted(name for (name,) in names) == values(rows.select("extract_name").distinct())
     assert len(names) > 1
+
+
+def test_placements_are_scored_from_the_profiles_that_were_joined_for_training(spark, odd_data, tmp_path, work_dir):
+    session = own_session(spark, tmp_path)
+    trained = population_models.score_with_saved_model(session, odd_data, work_dir)
+    assert scratch_tables(tmp_path, "weblab", "container_id_label") == 1
+    assert_same_rows(trained, population_models.score_with_saved_model(session, odd_data, work_dir))
